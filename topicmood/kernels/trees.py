@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from topicmood.kernels.arrays import entries, for_group, ranges, to_lists, to_matrix
+from topicmood.kernels.arrays import entries, for_group, ranges, to_lists, to_matrix, with_columns
 
 # A feature offers at most this many thresholds, its lowest.
 MAX_THRESHOLDS = 31
@@ -99,6 +99,48 @@ def choose_splits(lines: pa.Table, settings: Settings) -> pa.Table:
     return _node_table(lines, settings, _best_splits(level, _thresholds(root), settings.max_depth))
 
 
+def route(vectors: pa.Table, nodes: pa.Table, by_fold: bool, max_depth: int) -> pa.Table | None:
+    """Each row's leaf in its fold's tree, and the predictions of the nodes on the way there."""
+    if not len(vectors):
+        return None
+    if not len(nodes):
+        unknown = pa.nulls(len(vectors))
+        return with_columns(vectors, node_id=unknown, prediction=unknown, path_predictions=unknown)
+    nodes = nodes.sort_by([("fold", "ascending"), ("node_id", "ascending")])
+    keys, weights, rows = _node_keys(nodes), _Weights(*entries(vectors)), np.arange(len(vectors))
+    feature, threshold, label = (nodes[c].to_numpy() for c in ("feature", "threshold", "prediction"))
+
+    fold = vectors["fold"].to_numpy().astype(np.int64) if by_fold else np.zeros_like(rows)
+    path = [np.searchsorted(keys, fold * _NODES_PER_TREE + 1)]
+    for _ in range(max_depth):
+        at = path[-1]
+        below = np.searchsorted(keys, weights.child(keys[at], rows, feature[at], threshold[at]))
+        path.append(np.where(feature[at] == NO_FEATURE, at, below))
+    return with_columns(
+        vectors,
+        node_id=keys[path[-1]] % _NODES_PER_TREE,
+        prediction=label[path[-1]],
+        path_predictions=to_lists(label[np.stack(path, axis=1)]),
+    )
+
+
+class _Weights:
+    """The entries of sparse vectors, in the order of row and feature. Absent features weigh 0."""
+
+    def __init__(self, row: np.ndarray, feature: np.ndarray, weight: np.ndarray) -> None:
+        self._address = np.append((row << 32) + feature, np.iinfo(np.int64).max)
+        self._weight = np.append(weight, 0)
+
+    def child(
+        self, node: np.ndarray, row: np.ndarray, feature: np.ndarray, threshold: np.ndarray
+    ) -> np.ndarray:
+        """Where each row goes from its node, given that node's split."""
+        address = (row << 32) + feature
+        entry = np.searchsorted(self._address, address)
+        weight = np.where(self._address[entry] == address, self._weight[entry], 0)
+        return node + node % _NODES_PER_TREE + (weight > threshold + THRESHOLD_SLACK)
+
+
 class _TrainingRows:
     """Sparse vectors, and the open `node` that each `row` is at in each tree that trains on it."""
 
@@ -106,13 +148,13 @@ class _TrainingRows:
         n_rows, self._n_labels = len(vectors), settings.n_labels
         row, feature, weight = entries(vectors)
         row, feature, weight = (column[weight > 0] for column in (row, feature, weight))
+        self._weights = _Weights(row, feature, weight)
         firsts = np.searchsorted(row, np.arange(n_rows))
         row = np.insert(row, firsts, np.arange(n_rows))
-        feature, self._weight = np.insert(feature, firsts, NO_FEATURE), np.insert(weight, firsts, 0)
+        feature, weight = np.insert(feature, firsts, NO_FEATURE), np.insert(weight, firsts, 0)
 
-        cell, self._cell_feature, self._cell_weight = _cells(feature, self._weight)
+        cell, self._cell_feature, self._cell_weight = _cells(feature, weight)
         self._code = cell * self._n_labels + vectors["label"].to_numpy()[row]
-        self._address = (row << 32) + feature
         self._first, self._length = firsts + np.arange(n_rows), np.bincount(row)
 
         folds = np.array(settings.folds)
@@ -140,12 +182,9 @@ class _TrainingRows:
             grown = nodes[at] == self.node
             if not grown.any():
                 return
-            address = (self.row << 32) + feature[at]
-            entry = np.searchsorted(self._address, address) % len(self._address)
-            weight = np.where(self._address[entry] == address, self._weight[entry], 0)
-            step = self.node % _NODES_PER_TREE + (weight > threshold[at] + THRESHOLD_SLACK)
+            child = self._weights.child(self.node, self.row, feature[at], threshold[at])
             goes_on = ~grown | (feature[at] != NO_FEATURE)
-            self.row, self.node = self.row[goes_on], (self.node + grown * step)[goes_on]
+            self.row, self.node = self.row[goes_on], np.where(grown, child, self.node)[goes_on]
 
 
 def _thresholds(root: _Histogram) -> np.ndarray:

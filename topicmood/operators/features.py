@@ -69,11 +69,10 @@ def row_columns(documents: DataFrame) -> list[str]:
 def block_pieces(documents: DataFrame, blocks: Sequence[str]) -> DataFrame:
     """One row per document and `block`, with its `pieces`: the tokens, stop words included."""
     kept = [name for name in row_columns(documents) if name not in blocks]
-    stacked = ", ".join(f"'{block}', {block}" for block in blocks)
+    sql_type = "array<string>" if _is_tokenised(documents, blocks) else "string"
+    stacked = ", ".join(f"'{block}', CAST({block} AS {sql_type})" for block in blocks)
     rows = documents.selectExpr(*kept, f"stack({len(blocks)}, {stacked}) AS (block, pieces)")
-    if _is_tokenised(documents, blocks):
-        return rows
-    return rows.withColumn("pieces", pieces(F.col("pieces")))
+    return rows.withColumn("pieces", pieces(F.col("pieces"))) if sql_type == "string" else rows
 
 
 def tokens(documents: DataFrame, features: Features, keep_empty: bool = False) -> DataFrame:

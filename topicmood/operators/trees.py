@@ -14,9 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicmood.kernels import trees as kernels
-from topicmood.kernels.trees import NO_FEATURE, THRESHOLD_SLACK, Settings
+from topicmood.kernels.trees import NO_FEATURE, Settings
 from topicmood.operators.features import Features, feature_names, row_columns, vectorize
-from topicmood.operators.lookup import Lookup
 from topicmood.operators.parts import PART_COLUMNS, Parts, held_in_place
 from topicmood.operators.training import TrainingSet
 from topicmood.runtime import (
@@ -65,7 +64,7 @@ class DecisionTree:
         return TreeModel(nodes, data.vocabulary, data.features, self.max_depth, data.by, data.folds)
 
     def held_out(self, data: TrainingSet) -> DataFrame:
-        return self.fit(data).route(data.vectors)
+        return self.fit(data).predict(data.parts, data.vectors)
 
 
 @dataclass(frozen=True)
@@ -79,39 +78,22 @@ class TreeModel:
     by: tuple[str, ...] = ("topic",)
     folds: int | None = None
 
-    def predict(self, documents: Parts) -> DataFrame:
-        """Weight new documents with the fitted vocabulary and `route` them."""
-        return self.route(vectorize(documents, self.vocabulary, self.features))
-
-    def route(self, vectors: DataFrame) -> DataFrame:
-        """Send each vector down its tree; for a group without a tree the results are null.
+    def predict(self, documents: Parts, vectors: DataFrame | None = None) -> DataFrame:
+        """Send each document down its tree; for a group without a tree the results are null.
 
         Adds the leaf's `node_id` and `prediction`, and `path_predictions`: what the tree would
-        predict if it were cut off at depth 0, 1 and so on.
+        predict if it were cut off at depth 0, 1 and so on. Pass `vectors` if they are at hand.
         """
-        key = [*self.by, "feature_set", *(["fold"] if self.folds else [])]
-        packed = self.nodes.groupBy(key).agg(
-            F.expr("collect_list(struct(node_id, feature, threshold, prediction)) AS tree")
-        )
-        fields = ("node_id", "feature", "threshold", "prediction")
-        trees = packed.selectExpr(*key, *[f"tree.{name} AS {name}s" for name in fields])
-        rows = Lookup(trees, key).join(vectors, "left")
-
-        # `at_d` is the place, in the tree's arrays, of the node that the row has reached at depth d.
-        rows = rows.withColumn("at_0", F.expr("int(array_position(node_ids, 1)) - 1"))
-        for depth in range(self.max_depth):
-            at = f"at_{depth}"
-            weight = f"coalesce(get(weights, int(array_position(indices, features[{at}])) - 1), 0D)"
-            child = f"2 * node_ids[{at}] + int({weight} > thresholds[{at}] + {THRESHOLD_SLACK})"
-            below = f"int(array_position(node_ids, {child})) - 1"
-            step = f"if(features[{at}] = {NO_FEATURE}, {at}, {below})"
-            rows = rows.withColumn(f"at_{depth + 1}", F.expr(step))
-        path = [f"predictions[at_{depth}]" for depth in range(self.max_depth + 1)]
-        return rows.selectExpr(
-            *row_columns(vectors.drop("n_features", "indices", "weights")),
-            f"node_ids[at_{self.max_depth}] AS node_id",
-            f"{path[-1]} AS prediction",
-            f"array({', '.join(path)}) AS path_predictions",
+        if vectors is None:
+            vectors = vectorize(documents, self.vocabulary, self.features)
+        added = "feature_set string, node_id int, prediction int, path_predictions array<int>"
+        return apply_cogrouped(
+            vectors,
+            documents.copy_to_parts(self.nodes.drop("n_rows", "gain")),
+            [*documents.key, "feature_set"],
+            partial(kernels.route, by_fold=bool(self.folds), max_depth=self.max_depth),
+            extended(documents.rows, row_columns(documents.rows), added),
+            documents.tasks,
         )
 
     def describe(self) -> DataFrame:

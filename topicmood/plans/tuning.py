@@ -88,7 +88,7 @@ def tree_depth_sweep(spark: SparkSession, data_dir: str, deepest: int = 8) -> Da
     """
     data, depth = read_training_set(spark, data_dir, ORDINAL, "text"), ["max_depth"]
     trees = DecisionTree(deepest).fit(data)
-    predictions = trees.route(data.vectors).selectExpr(
+    predictions = trees.predict(data.parts, data.vectors).selectExpr(
         "topic", "fold", "label", "posexplode(path_predictions) AS (max_depth, prediction)"
     )
     scores = overall_scores(topic_scores(predictions, depth, ORDINAL), depth, ORDINAL)
