@@ -43,3 +43,12 @@ def entries(vectors: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """`lengths[i]` consecutive integers from each `starts[i]`, one range after the other."""
     return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+
+
+def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of equal values starts, and which run each element is in."""
+    is_first = np.zeros(len(columns[0]), bool)
+    is_first[:1] = True
+    for column in columns:
+        is_first[1:] |= column[1:] != column[:-1]
+    return np.flatnonzero(is_first), np.cumsum(is_first) - 1

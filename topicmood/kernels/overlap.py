@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from topicmood.kernels.arrays import for_group, with_columns
+from topicmood.kernels.arrays import for_group, ranges, with_columns
 
 # Topics that are scored in one sweep over the tile's words.
 _SWEEP_TOPICS = 64
@@ -39,33 +39,39 @@ def count_levels(rows: pa.Table, profiles: pa.Table) -> pa.Table | None:
 
 
 def take_rows(rows: pa.Table, profiles_and_claims: pa.Table) -> pa.Table | None:
-    """Fill claims: each takes the first `n_wanted` rows, by `row_id`, at one `overlap`.
+    """Hand each topic its best rows, by overlap and then by `row_id`, as far as they last.
 
-    Claims are the lines without a word. Their picks are numbered on from `n_before`.
+    Claims are the lines without a word. A topic's claims take `n_wanted` rows each, in turn, and
+    number them on from `n_before`.
     """
-    is_claim = pc.field("word").is_null()
-    claims = profiles_and_claims.filter(is_claim).sort_by("topic")
-    if not len(claims):
+    claims = profiles_and_claims.filter(pc.field("n_wanted") > 0)
+    if not len(claims) or not len(rows):
         return None
+    claims = claims.sort_by([("topic", "ascending"), ("n_before", "ascending")])
+    topics = claims["topic"].combine_chunks().dictionary_encode()
+    wanted = np.minimum(claims["n_wanted"].to_numpy(), len(rows))
     rows = rows.sort_by("row_id")
     categories = rows["categories"].combine_chunks().dictionary_encode()
-    topics = claims["topic"].combine_chunks().dictionary_encode()
-    bounds = np.searchsorted(topics.indices, np.arange(len(topics.dictionary) + 1))
-    level, wanted, before = (claims[c].to_numpy() for c in ("overlap", "n_wanted", "n_before"))
-
-    picked = []
-    profiles = profiles_and_claims.filter(~is_claim)
-    category_of_row = categories.indices.to_numpy()
-    scores = _overlaps(categories.dictionary, profiles, topics.dictionary)
-    for first, end, score in zip(bounds, bounds[1:], scores):
-        near = np.flatnonzero((score >= level[first:end].min())[category_of_row])
-        overlap = score[category_of_row[near]]
-        picked += [near[overlap == level[claim]][: wanted[claim]] for claim in range(first, end)]
-
-    claim_no = np.repeat(np.arange(len(claims)), wanted)
-    pick_no = np.arange(1, len(claim_no) + 1) + (before - np.cumsum(wanted) + wanted)[claim_no]
-    claimed = claims.select(["label", "topic", "overlap"]).take(claim_no)
-    return with_columns(claimed, row_id=rows["row_id"].take(np.concatenate(picked)), pick_no=pick_no)
+    category_of_row = categories.indices.to_numpy().astype(np.intp)
+
+    picked, overlaps = [], []
+    scores = _overlaps(categories.dictionary, profiles_and_claims, topics.dictionary)
+    for score, n_picks in zip(scores, np.bincount(topics.indices, wanted).astype(int)):
+        # Each category string is on a row at least, so the best `n_picks` of them are enough.
+        cut = max(len(score) - n_picks, 0)
+        weakest = np.partition(score.astype(np.int32), cut)[cut]
+        near = np.flatnonzero((score >= weakest).take(category_of_row))
+        overlap = score[category_of_row[near]].astype(np.int32)
+        best = np.argsort(-overlap, kind="stable")[:n_picks]
+        picked.append(near[best])
+        overlaps.append(overlap[best])
+
+    return with_columns(
+        claims.select(["label", "topic"]).take(np.repeat(np.arange(len(claims)), wanted)),
+        row_id=rows["row_id"].take(np.concatenate(picked)),
+        overlap=np.concatenate(overlaps),
+        pick_no=ranges(claims["n_before"].to_numpy() + 1, wanted),
+    )
 
 
 def _overlaps(categories: pa.Array, profiles: pa.Table, topics: pa.Array) -> Iterator[np.ndarray]:

@@ -58,8 +58,8 @@ def naive_bayes_scores(
 ) -> pa.Table | None:
     """Per document, feature set and smoothing, the log score of each label; null without a model.
 
-    `counts` holds a term's occurrences per label, for one model or for each fold's model in turn.
-    A label that a model was not trained on scores minus infinity.
+    `counts` holds a term's occurrences per label, or per fold and label; a document is then scored
+    without its own fold. A label that a model was not trained on scores minus infinity.
     """
     n_rows = len(documents)
     if not n_rows:
@@ -83,7 +83,7 @@ def _scores(
     documents: pa.Table, model: pa.Table, sets: FeatureSets, n_labels: int, smoothing: float
 ) -> dict[str, np.ndarray]:
     (sizes,) = _in_block(model, DOCUMENT_BLOCK).to_pylist()
-    n_class = np.reshape(sizes["counts"], (-1, n_labels))
+    (n_class,) = _trained(np.reshape(sizes["counts"], (1, -1, n_labels)))
     smoothed = np.where(n_class > 0, n_class + smoothing, 0)
     with np.errstate(divide="ignore"):
         log_prior = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
@@ -95,7 +95,7 @@ def _scores(
         terms = _in_block(model, block)
         idf = np.log((sizes["df"] + 1) / (terms["df"].to_numpy() + 1))
         counts = to_matrix(terms["counts"], n_class.size).reshape(-1, *n_class.shape)
-        term_mass = counts * idf[:, None, None] + smoothing
+        term_mass = _trained(counts) * idf[:, None, None] + smoothing
         row, term = _match(documents[block], terms)
         logs = np.log(term_mass[term, fold[row]]).T * idf[term]
         evidence[block] = np.stack([np.bincount(row, log, n_rows) for log in logs], axis=1)
@@ -110,6 +110,11 @@ def _scores(
     return scores
 
 
+def _trained(counts: np.ndarray) -> np.ndarray:
+    """From counts by term, fold and label, those of the other folds. A lone fold is its own."""
+    return counts.sum(axis=1, keepdims=True) - counts if counts.shape[1] > 1 else counts
+
+
 def _blocks(sets: FeatureSets) -> set[str]:
     return {block for blocks in sets.values() for block in blocks}
 

@@ -1,7 +1,7 @@
-"""The two steps of growing decision trees level by level: count labels, then choose splits.
+"""The per-part steps of growing and using decision trees: counting labels, and routing rows.
 
-All folds' trees of a topic grow together. A node is known by its `fold` and its `node_id`: the root
-is 1, and the children of i are 2i and 2i + 1. The tree of fold 0 holds nothing out.
+All folds' trees of a topic grow together, and the tree of fold 0 holds nothing out. Between tasks,
+histograms travel as *pieces*: one row of arrays per tree and bucket of features.
 """
 
 from __future__ import annotations
@@ -11,19 +11,22 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+
+from topicmood.kernels.arrays import entries, for_group, ranges, runs, to_lists, with_columns
+from topicmood.kernels.splits import (
+    NO_FEATURE,
+    NODES_PER_TREE,
+    Histogram,
+    Nodes,
+    cuts_of,
+    next_level,
+    thresholds_of,
+)
 
-from topicmood.kernels.arrays import entries, for_group, ranges, to_lists, to_matrix, with_columns
-
-# A feature offers at most this many thresholds, its lowest.
-MAX_THRESHOLDS = 31
 # A weight this far above a threshold still goes left.
 THRESHOLD_SLACK = 1e-9
-# Gains this close tie, and a split must gain more than this.
-GAIN_TIE = 1e-12
-# The feature of a leaf. Histograms give it to every row, so its counts are the node's totals.
-NO_FEATURE = -1
-
-_NODES_PER_TREE = 2**31
+FEATURE_BUCKETS = 8
 
 
 class Settings(NamedTuple):
@@ -33,94 +36,80 @@ class Settings(NamedTuple):
     max_depth: int
 
 
-class _Histogram(NamedTuple):
-    """Label counts by node and cell, in that order. A cell is a distinct feature and weight."""
-
-    node: np.ndarray
-    cell: np.ndarray
-    counts: np.ndarray
-    cell_feature: np.ndarray
-    cell_weight: np.ndarray
-
-
-class _Nodes(NamedTuple):
-    node: np.ndarray
-    n_rows: np.ndarray
-    prediction: np.ndarray
-    feature: np.ndarray
-    threshold: np.ndarray
-    gain: np.ndarray
-
-
 def grow(vectors: pa.Table, settings: Settings) -> pa.Table:
     """All nodes of a topic that is small enough to be in one part."""
-    rows = _TrainingRows(vectors, settings)
-    levels, thresholds = [], None
-    while len(rows.node):
-        histogram = rows.histogram()
-        thresholds = _thresholds(histogram) if thresholds is None else thresholds
-        level = _best_splits(histogram, thresholds, settings.max_depth)
-        rows.descend(level.node, level.feature, level.threshold)
-        levels.append(level)
-    return _node_table(vectors, settings, _Nodes(*map(np.concatenate, zip(*levels))))
-
-
-def count_labels(vectors: pa.Table, nodes: pa.Table, settings: Settings) -> pa.Table | None:
-    """One part's histogram of the children that the `nodes` grown so far leave open."""
+    rows, levels = _Rows(vectors, settings.n_labels), []
+    for walk in rows.walks(settings.folds):
+        thresholds = None
+        while len(walk.node):
+            histogram = rows.histogram(walk)
+            thresholds = thresholds_of(histogram) if thresholds is None else thresholds
+            levels.append(next_level(histogram, thresholds, settings.max_depth))
+            walk = rows.descend(walk, levels[-1])
+    return _node_table(vectors, settings, Nodes(*map(np.concatenate, zip(*levels))))
+
+
+def count_labels(vectors: pa.Table, grown: pa.Table, settings: Settings) -> pa.Table | None:
+    """One part's pieces for the children that the nodes `grown` so far leave open."""
     if not len(vectors):
         return None
-    rows = _TrainingRows(vectors, settings)
-    rows.descend(_node_keys(nodes), nodes["feature"].to_numpy(), nodes["threshold"].to_numpy())
-    if not len(rows.node):
+    rows, nodes, pieces = _Rows(vectors, settings.n_labels), _read_nodes(grown), []
+    for fold in settings.folds:
+        for walk in rows.walks([fold], nodes):
+            histogram = rows.histogram(walk)
+            is_total, bucket_of = histogram.cell == 0, histogram.feature % FEATURE_BUCKETS
+            for bucket in range(FEATURE_BUCKETS):
+                piece = _pack(histogram.lines(is_total | (bucket_of == bucket)))
+                key = [*settings.key, "part_fold", "part"]
+                pieces.append(for_group(vectors, key, fold=[fold], bucket=[bucket], **piece))
+    return pa.concat_tables(pieces) if pieces else None
+
+
+def add_pieces(pieces: pa.Table, key: Sequence[str]) -> pa.Table:
+    """Merge several parts' pieces of one tree and bucket."""
+    return for_group(pieces, key, **_pack(_unpack(pieces)))
+
+
+def shortlist(pieces: pa.Table, settings: Settings, at_root: bool) -> pa.Table | None:
+    """Merge one tree's pieces of one bucket, and keep the features that are best at some node."""
+    histogram = _unpack(pieces)
+    root, level = _root_and_level(histogram, at_root)
+    if not len(level.node):
         return None
-    histogram = rows.histogram()
-    fold, node_id = np.divmod(histogram.node, _NODES_PER_TREE)
-    return for_group(
-        vectors,
-        settings.key,
-        fold=fold,
-        node_id=node_id,
-        feature=histogram.cell_feature[histogram.cell],
-        weight=histogram.cell_weight[histogram.cell],
-        counts=to_lists(histogram.counts.T),
-    )
+    cuts = cuts_of(level, thresholds_of(root))
+    kept = np.isin(histogram.feature, level.feature[cuts.is_best & (cuts.gain > 0)])
+    # Every bucket has the nodes' totals, and only one may pass them on.
+    kept[histogram.cell == 0] = pieces["bucket"][0].as_py() == 0
+    return for_group(pieces, [*settings.key, "fold", "bucket"], **_pack(histogram.lines(kept)))
 
 
-def choose_splits(lines: pa.Table, settings: Settings) -> pa.Table:
-    """The next level of one tree, from the summed histograms of that level and of the root."""
-    cell, features, weights = _cells(lines["feature"].to_numpy(), lines["weight"].to_numpy())
-    node, counts = _node_keys(lines), to_matrix(lines["counts"], settings.n_labels).T
-    order = np.lexsort((cell, node))
-    in_root = node[order] % _NODES_PER_TREE == 1
-    root, level = (
-        _Histogram(node[at], cell[at], counts[:, at], features, weights)
-        for at in (order[in_root], order if in_root.all() else order[~in_root])
-    )
-    return _node_table(lines, settings, _best_splits(level, _thresholds(root), settings.max_depth))
+def choose_splits(shortlists: pa.Table, settings: Settings, at_root: bool) -> pa.Table:
+    """The next level of one tree."""
+    root, level = _root_and_level(_unpack(shortlists), at_root)
+    nodes = next_level(level, thresholds_of(root), settings.max_depth)
+    return _node_table(shortlists, settings, nodes)
 
 
-def route(vectors: pa.Table, nodes: pa.Table, by_fold: bool, max_depth: int) -> pa.Table | None:
+def route(vectors: pa.Table, trees: pa.Table, by_fold: bool, max_depth: int) -> pa.Table | None:
     """Each row's leaf in its fold's tree, and the predictions of the nodes on the way there."""
     if not len(vectors):
         return None
-    if not len(nodes):
+    if not len(trees):
         unknown = pa.nulls(len(vectors))
         return with_columns(vectors, node_id=unknown, prediction=unknown, path_predictions=unknown)
-    nodes = nodes.sort_by([("fold", "ascending"), ("node_id", "ascending")])
-    keys, weights, rows = _node_keys(nodes), _Weights(*entries(vectors)), np.arange(len(vectors))
-    feature, threshold, label = (nodes[c].to_numpy() for c in ("feature", "threshold", "prediction"))
-
+    nodes = _read_nodes(trees.sort_by([("fold", "ascending"), ("node_id", "ascending")]))
+    weights, rows = _Weights(*entries(vectors)), np.arange(len(vectors))
     fold = vectors["fold"].to_numpy().astype(np.int64) if by_fold else np.zeros_like(rows)
-    path = [np.searchsorted(keys, fold * _NODES_PER_TREE + 1)]
+
+    path = [np.searchsorted(nodes.node, fold * NODES_PER_TREE + 1)]
     for _ in range(max_depth):
-        at = path[-1]
-        below = np.searchsorted(keys, weights.child(keys[at], rows, feature[at], threshold[at]))
-        path.append(np.where(feature[at] == NO_FEATURE, at, below))
+        below = np.searchsorted(nodes.node, weights.child(rows, nodes, path[-1]))
+        path.append(np.where(nodes.feature[path[-1]] == NO_FEATURE, path[-1], below))
     return with_columns(
         vectors,
-        node_id=keys[path[-1]] % _NODES_PER_TREE,
-        prediction=label[path[-1]],
-        path_predictions=to_lists(label[np.stack(path, axis=1)]),
+        node_id=nodes.node[path[-1]] % NODES_PER_TREE,
+        prediction=nodes.prediction[path[-1]],
+        path_predictions=to_lists(nodes.prediction[np.stack(path, axis=1)]),
     )
 
 
@@ -131,150 +120,118 @@ class _Weights:
         self._address = np.append((row << 32) + feature, np.iinfo(np.int64).max)
         self._weight = np.append(weight, 0)
 
-    def child(
-        self, node: np.ndarray, row: np.ndarray, feature: np.ndarray, threshold: np.ndarray
-    ) -> np.ndarray:
-        """Where each row goes from its node, given that node's split."""
-        address = (row << 32) + feature
+    def child(self, row: np.ndarray, nodes: Nodes, at: np.ndarray) -> np.ndarray:
+        """Where each row goes from the node that it is `at`."""
+        address = (row << 32) + nodes.feature[at]
         entry = np.searchsorted(self._address, address)
         weight = np.where(self._address[entry] == address, self._weight[entry], 0)
-        return node + node % _NODES_PER_TREE + (weight > threshold + THRESHOLD_SLACK)
+        left = nodes.node + nodes.node % NODES_PER_TREE
+        return left[at] + (weight > nodes.threshold[at] + THRESHOLD_SLACK)
 
 
-class _TrainingRows:
-    """Sparse vectors, and the open `node` that each `row` is at in each tree that trains on it."""
+class _Walk(NamedTuple):
+    """The open node that each row is at, in each of the trees that train on it."""
+
+    row: np.ndarray
+    node: np.ndarray
+
 
-    def __init__(self, vectors: pa.Table, settings: Settings) -> None:
-        n_rows, self._n_labels = len(vectors), settings.n_labels
+class _Rows:
+    """Labelled sparse vectors, with each entry's cell and label folded into one code."""
+
+    # Trees share array operations until those have about this many elements and outgrow the cache.
+    _BATCH_ENTRIES = 2**17
+
+    def __init__(self, vectors: pa.Table, n_labels: int) -> None:
         row, feature, weight = entries(vectors)
         row, feature, weight = (column[weight > 0] for column in (row, feature, weight))
         self._weights = _Weights(row, feature, weight)
-        firsts = np.searchsorted(row, np.arange(n_rows))
-        row = np.insert(row, firsts, np.arange(n_rows))
+        every_row = np.arange(len(vectors))
+        firsts = np.searchsorted(row, every_row)
+        row = np.insert(row, firsts, every_row)
         feature, weight = np.insert(feature, firsts, NO_FEATURE), np.insert(weight, firsts, 0)
 
-        cell, self._cell_feature, self._cell_weight = _cells(feature, weight)
-        self._code = cell * self._n_labels + vectors["label"].to_numpy()[row]
-        self._first, self._length = firsts + np.arange(n_rows), np.bincount(row)
-
-        folds = np.array(settings.folds)
-        tree, self.row = np.nonzero(vectors["fold"].to_numpy() != folds[:, None])
-        self.node = folds[tree] * _NODES_PER_TREE + 1
-
-    def histogram(self) -> _Histogram:
-        nodes, slot = np.unique(self.node, return_inverse=True)
-        n_cells, lengths = len(self._cell_feature), self._length[self.row]
-        code = self._code[ranges(self._first[self.row], lengths)]
-        code += np.repeat(slot * (n_cells * self._n_labels), lengths)
-        code, n_rows = np.unique(code, return_counts=True)
-        line, label = np.divmod(code, self._n_labels)
-        firsts, line_no = _runs(line)
-        counts = np.zeros((self._n_labels, len(firsts)), np.int64)
-        counts[label, line_no] = n_rows
-        slot, cell = np.divmod(line[firsts], n_cells)
-        return _Histogram(nodes[slot], cell, counts, self._cell_feature, self._cell_weight)
-
-    def descend(self, nodes: np.ndarray, feature: np.ndarray, threshold: np.ndarray) -> None:
+        cell, *self._cells = _number_cells(feature, weight)
+        self._code = cell * n_labels + vectors["label"].to_numpy()[row]
+        self._first, self._length = firsts + every_row, np.bincount(row)
+        self._fold, self._n_labels = vectors["fold"].to_numpy(), n_labels
+
+    def walks(self, folds: Sequence[int], grown: Nodes | None = None) -> list[_Walk]:
+        """The training rows of the folds' trees, in batches, led past the nodes already `grown`."""
+        step, walks = max(1, self._BATCH_ENTRIES // len(self._code)), []
+        for first in range(0, len(folds), step):
+            batch = np.array(folds[first : first + step])
+            tree, row = np.nonzero(self._fold != batch[:, None])
+            walk = _Walk(row, batch[tree] * NODES_PER_TREE + 1)
+            walks.append(self.descend(walk, grown) if grown and len(grown.node) else walk)
+        return [walk for walk in walks if len(walk.row)]
+
+    def descend(self, walk: _Walk, nodes: Nodes) -> _Walk:
         """Follow the splits of `nodes` as far as they lead, and drop the rows that reach a leaf."""
-        order = np.argsort(nodes)
-        while len(nodes):
-            at = order[np.searchsorted(nodes, self.node, sorter=order) % len(nodes)]
-            grown = nodes[at] == self.node
-            if not grown.any():
-                return
-            child = self._weights.child(self.node, self.row, feature[at], threshold[at])
-            goes_on = ~grown | (feature[at] != NO_FEATURE)
-            self.row, self.node = self.row[goes_on], np.where(grown, child, self.node)[goes_on]
-
-
-def _thresholds(root: _Histogram) -> np.ndarray:
-    """By fold and cell: the threshold above weight 0, and that above the cell's weight, or NaN.
-
-    Thresholds lie midway between neighbouring weights of a feature in a tree's training rows.
-    """
-    feature, weight = root.cell_feature[root.cell], root.cell_weight[root.cell]
-    node_firsts, node_no = _runs(root.node)
-    firsts, run = _runs(root.node, feature)
-    n_rows = root.counts.sum(axis=0)
-    has_zero = np.add.reduceat(n_rows, firsts)[run] < n_rows[node_firsts][node_no]
-    rank = np.arange(len(run)) - firsts[run] + has_zero
-    is_offered = np.append(run[1:] == run[:-1], False) & (rank < MAX_THRESHOLDS)
-
-    fold = root.node // _NODES_PER_TREE
-    table = np.full((2, fold.max() + 1, len(root.cell_feature)), np.nan)
-    table[0, fold, root.cell] = weight[firsts][run] / 2
-    table[1, fold, root.cell] = np.where(is_offered, (weight + np.roll(weight, -1)) / 2, np.nan)
-    return table
-
-
-def _best_splits(histogram: _Histogram, thresholds: np.ndarray, max_depth: int) -> _Nodes:
-    """The counted nodes with their splits, and those of their children that are already leaves.
-
-    Each histogram line is a candidate that sends its weight and the higher ones to the right.
-    """
-    node, cell, counts = histogram[:3]
-    feature = histogram.cell_feature[cell]
-    node_firsts, node_no = _runs(node)
-    firsts, run = _runs(node, feature)
-    running = counts.cumsum(axis=1, dtype=float)
-    right = running[:, np.append(firsts[1:], len(run))[run] - 1] - running + counts
-    total = counts[:, node_firsts].astype(float)
-    left = total[:, node_no] - right
-
-    # The lowest threshold that makes this cut is the one above the node's next lower weight.
-    line = np.arange(len(run))
-    has_lower = (line != firsts[run]).astype(int)
-    threshold = thresholds[has_lower, node // _NODES_PER_TREE, cell[line - has_lower]]
-    gain = (_purity(left) + _purity(right) - _purity(total)[node_no]) / total.sum(axis=0)[node_no]
-    gain[np.isnan(threshold)] = 0
-
-    highest = np.maximum.reduceat(gain, node_firsts)
-    tied = np.flatnonzero(gain >= highest[node_no] - GAIN_TIE)
-    best = tied[np.searchsorted(tied, node_firsts)]
-    node, node_id = node[best], node[best] % _NODES_PER_TREE
-    splits = (highest > GAIN_TIE) & (node_id < 2**max_depth)
-
-    child = np.concatenate([(node + node_id + side)[splits] for side in (0, 1)])
-    child_total = np.hstack([left[:, best[splits]], right[:, best[splits]]])
-    is_leaf = (child % _NODES_PER_TREE >= 2**max_depth) | ((child_total > 0).sum(axis=0) == 1)
-    total, blank = np.hstack([total, child_total[:, is_leaf]]), np.zeros(is_leaf.sum(), int)
-    return _Nodes(
-        np.concatenate([node, child[is_leaf]]),
-        total.sum(axis=0),
-        total.argmax(axis=0),
-        np.concatenate([np.where(splits, feature[best], NO_FEATURE), blank + NO_FEATURE]),
-        np.concatenate([np.where(splits, threshold[best], 0), blank]),
-        np.concatenate([gain[best], blank]),
-    )
+        (row, node), order = walk, np.argsort(nodes.node)
+        while True:
+            at = order.take(np.searchsorted(nodes.node[order], node), mode="clip")
+            is_open = nodes.node[at] != node
+            moves = ~is_open & (nodes.feature[at] != NO_FEATURE)
+            if not moves.any():
+                return _Walk(row[is_open], node[is_open])
+            node = np.where(moves, self._weights.child(row, nodes, at), node)
+
+    def histogram(self, walk: _Walk) -> Histogram:
+        nodes, lengths = np.unique(walk.node), self._length[walk.row]
+        n_cells = len(self._cells[0])
+        code = self._code.take(ranges(self._first[walk.row], lengths))
+        code += np.repeat(np.searchsorted(nodes, walk.node) * (n_cells * self._n_labels), lengths)
+        narrow = np.promote_types(np.min_scalar_type(code.max()), np.uint32)
+        code, n_rows = np.unique(code.astype(narrow), return_counts=True)
+
+        line = code.astype(np.int64) // self._n_labels
+        firsts, line_no = runs(line)
+        counts = np.zeros((len(firsts), self._n_labels), np.int64)
+        counts[line_no, code % self._n_labels] = n_rows
+        slot = line[firsts] // n_cells
+        return Histogram(nodes[slot], line[firsts] - slot * n_cells, counts, *self._cells)
+
+
+def _number_cells(feature: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Number the distinct pairs in sorted order: each entry's number, and each number's pair."""
+    weights, rank = np.unique(weight, return_inverse=True)
+    pairs, cell = np.unique(feature.astype(np.int64) * len(weights) + rank, return_inverse=True)
+    return cell, pairs // len(weights), weights[pairs % len(weights)]
 
 
-def _purity(counts: np.ndarray) -> np.ndarray:
-    """The number of rows times one minus their Gini impurity."""
-    return np.einsum("ij,ij->j", counts, counts) / np.maximum(counts.sum(axis=0), 1)
+def _pack(histogram: Histogram) -> dict[str, pa.ListArray]:
+    arrays = {
+        "nodes": histogram.node,
+        "features": histogram.feature,
+        "weights": histogram.cell_weight[histogram.cell],
+        "counts": histogram.counts,
+    }
+    return {name: to_lists(array.reshape(1, -1)) for name, array in arrays.items()}
 
 
-def _runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each run of equal values starts, and which run each element is in."""
-    is_first = np.zeros(len(columns[0]), bool)
-    is_first[0] = True
-    for column in columns:
-        is_first[1:] |= column[1:] != column[:-1]
-    return np.flatnonzero(is_first), np.cumsum(is_first) - 1
+def _unpack(pieces: pa.Table) -> Histogram:
+    """The sum of some pieces."""
+    names = ("nodes", "features", "weights", "counts")
+    node, feature, weight, counts = (pc.list_flatten(pieces[name]).to_numpy() for name in names)
+    cell, *cells = _number_cells(feature, weight)
+    order = np.argsort(node % NODES_PER_TREE * len(cell) + cell, kind="stable")
+    firsts, _ = runs(node[order], cell[order])
+    counts = np.add.reduceat(counts.reshape(len(node), -1)[order], firsts)
+    return Histogram(node[order[firsts]], cell[order[firsts]], counts, *cells)
 
 
-def _cells(feature: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Number the distinct pairs in sorted order: each entry's number, and each number's pair."""
-    order = np.lexsort((weight, feature))
-    firsts, number = _runs(feature[order], weight[order])
-    cell = np.empty_like(number)
-    cell[order] = number
-    return cell, feature[order[firsts]], weight[order[firsts]]
+def _root_and_level(histogram: Histogram, at_root: bool) -> tuple[Histogram, Histogram]:
+    """A tree's thresholds come from its root, so the root's lines go along with every level."""
+    in_root = histogram.node % NODES_PER_TREE == 1
+    return histogram.lines(in_root), histogram.lines(in_root == at_root)
 
 
-def _node_keys(table: pa.Table) -> np.ndarray:
-    return table["fold"].to_numpy().astype(np.int64) * _NODES_PER_TREE + table["node_id"].to_numpy()
+def _read_nodes(table: pa.Table) -> Nodes:
+    node = table["fold"].to_numpy().astype(np.int64) * NODES_PER_TREE + table["node_id"].to_numpy()
+    return Nodes(node, *(table[name].to_numpy() for name in Nodes._fields[1:]))
 
 
-def _node_table(group: pa.Table, settings: Settings, nodes: _Nodes) -> pa.Table:
-    fold, node_id = np.divmod(nodes.node, _NODES_PER_TREE)
+def _node_table(group: pa.Table, settings: Settings, nodes: Nodes) -> pa.Table:
+    fold, node_id = np.divmod(nodes.node, NODES_PER_TREE)
     return for_group(group, settings.key, fold=fold, node_id=node_id, **nodes._asdict())

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicmood.functions.text import clean
-from topicmood.operators.features import IS_DOCUMENT_COUNT, Features, term_frequencies
+from topicmood.operators.features import IS_DOCUMENT_COUNT, Features, occurrences
 from topicmood.runtime import union_all
 
 # n words have 2^n - 1 subsets. Rows with more words than this are quarantined, never truncated.
@@ -57,11 +57,12 @@ def n_variants() -> Column:
     return F.expr(f"if(n_words <= {MAX_KEY_WORDS}, shiftleft(1L, n_words) - 1, 0)")
 
 
-def augmented_frequencies(documents: DataFrame, features: Features) -> DataFrame:
-    """`term_frequencies` of the cleaned `text`, and as `augmented_tf` with its variants added.
+def augmented_occurrences(documents: DataFrame, features: Features) -> DataFrame:
+    """`occurrences` in a cleaned `text` and its key `words`, with what each counts for in training.
 
-    The variants are counted, not made: all of them hold the text, and half of all subsets hold any
-    one key word. Key words have a `tf` of 0, so they don't shape the vocabulary.
+    That is `plain` for the text alone, and `augmented` for the text and its variants. Variants are
+    counted, not made: all of them hold the text, and half of all subsets hold any one key word. Key
+    words have a `tf` of 0, so they don't shape the vocabulary.
     """
     cleaned = documents.withColumns(
         {"words": F.transform("words", clean), "n_variants": n_variants()}
@@ -70,20 +71,20 @@ def augmented_frequencies(documents: DataFrame, features: Features) -> DataFrame
     n_blank = "shiftleft(1L, n_words - size(array_remove(words, '')))"
     texts = cleaned.withColumns(
         {
-            "is_text": F.lit(1),
+            "plain": F.lit(1),
             "copies": F.expr(f"if(text = '' AND n_variants > 0, {n_blank}, n_variants + 1)"),
         }
     )
     key_words = cleaned.where("n_variants > 0").withColumns(
         {
             "text": F.expr("array_join(array_remove(words, ''), ' ')"),
-            "is_text": F.lit(0),
+            "plain": F.lit(0),
             "copies": F.expr("(n_variants + 1) div 2"),
         }
     )
-    counted = term_frequencies(union_all([texts, key_words.where("text != ''")]), features)
-    augmented = F.expr(f"if({IS_DOCUMENT_COUNT}, is_text * (n_variants + 1), tf * copies)")
-    return counted.withColumns({"augmented_tf": augmented, "tf": F.expr("tf * is_text")})
+    found = occurrences(union_all([texts, key_words.where("text != ''")]), features)
+    augmented = F.expr(f"if({IS_DOCUMENT_COUNT}, plain * (n_variants + 1), copies)")
+    return found.withColumns({"augmented": augmented, "tf": F.expr("tf * plain")})
 
 
 def _subset_no() -> Column:

@@ -3,23 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicmood.operators.lookup import Lookup
 from topicmood.operators.messages import RAW_COLUMNS, labelled_rows, shift_labels
 from topicmood.operators.ordering import number_by_id
 from topicmood.operators.quotas import topic_quotas
-from topicmood.operators.similarity import PoolSearch
-from topicmood.runtime import checkpoint, concurrently, union_all
+from topicmood.operators.similarity import Pool, PoolSearch
+from topicmood.runtime import checkpoint, concurrently, tasks_for, union_all
 from topicmood.scales import FOLDS, MIN_TOPIC_ROWS, Scale
 
 OWN, BORROWED = "own", "borrowed"
 
 # A corpus is a series of segments: the own rows, then the borrowed rows of each label in turn.
 _OWN_SEGMENT = -1
+# Corpora are dealt out to tasks in stretches of this many rows. That spreads a large topic, yet
+# keeps enough of it together for its terms to be counted before they are shuffled.
+_STRETCH_ROWS = 2048
 
 
 def build_corpus(
@@ -54,23 +56,26 @@ def build_corpora(
     """
     if not 2 <= folds <= min_rows:
         raise ValueError(f"{folds} folds can't be cut from topics of {min_rows} rows")
-    *smaller, largest = sorted(map(float, set(pool_shares)))
-    steps = [partial(_own_rows, train, scale)]
-    if pool is not None and largest != 0:
-        steps.append(partial(_borrowed_rows, train, pool, scale, largest, min_rows))
-    rows, keys = zip(*concurrently(train.sparkSession, *steps))
-
-    full = union_all(keys).groupBy("topic", "segment").count()
-    sizes = [full.withColumn("pool_share", F.lit(largest))]
-    for share in smaller:
-        quotas = shift_labels(topic_quotas(train, scale, share, min_rows), scale)
-        quotas = quotas.selectExpr("topic", "label AS segment", "quota")
-        limited = full.join(quotas, ["topic", "segment"], "left")
-        sizes.append(
-            limited.withColumns({"count": F.least("count", "quota"), "pool_share": F.lit(share)})
+    borrows = pool is not None and any(pool_shares)
+
+    def plan_segments() -> tuple[Pool | None, Lookup]:
+        """A segment's size follows from its quota and the pool's supply, ahead of any search."""
+        offered = Pool(pool, scale) if borrows else None
+        sizes = union_all(
+            _segment_sizes(train, scale, share, min_rows, offered.supply if offered else {})
+            for share in set(pool_shares)
         )
-    corpus = _join_segments(union_all(rows), union_all(sizes), ["pool_share", "topic"], min_rows)
-    return corpus.withColumn("fold", contiguous_fold("position", "n_rows", folds))
+        return offered, _chain(sizes, ["pool_share", "topic"])
+
+    rows, (offered, segments), search = concurrently(
+        train.sparkSession,
+        lambda: _own_rows(train, scale),
+        plan_segments,
+        lambda: PoolSearch(train, scale, max(pool_shares), min_rows) if borrows else None,
+    )
+    if borrows:
+        rows = union_all([rows, _borrowed_rows(search.select(offered), pool, scale)])
+    return _place(rows, segments).withColumn("fold", contiguous_fold("position", "n_rows", folds))
 
 
 def contiguous_fold(position: str, n_rows: str, folds: int) -> Column:
@@ -86,15 +91,19 @@ def contiguous_fold(position: str, n_rows: str, folds: int) -> Column:
 def stratify_folds(corpus: DataFrame, folds: int = FOLDS) -> DataFrame:
     """Reorder each corpus by label and deal its rows out in turn, so all folds have one mix."""
     rows = checkpoint(corpus.drop("n_rows")).withColumn("segment", F.col("label"))
-    numbered = number_by_id(rows, ["topic", "segment"], "position", "row_no")
-    dealt = _join_segments(numbered, rows.groupBy("topic", "segment").count(), ["topic"], 0)
-    return dealt.withColumn("fold", F.expr(f"int((position - 1) % {folds} + 1)"))
+    sizes = rows.groupBy("topic", "segment").agg(F.count("*").alias("size"))
+    numbered, segments = concurrently(
+        rows.sparkSession,
+        lambda: number_by_id(rows, ["topic", "segment"], "position", "row_no"),
+        lambda: _chain(sizes, ["topic"]),
+    )
+    dealt = F.expr(f"int((position - 1) % {folds} + 1)")
+    return _place(numbered, segments).withColumn("fold", dealt)
 
 
 def split_counts(corpus: DataFrame, folds: int = FOLDS) -> DataFrame:
     """Per topic, fold and label of the topic: the rows held out, and those left to train on."""
-    key = ["topic", "label", "fold"]
-    tested = corpus.groupBy(key).agg(
+    tested = corpus.groupBy("topic", "label", "fold").agg(
         F.count("*").alias("n"), F.count_if(F.col("origin") == BORROWED).alias("n_borrowed")
     )
     splits = tested.withColumn("split", F.explode(F.sequence(F.lit(1), F.lit(folds))))
@@ -106,42 +115,48 @@ def split_counts(corpus: DataFrame, folds: int = FOLDS) -> DataFrame:
     return counts.withColumnRenamed("split", "fold")
 
 
-def _own_rows(train: DataFrame, scale: Scale) -> tuple[DataFrame, DataFrame]:
-    """The numbered rows, and a cheap way to count them by topic and segment."""
-    rows = labelled_rows(train, scale).selectExpr(
-        "topic",
-        f"'{OWN}' AS origin",
-        "row_id",
-        "topic AS source_topic",
-        "label",
-        *RAW_COLUMNS,
-        f"{_OWN_SEGMENT} AS segment",
+def _own_rows(train: DataFrame, scale: Scale) -> DataFrame:
+    return number_by_id(labelled_rows(train, scale), ["topic"], "row_id", "row_no").selectExpr(
+        "*", f"'{OWN}' AS origin", "topic AS source_topic", f"{_OWN_SEGMENT} AS segment"
     )
-    return number_by_id(rows, ["topic"], "row_id", "row_no"), rows
 
 
-def _borrowed_rows(
-    train: DataFrame, pool: DataFrame, scale: Scale, pool_share: float, min_rows: int
-) -> tuple[DataFrame, DataFrame]:
-    """The numbered rows, and a cheap way to count them by topic and segment."""
-    picks = shift_labels(PoolSearch(train, scale, pool_share, min_rows).select(pool), scale)
-    picks = checkpoint(picks).selectExpr(
-        "topic", f"'{BORROWED}' AS origin", "row_id", "label", "label segment", "pick_no row_no"
-    )
+def _borrowed_rows(picks: DataFrame, pool: DataFrame, scale: Scale) -> DataFrame:
     messages = pool.selectExpr("row_id", "topic AS source_topic", *RAW_COLUMNS)
-    return picks.join(messages, "row_id"), picks
-
-
-def _join_segments(rows: DataFrame, sizes: DataFrame, by: list[str], min_rows: int) -> DataFrame:
-    """Chain the first `count` rows of each `segment` into a corpus, with `position` and `n_rows`."""
-    corpus = Window.partitionBy(by)
-    segments = sizes.select(
-        *by,
-        "segment",
-        "count",
-        (F.sum("count").over(corpus.orderBy("segment")) - F.col("count")).alias("n_before"),
-        F.sum("count").over(corpus).alias("n_rows"),
+    ranked = shift_labels(picks, scale).selectExpr(
+        "topic", "row_id", "label", "pick_no AS row_no", f"'{BORROWED}' origin", "label AS segment"
     )
-    placed = Lookup(segments.where(F.col("n_rows") >= min_rows), ["topic", "segment"]).join(rows)
-    placed = placed.where("row_no <= count").withColumn("position", F.expr("n_before + row_no"))
-    return placed.drop("segment", "count", "n_before", "row_no")
+    return ranked.join(messages, "row_id")
+
+
+def _segment_sizes(
+    train: DataFrame, scale: Scale, pool_share: float, min_rows: int, supply: dict[int, int]
+) -> DataFrame:
+    supplies = ", ".join(f"{supply.get(label, 0)}L" for label in scale.labels)
+    n_borrowed = f"least(quota, array({supplies})[label])"
+    quotas = shift_labels(topic_quotas(train, scale, pool_share, min_rows), scale)
+    shares = quotas.selectExpr(
+        "topic", f"stack(2, {_OWN_SEGMENT}, n_class, label, {n_borrowed}) AS (segment, size)"
+    )
+    sizes = shares.groupBy("topic", "segment").agg(F.sum("size").alias("size"))
+    return sizes.withColumn("pool_share", F.lit(float(pool_share)))
+
+
+def _chain(sizes: DataFrame, by: Sequence[str]) -> Lookup:
+    """Lay the segments of each corpus end to end."""
+    corpus = f"PARTITION BY {', '.join(by)}"
+    segments = sizes.selectExpr(
+        "*",
+        f"sum(size) OVER ({corpus} ORDER BY segment) - size AS n_before",
+        f"sum(size) OVER ({corpus}) AS n_rows",
+    )
+    return Lookup(segments, ["topic", "segment"], n_corpus_rows=F.sum("size"))
+
+
+def _place(rows: DataFrame, segments: Lookup) -> DataFrame:
+    """Turn the `row_no` of each row that its segment has room for into a corpus `position`."""
+    placed = segments.join(rows).where("row_no <= size")
+    placed = placed.withColumn("position", F.expr("n_before + row_no"))
+    tasks = tasks_for(rows.sparkSession, segments.measures["n_corpus_rows"])
+    dealt = placed.repartition(tasks, "topic", F.expr(f"position div {_STRETCH_ROWS}"))
+    return dealt.drop("segment", "size", "n_before", "row_no")

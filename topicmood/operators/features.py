@@ -86,28 +86,28 @@ def tokens(documents: DataFrame, features: Features, keep_empty: bool = False) -
     return listed.drop("pieces").where(_is_term(features))
 
 
-def term_frequencies(documents: DataFrame, features: Features) -> DataFrame:
-    """One row per document, `block` and distinct `term`, with its count `tf`. No shuffle.
+def occurrences(documents: DataFrame, features: Features) -> DataFrame:
+    """`tokens` with `tf`: the term's count in the document at its last occurrence, and else 0.
 
     Each document also gets one row in `DOCUMENT_BLOCK`, so that whatever counts terms counts the
-    documents in the same pass.
+    documents in the same pass. Nothing is shuffled.
     """
     marker = "array('')" if _is_tokenised(documents, features.blocks) else "''"
     marked = documents.withColumn(DOCUMENT_BLOCK, F.expr(marker))
     rows = block_pieces(marked, [*features.blocks, DOCUMENT_BLOCK])
-    # Sorting brings equal tokens together, and the last of each run stands for all of them.
     listed = rows.withColumn("pieces", F.sort_array("pieces")).selectExpr(
         "*", "posexplode_outer(pieces) AS (at, term)"
     )
-    lasts = listed.where("NOT term <=> get(pieces, at + 1)").where(_is_term(features))
-    tf = "if(term <=> get(pieces, at - 1), at + 2 - array_position(pieces, term), 1L) AS tf"
-    return lasts.selectExpr(*row_columns(documents), "block", "term", tf)
+    tf = """CASE WHEN term = get(pieces, at + 1) THEN 0L
+                 WHEN term = get(pieces, at - 1) THEN at + 2 - array_position(pieces, term)
+                 ELSE 1L END AS tf"""
+    return listed.where(_is_term(features)).selectExpr(*row_columns(documents), "block", "term", tf)
 
 
-def count_terms(frequencies: DataFrame, by: Sequence[str], *more: Column) -> DataFrame:
-    """Per group, block and term: its documents `df`, its occurrences `total`, and `more`."""
+def count_terms(found: DataFrame, by: Sequence[str], *more: Column) -> DataFrame:
+    """Per group, block and term of `occurrences`: its documents `df`, its `total`, and `more`."""
     counts = [F.expr("count_if(tf > 0) AS df"), F.expr("sum(tf) AS total"), *more]
-    return frequencies.groupBy(*by, "block", "term").agg(*counts)
+    return found.groupBy(*by, "block", "term").agg(*counts)
 
 
 def select_terms(counts: DataFrame, by: Sequence[str], features: Features) -> DataFrame:
@@ -139,7 +139,7 @@ def fit_vocabulary(
     documents: DataFrame, features: Features, by: Sequence[str] = ("topic",)
 ) -> DataFrame:
     """Each group's terms per block, with `term_index` by falling `total`, `df` and `idf`."""
-    terms = select_terms(count_terms(term_frequencies(documents, features), by), by, features)
+    terms = select_terms(count_terms(occurrences(documents, features), by), by, features)
     order = Window.partitionBy(*by, "block").orderBy(F.desc("total"), "term")
     term_index = (F.row_number().over(order) - 1).alias("term_index")
     weighted = with_idf(terms, by).where(f"NOT {IS_DOCUMENT_COUNT}")
@@ -164,7 +164,8 @@ def term_weights(
 ) -> DataFrame:
     """One row per document, block and vocabulary term in it, with `tf` and `weight` = tf * idf."""
     key = [*by, "block", "term"]
-    known = Lookup(vocabulary.select(*key, "idf"), key).join(term_frequencies(documents, features))
+    frequencies = occurrences(documents, features).where("tf > 0")
+    known = Lookup(vocabulary.select(*key, "idf"), key).join(frequencies)
     return known.selectExpr(*row_columns(documents), "block", "term", "tf", "tf * idf AS weight")
 
 

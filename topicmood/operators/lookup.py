@@ -22,12 +22,12 @@ HOT_KEY_SAMPLE = 0.01
 class Lookup:
     """A table with a few rows per key, computed once, measured, and ready to be joined to."""
 
-    def __init__(self, table: DataFrame, on: Sequence[str]) -> None:
+    def __init__(self, table: DataFrame, on: Sequence[str], **measures: Column) -> None:
         self.on = list(on)
-        self.table, size = measured_checkpoint(
-            table, n_rows=F.count("*"), n_bytes=F.sum(_row_bytes(table.schema))
+        self.table, self.measures = measured_checkpoint(
+            table, n_rows=F.count("*"), n_bytes=F.sum(_row_bytes(table.schema)), **measures
         )
-        self.n_rows, self.n_bytes = size["n_rows"], size["n_bytes"]
+        self.n_rows, self.n_bytes = self.measures["n_rows"], self.measures["n_bytes"]
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """`rows.join(table)`: a broadcast if the table is small, otherwise a salted shuffle."""

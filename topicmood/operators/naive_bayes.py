@@ -18,9 +18,9 @@ from topicmood.operators.features import (
     IS_DOCUMENT_COUNT,
     Features,
     count_terms,
+    occurrences,
     row_columns,
     select_terms,
-    term_frequencies,
     with_idf,
 )
 from topicmood.operators.parts import Parts
@@ -63,13 +63,13 @@ class NaiveBayes:
     def fit_on_other_folds(self, data: TrainingSet, folds: int) -> NaiveBayesModel:
         """For data grouped by `fold`: models whose vocabulary and idf leave that fold out too."""
         by, size = [name for name in data.by if name != "fold"], data.scale.size
-        dfs = _array([f"count_if(fold != {fold})" for fold in range(1, folds + 1)]).alias("dfs")
-        frequencies = term_frequencies(data.documents, data.features)
-        whole = count_terms(frequencies, by, label_counts(data.scale, folds), dfs)
+        dfs = _array([f"count_if(tf > 0 AND fold != {fold + 1})" for fold in range(folds)])
+        found = occurrences(with_cell(data.documents, data.scale, folds), data.features)
+        whole = count_terms(found, by, label_counts(data.scale, folds), dfs.alias("dfs"))
         per_fold = (
             whole.where(f"df >= {data.features.min_df} OR {IS_DOCUMENT_COUNT}")
             .withColumn("fold", F.expr(f"explode(sequence(1, {folds}))"))
-            .withColumns({"df": F.expr("dfs[fold - 1]"), "counts": _counts_of("fold", size)})
+            .withColumns({"df": F.expr("dfs[fold - 1]"), "counts": _without("fold", size, folds)})
             .withColumn("total", F.expr(" + ".join(f"counts[{c}]" for c in range(size))))
         )
         return self.fit_counts(per_fold.drop("dfs"), data.scale, data.features, data.by)
@@ -98,8 +98,8 @@ class NaiveBayesModel:
         size = self.scale.size
         terms = documents.copy_to_parts(self.terms.select(*self.by, "block", "term", "df", "counts"))
         if self.folds:
-            own_fold = F.when(F.col("part_fold") > 0, _counts_of("part_fold", size))
-            terms = terms.withColumn("counts", F.coalesce(own_fold, "counts"))
+            one_model = F.when(F.col("part_fold") > 0, _without("part_fold", size, self.folds))
+            terms = terms.withColumn("counts", F.coalesce(one_model, "counts"))
         kernel = partial(
             naive_bayes_scores,
             sets=self.features.set_blocks,
@@ -120,7 +120,8 @@ class NaiveBayesModel:
         labels, terms, key = range(self.scale.size), with_idf(self.terms, self.by), list(self.by)
         if self.folds:
             terms = terms.withColumn("fold", F.expr(f"explode(sequence(1, {self.folds}))"))
-            terms, key = terms.withColumn("counts", _counts_of("fold", len(labels))), [*key, "fold"]
+            terms = terms.withColumn("counts", _without("fold", len(labels), self.folds))
+            key.append("fold")
 
         model, a = f"OVER (PARTITION BY {', '.join(key)})", f"{float(self.smoothing)}D"
         masses = [f"if({IS_DOCUMENT_COUNT}, NULL, counts[{c}] * idf + {a})" for c in labels]
@@ -142,7 +143,8 @@ def count_by_label(
     folds: int | None = None,
 ) -> DataFrame:
     """`count_terms` with `label_counts`: all that Naive Bayes needs to know of the documents."""
-    return count_terms(term_frequencies(documents, features), by, label_counts(scale, folds))
+    found = occurrences(with_cell(documents, scale, folds), features)
+    return count_terms(found, by, label_counts(scale, folds))
 
 
 def add_counts(counts: DataFrame, scale: Scale, by: Sequence[str] = ("topic",)) -> DataFrame:
@@ -152,19 +154,20 @@ def add_counts(counts: DataFrame, scale: Scale, by: Sequence[str] = ("topic",))
     return counts.groupBy(*by, "block", "term").agg(*totals, per_label)
 
 
-def label_counts(scale: Scale, folds: int | None = None, counted: str = "tf") -> Column:
-    """The aggregate `counts`: `counted` per label, or per label of each fold's training rows."""
-    labels = range(scale.size)
-    if not folds:
-        return _array([f"sum(if(label = {c}, {counted}, 0))" for c in labels]).alias("counts")
-    in_label = "sum(if(label = {c}, {counted}, 0))"
-    held_out = "sum(if(label = {c} AND fold = {fold}, {counted}, 0))"
-    trained = [
-        f"{in_label} - {held_out}".format(c=c, fold=fold, counted=counted)
-        for fold in range(1, folds + 1)
-        for c in labels
-    ]
-    return _array(trained).alias("counts")
+def with_cell(documents: DataFrame, scale: Scale, folds: int | None) -> DataFrame:
+    """Add `cell`, which numbers the pairs of fold and label.
+
+    `label_counts` tests it many times for every token. It is declared never null, because the
+    generated code runs about twice as fast without the null checks.
+    """
+    cell = f"(fold - 1) * {scale.size} + label" if folds else "label"
+    return documents.withColumn("cell", F.expr(f"coalesce({cell}, -1)"))
+
+
+def label_counts(scale: Scale, folds: int | None = None, weight: str | None = None) -> Column:
+    """The aggregate `counts`: the occurrences, or their summed `weight`, in each `cell`."""
+    count = f"sum(if(cell = {{}}, {weight}, 0))" if weight else "count_if(cell = {})"
+    return _array([count.format(cell) for cell in range(scale.size * (folds or 1))]).alias("counts")
 
 
 def term_parameters(terms: DataFrame) -> DataFrame:
@@ -194,8 +197,12 @@ def was_trained(label: int | str) -> str:
     return f"scores[{label}] > double('-infinity')"
 
 
-def _counts_of(fold: str, n_labels: int) -> Column:
-    return F.expr(f"slice(counts, ({fold} - 1) * {n_labels} + 1, {n_labels})")
+def _without(fold: str, n_labels: int, folds: int) -> Column:
+    """From `counts` per fold and label, the counts per label in all folds but one."""
+    cells = [f"counts[{cell}]" for cell in range(folds * n_labels)]
+    totals = [" + ".join(cells[label::n_labels]) for label in range(n_labels)]
+    own = f"({fold} - 1) * {n_labels}"
+    return _array([f"{total} - counts[{own} + {label}]" for label, total in enumerate(totals)])
 
 
 def _array(elements: Sequence[str]) -> Column:

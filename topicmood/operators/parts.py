@@ -5,18 +5,28 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from topicmood.operators.lookup import Lookup
-from topicmood.runtime import Kernel, apply_cogrouped, measured_checkpoint, union_all
+from topicmood.runtime import (
+    Kernel,
+    apply_cogrouped,
+    apply_grouped,
+    extended,
+    measured_checkpoint,
+    tasks_for,
+    union_all,
+)
 
 # About the most rows that a task holds in memory at a time.
 PART_ROWS = 2**15
-# The rows that a task should work through, part after part.
-TASK_ROWS = 2**17
+# The most partial results that one task merges.
+FAN_IN = 20
 
 # `part` is 0 for a topic that is whole and counts from 1 in a topic that is split. A split topic's
 # parts each lie within one fold, `part_fold`, so they need only that fold's model; else it is 0.
@@ -40,13 +50,12 @@ class Parts:
         """Cut up `rows`, which must be distinct. An `n_rows` column saves counting the groups."""
         bound = F.max("n_rows") if "n_rows" in rows.columns else F.count("*")
         rows, size = measured_checkpoint(rows, largest=bound, n_rows=F.count("*"))
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        tasks = cores * max(1, round(size["n_rows"] / (cores * TASK_ROWS)))
+        tasks = tasks_for(rows.sparkSession, size["n_rows"])
         rows, large = rows.drop("n_rows"), None
         if size["largest"] > PART_ROWS:
             sizes = rows.groupBy(*by).count().where(F.col("count") > PART_ROWS)
             n_parts = f"int(ceil(count / {PART_ROWS * (folds or 1)})) AS n_parts"
-            large = Lookup(sizes.selectExpr(*by, n_parts), by)
+            large = Lookup(sizes.selectExpr(*by, n_parts), by, most_parts=F.max("n_parts"))
         if large is None or large.n_rows == 0:
             return cls(_as_whole(rows), tuple(by), folds, tasks, None)
 
@@ -80,6 +89,22 @@ class Parts:
         """Call `kernel` on each part and its rows of `copy_to_parts`."""
         return apply_cogrouped(self.rows, copies, self.key, kernel, schema, self.tasks)
 
+    def merge(self, partials: DataFrame, on: Sequence[str], add: Kernel) -> DataFrame:
+        """Merge the split groups' results per part, in stages, until a key has at most `FAN_IN`.
+
+        `add` takes some rows and the names of their `key` columns, and returns one row.
+        """
+        folds, key = self.folds or 1, [*on, "part"]
+        n_left = self.split_groups.measures["most_parts"] * folds
+        part_no = F.expr(f"(part - 1) * {folds} + part_fold % {folds}")
+        partials = partials.withColumn("part", part_no).drop("part_fold")
+        while n_left > FAN_IN:
+            neighbours = partials.withColumn("part", F.expr(f"int(part div {FAN_IN})"))
+            schema = extended(neighbours, neighbours.columns)
+            partials = apply_grouped(neighbours, key, partial(add, key=key), schema)
+            n_left = ceil(n_left / FAN_IN)
+        return partials.drop("part")
+
 
 @contextmanager
 def held_in_place(rows: DataFrame, key: Sequence[str], tasks: int) -> Iterator[DataFrame]:

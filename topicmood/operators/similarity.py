@@ -8,8 +8,10 @@ join of the two on words would list all their pairs. Instead:
 2. The rows that a cohort could pick are cut, in `row_id` order, into *tiles* of bounded size. A row
    can't overlap by more words than it has, so it is only sent to cohorts whose *floor* it reaches.
 3. Each tile reports how many of its rows each topic has at each overlap.
-4. A running sum over those counts tells each tile how many rows to hand over at which overlap, and
-   what their ranks are. Only rows that are picked ever leave a tile.
+4. A running sum over those counts tells each tile how many rows to hand over, and what their ranks
+   are. Only rows that are picked ever leave a tile.
+
+A search so small that it makes one cohort and one tile per label goes straight to the handing over.
 """
 
 from __future__ import annotations
@@ -23,12 +25,22 @@ from topicmood.operators.lookup import Lookup
 from topicmood.operators.messages import on_scale, usable
 from topicmood.operators.ordering import number_rows, with_sequence
 from topicmood.operators.quotas import topic_quotas
-from topicmood.runtime import apply_cogrouped, checkpoint, concurrently, spread, union_all
+from topicmood.runtime import (
+    apply_cogrouped,
+    checkpoint,
+    concurrently,
+    measured_checkpoint,
+    spread,
+    tasks_for,
+    union_all,
+)
 from topicmood.scales import MIN_TOPIC_ROWS, Scale
 
 # Scoring a row against this many topics costs about as much as shuffling it once.
 COHORT_TOPICS = 1024
 TILE_ROWS = 2**16
+# Profiles of up to this many words in all go to a tile whole, even the words it has no use for.
+SMALL_PROFILE_WORDS = 2**20
 # Floors come from a trial search among each label's longest rows, up to this number and share.
 TRIAL_ROWS = 2**15
 TRIAL_SHARE = 0.125
@@ -48,49 +60,65 @@ def category_words(messages: DataFrame) -> DataFrame:
     return listed.groupBy("topic", "word").agg(F.sum("n_rows").alias("n_rows"))
 
 
+class Pool:
+    """The rows that may be borrowed, and their `supply`: how many there are of each label."""
+
+    def __init__(self, messages: DataFrame, scale: Scale) -> None:
+        self.rows = on_scale(messages, scale).select("row_id", "label", "categories")
+        counts = self.rows.selectExpr(*[f"count_if(label = {label})" for label in scale.labels])
+        self.supply: dict[int, int] = dict(zip(scale.labels, counts.first()))
+
+
 class PoolSearch:
-    """The quotas and category words of all modelled topics, ready to be matched against a pool."""
+    """The quotas and category words of all modelled topics, ready to be matched against pools."""
 
     def __init__(
         self, train: DataFrame, scale: Scale, pool_share: float, min_rows: int = MIN_TOPIC_ROWS
     ) -> None:
-        self._scale = scale
-        quotas = topic_quotas(train, scale, pool_share, min_rows).select(*_SEARCH, "n_own", "quota")
-        self._quotas, self._profiles = concurrently(
+        self.scale = scale
+        quotas = topic_quotas(train, scale, pool_share, min_rows)
+        profiles = category_words(usable(train, scale)).select("topic", "word")
+        self._quotas, (self._profiles, size) = concurrently(
             train.sparkSession,
-            lambda: Lookup(quotas, _SEARCH),
-            lambda: checkpoint(category_words(usable(train, scale)).select("topic", "word")),
+            lambda: Lookup(quotas.select(*_SEARCH, "quota"), _SEARCH),
+            lambda: measured_checkpoint(profiles, n_words=F.count("*")),
         )
+        # With one cohort per label, each pool row is shuffled once and floors can't save much.
+        self._is_one_cohort = self._quotas.n_rows <= COHORT_TOPICS * scale.size
+        self._is_small = self._is_one_cohort and size["n_words"] <= SMALL_PROFILE_WORDS
 
     @property
     def quotas(self) -> DataFrame:
-        """`topic`, `label`, `n_own` and `quota` of every search."""
+        """The `topic`, `label` and `quota` of every search."""
         return self._quotas.table
 
-    def overlap_counts(self, pool: DataFrame) -> DataFrame:
+    def overlap_counts(self, pool: Pool) -> DataFrame:
         """Per topic, label and `overlap`, the number of pool rows as `n_candidates`."""
-        floors = None if self._is_one_cohort() else self._no_floors()
-        levels = _levels(*self._tiles(self._candidates(pool), floors))
-        return levels.groupBy(*_SEARCH, "overlap").agg(F.sum("n_candidates").alias("n_candidates"))
+        if self._fits_one_tile(pool):
+            tiles = self._single_tiles(pool)
+        else:
+            floors = None if self._is_one_cohort else self._no_floors()
+            tiles = self._tiles(_cleaned(spread(pool.rows)), floors)
+        levels = tiles.levels().groupBy(*_SEARCH, "overlap")
+        return levels.agg(F.sum("n_candidates").alias("n_candidates"))
 
-    def select(self, pool: DataFrame, quality: float = 1.0) -> DataFrame:
+    def select(self, pool: Pool, quality: float = 1.0) -> DataFrame:
         """Fill every quota with the pool rows of the highest overlap, then the lowest `row_id`.
 
         Returns `topic`, `row_id`, `label`, `overlap` and `pick_no`. A `quality` below 1 skips more
-        of the pool; each search still gets that share of the highest possible summed overlap.
+        of a large pool; each search still gets that share of the highest possible summed overlap.
         """
         if not 0 < quality <= 1:
             raise ValueError(f"quality must be above 0 and at most 1, not {quality}")
-        candidates = self._candidates(pool)
-        floors = None
-        if not self._is_one_cohort():
+        if self._fits_one_tile(pool):
+            claims = self.quotas.selectExpr(*_SEARCH, "quota AS n_wanted", "0L AS n_before")
+            return self._single_tiles(pool).take(_in_first_tile(claims))
+        candidates, floors = _cleaned(spread(pool.rows)), None
+        if not self._is_one_cohort:
             candidates = checkpoint(candidates)
             floors = self._floors(candidates, quality)
-        rows, profiles = self._tiles(candidates, floors)
-        claims = self._claims(_levels(rows, profiles))
-        claims = claims.select(*_TILE, "topic", "overlap", "n_wanted", "n_before")
-        requests = union_all([profiles, claims])
-        return apply_cogrouped(rows, requests, _TILE, overlap.take_rows, _PICKS)
+        tiles = self._tiles(candidates, floors)
+        return tiles.take(self._claims(tiles.levels()))
 
     def best_of(self, picks: DataFrame) -> DataFrame:
         """Merge the picks from separate pools into the picks from all those pools together."""
@@ -98,19 +126,16 @@ class PoolSearch:
         within = self._quotas.join(ranked).where("place <= quota")
         return within.withColumn("pick_no", F.col("place")).select(picks.columns)
 
-    def _is_one_cohort(self) -> bool:
-        """With one cohort per label each pool row is shuffled once, and floors can't save much."""
-        return self._quotas.n_rows <= COHORT_TOPICS * self._scale.size
+    def _fits_one_tile(self, pool: Pool) -> bool:
+        return self._is_small and max(pool.supply.values()) <= TILE_ROWS
 
-    def _candidates(self, pool: DataFrame) -> DataFrame:
-        rows = spread(on_scale(pool, self._scale).select("row_id", "label", "categories"))
-        cleaned = rows.withColumn("categories", clean_categories(F.col("categories")))
-        return cleaned.withColumn("n_words", F.size(words(F.col("categories"))))
+    def _single_tiles(self, pool: Pool) -> _Tiles:
+        profiles = self._words_of(self.quotas.select(_SEARCH))
+        tasks = tasks_for(pool.rows.sparkSession, 0)
+        return _Tiles(_in_first_tile(_cleaned(pool.rows)), _in_first_tile(profiles), tasks)
 
-    def _tiles(
-        self, candidates: DataFrame, floors: DataFrame | None
-    ) -> tuple[DataFrame, DataFrame]:
-        """The rows of each tile, and those words of its cohort's topics that occur in them."""
+    def _tiles(self, candidates: DataFrame, floors: DataFrame | None) -> _Tiles:
+        """Form cohorts of searches with like floors, and tile the rows that reach each cohort's."""
         if floors is None:
             searches = self.quotas.withColumn("cohort", F.expr("0L"))
             offered = candidates.withColumn("cohort", F.expr("0L"))
@@ -122,16 +147,20 @@ class PoolSearch:
 
         offered = offered.select(*_COHORT, "row_id", "categories")
         ordered = with_sequence(offered, [*_COHORT, "row_id"], "tile")
-        rows = checkpoint(ordered.withColumn("tile", F.expr(f"tile div {TILE_ROWS}")))
-
-        # The empty word, on both sides, enters a topic in tiles that it shares no word with.
-        tile_words = rows.selectExpr(*_TILE, "explode(split(categories || ' ', ' ')) AS word")
-        members = searches.select("topic", *_COHORT)
-        cohort_words = union_all(
-            [members.join(self._profiles, "topic"), members.withColumn("word", F.lit(""))]
+        rows, size = measured_checkpoint(
+            ordered.withColumn("tile", F.expr(f"tile div {TILE_ROWS}")), n_rows=F.count("*")
         )
-        shared = cohort_words.join(tile_words.distinct().hint("merge"), [*_COHORT, "word"])
-        return rows, checkpoint(shared)
+        # A tile gets only the words that occur in it, and the empty word.
+        annotations = rows.select(*_TILE, "categories").distinct()
+        used = annotations.selectExpr(*_TILE, "explode(split(categories || ' ', ' ')) AS word")
+        profiles = self._words_of(searches.select("topic", *_COHORT))
+        profiles = profiles.join(used.distinct().hint("merge"), [*_COHORT, "word"])
+        return _Tiles(rows, checkpoint(profiles), tasks_for(rows.sparkSession, size["n_rows"]))
+
+    def _words_of(self, searches: DataFrame) -> DataFrame:
+        """Each search's category words, and the empty word, so that one without any still shows."""
+        known = searches.join(self._profiles, "topic")
+        return union_all([known, searches.withColumn("word", F.lit(""))])
 
     def _claims(self, levels: DataFrame) -> DataFrame:
         """The rows wanted from each tile and overlap, and how many picks rank before them."""
@@ -156,25 +185,46 @@ class PoolSearch:
         shortest = Lookup(shortest.agg(F.min("n_words").alias("shortest")), ["label"])
 
         trial = shortest.join(candidates).where("n_words >= shortest")
-        claims = self._claims(_levels(*self._tiles(trial, self._no_floors())))
+        claims = self._claims(self._tiles(trial, self._no_floors()).levels())
         search = Window.partitionBy(_SEARCH)
         won = F.col("overlap") * F.col("n_wanted")
         won_before = F.sum(won).over(search.orderBy("n_before")) - won
         spare = (F.sum(won).over(search) / quality - won_before) / F.expr("quota - n_before")
-        filled = (
-            claims.withColumn("spare", spare)
-            .groupBy(*_SEARCH, "quota")
-            .agg(*map(F.expr, ["min(overlap) weakest", "min(spare) spare", "sum(n_wanted) n"]))
-            .where("n = quota")
+        trials = claims.withColumn("spare", spare).groupBy(*_SEARCH, "quota")
+        trials = trials.agg(
+            F.min("overlap").alias("weakest"),
+            F.min("spare").alias("spare"),
+            F.sum("n_wanted").alias("n_picks"),
         )
         # The trial's own picks must stay above the floor. A quota it couldn't fill prunes nothing.
         floor = F.expr("greatest(weakest, least(ceil(spare), shortest))").alias("floor")
-        floors = shortest.join(filled).select(*_SEARCH, floor)
+        floors = shortest.join(trials.where("n_picks = quota")).select(*_SEARCH, floor)
         return self.quotas.where("quota > 0").join(floors, _SEARCH, "left").fillna({"floor": 0})
 
     def _no_floors(self) -> DataFrame:
         return self.quotas.withColumn("floor", F.lit(0))
 
 
-def _levels(rows: DataFrame, profiles: DataFrame) -> DataFrame:
-    return apply_cogrouped(rows, profiles, _TILE, overlap.count_levels, _LEVELS)
+class _Tiles:
+    """The pool rows of each tile, and the category words of the topics that are to score them."""
+
+    def __init__(self, rows: DataFrame, profiles: DataFrame, tasks: int) -> None:
+        self._rows = rows.select(*_TILE, "row_id", "categories")
+        self._profiles, self._tasks = profiles, tasks
+
+    def levels(self) -> DataFrame:
+        kernel = overlap.count_levels
+        return apply_cogrouped(self._rows, self._profiles, _TILE, kernel, _LEVELS, self._tasks)
+
+    def take(self, claims: DataFrame) -> DataFrame:
+        orders = union_all([self._profiles, claims.select(*_TILE, "topic", "n_wanted", "n_before")])
+        return apply_cogrouped(self._rows, orders, _TILE, overlap.take_rows, _PICKS, self._tasks)
+
+
+def _cleaned(rows: DataFrame) -> DataFrame:
+    cleaned = rows.withColumn("categories", clean_categories(F.col("categories")))
+    return cleaned.withColumn("n_words", F.size(words(F.col("categories"))))
+
+
+def _in_first_tile(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("*", "0L AS cohort", "0L AS tile")

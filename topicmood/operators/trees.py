@@ -1,8 +1,8 @@
 """Decision trees with Gini splits, grown for all topics, feature sets and folds at once.
 
 A topic that fits one part is grown where it lies. Larger topics grow a level per pass: each part
-counts labels by node, feature and weight, Spark adds the counts up, and the best splits go back to
-the parts. Both ways use the same counting and choosing, and give the same trees.
+counts labels by node, feature and weight, the counts are shuffled and added up by tree and bucket
+of features, and the best splits go back to the parts. Both ways give the same trees.
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicmood.kernels import trees as kernels
-from topicmood.kernels.trees import NO_FEATURE, Settings
+from topicmood.kernels.splits import NO_FEATURE
+from topicmood.kernels.trees import Settings
 from topicmood.operators.features import Features, feature_names, row_columns, vectorize
 from topicmood.operators.parts import PART_COLUMNS, Parts, held_in_place
 from topicmood.operators.training import TrainingSet
@@ -24,7 +25,7 @@ from topicmood.runtime import (
     checkpoint,
     concurrently,
     extended,
-    measured_checkpoint,
+    stash,
     union_all,
 )
 
@@ -35,7 +36,10 @@ _NODE = (
     "fold int, node_id int, n_rows bigint, prediction int, "
     "feature int, threshold double, gain double"
 )
-_HISTOGRAM = "fold int, node_id int, feature int, weight double, counts array<bigint>"
+_PIECE = (
+    "fold int, bucket int, "
+    "nodes array<bigint>, features array<int>, weights array<double>, counts array<bigint>"
+)
 
 
 @dataclass(frozen=True)
@@ -89,7 +93,7 @@ class TreeModel:
         added = "feature_set string, node_id int, prediction int, path_predictions array<int>"
         return apply_cogrouped(
             vectors,
-            documents.copy_to_parts(self.nodes.drop("n_rows", "gain")),
+            documents.copy_to_parts(self.nodes),
             [*documents.key, "feature_set"],
             partial(kernels.route, by_fold=bool(self.folds), max_depth=self.max_depth),
             extended(documents.rows, row_columns(documents.rows), added),
@@ -107,30 +111,26 @@ class TreeModel:
 
 def _grow_by_level(vectors: DataFrame, parts: Parts, settings: Settings) -> DataFrame:
     key = list(settings.key)
-    tree, part = [*key, "fold"], [*key, *PART_COLUMNS]
-    node_schema, line_schema = extended(vectors, key, _NODE), extended(vectors, key, _HISTOGRAM)
+    part, tree, bucket = [*key, *PART_COLUMNS], [*key, "fold"], [*key, "fold", "bucket"]
+    node_schema, piece_schema = extended(vectors, key, _NODE), extended(vectors, key, _PIECE)
     count = partial(kernels.count_labels, settings=settings)
-    choose = partial(kernels.choose_splits, settings=settings)
-    sums = ", ".join(f"sum(counts[{label}])" for label in range(settings.n_labels))
 
     levels, root = [vectors.sparkSession.createDataFrame([], node_schema).limit(0)], None
     with held_in_place(vectors, part, parts.tasks) as held:
-        for _ in range(max(settings.max_depth, 1)):
+        for depth in range(max(settings.max_depth, 1)):
             grown = parts.copy_to_parts(union_all(levels))
-            lines = apply_cogrouped(held, grown, part, count, line_schema)
-            lines = lines.groupBy(*tree, "node_id", "feature", "weight")
-            lines = checkpoint(lines.agg(F.expr(f"array({sums}) AS counts")))
-            # A tree's thresholds come from its root, so that histogram joins every later level.
-            if root is None:
-                root = lines
+            pieces = apply_cogrouped(held, grown, part, count, extended(vectors, part, _PIECE))
+            pieces = parts.merge(pieces, bucket, kernels.add_pieces)
+            if depth == 0:
+                add = partial(kernels.add_pieces, key=bucket)
+                pieces = root = checkpoint(apply_grouped(pieces, bucket, add, piece_schema))
             else:
-                growing = lines.where(F.col("feature") == NO_FEATURE).select(tree)
-                lines = union_all([lines, root.join(growing, tree, "left_semi")])
-            level, size = measured_checkpoint(
-                apply_grouped(lines, tree, choose, node_schema),
-                n_splits=F.count_if(F.col("feature") != NO_FEATURE),
-            )
-            levels.append(level)
-            if size["n_splits"] == 0:
+                pieces = union_all([pieces, root])
+
+            level = {"settings": settings, "at_root": depth == 0}
+            best = apply_grouped(pieces, bucket, partial(kernels.shortlist, **level), piece_schema)
+            nodes = apply_grouped(best, tree, partial(kernels.choose_splits, **level), node_schema)
+            levels.append(stash(nodes))
+            if levels[-1].where(F.col("feature") != NO_FEATURE).isEmpty():
                 break
     return union_all(levels)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicmood.operators.augmentation import (
-    augmented_frequencies,
+    augmented_occurrences,
     n_variants,
     subsets,
     too_many_words,
@@ -16,7 +16,7 @@ from topicmood.operators.augmentation import (
 from topicmood.operators.corpus import build_corpus
 from topicmood.operators.features import count_terms, select_terms
 from topicmood.operators.metrics import topic_scores
-from topicmood.operators.naive_bayes import NaiveBayesModel, label_counts
+from topicmood.operators.naive_bayes import NaiveBayesModel, label_counts, with_cell
 from topicmood.operators.training import TrainingSet, corpus_documents
 from topicmood.plans.inputs import read_features
 from topicmood.plans.preparation import filter_polar_messages
@@ -78,18 +78,18 @@ def augmentation_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     data = TrainingSet(documents.join(phrases, "row_id", "left"), BINARY, features)
     documents = with_key_words(data.documents)
 
+    trainings = ("plain", "augmented")
     counts = count_terms(
-        augmented_frequencies(documents, features),
+        augmented_occurrences(with_cell(documents, BINARY, FOLDS), features),
         data.by,
-        label_counts(BINARY, FOLDS).alias("plain"),
-        label_counts(BINARY, FOLDS, "augmented_tf").alias("augmented"),
+        *[label_counts(BINARY, FOLDS, weight=name).alias(name) for name in trainings],
     )
     terms = select_terms(counts, data.by, features)
     predictions = union_all(
         NaiveBayesModel(terms.withColumn("counts", F.col(name)), BINARY, features, folds=FOLDS)
         .predict(data.parts)
         .withColumn("training", F.lit(name))
-        for name in ("plain", "augmented")
+        for name in trainings
     )
     by_topic = topic_scores(predictions, ["training"], BINARY).groupBy("topic", "n_rows")
     accuracies = by_topic.agg(

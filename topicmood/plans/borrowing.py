@@ -9,9 +9,9 @@ from topicmood.operators.corpus import split_counts
 from topicmood.operators.lookup import Lookup
 from topicmood.operators.messages import BLOCKS, enrich, in_frequent_topics, usable
 from topicmood.operators.quotas import topic_quotas
-from topicmood.operators.similarity import PoolSearch, category_words
+from topicmood.operators.similarity import Pool, PoolSearch, category_words
 from topicmood.plans.inputs import read_corpus
-from topicmood.runtime import checkpoint
+from topicmood.runtime import checkpoint, concurrently
 from topicmood.scales import BINARY, ORDINAL, Scale
 from topicmood.sources.tables import read_pool, read_train
 
@@ -28,20 +28,20 @@ def topic_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many two-point pool rows each topic could borrow at each category overlap."""
-    search = PoolSearch(read_train(spark, data_dir, BINARY), BINARY, BINARY.pool_share)
-    return search.overlap_counts(read_pool(spark, data_dir, BINARY))
+    search, pool = _search(spark, data_dir, BINARY, BINARY.pool_share)
+    return search.overlap_counts(pool)
 
 
 def select_similar(spark: SparkSession, data_dir: str, pool_share: float = 0.2) -> DataFrame:
     """The most similar two-point pool rows of each topic, in the topic's class proportions."""
-    search = PoolSearch(read_train(spark, data_dir, BINARY), BINARY, pool_share)
-    return search.select(read_pool(spark, data_dir, BINARY))
+    search, pool = _search(spark, data_dir, BINARY, pool_share)
+    return search.select(pool)
 
 
 def approx_select_similar(spark: SparkSession, data_dir: str, quality: float = 0.9) -> DataFrame:
     """Two-point picks that skip more of the pool, yet reach `quality` of the best summed overlap."""
-    search = PoolSearch(read_train(spark, data_dir, BINARY), BINARY, BINARY.pool_share)
-    return search.select(read_pool(spark, data_dir, BINARY), quality).drop("pick_no")
+    search, pool = _search(spark, data_dir, BINARY, BINARY.pool_share)
+    return search.select(pool, quality).drop("pick_no")
 
 
 def binary_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,8 +61,8 @@ def fold_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def borrow_shortfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the five-point pool can't fill a quota, or fills it with unrelated rows."""
-    search = PoolSearch(read_train(spark, data_dir, ORDINAL), ORDINAL, ORDINAL.pool_share)
-    picks = search.select(read_pool(spark, data_dir, ORDINAL))
+    search, pool = _search(spark, data_dir, ORDINAL, ORDINAL.pool_share)
+    picks = search.select(pool)
     borrowed = picks.groupBy("topic", "label").agg(
         F.count("*").alias("n_picks"),
         F.count_if(F.col("overlap") == 0).alias("n_zero"),
@@ -84,8 +84,8 @@ def borrow_shortfall(spark: SparkSession, data_dir: str) -> DataFrame:
 def borrow_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which pool topics each two-point topic borrows from, and how much of that others take too."""
     pool = read_pool(spark, data_dir, BINARY)
-    search = PoolSearch(read_train(spark, data_dir, BINARY), BINARY, BINARY.pool_share)
-    picks = checkpoint(search.select(pool).select("topic", "row_id"))
+    search, offered = _search(spark, data_dir, BINARY, BINARY.pool_share)
+    picks = checkpoint(search.select(offered).select("topic", "row_id"))
     demand = picks.groupBy("row_id").agg(F.count("*").alias("n_borrowers"))
     sources = demand.join(pool.selectExpr("row_id", "topic AS source_topic"), "row_id")
     flows = Lookup(sources, ["row_id"]).join(picks).groupBy("topic", "source_topic")
@@ -96,6 +96,16 @@ def borrow_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_totals.withColumn("share", F.expr("n_borrowed / count")).drop("count")
 
 
+def _search(
+    spark: SparkSession, data_dir: str, scale: Scale, pool_share: float
+) -> tuple[PoolSearch, Pool]:
+    return concurrently(
+        spark,
+        lambda: PoolSearch(read_train(spark, data_dir, scale), scale, pool_share),
+        lambda: Pool(read_pool(spark, data_dir, scale), scale),
+    )
+
+
 def _cleaned_corpus(spark: SparkSession, data_dir: str, scale: Scale) -> DataFrame:
     return enrich(read_corpus(spark, data_dir, scale)).select(
         "topic", "origin", "row_id", "source_topic", "position", "fold", "label", *BLOCKS

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from topicmood.kernels.trees import NO_FEATURE
+from topicmood.kernels.splits import NO_FEATURE
 from topicmood.operators.corpus import OWN, build_corpora
 from topicmood.operators.features import IS_DOCUMENT_COUNT
 from topicmood.operators.metrics import (

@@ -15,6 +15,9 @@ from pyspark.sql import Column, DataFrame, GroupedData, Observation, SparkSessio
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
+# About the messages that one task should clean, count or classify.
+TASK_ROWS = 2**16
+
 # Turns one or two groups of rows into a table with the wanted columns, or None for no rows.
 Kernel = Callable[..., pa.Table | None]
 
@@ -46,6 +49,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stash(rows: DataFrame) -> DataFrame:
+    """`checkpoint` for loops, as a Parquet table in the shared folder.
+
+    A checkpoint inherits the planner's size estimate. Each join in a loop multiplies that estimate,
+    until computing it takes longer than the job. A table's size is simply known.
+    """
+    folder = scratch_folder(rows.sparkSession, "stash")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def measured_checkpoint(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, int]]:
     """Checkpoint `rows` and evaluate aggregates over them in the same pass. Null counts as 0."""
     observation = Observation()
@@ -54,6 +68,12 @@ def measured_checkpoint(rows: DataFrame, **measures: Column) -> tuple[DataFrame,
     return stored, {name: value or 0 for name, value in observation.get.items()}
 
 
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """The tasks that costly work on `n_rows` messages should have: whole waves of all cores."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores * max(1, round(n_rows / (cores * TASK_ROWS)))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small scan out to all cores ahead of costly per-row work.
 
@@ -63,11 +83,11 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows if rows.rdd.getNumPartitions() > cores else rows.repartition(cores)
 
 
-def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> tuple[Any, ...]:
     """Submit independent Spark actions side by side, and return their results in order."""
     with ThreadPoolExecutor(len(steps)) as threads:
         running = [threads.submit(inheritable_thread_target(spark)(step)) for step in steps]
-        return [step.result() for step in running]
+        return tuple(step.result() for step in running)
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -104,10 +124,10 @@ def apply_cogrouped(
     return groups.applyInArrow(lambda one, other: typed(one, other), schema)
 
 
-def extended(rows: DataFrame, names: Sequence[str], more: str) -> StructType:
+def extended(rows: DataFrame, names: Sequence[str], more: str = "") -> StructType:
     """The schema of some of a table's columns, followed by `more`, given as DDL."""
     kept = [StructField(name, rows.schema[name].dataType) for name in names]
-    return StructType([*kept, *StructType.fromDDL(more)])
+    return StructType([*kept, *(StructType.fromDDL(more) if more else [])])
 
 
 def _grouped(rows: DataFrame, on: Sequence[str], tasks: int | None) -> GroupedData:

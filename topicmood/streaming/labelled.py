@@ -17,7 +17,7 @@ from topicmood.operators.naive_bayes import (
     term_parameters,
 )
 from topicmood.operators.quotas import class_counts, quotas_of
-from topicmood.operators.similarity import PoolSearch
+from topicmood.operators.similarity import Pool, PoolSearch
 from topicmood.operators.training import classify
 from topicmood.runtime import checkpoint, spread, union_all
 from topicmood.scales import MIN_TOPIC_ROWS, Scale
@@ -58,7 +58,7 @@ class LivePicks(TableUpdateJob):
         self.table, self._search = self._table("picks"), search
 
     def _merge(self, changes: DataFrame, batch: int) -> None:
-        picks = self._search.select(changes)
+        picks = self._search.select(Pool(changes, self._search.scale))
         if self.table.exists():
             picks = self._search.best_of(union_all([self.table.read(), picks]))
         self.table.replace(picks, batch)
