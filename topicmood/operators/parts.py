@@ -49,22 +49,27 @@ class Parts:
     def of(cls, rows: DataFrame, by: Sequence[str] = ("topic",), folds: int | None = None) -> Parts:
         """Cut up `rows`, which must be distinct. An `n_rows` column saves counting the groups."""
         bound = F.max("n_rows") if "n_rows" in rows.columns else F.count("*")
-        rows, size = measured_checkpoint(rows, largest=bound, n_rows=F.count("*"))
-        tasks = tasks_for(rows.sparkSession, size["n_rows"])
-        rows, large = rows.drop("n_rows"), None
+        has_no_group = F.expr(" OR ".join(f"{name} IS NULL" for name in by))
+        rows, size = measured_checkpoint(
+            rows, largest=bound, n_rows=F.count("*"), n_strays=F.count_if(has_no_group)
+        )
+        rows, split_groups = rows.drop("n_rows"), None
         if size["largest"] > PART_ROWS:
-            sizes = rows.groupBy(*by).count().where(F.col("count") > PART_ROWS)
-            n_parts = f"int(ceil(count / {PART_ROWS * (folds or 1)})) AS n_parts"
-            large = Lookup(sizes.selectExpr(*by, n_parts), by, most_parts=F.max("n_parts"))
-        if large is None or large.n_rows == 0:
-            return cls(_as_whole(rows), tuple(by), folds, tasks, None)
-
-        part = F.pmod(F.xxhash64(*rows.columns), F.col("n_parts")).cast("int") + 1
-        part_fold = F.when(F.col("n_parts").isNotNull(), F.col("fold") if folds else 0)
-        placed = large.join(rows, "left").withColumns(
-            {"part_fold": F.zeroifnull(part_fold), "part": F.zeroifnull(part)}
+            split_groups = _split_groups(rows.where(~has_no_group), by, folds)
+        if split_groups:
+            sized = split_groups.join(rows, "left")
+        else:
+            sized = rows.withColumn("n_parts", F.lit(None).cast("int"))
+
+        # Rows with a null key have no model, but there may be too many of them for one part.
+        n_parts = F.when(has_no_group, size["n_strays"] // PART_ROWS + 1).otherwise(F.col("n_parts"))
+        part = F.pmod(F.xxhash64(*rows.columns), n_parts).cast("int") + 1
+        part_fold = F.when(n_parts.isNotNull(), F.col("fold") if folds else 0)
+        placed = sized.select(
+            *rows.columns, F.zeroifnull(part_fold).alias("part_fold"), F.zeroifnull(part).alias("part")
         )
-        return cls(placed.drop("n_parts"), tuple(by), folds, tasks, large)
+        tasks = tasks_for(rows.sparkSession, size["n_rows"])
+        return cls(placed, tuple(by), folds, tasks, split_groups)
 
     @property
     def key(self) -> list[str]:
@@ -116,5 +121,12 @@ def held_in_place(rows: DataFrame, key: Sequence[str], tasks: int) -> Iterator[D
         held.unpersist()
 
 
+def _split_groups(rows: DataFrame, by: Sequence[str], folds: int | None) -> Lookup | None:
+    sizes = rows.groupBy(*by).count().where(F.col("count") > PART_ROWS)
+    n_parts = f"int(ceil(count / {PART_ROWS * (folds or 1)})) AS n_parts"
+    large = Lookup(sizes.selectExpr(*by, n_parts), by, most_parts=F.max("n_parts"))
+    return large if large.n_rows else None
+
+
 def _as_whole(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.lit(0) for name in PART_COLUMNS})
