@@ -36,7 +36,7 @@ def messages(sizes: dict[str | None, int], scale: Scale, seed: int = 0) -> list[
         place = draw.randrange(scale.size)
         mood = _MOODS[place * 4 // (scale.size - 1)] if draw.random() < 0.7 else draw.choice(_MOODS)
         words = [mood] * draw.randint(1, 3) + draw.choices(_WORDS, k=draw.randint(1, 6))
-        paths = "".join(f"/{word}" for word in draw.choices(favourites[topic], k=draw.randint(1, 9)))
+        paths = "/" + "/".join(draw.choices(favourites[topic], k=draw.randint(1, 9)))
         is_odd = draw.random() < 0.1
         rows.append(
             {
@@ -66,7 +66,7 @@ def standard_tables() -> dict[str, list[dict]]:
     """Topics that are large, barely large enough, too small, empty-named and missing."""
     sizes = {"big": 120, "Big ": 21, "": 30, "café/#1": 45, "small": 20, None: 5}
     pool = {"big": 40, "other": 150, None: 10}
-    off_scale = [{"row_id": 10**15 + n, "topic": "big", "label": x} for n, x in enumerate([None, 7])]
+    off_scale = [{"row_id": 10**15, "topic": "big"}, {"row_id": 10**16, "topic": "big", "label": 7}]
     return {
         "binary_train": messages(sizes, BINARY, seed=1) + off_scale,
         "binary_pool": messages(pool, BINARY, seed=2) + [{"row_id": -99, "label": float("nan")}],

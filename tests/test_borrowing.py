@@ -21,7 +21,8 @@ def training_rows(spark, labels, categories="/sports/football;/news"):
 
 
 def pool_rows(spark, rows):
-    return table(spark, "binary_pool", [dict(zip(("row_id", "label", "categories"), r)) for r in rows])
+    names = ("row_id", "label", "categories")
+    return table(spark, "binary_pool", [dict(zip(names, row)) for row in rows])
 
 
 def test_quotas_truncate_doubles(spark):

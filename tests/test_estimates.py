@@ -6,11 +6,12 @@ import pytest
 
 from tests.compare import assert_same_rows, sql_records
 from topicmood.operators.estimates import bootstrap_means, distinct_terms, frequent_terms
-from topicmood.plans import analysis, scoring, scoring_sql, steps_sql, vocabularies, vocabularies_sql
+from topicmood.plans import analysis, scoring, scoring_sql, steps_sql, vocabularies
+from topicmood.plans.vocabularies_sql import DISTINCT_TERMS, TERM_TOTALS_BY_LABEL
 
 
 def test_distinct_term_estimates_are_within_five_percent(spark, data_dir):
-    exact = {(r["topic"], r["block"]): r for r in sql_records(vocabularies_sql.DISTINCT_TERMS, data_dir)}
+    exact = {(r["topic"], r["block"]): r for r in sql_records(DISTINCT_TERMS, data_dir)}
     estimates = vocabularies.approx_distinct_terms(spark, data_dir).collect()
     assert len(estimates) == len(exact) > 0
     for row in estimates:
@@ -25,10 +26,12 @@ def test_the_empty_token_is_a_term_and_null_is_none(spark):
 
 
 def test_frequent_terms_are_all_found_and_rare_ones_are_not(spark, data_dir):
-    found = {(r.label, r.term): r for r in vocabularies.approx_frequent_terms(spark, data_dir).collect()}
+    reported = vocabularies.approx_frequent_terms(spark, data_dir).collect()
+    found = {(row.label, row.term): row for row in reported}
     assert found
-    for truth in sql_records(vocabularies_sql.TERM_TOTALS_BY_LABEL, data_dir):
-        row, share = found.pop((truth["label"], truth["term"]), None), truth["total"] / truth["n_tokens"]
+    for truth in sql_records(TERM_TOTALS_BY_LABEL, data_dir):
+        row = found.pop((truth["label"], truth["term"]), None)
+        share = truth["total"] / truth["n_tokens"]
         assert share >= 0.001 if row else share < 0.002
         if row:
             assert row.n_tokens == truth["n_tokens"]
@@ -37,8 +40,8 @@ def test_frequent_terms_are_all_found_and_rare_ones_are_not(spark, data_dir):
 
 
 def test_sketches_hold_when_there_are_far_more_terms_than_counters(spark):
-    term = "CASE WHEN id % 500 = 0 THEN '' WHEN id % 1250 = 1 THEN 'rare' ELSE string(id) END AS term"
-    tokens = spark.range(500_000).selectExpr(term)
+    term = "CASE WHEN id % 500 = 0 THEN '' WHEN id % 1250 = 1 THEN 'rare' ELSE string(id) END"
+    tokens = spark.range(500_000).selectExpr(f"{term} AS term")
     (frequent,) = frequent_terms(tokens, [], min_share=0.002).collect()
     assert frequent.term == "" and abs(frequent.approx_total - 1000) <= 250
     assert distinct_terms(tokens, []).first().approx_terms == pytest.approx(498_602, rel=0.05)

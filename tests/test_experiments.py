@@ -56,7 +56,8 @@ def test_files_give_the_same_results_as_tables(spark, tmp_path, uninterrupted):
         (tmp_path / role).mkdir()
         for name, share in (("b.tsv", rows[100:]), ("a.tsv", rows[:100])):
             with open(tmp_path / role / name, "w", newline="", encoding="utf-8") as file:
-                csv.DictWriter(file, columns, extrasaction="ignore", delimiter="\t").writerows(share)
+                writer = csv.DictWriter(file, columns, extrasaction="ignore", delimiter="\t")
+                writer.writerows(share)
     (tmp_path / "stop_words").write_text(" ".join(STOP_WORDS))
 
     paths = [str(tmp_path / name) for name in ("train", "pool", "stop_words", "out")]
@@ -88,7 +89,8 @@ def test_resuming_skips_finished_topics_and_redoes_partly_stored_ones(
 def test_preparation_jobs_account_for_the_rows_they_drop(spark, sample_dir, tmp_path):
     preparation.frequent_topics(spark, sample_dir, str(tmp_path))
     quarantined = load(spark, f"{tmp_path}/quarantine").groupBy("reason").count()
-    assert_same_rows(quarantined, [("null topic", 10), ("null label", 2), ("label off the scale", 2)])
+    expected = [("null topic", 10), ("null label", 2), ("label off the scale", 2)]
+    assert_same_rows(quarantined, expected)
 
     assert preparation.prepare_pool(spark, sample_dir, str(tmp_path)).count() == 200
     assert_same_rows(load(spark, f"{tmp_path}/report"), [(201, 1)])

@@ -58,10 +58,10 @@ def test_bad_records_are_quarantined_but_keep_their_numbers(spark, tmp_path):
         "N/A\tshort",
     ]
     files = ingest(spark, tmp_path, TSV, {"a": "\n".join(lines)})
-    nulls = (None, None, None)
-    assert_same_rows(files.rows(), [("a", 1, 1, " t ", -1, *nulls), ("a", 6, None, "short", None, *nulls)])
-    reasons = [(2, "too many fields"), (3, "bad message_id"), (4, "bad label"), (5, "bad message_id")]
-    assert_same_rows(files.quarantine(), [("a", n, reason, lines[n]) for n, reason in reasons])
+    loaded = [("a", 1, 1, " t ", -1), ("a", 6, None, "short", None)]
+    assert_same_rows(files.rows(), [(*row, None, None, None) for row in loaded])
+    reasons = {2: "too many fields", 3: "bad message_id", 4: "bad label", 5: "bad message_id"}
+    assert_same_rows(files.quarantine(), [("a", n, reasons[n], lines[n]) for n in reasons])
 
 
 def test_each_file_is_read_by_its_own_header(spark, tmp_path):
@@ -78,8 +78,8 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
 
 
 def test_only_exactly_unavailable_or_neutral_messages_are_dropped(spark, tmp_path):
-    lines = ["tweet_text,classification", "Not Available,positive", "x,neutral", '"a, b",Neutral', ","]
-    rows = ingest(spark, tmp_path, CSV_HEADER, {"a": "\n".join(lines)}).rows()
+    content = 'tweet_text,classification\nNot Available,positive\nx,neutral\n"a, b",Neutral\n,'
+    rows = ingest(spark, tmp_path, CSV_HEADER, {"a": content}).rows()
     assert_same_rows(rows.select("polarity", "text"), [("Neutral", "a, b"), (None, None)])
 
 

@@ -56,7 +56,8 @@ def assert_fits_are_near_optimal(spark, folder):
     for fit in fits:
         matrix, labels = matrix_and_labels(corpora[fit.topic])
         assert matrix.shape == (fit.n_rows, fit.n_features + 1) and fit.iterations <= 100
-        assert fit.log_loss == pytest.approx(loss(matrix @ [*fit.coefficients, fit.intercept], labels))
+        margins = matrix @ [*fit.coefficients, fit.intercept]
+        assert fit.log_loss == pytest.approx(loss(margins, labels))
         assert fit.log_loss <= lowest_loss(matrix, labels) + ALLOWED_EXCESS_LOSS
 
 

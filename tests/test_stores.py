@@ -23,7 +23,8 @@ def pairs(spark, *rows):
 
 
 def fit(spark, rows):
-    return NaiveBayes().fit(TrainingSet.of_own_rows(table(spark, "binary_train", rows), BINARY, TEXT))
+    train = table(spark, "binary_train", rows)
+    return NaiveBayes().fit(TrainingSet.of_own_rows(train, BINARY, TEXT))
 
 
 def test_saving_replaces_the_rows_and_deletes_no_file(spark, tmp_path):
@@ -80,7 +81,8 @@ def test_retraining_a_topic_replaces_its_whole_model_and_no_other(spark, tmp_pat
     assert_same_rows(term_parameters(models.load_naive_bayes().terms), before)
     assert_same_rows(models.stop_words(), [("kept", [*STOP_WORDS]), ("redone", [*STOP_WORDS])])
 
-    feed = table(spark, "message_feed", [{"delivery_id": 1, "topic": "redone", "text": "awful"}] * 2)
+    delivery = {"delivery_id": 1, "topic": "redone", "text": "awful"}
+    feed = table(spark, "message_feed", [delivery, delivery])
     for _ in range(2):
         scores = save_deliveries(score_deliveries(feed, models), str(tmp_path / "scores"))
         assert_same_rows(scores, [(1, None, "redone", 1, 1.0)])

@@ -2,7 +2,6 @@
 record of that batch, as in a crash; a new job object then replays it and goes on."""
 
 import random
-from collections import Counter
 from datetime import datetime
 from functools import partial
 
@@ -95,8 +94,8 @@ def test_quotas_count_the_rows_from_before_a_topic_was_kept(run, whole):
     expected = topic_quotas(whole("ordinal_train"), ORDINAL, ORDINAL.pool_share)
     columns = ["topic", "label", "n_class", "quota"]
     assert_same_rows(quotas.where("kept").select(columns), expected.select(columns))
-    small = Counter((row.topic, row.n_usable, row.quota) for row in quotas.where("NOT kept").collect())
-    assert list(small) == [("small", 20, None)]
+    small = quotas.where("NOT kept").select("topic", "n_usable", "quota").distinct()
+    assert_same_rows(small, [("small", 20, None)])
 
 
 def test_better_pool_rows_displace_earlier_picks(run, whole):

@@ -13,7 +13,7 @@ from topicmood.functions.text import (
     without_stop_words,
 )
 
-FRAGMENTS = ["@", "a", "Zb", "9", "_", "://", ":", "/", " ", "\t", "\n", "\v", "\xa0", "é", "😀", "#"]
+FRAGMENTS = ["Zb", "://", " c", *"@a9_:/ \t\n\v\xa0é😀#"]
 
 
 def check(spark, expression, expected):
@@ -46,7 +46,8 @@ def test_cleaning_equals_blanking_by_its_three_rules_and_is_idempotent(spark, te
 
 
 def test_a_very_long_text_is_cleaned_whole(spark):
-    check(spark, clean, {"x" * 200_000 + " !" * 200_000 + "End": "x" * 200_000 + " end"})
+    long_word, many_words = "x" * 200_000, "ab " * 200_000
+    check(spark, clean, {f"{long_word}{' !' * 200_000}{many_words}Z": f"{long_word} {many_words}z"})
 
 
 def test_annotations_have_their_own_separators(spark):
@@ -63,5 +64,6 @@ def test_pieces_are_those_of_the_mllib_tokenizer(spark):
 
 
 def test_stop_word_removal_keeps_order_and_repeats(spark):
-    check(spark, lambda s: without_stop_words(pieces(s), ["the"]), {" b the a b": ["", "b", "a", "b"]})
+    kept = {" b the a b": ["", "b", "a", "b"]}
+    check(spark, lambda s: without_stop_words(pieces(s), ["the"]), kept)
     check(spark, lambda s: without_stop_words(pieces(s), []), {"the a": ["the", "a"]})

@@ -65,7 +65,8 @@ def test_predictions_equal_mllib_where_no_gains_tie(spark):
     rows = spark.createDataFrame(vectors, ["row_id", "label", "features"])
     stock = DecisionTreeClassifier(maxDepth=2).fit(rows).transform(rows)
     grown = DecisionTree(max_depth=2).fit(data).predict(data.parts)
-    assert_same_rows(grown.select("row_id", "prediction"), stock.selectExpr("row_id", "int(prediction)"))
+    columns = ["row_id", "int(prediction)"]
+    assert_same_rows(grown.selectExpr(columns), stock.selectExpr(columns))
 
 
 @pytest.mark.parametrize(

@@ -44,4 +44,5 @@ def value_of(field: Column) -> Column:
 
 def parse_number(text: Column, sql_type: str) -> Column:
     """A number of the given type, or null. Stricter than a cast, which trims and takes suffixes."""
-    return F.when(text.rlike(_DECIMAL if sql_type == "double" else _INTEGER), text.try_cast(sql_type))
+    form = _DECIMAL if sql_type == "double" else _INTEGER
+    return F.when(text.rlike(form), text.try_cast(sql_type))

@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# What a message is scanned for, from left to right: a mention, a link or a word of ASCII letters.
-# Only words are captured. Whatever lies between matches is punctuation, digits or other scripts.
-MENTION_LINK_OR_WORD = r"@[A-Za-z]+|[A-Za-z]\w*+://\S+|([A-Za-z]+)"
+# What a message is scanned for, from left to right: a mention, a link, or words of ASCII letters.
+# Only words are captured; whatever lies between matches is punctuation, digits or other scripts.
+# One match takes a whole run of words, up to the next that could be the start of a link.
+MENTION_LINK_OR_WORDS = r"@[A-Za-z]+|[A-Za-z]\w*+://\S+|([A-Za-z]++(?: [A-Za-z]++(?![\w:]))*+)"
 
 
 def clean(text: Column) -> Column:
@@ -17,18 +18,18 @@ def clean(text: Column) -> Column:
 
     Null counts as the empty string.
     """
-    matches = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(MENTION_LINK_OR_WORD), 1)
+    matches = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(MENTION_LINK_OR_WORDS), 1)
     return F.lower(F.array_join(F.array_remove(matches, ""), " "))
 
 
 def clean_categories(categories: Column) -> Column:
     """The words of taxonomy paths such as `/a/b;/c, d`. Semicolons and commas are deleted."""
-    return clean(F.translate(F.lower(categories), "/;,", " "))
+    return clean(_replace(F.lower(categories), {"/": " ", ";": "", ",": ""}))
 
 
 def clean_concepts(concepts: Column) -> Column:
     """The words of semicolon-separated concept phrases."""
-    return clean(F.translate(F.lower(concepts), ";", " "))
+    return clean(_replace(F.lower(concepts), {";": " "}))
 
 
 def words(cleaned: Column) -> Column:
@@ -53,3 +54,9 @@ def is_stop_word(token: Column, stop_words: Sequence[str]) -> Column:
 def without_stop_words(tokens: Column, stop_words: Sequence[str]) -> Column:
     """Drop the listed words, keeping the order and repeats of the others."""
     return F.filter(tokens, lambda token: ~is_stop_word(token, stop_words))
+
+
+def _replace(text: Column, replacements: dict[str, str]) -> Column:
+    for old, new in replacements.items():
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text

@@ -7,7 +7,7 @@ presence and matches nothing. Scores are reduced in the task, and no list of pai
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +19,9 @@ from topicmood.kernels.arrays import for_group, ranges, with_columns
 _SWEEP_TOPICS = 64
 
 
-def count_levels(rows: pa.Table, profiles: pa.Table) -> pa.Table | None:
+def count_levels(rows: pa.Table, profiles: pa.Table, key: Sequence[str]) -> pa.Table | None:
     """For each topic, the number of the tile's rows at each overlap."""
-    if not len(profiles):
+    if not len(rows) or not len(profiles):
         return None
     categories = rows["categories"].combine_chunks().dictionary_encode()
     copies = np.bincount(categories.indices)
@@ -31,7 +31,7 @@ def count_levels(rows: pa.Table, profiles: pa.Table) -> pa.Table | None:
     topic_no = np.repeat(np.arange(len(topics)), [len(found) for found in levels])
     return for_group(
         rows,
-        ["label", "cohort", "tile"],
+        key,
         topic=topics.take(topic_no),
         overlap=np.concatenate(levels),
         n_candidates=np.concatenate([count[count > 0] for count in counts]),

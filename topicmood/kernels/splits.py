@@ -88,7 +88,8 @@ def cuts_of(histogram: Histogram, thresholds: np.ndarray) -> Cuts:
         upper = upper[has_lower[upper - 1]] - 1
 
     total = right[node_firsts]
-    removed = _purity(total.take(node_no, axis=0) - right) + _purity(right) - _purity(total)[node_no]
+    left = total.take(node_no, axis=0) - right
+    removed = _purity(left) + _purity(right) - _purity(total)[node_no]
     # The lowest threshold that makes a cut is the one above the node's next lower weight.
     below = np.where(has_lower, np.roll(cell, 1), cell)
     threshold = thresholds[has_lower.view(np.int8), node // NODES_PER_TREE, below]

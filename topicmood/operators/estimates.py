@@ -18,7 +18,7 @@ QUANTILE_ACCURACY = 1000
 
 
 def distinct_terms(tokens: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group: the exact `n_tokens`, and `approx_terms`. Rows with a null `term` count as none."""
+    """Per group: the exact `n_tokens`, and `approx_terms`. A null `term` counts as none."""
     # The sketch ignores empty strings, and the empty token is a term.
     sketch = F.hll_sketch_agg(F.concat(F.lit("."), "term"), DISTINCT_SKETCH_BITS)
     return tokens.groupBy(*by).agg(

@@ -139,7 +139,12 @@ def fit_vocabulary(
     documents: DataFrame, features: Features, by: Sequence[str] = ("topic",)
 ) -> DataFrame:
     """Each group's terms per block, with `term_index` by falling `total`, `df` and `idf`."""
-    terms = select_terms(count_terms(occurrences(documents, features), by), by, features)
+    counts = count_terms(occurrences(documents, features), by)
+    return index_terms(select_terms(counts, by, features), by)
+
+
+def index_terms(terms: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The vocabulary that the rows of `select_terms` make."""
     order = Window.partitionBy(*by, "block").orderBy(F.desc("total"), "term")
     term_index = (F.row_number().over(order) - 1).alias("term_index")
     weighted = with_idf(terms, by).where(f"NOT {IS_DOCUMENT_COUNT}")

@@ -23,6 +23,7 @@ from topicmood.operators.features import (
     select_terms,
     with_idf,
 )
+from topicmood.operators.label_counts import counts_without, label_counts, sql_array, with_cell
 from topicmood.operators.parts import Parts
 from topicmood.operators.training import TrainingSet
 from topicmood.runtime import extended
@@ -45,8 +46,9 @@ class NaiveBayes:
 
     def fit(self, data: TrainingSet) -> NaiveBayesModel:
         """One model per group and fold, or per group if the training set has no folds."""
-        counts = count_by_label(data.documents, data.scale, data.features, data.by, data.folds)
-        return self.fit_counts(counts, data.scale, data.features, data.by, data.folds)
+        return NaiveBayesModel(
+            data.labelled_terms, data.scale, data.features, self.smoothing, data.by, data.folds
+        )
 
     def fit_counts(
         self,
@@ -63,13 +65,14 @@ class NaiveBayes:
     def fit_on_other_folds(self, data: TrainingSet, folds: int) -> NaiveBayesModel:
         """For data grouped by `fold`: models whose vocabulary and idf leave that fold out too."""
         by, size = [name for name in data.by if name != "fold"], data.scale.size
-        dfs = _array([f"count_if(tf > 0 AND fold != {fold + 1})" for fold in range(folds)])
+        dfs = sql_array([f"count_if(tf > 0 AND fold != {fold + 1})" for fold in range(folds)])
         found = occurrences(with_cell(data.documents, data.scale, folds), data.features)
         whole = count_terms(found, by, label_counts(data.scale, folds), dfs.alias("dfs"))
         per_fold = (
             whole.where(f"df >= {data.features.min_df} OR {IS_DOCUMENT_COUNT}")
             .withColumn("fold", F.expr(f"explode(sequence(1, {folds}))"))
-            .withColumns({"df": F.expr("dfs[fold - 1]"), "counts": _without("fold", size, folds)})
+            .withColumn("df", F.expr("dfs[fold - 1]"))
+            .withColumn("counts", counts_without("fold", size, folds))
             .withColumn("total", F.expr(" + ".join(f"counts[{c}]" for c in range(size))))
         )
         return self.fit_counts(per_fold.drop("dfs"), data.scale, data.features, data.by)
@@ -95,11 +98,12 @@ class NaiveBayesModel:
         `scores` has the log score of each label, `score` the highest and `prediction` its label.
         All three are null for a group without a model.
         """
-        size = self.scale.size
-        terms = documents.copy_to_parts(self.terms.select(*self.by, "block", "term", "df", "counts"))
+        size, needed = self.scale.size, [*self.by, "block", "term", "df", "counts"]
+        terms = documents.copy_to_parts(self.terms.select(needed))
         if self.folds:
-            one_model = F.when(F.col("part_fold") > 0, _without("part_fold", size, self.folds))
-            terms = terms.withColumn("counts", F.coalesce(one_model, "counts"))
+            one_model = counts_without("part_fold", size, self.folds)
+            needed_counts = F.when(F.col("part_fold") > 0, one_model).otherwise(F.col("counts"))
+            terms = terms.withColumn("counts", needed_counts)
         kernel = partial(
             naive_bayes_scores,
             sets=self.features.set_blocks,
@@ -120,54 +124,17 @@ class NaiveBayesModel:
         labels, terms, key = range(self.scale.size), with_idf(self.terms, self.by), list(self.by)
         if self.folds:
             terms = terms.withColumn("fold", F.expr(f"explode(sequence(1, {self.folds}))"))
-            terms = terms.withColumn("counts", _without("fold", len(labels), self.folds))
+            terms = terms.withColumn("counts", counts_without("fold", len(labels), self.folds))
             key.append("fold")
 
         model, a = f"OVER (PARTITION BY {', '.join(key)})", f"{float(self.smoothing)}D"
         masses = [f"if({IS_DOCUMENT_COUNT}, NULL, counts[{c}] * idf + {a})" for c in labels]
         sizes = [f"max(if({IS_DOCUMENT_COUNT}, counts[{c}], NULL)) {model}" for c in labels]
         smoothed = [f"if(n_class[{c}] > 0, n_class[{c}] + {a}, 0)" for c in labels]
-        return terms.withColumns(
-            {
-                "n_class": _array(sizes),
-                "log_theta": _array([f"ln({mass} / sum({mass}) {model})" for mass in masses]),
-            }
-        ).withColumn("log_prior", _array([f"ln({n} / ({' + '.join(smoothed)}))" for n in smoothed]))
-
-
-def count_by_label(
-    documents: DataFrame,
-    scale: Scale,
-    features: Features,
-    by: Sequence[str] = ("topic",),
-    folds: int | None = None,
-) -> DataFrame:
-    """`count_terms` with `label_counts`: all that Naive Bayes needs to know of the documents."""
-    found = occurrences(with_cell(documents, scale, folds), features)
-    return count_terms(found, by, label_counts(scale, folds))
-
-
-def add_counts(counts: DataFrame, scale: Scale, by: Sequence[str] = ("topic",)) -> DataFrame:
-    """Merge the `count_by_label` rows, without folds, of separate sets of documents."""
-    per_label = _array([f"sum(counts[{c}])" for c in range(scale.size)]).alias("counts")
-    totals = [F.sum(name).alias(name) for name in ("df", "total")]
-    return counts.groupBy(*by, "block", "term").agg(*totals, per_label)
-
-
-def with_cell(documents: DataFrame, scale: Scale, folds: int | None) -> DataFrame:
-    """Add `cell`, which numbers the pairs of fold and label.
-
-    `label_counts` tests it many times for every token. It is declared never null, because the
-    generated code runs about twice as fast without the null checks.
-    """
-    cell = f"(fold - 1) * {scale.size} + label" if folds else "label"
-    return documents.withColumn("cell", F.expr(f"coalesce({cell}, -1)"))
-
-
-def label_counts(scale: Scale, folds: int | None = None, weight: str | None = None) -> Column:
-    """The aggregate `counts`: the occurrences, or their summed `weight`, in each `cell`."""
-    count = f"sum(if(cell = {{}}, {weight}, 0))" if weight else "count_if(cell = {})"
-    return _array([count.format(cell) for cell in range(scale.size * (folds or 1))]).alias("counts")
+        thetas = [f"ln({mass} / sum({mass}) {model})" for mass in masses]
+        priors = [f"ln({size} / ({' + '.join(smoothed)}))" for size in smoothed]
+        fitted = terms.withColumns({"n_class": sql_array(sizes), "log_theta": sql_array(thetas)})
+        return fitted.withColumn("log_prior", sql_array(priors))
 
 
 def term_parameters(terms: DataFrame) -> DataFrame:
@@ -195,15 +162,3 @@ def class_index(scale: Scale) -> Column:
 def was_trained(label: int | str) -> str:
     """SQL for whether the model behind a prediction had training rows with this label."""
     return f"scores[{label}] > double('-infinity')"
-
-
-def _without(fold: str, n_labels: int, folds: int) -> Column:
-    """From `counts` per fold and label, the counts per label in all folds but one."""
-    cells = [f"counts[{cell}]" for cell in range(folds * n_labels)]
-    totals = [" + ".join(cells[label::n_labels]) for label in range(n_labels)]
-    own = f"({fold} - 1) * {n_labels}"
-    return _array([f"{total} - counts[{own} + {label}]" for label, total in enumerate(totals)])
-
-
-def _array(elements: Sequence[str]) -> Column:
-    return F.expr(f"array({', '.join(elements)})")

@@ -39,6 +39,8 @@ class Parts:
 
     rows: DataFrame
     by: tuple[str, ...]
+    # `by` alone if nothing is split: grouping by constant columns would cost a second shuffle.
+    key: list[str]
     folds: int | None
     # How many tasks should share the work on these rows.
     tasks: int
@@ -56,39 +58,36 @@ class Parts:
         rows, split_groups = rows.drop("n_rows"), None
         if size["largest"] > PART_ROWS:
             split_groups = _split_groups(rows.where(~has_no_group), by, folds)
-        if split_groups:
-            sized = split_groups.join(rows, "left")
-        else:
-            sized = rows.withColumn("n_parts", F.lit(None).cast("int"))
+        tasks = tasks_for(rows.sparkSession, size["n_rows"])
+        if not split_groups and size["n_strays"] <= PART_ROWS:
+            return cls(_as_whole(rows), tuple(by), list(by), folds, tasks, None)
 
         # Rows with a null key have no model, but there may be too many of them for one part.
-        n_parts = F.when(has_no_group, size["n_strays"] // PART_ROWS + 1).otherwise(F.col("n_parts"))
+        sized, n_parts = rows, F.when(has_no_group, size["n_strays"] // PART_ROWS + 1)
+        if split_groups:
+            sized, n_parts = split_groups.join(rows, "left"), n_parts.otherwise(F.col("n_parts"))
         part = F.pmod(F.xxhash64(*rows.columns), n_parts).cast("int") + 1
-        part_fold = F.when(n_parts.isNotNull(), F.col("fold") if folds else 0)
-        placed = sized.select(
-            *rows.columns, F.zeroifnull(part_fold).alias("part_fold"), F.zeroifnull(part).alias("part")
-        )
-        tasks = tasks_for(rows.sparkSession, size["n_rows"])
-        return cls(placed, tuple(by), folds, tasks, split_groups)
-
-    @property
-    def key(self) -> list[str]:
-        return [*self.by, *PART_COLUMNS]
+        fold = F.when(n_parts.isNotNull(), F.col("fold") if folds else 0)
+        placed = sized.withColumns({"part_fold": F.zeroifnull(fold), "part": F.zeroifnull(part)})
+        key = [*by, *PART_COLUMNS]
+        return cls(placed.drop("n_parts"), tuple(by), key, folds, tasks, split_groups)
 
     def copy_to_parts(self, table: DataFrame) -> DataFrame:
         """Repeat each group's rows of `table`, a model of bounded size, for each of its parts."""
         if self.split_groups is None:
             return _as_whole(table)
-        sized = self.split_groups.join(table, "left")
-        # A hot group's rows multiply by thousands here, so they are first dealt out to all tasks.
+        whole = self.split_groups.join(table, "left_anti")
+        return union_all([_as_whole(whole), self.copy_to_split_parts(table)])
+
+    def copy_to_split_parts(self, table: DataFrame) -> DataFrame:
+        """`copy_to_parts` for the groups that are split."""
         part_folds = F.expr(f"sequence(1, {self.folds})" if self.folds else "array(0)")
-        copies = (
-            sized.where("n_parts IS NOT NULL")
-            .repartition(self.tasks)
-            .withColumn("part_fold", F.explode(part_folds))
-            .withColumn("part", F.expr("explode(sequence(1, n_parts))"))
-        )
-        return union_all([_as_whole(sized.where("n_parts IS NULL")), copies]).drop("n_parts")
+        sized = self.split_groups.join(table)
+        if self.split_groups.measures["most_parts"] > 1:
+            # A hot group's rows may multiply by thousands, so all tasks take a share of them.
+            sized = sized.repartition(self.tasks)
+        copies = sized.withColumn("part_fold", F.explode(part_folds))
+        return copies.withColumn("part", F.expr("explode(sequence(1, n_parts))")).drop("n_parts")
 
     def apply(self, copies: DataFrame, kernel: Kernel, schema: StructType) -> DataFrame:
         """Call `kernel` on each part and its rows of `copy_to_parts`."""

@@ -16,6 +16,9 @@ A search so small that it makes one cohort and one tile per label goes straight
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +32,7 @@ from topicmood.runtime import (
     apply_cogrouped,
     checkpoint,
     concurrently,
+    extended,
     measured_checkpoint,
     spread,
     tasks_for,
@@ -48,7 +52,6 @@ TRIAL_SHARE = 0.125
 _SEARCH = ["topic", "label"]
 _COHORT = ["label", "cohort"]
 _TILE = [*_COHORT, "tile"]
-_LEVELS = "label int, cohort bigint, tile bigint, topic string, overlap int, n_candidates bigint"
 _PICKS = "topic string, row_id bigint, label int, overlap int, pick_no bigint"
 
 
@@ -112,7 +115,7 @@ class PoolSearch:
             raise ValueError(f"quality must be above 0 and at most 1, not {quality}")
         if self._fits_one_tile(pool):
             claims = self.quotas.selectExpr(*_SEARCH, "quota AS n_wanted", "0L AS n_before")
-            return self._single_tiles(pool).take(_in_first_tile(claims))
+            return self._single_tiles(pool).take(claims)
         candidates, floors = _cleaned(spread(pool.rows)), None
         if not self._is_one_cohort:
             candidates = checkpoint(candidates)
@@ -132,7 +135,7 @@ class PoolSearch:
     def _single_tiles(self, pool: Pool) -> _Tiles:
         profiles = self._words_of(self.quotas.select(_SEARCH))
         tasks = tasks_for(pool.rows.sparkSession, 0)
-        return _Tiles(_in_first_tile(_cleaned(pool.rows)), _in_first_tile(profiles), tasks)
+        return _Tiles(_cleaned(spread(pool.rows)).drop("n_words"), profiles, ["label"], tasks)
 
     def _tiles(self, candidates: DataFrame, floors: DataFrame | None) -> _Tiles:
         """Form cohorts of searches with like floors, and tile the rows that reach each cohort's."""
@@ -155,7 +158,8 @@ class PoolSearch:
         used = annotations.selectExpr(*_TILE, "explode(split(categories || ' ', ' ')) AS word")
         profiles = self._words_of(searches.select("topic", *_COHORT))
         profiles = profiles.join(used.distinct().hint("merge"), [*_COHORT, "word"])
-        return _Tiles(rows, checkpoint(profiles), tasks_for(rows.sparkSession, size["n_rows"]))
+        tasks = tasks_for(rows.sparkSession, size["n_rows"])
+        return _Tiles(rows, checkpoint(profiles), _TILE, tasks)
 
     def _words_of(self, searches: DataFrame) -> DataFrame:
         """Each search's category words, and the empty word, so that one without any still shows."""
@@ -205,26 +209,26 @@ class PoolSearch:
         return self.quotas.withColumn("floor", F.lit(0))
 
 
+@dataclass(frozen=True)
 class _Tiles:
     """The pool rows of each tile, and the category words of the topics that are to score them."""
 
-    def __init__(self, rows: DataFrame, profiles: DataFrame, tasks: int) -> None:
-        self._rows = rows.select(*_TILE, "row_id", "categories")
-        self._profiles, self._tasks = profiles, tasks
+    rows: DataFrame
+    profiles: DataFrame
+    key: list[str]
+    tasks: int
 
     def levels(self) -> DataFrame:
-        kernel = overlap.count_levels
-        return apply_cogrouped(self._rows, self._profiles, _TILE, kernel, _LEVELS, self._tasks)
+        schema = extended(self.rows, self.key, "topic string, overlap int, n_candidates bigint")
+        kernel = partial(overlap.count_levels, key=self.key)
+        return apply_cogrouped(self.rows, self.profiles, self.key, kernel, schema, self.tasks)
 
     def take(self, claims: DataFrame) -> DataFrame:
-        orders = union_all([self._profiles, claims.select(*_TILE, "topic", "n_wanted", "n_before")])
-        return apply_cogrouped(self._rows, orders, _TILE, overlap.take_rows, _PICKS, self._tasks)
+        claims = claims.select(*self.key, "topic", "n_wanted", "n_before")
+        orders = union_all([self.profiles, claims])
+        return apply_cogrouped(self.rows, orders, self.key, overlap.take_rows, _PICKS, self.tasks)
 
 
 def _cleaned(rows: DataFrame) -> DataFrame:
     cleaned = rows.withColumn("categories", clean_categories(F.col("categories")))
     return cleaned.withColumn("n_words", F.size(words(F.col("categories"))))
-
-
-def _in_first_tile(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr("*", "0L AS cohort", "0L AS tile")

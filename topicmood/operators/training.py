@@ -3,16 +3,29 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property, partial
+from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicmood.operators.features import Features, fit_vocabulary, row_columns, vectorize
-from topicmood.operators.messages import RAW_COLUMNS, in_frequent_topics, labelled_rows, to_documents
+from topicmood.operators.features import (
+    Features,
+    fit_vocabulary,
+    index_terms,
+    row_columns,
+    select_terms,
+    vectorize,
+)
+from topicmood.operators.label_counts import count_by_label
+from topicmood.operators.messages import (
+    RAW_COLUMNS,
+    in_frequent_topics,
+    labelled_rows,
+    to_documents,
+)
 from topicmood.operators.parts import PART_COLUMNS, Parts
-from topicmood.runtime import checkpoint, concurrently, union_all
+from topicmood.runtime import checkpoint, spread, union_all
 from topicmood.scales import FOLDS, Scale
 
 
@@ -32,7 +45,7 @@ class TrainingSet:
         folds: int | None = FOLDS,
     ) -> None:
         self.scale, self.features, self.by, self.folds = scale, features, tuple(by), folds
-        self.spark, self.parts = documents.sparkSession, Parts.of(documents, by, folds)
+        self.parts = Parts.of(documents, by, folds)
 
     @classmethod
     def of_corpus(
@@ -44,8 +57,9 @@ class TrainingSet:
     @classmethod
     def of_own_rows(cls, train: DataFrame, scale: Scale, features: Features) -> TrainingSet:
         """All own rows of the topics that are large enough, without borrowing or folds."""
-        own = in_frequent_topics(labelled_rows(train, scale)).withColumnRenamed("n_own", "n_rows")
-        return cls(to_documents(own, features.blocks), scale, features, folds=None)
+        own = in_frequent_topics(spread(labelled_rows(train, scale)))
+        documents = to_documents(own.withColumnRenamed("n_own", "n_rows"), features.blocks)
+        return cls(documents, scale, features, folds=None)
 
     @property
     def documents(self) -> DataFrame:
@@ -56,8 +70,17 @@ class TrainingSet:
         """The fold that each of a group's models holds out. Fold 0 has no rows."""
         return list(range(1, self.folds + 1)) if self.folds else [0]
 
+    @cached_property
+    def labelled_terms(self) -> DataFrame:
+        """The rows of `select_terms`, with their `counts` by fold and label."""
+        counts = count_by_label(self.documents, self.scale, self.features, self.by, self.folds)
+        return select_terms(counts, self.by, self.features)
+
     @cached_property
     def vocabulary(self) -> DataFrame:
+        """Taken from `labelled_terms` if a model has asked for those; they cost more to count."""
+        if "labelled_terms" in vars(self):
+            return index_terms(self.labelled_terms, self.by)
         return fit_vocabulary(self.documents, self.features, self.by)
 
     @cached_property
@@ -92,17 +115,16 @@ class Model(Protocol):
 
 def corpus_documents(corpus: DataFrame, features: Features, *more: str) -> DataFrame:
     """Corpus rows reduced to their key, fold, label, `more` and the blocks `features` needs."""
-    rows = corpus.select("topic", "origin", "row_id", "fold", "label", "n_rows", *more, *RAW_COLUMNS)
-    return to_documents(rows, features.blocks)
+    kept = ["topic", "origin", "row_id", "fold", "label", "n_rows", *more, *RAW_COLUMNS]
+    return to_documents(corpus.select(kept), features.blocks)
 
 
 def held_out_by_model(data: TrainingSet, classifiers: Sequence[Classifier]) -> DataFrame:
     """The held-out predictions of several classifiers on the same folds, told apart by `model`."""
     columns = [*row_columns(data.documents), "feature_set", "prediction"]
-    steps = [partial(classifier.held_out, data) for classifier in classifiers]
     return union_all(
-        predictions.select(*columns, F.lit(classifier.name).alias("model"))
-        for classifier, predictions in zip(classifiers, concurrently(data.spark, *steps))
+        classifier.held_out(data).select(*columns, F.lit(classifier.name).alias("model"))
+        for classifier in classifiers
     )
 
 

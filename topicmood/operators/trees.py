@@ -118,7 +118,7 @@ def _grow_by_level(vectors: DataFrame, parts: Parts, settings: Settings) -> Data
     levels, root = [vectors.sparkSession.createDataFrame([], node_schema).limit(0)], None
     with held_in_place(vectors, part, parts.tasks) as held:
         for depth in range(max(settings.max_depth, 1)):
-            grown = parts.copy_to_parts(union_all(levels))
+            grown = parts.copy_to_split_parts(union_all(levels))
             pieces = apply_cogrouped(held, grown, part, count, extended(vectors, part, _PIECE))
             pieces = parts.merge(pieces, bucket, kernels.add_pieces)
             if depth == 0:

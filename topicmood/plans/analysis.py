@@ -33,13 +33,14 @@ def ordinal_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     for name, values in axes.items():
         empty_cells = empty_cells.withColumn(name, F.explode(F.lit(values)))
     predictions = held_out_by_model(data, FIVE_POINT.classifiers).selectExpr(*axes, "1 AS n_rows")
-    cells = union_all([predictions, empty_cells]).groupBy(*axes).agg(F.sum("n_rows").alias("n_rows"))
+    cells = union_all([predictions, empty_cells]).groupBy(*axes)
+    cells = cells.agg(F.sum("n_rows").alias("n_rows"))
     with_label = F.sum("n_rows").over(Window.partitionBy("model", "origin", "label"))
     return cells.withColumn("share", F.try_divide("n_rows", with_label))
 
 
 def best_setup_per_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature set and model with the lowest error in each five-point topic; simpler ones win ties."""
+    """Each five-point topic's feature set and model of the lowest error. Simpler ones win ties."""
     data = read_training_set(spark, data_dir, ORDINAL)
     predictions = held_out_by_model(data, FIVE_POINT.classifiers)
     topic = Window.partitionBy("topic")
@@ -57,7 +58,7 @@ def best_setup_per_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_set_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether annotations raise two-point accuracy over text alone, compared topic by topic."""
-    per_topic = topic_scores(nb_predict_binary(spark, data_dir), ["feature_set"], BINARY)
+    per_topic = _binary_topic_scores(spark, data_dir)
     on_text = "max(if(feature_set = 'text', accuracy, NULL)) OVER (PARTITION BY topic)"
     gains = per_topic.withColumn("gain", F.expr(f"accuracy - {on_text}"))
     gains = gains.where("feature_set != 'text'").withColumn("gain", F.expr(_zero_if_tiny("gain")))
@@ -72,7 +73,7 @@ def feature_set_gain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bootstrap_accuracy_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 95% interval on each feature set's overall two-point accuracy, by resampling topics."""
-    per_topic = checkpoint(topic_scores(nb_predict_binary(spark, data_dir), ["feature_set"], BINARY))
+    per_topic = checkpoint(_binary_topic_scores(spark, data_dir))
     side_by_side = per_topic.groupBy("topic").pivot("feature_set", [*FEATURE_SETS]).max("accuracy")
     intervals = bootstrap_means(side_by_side, "topic", [*FEATURE_SETS])
     overall = overall_scores(per_topic, ["feature_set"], BINARY)
@@ -83,7 +84,8 @@ def bootstrap_accuracy_interval(spark: SparkSession, data_dir: str) -> DataFrame
 def confident_errors(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
     """Each topic's own rows that Naive Bayes gets wrong by the widest margin: likely bad labels."""
     predictions = NaiveBayes().held_out(read_training_set(spark, data_dir, BINARY, "both"))
-    wrong = predictions.where(f"origin = '{OWN}' AND prediction != label AND {was_trained('label')}")
+    own = predictions.where(F.col("origin") == OWN)
+    wrong = own.where("prediction != label").where(was_trained("label"))
     lead = "scores[prediction] - scores[label]"
     wrong = wrong.withColumn("margin", F.expr(f"if({lead} < {SCORE_TIE}, 0D, {lead})"))
     worst = first_rows(wrong, ["topic"], [F.round("margin", 6).desc(), "row_id"], top, "place")
@@ -91,5 +93,9 @@ def confident_errors(spark: SparkSession, data_dir: str, top: int = 5) -> DataFr
     return with_text.select("topic", "place", "row_id", "label", "prediction", "margin", "text")
 
 
+def _binary_topic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return topic_scores(nb_predict_binary(spark, data_dir), ["feature_set"], BINARY)
+
+
 def _zero_if_tiny(value: str) -> str:
     return f"if(abs({value}) <= {METRIC_TIE}, 0D, {value})"

@@ -1,4 +1,4 @@
-"""Reference SQL for `analysis`."""
+"""The results of `analysis`, in DuckDB's SQL."""
 
 from topicmood.plans import steps_sql as steps
 

@@ -15,8 +15,9 @@ from topicmood.operators.augmentation import (
 )
 from topicmood.operators.corpus import build_corpus
 from topicmood.operators.features import count_terms, select_terms
+from topicmood.operators.label_counts import label_counts, with_cell
 from topicmood.operators.metrics import topic_scores
-from topicmood.operators.naive_bayes import NaiveBayesModel, label_counts, with_cell
+from topicmood.operators.naive_bayes import NaiveBayesModel
 from topicmood.operators.training import TrainingSet, corpus_documents
 from topicmood.plans.inputs import read_features
 from topicmood.plans.preparation import filter_polar_messages
@@ -32,7 +33,9 @@ def split_key_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_key_words(phrases).select("row_id", "words", "n_words")
 
 
-def key_word_subsets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def key_word_subsets(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Every non-empty subset of each message's key words, smaller ones first.
 
     Messages with too many words are stored in `quarantine` instead.
@@ -43,7 +46,9 @@ def key_word_subsets(spark: SparkSession, data_dir: str, output_dir: str | None
     return subsets(spread(key_words)).select("row_id", "subset_no", "subset_size", "words")
 
 
-def augment_messages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def augment_messages(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store, as `variants`, each polar message followed by each subset of its key words, cleaned.
 
     Messages with too many words are stored in `quarantine` instead.

@@ -1,4 +1,4 @@
-"""Reference SQL for `augmentation`."""
+"""The results of `augmentation`, in DuckDB's SQL."""
 
 from topicmood.plans import steps_sql as steps
 from topicmood.plans.preparation_sql import POLAR_MESSAGES

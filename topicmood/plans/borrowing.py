@@ -39,7 +39,7 @@ def select_similar(spark: SparkSession, data_dir: str, pool_share: float = 0.2)
 
 
 def approx_select_similar(spark: SparkSession, data_dir: str, quality: float = 0.9) -> DataFrame:
-    """Two-point picks that skip more of the pool, yet reach `quality` of the best summed overlap."""
+    """Two-point picks that skip more of a large pool, yet reach `quality` of the best overlap."""
     search, pool = _search(spark, data_dir, BINARY, BINARY.pool_share)
     return search.select(pool, quality).drop("pick_no")
 

@@ -1,4 +1,4 @@
-"""Reference SQL for `borrowing`."""
+"""The results of `borrowing`, in DuckDB's SQL."""
 
 from topicmood.plans import steps_sql as steps
 

@@ -1,4 +1,4 @@
-"""Reference SQL for `evaluation`."""
+"""The results of `evaluation`, in DuckDB's SQL."""
 
 from topicmood.plans import steps_sql as steps
 from topicmood.plans.borrowing_sql import BINARY_CORPUS, ORDINAL_CORPUS
@@ -83,8 +83,9 @@ def _as_one_topic(table: str) -> str:
     return f"(SELECT * REPLACE ('' AS topic, label + 2 AS label), topic AS name FROM {rows})"
 
 
+_ALL_TRAINING_ROWS = steps.enriched(_as_one_topic("ordinal_train"))
 SHARED_MODEL_SCORES = steps.query(
-    f"corpus AS (SELECT *, row_id AS position FROM {steps.enriched(_as_one_topic('ordinal_train'))})",
+    f"corpus AS (SELECT *, row_id AS position FROM {_ALL_TRAINING_ROWS})",
     steps.features("both"),
     steps.tested_on(_as_one_topic("ordinal_pool"), "row_id"),
     steps.naive_bayes(),

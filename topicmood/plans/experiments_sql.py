@@ -1,4 +1,4 @@
-"""Reference SQL for `experiments`."""
+"""The results of `experiments`, in DuckDB's SQL."""
 
 from topicmood.plans import steps_sql as steps
 
@@ -35,3 +35,31 @@ SELECT feature_set, row_number() OVER so_far AS topics_done, topic AS last_topic
 FROM per_topic WINDOW so_far AS (PARTITION BY feature_set ORDER BY topic)
 QUALIFY topics_done % 15 = 0 OR topics_done = count(*) OVER (PARTITION BY feature_set)""",
 )
+
+ORDINAL_RUNNING_MEANS = steps.query(
+    steps.ORDINAL_CORPUS,
+    steps.ordinal_validation(*steps.ALL_SETS),
+    """
+SELECT feature_set, model, row_number() OVER so_far AS topics_done, topic AS last_topic,
+       avg(COLUMNS(['micro_mae', 'class_scaled_mae', 'macro_mae'])) OVER so_far
+FROM per_topic WINDOW so_far AS (PARTITION BY feature_set, model ORDER BY topic)
+QUALIFY topics_done % 25 = 0 OR topics_done = count(*) OVER (PARTITION BY feature_set, model)""",
+)
+
+BINARY_TOPIC_SCORES = steps.query(
+    steps.BINARY_CORPUS,
+    steps.binary_validation(*steps.ALL_SETS),
+    """
+SELECT feature_set, topic, n_rows, n_own, n_rows - n_own AS n_borrowed,
+       accuracy, f1_positive, mean_precision, macro_recall
+FROM per_topic JOIN (SELECT DISTINCT topic, n_own FROM own) USING (topic)""",
+)
+
+ORDINAL_TOPIC_SCORES = steps.query(
+    steps.ORDINAL_CORPUS,
+    steps.ordinal_validation(*steps.ALL_SETS),
+    """
+SELECT feature_set, model, topic, n_rows, n_own, n_rows - n_own AS n_borrowed,
+       micro_mae, class_scaled_mae, macro_mae
+FROM per_topic JOIN (SELECT DISTINCT topic, n_own FROM own) USING (topic)""",
+)

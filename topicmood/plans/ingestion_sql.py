@@ -1,4 +1,4 @@
-"""Reference SQL for `ingestion`."""
+"""The results of `ingestion`, in DuckDB's SQL."""
 
 
 def _field(header_name: str) -> str:
@@ -6,8 +6,9 @@ def _field(header_name: str) -> str:
     return f"if({text} IN ('', 'NA', 'N/A', 'null', 'NULL', 'NaN', 'nan'), NULL, {text})"
 
 
-def _is_integer(text: str, sql_type: str) -> str:
-    return f"regexp_full_match({text}, '[+-]?[0-9]+') AND try_cast({text} AS {sql_type}) IS NOT NULL"
+def _is_bad_integer(text: str, sql_type: str) -> str:
+    fits = f"try_cast({text} AS {sql_type}) IS NOT NULL"
+    return f"{text} IS NOT NULL AND NOT (regexp_full_match({text}, '[+-]?[0-9]+') AND {fits})"
 
 
 # Every non-empty record with its number, its status and its fields as text.
@@ -35,8 +36,8 @@ SELECT *, CASE
     WHEN layout NOT IN ('tsv', 'tsv_header', 'csv_header') THEN 'rejected'
     WHEN layout != 'tsv' AND record_no = 1 THEN 'header'
     WHEN too_long THEN 'rejected'
-    WHEN message_id IS NOT NULL AND NOT ({_is_integer("message_id", "BIGINT")}) THEN 'rejected'
-    WHEN layout = 'tsv' AND label IS NOT NULL AND NOT ({_is_integer("label", "INT")}) THEN 'rejected'
+    WHEN {_is_bad_integer("message_id", "BIGINT")} THEN 'rejected'
+    WHEN layout = 'tsv' AND {_is_bad_integer("label", "INT")} THEN 'rejected'
     WHEN layout = 'tsv_header'
          AND NOT regexp_full_match(label, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|-?inf')
          THEN 'rejected'

@@ -53,7 +53,7 @@ def tree_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tree_term_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each term's share of the impurity that a topic's ten trees remove, and how often it splits."""
+    """Each term's share of the impurity that a topic's ten trees remove, and its splits."""
     splits = tree_fit(spark, data_dir).where("gain IS NOT NULL").repartition("topic")
     terms = splits.groupBy("topic", "block", "term").agg(
         F.count("*").alias("n_splits"),

@@ -1,4 +1,4 @@
-"""Reference SQL for `models`."""
+"""The results of `models`, in DuckDB's SQL."""
 
 from topicmood.plans import steps_sql as steps
 

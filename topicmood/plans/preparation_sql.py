@@ -1,4 +1,4 @@
-"""Reference SQL for `preparation`."""
+"""The results of `preparation`, in DuckDB's SQL."""
 
 from topicmood.plans import steps_sql as steps
 
@@ -6,7 +6,8 @@ STOP_WORDS = steps.STOP_WORDS
 
 CLEANED_TEXTS = f"SELECT row_id, {steps.cleaned('text')} AS cleaned FROM ordinal_train"
 
-ENRICHED_TEXTS = f"SELECT * EXCLUDE (message_id, topic, label) FROM {steps.enriched('ordinal_pool')}"
+ENRICHED_TEXTS = f"""
+SELECT * EXCLUDE (message_id, topic, label) FROM {steps.enriched("ordinal_pool")}"""
 
 POLAR_MESSAGES = """
 SELECT * FROM polar_messages

@@ -52,7 +52,9 @@ def indicative_terms(spark: SparkSession, data_dir: str, top: int = 10) -> DataF
     return listed.select("topic", "label", "place", "block", "term", "log_odds")
 
 
-def score_feed_binary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def score_feed_binary(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store two-point `models`, classify the feed with them, and store the results in `scores`."""
     output_dir = output_dir or scratch_folder(spark, "binary-scores")
     models = store_binary_models(spark, data_dir, f"{output_dir}/models")

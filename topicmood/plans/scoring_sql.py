@@ -1,4 +1,4 @@
-"""Reference SQL for `scoring`."""
+"""The results of `scoring`, in DuckDB's SQL."""
 
 from topicmood.plans import steps_sql as steps
 

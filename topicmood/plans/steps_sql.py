@@ -1,4 +1,4 @@
-"""The steps that the reference SQL is made of, as common table expressions for DuckDB.
+"""The steps that the `*_sql` modules are made of, as common table expressions for DuckDB.
 
 They spell each definition out by brute force, with no regard for scale, and share no code with the
 Spark jobs that are tested against them.
@@ -59,7 +59,8 @@ def usable(table: str, labels: str) -> str:
 
 STOP_WORDS = rf"""
 SELECT DISTINCT {lowered("word")} AS word
-FROM (SELECT unnest(regexp_extract_all(raw_text, '[^ \t\n\v\f\r]+')) AS word FROM stop_word_lines)"""
+FROM (SELECT unnest(regexp_extract_all(raw_text, '[^ \t\n\v\f\r]+')) AS word
+      FROM stop_word_lines)"""
 
 
 def own_rows(train: str, labels: str) -> str:
@@ -116,7 +117,8 @@ members AS (
 corpus AS (
     SELECT topic, origin, row_id, source_topic, position, ({fold})::INT AS fold,
            label + {2 if labels == ORDINAL_LABELS else 0} AS label, text, text_cat, text_con
-    FROM (SELECT *, row_number() OVER (PARTITION BY topic ORDER BY rank) AS position FROM members))"""
+    FROM (SELECT *, row_number() OVER (PARTITION BY topic ORDER BY rank) AS position
+          FROM members))"""
 
 
 BINARY = ("binary_train", "binary_pool", BINARY_LABELS)
@@ -156,7 +158,8 @@ weights AS {weighted("corpus")}"""
 # Models are known by feature set, topic and fold. `training` and `tests` list the rows of each.
 EACH_FOLD_HELD_OUT = """
 training AS (
-    SELECT topic, k::INT AS fold, position, label FROM corpus, range(1, 11) AS f(k) WHERE fold != k),
+    SELECT topic, k::INT AS fold, position, label
+    FROM corpus, range(1, 11) AS f(k) WHERE fold != k),
 training_weights AS (FROM weights),
 tests AS (SELECT topic, fold, position, origin, row_id, label FROM corpus),
 test_weights AS (FROM weights)"""
@@ -201,7 +204,8 @@ label_scores AS (
     SELECT feature_set, topic, position, label, class_index,
            log_prior + coalesce(evidence, 0) AS score,
            max(score) OVER (PARTITION BY feature_set, topic, position) AS top
-    FROM (SELECT feature_set, topic, fold, position FROM tests, sets) JOIN priors USING (topic, fold)
+    FROM (SELECT feature_set, topic, fold, position FROM tests, sets)
+    JOIN priors USING (topic, fold)
     LEFT JOIN evidence USING (feature_set, topic, position, label)),
 bayes_predictions AS (
     SELECT *, 'naive_bayes' AS model FROM tests JOIN (
@@ -237,7 +241,8 @@ rows_0 AS (SELECT *, 1 AS node_id FROM training, sets)"""
     ]
     for depth in range(max_depth + 1):
         steps.append(f"""
-totals_{depth} AS (SELECT {node}, count(*) AS n_rows, {by_label} AS whole FROM rows_{depth} GROUP BY ALL),
+totals_{depth} AS (
+    SELECT {node}, count(*) AS n_rows, {by_label} AS whole FROM rows_{depth} GROUP BY ALL),
 gains_{depth} AS (
     SELECT {node}, feature, threshold, {gini("whole")} - list_sum(lefts) / n_rows * {gini("lefts")}
            - list_sum(rights) / n_rows * {gini("rights")} AS gain
@@ -246,7 +251,8 @@ gains_{depth} AS (
               SELECT {node}, feature, threshold, {by_label} AS rights
               FROM rows_{depth} JOIN training_weights USING (feature_set, topic, position)
               JOIN thresholds USING ({tree}, feature)
-              WHERE weight > threshold + 1e-9 AND {depth} < {max_depth} GROUP BY ALL) USING ({node}))
+              WHERE weight > threshold + 1e-9 AND {depth} < {max_depth}
+              GROUP BY ALL) USING ({node}))
     WHERE list_sum(lefts) > 0),
 nodes_{depth} AS (
     SELECT {node}, n_rows, (list_position(whole, list_max(whole)) - 1)::INT AS prediction,
@@ -268,7 +274,8 @@ rows_{depth + 1} AS (
 
 def tree_predictions(max_depth: int = 5) -> str:
     """Defines `tree_paths`, each test row's node by `depth`, and `tree_predictions`."""
-    steps = ["\npath_0 AS (SELECT feature_set, topic, fold, position, 1 AS node_id FROM tests, sets)"]
+    at_root = "SELECT feature_set, topic, fold, position, 1 AS node_id FROM tests, sets"
+    steps, depths = [f"\npath_0 AS ({at_root})"], range(max_depth + 1)
     for depth in range(max_depth):
         steps.append(f"""
 path_{depth + 1} AS (
@@ -276,7 +283,7 @@ path_{depth + 1} AS (
            coalesce(2 * node_id + (coalesce(weight, 0) > threshold + 1e-9)::INT, node_id) AS node_id
     FROM path_{depth} JOIN nodes USING (feature_set, topic, fold, node_id)
     LEFT JOIN test_weights USING (feature_set, topic, position, feature))""")
-    paths = " UNION ALL ".join(f"SELECT *, {d} AS depth FROM path_{d}" for d in range(max_depth + 1))
+    paths = " UNION ALL ".join(f"SELECT *, {d} AS depth FROM path_{d}" for d in depths)
     steps.append(f"""
 tree_paths AS (
     SELECT tests.*, feature_set, 'tree' AS model, depth, node_id, prediction

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from topicmood.kernels.splits import NO_FEATURE
 from topicmood.operators.corpus import OWN, build_corpora
 from topicmood.operators.features import IS_DOCUMENT_COUNT
+from topicmood.operators.label_counts import count_by_label
 from topicmood.operators.metrics import (
     BINARY_METRICS,
     METRIC_TIE,
@@ -19,7 +20,7 @@ from topicmood.operators.metrics import (
     overall_scores,
     topic_scores,
 )
-from topicmood.operators.naive_bayes import NaiveBayes, count_by_label
+from topicmood.operators.naive_bayes import NaiveBayes
 from topicmood.operators.training import TrainingSet, corpus_documents
 from topicmood.operators.trees import DecisionTree
 from topicmood.plans.inputs import read_features, read_training_set

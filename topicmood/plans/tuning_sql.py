@@ -1,4 +1,4 @@
-"""Reference SQL for `tuning`. Every share and every grid point is a whole experiment here."""
+"""The results of `tuning`, in DuckDB's SQL. Each setting is a whole experiment here."""
 
 from topicmood.plans import steps_sql as steps
 

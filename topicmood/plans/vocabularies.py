@@ -76,7 +76,9 @@ def approx_distinct_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_terms(found, ["topic", "block"])
 
 
-def approx_frequent_terms(spark: SparkSession, data_dir: str, min_share: float = 0.002) -> DataFrame:
+def approx_frequent_terms(
+    spark: SparkSession, data_dir: str, min_share: float = 0.002
+) -> DataFrame:
     """The commonest terms under each five-point label, such as candidates for stop words."""
     rated = spread(on_scale(read_train(spark, data_dir, ORDINAL), ORDINAL))
     found = tokens(to_documents(rated), read_features(spark, data_dir, "text"))

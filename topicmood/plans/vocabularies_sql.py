@@ -1,4 +1,4 @@
-"""Reference SQL for `vocabularies`."""
+"""The results of `vocabularies`, in DuckDB's SQL."""
 
 from topicmood.plans import steps_sql as steps
 

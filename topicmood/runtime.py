@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -15,8 +16,10 @@ from pyspark.sql import Column, DataFrame, GroupedData, Observation, SparkSessio
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
-# About the messages that one task should clean, count or classify.
-TASK_ROWS = 2**16
+# About how many messages one task should clean, count or classify.
+MIN_TASK_ROWS, MAX_TASK_ROWS = 2**14, 2**19
+WAVES = 4
+OBSERVATION_SECONDS = 10
 
 # Turns one or two groups of rows into a table with the wanted columns, or None for no rows.
 Kernel = Callable[..., pa.Table | None]
@@ -65,13 +68,20 @@ def measured_checkpoint(rows: DataFrame, **measures: Column) -> tuple[DataFrame,
     observation = Observation()
     aggregates = [measure.alias(name) for name, measure in measures.items()]
     stored = checkpoint(rows.observe(observation, *aggregates))
-    return stored, {name: value or 0 for name, value in observation.get.items()}
+    # Observed values come by a listener event, which a busy cluster may drop; then count again.
+    values = _within(OBSERVATION_SECONDS, lambda: observation.get)
+    values = values or stored.agg(*aggregates).first().asDict()
+    return stored, {name: value or 0 for name, value in values.items()}
 
 
 def tasks_for(spark: SparkSession, n_rows: int) -> int:
-    """The tasks that costly work on `n_rows` messages should have: whole waves of all cores."""
+    """The tasks that costly work on `n_rows` messages should have.
+
+    That is a few waves of all cores, to even out unequal tasks, or more if tasks would get large.
+    """
     cores = spark.sparkContext.defaultParallelism
-    return cores * max(1, round(n_rows / (cores * TASK_ROWS)))
+    waves = min(max(n_rows // (cores * MIN_TASK_ROWS), 1), WAVES)
+    return max(cores * waves, n_rows // MAX_TASK_ROWS)
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -130,6 +140,15 @@ def extended(rows: DataFrame, names: Sequence[str], more: str = "") -> StructTyp
     return StructType([*kept, *(StructType.fromDDL(more) if more else [])])
 
 
+def _within(seconds: float, fetch: Callable[[], Any]) -> Any:
+    """What `fetch` returns, or None if it takes too long."""
+    results = []
+    waiter = threading.Thread(target=lambda: results.append(fetch()), daemon=True)
+    waiter.start()
+    waiter.join(seconds)
+    return results[0] if results else None
+
+
 def _grouped(rows: DataFrame, on: Sequence[str], tasks: int | None) -> GroupedData:
     placed = rows.repartition(tasks, *on) if tasks else rows
     # Renaming gives the columns new identities, which cogrouped tables of one ancestry need.

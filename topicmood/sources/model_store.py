@@ -46,8 +46,8 @@ class ModelStore:
 
     def load_trees(self) -> TreeModel:
         settings = self._settings()
-        nodes = self._rows("nodes").drop("block", "term")
-        return TreeModel(nodes, self._rows("vocabulary"), _features(settings), settings["max_depth"])
+        nodes, vocabulary = self._rows("nodes").drop("block", "term"), self._rows("vocabulary")
+        return TreeModel(nodes, vocabulary, _features(settings), settings["max_depth"])
 
     def stop_words(self) -> DataFrame:
         """The `stop_words` that each `topic` was trained with. No vocabulary holds any of them."""

@@ -23,7 +23,7 @@ from topicmood.sources.files import Folder
 # Once reading has to merge this many versions, the next upsert writes the whole table anew.
 MAX_VERSIONS = 16
 
-_VERSION_NAME = re.compile(r"(\d{8})-(full|changes)(?:-batch(\d+))?-[0-9a-f]{8}")
+_VERSION_NAME = re.compile(r"(?P<number>\d{8})-(?P<kind>full|changes)(-batch(?P<batch>\d+))?-\w{8}")
 _LAYOUT, _COMMITTED = "_layout.json", "_COMMITTED"
 
 
@@ -113,7 +113,10 @@ class StoredTable:
 
     def _versions(self) -> list[_Version]:
         matches = filter(None, map(_VERSION_NAME.fullmatch, self._folder.names()))
-        return sorted(_Version(int(m[1]), m[0], m[2] == "full", m[3] and int(m[3])) for m in matches)
+        return sorted(
+            _Version(int(m["number"]), m[0], m["kind"] == "full", m["batch"] and int(m["batch"]))
+            for m in matches
+        )
 
     def _readable(self) -> list[_Version]:
         versions = list(self._current())

@@ -24,7 +24,8 @@ class PreparedFeed(StreamingJob):
         return self.spark.read.schema(_PREPARED).parquet(f"{self.output_dir}/prepared")
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        prepared = enrich(_first_copies(stream)).select("delivery_id", "message_id", "topic", *BLOCKS)
+        enriched = enrich(_first_copies(stream))
+        prepared = enriched.select("delivery_id", "message_id", "topic", *BLOCKS)
         return prepared.writeStream.format("parquet").option("path", f"{self.output_dir}/prepared")
 
 

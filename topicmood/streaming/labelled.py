@@ -6,16 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicmood.operators.features import IS_DOCUMENT_COUNT, Features
+from topicmood.operators.label_counts import add_counts, count_by_label
 from topicmood.operators.lookup import Lookup
 from topicmood.operators.messages import labelled_rows, to_documents
 from topicmood.operators.metrics import ordinal_scores
-from topicmood.operators.naive_bayes import (
-    NaiveBayes,
-    NaiveBayesModel,
-    add_counts,
-    count_by_label,
-    term_parameters,
-)
+from topicmood.operators.naive_bayes import NaiveBayes, NaiveBayesModel, term_parameters
 from topicmood.operators.quotas import class_counts, quotas_of
 from topicmood.operators.similarity import Pool, PoolSearch
 from topicmood.operators.training import classify
@@ -50,7 +45,7 @@ class LiveQuotas(TableUpdateJob):
 class LivePicks(TableUpdateJob):
     """Keeps, in `picks`, the best pool rows so far of every topic of a fixed training table.
 
-    Only the new rows are scored. Their best compete with the stored picks, and displace weaker ones.
+    Only the new rows are scored. Their best compete with the stored picks and displace weaker ones.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str, search: PoolSearch) -> None:
@@ -111,8 +106,8 @@ class ErrorMonitor(TableUpdateJob):
         super().__init__(spark, output_dir)
         if len(model.features.sets) != 1:
             raise ValueError("errors are monitored for one feature set at a time")
-        self.table, self._confusion = self._table("errors", "topic"), self._table("confusion", "topic")
-        self._model = model
+        self.table, self._model = self._table("errors", "topic"), model
+        self._confusion = self._table("confusion", "topic")
 
     def _changes(self, stream: DataFrame) -> DataFrame:
         return labelled_rows(stream, self._model.scale)
