@@ -19,9 +19,10 @@ QUANTILE_ACCURACY = 1000
 
 def distinct_terms(tokens: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group: the exact `n_tokens`, and `approx_terms`. A null `term` counts as none."""
-    # The sketch ignores empty strings, and the empty token is a term.
-    sketch = F.hll_sketch_agg(F.concat(F.lit("."), "term"), DISTINCT_SKETCH_BITS)
-    return tokens.groupBy(*by).agg(
+    # Terms go in as hashes, because the sketch would ignore the empty token.
+    hashed = tokens.selectExpr(*by, "if(term IS NULL, NULL, xxhash64(term)) AS term")
+    sketch = F.hll_sketch_agg("term", DISTINCT_SKETCH_BITS)
+    return hashed.groupBy(*by).agg(
         F.count("term").alias("n_tokens"), F.hll_sketch_estimate(sketch).alias("approx_terms")
     )
 

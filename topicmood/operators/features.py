@@ -78,12 +78,16 @@ def block_pieces(documents: DataFrame, blocks: Sequence[str]) -> DataFrame:
 def tokens(documents: DataFrame, features: Features, keep_empty: bool = False) -> DataFrame:
     """One row per occurrence of a `term` in a document's `block`.
 
-    With `keep_empty`, stop words and blocks without tokens stay, as rows with a null term.
+    With `keep_empty`, every block has a row, with a null term if it doesn't start with a token.
     """
-    listed = block_pieces(documents, features.blocks).withColumn("term", F.explode_outer("pieces"))
-    if keep_empty:
-        return listed.drop("pieces").withColumn("term", F.when(_is_term(features), F.col("term")))
-    return listed.drop("pieces").where(_is_term(features))
+    listed = block_pieces(documents, features.blocks).selectExpr(
+        "* EXCEPT (pieces)", "posexplode_outer(pieces) AS (at, term)"
+    )
+    is_term = _is_term(features)
+    if not keep_empty:
+        return listed.where(is_term).drop("at")
+    kept = listed.where(is_term | F.expr("coalesce(at, 0) = 0"))
+    return kept.withColumn("term", F.when(is_term, F.col("term"))).drop("at")
 
 
 def occurrences(documents: DataFrame, features: Features) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from math import ceil
 
@@ -46,6 +46,8 @@ class Parts:
     tasks: int
     # The number of parts per fold of each group that is split, or None if all groups are whole.
     split_groups: Lookup | None
+    # If set, the groups that have any rows. The models of other groups are then not shuffled.
+    present_groups: Lookup | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, by: Sequence[str] = ("topic",), folds: int | None = None) -> Parts:
@@ -72,8 +74,15 @@ class Parts:
         key = [*by, *PART_COLUMNS]
         return cls(placed.drop("n_parts"), tuple(by), key, folds, tasks, split_groups)
 
+    def with_present_groups(self) -> Parts:
+        """For rows, such as one batch of a stream, that may touch only a few of all models."""
+        groups = self.rows.select(*self.by).distinct()
+        return replace(self, present_groups=Lookup(groups, self.by))
+
     def copy_to_parts(self, table: DataFrame) -> DataFrame:
         """Repeat each group's rows of `table`, a model of bounded size, for each of its parts."""
+        if self.present_groups:
+            table = self.present_groups.join(table, "left_semi")
         if self.split_groups is None:
             return _as_whole(table)
         whole = self.split_groups.join(table, "left_anti")

@@ -130,4 +130,5 @@ def held_out_by_model(data: TrainingSet, classifiers: Sequence[Classifier]) -> D
 
 def classify(model: Model, messages: DataFrame) -> DataFrame:
     """Clean distinct raw messages and predict each with its group's model. Nothing is refitted."""
-    return model.predict(Parts.of(to_documents(messages, model.features.blocks), model.by))
+    documents = Parts.of(to_documents(messages, model.features.blocks), model.by)
+    return model.predict(documents.with_present_groups())
