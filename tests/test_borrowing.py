@@ -93,6 +93,11 @@ def test_cohorts_tiles_and_floors_change_no_result(spark, sample_dir, small_tile
     assert assert_matches_sql(plan(spark, sample_dir), sql, sample_dir) > 0
 
 
+def test_a_corpus_needs_no_broadcast_of_its_topics(spark, sample_dir, no_broadcasts, short_runs):
+    corpus = borrowing.binary_corpus(spark, sample_dir)
+    assert assert_matches_sql(corpus, borrowing_sql.BINARY_CORPUS, sample_dir) > 0
+
+
 def test_one_cohort_may_have_many_tiles(spark, sample_dir, monkeypatch):
     monkeypatch.setattr(similarity, "TILE_ROWS", 16)
     picks = borrowing.select_similar(spark, sample_dir)

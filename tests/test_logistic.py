@@ -106,6 +106,14 @@ def test_each_fold_is_trained_on_the_others(spark, sample_dir, monkeypatch, part
         assert best - 1e-6 <= reported <= best + ALLOWED_EXCESS_LOSS
 
 
+def test_a_split_topic_with_one_label_gets_no_coefficients(spark, small_parts):
+    columns = ["id", "'t' AS topic", "0 AS label", "if(id % 2 = 0, 'a b', 'c') AS text"]
+    documents = spark.range(120).selectExpr(columns)
+    data = TrainingSet(documents, BINARY, Features(sets=("text",)), folds=None)
+    *coefficients, intercept = LogisticRegression().fit(data).first().parameters
+    assert coefficients == [0, 0, 0] and intercept < -5
+
+
 def test_five_points_are_refused(spark):
     documents = spark.createDataFrame([], "topic string, fold int, label int, text string")
     with pytest.raises(ValueError, match="two-point"):

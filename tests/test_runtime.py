@@ -1,7 +1,11 @@
+import threading
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
+from topicmood import runtime
 from topicmood.plans import borrowing, preparation
 from topicmood.runtime import concurrently, scratch_folder, shared_folder
 
@@ -30,6 +34,14 @@ def test_concurrent_steps_keep_their_order_and_their_errors(spark):
         concurrently(spark, spark.range(3).count, lambda: 1 / 0)
 
 
+def test_sizes_are_counted_again_if_their_observation_is_lost(spark, monkeypatch):
+    never = threading.Event()
+    monkeypatch.setattr(Observation, "get", property(lambda _: never.wait(5)))
+    monkeypatch.setattr(runtime, "OBSERVATION_SECONDS", 0.1)
+    _, sizes = runtime.measured_checkpoint(spark.range(7), n_rows=F.count("*"))
+    assert sizes == {"n_rows": 7}
+
+
 def test_scans_read_only_the_columns_and_rows_they_need(spark, sample_dir, capsys):
     borrowing.class_quotas(spark, sample_dir).explain("formatted")
     plan = capsys.readouterr().out

@@ -98,7 +98,10 @@ def test_quotas_count_the_rows_from_before_a_topic_was_kept(run, whole):
     assert_same_rows(small, [("small", 20, None)])
 
 
-def test_better_pool_rows_displace_earlier_picks(run, whole):
+@pytest.mark.parametrize("many_topics", [False, True])
+def test_better_pool_rows_displace_earlier_picks(run, whole, request, many_topics):
+    if many_topics:
+        request.getfixturevalue("small_tiles")
     search = PoolSearch(whole("ordinal_train"), ORDINAL, ORDINAL.pool_share)
     picks = run(partial(LivePicks, search=search), "ordinal_pool").read()
     assert_same_rows(picks, search.select(Pool(whole("ordinal_pool"), ORDINAL)))

@@ -54,7 +54,8 @@ def take_rows(rows: pa.Table, profiles_and_claims: pa.Table) -> pa.Table | None:
     categories = rows["categories"].combine_chunks().dictionary_encode()
     category_of_row = categories.indices.to_numpy().astype(np.intp)
 
-    picked, overlaps = [], []
+    picked = []
+    overlaps = []
     scores = _overlaps(categories.dictionary, profiles_and_claims, topics.dictionary)
     for score, n_picks in zip(scores, np.bincount(topics.indices, wanted).astype(int)):
         # Each category string is on a row at least, so the best `n_picks` of them are enough.
@@ -78,7 +79,8 @@ def _overlaps(categories: pa.Array, profiles: pa.Table, topics: pa.Array) -> Ite
     """Yield, topic by topic, the overlap of each distinct category string."""
     profiles = profiles.filter((pc.field("word") != "") & pc.field("topic").isin(topics))
     known = profiles["word"].combine_chunks().dictionary_encode()
-    known_word, n_known = known.indices.to_numpy(), len(known.dictionary)
+    known_word = known.indices.to_numpy()
+    n_known = len(known.dictionary)
     known_topic = pc.index_in(profiles["topic"], topics).to_numpy()
 
     word_lists = pc.split_pattern(categories, " ")

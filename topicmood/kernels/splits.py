@@ -39,6 +39,8 @@ class Histogram(NamedTuple):
 
 
 class Nodes(NamedTuple):
+    """Tree nodes, column by column. A leaf has `NO_FEATURE`."""
+
     node: np.ndarray
     n_rows: np.ndarray
     prediction: np.ndarray
@@ -61,7 +63,8 @@ def thresholds_of(root: Histogram) -> np.ndarray:
 
     Thresholds lie midway between neighbouring weights of a feature in a tree's training rows.
     """
-    weight, n_rows = root.cell_weight[root.cell], root.counts.sum(axis=1)
+    weight = root.cell_weight[root.cell]
+    n_rows = root.counts.sum(axis=1)
     node_firsts, node_no = runs(root.node)
     firsts, run = runs(root.node, root.feature)
     has_zero = np.add.reduceat(n_rows, firsts)[run] < n_rows[node_firsts][node_no]
@@ -77,7 +80,9 @@ def thresholds_of(root: Histogram) -> np.ndarray:
 
 def cuts_of(histogram: Histogram, thresholds: np.ndarray) -> Cuts:
     """Every split that the histogram allows, and whether it ties for its node's highest gain."""
-    node, cell, feature = histogram.node, histogram.cell, histogram.feature
+    node = histogram.node
+    cell = histogram.cell
+    feature = histogram.feature
     node_firsts, node_no = runs(node)
     has_lower = np.append(False, (feature[1:] == feature[:-1]) & (feature[1:] != NO_FEATURE))
     right = histogram.counts.astype(float)
@@ -101,16 +106,20 @@ def cuts_of(histogram: Histogram, thresholds: np.ndarray) -> Cuts:
 def next_level(histogram: Histogram, thresholds: np.ndarray, max_depth: int) -> Nodes:
     """The counted nodes with their splits, and those of their children that are already leaves."""
     cuts = cuts_of(histogram, thresholds)
-    node_firsts, tied = np.flatnonzero(histogram.cell == 0), np.flatnonzero(cuts.is_best)
+    node_firsts = np.flatnonzero(histogram.cell == 0)
+    tied = np.flatnonzero(cuts.is_best)
     best = tied[np.searchsorted(tied, node_firsts)]
-    node, total, right = histogram.node[best], cuts.right[node_firsts], cuts.right[best]
+    node = histogram.node[best]
+    total = cuts.right[node_firsts]
+    right = cuts.right[best]
     node_id = node % NODES_PER_TREE
     splits = (np.maximum.reduceat(cuts.gain, node_firsts) > GAIN_TIE) & (node_id < 2**max_depth)
 
     child = np.concatenate([(node + node_id + side)[splits] for side in (0, 1)])
     child_total = np.vstack([(total - right)[splits], right[splits]])
     is_leaf = (child % NODES_PER_TREE >= 2**max_depth) | ((child_total > 0).sum(axis=1) == 1)
-    total, blank = np.vstack([total, child_total[is_leaf]]), np.zeros(is_leaf.sum(), int)
+    total = np.vstack([total, child_total[is_leaf]])
+    blank = np.zeros(is_leaf.sum(), int)
     feature = np.where(splits, histogram.cell_feature[histogram.cell[best]], NO_FEATURE)
     return Nodes(
         node=np.append(node, child[is_leaf]),

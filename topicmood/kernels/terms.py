@@ -90,7 +90,9 @@ def _scores(
     n_rows = len(documents)
     fold = documents["fold"].to_numpy() - 1 if len(n_class) > 1 else np.zeros(n_rows, int)
 
-    evidence, weight, mass = {}, {}, {}
+    evidence = {}
+    weight = {}
+    mass = {}
     for block in _blocks(sets):
         terms = _in_block(model, block)
         idf = np.log((sizes["df"] + 1) / (terms["df"].to_numpy() + 1))

@@ -30,6 +30,8 @@ FEATURE_BUCKETS = 8
 
 
 class Settings(NamedTuple):
+    """`key` names the columns of a group, which has one tree for each held-out fold in `folds`."""
+
     key: Sequence[str]
     folds: Sequence[int]
     n_labels: int
@@ -38,7 +40,8 @@ class Settings(NamedTuple):
 
 def grow(vectors: pa.Table, settings: Settings) -> pa.Table:
     """All nodes of a topic that is small enough to be in one part."""
-    rows, levels = _Rows(vectors, settings.n_labels), []
+    rows = _Rows(vectors, settings.n_labels)
+    levels = []
     for walk in rows.walks(settings.folds):
         thresholds = None
         while len(walk.node):
@@ -53,11 +56,14 @@ def count_labels(vectors: pa.Table, grown: pa.Table, settings: Settings) -> pa.T
     """One part's pieces for the children that the nodes `grown` so far leave open."""
     if not len(vectors):
         return None
-    rows, nodes, pieces = _Rows(vectors, settings.n_labels), _read_nodes(grown), []
+    rows = _Rows(vectors, settings.n_labels)
+    nodes = _read_nodes(grown)
+    pieces = []
     for fold in settings.folds:
         for walk in rows.walks([fold], nodes):
             histogram = rows.histogram(walk)
-            is_total, bucket_of = histogram.cell == 0, histogram.feature % FEATURE_BUCKETS
+            is_total = histogram.cell == 0
+            bucket_of = histogram.feature % FEATURE_BUCKETS
             for bucket in range(FEATURE_BUCKETS):
                 piece = _pack(histogram.lines(is_total | (bucket_of == bucket)))
                 key = [*settings.key, "part_fold", "part"]
@@ -98,7 +104,8 @@ def route(vectors: pa.Table, trees: pa.Table, by_fold: bool, max_depth: int) ->
         unknown = pa.nulls(len(vectors))
         return with_columns(vectors, node_id=unknown, prediction=unknown, path_predictions=unknown)
     nodes = _read_nodes(trees.sort_by([("fold", "ascending"), ("node_id", "ascending")]))
-    weights, rows = _Weights(*entries(vectors)), np.arange(len(vectors))
+    weights = _Weights(*entries(vectors))
+    rows = np.arange(len(vectors))
     fold = vectors["fold"].to_numpy().astype(np.int64) if by_fold else np.zeros_like(rows)
 
     path = [np.searchsorted(nodes.node, fold * NODES_PER_TREE + 1)]
@@ -149,16 +156,20 @@ class _Rows:
         every_row = np.arange(len(vectors))
         firsts = np.searchsorted(row, every_row)
         row = np.insert(row, firsts, every_row)
-        feature, weight = np.insert(feature, firsts, NO_FEATURE), np.insert(weight, firsts, 0)
+        feature = np.insert(feature, firsts, NO_FEATURE)
+        weight = np.insert(weight, firsts, 0)
 
         cell, *self._cells = _number_cells(feature, weight)
         self._code = cell * n_labels + vectors["label"].to_numpy()[row]
-        self._first, self._length = firsts + every_row, np.bincount(row)
-        self._fold, self._n_labels = vectors["fold"].to_numpy(), n_labels
+        self._first = firsts + every_row
+        self._length = np.bincount(row)
+        self._fold = vectors["fold"].to_numpy()
+        self._n_labels = n_labels
 
     def walks(self, folds: Sequence[int], grown: Nodes | None = None) -> list[_Walk]:
         """The training rows of the folds' trees, in batches, led past the nodes already `grown`."""
-        step, walks = max(1, self._BATCH_ENTRIES // len(self._code)), []
+        step = max(1, self._BATCH_ENTRIES // len(self._code))
+        walks = []
         for first in range(0, len(folds), step):
             batch = np.array(folds[first : first + step])
             tree, row = np.nonzero(self._fold != batch[:, None])
@@ -168,7 +179,8 @@ class _Rows:
 
     def descend(self, walk: _Walk, nodes: Nodes) -> _Walk:
         """Follow the splits of `nodes` as far as they lead, and drop the rows that reach a leaf."""
-        (row, node), order = walk, np.argsort(nodes.node)
+        row, node = walk
+        order = np.argsort(nodes.node)
         while True:
             at = order.take(np.searchsorted(nodes.node[order], node), mode="clip")
             is_open = nodes.node[at] != node
@@ -178,7 +190,9 @@ class _Rows:
             node = np.where(moves, self._weights.child(row, nodes, at), node)
 
     def histogram(self, walk: _Walk) -> Histogram:
-        nodes, lengths = np.unique(walk.node), self._length[walk.row]
+        """Count the entries of the walking rows by node, cell and label, in one sort."""
+        nodes = np.unique(walk.node)
+        lengths = self._length[walk.row]
         n_cells = len(self._cells[0])
         code = self._code.take(ranges(self._first[walk.row], lengths))
         code += np.repeat(np.searchsorted(nodes, walk.node) * (n_cells * self._n_labels), lengths)

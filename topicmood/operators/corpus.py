@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicmood.operators.lookup import Lookup
+from topicmood.operators.lookup import Lookup, salted_join
 from topicmood.operators.messages import RAW_COLUMNS, labelled_rows, shift_labels
 from topicmood.operators.ordering import number_by_id
 from topicmood.operators.quotas import topic_quotas
@@ -15,7 +15,8 @@ from topicmood.operators.similarity import Pool, PoolSearch
 from topicmood.runtime import checkpoint, concurrently, tasks_for, union_all
 from topicmood.scales import FOLDS, MIN_TOPIC_ROWS, Scale
 
-OWN, BORROWED = "own", "borrowed"
+OWN = "own"
+BORROWED = "borrowed"
 
 # A corpus is a series of segments: the own rows, then the borrowed rows of each label in turn.
 _OWN_SEGMENT = -1
@@ -37,6 +38,8 @@ def build_corpus(
     Own rows come in `row_id` order, and borrowed rows by label and then rank. `position` numbers
     that order from 1 up to `n_rows`, and `fold` cuts it into contiguous folds. Labels are shifted
     to start at 0, and text and annotations stay raw. Without a `pool` nothing is borrowed.
+
+    Both inputs are scanned several times, for a few columns each; pass tables or checkpoints.
     """
     share = scale.pool_share if pool_share is None else pool_share
     return build_corpora(train, pool, scale, [share], folds, min_rows).drop("pool_share")
@@ -74,13 +77,15 @@ def build_corpora(
         lambda: PoolSearch(train, scale, max(pool_shares), min_rows) if borrows else None,
     )
     if borrows:
-        rows = union_all([rows, _borrowed_rows(search.select(offered), pool, scale)])
+        picks = shift_labels(search.select(offered), scale)
+        rows = union_all([rows, _borrowed_rows(picks, pool, few_topics=segments.is_small)])
     return _place(rows, segments).withColumn("fold", contiguous_fold("position", "n_rows", folds))
 
 
 def contiguous_fold(position: str, n_rows: str, folds: int) -> Column:
     """The fold, from 1, of a position from 1. The first `n_rows mod folds` have one row more."""
-    small, n_large = f"({n_rows} div {folds})", f"({n_rows} % {folds})"
+    small = f"({n_rows} div {folds})"
+    n_large = f"({n_rows} % {folds})"
     return F.expr(
         f"""int(1 + CASE WHEN {position} <= {n_large} * ({small} + 1)
                          THEN ({position} - 1) div ({small} + 1)
@@ -121,12 +126,15 @@ def _own_rows(train: DataFrame, scale: Scale) -> DataFrame:
     )
 
 
-def _borrowed_rows(picks: DataFrame, pool: DataFrame, scale: Scale) -> DataFrame:
+def _borrowed_rows(picks: DataFrame, pool: DataFrame, few_topics: bool) -> DataFrame:
     messages = pool.selectExpr("row_id", "topic AS source_topic", *RAW_COLUMNS)
-    ranked = shift_labels(picks, scale).selectExpr(
+    ranked = picks.selectExpr(
         "topic", "row_id", "label", "pick_no AS row_no", f"'{BORROWED}' origin", "label AS segment"
     )
-    return ranked.join(messages, "row_id")
+    if few_topics:
+        return ranked.join(messages, "row_id")
+    # A richly annotated row may be picked by every topic, which makes its id a hot key.
+    return salted_join(checkpoint(ranked), messages, ["row_id"])
 
 
 def _segment_sizes(

@@ -33,7 +33,8 @@ def frequent_terms(tokens: DataFrame, by: Sequence[str], min_share: float) -> Da
     A frequent-items sketch of k counters is off by at most 3.5 / k of the tokens. It is sized so
     that `approx_total` is within a quarter of `min_share`.
     """
-    counters, reported = ceil(16 / min_share), ceil(2 / min_share)
+    counters = ceil(16 / min_share)
+    reported = ceil(2 / min_share)
     sketched = tokens.groupBy(*by).agg(
         F.count("*").alias("n_tokens"),
         F.expr(f"approx_top_k(term, {reported}, {counters}) AS top"),

@@ -17,11 +17,12 @@ from pyspark.sql.types import ArrayType
 from topicmood.functions.text import is_stop_word, pieces
 from topicmood.kernels import terms as term_kernels
 from topicmood.kernels.terms import DOCUMENT_BLOCK
+from topicmood.operators.grouped import extended
 from topicmood.operators.lookup import Lookup
 from topicmood.operators.messages import BLOCKS
 from topicmood.operators.ordering import number_rows
 from topicmood.operators.parts import PART_COLUMNS, Parts
-from topicmood.runtime import checkpoint, extended, measured_checkpoint, union_all
+from topicmood.runtime import checkpoint, measured_checkpoint, union_all
 
 # The blocks that make up each feature set. A word in two blocks of a set is two features.
 FEATURE_SETS = {

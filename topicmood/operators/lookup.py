@@ -27,27 +27,41 @@ class Lookup:
         self.table, self.measures = measured_checkpoint(
             table, n_rows=F.count("*"), n_bytes=F.sum(_row_bytes(table.schema)), **measures
         )
-        self.n_rows, self.n_bytes = self.measures["n_rows"], self.measures["n_bytes"]
+        self.n_rows = self.measures["n_rows"]
+        self.n_bytes = self.measures["n_bytes"]
+
+    @property
+    def is_small(self) -> bool:
+        return self.n_bytes <= BROADCAST_BYTES
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """`rows.join(table)`: a broadcast if the table is small, otherwise a salted shuffle."""
-        if self.n_bytes <= BROADCAST_BYTES:
+        if self.is_small:
             return rows.join(F.broadcast(self.table), self.on, how)
-        hot = F.broadcast(self._hot_keys(rows))
-        salts = F.coalesce("_salts", F.lit(1))
-        salted = rows.join(hot, self.on, "left").select(
-            *rows.columns, F.pmod(F.xxhash64(*rows.columns), salts).alias("_salt")
-        )
-        copies = self.table.join(hot, self.on, "left").select(
-            *self.table.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
-        )
-        return salted.join(copies.hint("merge"), [*self.on, "_salt"], how).drop("_salt")
+        return salted_join(rows, self.table, self.on, how)
+
+
+def salted_join(rows: DataFrame, table: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+    """A shuffle join that spreads each hot key of `rows` over as many tasks as its size calls for.
+
+    Only the hot keys' rows of `table` are copied. `how` is inner or one of the left joins.
+    """
+    hot = F.broadcast(_hot_keys(rows, on))
+    salts = F.coalesce("_salts", F.lit(1))
+    salted = rows.join(hot, on, "left").select(
+        *rows.columns, F.pmod(F.xxhash64(*rows.columns), salts).alias("_salt")
+    )
+    copies = table.join(hot, on, "left").select(
+        *table.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
+    )
+    return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+
 
-    def _hot_keys(self, rows: DataFrame) -> DataFrame:
-        salts = F.ceil(F.count("*") / (HOT_KEY_SAMPLE * ROWS_PER_SALT))
-        counted = rows.select(self.on).sample(HOT_KEY_SAMPLE, seed=0).groupBy(self.on)
-        hot = counted.agg(salts.alias("_salts")).where("_salts > 1")
-        return checkpoint(hot.orderBy(F.desc("_salts")).limit(MAX_HOT_KEYS))
+def _hot_keys(rows: DataFrame, on: list[str]) -> DataFrame:
+    salts = F.ceil(F.count("*") / (HOT_KEY_SAMPLE * ROWS_PER_SALT))
+    sampled = rows.select(on).sample(HOT_KEY_SAMPLE, seed=0)
+    hot = sampled.groupBy(on).agg(salts.alias("_salts")).where("_salts > 1")
+    return checkpoint(hot.orderBy(F.desc("_salts")).limit(MAX_HOT_KEYS))
 
 
 def _row_bytes(schema: StructType) -> Column:

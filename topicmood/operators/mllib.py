@@ -41,7 +41,8 @@ class MLlibClassifier:
         """The `feature_set` of all rows is 'custom'."""
         if data.by != ("topic",) or not data.folds:
             raise ValueError("MLlib estimators are cross-validated per topic and need folds")
-        spark, columns = data.documents.sparkSession, row_columns(data.documents)
+        spark = data.documents.sparkSession
+        columns = row_columns(data.documents)
         folder = scratch_folder(spark, "mllib")
         store = TopicStore(spark, f"{folder}/documents").replace(data.documents)
         predicted = data.documents.select(*columns, F.lit(0).alias("prediction")).limit(0)
@@ -61,7 +62,8 @@ class MLlibClassifier:
         return stored.withColumn("feature_set", F.lit("custom"))
 
     def _predict_fold(self, rows: DataFrame, fold: int) -> DataFrame:
-        train, test = rows.where(F.col("fold") != fold), rows.where(F.col("fold") == fold)
+        train = rows.where(F.col("fold") != fold)
+        test = rows.where(F.col("fold") == fold)
         (labels,) = train.agg(F.sort_array(F.collect_set("label"))).first()
         if len(labels) == 1:
             return test.withColumn("prediction", F.lit(labels[0]))

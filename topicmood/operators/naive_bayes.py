@@ -23,10 +23,10 @@ from topicmood.operators.features import (
     select_terms,
     with_idf,
 )
+from topicmood.operators.grouped import extended
 from topicmood.operators.label_counts import counts_without, label_counts, sql_array, with_cell
 from topicmood.operators.parts import Parts
 from topicmood.operators.training import TrainingSet
-from topicmood.runtime import extended
 from topicmood.scales import Scale
 
 # Scores this close to the highest tie with it, and the lowest of the tied labels wins.
@@ -64,7 +64,8 @@ class NaiveBayes:
 
     def fit_on_other_folds(self, data: TrainingSet, folds: int) -> NaiveBayesModel:
         """For data grouped by `fold`: models whose vocabulary and idf leave that fold out too."""
-        by, size = [name for name in data.by if name != "fold"], data.scale.size
+        by = [name for name in data.by if name != "fold"]
+        size = data.scale.size
         dfs = sql_array([f"count_if(tf > 0 AND fold != {fold + 1})" for fold in range(folds)])
         found = occurrences(with_cell(data.documents, data.scale, folds), data.features)
         whole = count_terms(found, by, label_counts(data.scale, folds), dfs.alias("dfs"))
@@ -98,7 +99,8 @@ class NaiveBayesModel:
         `scores` has the log score of each label, `score` the highest and `prediction` its label.
         All three are null for a group without a model.
         """
-        size, needed = self.scale.size, [*self.by, "block", "term", "df", "counts"]
+        size = self.scale.size
+        needed = [*self.by, "block", "term", "df", "counts"]
         terms = documents.copy_to_parts(self.terms.select(needed))
         if self.folds:
             one_model = counts_without("part_fold", size, self.folds)
@@ -121,13 +123,16 @@ class NaiveBayesModel:
         """`terms`, one row per model, with `idf` and per label `log_prior` and `log_theta`."""
         if len(self.features.sets) != 1:
             raise ValueError("parameters can be listed for one feature set at a time")
-        labels, terms, key = range(self.scale.size), with_idf(self.terms, self.by), list(self.by)
+        labels = range(self.scale.size)
+        terms = with_idf(self.terms, self.by)
+        key = list(self.by)
         if self.folds:
             terms = terms.withColumn("fold", F.expr(f"explode(sequence(1, {self.folds}))"))
             terms = terms.withColumn("counts", counts_without("fold", len(labels), self.folds))
             key.append("fold")
 
-        model, a = f"OVER (PARTITION BY {', '.join(key)})", f"{float(self.smoothing)}D"
+        model = f"OVER (PARTITION BY {', '.join(key)})"
+        a = f"{float(self.smoothing)}D"
         masses = [f"if({IS_DOCUMENT_COUNT}, NULL, counts[{c}] * idf + {a})" for c in labels]
         sizes = [f"max(if({IS_DOCUMENT_COUNT}, counts[{c}], NULL)) {model}" for c in labels]
         smoothed = [f"if(n_class[{c}] > 0, n_class[{c}] + {a}, 0)" for c in labels]

@@ -38,7 +38,8 @@ def running_sums(
         return rows.withColumns(_sums(values, _so_far(by or [F.lit(0)], order)))
 
     runs = with_sequence(rows, [*by, *order], "_sequence").withColumn("_run", _run_of("_sequence"))
-    runs, run_key = checkpoint(runs), [*by, "_run"]
+    runs = checkpoint(runs)
+    run_key = [*by, "_run"]
     local = runs.withColumns(_sums(values, _so_far(run_key, ["_sequence"])))
     return local.join(_sums_before_runs(runs, by, values), run_key).select(
         *rows.columns, *[(F.col(name) + F.col(f"_before_{name}")).alias(name) for name in values]
@@ -58,7 +59,8 @@ def number_by_id(rows: DataFrame, by: Sequence[str], id_column: str, name: str)
     The id itself says which run a row is in. So unlike `number_rows` this stores no rows: it scans
     the keys once to count the runs, and shuffles the rest once.
     """
-    runs, run_key = rows.withColumn("_span", _run_of(id_column)), [*by, "_span"]
+    runs = rows.withColumn("_span", _run_of(id_column))
+    run_key = [*by, "_span"]
     sizes = runs.groupBy(run_key).agg(F.count("*").alias("_size"))
     starts = running_sums(sizes, by, ["_span"], _end=F.col("_size")).select(
         *run_key, (F.col("_end") - F.col("_size")).alias("_start")

@@ -12,16 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from topicmood.operators.grouped import Kernel, apply_cogrouped, apply_grouped, extended
 from topicmood.operators.lookup import Lookup
-from topicmood.runtime import (
-    Kernel,
-    apply_cogrouped,
-    apply_grouped,
-    extended,
-    measured_checkpoint,
-    tasks_for,
-    union_all,
-)
+from topicmood.runtime import measured_checkpoint, tasks_for, union_all
 
 # About the most rows that a task holds in memory at a time.
 PART_ROWS = 2**15
@@ -57,7 +50,8 @@ class Parts:
         rows, size = measured_checkpoint(
             rows, largest=bound, n_rows=F.count("*"), n_strays=F.count_if(has_no_group)
         )
-        rows, split_groups = rows.drop("n_rows"), None
+        rows = rows.drop("n_rows")
+        split_groups = None
         if size["largest"] > PART_ROWS:
             split_groups = _split_groups(rows.where(~has_no_group), by, folds)
         tasks = tasks_for(rows.sparkSession, size["n_rows"])
@@ -65,9 +59,11 @@ class Parts:
             return cls(_as_whole(rows), tuple(by), list(by), folds, tasks, None)
 
         # Rows with a null key have no model, but there may be too many of them for one part.
-        sized, n_parts = rows, F.when(has_no_group, size["n_strays"] // PART_ROWS + 1)
+        sized = rows
+        n_parts = F.when(has_no_group, size["n_strays"] // PART_ROWS + 1)
         if split_groups:
-            sized, n_parts = split_groups.join(rows, "left"), n_parts.otherwise(F.col("n_parts"))
+            sized = split_groups.join(rows, "left")
+            n_parts = n_parts.otherwise(F.col("n_parts"))
         part = F.pmod(F.xxhash64(*rows.columns), n_parts).cast("int") + 1
         fold = F.when(n_parts.isNotNull(), F.col("fold") if folds else 0)
         placed = sized.withColumns({"part_fold": F.zeroifnull(fold), "part": F.zeroifnull(part)})
@@ -107,7 +103,8 @@ class Parts:
 
         `add` takes some rows and the names of their `key` columns, and returns one row.
         """
-        folds, key = self.folds or 1, [*on, "part"]
+        folds = self.folds or 1
+        key = [*on, "part"]
         n_left = self.split_groups.measures["most_parts"] * folds
         part_no = F.expr(f"(part - 1) * {folds} + part_fold % {folds}")
         partials = partials.withColumn("part", part_no).drop("part_fold")

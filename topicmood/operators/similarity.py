@@ -16,6 +16,7 @@ A search so small that it makes one cohort and one tile per label goes straight
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -24,15 +25,14 @@ from pyspark.sql import functions as F
 
 from topicmood.functions.text import clean_categories, words
 from topicmood.kernels import overlap
+from topicmood.operators.grouped import apply_cogrouped, extended
 from topicmood.operators.lookup import Lookup
 from topicmood.operators.messages import on_scale, usable
 from topicmood.operators.ordering import number_rows, with_sequence
 from topicmood.operators.quotas import topic_quotas
 from topicmood.runtime import (
-    apply_cogrouped,
     checkpoint,
     concurrently,
-    extended,
     measured_checkpoint,
     spread,
     tasks_for,
@@ -113,22 +113,41 @@ class PoolSearch:
         """
         if not 0 < quality <= 1:
             raise ValueError(f"quality must be above 0 and at most 1, not {quality}")
+        return self._select(pool, partial(self._floors, quality=quality))
+
+    def improve(self, picks: DataFrame, pool: Pool) -> DataFrame:
+        """Let more pool rows compete with earlier `picks`. Returns the searches that may change.
+
+        The weakest pick of a full quota is a ready floor, so there is no trial.
+        """
+        held = picks.groupBy(_SEARCH).agg(
+            F.count("*").alias("n_picks"), F.min("overlap").alias("weakest")
+        )
+        floors = self.quotas.join(held, _SEARCH, "left").selectExpr(
+            *_SEARCH, "if(n_picks = quota, weakest, 0) AS floor"
+        )
+        bars = Lookup(floors, _SEARCH)
+        rivals = bars.join(self._select(pool, lambda _: bars.table)).where("overlap >= floor")
+        rivals = checkpoint(rivals.select(picks.columns))
+
+        contested = Lookup(rivals.select(_SEARCH).distinct(), _SEARCH).join(picks)
+        order = [F.desc("overlap"), "row_id"]
+        ranked = number_rows(union_all([contested, rivals]), _SEARCH, order, "place")
+        kept = self._quotas.join(ranked).where("place <= quota")
+        return kept.withColumn("pick_no", F.col("place")).select(picks.columns)
+
+    def _select(self, pool: Pool, floors_among: Callable[[DataFrame], DataFrame]) -> DataFrame:
         if self._fits_one_tile(pool):
             claims = self.quotas.selectExpr(*_SEARCH, "quota AS n_wanted", "0L AS n_before")
             return self._single_tiles(pool).take(claims)
-        candidates, floors = _cleaned(spread(pool.rows)), None
-        if not self._is_one_cohort:
+        candidates = _cleaned(spread(pool.rows))
+        if self._is_one_cohort:
+            tiles = self._tiles(candidates, None)
+        else:
             candidates = checkpoint(candidates)
-            floors = self._floors(candidates, quality)
-        tiles = self._tiles(candidates, floors)
+            tiles = self._tiles(candidates, floors_among(candidates))
         return tiles.take(self._claims(tiles.levels()))
 
-    def best_of(self, picks: DataFrame) -> DataFrame:
-        """Merge the picks from separate pools into the picks from all those pools together."""
-        ranked = number_rows(picks, _SEARCH, [F.desc("overlap"), "row_id"], "place")
-        within = self._quotas.join(ranked).where("place <= quota")
-        return within.withColumn("pick_no", F.col("place")).select(picks.columns)
-
     def _fits_one_tile(self, pool: Pool) -> bool:
         return self._is_small and max(pool.supply.values()) <= TILE_ROWS
 
@@ -219,11 +238,13 @@ class _Tiles:
     tasks: int
 
     def levels(self) -> DataFrame:
+        """Per tile, topic and `overlap`, the number of rows."""
         schema = extended(self.rows, self.key, "topic string, overlap int, n_candidates bigint")
         kernel = partial(overlap.count_levels, key=self.key)
         return apply_cogrouped(self.rows, self.profiles, self.key, kernel, schema, self.tasks)
 
     def take(self, claims: DataFrame) -> DataFrame:
+        """The picks that fill the claims."""
         claims = claims.select(*self.key, "topic", "n_wanted", "n_before")
         orders = union_all([self.profiles, claims])
         return apply_cogrouped(self.rows, orders, self.key, overlap.take_rows, _PICKS, self.tasks)

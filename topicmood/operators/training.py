@@ -44,7 +44,10 @@ class TrainingSet:
         by: Sequence[str] = ("topic",),
         folds: int | None = FOLDS,
     ) -> None:
-        self.scale, self.features, self.by, self.folds = scale, features, tuple(by), folds
+        self.scale = scale
+        self.features = features
+        self.by = tuple(by)
+        self.folds = folds
         self.parts = Parts.of(documents, by, folds)
 
     @classmethod
@@ -85,6 +88,7 @@ class TrainingSet:
 
     @cached_property
     def vectors(self) -> DataFrame:
+        """One sparse TF-IDF vector per document and feature set."""
         return checkpoint(vectorize(self.parts, self.vocabulary, self.features))
 
     def labelled_vectors(self) -> DataFrame:

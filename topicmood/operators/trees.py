@@ -17,17 +17,10 @@ from topicmood.kernels import trees as kernels
 from topicmood.kernels.splits import NO_FEATURE
 from topicmood.kernels.trees import Settings
 from topicmood.operators.features import Features, feature_names, row_columns, vectorize
+from topicmood.operators.grouped import apply_cogrouped, apply_grouped, extended
 from topicmood.operators.parts import PART_COLUMNS, Parts, held_in_place
 from topicmood.operators.training import TrainingSet
-from topicmood.runtime import (
-    apply_cogrouped,
-    apply_grouped,
-    checkpoint,
-    concurrently,
-    extended,
-    stash,
-    union_all,
-)
+from topicmood.runtime import checkpoint, concurrently, stash, union_all
 
 # Node ids double with each level and have to fit an integer.
 MAX_DEPTH = 30
@@ -111,11 +104,15 @@ class TreeModel:
 
 def _grow_by_level(vectors: DataFrame, parts: Parts, settings: Settings) -> DataFrame:
     key = list(settings.key)
-    part, tree, bucket = [*key, *PART_COLUMNS], [*key, "fold"], [*key, "fold", "bucket"]
-    node_schema, piece_schema = extended(vectors, key, _NODE), extended(vectors, key, _PIECE)
+    part = [*key, *PART_COLUMNS]
+    tree = [*key, "fold"]
+    bucket = [*key, "fold", "bucket"]
+    node_schema = extended(vectors, key, _NODE)
+    piece_schema = extended(vectors, key, _PIECE)
     count = partial(kernels.count_labels, settings=settings)
 
-    levels, root = [vectors.sparkSession.createDataFrame([], node_schema).limit(0)], None
+    levels = [vectors.sparkSession.createDataFrame([], node_schema).limit(0)]
+    root = None
     with held_in_place(vectors, part, parts.tasks) as held:
         for depth in range(max(settings.max_depth, 1)):
             grown = parts.copy_to_split_parts(union_all(levels))

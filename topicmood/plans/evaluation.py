@@ -78,7 +78,8 @@ def custom_model_cross_validation(
     nulls for the metrics of the other scale.
     """
     stages = _words_and_pairs() if stages is None else stages
-    classifier, features = classifier or NaiveBayes(), read_features(spark, data_dir, "text")
+    classifier = classifier or NaiveBayes()
+    features = read_features(spark, data_dir, "text")
 
     def validate(scale: Scale, documents: DataFrame) -> DataFrame:
         predictions = held_out_by_model(TrainingSet(documents, scale, features), [classifier])
@@ -133,7 +134,8 @@ def per_fold_features_cross_validation(spark: SparkSession, data_dir: str) -> Da
 
 def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on each topic's own two-point rows, and test on the pool rows of that same topic."""
-    train, features = read_train(spark, data_dir, BINARY), read_features(spark, data_dir)
+    train = read_train(spark, data_dir, BINARY)
+    features = read_features(spark, data_dir)
     model = NaiveBayes().fit(TrainingSet.of_own_rows(train, BINARY, features))
     tests = spread(labelled_rows(read_pool(spark, data_dir, BINARY), BINARY))
     predictions = classify(model, tests).where("prediction IS NOT NULL")

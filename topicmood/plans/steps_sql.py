@@ -6,7 +6,8 @@ Spark jobs that are tested against them.
 
 from __future__ import annotations
 
-BINARY_LABELS, ORDINAL_LABELS = "(0, 1)", "(-2, -1, 0, 1, 2)"
+BINARY_LABELS = "(0, 1)"
+ORDINAL_LABELS = "(-2, -1, 0, 1, 2)"
 ALL_SETS = ("text", "text_cat", "text_con", "both")
 BINARY_MEANS = """avg(accuracy) AS accuracy, avg(f1_positive) AS f1_positive,
     avg(mean_precision) AS mean_precision, avg(macro_recall) AS macro_recall"""
@@ -20,6 +21,7 @@ def query(*steps: str) -> str:
 
 
 def cleaned(text: str) -> str:
+    """Blanks mentions, non-letters and links, then joins the words and lower-cases them."""
     noise = r"@[A-Za-z]+|[^A-Za-z \t]|\w+://[^ \t\n\v\f\r]+"
     blanked = f"regexp_replace(coalesce({text}, ''), '{noise}', ' ', 'g')"
     return rf"lower(trim(regexp_replace({blanked}, '[ \t]+', ' ', 'g')))"
@@ -31,6 +33,7 @@ def lowered(text: str) -> str:
 
 
 def enriched(table: str) -> str:
+    """A message table with its text and annotations cleaned, and `text_cat` and `text_con`."""
     paths = f"replace(replace(replace({lowered('categories')}, '/', ' '), ';', ''), ',', '')"
     phrases = f"replace({lowered('concepts')}, ';', ' ')"
     return f"""(
@@ -40,6 +43,7 @@ def enriched(table: str) -> str:
 
 
 def pieces(documents: str) -> str:
+    """One row per document and `block`, with its list of `pieces`."""
     return f"""(
     SELECT * EXCLUDE (string), if(string = ' ', [], string_split(rtrim(string), ' ')) AS pieces
     FROM (SELECT *, unnest(['text', 'text_cat', 'text_con']) AS block,
@@ -47,6 +51,7 @@ def pieces(documents: str) -> str:
 
 
 def tokens(documents: str) -> str:
+    """One row per document, `block` and occurrence of a `term` that is no stop word."""
     return f"""(
     SELECT * FROM (SELECT * EXCLUDE (pieces), unnest(pieces) AS term FROM {pieces(documents)})
     WHERE term NOT IN ({STOP_WORDS}))"""
@@ -123,7 +128,8 @@ corpus AS (
 
 BINARY = ("binary_train", "binary_pool", BINARY_LABELS)
 ORDINAL = ("ordinal_train", "ordinal_pool", ORDINAL_LABELS)
-BINARY_CORPUS, ORDINAL_CORPUS = corpus(*BINARY, 0.4), corpus(*ORDINAL, 0.3)
+BINARY_CORPUS = corpus(*BINARY, 0.4)
+ORDINAL_CORPUS = corpus(*ORDINAL, 0.3)
 
 
 def weighted(documents: str) -> str:
@@ -218,7 +224,8 @@ bayes_predictions AS (
 
 def trees(max_depth: int = 5) -> str:
     """Defines `nodes`, by unrolling the levels."""
-    tree, node = "feature_set, topic, fold", "feature_set, topic, fold, node_id"
+    tree = "feature_set, topic, fold"
+    node = "feature_set, topic, fold, node_id"
 
     def gini(counts: str) -> str:
         return f"(1 - list_sum([pow(n / list_sum({counts}), 2) FOR n IN {counts}]))"
@@ -275,7 +282,8 @@ rows_{depth + 1} AS (
 def tree_predictions(max_depth: int = 5) -> str:
     """Defines `tree_paths`, each test row's node by `depth`, and `tree_predictions`."""
     at_root = "SELECT feature_set, topic, fold, position, 1 AS node_id FROM tests, sets"
-    steps, depths = [f"\npath_0 AS ({at_root})"], range(max_depth + 1)
+    steps = [f"\npath_0 AS ({at_root})"]
+    depths = range(max_depth + 1)
     for depth in range(max_depth):
         steps.append(f"""
 path_{depth + 1} AS (

@@ -36,10 +36,12 @@ def pool_share_sweep(
 
     The corpora differ between shares, so `own_accuracy` also judges each on the own rows alone.
     """
-    train, pool = read_train(spark, data_dir, BINARY), read_pool(spark, data_dir, BINARY)
+    train = read_train(spark, data_dir, BINARY)
+    pool = read_pool(spark, data_dir, BINARY)
     corpora = build_corpora(train, pool, BINARY, [percent / 100 for percent in percents])
     corpora = corpora.withColumn("share_percent", F.expr("int(rint(pool_share * 100))"))
-    features, share = read_features(spark, data_dir, "text_cat"), ["share_percent"]
+    features = read_features(spark, data_dir, "text_cat")
+    share = ["share_percent"]
     documents = corpus_documents(corpora, features, *share)
     data = TrainingSet(documents, BINARY, features, by=[*share, "topic"])
     predictions = checkpoint(
@@ -64,7 +66,8 @@ def nb_grid_search(
     smoothings: Sequence[float] = (0.25, 0.5, 1.0, 2.0),
 ) -> DataFrame:
     """Two-point scores on text for each `min_df` and `smoothing`; the most accurate is `best`."""
-    data, setting = read_training_set(spark, data_dir, BINARY, "text"), ["min_df", "smoothing"]
+    data = read_training_set(spark, data_dir, BINARY, "text")
+    setting = ["min_df", "smoothing"]
     counts = count_by_label(data.documents, BINARY, data.features, folds=data.folds)
     counts = checkpoint(counts.where(f"df >= {min(min_dfs)} OR {IS_DOCUMENT_COUNT}"))
 
@@ -87,7 +90,8 @@ def tree_depth_sweep(spark: SparkSession, data_dir: str, deepest: int = 8) -> Da
 
     Splits don't depend on the limit, so the deepest trees are grown once and cut off at each depth.
     """
-    data, depth = read_training_set(spark, data_dir, ORDINAL, "text"), ["max_depth"]
+    data = read_training_set(spark, data_dir, ORDINAL, "text")
+    depth = ["max_depth"]
     trees = DecisionTree(deepest).fit(data)
     predictions = trees.predict(data.parts, data.vectors).selectExpr(
         "topic", "fold", "label", "posexplode(path_predictions) AS (max_depth, prediction)"

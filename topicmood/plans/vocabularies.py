@@ -54,7 +54,8 @@ def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each five-point corpus its vocabularies cover, and the rows they miss."""
-    data, key = read_training_set(spark, data_dir, ORDINAL, *BLOCKS, folds=None), ["topic", "block"]
+    data = read_training_set(spark, data_dir, ORDINAL, *BLOCKS, folds=None)
+    key = ["topic", "block"]
     vectors = vectorize(data.parts, data.vocabulary, data.features)
     rows = vectors.groupBy("topic", F.col("feature_set").alias("block")).agg(
         F.count("*").alias("n_rows"), F.count_if(F.size("indices") == 0).alias("n_rows_uncovered")

@@ -30,6 +30,7 @@ class Scale:
 
     @property
     def shift(self) -> int:
+        """What an input label is raised by."""
         return -self.labels[0]
 
     def holds(self, label: str = "label") -> Column:

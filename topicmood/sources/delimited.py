@@ -18,7 +18,11 @@ from topicmood.operators.messages import has_finite_label, is_polar
 from topicmood.operators.ordering import number_by_id
 
 # What can become of a record.
-EMPTY, HEADER, REJECTED, FILTERED, LOADED = "empty", "header", "rejected", "filtered", "loaded"
+EMPTY = "empty"
+HEADER = "header"
+REJECTED = "rejected"
+FILTERED = "filtered"
+LOADED = "loaded"
 
 # The names that headers give the columns.
 HEADER_NAMES = {
@@ -64,7 +68,8 @@ def parse_records(records: DataFrame, layout: Layout) -> DataFrame:
         {name: value_of(F.get("fields", f"{name}_at")) for name in layout.columns}
     )
 
-    reason, numbers = F.when(F.size("fields") > F.col("n_fields"), "too many fields"), {}
+    reason = F.when(F.size("fields") > F.col("n_fields"), "too many fields")
+    numbers = {}
     for name, sql_type in layout.columns.items():
         if sql_type != "string":
             numbers[name] = parse_number(F.col(name), sql_type)

@@ -28,6 +28,7 @@ class ModelStore:
         self.table = StoredTable(spark, path, key=["topic"], partition_by=["kind"])
 
     def save_naive_bayes(self, model: NaiveBayesModel, batch: int | None = None) -> ModelStore:
+        """Store the counts, idf and parameters. A stream passes its `batch` number."""
         settings = {"scale": asdict(model.scale), "smoothing": model.smoothing}
         topics = model.terms.where(IS_DOCUMENT_COUNT)
         return self._save(model, settings, topics, {"terms": model.with_parameters()}, batch)
@@ -40,13 +41,15 @@ class ModelStore:
         return NaiveBayesModel(terms, scale, _features(settings), settings["smoothing"])
 
     def save_trees(self, model: TreeModel) -> ModelStore:
+        """Store the nodes, and the vocabularies that their feature indices refer to."""
         tables = {"nodes": model.nodes, "vocabulary": model.vocabulary}
         topics = model.nodes.where("node_id = 1")
         return self._save(model, {"max_depth": model.max_depth}, topics, tables, None)
 
     def load_trees(self) -> TreeModel:
         settings = self._settings()
-        nodes, vocabulary = self._rows("nodes").drop("block", "term"), self._rows("vocabulary")
+        nodes = self._rows("nodes").drop("block", "term")
+        vocabulary = self._rows("vocabulary")
         return TreeModel(nodes, vocabulary, _features(settings), settings["max_depth"])
 
     def stop_words(self) -> DataFrame:

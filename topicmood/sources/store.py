@@ -24,7 +24,8 @@ from topicmood.sources.files import Folder
 MAX_VERSIONS = 16
 
 _VERSION_NAME = re.compile(r"(?P<number>\d{8})-(?P<kind>full|changes)(-batch(?P<batch>\d+))?-\w{8}")
-_LAYOUT, _COMMITTED = "_layout.json", "_COMMITTED"
+_LAYOUT = "_layout.json"
+_COMMITTED = "_COMMITTED"
 
 
 class _Version(NamedTuple):
@@ -44,7 +45,9 @@ class StoredTable:
         key: Sequence[str] = (),
         partition_by: Sequence[str] = (),
     ) -> None:
-        self.spark, self.path, self.key = spark, path.rstrip("/"), list(key)
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.key = list(key)
         self._partition_by = list(partition_by)
         self._folder = Folder(spark, self.path)
 

@@ -32,7 +32,8 @@ class StreamingJob(ABC):
     """
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
-        self.spark, self.output_dir = spark, output_dir
+        self.spark = spark
+        self.output_dir = output_dir
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop, or keep looking at an interval such as '1 minute'."""

@@ -14,7 +14,7 @@ from topicmood.operators.naive_bayes import NaiveBayes, NaiveBayesModel, term_pa
 from topicmood.operators.quotas import class_counts, quotas_of
 from topicmood.operators.similarity import Pool, PoolSearch
 from topicmood.operators.training import classify
-from topicmood.runtime import checkpoint, spread, union_all
+from topicmood.runtime import checkpoint, spread
 from topicmood.scales import MIN_TOPIC_ROWS, Scale
 from topicmood.sources.model_store import ModelStore
 from topicmood.streaming.base import TableUpdateJob, add_to_stored, with_stored
@@ -25,7 +25,8 @@ class LiveQuotas(TableUpdateJob):
 
     def __init__(self, spark: SparkSession, output_dir: str, scale: Scale) -> None:
         super().__init__(spark, output_dir)
-        self.table, self._scale = self._table("quotas", "topic"), scale
+        self.table = self._table("quotas", "topic")
+        self._scale = scale
 
     def _changes(self, stream: DataFrame) -> DataFrame:
         return class_counts(stream, self._scale)
@@ -50,13 +51,15 @@ class LivePicks(TableUpdateJob):
 
     def __init__(self, spark: SparkSession, output_dir: str, search: PoolSearch) -> None:
         super().__init__(spark, output_dir)
-        self.table, self._search = self._table("picks"), search
+        self.table = self._table("picks", "topic", "label")
+        self._search = search
 
     def _merge(self, changes: DataFrame, batch: int) -> None:
-        picks = self._search.select(Pool(changes, self._search.scale))
+        pool = Pool(changes, self._search.scale)
         if self.table.exists():
-            picks = self._search.best_of(union_all([self.table.read(), picks]))
-        self.table.replace(picks, batch)
+            self.table.upsert(self._search.improve(self.table.read(), pool), batch)
+        else:
+            self.table.replace(self._search.select(pool), batch)
 
 
 class LiveModels(TableUpdateJob):
@@ -71,8 +74,10 @@ class LiveModels(TableUpdateJob):
     ) -> None:
         super().__init__(spark, output_dir)
         self.models = ModelStore(spark, f"{output_dir}/models")
-        self.table, self._counts = self.models.table, self._table("counts", "topic")
-        self._scale, self._features = scale, features
+        self.table = self.models.table
+        self._counts = self._table("counts", "topic")
+        self._scale = scale
+        self._features = features
 
     def read(self) -> DataFrame:
         parameters = term_parameters(self.models.load_naive_bayes().terms)
@@ -106,7 +111,8 @@ class ErrorMonitor(TableUpdateJob):
         super().__init__(spark, output_dir)
         if len(model.features.sets) != 1:
             raise ValueError("errors are monitored for one feature set at a time")
-        self.table, self._model = self._table("errors", "topic"), model
+        self.table = self._table("errors", "topic")
+        self._model = model
         self._confusion = self._table("confusion", "topic")
 
     def _changes(self, stream: DataFrame) -> DataFrame:
