@@ -47,6 +47,13 @@ def test_a_stray_quote_affects_no_other_record(spark, tmp_path):
     assert [row.raw_text for row in records.orderBy("record_id").collect()] == lines
 
 
+def test_a_quote_that_stays_open_too_long_swallows_nothing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("topicmood.sources.records.MAX_RECORD_BYTES", 50)
+    lines = ['1\t"two\nlines"', '2\t"never closed', *[f"{n}\tfine" for n in range(3, 30)]]
+    records = read_records(spark, deliver(tmp_path / "files", {"a": "\n".join(lines)}), "\t")
+    assert [row.raw_text for row in records.orderBy("record_id").collect()] == lines
+
+
 def test_bad_records_are_quarantined_but_keep_their_numbers(spark, tmp_path):
     lines = [
         '+1\t t \t-1\t"NA"\tnan\t""',

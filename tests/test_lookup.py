@@ -46,3 +46,8 @@ def test_rows_without_a_topic_are_split_too(rows, small_parts):
     parts = Parts.of(rows.selectExpr("id", "string(NULL) AS topic"))
     sizes = [size["count"] for size in parts.rows.groupBy(parts.key).count().collect()]
     assert sum(sizes) == 1200 and max(sizes) < 80
+
+
+def test_few_rows_are_split_if_they_are_long(spark, small_parts):
+    long_rows = spark.range(40).selectExpr("id", "'t' AS topic", "repeat('word ', 2000) AS text")
+    assert Parts.of(long_rows).rows.select("part").distinct().count() > 2

@@ -1,4 +1,4 @@
-"""The command line: run a report or job, load files, score a feed, or look at a stored table."""
+"""The command line: run reports, jobs and streams, load files, and look at stored tables."""
 
 from __future__ import annotations
 
@@ -26,6 +26,8 @@ from topicmood.sources.delimited import LAYOUTS
 from topicmood.sources.model_store import ModelStore
 from topicmood.sources.store import load, save
 from topicmood.sources.tables import SCHEMAS
+from topicmood.streaming.base import read_stream
+from topicmood.streaming.standard import ARRIVING_TABLES
 
 _PLANS = (
     preparation,
@@ -42,6 +44,7 @@ _PLANS = (
 )
 _EXPERIMENTS = {"binary": experiments.TWO_POINT, "ordinal": experiments.FIVE_POINT}
 _SCORERS = {"binary": scoring.score_deliveries, "ordinal": scoring.rate_deliveries}
+_STREAMS = {job.__name__: job for job in ARRIVING_TABLES}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -99,6 +102,14 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return scoring.save_deliveries(scored, args.output)
 
 
+def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    make_job = _STREAMS[args.job]
+    job = make_job(spark, args.data, args.output)
+    arrivals = read_stream(spark, args.arrivals, ARRIVING_TABLES[make_job], args.files_per_batch)
+    job.start(arrivals, args.every).awaitTermination()
+    return job.read()
+
+
 def _show(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return load(spark, args.table)
 
@@ -133,5 +144,10 @@ def _parser() -> argparse.ArgumentParser:
     score = command("score", _score, "classify a feed by stored models", "feed", "models", "output")
     score.add_argument("scale", choices=_SCORERS)
 
+    stream = command("stream", _stream, "run a streaming job", "arrivals", "data", "output")
+    stream.add_argument("job", choices=_STREAMS)
+    stream.add_argument("--every", help="keep running, with a batch at this interval: '1 minute'")
+    stream.add_argument("--files-per-batch", type=int, help="the most new files in one batch")
+
     command("show", _show, "print rows of a stored table").add_argument("table", metavar="PATH")
     return parser

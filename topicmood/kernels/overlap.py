@@ -20,11 +20,11 @@ _SWEEP_TOPICS = 64
 
 
 def count_levels(rows: pa.Table, profiles: pa.Table, key: Sequence[str]) -> pa.Table | None:
-    """For each topic, the number of the tile's rows at each overlap."""
+    """For each topic, the number of the tile's rows at each overlap, counting their `copies`."""
     if not len(rows) or not len(profiles):
         return None
     categories = rows["categories"].combine_chunks().dictionary_encode()
-    copies = np.bincount(categories.indices)
+    copies = np.bincount(categories.indices, rows["copies"].to_numpy())
     topics = profiles["topic"].unique()
     counts = [np.bincount(s, copies) for s in _overlaps(categories.dictionary, profiles, topics)]
     levels = [np.flatnonzero(count) for count in counts]

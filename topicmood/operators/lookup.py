@@ -25,7 +25,7 @@ class Lookup:
     def __init__(self, table: DataFrame, on: Sequence[str], **measures: Column) -> None:
         self.on = list(on)
         self.table, self.measures = measured_checkpoint(
-            table, n_rows=F.count("*"), n_bytes=F.sum(_row_bytes(table.schema)), **measures
+            table, n_rows=F.count("*"), n_bytes=F.sum(row_bytes(table.schema)), **measures
         )
         self.n_rows = self.measures["n_rows"]
         self.n_bytes = self.measures["n_bytes"]
@@ -64,7 +64,7 @@ def _hot_keys(rows: DataFrame, on: list[str]) -> DataFrame:
     return checkpoint(hot.orderBy(F.desc("_salts")).limit(MAX_HOT_KEYS))
 
 
-def _row_bytes(schema: StructType) -> Column:
+def row_bytes(schema: StructType) -> Column:
     """The size in memory of a row of numbers, strings and arrays of numbers."""
     sizes = [f"{16 * len(schema)}L"]
     for field in schema:

@@ -8,16 +8,18 @@ from dataclasses import dataclass, replace
 from functools import partial
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from topicmood.operators.grouped import Kernel, apply_cogrouped, apply_grouped, extended
-from topicmood.operators.lookup import Lookup
+from topicmood.operators.lookup import Lookup, row_bytes
 from topicmood.runtime import measured_checkpoint, tasks_for, union_all
 
 # About the most rows that a task holds in memory at a time.
 PART_ROWS = 2**15
+# A long row counts once more towards that for each this many bytes.
+ROW_BYTES = 2**11
 # The most partial results that one task merges.
 FAN_IN = 20
 
@@ -48,7 +50,10 @@ class Parts:
         bound = F.max("n_rows") if "n_rows" in rows.columns else F.count("*")
         has_no_group = F.expr(" OR ".join(f"{name} IS NULL" for name in by))
         rows, size = measured_checkpoint(
-            rows, largest=bound, n_rows=F.count("*"), n_strays=F.count_if(has_no_group)
+            rows,
+            n_rows=F.count("*"),
+            largest=bound + F.sum(_load(rows) - 1),
+            n_strays=F.sum(F.when(has_no_group, _load(rows))),
         )
         rows = rows.drop("n_rows")
         split_groups = None
@@ -127,11 +132,15 @@ def held_in_place(rows: DataFrame, key: Sequence[str], tasks: int) -> Iterator[D
 
 
 def _split_groups(rows: DataFrame, by: Sequence[str], folds: int | None) -> Lookup | None:
-    sizes = rows.groupBy(*by).count().where(F.col("count") > PART_ROWS)
-    n_parts = f"int(ceil(count / {PART_ROWS * (folds or 1)})) AS n_parts"
+    sizes = rows.groupBy(*by).agg(F.sum(_load(rows)).alias("load")).where(f"load > {PART_ROWS}")
+    n_parts = f"int(ceil(load / {PART_ROWS * (folds or 1)})) AS n_parts"
     large = Lookup(sizes.selectExpr(*by, n_parts), by, most_parts=F.max("n_parts"))
     return large if large.n_rows else None
 
 
+def _load(rows: DataFrame) -> Column:
+    return 1 + F.floor(row_bytes(rows.schema) / ROW_BYTES)
+
+
 def _as_whole(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.lit(0) for name in PART_COLUMNS})

@@ -97,11 +97,14 @@ class PoolSearch:
 
     def overlap_counts(self, pool: Pool) -> DataFrame:
         """Per topic, label and `overlap`, the number of pool rows as `n_candidates`."""
+        annotations = pool.rows.groupBy("label", "categories").agg(
+            F.min("row_id").alias("row_id"), F.count("*").alias("copies")
+        )
         if self._fits_one_tile(pool):
-            tiles = self._single_tiles(pool)
+            tiles = self._single_tiles(_cleaned(annotations))
         else:
             floors = None if self._is_one_cohort else self._no_floors()
-            tiles = self._tiles(_cleaned(spread(pool.rows)), floors)
+            tiles = self._tiles(_cleaned(annotations), floors)
         levels = tiles.levels().groupBy(*_SEARCH, "overlap")
         return levels.agg(F.sum("n_candidates").alias("n_candidates"))
 
@@ -137,10 +140,10 @@ class PoolSearch:
         return kept.withColumn("pick_no", F.col("place")).select(picks.columns)
 
     def _select(self, pool: Pool, floors_among: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        candidates = _cleaned(spread(pool.rows)).withColumn("copies", F.lit(1))
         if self._fits_one_tile(pool):
             claims = self.quotas.selectExpr(*_SEARCH, "quota AS n_wanted", "0L AS n_before")
-            return self._single_tiles(pool).take(claims)
-        candidates = _cleaned(spread(pool.rows))
+            return self._single_tiles(candidates).take(claims)
         if self._is_one_cohort:
             tiles = self._tiles(candidates, None)
         else:
@@ -151,10 +154,10 @@ class PoolSearch:
     def _fits_one_tile(self, pool: Pool) -> bool:
         return self._is_small and max(pool.supply.values()) <= TILE_ROWS
 
-    def _single_tiles(self, pool: Pool) -> _Tiles:
+    def _single_tiles(self, candidates: DataFrame) -> _Tiles:
         profiles = self._words_of(self.quotas.select(_SEARCH))
-        tasks = tasks_for(pool.rows.sparkSession, 0)
-        return _Tiles(_cleaned(spread(pool.rows)).drop("n_words"), profiles, ["label"], tasks)
+        tasks = tasks_for(candidates.sparkSession, TILE_ROWS)
+        return _Tiles(candidates.drop("n_words"), profiles, ["label"], tasks)
 
     def _tiles(self, candidates: DataFrame, floors: DataFrame | None) -> _Tiles:
         """Form cohorts of searches with like floors, and tile the rows that reach each cohort's."""
@@ -167,7 +170,7 @@ class PoolSearch:
             cohorts = searches.groupBy(_COHORT).agg(F.min("floor").alias("floor"))
             offered = Lookup(cohorts, ["label"]).join(candidates).where("n_words >= floor")
 
-        offered = offered.select(*_COHORT, "row_id", "categories")
+        offered = offered.select(*_COHORT, "row_id", "categories", "copies")
         ordered = with_sequence(offered, [*_COHORT, "row_id"], "tile")
         rows, size = measured_checkpoint(
             ordered.withColumn("tile", F.expr(f"tile div {TILE_ROWS}")), n_rows=F.count("*")

@@ -7,45 +7,74 @@ outside and inside a quoted field, and a summary row per split settles which of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from topicmood.functions.fields import ends_inside_quotes
 from topicmood.operators.lookup import Lookup
-from topicmood.runtime import checkpoint, union_all
+from topicmood.runtime import checkpoint, measured_checkpoint, union_all
+
+# A quote that stays open for longer than this was never closed. Its lines count as records.
+MAX_RECORD_BYTES = 64 * 2**20
 
 _SPLIT = ["file_name", "path", "offset"]
+_RECORD = ["file_name", "record"]
 
 
 def read_records(spark: SparkSession, folder: str, separator: str) -> DataFrame:
     """`file_name`, `record_id` and `raw_text` of every record in a folder of UTF-8 files.
 
-    Records end in LF or CRLF. A file that Spark wrote in parts may be given as the subfolder
-    `file_name=NAME`; its parts follow each other in the order of their names.
+    `record_id` is the number of the record's first line. Records end in LF or CRLF. A file that
+    Spark wrote in parts may be given as the subfolder `file_name=NAME`, with parts in name order.
     """
-    in_split = Window.partitionBy(_SPLIT).orderBy("line_id")
+    lines, n_bytes = _place_lines(_read_lines(spark, folder), separator)
+    alone = lines.where("is_whole")
+    together = lines.where("NOT is_whole")
+    if n_bytes > MAX_RECORD_BYTES:
+        sizes = together.groupBy(_RECORD).agg(F.sum(_line_bytes()).alias("size"))
+        runaways = Lookup(sizes.where(F.col("size") > MAX_RECORD_BYTES), _RECORD)
+        alone = union_all([alone, runaways.join(together, "left_semi")])
+        together = runaways.join(together, "left_anti")
+
+    joined = together.groupBy(_RECORD).agg(
+        F.min("line_no").alias("line_no"),
+        F.expr("array_join(sort_array(collect_list((line_no, value))).value, '\\n') AS value"),
+    )
+    raw_text = "if(endswith(value, '\\r'), left(value, length(value) - 1), value) AS raw_text"
+    records = union_all([alone, joined]).selectExpr("file_name", "line_no AS record_id", raw_text)
+    return checkpoint(records)
+
+
+def _place_lines(lines: DataFrame, separator: str) -> tuple[DataFrame, int]:
+    """Add `line_no`, the line's `record` and whether it `is_whole`. Also gives the total bytes."""
     line = F.col("value")
-    lines = _read_lines(spark, folder).withColumns(
+    quoted = lines.withColumns(
         {
             "open_0": ends_inside_quotes(line, separator).cast("int"),
             "open_1": ends_inside_quotes(F.concat(F.lit('"'), line), separator).cast("int"),
         }
     )
+    in_split = Window.partitionBy(_SPLIT).orderBy("line_id")
     ends = {f"n_ends_{start}": F.sum(1 - F.col(f"open_{start}")).over(in_split) for start in (0, 1)}
-    lines = checkpoint(_chain(lines, in_split).withColumns(ends))
+    counts = {**ends, "n_lines": F.row_number().over(in_split)}
+    chained, size = measured_checkpoint(
+        _chain(quoted, in_split).withColumns(counts), n_bytes=F.sum(_line_bytes())
+    )
 
-    lines = Lookup(_split_starts(lines), _SPLIT).join(lines)
-    lines = lines.withColumn("open", F.expr("if(start = 0, open_0, open_1)")).withColumns(
-        {
-            "record_id": F.expr("n_before + if(start = 0, n_ends_0, n_ends_1) + open"),
-            "is_whole": F.expr("open = 0 AND if(start = 0, was_open_0, was_open_1) = 0"),
-        }
+    settled = Lookup(_split_starts(chained), _SPLIT).join(chained)
+    is_open = "if(start = 0, open_0, open_1)"
+    placed = settled.selectExpr(
+        "file_name",
+        "value",
+        "lines_before + n_lines AS line_no",
+        f"ends_before + if(start = 0, n_ends_0, n_ends_1) + {is_open} AS record",
+        f"{is_open} = 0 AND if(start = 0, was_open_0, was_open_1) = 0 AS is_whole",
     )
-    joined = "array_join(sort_array(collect_list((path, offset, line_id, value))).value, '\\n')"
-    broken = lines.where("NOT is_whole").groupBy("file_name", "record_id")
-    records = union_all([lines.where("is_whole"), broken.agg(F.expr(joined).alias("value"))])
-    raw_text = F.expr("if(endswith(value, '\\r'), left(value, length(value) - 1), value)")
-    return checkpoint(records.select("file_name", "record_id", raw_text.alias("raw_text")))
+    return placed, size["n_bytes"]
+
+
+def _line_bytes() -> Column:
+    return F.octet_length("value") + 1
 
 
 def _read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,12 +108,16 @@ def _chain(pieces: DataFrame, order: WindowSpec) -> DataFrame:
 
 
 def _split_starts(lines: DataFrame) -> DataFrame:
-    """Per split: `start`, 1 if it starts inside quotes, and the records that end before it."""
+    """Per split: `start`, 1 if it starts inside quotes, and the lines and records before it."""
     splits = lines.groupBy(_SPLIT).agg(
-        *[F.expr(f"max_by(open_{start}, line_id) AS open_{start}") for start in (0, 1)],
-        *[F.expr(f"max(n_ends_{start}) AS n_ends_{start}") for start in (0, 1)],
+        *[F.max_by(name, "line_id").alias(name) for name in ("open_0", "open_1")],
+        *[F.max(name).alias(name) for name in ("n_ends_0", "n_ends_1", "n_lines")],
     )
     in_file = Window.partitionBy("file_name").orderBy("path", "offset")
     n_ends = F.expr("if(was_open_0 = 0, n_ends_0, n_ends_1)")
-    n_before = (F.sum(n_ends).over(in_file) - n_ends).alias("n_before")
-    return _chain(splits, in_file).select(*_SPLIT, F.col("was_open_0").alias("start"), n_before)
+    return _chain(splits, in_file).select(
+        *_SPLIT,
+        F.col("was_open_0").alias("start"),
+        (F.sum(n_ends).over(in_file) - n_ends).alias("ends_before"),
+        (F.sum("n_lines").over(in_file) - F.col("n_lines")).alias("lines_before"),
+    )
