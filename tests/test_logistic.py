@@ -3,12 +3,18 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.ml import classification
+from pyspark.ml.feature import CountVectorizer, Tokenizer
+from pyspark.sql import functions as F
 
 from tests.compare import sql_records
+from tests.samples import messages, table
 from topicmood.operators import parts
+from topicmood.operators.corpus import build_corpus
 from topicmood.operators.features import Features
 from topicmood.operators.logistic import LogisticRegression
-from topicmood.operators.training import TrainingSet
+from topicmood.operators.mllib import MLlibClassifier
+from topicmood.operators.training import TrainingSet, held_out_by_model
 from topicmood.plans import borrowing_sql, models, vocabularies_sql
 from topicmood.scales import BINARY, ORDINAL
 
@@ -114,6 +120,20 @@ def test_a_split_topic_with_one_label_gets_no_coefficients(spark, small_parts):
     assert coefficients == [0, 0, 0] and intercept < -5
 
 
+def test_predictions_agree_with_mllib_where_the_optimum_is_unique(spark):
+    corpus = build_corpus(table(spark, "binary_train", messages({"a": 400}, BINARY)), None, BINARY)
+    two_folds = corpus.where("text NOT LIKE '%good%'").withColumn("fold", F.col("fold") % 2 + 1)
+    data = TrainingSet.of_corpus(two_folds, BINARY, Features(sets=("text",), min_df=40), folds=2)
+    stages = [
+        Tokenizer(inputCol="text", outputCol="words"),
+        CountVectorizer(inputCol="words", outputCol="features", minDF=40),
+    ]
+    stock = MLlibClassifier(stages, classification.LogisticRegression(maxIter=30))
+    both = held_out_by_model(data, [LogisticRegression(), stock]).groupBy("row_id")
+    agreed = both.agg(F.expr("int(count(*) = 2 AND min(prediction) = max(prediction)) AS same"))
+    assert agreed.agg(F.avg("same")).first()[0] > 0.98
+
+
 def test_five_points_are_refused(spark):
     documents = spark.createDataFrame([], "topic string, fold int, label int, text string")
     with pytest.raises(ValueError, match="two-point"):

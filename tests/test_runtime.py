@@ -1,13 +1,10 @@
-import threading
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from topicmood import runtime
 from topicmood.plans import borrowing, preparation
-from topicmood.runtime import concurrently, scratch_folder, shared_folder
+from topicmood.runtime import concurrently, measured_checkpoint, scratch_folder, shared_folder
 
 
 def session_on(master, settings):
@@ -34,12 +31,10 @@ def test_concurrent_steps_keep_their_order_and_their_errors(spark):
         concurrently(spark, spark.range(3).count, lambda: 1 / 0)
 
 
-def test_sizes_are_counted_again_if_their_observation_is_lost(spark, monkeypatch):
-    never = threading.Event()
-    monkeypatch.setattr(Observation, "get", property(lambda _: never.wait(5)))
-    monkeypatch.setattr(runtime, "OBSERVATION_SECONDS", 0.1)
-    _, sizes = runtime.measured_checkpoint(spark.range(7), n_rows=F.count("*"))
-    assert sizes == {"n_rows": 7}
+@pytest.mark.parametrize(("n_rows", "largest"), [(7, 6), (0, 0)])
+def test_a_checkpoint_is_measured_as_it_is_written(spark, n_rows, largest):
+    rows, sizes = measured_checkpoint(spark.range(n_rows), n=F.count("*"), top=F.max("id"))
+    assert (rows.count(), sizes) == (n_rows, {"n": n_rows, "top": largest})
 
 
 def test_scans_read_only_the_columns_and_rows_they_need(spark, sample_dir, capsys):

@@ -1,8 +1,8 @@
-"""Moving between Arrow tables and NumPy arrays."""
+"""Small helpers for Arrow tables and NumPy arrays."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,13 @@ def for_group(group: pa.Table, key: Sequence[str], **columns: np.ndarray | pa.Ar
     return with_columns(group.select(key).take(np.zeros(n_rows, np.int64)), **columns)
 
 
+def first_per_id(batches: Iterable[pa.RecordBatch], id_column: str) -> Iterator[pa.RecordBatch]:
+    """Drop the rows whose id occurs earlier in the same batch."""
+    for batch in batches:
+        ids = batch[id_column]
+        yield batch.take(pc.index_in(ids.unique(), ids))
+
+
 def to_matrix(lists: pa.ChunkedArray, width: int) -> np.ndarray:
     """Lists of equal length as the rows of a matrix."""
     return pc.list_flatten(lists).to_numpy().reshape(len(lists), width)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from topicmood.runtime import checkpoint, measured_checkpoint
 
 # A table of at most this many rows may be sorted by a plain window.
-WINDOW_ROWS = 1_000_000
+WINDOW_ROWS = 2**18
 # The number of consecutive ids in a run. Unique ids make this a bound on its rows.
 RUN_IDS = 2**16
 
@@ -33,9 +33,12 @@ def running_sums(
     rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], **values: Column
 ) -> DataFrame:
     """Add, for each named value, its sum over the group's rows up to and including this one."""
+    if not by:
+        one_group = rows.withColumn("_group", F.lit(0))
+        return running_sums(one_group, ["_group"], order, **values).drop("_group")
     rows, size = measured_checkpoint(rows, n_rows=F.count("*"))
     if size["n_rows"] <= WINDOW_ROWS:
-        return rows.withColumns(_sums(values, _so_far(by or [F.lit(0)], order)))
+        return rows.withColumns(_sums(values, _so_far(by, order)))
 
     runs = with_sequence(rows, [*by, *order], "_sequence").withColumn("_run", _run_of("_sequence"))
     runs = checkpoint(runs)
@@ -92,6 +95,6 @@ def _sums(values: dict[str, Column], window: WindowSpec) -> dict[str, Column]:
 
 def _sums_before_runs(runs: DataFrame, by: Sequence[str], values: dict[str, Column]) -> DataFrame:
     totals = runs.groupBy(*by, "_run").agg(*[F.sum(v).alias(name) for name, v in values.items()])
-    earlier = _so_far(by or [F.lit(0)], ["_run"]).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = _so_far(by, ["_run"]).rowsBetween(Window.unboundedPreceding, -1)
     before = [F.zeroifnull(F.sum(name).over(earlier)).alias(f"_before_{name}") for name in values]
     return totals.select(*by, "_run", *before)

@@ -78,7 +78,8 @@ def nb_grid_search(
 
     predictions = union_all(concurrently(spark, *[partial(predict, value) for value in min_dfs]))
     scores = overall_scores(topic_scores(predictions, setting, BINARY), setting, BINARY)
-    grid = Window.partitionBy(F.lit(0))
+    # From here on there is one row per setting.
+    grid = Window.partitionBy()
     falls_short = F.col("accuracy") < F.max("accuracy").over(grid) - METRIC_TIE
     best = F.row_number().over(grid.orderBy("falls_short", *setting)) == 1
     judged = scores.withColumn("falls_short", falls_short)

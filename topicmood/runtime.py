@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import json
 import tempfile
-import threading
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -11,15 +11,13 @@ from functools import reduce
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 # About how many messages one task should clean, count or classify.
 MIN_TASK_ROWS = 2**14
 MAX_TASK_ROWS = 2**19
 # How many tasks each core should get, if there is enough work.
 WAVES = 4
-# How long to wait for observed values after their job has ended.
-OBSERVATION_SECONDS = 10
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -62,13 +60,17 @@ def stash(rows: DataFrame) -> DataFrame:
 
 def measured_checkpoint(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, int]]:
     """Checkpoint `rows` and evaluate aggregates over them in the same pass. Null counts as 0."""
-    observation = Observation()
     aggregates = [measure.alias(name) for name, measure in measures.items()]
-    stored = checkpoint(rows.observe(observation, *aggregates))
-    # Observed values come by a listener event, which a busy cluster may drop; then count again.
-    values = _within(OBSERVATION_SECONDS, lambda: observation.get)
-    values = values or stored.agg(*aggregates).first().asDict()
-    return stored, {name: value or 0 for name, value in values.items()}
+    observed = rows.observe("measures", *aggregates)
+    stored = checkpoint(observed)
+    # The values are read off the plan. An `Observation` would wait for a listener event that may be
+    # dropped, and in Spark 4.1 it leaves the session unserialisable, which breaks MLlib's models.
+    found = observed._jdf.queryExecution().observedMetrics().get("measures")
+    if found.isDefined():
+        values = json.loads(found.get().json())
+    else:
+        values = stored.agg(*aggregates).first().asDict()
+    return stored, {name: values[name] or 0 for name in measures}
 
 
 def tasks_for(spark: SparkSession, n_rows: int) -> int:
@@ -100,12 +102,3 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> tuple[Any, .
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name. Columns that a table lacks are null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
-
-
-def _within(seconds: float, fetch: Callable[[], Any]) -> Any:
-    """What `fetch` returns, or None if it takes too long."""
-    results = []
-    waiter = threading.Thread(target=lambda: results.append(fetch()), daemon=True)
-    waiter.start()
-    waiter.join(seconds)
-    return results[0] if results else None

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from topicmood.kernels.arrays import first_per_id
 from topicmood.operators.messages import BLOCKS, RAW_COLUMNS, enrich
 from topicmood.operators.training import classify
 from topicmood.sources.model_store import ModelStore
@@ -84,4 +87,6 @@ class DailySentiment(TableUpdateJob):
 
 
 def _first_copies(feed: DataFrame) -> DataFrame:
-    return feed.dropDuplicates(["delivery_id"])
+    # A stream's `dropDuplicates` has no map-side step, so a flood of copies would hit one task.
+    thinned = feed.mapInArrow(partial(first_per_id, id_column="delivery_id"), feed.schema)
+    return thinned.dropDuplicates(["delivery_id"])
