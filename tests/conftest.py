@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests.samples import standard_tables, write_tables
-from topicmood.operators import lookup, ordering, parts, similarity
+from topicmood.operators import floors, lookup, ordering, parts, similarity
 from topicmood.session import build_session
 
 
@@ -78,4 +78,6 @@ def small_parts(monkeypatch):
 def small_tiles(monkeypatch):
     monkeypatch.setattr(similarity, "COHORT_TOPICS", 2)
     monkeypatch.setattr(similarity, "TILE_ROWS", 64)
-    monkeypatch.setattr(similarity, "TRIAL_SHARE", 0.3)
+    monkeypatch.setattr(floors, "MAX_TRIAL_SHARE", 0.3)
+    monkeypatch.setattr(floors, "MIN_TRIAL_ROWS", 8)
+    monkeypatch.setattr(floors, "TRIAL_ROWS_PER_PICK", 4)

@@ -6,6 +6,7 @@ from tests.compare import assert_matches_sql, assert_same_rows, sql_records
 from tests.samples import table
 from topicmood.operators import similarity
 from topicmood.operators.corpus import build_corpus, contiguous_fold, stratify_folds
+from topicmood.operators.floors import trial_floors
 from topicmood.operators.quotas import topic_quotas
 from topicmood.plans import borrowing, borrowing_sql, steps_sql
 from topicmood.plans.inputs import read_corpus
@@ -98,6 +99,14 @@ def test_a_corpus_needs_no_broadcast_of_its_topics(spark, sample_dir, no_broadca
     assert assert_matches_sql(corpus, borrowing_sql.BINARY_CORPUS, sample_dir) > 0
 
 
+def test_trials_grow_with_the_quota_and_stay_within_their_share_of_the_pool(spark, small_tiles):
+    candidates = spark.range(1, 1001).selectExpr("1 AS label", "int(id) AS n_words")
+    sizes = [("none", 1, 0), ("small", 1, 1), ("medium", 1, 10), ("huge", 1, 10**9)]
+    quotas = spark.createDataFrame(sizes, "topic string, label int, quota bigint")
+    admitted = trial_floors(quotas, candidates).selectExpr("topic", "1001 - floor")
+    assert_same_rows(admitted, [("small", 8), ("medium", 64), ("huge", 300)])
+
+
 def test_one_cohort_may_have_many_tiles(spark, sample_dir, monkeypatch):
     monkeypatch.setattr(similarity, "TILE_ROWS", 16)
     picks = borrowing.select_similar(spark, sample_dir)

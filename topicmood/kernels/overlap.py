@@ -1,6 +1,6 @@
 """Category overlap between one tile of pool rows and one cohort of topics.
 
-`rows` holds `row_id`, `label` and cleaned `categories`; all rows of a tile have the same label.
+`rows` holds `row_id`, `label`, cleaned `categories` and `copies`. A tile has a single label.
 `profiles` holds a `topic` and a `word` per line. Every topic has the empty word, which marks its
 presence and matches nothing. Scores are reduced in the task, and no list of pairs is ever built.
 """

@@ -1,0 +1,65 @@
+"""Floors: the fewest category words that a pool row needs for a search to look at it.
+
+A row can't overlap a topic by more words than it has. So once a trial among the longest rows has
+filled a search's quota, rows shorter than its weakest pick are out of the running.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from topicmood.operators.lookup import Lookup
+
+SEARCH = ["topic", "label"]
+
+# A search's trial covers about this many rows per pick, within a minimum and a share of the pool.
+# All trials together thus cost in proportion to the picks, however large the pool is.
+TRIAL_ROWS_PER_PICK = 32
+MIN_TRIAL_ROWS = 2**15
+MAX_TRIAL_SHARE = 0.125
+
+
+def trial_floors(quotas: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The `floor` that admits a trial's worth of rows, for each search that there is one for."""
+    label = Window.partitionBy("label")
+    lengths = candidates.groupBy("label", "n_words").count()
+    lengths = lengths.withColumns(
+        {
+            "n_as_long": F.sum("count").over(label.orderBy(F.desc("n_words"))),
+            "n_allowed": F.sum("count").over(label) * MAX_TRIAL_SHARE,
+        }
+    )
+    # Trial sizes are powers of two, so that there are few floors to look up.
+    fitting = lengths.where("n_as_long <= n_allowed").selectExpr(
+        "label", "n_words", "explode(sequence(ceil(log2(n_as_long)), 63)) AS power"
+    )
+    floors = fitting.groupBy("label", "power").agg(F.min("n_words").alias("floor"))
+    power = f"ceil(log2(greatest({MIN_TRIAL_ROWS}, quota * {TRIAL_ROWS_PER_PICK}))) AS power"
+    sized = quotas.where("quota > 0").selectExpr(*SEARCH, power)
+    return Lookup(floors, ["label", "power"]).join(sized).select(*SEARCH, "floor")
+
+
+def proven_floors(
+    quotas: DataFrame, tried: DataFrame, claims: DataFrame, quality: float
+) -> DataFrame:
+    """Each search's final `floor`, from the floors that were `tried` and the trial's `claims`.
+
+    Say the trial's picks have the summed overlap S. If all of them from some rank on gave way to
+    rows of overlap f, the sum must stay within S / quality; the largest such f is the floor. At
+    quality 1 that is the weakest pick. A quota that the trial couldn't fill prunes nothing.
+    """
+    search = Window.partitionBy(SEARCH)
+    won = F.col("overlap") * F.col("n_wanted")
+    won_before = F.sum(won).over(search.orderBy("n_before")) - won
+    bearable = (F.sum(won).over(search) / quality - won_before) / F.expr("quota - n_before")
+    trials = claims.withColumn("bearable", bearable).groupBy(*SEARCH, "quota")
+    trials = trials.agg(
+        F.min("overlap").alias("weakest"),
+        F.min("bearable").alias("bearable"),
+        F.sum("n_wanted").alias("n_picks"),
+    )
+    # The trial's own picks must stay above the new floor.
+    floor = "greatest(weakest, least(ceil(bearable), floor)) AS floor"
+    floors = trials.where("n_picks = quota").join(tried, SEARCH).selectExpr(*SEARCH, floor)
+    return quotas.where("quota > 0").join(floors, SEARCH, "left").fillna({"floor": 0})

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from topicmood.functions.text import clean_categories, words
 from topicmood.kernels import overlap
+from topicmood.operators.floors import SEARCH, proven_floors, trial_floors
 from topicmood.operators.grouped import apply_cogrouped, extended
 from topicmood.operators.lookup import Lookup
 from topicmood.operators.messages import on_scale, usable
@@ -45,11 +46,7 @@ COHORT_TOPICS = 1024
 TILE_ROWS = 2**16
 # Profiles of up to this many words in all go to a tile whole, even the words it has no use for.
 SMALL_PROFILE_WORDS = 2**20
-# Floors come from a trial search among each label's longest rows, up to this number and share.
-TRIAL_ROWS = 2**15
-TRIAL_SHARE = 0.125
 
-_SEARCH = ["topic", "label"]
 _COHORT = ["label", "cohort"]
 _TILE = [*_COHORT, "tile"]
 _PICKS = "topic string, row_id bigint, label int, overlap int, pick_no bigint"
@@ -83,7 +80,7 @@ class PoolSearch:
         profiles = category_words(usable(train, scale)).select("topic", "word")
         self._quotas, (self._profiles, size) = concurrently(
             train.sparkSession,
-            lambda: Lookup(quotas.select(*_SEARCH, "quota"), _SEARCH),
+            lambda: Lookup(quotas.select(*SEARCH, "quota"), SEARCH),
             lambda: measured_checkpoint(profiles, n_words=F.count("*")),
         )
         # With one cohort per label, each pool row is shuffled once and floors can't save much.
@@ -102,10 +99,12 @@ class PoolSearch:
         )
         if self._fits_one_tile(pool):
             tiles = self._single_tiles(_cleaned(annotations))
+        elif self._is_one_cohort:
+            tiles = self._tiles(_cleaned(annotations))
         else:
-            floors = None if self._is_one_cohort else self._no_floors()
-            tiles = self._tiles(_cleaned(annotations), floors)
-        levels = tiles.levels().groupBy(*_SEARCH, "overlap")
+            searches = _cohorts(self.quotas.withColumn("floor", F.lit(0)))
+            tiles = self._tiles(_cleaned(annotations), searches)
+        levels = tiles.levels().groupBy(*SEARCH, "overlap")
         return levels.agg(F.sum("n_candidates").alias("n_candidates"))
 
     def select(self, pool: Pool, quality: float = 1.0) -> DataFrame:
@@ -123,52 +122,50 @@ class PoolSearch:
 
         The weakest pick of a full quota is a ready floor, so there is no trial.
         """
-        held = picks.groupBy(_SEARCH).agg(
+        held = picks.groupBy(SEARCH).agg(
             F.count("*").alias("n_picks"), F.min("overlap").alias("weakest")
         )
-        floors = self.quotas.join(held, _SEARCH, "left").selectExpr(
-            *_SEARCH, "if(n_picks = quota, weakest, 0) AS floor"
+        floors = self.quotas.join(held, SEARCH, "left").selectExpr(
+            *SEARCH, "if(n_picks = quota, weakest, 0) AS floor"
         )
-        bars = Lookup(floors, _SEARCH)
+        bars = Lookup(floors, SEARCH)
         rivals = bars.join(self._select(pool, lambda _: bars.table)).where("overlap >= floor")
         rivals = checkpoint(rivals.select(picks.columns))
 
-        contested = Lookup(rivals.select(_SEARCH).distinct(), _SEARCH).join(picks)
+        contested = Lookup(rivals.select(SEARCH).distinct(), SEARCH).join(picks)
         order = [F.desc("overlap"), "row_id"]
-        ranked = number_rows(union_all([contested, rivals]), _SEARCH, order, "place")
+        ranked = number_rows(union_all([contested, rivals]), SEARCH, order, "place")
         kept = self._quotas.join(ranked).where("place <= quota")
         return kept.withColumn("pick_no", F.col("place")).select(picks.columns)
 
     def _select(self, pool: Pool, floors_among: Callable[[DataFrame], DataFrame]) -> DataFrame:
         candidates = _cleaned(spread(pool.rows)).withColumn("copies", F.lit(1))
         if self._fits_one_tile(pool):
-            claims = self.quotas.selectExpr(*_SEARCH, "quota AS n_wanted", "0L AS n_before")
+            claims = self.quotas.selectExpr(*SEARCH, "quota AS n_wanted", "0L AS n_before")
             return self._single_tiles(candidates).take(claims)
         if self._is_one_cohort:
-            tiles = self._tiles(candidates, None)
+            tiles = self._tiles(candidates)
         else:
             candidates = checkpoint(candidates)
-            tiles = self._tiles(candidates, floors_among(candidates))
+            tiles = self._tiles(candidates, _cohorts(floors_among(candidates)))
         return tiles.take(self._claims(tiles.levels()))
 
     def _fits_one_tile(self, pool: Pool) -> bool:
         return self._is_small and max(pool.supply.values()) <= TILE_ROWS
 
     def _single_tiles(self, candidates: DataFrame) -> _Tiles:
-        profiles = self._words_of(self.quotas.select(_SEARCH))
+        profiles = self._words_of(self.quotas.select(SEARCH))
         tasks = tasks_for(candidates.sparkSession, TILE_ROWS)
         return _Tiles(candidates.drop("n_words"), profiles, ["label"], tasks)
 
-    def _tiles(self, candidates: DataFrame, floors: DataFrame | None) -> _Tiles:
-        """Form cohorts of searches with like floors, and tile the rows that reach each cohort's."""
-        if floors is None:
+    def _tiles(self, candidates: DataFrame, searches: DataFrame | None = None) -> _Tiles:
+        """Tile the rows that reach the floor of each cohort of `searches`, or all rows for all."""
+        if searches is None:
             searches = self.quotas.withColumn("cohort", F.expr("0L"))
             offered = candidates.withColumn("cohort", F.expr("0L"))
         else:
-            searches = number_rows(floors, ["label"], ["floor", "topic"], "search_no")
-            searches = searches.withColumn("cohort", F.expr(f"(search_no - 1) div {COHORT_TOPICS}"))
-            cohorts = searches.groupBy(_COHORT).agg(F.min("floor").alias("floor"))
-            offered = Lookup(cohorts, ["label"]).join(candidates).where("n_words >= floor")
+            cohorts = Lookup(searches.select(*_COHORT, "floor").distinct(), ["label"])
+            offered = cohorts.join(candidates).where("n_words >= floor")
 
         offered = offered.select(*_COHORT, "row_id", "categories", "copies")
         ordered = with_sequence(offered, [*_COHORT, "row_id"], "tile")
@@ -190,45 +187,17 @@ class PoolSearch:
 
     def _claims(self, levels: DataFrame) -> DataFrame:
         """The rows wanted from each tile and overlap, and how many picks rank before them."""
-        best_first = Window.partitionBy(_SEARCH).orderBy(F.desc("overlap"), "tile")
+        best_first = Window.partitionBy(SEARCH).orderBy(F.desc("overlap"), "tile")
         n_before = F.sum("n_candidates").over(best_first) - F.col("n_candidates")
         ranked = self._quotas.join(levels.withColumn("n_before", n_before))
         n_wanted = F.expr("least(n_candidates, quota - n_before)")
         return ranked.where("n_before < quota").withColumn("n_wanted", n_wanted)
 
     def _floors(self, candidates: DataFrame, quality: float) -> DataFrame:
-        """Per search, the fewest category words that a row needs to be worth scoring.
-
-        A trial among the longest rows fills the quota with a summed overlap S. If every trial pick
-        from some rank on were replaced by a row of overlap f, the sum would have to stay within
-        S / quality; the largest such f is the floor. At quality 1 it is the weakest trial pick.
-        """
-        lengths = candidates.groupBy("label", "n_words").count()
-        label = Window.partitionBy("label")
-        n_as_long = F.sum("count").over(label.orderBy(F.desc("n_words")))
-        fits = n_as_long <= F.least(F.lit(TRIAL_ROWS), F.sum("count").over(label) * TRIAL_SHARE)
-        shortest = lengths.withColumn("fits", fits).where("fits").groupBy("label")
-        shortest = Lookup(shortest.agg(F.min("n_words").alias("shortest")), ["label"])
-
-        trial = shortest.join(candidates).where("n_words >= shortest")
-        claims = self._claims(self._tiles(trial, self._no_floors()).levels())
-        search = Window.partitionBy(_SEARCH)
-        won = F.col("overlap") * F.col("n_wanted")
-        won_before = F.sum(won).over(search.orderBy("n_before")) - won
-        spare = (F.sum(won).over(search) / quality - won_before) / F.expr("quota - n_before")
-        trials = claims.withColumn("spare", spare).groupBy(*_SEARCH, "quota")
-        trials = trials.agg(
-            F.min("overlap").alias("weakest"),
-            F.min("spare").alias("spare"),
-            F.sum("n_wanted").alias("n_picks"),
-        )
-        # The trial's own picks must stay above the floor. A quota it couldn't fill prunes nothing.
-        floor = F.expr("greatest(weakest, least(ceil(spare), shortest))").alias("floor")
-        floors = shortest.join(trials.where("n_picks = quota")).select(*_SEARCH, floor)
-        return self.quotas.where("quota > 0").join(floors, _SEARCH, "left").fillna({"floor": 0})
-
-    def _no_floors(self) -> DataFrame:
-        return self.quotas.withColumn("floor", F.lit(0))
+        """Run a trial among the longest rows, to learn how short a row may be and still matter."""
+        tried = _cohorts(trial_floors(self.quotas, candidates))
+        claims = self._claims(self._tiles(candidates, tried).levels())
+        return proven_floors(self.quotas, tried, claims, quality)
 
 
 @dataclass(frozen=True)
@@ -253,6 +222,14 @@ class _Tiles:
         return apply_cogrouped(self.rows, orders, self.key, overlap.take_rows, _PICKS, self.tasks)
 
 
+def _cohorts(floors: DataFrame) -> DataFrame:
+    """Put searches with like floors into a `cohort`, whose `floor` is the lowest of theirs."""
+    numbered = number_rows(floors, ["label"], ["floor", "topic"], "search_no")
+    placed = numbered.withColumn("cohort", F.expr(f"(search_no - 1) div {COHORT_TOPICS}"))
+    lowest = F.min("floor").over(Window.partitionBy(_COHORT))
+    return placed.select("topic", *_COHORT, lowest.alias("floor"))
+
+
 def _cleaned(rows: DataFrame) -> DataFrame:
     cleaned = rows.withColumn("categories", clean_categories(F.col("categories")))
     return cleaned.withColumn("n_words", F.size(words(F.col("categories"))))
