@@ -4,13 +4,14 @@ import pytest
 
 from tests.compare import assert_matches_sql, assert_same_rows, sql_records
 from tests.samples import table
-from topicmood.operators import similarity
+from topicmood.operators import profiles, similarity
 from topicmood.operators.corpus import build_corpus, contiguous_fold, stratify_folds
 from topicmood.operators.floors import trial_floors
 from topicmood.operators.quotas import topic_quotas
 from topicmood.plans import borrowing, borrowing_sql, steps_sql
 from topicmood.plans.inputs import read_corpus
 from topicmood.scales import BINARY
+from topicmood.sources.tables import read_train
 
 
 def training_rows(spark, labels, categories="/sports/football;/news"):
@@ -107,6 +108,15 @@ def test_trials_grow_with_the_quota_and_stay_within_their_share_of_the_pool(spar
     assert_same_rows(admitted, [("small", 8), ("medium", 64), ("huge", 300)])
 
 
+def test_profiles_too_large_to_pack_give_the_same_overlaps(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(profiles, "MAX_TOTAL_WORDS", 0)
+    monkeypatch.setattr(profiles, "MAX_PACKED_WORDS", 10)
+    both_kinds = profiles.Profiles(read_train(spark, sample_dir, BINARY))
+    assert both_kinds.packed.count() > 0 and both_kinds.loose.count() > 0
+    overlaps = borrowing.category_overlap(spark, sample_dir)
+    assert assert_matches_sql(overlaps, borrowing_sql.CANDIDATES_BY_OVERLAP, sample_dir) > 0
+
+
 def test_one_cohort_may_have_many_tiles(spark, sample_dir, monkeypatch):
     monkeypatch.setattr(similarity, "TILE_ROWS", 16)
     picks = borrowing.select_similar(spark, sample_dir)

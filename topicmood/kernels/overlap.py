@@ -1,8 +1,8 @@
 """Category overlap between one tile of pool rows and one cohort of topics.
 
 `rows` holds `row_id`, `label`, cleaned `categories` and `copies`. A tile has a single label.
-`profiles` holds a `topic` and a `word` per line. Every topic has the empty word, which marks its
-presence and matches nothing. Scores are reduced in the task, and no list of pairs is ever built.
+`profiles` has one or more lines per `topic`, each with space-separated `words` or null. Scores are
+reduced in the task, and no list of pairs is ever built.
 """
 
 from __future__ import annotations
@@ -41,8 +41,8 @@ def count_levels(rows: pa.Table, profiles: pa.Table, key: Sequence[str]) -> pa.T
 def take_rows(rows: pa.Table, profiles_and_claims: pa.Table) -> pa.Table | None:
     """Hand each topic its best rows, by overlap and then by `row_id`, as far as they last.
 
-    Claims are the lines without a word. A topic's claims take `n_wanted` rows each, in turn, and
-    number them on from `n_before`.
+    Claims are the lines that have `n_wanted`. A topic's claims take that many rows each, in turn,
+    and number them on from `n_before`.
     """
     claims = profiles_and_claims.filter(pc.field("n_wanted") > 0)
     if not len(claims) or not len(rows):
@@ -77,11 +77,13 @@ def take_rows(rows: pa.Table, profiles_and_claims: pa.Table) -> pa.Table | None:
 
 def _overlaps(categories: pa.Array, profiles: pa.Table, topics: pa.Array) -> Iterator[np.ndarray]:
     """Yield, topic by topic, the overlap of each distinct category string."""
-    profiles = profiles.filter((pc.field("word") != "") & pc.field("topic").isin(topics))
-    known = profiles["word"].combine_chunks().dictionary_encode()
+    profiles = profiles.filter(pc.field("topic").isin(topics))
+    profile_words = pc.split_pattern(profiles["words"].combine_chunks(), " ")
+    known = profile_words.flatten().dictionary_encode()
     known_word = known.indices.to_numpy()
     n_known = len(known.dictionary)
-    known_topic = pc.index_in(profiles["topic"], topics).to_numpy()
+    topic_of_line = pc.index_in(profiles["topic"], topics).to_numpy()
+    known_topic = topic_of_line[profile_words.value_parent_indices().to_numpy()]
 
     word_lists = pc.split_pattern(categories, " ")
     word = pc.index_in(word_lists.flatten(), known.dictionary).fill_null(n_known).to_numpy()

@@ -30,6 +30,7 @@ from topicmood.operators.grouped import apply_cogrouped, extended
 from topicmood.operators.lookup import Lookup
 from topicmood.operators.messages import on_scale, usable
 from topicmood.operators.ordering import number_rows, with_sequence
+from topicmood.operators.profiles import Profiles
 from topicmood.operators.quotas import topic_quotas
 from topicmood.runtime import (
     checkpoint,
@@ -44,22 +45,12 @@ from topicmood.scales import MIN_TOPIC_ROWS, Scale
 # Scoring a row against this many topics costs about as much as shuffling it once.
 COHORT_TOPICS = 1024
 TILE_ROWS = 2**16
-# Profiles of up to this many words in all go to a tile whole, even the words it has no use for.
-SMALL_PROFILE_WORDS = 2**20
 
 _COHORT = ["label", "cohort"]
 _TILE = [*_COHORT, "tile"]
 _PICKS = "topic string, row_id bigint, label int, overlap int, pick_no bigint"
 
 
-def category_words(messages: DataFrame) -> DataFrame:
-    """Per `topic` and category `word`, the number of rows that hold the word."""
-    annotations = messages.groupBy("topic", "categories").agg(F.count("*").alias("n_rows"))
-    distinct_words = F.array_distinct(words(clean_categories(F.col("categories"))))
-    listed = annotations.select("topic", "n_rows", F.explode(distinct_words).alias("word"))
-    return listed.groupBy("topic", "word").agg(F.sum("n_rows").alias("n_rows"))
-
-
 class Pool:
     """The rows that may be borrowed, and their `supply`: how many there are of each label."""
 
@@ -77,15 +68,13 @@ class PoolSearch:
     ) -> None:
         self.scale = scale
         quotas = topic_quotas(train, scale, pool_share, min_rows)
-        profiles = category_words(usable(train, scale)).select("topic", "word")
-        self._quotas, (self._profiles, size) = concurrently(
+        self._quotas, self._profiles = concurrently(
             train.sparkSession,
             lambda: Lookup(quotas.select(*SEARCH, "quota"), SEARCH),
-            lambda: measured_checkpoint(profiles, n_words=F.count("*")),
+            lambda: Profiles(usable(train, scale)),
         )
         # With one cohort per label, each pool row is shuffled once and floors can't save much.
         self._is_one_cohort = self._quotas.n_rows <= COHORT_TOPICS * scale.size
-        self._is_small = self._is_one_cohort and size["n_words"] <= SMALL_PROFILE_WORDS
 
     @property
     def quotas(self) -> DataFrame:
@@ -151,10 +140,11 @@ class PoolSearch:
         return tiles.take(self._claims(tiles.levels()))
 
     def _fits_one_tile(self, pool: Pool) -> bool:
-        return self._is_small and max(pool.supply.values()) <= TILE_ROWS
+        is_small = self._is_one_cohort and self._profiles.loose is None
+        return is_small and max(pool.supply.values()) <= TILE_ROWS
 
     def _single_tiles(self, candidates: DataFrame) -> _Tiles:
-        profiles = self._words_of(self.quotas.select(SEARCH))
+        profiles = self._packed_profiles(self.quotas.select(SEARCH))
         tasks = tasks_for(candidates.sparkSession, TILE_ROWS)
         return _Tiles(candidates.drop("n_words"), profiles, ["label"], tasks)
 
@@ -172,18 +162,23 @@ class PoolSearch:
         rows, size = measured_checkpoint(
             ordered.withColumn("tile", F.expr(f"tile div {TILE_ROWS}")), n_rows=F.count("*")
         )
-        # A tile gets only the words that occur in it, and the empty word.
-        annotations = rows.select(*_TILE, "categories").distinct()
-        used = annotations.selectExpr(*_TILE, "explode(split(categories || ' ', ' ')) AS word")
-        profiles = self._words_of(searches.select("topic", *_COHORT))
-        profiles = profiles.join(used.distinct().hint("merge"), [*_COHORT, "word"])
         tasks = tasks_for(rows.sparkSession, size["n_rows"])
-        return _Tiles(rows, checkpoint(profiles), _TILE, tasks)
 
-    def _words_of(self, searches: DataFrame) -> DataFrame:
-        """Each search's category words, and the empty word, so that one without any still shows."""
-        known = searches.join(self._profiles, "topic")
-        return union_all([known, searches.withColumn("word", F.lit(""))])
+        # A profile is copied to all tiles of its cohort, so the tasks share each cohort's copying.
+        members = searches.select("topic", *_COHORT)
+        dealt = self._packed_profiles(members).repartition(tasks, "topic")
+        profiles = Lookup(rows.select(_TILE).distinct(), _COHORT).join(dealt)
+        if self._profiles.loose is not None:
+            # Of a very large profile, a tile gets only the words that occur in it.
+            used = rows.selectExpr(*_TILE, "explode(split(categories, ' ')) AS words").distinct()
+            loose = members.join(self._profiles.loose, "topic")
+            shared = checkpoint(loose.join(used.hint("merge"), [*_COHORT, "words"]))
+            profiles = union_all([profiles, shared])
+        return _Tiles(rows, profiles, _TILE, tasks)
+
+    def _packed_profiles(self, searches: DataFrame) -> DataFrame:
+        """Every search has a row here, even one without words: overlap 0 qualifies too."""
+        return searches.join(self._profiles.packed, "topic", "left")
 
     def _claims(self, levels: DataFrame) -> DataFrame:
         """The rows wanted from each tile and overlap, and how many picks rank before them."""

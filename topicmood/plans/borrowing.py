@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from topicmood.operators.corpus import split_counts
 from topicmood.operators.lookup import Lookup
 from topicmood.operators.messages import BLOCKS, enrich, in_frequent_topics, usable
+from topicmood.operators.profiles import category_words
 from topicmood.operators.quotas import topic_quotas
-from topicmood.operators.similarity import Pool, PoolSearch, category_words
+from topicmood.operators.similarity import Pool, PoolSearch
 from topicmood.plans.inputs import read_corpus
 from topicmood.runtime import checkpoint, concurrently
 from topicmood.scales import BINARY, ORDINAL, Scale
