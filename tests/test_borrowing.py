@@ -59,6 +59,13 @@ def test_a_short_pool_is_not_made_up_from_other_labels(spark):
     assert sorted(row.position for row in rows) == list(range(1, rows[0].n_rows + 1))
 
 
+def test_very_long_annotations_count_in_full(spark):
+    offers = [(n, 1, "news other " * n + "sports") for n in (0, 63, 64, 300, 70_000)]
+    search = similarity.PoolSearch(training_rows(spark, [1] * 21), BINARY, 0.4)
+    picks = search.select(similarity.Pool(pool_rows(spark, offers), BINARY))
+    assert_same_rows(picks.select("row_id", "overlap"), [(n, n + 1) for n, _, _ in offers])
+
+
 def test_contiguous_folds_equal_ntile(spark):
     rows = spark.range(10, 60).selectExpr("id AS n", "explode(sequence(1, id)) AS position")
     folds = rows.withColumn("fold", contiguous_fold("position", "n", 10))

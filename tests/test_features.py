@@ -6,7 +6,7 @@ from pyspark.ml.feature import IDF, CountVectorizer, StopWordsRemover, Tokenizer
 
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.samples import STOP_WORDS
-from topicmood.operators.features import Features, fit_vocabulary, term_weights
+from topicmood.operators.features import Features, fit_vocabulary, term_frequencies, term_weights
 from topicmood.plans import vocabularies, vocabularies_sql
 from topicmood.plans.inputs import read_training_set
 from topicmood.scales import BINARY
@@ -31,6 +31,12 @@ def test_weights_are_counts_times_smoothed_idf(spark):
     assert_same_rows(weights.select("row_id", "term", "tf", "weight"), expected)
 
 
+def test_a_very_long_text_is_counted_whole(spark):
+    long_text = " ".join(f"w{n % 50_000}" for n in range(150_001))
+    counts = term_frequencies(documents(spark, t=[long_text, " "]), ["text"]).groupBy("tf").count()
+    assert_same_rows(counts, [(3, 49_999), (4, 1)])
+
+
 def test_the_cap_keeps_the_most_frequent_terms_of_each_topic(spark, short_runs):
     rows = documents(spark, wide=["d d d c b b a a e"], narrow=["z y"])
     vocabulary = fit_vocabulary(rows, Features(sets=("text",), min_df=1, max_terms=2))

@@ -17,6 +17,8 @@ from topicmood.kernels.arrays import for_group, ranges, with_columns
 
 # Topics that are scored in one sweep over the tile's words.
 _SWEEP_TOPICS = 64
+# The few strings with more words than this have the rest of them summed string by string.
+_SWEEP_WORDS = 128
 
 
 def count_levels(rows: pa.Table, profiles: pa.Table, key: Sequence[str]) -> pa.Table | None:
@@ -26,15 +28,19 @@ def count_levels(rows: pa.Table, profiles: pa.Table, key: Sequence[str]) -> pa.T
     categories = rows["categories"].combine_chunks().dictionary_encode()
     copies = np.bincount(categories.indices, rows["copies"].to_numpy())
     topics = profiles["topic"].unique()
-    counts = [np.bincount(s, copies) for s in _overlaps(categories.dictionary, profiles, topics)]
-    levels = [np.flatnonzero(count) for count in counts]
+    levels = []
+    counts = []
+    for score in _overlaps(categories.dictionary, profiles, topics):
+        histogram = np.bincount(score, copies)
+        levels.append(np.flatnonzero(histogram))
+        counts.append(histogram[levels[-1]])
     topic_no = np.repeat(np.arange(len(topics)), [len(found) for found in levels])
     return for_group(
         rows,
         key,
         topic=topics.take(topic_no),
         overlap=np.concatenate(levels),
-        n_candidates=np.concatenate([count[count > 0] for count in counts]),
+        n_candidates=np.concatenate(counts),
     )
 
 
@@ -92,6 +98,7 @@ def _overlaps(categories: pa.Array, profiles: pa.Table, topics: pa.Array) -> Ite
     longest_first = np.argsort(-lengths)
     starts = word_lists.offsets.to_numpy()[longest_first]
     n_longer_than = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
+    ends = (starts + lengths[longest_first])[: np.sum(lengths > _SWEEP_WORDS)]
     restored = np.argsort(longest_first)
 
     for first in range(0, len(topics), _SWEEP_TOPICS):
@@ -100,6 +107,9 @@ def _overlaps(categories: pa.Array, profiles: pa.Table, topics: pa.Array) -> Ite
         has_word = np.zeros((n_known + 1, width), np.min_scalar_type(lengths.max()))
         has_word[known_word[swept], known_topic[swept] - first] = 1
         overlap = np.zeros((len(lengths), width), has_word.dtype)
-        for k, n_strings in enumerate(n_longer_than):
+        for k, n_strings in enumerate(n_longer_than[:_SWEEP_WORDS]):
             overlap[:n_strings] += has_word.take(word[starts[:n_strings] + k], axis=0)
+        for at, end in enumerate(ends):
+            rest = word[starts[at] + _SWEEP_WORDS : end]
+            overlap[at] += has_word.take(rest, axis=0).sum(axis=0, dtype=has_word.dtype)
         yield from np.ascontiguousarray(overlap.take(restored, axis=0).T)

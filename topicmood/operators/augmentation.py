@@ -62,7 +62,7 @@ def augmented_occurrences(documents: DataFrame, features: Features) -> DataFrame
 
     That is `plain` for the text alone, and `augmented` for the text and its variants. Variants are
     counted, not made: all of them hold the text, and half of all subsets hold any one key word. Key
-    words have a `tf` of 0, so they don't shape the vocabulary.
+    words are never `is_last`, so they add to no document frequency.
     """
     cleaned = documents.withColumns(
         {"words": F.transform("words", clean), "n_variants": n_variants()}
@@ -84,7 +84,7 @@ def augmented_occurrences(documents: DataFrame, features: Features) -> DataFrame
     )
     found = occurrences(union_all([texts, key_words.where("text != ''")]), features)
     augmented = F.expr(f"if({IS_DOCUMENT_COUNT}, plain * (n_variants + 1), copies)")
-    return found.withColumns({"augmented": augmented, "tf": F.expr("tf * plain")})
+    return found.withColumns({"augmented": augmented, "is_last": F.expr("is_last AND plain = 1")})
 
 
 def _subset_no() -> Column:

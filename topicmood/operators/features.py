@@ -92,26 +92,36 @@ def tokens(documents: DataFrame, features: Features, keep_empty: bool = False) -
 
 
 def occurrences(documents: DataFrame, features: Features) -> DataFrame:
-    """`tokens` with `tf`: the term's count in the document at its last occurrence, and else 0.
+    """`tokens` with `is_last`, which holds once for each distinct term of a document's block.
 
     Each document also gets one row in `DOCUMENT_BLOCK`, so that whatever counts terms counts the
     documents in the same pass. Nothing is shuffled.
     """
     marker = "array('')" if _is_tokenised(documents, features.blocks) else "''"
     marked = documents.withColumn(DOCUMENT_BLOCK, F.expr(marker))
-    rows = block_pieces(marked, [*features.blocks, DOCUMENT_BLOCK])
-    listed = rows.withColumn("pieces", F.sort_array("pieces")).selectExpr(
-        "*", "posexplode_outer(pieces) AS (at, term)"
+    rows = _sorted_pieces(marked, [*features.blocks, DOCUMENT_BLOCK])
+    listed = rows.selectExpr("*", "posexplode_outer(pieces) AS (at, term)")
+    return listed.where(_is_term(features)).selectExpr(
+        *row_columns(documents), "block", "term", "NOT term <=> get(pieces, at + 1) AS is_last"
+    )
+
+
+def term_frequencies(documents: DataFrame, blocks: Sequence[str]) -> DataFrame:
+    """One row per document, `block` and distinct piece `term`, with its count `tf`. No shuffle."""
+    ends = "filter(sequence(1, size(pieces)), n -> NOT get(pieces, n - 1) <=> get(pieces, n))"
+    rows = _sorted_pieces(documents, blocks).withColumn("ends", F.expr(ends))
+    runs = rows.selectExpr("*", "posexplode_outer(ends) AS (run, run_end)").where("run IS NOT NULL")
+    return runs.selectExpr(
+        *row_columns(documents),
+        "block",
+        "pieces[run_end - 1] AS term",
+        "run_end - coalesce(get(ends, run - 1), 0L) AS tf",
     )
-    tf = """CASE WHEN term = get(pieces, at + 1) THEN 0L
-                 WHEN term = get(pieces, at - 1) THEN at + 2 - array_position(pieces, term)
-                 ELSE 1L END AS tf"""
-    return listed.where(_is_term(features)).selectExpr(*row_columns(documents), "block", "term", tf)
 
 
 def count_terms(found: DataFrame, by: Sequence[str], *more: Column) -> DataFrame:
     """Per group, block and term of `occurrences`: its documents `df`, its `total`, and `more`."""
-    counts = [F.expr("count_if(tf > 0) AS df"), F.expr("sum(tf) AS total"), *more]
+    counts = [F.count_if("is_last").alias("df"), F.count("*").alias("total"), *more]
     return found.groupBy(*by, "block", "term").agg(*counts)
 
 
@@ -174,7 +184,7 @@ def term_weights(
 ) -> DataFrame:
     """One row per document, block and vocabulary term in it, with `tf` and `weight` = tf * idf."""
     key = [*by, "block", "term"]
-    frequencies = occurrences(documents, features).where("tf > 0")
+    frequencies = term_frequencies(documents, features.blocks)
     known = Lookup(vocabulary.select(*key, "idf"), key).join(frequencies)
     return known.selectExpr(*row_columns(documents), "block", "term", "tf", "tf * idf AS weight")
 
@@ -191,6 +201,11 @@ def vectorize(documents: Parts, vocabulary: DataFrame, features: Features) -> Da
     return documents.apply(documents.copy_to_parts(terms), kernel, schema)
 
 
+def _sorted_pieces(documents: DataFrame, blocks: Sequence[str]) -> DataFrame:
+    """Sorting brings equal pieces together, so they can be counted within the row."""
+    return block_pieces(documents, blocks).withColumn("pieces", F.sort_array("pieces"))
+
+
 def _is_tokenised(documents: DataFrame, blocks: Sequence[str]) -> bool:
     return isinstance(documents.schema[blocks[0]].dataType, ArrayType)
 

@@ -66,7 +66,7 @@ class NaiveBayes:
         """For data grouped by `fold`: models whose vocabulary and idf leave that fold out too."""
         by = [name for name in data.by if name != "fold"]
         size = data.scale.size
-        dfs = sql_array([f"count_if(tf > 0 AND fold != {fold + 1})" for fold in range(folds)])
+        dfs = sql_array([f"count_if(is_last AND fold != {fold + 1})" for fold in range(folds)])
         found = occurrences(with_cell(data.documents, data.scale, folds), data.features)
         whole = count_terms(found, by, label_counts(data.scale, folds), dfs.alias("dfs"))
         per_fold = (

@@ -87,9 +87,10 @@ def augmentation_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = count_terms(
         augmented_occurrences(with_cell(documents, BINARY, FOLDS), features),
         data.by,
+        F.sum("plain").alias("plain_total"),
         *[label_counts(BINARY, FOLDS, weight=name).alias(name) for name in trainings],
     )
-    terms = select_terms(counts, data.by, features)
+    terms = select_terms(counts.withColumn("total", F.col("plain_total")), data.by, features)
     predictions = union_all(
         NaiveBayesModel(terms.withColumn("counts", F.col(name)), BINARY, features, folds=FOLDS)
         .predict(data.parts)
