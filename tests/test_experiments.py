@@ -26,6 +26,7 @@ def test_a_run_stores_its_report_and_a_rerun_replaces_it(spark, sample_dir, tmp_
         ("train", "null topic", 5),
         ("train", "null label", 1),
         ("train", "label off the scale", 1),
+        ("train", "topic too small", 20),
         ("pool", "label off the scale", 1),
     ]
     assert_same_rows(load(spark, f"{output}/dropped_rows"), dropped)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,8 +61,8 @@ def frequent_topics(spark: SparkSession, data_dir: str, output_dir: str | None =
     rejected = union_all(unusable(rows, scale) for scale, rows in tables.items())
     _, *kept = concurrently(
         spark,
-        lambda: save(rejected, f"{output_dir}/quarantine"),
-        *[lambda s=scale: in_frequent_topics(usable(tables[s], s)) for scale in SCALES],
+        partial(save, rejected, f"{output_dir}/quarantine"),
+        *[partial(in_frequent_topics, usable(rows, scale)) for scale, rows in tables.items()],
     )
     return union_all(kept).select("task", "row_id", "topic", "label", "n_own")
 
