@@ -1,10 +1,19 @@
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from topicmood.plans import borrowing, preparation
-from topicmood.runtime import concurrently, measured_checkpoint, scratch_folder, shared_folder
+from topicmood.runtime import (
+    Scratch,
+    concurrently,
+    measured_checkpoint,
+    scratch_folder,
+    shared_folder,
+    stash,
+)
 
 
 def session_on(master, settings):
@@ -37,6 +46,18 @@ def test_a_checkpoint_is_measured_as_it_is_written(spark, n_rows, largest):
     assert (rows.count(), sizes) == (n_rows, {"n": n_rows, "top": largest})
 
 
+def test_scratch_tables_go_with_their_block_and_results_stay(spark):
+    def is_stored(table):
+        return Path(urlparse(table.inputFiles()[0]).path).exists()
+
+    with Scratch(spark) as scratch:
+        early, late = scratch.stash(spark.range(3)), scratch.stash(spark.range(5))
+        result = stash(early.union(late))
+        scratch.release(early)
+        assert (is_stored(early), is_stored(late)) == (False, True)
+    assert not is_stored(late) and result.count() == 8
+
+
 def test_scans_read_only_the_columns_and_rows_they_need(spark, sample_dir, capsys):
     borrowing.class_quotas(spark, sample_dir).explain("formatted")
     plan = capsys.readouterr().out

@@ -5,8 +5,9 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import reduce
 from typing import Any
 
@@ -19,6 +20,10 @@ MAX_TASK_ROWS = 2**19
 # How many tasks each core should get, if there is enough work.
 WAVES = 4
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# By default Parquet first looks at the size of a page after 100 rows, however large they are.
+_WIDE_ROW_OPTIONS = {"parquet.page.size.row.check.min": "1"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
@@ -48,14 +53,56 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def stash(rows: DataFrame) -> DataFrame:
-    """`checkpoint` for loops, as a Parquet table in the shared folder.
+    """`checkpoint` as a Parquet table in the shared folder: smaller, and read column by column.
 
     A checkpoint inherits the planner's size estimate. Each join in a loop multiplies that estimate,
     until computing it takes longer than the job. A table's size is simply known.
     """
-    folder = scratch_folder(rows.sparkSession, "stash")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return Scratch(rows.sparkSession).stash(rows)
+
+
+class Scratch:
+    """The tables that a job needs only for a while. Leaving a `with` block removes them.
+
+    Each lies in a new folder that this object made, and nothing else is ever removed.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folders: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.release(*self._folders)
+
+    def stash(self, rows: DataFrame) -> DataFrame:
+        """Compute `rows` into a table, and free the shuffle files that went into it."""
+        folder = scratch_folder(self._spark, "stash")
+        with _setting(self._spark, _SHUFFLE_CLEANUP, "true"):
+            rows.write.options(**_WIDE_ROW_OPTIONS).parquet(folder)
+        table = self._spark.read.schema(rows.schema).parquet(folder)
+        self._folders[table] = folder
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that `stash` returned and that nothing will read again."""
+        settings = self._spark._jsparkSession.sessionState().newHadoopConf()
+        for table in tables:
+            path = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self._folders.pop(table))
+            path.getFileSystem(settings).delete(path, True)
+
+
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before != value:
+            spark.conf.set(name, before)
 
 
 def measured_checkpoint(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, int]]:
