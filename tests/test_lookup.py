@@ -1,8 +1,11 @@
+from collections import Counter
+
 import pytest
 
 from tests.compare import assert_same_rows
 from topicmood.operators.lookup import Lookup
 from topicmood.operators.parts import Parts
+from topicmood.plans import borrowing
 
 
 @pytest.fixture(scope="module")
@@ -25,12 +28,27 @@ def test_a_small_table_is_measured_and_broadcast(rows, facts, capsys):
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_large_table_is_joined_on_salted_keys(rows, facts, how, no_broadcasts, capsys):
-    joined = Lookup(facts, ["topic"]).join(rows, how)
+    joined = Lookup(facts, ["topic"]).join(rows, how, spread_by=["id"])
     joined.explain()
     assert "SortMergeJoin [topic#" in capsys.readouterr().out
     assert_same_rows(joined, rows.join(facts, "topic", how))
 
 
+def test_null_keys_are_spread_over_the_tasks(spark, facts, no_broadcasts, set_conf):
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    strays = spark.range(1200).selectExpr("id", "if(id < 0, 'hot', NULL) AS topic")
+    joined = Lookup(facts, ["topic"]).join(strays, "left", spread_by=["id"])
+    tasks = Counter(row[0] for row in joined.selectExpr("spark_partition_id()", "n").collect())
+    assert tasks.total() == 1200 and max(tasks.values()) < 400
+
+
+@pytest.mark.parametrize("report", [borrowing.fold_splits, borrowing.topic_categories])
+def test_salting_reads_no_columns_of_its_own(spark, sample_dir, report, no_broadcasts, capsys):
+    report(spark, sample_dir).explain("formatted")
+    scans = [line for line in capsys.readouterr().out.splitlines() if "ReadSchema" in line]
+    assert scans and not any("text:" in scan or "concepts:" in scan for scan in scans)
+
+
 def test_only_large_groups_are_split_and_each_part_gets_its_model(rows, facts, small_parts):
     parts = Parts.of(rows.where("topic IS NOT NULL"), folds=3)
     sizes = parts.rows.groupBy(parts.key).count().collect()

@@ -134,7 +134,7 @@ def _borrowed_rows(picks: DataFrame, pool: DataFrame, few_topics: bool) -> DataF
     if few_topics:
         return ranked.join(messages, "row_id")
     # A richly annotated row may be picked by every topic, which makes its id a hot key.
-    return salted_join(checkpoint(ranked), messages, ["row_id"])
+    return salted_join(checkpoint(ranked), messages, ["row_id"], spread_by=["topic"])
 
 
 def _segment_sizes(
@@ -163,7 +163,7 @@ def _chain(sizes: DataFrame, by: Sequence[str]) -> Lookup:
 
 def _place(rows: DataFrame, segments: Lookup) -> DataFrame:
     """Turn the `row_no` of each row that its segment has room for into a corpus `position`."""
-    placed = segments.join(rows).where("row_no <= size")
+    placed = segments.join(rows, spread_by=["row_no"]).where("row_no <= size")
     placed = placed.withColumn("position", F.expr("n_before + row_no"))
     tasks = tasks_for(rows.sparkSession, segments.measures["n_corpus_rows"])
     dealt = placed.repartition(tasks, "topic", F.expr(f"position div {_STRETCH_ROWS}"))

@@ -138,7 +138,7 @@ def select_terms(counts: DataFrame, by: Sequence[str], features: Features) -> Da
     oversized = Lookup(frequent.groupBy(key).count().where(f"count > {features.max_terms}"), key)
     if oversized.n_rows == 0:
         return frequent
-    sized = oversized.join(frequent, "left")
+    sized = oversized.join(frequent, "left", spread_by=["term"])
     ranked = number_rows(sized.where("count IS NOT NULL"), key, [F.desc("total"), "term"], "place")
     kept = [sized.where("count IS NULL"), ranked.where(F.col("place") <= features.max_terms)]
     return checkpoint(union_all(kept).select(frequent.columns))
@@ -185,7 +185,8 @@ def term_weights(
     """One row per document, block and vocabulary term in it, with `tf` and `weight` = tf * idf."""
     key = [*by, "block", "term"]
     frequencies = term_frequencies(documents, features.blocks)
-    known = Lookup(vocabulary.select(*key, "idf"), key).join(frequencies)
+    idfs = Lookup(vocabulary.select(*key, "idf"), key)
+    known = idfs.join(frequencies, spread_by=row_columns(documents))
     return known.selectExpr(*row_columns(documents), "block", "term", "tf", "tf * idf AS weight")
 
 

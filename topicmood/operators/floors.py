@@ -37,7 +37,8 @@ def trial_floors(quotas: DataFrame, candidates: DataFrame) -> DataFrame:
     floors = fitting.groupBy("label", "power").agg(F.min("n_words").alias("floor"))
     power = f"ceil(log2(greatest({MIN_TRIAL_ROWS}, quota * {TRIAL_ROWS_PER_PICK}))) AS power"
     sized = quotas.where("quota > 0").selectExpr(*SEARCH, power)
-    return Lookup(floors, ["label", "power"]).join(sized).select(*SEARCH, "floor")
+    found = Lookup(floors, ["label", "power"]).join(sized, spread_by=["topic"])
+    return found.select(*SEARCH, "floor")
 
 
 def proven_floors(

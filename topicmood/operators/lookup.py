@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
 from topicmood.runtime import checkpoint, measured_checkpoint
 
@@ -34,23 +34,33 @@ class Lookup:
     def is_small(self) -> bool:
         return self.n_bytes <= BROADCAST_BYTES
 
-    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """`rows.join(table)`: a broadcast if the table is small, otherwise a salted shuffle."""
+    def join(self, rows: DataFrame, how: str = "inner", spread_by: Sequence[str] = ()) -> DataFrame:
+        """`rows.join(table)`: a broadcast if the table is small, otherwise a shuffle.
+
+        If a key may have very many `rows`, name the columns that tell them apart as `spread_by`.
+        """
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.on, how)
-        return salted_join(rows, self.table, self.on, how)
+        if spread_by:
+            return salted_join(rows, self.table, self.on, spread_by, how)
+        return rows.join(self.table.hint("merge"), self.on, how)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, table: DataFrame, on: list[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """A shuffle join that spreads each hot key of `rows` over as many tasks as its size calls for.
 
-    Only the hot keys' rows of `table` are copied. `how` is inner or one of the left joins.
+    The salt is a hash of the `spread_by` columns, so no other column is read for it. Only the hot
+    keys' rows of `table` are copied. Null keys match nothing and are spread over all tasks. `how`
+    is inner or one of the left joins.
     """
     hot = F.broadcast(_hot_keys(rows, on))
     salts = F.coalesce("_salts", F.lit(1))
-    salted = rows.join(hot, on, "left").select(
-        *rows.columns, F.pmod(F.xxhash64(*rows.columns), salts).alias("_salt")
-    )
+    scattered = F.xxhash64(*spread_by)
+    has_key = F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in on))
+    salt = F.when(has_key, F.pmod(scattered, salts)).otherwise(scattered)
+    salted = rows.join(hot, on, "left").select(*rows.columns, salt.alias("_salt"))
     copies = table.join(hot, on, "left").select(
         *table.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
     )
@@ -65,10 +75,10 @@ def _hot_keys(rows: DataFrame, on: list[str]) -> DataFrame:
 
 
 def row_bytes(schema: StructType) -> Column:
-    """The size in memory of a row of numbers, strings and arrays of numbers."""
+    """The size in memory of a row of numbers, strings, bytes and arrays of numbers."""
     sizes = [f"{16 * len(schema)}L"]
     for field in schema:
-        if isinstance(field.dataType, StringType):
+        if isinstance(field.dataType, StringType | BinaryType):
             sizes.append(f"coalesce(octet_length(`{field.name}`), 0)")
         elif isinstance(field.dataType, ArrayType):
             sizes.append(f"8L * coalesce(array_size(`{field.name}`), 0)")

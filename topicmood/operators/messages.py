@@ -93,4 +93,5 @@ def is_polar() -> Column:
 def in_frequent_topics(messages: DataFrame, min_rows: int = MIN_TOPIC_ROWS) -> DataFrame:
     """The rows of topics with at least `min_rows` rows, with that number as `n_own`."""
     sizes = messages.groupBy("topic").agg(F.count("*").alias("n_own"))
-    return Lookup(sizes.where(F.col("n_own") >= min_rows), ["topic"]).join(messages)
+    frequent = Lookup(sizes.where(F.col("n_own") >= min_rows), ["topic"])
+    return frequent.join(messages, spread_by=["row_id"])

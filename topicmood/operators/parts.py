@@ -67,7 +67,7 @@ class Parts:
         sized = rows
         n_parts = F.when(has_no_group, size["n_strays"] // PART_ROWS + 1)
         if split_groups:
-            sized = split_groups.join(rows, "left")
+            sized = split_groups.join(rows, "left", spread_by=rows.columns)
             n_parts = n_parts.otherwise(F.col("n_parts"))
         part = F.pmod(F.xxhash64(*rows.columns), n_parts).cast("int") + 1
         fold = F.when(n_parts.isNotNull(), F.col("fold") if folds else 0)

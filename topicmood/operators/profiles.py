@@ -39,9 +39,9 @@ class Profiles:
             return
         sizes = listed.groupBy("topic").count()
         wide = Lookup(sizes.where(F.col("count") > MAX_PACKED_WORDS), ["topic"])
-        self.packed = checkpoint(_pack(wide.join(listed, "left_anti")))
+        self.packed = checkpoint(_pack(wide.join(listed, "left_anti", spread_by=["words"])))
         if wide.n_rows:
-            self.loose = wide.join(listed, "left_semi")
+            self.loose = wide.join(listed, "left_semi", spread_by=["words"])
 
 
 def _pack(listed: DataFrame) -> DataFrame:

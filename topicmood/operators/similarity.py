@@ -118,13 +118,14 @@ class PoolSearch:
             *SEARCH, "if(n_picks = quota, weakest, 0) AS floor"
         )
         bars = Lookup(floors, SEARCH)
-        rivals = bars.join(self._select(pool, lambda _: bars.table)).where("overlap >= floor")
-        rivals = checkpoint(rivals.select(picks.columns))
+        rivals = bars.join(self._select(pool, lambda _: bars.table), spread_by=["row_id"])
+        rivals = checkpoint(rivals.where("overlap >= floor").select(picks.columns))
 
-        contested = Lookup(rivals.select(SEARCH).distinct(), SEARCH).join(picks)
+        challenged = Lookup(rivals.select(SEARCH).distinct(), SEARCH)
+        contested = challenged.join(picks, spread_by=["row_id"])
         order = [F.desc("overlap"), "row_id"]
         ranked = number_rows(union_all([contested, rivals]), SEARCH, order, "place")
-        kept = self._quotas.join(ranked).where("place <= quota")
+        kept = self._quotas.join(ranked, spread_by=["row_id"]).where("place <= quota")
         return kept.withColumn("pick_no", F.col("place")).select(picks.columns)
 
     def _select(self, pool: Pool, floors_among: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -155,7 +156,7 @@ class PoolSearch:
             offered = candidates.withColumn("cohort", F.expr("0L"))
         else:
             cohorts = Lookup(searches.select(*_COHORT, "floor").distinct(), ["label"])
-            offered = cohorts.join(candidates).where("n_words >= floor")
+            offered = cohorts.join(candidates, spread_by=["row_id"]).where("n_words >= floor")
 
         offered = offered.select(*_COHORT, "row_id", "categories", "copies")
         ordered = with_sequence(offered, [*_COHORT, "row_id"], "tile")

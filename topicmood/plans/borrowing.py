@@ -89,11 +89,12 @@ def borrow_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     picks = checkpoint(search.select(offered).select("topic", "row_id"))
     demand = picks.groupBy("row_id").agg(F.count("*").alias("n_borrowers"))
     sources = demand.join(pool.selectExpr("row_id", "topic AS source_topic"), "row_id")
-    flows = Lookup(sources, ["row_id"]).join(picks).groupBy("topic", "source_topic")
-    flows = flows.agg(
+    traced = Lookup(sources, ["row_id"]).join(picks, spread_by=["topic"])
+    flows = traced.groupBy("topic", "source_topic").agg(
         F.count("*").alias("n_borrowed"), F.count_if(F.col("n_borrowers") > 1).alias("n_shared")
     )
-    with_totals = Lookup(picks.groupBy("topic").count(), ["topic"]).join(flows)
+    totals = Lookup(picks.groupBy("topic").count(), ["topic"])
+    with_totals = totals.join(flows, spread_by=["source_topic"])
     return with_totals.withColumn("share", F.expr("n_borrowed / count")).drop("count")
 
 

@@ -112,5 +112,5 @@ def _with_field_places(records: DataFrame, layout: Layout) -> DataFrame:
         "size(names) AS n_fields",
         *[f"int(array_position(names, '{HEADER_NAMES[c]}')) - 1 AS {c}_at" for c in layout.columns],
     )
-    placed = Lookup(headers, ["file_name"]).join(records, "left")
+    placed = Lookup(headers, ["file_name"]).join(records, "left", spread_by=["record_id"])
     return placed.withColumn("is_header", F.expr("record_id <=> header_id"))

@@ -33,8 +33,8 @@ def read_records(spark: SparkSession, folder: str, separator: str) -> DataFrame:
     if n_bytes > MAX_RECORD_BYTES:
         sizes = together.groupBy(_RECORD).agg(F.sum(_line_bytes()).alias("size"))
         runaways = Lookup(sizes.where(F.col("size") > MAX_RECORD_BYTES), _RECORD)
-        alone = union_all([alone, runaways.join(together, "left_semi")])
-        together = runaways.join(together, "left_anti")
+        alone = union_all([alone, runaways.join(together, "left_semi", ["line_no"])])
+        together = runaways.join(together, "left_anti", ["line_no"])
 
     joined = together.groupBy(_RECORD).agg(
         F.min("line_no").alias("line_no"),

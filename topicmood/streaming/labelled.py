@@ -96,7 +96,7 @@ class LiveModels(TableUpdateJob):
         counts = self._counts.read()
         large = counts.where(f"{IS_DOCUMENT_COUNT} AND df >= {MIN_TOPIC_ROWS}").select("topic")
         touched = large.join(changes.select("topic").distinct(), "topic")
-        counts = Lookup(touched, ["topic"]).join(counts)
+        counts = Lookup(touched, ["topic"]).join(counts, spread_by=["term"])
         model = NaiveBayes().fit_counts(counts, self._scale, self._features)
         self.models.save_naive_bayes(model, batch)
 
