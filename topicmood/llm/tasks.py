@@ -18,6 +18,8 @@ from topicmood.llm.words import SLICE_BYTES, text_slices
 Columns = Mapping[str, Any]
 Batches = Iterator[pa.RecordBatch]
 
+TEXT_KEY = ["text_id", "version"]
+
 
 def map_batches(
     rows: DataFrame, kernel: Callable[[Batches], Iterable[Columns]], schema: StructType | str
@@ -44,9 +46,20 @@ def map_texts(
     return map_batches(rows, lambda batches: map(kernel, text_slices(batches, max_bytes)), schema)
 
 
+def map_rows(
+    rows: DataFrame, kernel: Callable[[pa.RecordBatch], Columns], schema: StructType | str
+) -> DataFrame:
+    """Call `kernel` on one row at a time. For rows that each pack a large block of data."""
+
+    def each_row(batches: Batches) -> Iterator[Columns]:
+        return (kernel(batch.slice(at, 1)) for batch in batches for at in range(len(batch)))
+
+    return map_batches(rows, each_row, schema)
+
+
 def map_shards(
     rows: DataFrame,
-    n_shards: int,
+    tasks: int,
     kernel: Callable[[int, Batches], Iterable[Columns]],
     schema: StructType | str,
     order: Sequence[str] = (),
@@ -60,7 +73,7 @@ def map_shards(
         for shard, own in by_shard(batches):
             yield from kernel(shard, own)
 
-    dealt = rows.repartition(n_shards, "shard").sortWithinPartitions("shard", *order)
+    dealt = rows.repartition(tasks, "shard").sortWithinPartitions("shard", *order)
     return map_batches(dealt, each_shard, schema)
 
 
@@ -83,6 +96,15 @@ def broadcast_model[Model](spark: SparkSession, model: Model) -> Callable[[], Mo
     return lambda: kind(**fields.value)
 
 
+def keyed_texts(documents: DataFrame, *more: str) -> DataFrame:
+    """`text` and `more`, with the `TEXT_KEY` by which findings about a text get back to its row.
+
+    Unlike `doc_id` alone, that is never null and tells apart different texts that share an id.
+    """
+    text_id = "coalesce(bigint(doc_id), xxhash64(text)) AS text_id"
+    return documents.selectExpr(text_id, "hash(text) AS version", "text", *more)
+
+
 def columns_of(batch: pa.RecordBatch) -> dict[str, pa.Array]:
     return dict(zip(batch.column_names, batch.columns))
 
