@@ -24,6 +24,7 @@ from topicmood.operators.grouped import extended
 MAX_EXAMPLES = 2**13
 DIMENSIONS = 48
 NEIGHBOURS = 15
+GOOD_SCORE = 0.5
 
 # Words and word shapes are each hashed to this many terms.
 TERM_BUCKETS = 2**10
@@ -92,7 +93,16 @@ class NeighbourClassifier:
 
         rows = documents.drop("score", "predicted")
         rows = map_texts(rows, scored, extended(rows, rows.columns, "score double"))
-        return rows.withColumn("predicted", F.expr("int(score >= 0.5)"))
+        return rows.withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int"))
+
+    def keep_good(self, documents: DataFrame) -> DataFrame:
+        """The rows that `score` would predict to be good, with their columns unchanged."""
+        model = broadcast_model(documents.sparkSession, self)
+
+        def kept(batch: pa.RecordBatch) -> Columns:
+            return columns_of(batch.filter(model().score_texts(batch["text"]) >= GOOD_SCORE))
+
+        return map_texts(documents, kept, documents.schema)
 
     def embed(self, texts: pa.Array) -> np.ndarray:
         """The latent unit vector of each text."""

@@ -9,9 +9,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicmood.llm import bpe
+from topicmood.llm.language_model import TrigramModel
+from topicmood.llm.mentions import KINDS
 from topicmood.llm.mixing import Mix
+from topicmood.llm.near_duplicates import NearDuplicates
+from topicmood.llm.personal_data import DISCOVERED, PersonalData
+from topicmood.llm.pivot_index import link_embeddings
 from topicmood.llm.quality_neighbours import NeighbourClassifier
 from topicmood.llm.quality_rules import judge_quality
+from topicmood.llm.substrings import remove_repeats
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
@@ -43,6 +49,22 @@ def is_held_out(folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(1)
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log probability under a trigram model learnt without a held-out fifth."""
+    documents = read_table(spark, data_dir, "documents")
+    model, scores = TrigramModel.fit_and_score(documents, is_training=~is_held_out(5))
+    return scores.selectExpr(
+        *("doc_id", "NOT is_training AS held_out", "n_tokens", "n_known"),
+        f"{model.lexicon.unigrams.n_tokens}L AS train_tokens",
+        *("base_score", "score", "perplexity"),
+    )
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's links at a cosine of 0.9 or more, and the group that they put it in."""
+    return link_embeddings(read_table(spark, data_dir, "embeddings"))
+
+
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's counts, and whether the weighted votes of the quality rules keep it."""
     return judge_quality(read_table(spark, data_dir, "documents")).select(
@@ -51,6 +73,37 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words every document loses to repeats of 35 words, and a digest of the rest."""
+    cut = remove_repeats(read_table(spark, data_dir, "documents"))
+    return cut.selectExpr("doc_id", "n_words", "n_removed", "sha2(text, 256) AS kept_sha256")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's personal data: counts and a digest of the known kinds, and all spans."""
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+
+    def counted(kind: str) -> str:
+        return f"bigint(size(filter(spans, s -> s.kind = '{kind}'))) AS n_{kind}"
+
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    formed = listed(f"filter(spans, s -> s.kind != '{DISCOVERED}')")
+    return PersonalData().annotate(documents).selectExpr(
+        "doc_id",
+        *map(counted, KINDS),
+        f"sha2({formed}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
+        counted(DISCOVERED),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near duplicates, and whether it is the one that stays."""
+    return NearDuplicates().groups(read_table(spark, data_dir, "documents")).drop("n_rows")
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality by its labelled neighbours, learnt without a held-out third."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
