@@ -1,4 +1,5 @@
 import re
+import time
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -29,6 +30,7 @@ def test_cleaning_drops_mentions_links_and_non_letters(spark):
         "go:http://x.example,next": "go",
         "www.a.example 2day": "www a example day",
         "9://kept a9://dropped": "kept",
+        "@a1b://dropped a1b2c": "a b c",
         "café": "caf",
         "123 :)": "",
         None: "",
@@ -50,6 +52,13 @@ def test_a_very_long_text_is_cleaned_whole(spark):
     check(spark, clean, {f"{long_word}{' !' * 200_000}{many_words}Z": f"{long_word} {many_words}z"})
 
 
+def test_a_long_run_of_letters_and_digits_takes_linear_time(spark):
+    mixed = spark.range(1).select(clean(F.repeat(F.concat(F.lit("a"), "id"), 200_000)))
+    started = time.monotonic()
+    assert mixed.first()[0] == " ".join("a" * 200_000)
+    assert time.monotonic() - started < 20
+
+
 def test_annotations_have_their_own_separators(spark):
     paths = {"/a/b;/c, d": "a b c d", "news;Weather": "newsweather", "/İzmir": "i zmir", None: ""}
     check(spark, clean_categories, paths)

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 # What a message is scanned for, from left to right: a mention, a link, or words of ASCII letters.
 # Only words are captured; whatever lies between matches is punctuation, digits or other scripts.
 # One match takes a whole run of words, up to the next that could be the start of a link.
-MENTION_LINK_OR_WORDS = r"@[A-Za-z]+|[A-Za-z]\w*+://\S+|([A-Za-z]++(?: [A-Za-z]++(?![\w:]))*+)"
+# A run of letters and digits is tested for being a link once, at its first letter. After that its
+# words are taken together with the digits before them, which keeps the scan linear.
+MENTION_LINK_OR_WORDS = (
+    r"@[A-Za-z]++[0-9_]*+"
+    r"|[A-Za-z]\w*+://\S+"
+    r"|(?:[0-9_](?<=[A-Za-z].)[0-9_]*+)?([A-Za-z]++(?: [A-Za-z]++(?![\w:]))*+)"
+)
 
 
 def clean(text: Column) -> Column:
