@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests.samples import standard_tables, write_tables
-from topicmood.operators import floors, lookup, ordering, parts, similarity
+from topicmood.operators import lookup, ordering, parts, similarity
 from topicmood.session import build_session
 
 
@@ -22,14 +22,20 @@ def spark():
     return session
 
 
+def _data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def small_data_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
@@ -77,7 +83,5 @@ def small_parts(monkeypatch):
 @pytest.fixture
 def small_tiles(monkeypatch):
     monkeypatch.setattr(similarity, "COHORT_TOPICS", 2)
-    monkeypatch.setattr(similarity, "TILE_ROWS", 64)
-    monkeypatch.setattr(floors, "MAX_TRIAL_SHARE", 0.3)
-    monkeypatch.setattr(floors, "MIN_TRIAL_ROWS", 8)
-    monkeypatch.setattr(floors, "TRIAL_ROWS_PER_PICK", 4)
+    monkeypatch.setattr(similarity, "TILE_ROWS", 8)
+    monkeypatch.setattr(similarity, "COMMON_SHARE", 0.2)

@@ -1,12 +1,13 @@
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from tests.compare import assert_matches_sql, assert_same_rows, sql_records
 from tests.samples import table
+from topicmood.kernels import overlap
 from topicmood.operators import profiles, similarity
 from topicmood.operators.corpus import build_corpus, contiguous_fold, stratify_folds
-from topicmood.operators.floors import trial_floors
 from topicmood.operators.quotas import topic_quotas
 from topicmood.plans import borrowing, borrowing_sql, steps_sql
 from topicmood.plans.inputs import read_corpus
@@ -98,7 +99,7 @@ def test_impossible_settings_are_refused(spark):
     ],
     ids=["overlap", "picks", "corpus"],
 )
-def test_cohorts_tiles_and_floors_change_no_result(spark, sample_dir, small_tiles, plan, sql):
+def test_cohorts_tiles_and_rounds_change_no_result(spark, sample_dir, small_tiles, plan, sql):
     assert assert_matches_sql(plan(spark, sample_dir), sql, sample_dir) > 0
 
 
@@ -107,12 +108,12 @@ def test_a_corpus_needs_no_broadcast_of_its_topics(spark, sample_dir, no_broadca
     assert assert_matches_sql(corpus, borrowing_sql.BINARY_CORPUS, sample_dir) > 0
 
 
-def test_trials_grow_with_the_quota_and_stay_within_their_share_of_the_pool(spark, small_tiles):
-    candidates = spark.range(1, 1001).selectExpr("1 AS label", "int(id) AS n_words")
-    sizes = [("none", 1, 0), ("small", 1, 1), ("medium", 1, 10), ("huge", 1, 10**9)]
-    quotas = spark.createDataFrame(sizes, "topic string, label int, quota bigint")
-    admitted = trial_floors(quotas, candidates).selectExpr("topic", "1001 - floor")
-    assert_same_rows(admitted, [("small", 8), ("medium", 64), ("huge", 300)])
+def test_a_lower_quality_scores_fewer_strings():
+    strings = [" ".join(["news"] * (n // 2) + ["other"] * (n - n // 2)) for n in range(1, 65)]
+    rows = pa.table({"row_id": range(64), "label": [1] * 64, "categories": strings})
+    tile = overlap.Tile(rows, pa.table({"topic": ["cup"], "quota": [1], "words": ["news"]}))
+    # The longest string overlaps by 32, so others need 32, 40 or 64 words to be worth a look.
+    assert [overlap.strings_to_score(tile, q).item() for q in (1, 0.8, 0.5)] == [33, 25, 4]
 
 
 def test_profiles_too_large_to_pack_give_the_same_overlaps(spark, sample_dir, monkeypatch):
@@ -131,9 +132,7 @@ def test_one_cohort_may_have_many_tiles(spark, sample_dir, monkeypatch):
 
 
 @pytest.mark.parametrize("quality", [0.9, 0.5])
-def test_approximate_picks_fill_the_quotas_and_keep_their_promise(
-    spark, data_dir, small_tiles, quality
-):
+def test_approximate_picks_fill_the_quotas_and_keep_their_promise(spark, data_dir, quality):
     def from_sql(step):
         return sql_records(steps_sql.query(steps_sql.BINARY_CORPUS, f"FROM {step}"), data_dir)
 

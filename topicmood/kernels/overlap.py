@@ -1,19 +1,22 @@
 """Category overlap between one tile of pool rows and one cohort of topics.
 
-`rows` holds `row_id`, `label`, cleaned `categories` and `copies`. A tile has a single label.
-`profiles` has one or more lines per `topic`, each with space-separated `words` or null. Scores are
-reduced in the task, and no list of pairs is ever built.
+`rows` holds `row_id`, `label` and cleaned `categories`. A tile has a single label. `lines` has one
+line per `topic` with its `quota`, and perhaps more without; each has space-separated `words` or
+null. Scores are reduced in the task, and no list of pairs is ever built.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from topicmood.kernels.arrays import for_group, ranges, with_columns
+from topicmood.kernels.arrays import for_group, ranges
+
+# Every search first tries this share of a tile's strings, the longest, to learn what it can get.
+TRIAL_SHARE = 1 / 16
 
 # Topics that are scored in one sweep over the tile's words.
 _SWEEP_TOPICS = 64
@@ -21,95 +24,133 @@ _SWEEP_TOPICS = 64
 _SWEEP_WORDS = 128
 
 
-def count_levels(rows: pa.Table, profiles: pa.Table, key: Sequence[str]) -> pa.Table | None:
-    """For each topic, the number of the tile's rows at each overlap, counting their `copies`."""
-    if not len(rows) or not len(profiles):
+def count_levels(rows: pa.Table, lines: pa.Table) -> pa.Table | None:
+    """For each topic, the number of the tile's rows at each overlap."""
+    if not len(rows) or not len(lines):
         return None
-    categories = rows["categories"].combine_chunks().dictionary_encode()
-    copies = np.bincount(categories.indices, rows["copies"].to_numpy())
-    topics = profiles["topic"].unique()
-    levels = []
-    counts = []
-    for score in _overlaps(categories.dictionary, profiles, topics):
-        histogram = np.bincount(score, copies)
-        levels.append(np.flatnonzero(histogram))
-        counts.append(histogram[levels[-1]])
-    topic_no = np.repeat(np.arange(len(topics)), [len(found) for found in levels])
-    return for_group(
-        rows,
-        key,
-        topic=topics.take(topic_no),
-        overlap=np.concatenate(levels),
-        n_candidates=np.concatenate(counts),
-    )
-
-
-def take_rows(rows: pa.Table, profiles_and_claims: pa.Table) -> pa.Table | None:
-    """Hand each topic its best rows, by overlap and then by `row_id`, as far as they last.
-
-    Claims are the lines that have `n_wanted`. A topic's claims take that many rows each, in turn,
-    and number them on from `n_before`.
-    """
-    claims = profiles_and_claims.filter(pc.field("n_wanted") > 0)
-    if not len(claims) or not len(rows):
+    tile = Tile(rows, lines)
+    histograms = [np.bincount(score, tile.copies) for _, score in tile.overlaps(tile.n_strings)]
+    levels = [np.flatnonzero(histogram) for histogram in histograms]
+    counts = np.concatenate([histogram[at] for histogram, at in zip(histograms, levels)])
+    return tile.results(levels, overlap=np.concatenate(levels), n_candidates=counts)
+
+
+def best_rows(rows: pa.Table, lines: pa.Table, quality: float) -> pa.Table | None:
+    """Each topic's best rows by overlap and then `row_id`, up to its quota, that clear its `bar`."""
+    if not len(rows) or not len(lines):
         return None
-    claims = claims.sort_by([("topic", "ascending"), ("n_before", "ascending")])
-    topics = claims["topic"].combine_chunks().dictionary_encode()
-    wanted = np.minimum(claims["n_wanted"].to_numpy(), len(rows))
-    rows = rows.sort_by("row_id")
-    categories = rows["categories"].combine_chunks().dictionary_encode()
-    category_of_row = categories.indices.to_numpy().astype(np.intp)
-
-    picked = []
-    overlaps = []
-    scores = _overlaps(categories.dictionary, profiles_and_claims, topics.dictionary)
-    for score, n_picks in zip(scores, np.bincount(topics.indices, wanted).astype(int)):
-        # Each category string is on a row at least, so the best `n_picks` of them are enough.
-        cut = max(len(score) - n_picks, 0)
-        weakest = np.partition(score.astype(np.int32), cut)[cut]
-        near = np.flatnonzero((score >= weakest).take(category_of_row))
-        overlap = score[category_of_row[near]].astype(np.int32)
-        best = np.argsort(-overlap, kind="stable")[:n_picks]
-        picked.append(near[best])
-        overlaps.append(overlap[best])
-
-    return with_columns(
-        claims.select(["label", "topic"]).take(np.repeat(np.arange(len(claims)), wanted)),
-        row_id=rows["row_id"].take(np.concatenate(picked)),
-        overlap=np.concatenate(overlaps),
-        pick_no=ranges(claims["n_before"].to_numpy() + 1, wanted),
-    )
-
-
-def _overlaps(categories: pa.Array, profiles: pa.Table, topics: pa.Array) -> Iterator[np.ndarray]:
-    """Yield, topic by topic, the overlap of each distinct category string."""
-    profiles = profiles.filter(pc.field("topic").isin(topics))
-    profile_words = pc.split_pattern(profiles["words"].combine_chunks(), " ")
-    known = profile_words.flatten().dictionary_encode()
-    known_word = known.indices.to_numpy()
-    n_known = len(known.dictionary)
-    topic_of_line = pc.index_in(profiles["topic"], topics).to_numpy()
-    known_topic = topic_of_line[profile_words.value_parent_indices().to_numpy()]
-
-    word_lists = pc.split_pattern(categories, " ")
-    word = pc.index_in(word_lists.flatten(), known.dictionary).fill_null(n_known).to_numpy()
-    # With the longest strings first, the k-th words of all strings add up in one array operation.
-    lengths = word_lists.value_lengths().to_numpy()
-    longest_first = np.argsort(-lengths)
-    starts = word_lists.offsets.to_numpy()[longest_first]
-    n_longer_than = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
-    ends = (starts + lengths[longest_first])[: np.sum(lengths > _SWEEP_WORDS)]
-    restored = np.argsort(longest_first)
-
-    for first in range(0, len(topics), _SWEEP_TOPICS):
-        width = min(_SWEEP_TOPICS, len(topics) - first)
-        swept = (known_topic >= first) & (known_topic < first + width)
-        has_word = np.zeros((n_known + 1, width), np.min_scalar_type(lengths.max()))
-        has_word[known_word[swept], known_topic[swept] - first] = 1
-        overlap = np.zeros((len(lengths), width), has_word.dtype)
-        for k, n_strings in enumerate(n_longer_than[:_SWEEP_WORDS]):
-            overlap[:n_strings] += has_word.take(word[starts[:n_strings] + k], axis=0)
-        for at, end in enumerate(ends):
-            rest = word[starts[at] + _SWEEP_WORDS : end]
+    tile = Tile(rows, lines)
+    quotas, bars = tile.searches["quota"].to_numpy(), tile.bars()
+    picks = [None] * len(quotas)
+    for topic, score in tile.overlaps(strings_to_score(tile, quality)):
+        picks[topic] = tile.best_merits(score, quotas[topic], bars[topic])
+    overlap, earliness = np.divmod(np.concatenate(picks), len(rows))
+    sizes = np.array([len(own) for own in picks])
+    numbers = ranges(np.ones_like(sizes), sizes)
+    return tile.results(picks, row_id=tile.row_ids[~earliness], overlap=overlap, pick_no=numbers)
+
+
+def strings_to_score(tile: Tile, quality: float) -> np.ndarray:
+    """Per topic, how many of the longest strings matter. None overlaps by more words than it has."""
+    n_tried = int(np.ceil(TRIAL_SHARE * tile.n_strings))
+    quotas = tile.searches["quota"].to_numpy()
+    weakest = tile.bars() // len(tile.row_ids)
+    for topic, score in tile.overlaps(n_tried):
+        weakest[topic] = max(weakest[topic], tile.cut_off(score, quotas[topic]))
+    return np.maximum(np.searchsorted(-tile.lengths * quality, -weakest, side="right"), n_tried)
+
+
+class Tile:
+    """A tile's distinct category strings, longest first, and the words that each topic has.
+
+    A row's *merit* orders by overlap and then earliness: overlap * rows + the number of later rows.
+    """
+
+    def __init__(self, rows: pa.Table, lines: pa.Table) -> None:
+        self._rows = rows.sort_by("row_id")
+        self.row_ids = self._rows["row_id"].to_numpy()
+        self.searches = lines.filter(pc.field("quota").is_valid())
+        coded = self._rows["categories"].combine_chunks().dictionary_encode()
+        word_lists = pc.split_pattern(coded.dictionary, " ")
+        lengths = word_lists.value_lengths().to_numpy()
+        longest_first = np.argsort(-lengths, kind="stable")
+        self.n_strings, self.lengths = len(lengths), lengths[longest_first]
+        self._word_starts = word_lists.offsets.to_numpy()[longest_first]
+
+        string_of_row = np.argsort(longest_first)[coded.indices.to_numpy()]
+        self.copies = np.bincount(string_of_row)
+        self._earliness = len(rows) - 1 - np.argsort(string_of_row, kind="stable")
+        self._row_starts = np.cumsum(self.copies) - self.copies
+
+        known = word_lists.flatten().dictionary_encode()
+        self._words, self._n_words = known.indices.to_numpy(), len(known.dictionary)
+        self._profiles = _profiles(lines, self.searches["topic"], known.dictionary)
+
+    def bars(self) -> np.ndarray:
+        """Per topic, the least merit that beats its weakest pick from other tiles."""
+        if "bar" not in self.searches.column_names:
+            return np.zeros(len(self.searches), np.int64)
+        overlap, earliness = self.searches["bar"].flatten()
+        row_ids = ~earliness.fill_null(np.iinfo(np.int64).min).to_numpy()
+        n_later = len(self.row_ids) - np.searchsorted(self.row_ids, row_ids, side="right")
+        return overlap.fill_null(0).to_numpy().astype(np.int64) * len(self.row_ids) + n_later
+
+    def cut_off(self, score: np.ndarray, quota: int) -> int:
+        """The overlap at which the rows of the scored strings fill a quota, or else 0."""
+        n_as_good = np.cumsum(np.bincount(score, self.copies[: len(score)])[::-1])
+        return max(np.count_nonzero(n_as_good >= quota) - 1, 0)
+
+    def best_merits(self, score: np.ndarray, quota: int, bar: int) -> np.ndarray:
+        """The highest merits from `bar` on. Only strings whose first row is among them count."""
+        n_rows = len(self.row_ids)
+        strings = np.flatnonzero(score >= max(self.cut_off(score, quota), bar // n_rows))
+        base = score[strings].astype(np.int64) * n_rows
+        best = _highest(base + self._earliness[self._row_starts[strings]], quota)
+        n_each = np.minimum(self.copies[strings[best]], quota)
+        places = ranges(self._row_starts[strings[best]], n_each)
+        merits = np.repeat(base[best], n_each) + self._earliness[places]
+        return np.sort(merits[merits >= bar])[::-1][:quota].copy()
+
+    def overlaps(self, n_strings: np.ndarray | int) -> Iterator[tuple[int, np.ndarray]]:
+        """Each topic's number, and its overlap with as many of the strings as it wants."""
+        wanted = np.broadcast_to(n_strings, len(self.searches))
+        by_need = np.argsort(wanted, kind="stable")
+        for first in range(0, len(wanted), _SWEEP_TOPICS):
+            topics = by_need[first : first + _SWEEP_TOPICS]
+            for topic, score in zip(topics, self._sweep(topics, wanted[topics[-1]])):
+                yield topic, score[: wanted[topic]]
+
+    def results(self, per_topic: list[np.ndarray], **columns: np.ndarray) -> pa.Table:
+        topics = np.repeat(np.arange(len(per_topic)), [len(own) for own in per_topic])
+        return for_group(self._rows, ["label"], topic=self.searches["topic"].take(topics), **columns)
+
+    def _sweep(self, topics: np.ndarray, n_strings: int) -> np.ndarray:
+        """With the longest strings first, the k-th words of all add up in one array operation."""
+        lengths, starts = self.lengths[:n_strings], self._word_starts
+        profiles = self._profiles.take(topics)
+        has_word = np.zeros((self._n_words + 1, len(topics)), np.min_scalar_type(lengths[0]))
+        has_word[profiles.flatten().to_numpy(), profiles.value_parent_indices().to_numpy()] = 1
+
+        overlap = np.zeros((n_strings, len(topics)), has_word.dtype)
+        n_longer_than = n_strings - np.cumsum(np.bincount(lengths))[:-1]
+        for k, n_long in enumerate(n_longer_than[:_SWEEP_WORDS]):
+            overlap[:n_long] += has_word.take(self._words[starts[:n_long] + k], axis=0)
+        for at in np.flatnonzero(lengths > _SWEEP_WORDS):
+            rest = self._words[starts[at] + _SWEEP_WORDS : starts[at] + lengths[at]]
             overlap[at] += has_word.take(rest, axis=0).sum(axis=0, dtype=has_word.dtype)
-        yield from np.ascontiguousarray(overlap.take(restored, axis=0).T)
+        return np.ascontiguousarray(overlap.T)
+
+
+def _profiles(lines: pa.Table, topics: pa.ChunkedArray, words: pa.Array) -> pa.ListArray:
+    """Each topic's words as places in `words`. One that isn't there gets the place after them."""
+    owners = pc.index_in(lines["topic"], topics.combine_chunks()).to_numpy()
+    by_topic = np.argsort(owners, kind="stable")
+    listed = pc.split_pattern(lines["words"].take(by_topic).combine_chunks(), " ")
+    places = pc.index_in(listed.flatten(), words).fill_null(len(words))
+    first_lines = np.searchsorted(owners[by_topic], np.arange(len(topics) + 1))
+    return pa.ListArray.from_arrays(listed.offsets.take(first_lines), places)
+
+
+def _highest(values: np.ndarray, count: int) -> np.ndarray:
+    """The places of the highest values, in no order."""
+    return np.argpartition(-values, count)[:count] if count < len(values) else np.arange(len(values))

@@ -4,51 +4,44 @@ A pool row's *overlap* with a topic is the number of its category words, repeats
 occur in the topic's training rows. Nearly every topic shares some word with nearly every row, so a
 join of the two on words would list all their pairs. Instead:
 
-1. The *searches*, one per topic and label, are put into *cohorts* of bounded size.
-2. The rows that a cohort could pick are cut, in `row_id` order, into *tiles* of bounded size. A row
-   can't overlap by more words than it has, so it is only sent to cohorts whose *floor* it reaches.
-3. Each tile reports how many of its rows each topic has at each overlap.
-4. A running sum over those counts tells each tile how many rows to hand over, and what their ranks
-   are. Only rows that are picked ever leave a tile.
-
-A search so small that it makes one cohort and one tile per label goes straight to the handing over.
+1. The pool is dealt into *tiles* by its category strings, so that each string is scored once.
+2. A tile meets the *searches*, one per topic and label, in *cohorts* as large as a task can hold.
+3. Tiles take their turns in rounds of growing size. A search carries its weakest pick so far, and
+   a tile hands over only rows that beat it, so a round emits a few times the picks, however many
+   tiles it has. A string with fewer words than that pick's overlap isn't even scored.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
 from functools import partial
+from math import ceil
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicmood.functions.text import clean_categories, words
+from topicmood.functions.text import clean_categories
 from topicmood.kernels import overlap
-from topicmood.operators.floors import SEARCH, proven_floors, trial_floors
-from topicmood.operators.grouped import apply_cogrouped, extended
+from topicmood.operators.grouped import Kernel, apply_cogrouped
 from topicmood.operators.lookup import Lookup
 from topicmood.operators.messages import on_scale, usable
-from topicmood.operators.ordering import number_rows, with_sequence
+from topicmood.operators.ordering import number_rows
 from topicmood.operators.profiles import Profiles
 from topicmood.operators.quotas import topic_quotas
-from topicmood.runtime import (
-    checkpoint,
-    concurrently,
-    measured_checkpoint,
-    spread,
-    tasks_for,
-    union_all,
-)
+from topicmood.runtime import checkpoint, concurrently, spread, union_all
 from topicmood.scales import MIN_TOPIC_ROWS, Scale
 
-# Scoring a row against this many topics costs about as much as shuffling it once.
-COHORT_TOPICS = 1024
-TILE_ROWS = 2**16
+SEARCH = ["topic", "label"]
 
-_COHORT = ["label", "cohort"]
-_TILE = [*_COHORT, "tile"]
+COHORT_TOPICS = 2**16
+TILE_ROWS = 2**18
+# A category string that would fill more than this share of a tile is spread over all tiles.
+COMMON_SHARE = 1 / 16
+# Each round ends with this many times the tiles searched that it started with.
+ROUND_GROWTH = 4
+
+_PICK = ["topic", "row_id", "label", "overlap"]
 _PICKS = "topic string, row_id bigint, label int, overlap int, pick_no bigint"
+_LEVELS = "topic string, label int, overlap int, n_candidates bigint"
 
 
 class Pool:
@@ -58,6 +51,18 @@ class Pool:
         self.rows = on_scale(messages, scale).select("row_id", "label", "categories")
         counts = self.rows.selectExpr(*[f"count_if(label = {label})" for label in scale.labels])
         self.supply: dict[int, int] = dict(zip(scale.labels, counts.first()))
+        self.n_tiles = max(ceil(max(self.supply.values()) / TILE_ROWS), 1)
+
+    def tiles(self) -> DataFrame:
+        """The rows with cleaned `categories`, each in one of its label's tiles."""
+        cleaned = spread(self.rows).withColumn("categories", clean_categories(F.col("categories")))
+        if self.n_tiles == 1:
+            return cleaned.withColumn("tile", F.expr("0L"))
+        rows = checkpoint(cleaned).withColumn("string", F.xxhash64("label", "categories"))
+        sizes = rows.groupBy("string").count()
+        common = Lookup(sizes.where(F.col("count") > COMMON_SHARE * TILE_ROWS), ["string"])
+        tile = f"pmod(if(count IS NULL, string, xxhash64(row_id)), {self.n_tiles}) AS tile"
+        return common.join(rows, "left", spread_by=["row_id"]).selectExpr(*cleaned.columns, tile)
 
 
 class PoolSearch:
@@ -68,13 +73,14 @@ class PoolSearch:
     ) -> None:
         self.scale = scale
         quotas = topic_quotas(train, scale, pool_share, min_rows)
+        per_label = {f"n_{at}": F.count_if(F.col("label") == c) for at, c in enumerate(scale.labels)}
         self._quotas, self._profiles = concurrently(
             train.sparkSession,
-            lambda: Lookup(quotas.select(*SEARCH, "quota"), SEARCH),
+            lambda: Lookup(quotas.select(*SEARCH, "quota"), SEARCH, **per_label),
             lambda: Profiles(usable(train, scale)),
         )
-        # With one cohort per label, each pool row is shuffled once and floors can't save much.
-        self._is_one_cohort = self._quotas.n_rows <= COHORT_TOPICS * scale.size
+        n_topics = max(self._quotas.measures[name] for name in per_label)
+        self._n_cohorts = max(ceil(n_topics / COHORT_TOPICS), 1)
 
     @property
     def quotas(self) -> DataFrame:
@@ -83,149 +89,76 @@ class PoolSearch:
 
     def overlap_counts(self, pool: Pool) -> DataFrame:
         """Per topic, label and `overlap`, the number of pool rows as `n_candidates`."""
-        annotations = pool.rows.groupBy("label", "categories").agg(
-            F.min("row_id").alias("row_id"), F.count("*").alias("copies")
-        )
-        if self._fits_one_tile(pool):
-            tiles = self._single_tiles(_cleaned(annotations))
-        elif self._is_one_cohort:
-            tiles = self._tiles(_cleaned(annotations))
-        else:
-            searches = _cohorts(self.quotas.withColumn("floor", F.lit(0)))
-            tiles = self._tiles(_cleaned(annotations), searches)
-        levels = tiles.levels().groupBy(*SEARCH, "overlap")
-        return levels.agg(F.sum("n_candidates").alias("n_candidates"))
+        every = range(pool.n_tiles)
+        levels = self._meet(pool.tiles(), every, self.quotas, overlap.count_levels, _LEVELS)
+        return levels.groupBy(*SEARCH, "overlap").agg(F.sum("n_candidates").alias("n_candidates"))
 
     def select(self, pool: Pool, quality: float = 1.0) -> DataFrame:
         """Fill every quota with the pool rows of the highest overlap, then the lowest `row_id`.
 
-        Returns `topic`, `row_id`, `label`, `overlap` and `pick_no`. A `quality` below 1 skips more
-        of a large pool; each search still gets that share of the highest possible summed overlap.
+        Returns `topic`, `row_id`, `label`, `overlap` and `pick_no`. A `quality` below 1 also skips
+        the strings that could beat the weakest pick only narrowly. Every pick then has at least
+        that share of the overlap of the exact pick with its number.
         """
         if not 0 < quality <= 1:
             raise ValueError(f"quality must be above 0 and at most 1, not {quality}")
-        return self._select(pool, partial(self._floors, quality=quality))
+        return self._compete(pool, [], quality)
 
     def improve(self, picks: DataFrame, pool: Pool) -> DataFrame:
-        """Let more pool rows compete with earlier `picks`. Returns the searches that may change.
-
-        The weakest pick of a full quota is a ready floor, so there is no trial.
-        """
-        held = picks.groupBy(SEARCH).agg(
-            F.count("*").alias("n_picks"), F.min("overlap").alias("weakest")
-        )
-        floors = self.quotas.join(held, SEARCH, "left").selectExpr(
-            *SEARCH, "if(n_picks = quota, weakest, 0) AS floor"
-        )
-        bars = Lookup(floors, SEARCH)
-        rivals = bars.join(self._select(pool, lambda _: bars.table), spread_by=["row_id"])
-        rivals = checkpoint(rivals.where("overlap >= floor").select(picks.columns))
-
+        """Let more pool rows compete with earlier `picks`. Returns the searches that change."""
+        rivals = checkpoint(self._compete(pool, [picks], 1.0))
         challenged = Lookup(rivals.select(SEARCH).distinct(), SEARCH)
-        contested = challenged.join(picks, spread_by=["row_id"])
-        order = [F.desc("overlap"), "row_id"]
-        ranked = number_rows(union_all([contested, rivals]), SEARCH, order, "place")
-        kept = self._quotas.join(ranked, spread_by=["row_id"]).where("place <= quota")
-        return kept.withColumn("pick_no", F.col("place")).select(picks.columns)
-
-    def _select(self, pool: Pool, floors_among: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        candidates = _cleaned(spread(pool.rows)).withColumn("copies", F.lit(1))
-        if self._fits_one_tile(pool):
-            claims = self.quotas.selectExpr(*SEARCH, "quota AS n_wanted", "0L AS n_before")
-            return self._single_tiles(candidates).take(claims)
-        if self._is_one_cohort:
-            tiles = self._tiles(candidates)
-        else:
-            candidates = checkpoint(candidates)
-            tiles = self._tiles(candidates, _cohorts(floors_among(candidates)))
-        return tiles.take(self._claims(tiles.levels()))
-
-    def _fits_one_tile(self, pool: Pool) -> bool:
-        is_small = self._is_one_cohort and self._profiles.loose is None
-        return is_small and max(pool.supply.values()) <= TILE_ROWS
-
-    def _single_tiles(self, candidates: DataFrame) -> _Tiles:
-        profiles = self._packed_profiles(self.quotas.select(SEARCH))
-        tasks = tasks_for(candidates.sparkSession, TILE_ROWS)
-        return _Tiles(candidates.drop("n_words"), profiles, ["label"], tasks)
-
-    def _tiles(self, candidates: DataFrame, searches: DataFrame | None = None) -> _Tiles:
-        """Tile the rows that reach the floor of each cohort of `searches`, or all rows for all."""
-        if searches is None:
-            searches = self.quotas.withColumn("cohort", F.expr("0L"))
-            offered = candidates.withColumn("cohort", F.expr("0L"))
-        else:
-            cohorts = Lookup(searches.select(*_COHORT, "floor").distinct(), ["label"])
-            offered = cohorts.join(candidates, spread_by=["row_id"]).where("n_words >= floor")
-
-        offered = offered.select(*_COHORT, "row_id", "categories", "copies")
-        ordered = with_sequence(offered, [*_COHORT, "row_id"], "tile")
-        rows, size = measured_checkpoint(
-            ordered.withColumn("tile", F.expr(f"tile div {TILE_ROWS}")), n_rows=F.count("*")
-        )
-        tasks = tasks_for(rows.sparkSession, size["n_rows"])
-
-        # A profile is copied to all tiles of its cohort, so the tasks share each cohort's copying.
-        members = searches.select("topic", *_COHORT)
-        dealt = self._packed_profiles(members).repartition(tasks, "topic")
-        profiles = Lookup(rows.select(_TILE).distinct(), _COHORT).join(dealt)
+        return self._best_of(challenged.join(picks, spread_by=["row_id"]), rivals)
+
+    def _compete(self, pool: Pool, earlier: list[DataFrame], quality: float) -> DataFrame:
+        """The best rows of the pool, among those that could displace any `earlier` picks."""
+        rows, kernel = pool.tiles(), partial(overlap.best_rows, quality=quality)
+        turn = range(1)
+        picks = self._meet(rows, turn, self._searches(earlier), kernel, _PICKS)
+        while turn := range(turn.stop, min(turn.stop * ROUND_GROWTH, pool.n_tiles)):
+            picks = checkpoint(picks)
+            rivals = self._meet(rows, turn, self._searches([*earlier, picks]), kernel, _PICKS)
+            picks = self._best_of(picks, rivals)
+        return picks
+
+    def _searches(self, picks: list[DataFrame]) -> DataFrame:
+        """The searches. Where some `picks` fill a quota, their last is the `bar` to clear."""
+        searches = self.quotas.where("quota > 0")
+        if not picks:
+            return searches
+        last = self._quotas.join(union_all(picks), spread_by=["row_id"]).where("pick_no = quota")
+        bars = last.groupBy(SEARCH).agg(F.expr("max(struct(overlap, ~row_id AS earliness)) AS bar"))
+        return searches.join(bars, SEARCH, "left")
+
+    def _best_of(self, picks: DataFrame, rivals: DataFrame) -> DataFrame:
+        both = union_all([picks.select(_PICK), rivals.select(_PICK)])
+        ranked = number_rows(both, SEARCH, [F.desc("overlap"), "row_id"], "pick_no")
+        kept = self._quotas.join(ranked, spread_by=["row_id"]).where("pick_no <= quota")
+        return kept.select(*_PICK, "pick_no")
+
+    def _meet(
+        self, rows: DataFrame, tiles: range, searches: DataFrame, kernel: Kernel, schema: str
+    ) -> DataFrame:
+        """Call `kernel` on each of some tiles and each cohort of searches, with their words."""
+        n_cohorts, first, last = self._n_cohorts, tiles[0], tiles[-1]
+        meeting = F.expr(f"(tile * {n_cohorts} + cohort) * {self.scale.size} + label")
+        rows = rows.where(F.col("tile").between(first, last))
+        rows = rows.withColumn("cohort", F.expr(f"explode(sequence(0L, {n_cohorts - 1}))"))
+        members = searches.withColumn("cohort", F.pmod(F.xxhash64("topic"), F.lit(n_cohorts)))
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        tasks = max(len(tiles) * n_cohorts * self.scale.size, cores)
+
+        # Every search has a line here, even one without words: overlap 0 qualifies too.
+        lines = members.join(self._profiles.packed, "topic", "left")
+        if len(tiles) > 1:
+            lines = lines.repartition(tasks, "topic")
+        lines = lines.withColumn("tile", F.expr(f"explode(sequence({first}L, {last}))"))
         if self._profiles.loose is not None:
             # Of a very large profile, a tile gets only the words that occur in it.
-            used = rows.selectExpr(*_TILE, "explode(split(categories, ' ')) AS words").distinct()
-            loose = members.join(self._profiles.loose, "topic")
-            shared = checkpoint(loose.join(used.hint("merge"), [*_COHORT, "words"]))
-            profiles = union_all([profiles, shared])
-        return _Tiles(rows, profiles, _TILE, tasks)
-
-    def _packed_profiles(self, searches: DataFrame) -> DataFrame:
-        """Every search has a row here, even one without words: overlap 0 qualifies too."""
-        return searches.join(self._profiles.packed, "topic", "left")
-
-    def _claims(self, levels: DataFrame) -> DataFrame:
-        """The rows wanted from each tile and overlap, and how many picks rank before them."""
-        best_first = Window.partitionBy(SEARCH).orderBy(F.desc("overlap"), "tile")
-        n_before = F.sum("n_candidates").over(best_first) - F.col("n_candidates")
-        ranked = self._quotas.join(levels.withColumn("n_before", n_before))
-        n_wanted = F.expr("least(n_candidates, quota - n_before)")
-        return ranked.where("n_before < quota").withColumn("n_wanted", n_wanted)
-
-    def _floors(self, candidates: DataFrame, quality: float) -> DataFrame:
-        """Run a trial among the longest rows, to learn how short a row may be and still matter."""
-        tried = _cohorts(trial_floors(self.quotas, candidates))
-        claims = self._claims(self._tiles(candidates, tried).levels())
-        return proven_floors(self.quotas, tried, claims, quality)
-
-
-@dataclass(frozen=True)
-class _Tiles:
-    """The pool rows of each tile, and the category words of the topics that are to score them."""
-
-    rows: DataFrame
-    profiles: DataFrame
-    key: list[str]
-    tasks: int
-
-    def levels(self) -> DataFrame:
-        """Per tile, topic and `overlap`, the number of rows."""
-        schema = extended(self.rows, self.key, "topic string, overlap int, n_candidates bigint")
-        kernel = partial(overlap.count_levels, key=self.key)
-        return apply_cogrouped(self.rows, self.profiles, self.key, kernel, schema, self.tasks)
-
-    def take(self, claims: DataFrame) -> DataFrame:
-        """The picks that fill the claims."""
-        claims = claims.select(*self.key, "topic", "n_wanted", "n_before")
-        orders = union_all([self.profiles, claims])
-        return apply_cogrouped(self.rows, orders, self.key, overlap.take_rows, _PICKS, self.tasks)
-
-
-def _cohorts(floors: DataFrame) -> DataFrame:
-    """Put searches with like floors into a `cohort`, whose `floor` is the lowest of theirs."""
-    numbered = number_rows(floors, ["label"], ["floor", "topic"], "search_no")
-    placed = numbered.withColumn("cohort", F.expr(f"(search_no - 1) div {COHORT_TOPICS}"))
-    lowest = F.min("floor").over(Window.partitionBy(_COHORT))
-    return placed.select("topic", *_COHORT, lowest.alias("floor"))
-
-
-def _cleaned(rows: DataFrame) -> DataFrame:
-    cleaned = rows.withColumn("categories", clean_categories(F.col("categories")))
-    return cleaned.withColumn("n_words", F.size(words(F.col("categories"))))
+            listed = "explode(split(categories, ' ')) AS words"
+            used = rows.selectExpr("label", "cohort", "tile", listed).distinct()
+            loose = members.select(*SEARCH, "cohort").join(self._profiles.loose, "topic")
+            shared = checkpoint(loose.join(used.hint("merge"), ["label", "cohort", "words"]))
+            lines = union_all([lines, shared])
+        sides = [side.withColumn("meeting", meeting).drop("tile", "cohort") for side in (rows, lines)]
+        return apply_cogrouped(*sides, ["meeting"], kernel, schema, tasks)
