@@ -3,6 +3,7 @@
 import csv
 import io
 import random
+from collections import Counter
 
 import pytest
 
@@ -17,6 +18,7 @@ from topicmood.sources.records import read_records
 def deliver(folder, files):
     folder.mkdir(exist_ok=True)
     for name, content in files.items():
+        (folder / name).parent.mkdir(exist_ok=True)
         (folder / name).write_bytes(content.encode())
     return str(folder)
 
@@ -41,17 +43,45 @@ def test_any_text_survives_a_file_that_is_read_in_many_splits(spark, tmp_path, s
     assert_same_rows(loaded, [("a b+c%.tsv", row[0], *row) for row in rows])
 
 
-def test_a_stray_quote_affects_no_other_record(spark, tmp_path):
-    lines = ['1\ta 5" nail', '2\tsix feet 2"\tx', '3\t"two\nlines"', "", '4\t"never closed\nend']
-    records = read_records(spark, deliver(tmp_path / "files", {"a": "\n".join(lines)}), "\t")
-    assert [row.raw_text for row in records.orderBy("record_id").collect()] == lines
+@pytest.mark.parametrize("split_bytes", ["9", "1m"])
+def test_a_stray_quote_affects_no_other_record(spark, tmp_path, set_conf, split_bytes):
+    lines = ['0\t"never closed', "1\tfine", '2\ta 5" nail', '3\tsix feet 2"\tx', '4\t"nor is this']
+    lines += ['5\t"three\n\nlines"', '6\t"nor this', "7\tend"]
+    set_conf("spark.sql.files.maxPartitionBytes", split_bytes)
+    records = read_records(spark, deliver(tmp_path / "files", {"a": "\n\n".join(lines)}), "\t")
+    assert_same_rows(records, [("a", number, line) for number, line in enumerate(lines, 1)])
 
 
-def test_a_quote_that_stays_open_too_long_swallows_nothing(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("topicmood.sources.records.MAX_RECORD_BYTES", 50)
-    lines = ['1\t"two\nlines"', '2\t"never closed', *[f"{n}\tfine" for n in range(3, 30)]]
+def test_the_lines_after_an_unclosed_quote_stay_in_their_own_tasks(spark, tmp_path, set_conf):
+    lines = ['1\t"never closed', *[f"{n}\tfine" for n in range(2, 400)]]
+    set_conf("spark.sql.files.maxPartitionBytes", "500")
     records = read_records(spark, deliver(tmp_path / "files", {"a": "\n".join(lines)}), "\t")
-    assert [row.raw_text for row in records.orderBy("record_id").collect()] == lines
+    placed = records.selectExpr("raw_text", "spark_partition_id() AS task").collect()
+    assert sorted(row.raw_text for row in placed) == sorted(lines)
+    assert max(Counter(row.task for row in placed).values()) < 100
+
+
+def test_a_record_of_any_size_stays_one_row(spark, tmp_path):
+    text = f"77\t{'x' * 1020}\n" * (66 * 1024)
+    files = ingest(spark, tmp_path, TSV, {"a": f'1\tt\t0\t"{text}"\n2\tt\t1\tshort\n'})
+    sizes = files.rows().selectExpr("record_no", "message_id", "octet_length(text)")
+    assert_same_rows(sizes, [(1, 1, 66 * 2**20), (2, 2, 5)])
+
+
+def test_every_file_is_loaded_or_refused_by_name(spark, tmp_path):
+    files = {"a.tsv": "\ufeff1\n", "sub/c.tsv": "3\n", "sub/_SUCCESS": ""}
+    records = read_records(spark, deliver(tmp_path / "a b%", files), "\t")
+    assert_same_rows(records, [("a.tsv", 1, "1"), ("sub/c.tsv", 1, "3")])
+    with pytest.raises(ValueError, match=r"/_b\.tsv.*/sub/\.d\.tsv"):
+        read_records(spark, deliver(tmp_path / "a b%", {"_b.tsv": "2", "sub/.d.tsv": "4"}), "\t")
+
+
+def test_records_from_a_table_are_numbered_without_gaps(spark, tmp_path):
+    rows = [("a", 90, "2"), ("a", 7, "1"), ("a", 8, ""), ("b", 5, "3")]
+    records = spark.createDataFrame(rows, ["file_name", "record_id", "raw_text"])
+    loaded = IngestedFiles(spark, str(tmp_path), TSV).load_records(records).rows()
+    expected = [("a", 1, 1), ("a", 2, 2), ("b", 1, 3)]
+    assert_same_rows(loaded.select("file_name", "record_no", "message_id"), expected)
 
 
 def test_bad_records_are_quarantined_but_keep_their_numbers(spark, tmp_path):

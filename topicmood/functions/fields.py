@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 # How files write a missing value.
 MISSING_VALUES = ("", "NA", "N/A", "null", "NULL", "NaN", "nan")
 
-_OPEN_QUOTE = r'"[^"]*+(?:""[^"]*+)*+'
+_QUOTED = r'[^"]*+(?:""[^"]*+)*+'
+_OPEN_QUOTE = f'"{_QUOTED}'
 _INTEGER = r"\A[+-]?[0-9]+\z"
 _DECIMAL = r"\A(?:[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]+)?|-?inf)\z"
 
@@ -29,6 +30,16 @@ def ends_inside_quotes(line: Column, separator: str) -> Column:
     return line.contains('"') & line.rlike(rf"\A(?:{whole_field})*+{_OPEN_QUOTE}\z")
 
 
+def closes_quotes(line: Column) -> Column:
+    """Whether a line that starts inside a quoted field has a closing quote for it."""
+    return line.rlike(rf'\A{_QUOTED}"')
+
+
+def closes_field(line: Column, separator: str) -> Column:
+    """Whether the field also ends with that quote, as it does unless the quoting is broken."""
+    return line.rlike(rf'\A{_QUOTED}"(?:[{separator}]|\r?\z)')
+
+
 def unquote(field: Column) -> Column:
     """A field without its enclosing quotes, and with doubled quotes made single."""
     is_quoted = field.startswith('"') & field.endswith('"') & (field != '"')

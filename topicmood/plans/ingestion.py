@@ -17,8 +17,9 @@ from topicmood.sources.delimited import (
     LOADED,
     REJECTED,
     Layout,
-    parse_and_number,
+    parse_numbered,
     parse_records,
+    renumber,
 )
 from topicmood.sources.records import read_records
 from topicmood.sources.store import StoredTable
@@ -39,13 +40,11 @@ class IngestedFiles:
     def load_folder(self, folder: str, keep_others: bool = True) -> IngestedFiles:
         """Load all files of a folder. Files loaded earlier stay, unless `keep_others` is off."""
         records = read_records(self._table.spark, folder, self.layout.separator)
-        return self.load_records(records, keep_others)
+        return self._load(records, keep_others)
 
     def load_records(self, records: DataFrame, keep_others: bool = True) -> IngestedFiles:
         """Load whole files that are already cut into `file_name`, `record_id` and `raw_text`."""
-        write = self._table.upsert if keep_others else self._table.replace
-        write(parse_and_number(records.select("file_name", "record_id", "raw_text"), self.layout))
-        return self
+        return self._load(renumber(records), keep_others)
 
     def rows(self) -> DataFrame:
         """The loaded rows, with the `file_name` and `record_no` that give their order."""
@@ -60,6 +59,11 @@ class IngestedFiles:
         """The rejected records as they were delivered, with the `reason`."""
         return self._with_status(REJECTED).select("file_name", "record_no", "reason", "raw_text")
 
+    def _load(self, numbered: DataFrame, keep_others: bool) -> IngestedFiles:
+        write = self._table.upsert if keep_others else self._table.replace
+        write(parse_numbered(numbered, self.layout))
+        return self
+
     def _with_status(self, status: str) -> DataFrame:
         return self._table.read().where(F.col("status") == status)
 

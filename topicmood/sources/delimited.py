@@ -86,14 +86,19 @@ def parse_records(records: DataFrame, layout: Layout) -> DataFrame:
     return typed.select(*records.columns, status.alias("status"), "reason", *layout.columns)
 
 
-def parse_and_number(records: DataFrame, layout: Layout) -> DataFrame:
-    """`parse_records` for the non-empty records, numbered from 1 in each file as `record_no`.
+def renumber(records: DataFrame) -> DataFrame:
+    """The non-empty records, with `record_id` counting from 1 in each file."""
+    numbered = number_by_id(records.where("raw_text != ''"), ["file_name"], "record_id", "number")
+    return numbered.selectExpr("file_name", "number AS record_id", "raw_text")
+
+
+def parse_numbered(records: DataFrame, layout: Layout) -> DataFrame:
+    """`parse_records` for records whose ids count from 1, and which become their `record_no`.
 
     Only records that aren't loaded keep their `raw_text`.
     """
-    parsed = parse_records(records.where("raw_text != ''"), layout)
-    parsed = parsed.withColumn("raw_text", F.when(F.col("status") != LOADED, F.col("raw_text")))
-    return number_by_id(parsed, ["file_name"], "record_id", "record_no").drop("record_id")
+    parsed = parse_records(records, layout).withColumnRenamed("record_id", "record_no")
+    return parsed.withColumn("raw_text", F.when(F.col("status") != LOADED, F.col("raw_text")))
 
 
 def _with_field_places(records: DataFrame, layout: Layout) -> DataFrame:

@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
 from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+# The names that Spark's file readers pass over, and those of them that Spark itself leaves behind.
+_SKIPPED_NAMES = "{[._]*,*._COPYING_}"
+_MARKER = re.compile(r".*/(_SUCCESS|\.[^/]*\.crc)")
+
 
 class Folder:
     """A folder, which need not exist yet, reached with the session's Hadoop settings."""
@@ -20,9 +26,25 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._root)]
 
+    def depth(self) -> int:
+        """How many levels below the root of its file system the folder is."""
+        return self._files.makeQualified(self._root).depth()
+
+    def hidden_from_spark(self) -> list[str]:
+        """The paths, at any depth, that reading the folder would skip. Markers don't count."""
+        hidden, above = [], ""
+        while self._glob(f"{above}*"):
+            hidden += [entry.getPath().toString() for entry in self._glob(above + _SKIPPED_NAMES)]
+            above += "*/"
+        return sorted({path for path in hidden if not _MARKER.fullmatch(path)})
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._path_of(self._root, name))
 
+    def size(self, name: str) -> int:
+        """The bytes of all files in a subfolder."""
+        return self._files.getContentSummary(self._path_of(self._root, name)).getLength()
+
     def read_text(self, name: str) -> str:
         with closing(self._files.open(self._path_of(self._root, name))) as stream:
             return bytes(stream.readAllBytes()).decode()
@@ -31,3 +53,6 @@ class Folder:
         """Create a file. It is an error if there is one already."""
         with closing(self._files.create(self._path_of(self._root, name), False)) as stream:
             stream.write(text.encode())
+
+    def _glob(self, pattern: str) -> Sequence:
+        return self._files.globStatus(self._path_of(self._root, pattern)) or ()

@@ -1,123 +1,103 @@
 """Reading folders of delimited files as ordered records, with large files split over many tasks.
 
 Quoted fields may hold line breaks, and Spark's CSV reader then gives each file to a single task.
-Here files are read as plain lines, in splits. Each split works out its records twice, for starting
-outside and inside a quoted field, and a summary row per split settles which of the two holds.
+Here files are read as plain lines, in chunks. Each chunk is summed up where it was read, and the
+summaries alone settle where records start and what their numbers are. Text is shuffled only for
+the records that cross from one chunk to the next.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from topicmood.functions.fields import ends_inside_quotes
+from topicmood.functions.fields import closes_field, closes_quotes, ends_inside_quotes
+from topicmood.kernels import lines as kernels
 from topicmood.operators.lookup import Lookup
-from topicmood.runtime import checkpoint, measured_checkpoint, union_all
+from topicmood.runtime import checkpoint, union_all
+from topicmood.sources.files import Folder
 
-# A quote that stays open for longer than this was never closed. Its lines count as records.
-MAX_RECORD_BYTES = 64 * 2**20
-
-_SPLIT = ["file_name", "path", "offset"]
-_RECORD = ["file_name", "record"]
+_CHUNK = ["path", "offset", "number"]
+_CHUNKS = (
+    "path string, offset bigint, number int, lines array<string>, quoting binary, "
+    "closes_well boolean, ends_open array<bigint>, n_records array<bigint>"
+)
+_PIECES = "file_name string, record_id bigint, raw_text string, chunk_no bigint, is_whole boolean"
 
 
 def read_records(spark: SparkSession, folder: str, separator: str) -> DataFrame:
-    """`file_name`, `record_id` and `raw_text` of every record in a folder of UTF-8 files.
-
-    `record_id` is the number of the record's first line. Records end in LF or CRLF. A file that
-    Spark wrote in parts may be given as the subfolder `file_name=NAME`, with parts in name order.
-    """
-    lines, n_bytes = _place_lines(_read_lines(spark, folder), separator)
-    alone = lines.where("is_whole")
-    together = lines.where("NOT is_whole")
-    if n_bytes > MAX_RECORD_BYTES:
-        sizes = together.groupBy(_RECORD).agg(F.sum(_line_bytes()).alias("size"))
-        runaways = Lookup(sizes.where(F.col("size") > MAX_RECORD_BYTES), _RECORD)
-        alone = union_all([alone, runaways.join(together, "left_semi", ["line_no"])])
-        together = runaways.join(together, "left_anti", ["line_no"])
-
-    joined = together.groupBy(_RECORD).agg(
-        F.min("line_no").alias("line_no"),
-        F.expr("array_join(sort_array(collect_list((line_no, value))).value, '\\n') AS value"),
-    )
-    raw_text = "if(endswith(value, '\\r'), left(value, length(value) - 1), value) AS raw_text"
-    records = union_all([alone, joined]).selectExpr("file_name", "line_no AS record_id", raw_text)
-    return checkpoint(records)
+    """`file_name`, `record_id` and `raw_text` of the non-empty records in a folder of UTF-8 files.
 
+    `record_id` numbers a file's records from 1. They end in LF or CRLF and may be of any size that
+    Spark can hold in a row. A quote that no later quote closes at the end of a field is a stray,
+    and its record ends with its line.
 
-def _place_lines(lines: DataFrame, separator: str) -> tuple[DataFrame, int]:
-    """Add `line_no`, the line's `record` and whether it `is_whole`. Also gives the total bytes."""
+    `file_name` is the path within the folder. A file that Spark wrote in parts may be given as the
+    subfolder `file_name=NAME`, with parts in name order. Spark can't read names that start with a
+    dot or an underscore, so those raise `ValueError`, unless they are its own markers.
+    """
+    files = Folder(spark, folder)
+    if hidden := files.hidden_from_spark():
+        raise ValueError(f"Spark would skip these; rename them or move them out: {hidden}")
+    chunks = checkpoint(_read_lines(spark, folder, separator).mapInArrow(kernels.to_chunks, _CHUNKS))
+    summaries = chunks.drop("lines", "quoting").withColumn("file_name", _file_name(files.depth()))
+    settled = Lookup(_settle(summaries), _CHUNK).join(chunks.select(*_CHUNK, "lines", "quoting"))
+
+    whole = settled.mapInArrow(kernels.to_records, _PIECES).where("is_whole")
+    cut = settled.where("start = 1 OR end = 1").mapInArrow(kernels.to_records, _PIECES)
+    in_order = "sort_array(collect_list((chunk_no, raw_text))).raw_text"
+    mended = cut.where("NOT is_whole").groupBy("file_name", "record_id")
+    mended = mended.agg(F.expr(f"array_join({in_order}, '\\n') AS raw_text"))
+    raw_text = "if(endswith(raw_text, '\\r'), left(raw_text, length(raw_text) - 1), raw_text)"
+    return union_all([whole, mended]).selectExpr("file_name", "record_id", f"{raw_text} raw_text")
+
+
+def _read_lines(spark: SparkSession, folder: str, separator: str) -> DataFrame:
     line = F.col("value")
-    quoted = lines.withColumns(
-        {
-            "open_0": ends_inside_quotes(line, separator).cast("int"),
-            "open_1": ends_inside_quotes(F.concat(F.lit('"'), line), separator).cast("int"),
-        }
-    )
-    in_split = Window.partitionBy(_SPLIT).orderBy("line_id")
-    ends = {f"n_ends_{start}": F.sum(1 - F.col(f"open_{start}")).over(in_split) for start in (0, 1)}
-    counts = {**ends, "n_lines": F.row_number().over(in_split)}
-    chained, size = measured_checkpoint(
-        _chain(quoted, in_split).withColumns(counts), n_bytes=F.sum(_line_bytes())
-    )
-
-    settled = Lookup(_split_starts(chained), _SPLIT).join(chained)
-    is_open = "if(start = 0, open_0, open_1)"
-    placed = settled.selectExpr(
-        "file_name",
-        "value",
-        "lines_before + n_lines AS line_no",
-        f"ends_before + if(start = 0, n_ends_0, n_ends_1) + {is_open} AS record",
-        f"{is_open} = 0 AND if(start = 0, was_open_0, was_open_1) = 0 AS is_whole",
-    )
-    return placed, size["n_bytes"]
-
-
-def _line_bytes() -> Column:
-    return F.octet_length("value") + 1
-
-
-def _read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    lines = spark.read.schema("value string").text(folder, lineSep="\n")
-    name = F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")
-    if "file_name" in lines.columns:
-        lines = spark.read.schema("value string, file_name string").text(folder, lineSep="\n")
-        name = F.coalesce("file_name", F.lit(""))
-    return lines.select(
-        name.alias("file_name"),
+    flags = {
+        kernels.OPENS: ends_inside_quotes(line, separator),
+        kernels.STAYS_OPEN: ends_inside_quotes(F.concat(F.lit('"'), line), separator),
+        kernels.CLOSES: closes_quotes(line),
+        kernels.CLOSES_WELL: closes_field(line, separator),
+    }
+    quoting = sum(holds.cast("int") * flag for flag, holds in flags.items())
+    quoting = F.when(line.contains('"'), quoting).otherwise(kernels.STAYS_OPEN)
+    return spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("offset"),
-        F.monotonically_increasing_id().alias("line_id"),
-        "value",
+        quoting.cast("byte").alias("quoting"),
+        line,
     )
 
 
-def _chain(pieces: DataFrame, order: WindowSpec) -> DataFrame:
-    """Follow the quoting through consecutive pieces of text.
-
-    `open_0` and `open_1` say whether a piece ends inside quotes if *it* starts outside or inside
-    them. They are changed to say so if the *first* piece does. `was_open_*` is the state before.
-    """
-    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
-    # A piece passes the state on, flips it, or ends in the same state however it starts.
-    pieces = pieces.withColumn("flips", F.expr("count_if(open_0 > open_1)").over(so_far))
-    settled = F.expr("last(if(open_0 = open_1, open_0 + flips, NULL), true)").over(so_far)
-    after = {f"open_{s}": (F.coalesce(settled, F.lit(s)) + F.col("flips")) % 2 for s in (0, 1)}
-    before = {f"was_open_{s}": F.lag(f"open_{s}", 1, s).over(order) for s in (0, 1)}
-    return pieces.withColumns(after).withColumns(before).drop("flips")
-
-
-def _split_starts(lines: DataFrame) -> DataFrame:
-    """Per split: `start`, 1 if it starts inside quotes, and the lines and records before it."""
-    splits = lines.groupBy(_SPLIT).agg(
-        *[F.max_by(name, "line_id").alias(name) for name in ("open_0", "open_1")],
-        *[F.max(name).alias(name) for name in ("n_ends_0", "n_ends_1", "n_lines")],
-    )
-    in_file = Window.partitionBy("file_name").orderBy("path", "offset")
-    n_ends = F.expr("if(was_open_0 = 0, n_ends_0, n_ends_1)")
-    return _chain(splits, in_file).select(
-        *_SPLIT,
-        F.col("was_open_0").alias("start"),
-        (F.sum(n_ends).over(in_file) - n_ends).alias("ends_before"),
-        (F.sum("n_lines").over(in_file) - F.col("n_lines")).alias("lines_before"),
+def _file_name(depth: int) -> Column:
+    """The name of the file at the URI `path`, in a folder that is `depth` levels below the root."""
+    inner = F.regexp_replace("path", f"^[^/]*(//[^/]*)?/([^/]+/){{{depth}}}", "")
+    relative = _unescape(inner)
+    in_parts = F.regexp_extract(relative, "^file_name=([^/]+)/", 1)
+    return F.when(in_parts == "", relative).otherwise(_unescape(in_parts))
+
+
+def _unescape(name: Column) -> Column:
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+
+
+def _settle(summaries: DataFrame) -> DataFrame:
+    """Per chunk: whether it is inside quotes at its `start` and `end`, and the records before it."""
+    in_file = Window.partitionBy("file_name").orderBy(_CHUNK)
+    later = Window.partitionBy("file_name").orderBy([F.desc(name) for name in _CHUNK])
+    next_closing = F.last("closes_well", True).over(later.rowsBetween(Window.unboundedPreceding, -1))
+    chunks = summaries.withColumn("gets_closed", F.coalesce(next_closing, F.lit(False)))
+
+    # Like a line, a chunk passes the state on, flips it, or ends in one state however it starts.
+    if_outside, if_inside = (F.expr(f"ends_open[{case} + int(gets_closed)]") for case in (0, 2))
+    chunks = chunks.withColumn("flips", F.count_if(if_outside > if_inside).over(in_file))
+    fixed = F.last(F.when(if_outside == if_inside, if_outside + F.col("flips")), True).over(in_file)
+    chunks = chunks.withColumn("end", (F.zeroifnull(fixed) + F.col("flips")) % 2)
+    chunks = chunks.withColumn("start", F.lag("end", 1, 0).over(in_file))
+    n_records = F.expr("n_records[int(2 * start) + int(gets_closed)]")
+    return chunks.select(
+        *(*_CHUNK, "file_name", "start", "end", "gets_closed"),
+        (F.sum(n_records).over(in_file) - n_records).alias("records_before"),
+        F.row_number().over(in_file).alias("chunk_no"),
     )
