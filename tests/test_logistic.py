@@ -7,13 +7,13 @@ from pyspark.ml import classification
 from pyspark.ml.feature import CountVectorizer, Tokenizer
 from pyspark.sql import functions as F
 
-from tests.compare import sql_records
+from tests.compare import assert_same_rows, sql_records
 from tests.samples import messages, table
+from tests.stock_mllib import MLlibClassifier
 from topicmood.operators import parts
 from topicmood.operators.corpus import build_corpus
 from topicmood.operators.features import Features
 from topicmood.operators.logistic import LogisticRegression
-from topicmood.operators.mllib import MLlibClassifier
 from topicmood.operators.training import TrainingSet, held_out_by_model
 from topicmood.plans import borrowing_sql, models, vocabularies_sql
 from topicmood.scales import BINARY, ORDINAL
@@ -112,6 +112,31 @@ def test_each_fold_is_trained_on_the_others(spark, sample_dir, monkeypatch, part
         assert best - 1e-6 <= reported <= best + ALLOWED_EXCESS_LOSS
 
 
+def test_a_topic_gets_the_same_probabilities_whole_and_split(spark):
+    draw = random.Random(1)
+    words = [[f"w{int(400 ** draw.random())}" for _ in range(12)] for _ in range(1500)]
+    rows = [("t", n, n % 2 + 1, draw.randrange(2), text) for n, text in enumerate(words)]
+    schema = "topic string, id int, fold int, label int, text array<string>"
+    documents = spark.createDataFrame(rows, schema)
+
+    def probabilities(padding):
+        # Long rows make a topic count as large, so the padding alone decides whether it is split.
+        padded = documents.withColumn("padding", F.expr(f"repeat(' ', {padding})"))
+        data = TrainingSet(padded, BINARY, Features(sets=("text",)), folds=2)
+        assert bool(data.parts.split_groups) == bool(padding)
+        return LogisticRegression().held_out(data).select("id", "probability", "converged")
+
+    assert_same_rows(probabilities(padding=45_000), probabilities(padding=0))
+
+
+def test_a_fit_that_runs_out_of_steps_says_so(spark):
+    rows = [("slow", n % 2, "ab"[n % 2]) for n in range(20)] + [("at once", 1, "a")] * 20
+    documents = spark.createDataFrame(rows, "topic string, label int, text string")
+    data = TrainingSet(documents, BINARY, Features(sets=("text",)), folds=None)
+    fits = LogisticRegression(max_iterations=2).fit(data).select("topic", "iterations", "converged")
+    assert_same_rows(fits, [("slow", 2, False), ("at once", 0, True)])
+
+
 def test_a_split_topic_with_one_label_gets_no_coefficients(spark, small_parts):
     columns = ["id", "'t' AS topic", "0 AS label", "if(id % 2 = 0, 'a b', 'c') AS text"]
     documents = spark.range(120).selectExpr(columns)
