@@ -55,6 +55,7 @@ def naive_bayes_scores(
     sets: FeatureSets,
     n_labels: int,
     smoothings: Sequence[float],
+    use_idf: bool,
 ) -> pa.Table | None:
     """Per document, feature set and smoothing, the log score of each label; null without a model.
 
@@ -66,7 +67,7 @@ def naive_bayes_scores(
         return None
     results = []
     for smoothing in smoothings:
-        scores = _scores(documents, model, sets, n_labels, smoothing) if len(model) else {}
+        scores = _scores(documents, model, sets, n_labels, smoothing, use_idf) if len(model) else {}
         results += [
             with_columns(
                 documents,
@@ -80,7 +81,12 @@ def naive_bayes_scores(
 
 
 def _scores(
-    documents: pa.Table, model: pa.Table, sets: FeatureSets, n_labels: int, smoothing: float
+    documents: pa.Table,
+    model: pa.Table,
+    sets: FeatureSets,
+    n_labels: int,
+    smoothing: float,
+    use_idf: bool,
 ) -> dict[str, np.ndarray]:
     (sizes,) = _in_block(model, DOCUMENT_BLOCK).to_pylist()
     (n_class,) = _trained(np.reshape(sizes["counts"], (1, -1, n_labels)))
@@ -96,6 +102,7 @@ def _scores(
     for block in _blocks(sets):
         terms = _in_block(model, block)
         idf = np.log((sizes["df"] + 1) / (terms["df"].to_numpy() + 1))
+        idf = idf if use_idf else np.ones_like(idf)
         counts = to_matrix(terms["counts"], n_class.size).reshape(-1, *n_class.shape)
         term_mass = _trained(counts) * idf[:, None, None] + smoothing
         row, term = _match(documents[block], terms)

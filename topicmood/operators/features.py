@@ -40,13 +40,15 @@ class Features:
     """How documents become features.
 
     A vocabulary holds the terms that at least `min_df` documents have and that are no stop words;
-    if those are more than `max_terms`, the most frequent of them.
+    if those are more than `max_terms`, the most frequent of them. Without `use_idf`, a term's weight
+    is its plain count.
     """
 
     stop_words: tuple[str, ...] = ()
     sets: tuple[str, ...] = tuple(FEATURE_SETS)
     min_df: int = 5
     max_terms: int = 2**17
+    use_idf: bool = True
 
     def __post_init__(self) -> None:
         if not self.sets or not set(self.sets) <= set(FEATURE_SETS):
@@ -144,8 +146,10 @@ def select_terms(counts: DataFrame, by: Sequence[str], features: Features) -> Da
     return checkpoint(union_all(kept).select(frequent.columns))
 
 
-def with_idf(terms: DataFrame, by: Sequence[str]) -> DataFrame:
+def with_idf(terms: DataFrame, by: Sequence[str], features: Features) -> DataFrame:
     """Add the smoothed inverse document frequency to the rows of `select_terms`."""
+    if not features.use_idf:
+        return terms.withColumn("idf", F.lit(1.0))
     n_documents = F.expr(f"max(if({IS_DOCUMENT_COUNT}, df, NULL))").over(Window.partitionBy(*by))
     return terms.withColumn("idf", F.log((n_documents + 1) / (F.col("df") + 1)))
 
@@ -155,14 +159,14 @@ def fit_vocabulary(
 ) -> DataFrame:
     """Each group's terms per block, with `term_index` by falling `total`, `df` and `idf`."""
     counts = count_terms(occurrences(documents, features), by)
-    return index_terms(select_terms(counts, by, features), by)
+    return index_terms(select_terms(counts, by, features), by, features)
 
 
-def index_terms(terms: DataFrame, by: Sequence[str]) -> DataFrame:
+def index_terms(terms: DataFrame, by: Sequence[str], features: Features) -> DataFrame:
     """The vocabulary that the rows of `select_terms` make."""
     order = Window.partitionBy(*by, "block").orderBy(F.desc("total"), "term")
     term_index = (F.row_number().over(order) - 1).alias("term_index")
-    weighted = with_idf(terms, by).where(f"NOT {IS_DOCUMENT_COUNT}")
+    weighted = with_idf(terms, by, features).where(f"NOT {IS_DOCUMENT_COUNT}")
     return weighted.select(*by, "block", "term", term_index, "df", "total", "idf")
 
 
@@ -192,14 +196,19 @@ def term_weights(
 
 def vectorize(documents: Parts, vocabulary: DataFrame, features: Features) -> DataFrame:
     """One row per document and `feature_set`: `n_features`, ascending `indices` and `weights`."""
-    terms = vocabulary.select(*documents.by, "block", "term", "term_index", "idf")
     schema = extended(
         documents.rows,
         [*row_columns(documents.rows), *PART_COLUMNS],
         "feature_set string, n_features int, indices array<int>, weights array<double>",
     )
     kernel = partial(term_kernels.vectorize, sets=features.set_blocks)
-    return documents.apply(documents.copy_to_parts(terms), kernel, schema)
+    return documents.apply(terms_for(documents, vocabulary), kernel, schema)
+
+
+def terms_for(documents: Parts, vocabulary: DataFrame) -> DataFrame:
+    """What each part needs of its group's vocabulary to make vectors."""
+    terms = vocabulary.select(*documents.by, "block", "term", "term_index", "idf")
+    return documents.copy_to_parts(terms)
 
 
 def _sorted_pieces(documents: DataFrame, blocks: Sequence[str]) -> DataFrame:

@@ -1,74 +1,112 @@
-"""Using `pyspark.ml` feature stages and estimators in place of the built-in ones."""
+"""Running a `pyspark.ml` pipeline for all topics at once.
+
+MLlib fits one model per call, which would mean a loop over topics and folds. So stages that need
+no fitting run as they are, over all rows, and the fitted ones are mapped to the grouped operators
+with the same settings. Whatever has no such counterpart raises `ValueError`.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, replace
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer, classification
+from pyspark.ml.feature import IDF, CountVectorizer, VectorAssembler
+from pyspark.ml.param import Params
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicmood.operators.features import row_columns
-from topicmood.operators.training import TrainingSet
-from topicmood.runtime import concurrently, scratch_folder, union_all
-from topicmood.sources.topic_store import TopicStore
-
+from topicmood.operators.features import Features, row_columns
+from topicmood.operators.logistic import LogisticRegression
+from topicmood.operators.naive_bayes import NaiveBayes
+from topicmood.operators.training import Classifier
+from topicmood.operators.trees import DecisionTree
 
-def tokenize_with(documents: DataFrame, stages: Sequence[Transformer]) -> DataFrame:
-    """Run stages that need no fitting, and make the `tokens` they give the documents' `text`.
+Stages = Pipeline | Sequence[Estimator | Transformer]
 
-    They run once over all topics, and vocabularies and models are then fitted per topic as usual.
-    """
-    transformed = PipelineModel(list(stages)).transform(documents)
-    return transformed.select(*row_columns(documents), F.col("tokens").alias("text"))
+_MAPPED = (CountVectorizer, IDF, VectorAssembler)
 
 
 @dataclass(frozen=True)
-class MLlibClassifier:
-    """Any MLlib classifier, on the `features` that `stages` give when fitted to a topic's corpus.
-
-    MLlib fits one model per call. Each fit is distributed, but topics take turns, so this suits a
-    few large topics; the built-in classifiers suit many.
-    """
-
-    stages: Sequence[Estimator | Transformer]
-    estimator: Estimator
-    name: str = "mllib"
-
-    def held_out(self, data: TrainingSet) -> DataFrame:
-        """The `feature_set` of all rows is 'custom'."""
-        if data.by != ("topic",) or not data.folds:
-            raise ValueError("MLlib estimators are cross-validated per topic and need folds")
-        spark = data.documents.sparkSession
-        columns = row_columns(data.documents)
-        folder = scratch_folder(spark, "mllib")
-        store = TopicStore(spark, f"{folder}/documents").replace(data.documents)
-        predicted = data.documents.select(*columns, F.lit(0).alias("prediction")).limit(0)
-        predicted.write.parquet(f"{folder}/predictions")
-
-        for (topic,) in data.documents.select("topic").distinct().toLocalIterator():
-            rows = store.fetch(topic)
-            featured = Pipeline(stages=list(self.stages)).fit(rows).transform(rows)
-            featured = featured.select(*columns, "features").persist()
-            try:
-                steps = [partial(self._predict_fold, featured, fold) for fold in data.model_folds]
-                folds = union_all(concurrently(spark, *steps)).select(predicted.columns)
-                folds.write.mode("append").parquet(f"{folder}/predictions")
-            finally:
-                featured.unpersist()
-        stored = spark.read.schema(predicted.schema).parquet(f"{folder}/predictions")
-        return stored.withColumn("feature_set", F.lit("custom"))
-
-    def _predict_fold(self, rows: DataFrame, fold: int) -> DataFrame:
-        train = rows.where(F.col("fold") != fold)
-        test = rows.where(F.col("fold") == fold)
-        (labels,) = train.agg(F.sort_array(F.collect_set("label"))).first()
-        if len(labels) == 1:
-            return test.withColumn("prediction", F.lit(labels[0]))
-        # Some estimators answer with a place among the labels they saw, so all are given places.
-        places = train.withColumn("label", F.array_position(F.lit(labels), F.col("label")) - 1)
-        answers = self.estimator.copy().fit(places).transform(test)
-        label = F.lit(labels)[F.col("prediction").cast("int")]
-        return answers.select(*test.columns, label.alias("prediction"))
+class GroupedPipeline:
+    """A pipeline as the stages that make `token_columns`, and the `features` fitted on those."""
+
+    tokenizers: tuple[Transformer, ...]
+    token_columns: tuple[str, ...]
+    features: Features
+
+    @classmethod
+    def of(cls, stages: Stages, default: Features) -> GroupedPipeline:
+        """Read a pipeline that ends in term counts, their TF-IDF, or two of those assembled.
+
+        One without such stages must make a `tokens` column, which gets the `default` features.
+        """
+        stages = stages.getStages() if isinstance(stages, Pipeline) else list(stages)
+        for stage in stages:
+            if not isinstance(stage, (Transformer, *_MAPPED)):
+                raise ValueError(f"{_name(stage)} can't be fitted per topic")
+        tokenizers = tuple(stage for stage in stages if not isinstance(stage, _MAPPED))
+        makers = {stage.getOutputCol(): stage for stage in stages if isinstance(stage, _MAPPED)}
+        if not makers:
+            return cls(tokenizers, ("tokens",), replace(default, sets=("text",)))
+
+        last = stages[-1]
+        is_assembled = isinstance(last, VectorAssembler)
+        ends = [makers.get(name) for name in last.getInputCols()] if is_assembled else [last]
+        columns, settings = zip(*[_trace(end, makers) for end in ends])
+        if len(columns) > 2 or len(set(settings)) > 1:
+            raise ValueError("at most two vectors, with equal settings, can be assembled")
+        sets = ("both",) if len(columns) == 2 else ("text",)
+        return cls(tokenizers, columns, replace(settings[0], sets=sets))
+
+    def tokenize(self, documents: DataFrame) -> DataFrame:
+        """Run the tokenizers, and make their results the blocks of the documents."""
+        transformed = PipelineModel(list(self.tokenizers)).transform(documents)
+        named = zip(self.token_columns, self.features.blocks)
+        blocks = [F.col(column).alias(block) for column, block in named]
+        return transformed.select(*row_columns(documents), *blocks)
+
+
+def grouped_classifier(estimator: Estimator | Classifier) -> Classifier:
+    """The counterpart of an MLlib classifier. A grouped classifier is its own."""
+    match estimator:
+        case classification.NaiveBayes():
+            _allow_only(estimator, "smoothing")
+            return NaiveBayes(estimator.getSmoothing())
+        case classification.DecisionTreeClassifier():
+            _allow_only(estimator, "maxDepth", "seed")
+            return DecisionTree(estimator.getMaxDepth())
+        case classification.LogisticRegression():
+            _allow_only(estimator, "maxIter")
+            return LogisticRegression(estimator.getMaxIter())
+        case Estimator():
+            raise ValueError(f"{_name(estimator)} can't be fitted per topic")
+    return estimator
+
+
+def _trace(stage: Params | None, makers: dict[str, Params]) -> tuple[str, Features]:
+    """The token column behind a vector, and how the vector is made from it."""
+    use_idf = isinstance(stage, IDF)
+    if use_idf:
+        _allow_only(stage)
+        stage = makers.get(stage.getInputCol())
+    if not isinstance(stage, CountVectorizer):
+        raise ValueError("features must come straight from a CountVectorizer, or its IDF")
+    _allow_only(stage, "minDF", "vocabSize")
+    if stage.getMinDF() % 1:
+        raise ValueError("minDF must be a whole number of documents")
+    settings = {"min_df": int(stage.getMinDF()), "max_terms": stage.getVocabSize()}
+    return stage.getInputCol(), Features(**settings, use_idf=use_idf)
+
+
+def _allow_only(stage: Params, *names: str) -> None:
+    """Refuse any other setting, apart from column names, that isn't at its default."""
+    defaults = {param.name: value for param, value in type(stage)().extractParamMap().items()}
+    allowed = {*names, "inputCol", "outputCol", "featuresCol", "labelCol", "predictionCol"}
+    for param, value in stage.extractParamMap().items():
+        if param.name not in allowed and value != defaults.get(param.name):
+            raise ValueError(f"{_name(stage)} with {param.name}={value} can't be fitted per topic")
+
+
+def _name(stage: object) -> str:
+    return type(stage).__name__

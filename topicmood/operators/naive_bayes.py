@@ -23,7 +23,7 @@ from topicmood.operators.features import (
     select_terms,
     with_idf,
 )
-from topicmood.operators.grouped import extended
+from topicmood.operators.grouped import Kernel, apply_with_broadcast, extended
 from topicmood.operators.label_counts import counts_without, label_counts, sql_array, with_cell
 from topicmood.operators.parts import Parts
 from topicmood.operators.training import TrainingSet
@@ -32,6 +32,8 @@ from topicmood.scales import Scale
 # Scores this close to the highest tie with it, and the lowest of the tied labels wins.
 SCORE_TIE = 1e-9
 
+_SCORES = "feature_set string, smoothing double, scores array<double>"
+
 
 @dataclass(frozen=True)
 class NaiveBayes:
@@ -106,16 +108,34 @@ class NaiveBayesModel:
             one_model = counts_without("part_fold", size, self.folds)
             needed_counts = F.when(F.col("part_fold") > 0, one_model).otherwise(F.col("counts"))
             terms = terms.withColumn("counts", needed_counts)
-        kernel = partial(
+        schema = extended(documents.rows, row_columns(documents.rows), _SCORES)
+        return self._decide(documents.apply(terms, self._kernel(smoothings), schema))
+
+    def predict_in_place(self, documents: DataFrame) -> DataFrame:
+        """`predict` for a single model, which is broadcast, so that no document is shuffled.
+
+        A vocabulary has at most `max_terms` terms per block, which bounds the broadcast.
+        """
+        most_rows = self.features.max_terms * len(self.features.blocks) + 1
+        needed = self.terms.select(*self.by, "block", "term", "df", "counts")
+        terms = needed.limit(most_rows + 1).toArrow()
+        if len(terms.group_by(self.by).aggregate([])) > 1:
+            raise ValueError("only the model of a single group can be broadcast")
+        schema = extended(documents, row_columns(documents), _SCORES)
+        return self._decide(apply_with_broadcast(documents, terms, self._kernel(None), schema))
+
+    def _kernel(self, smoothings: Sequence[float] | None) -> Kernel:
+        return partial(
             naive_bayes_scores,
             sets=self.features.set_blocks,
-            n_labels=size,
+            n_labels=self.scale.size,
             smoothings=smoothings or [self.smoothing],
+            use_idf=self.features.use_idf,
         )
-        added = "feature_set string, smoothing double, scores array<double>"
-        schema = extended(documents.rows, row_columns(documents.rows), added)
-        scored = documents.apply(terms, kernel, schema)
-        ties = " ".join(f"WHEN scores[{c}] >= score - {SCORE_TIE} THEN {c}" for c in range(size))
+
+    def _decide(self, scored: DataFrame) -> DataFrame:
+        labels = range(self.scale.size)
+        ties = " ".join(f"WHEN scores[{c}] >= score - {SCORE_TIE} THEN {c}" for c in labels)
         best = scored.withColumn("score", F.array_max("scores"))
         return best.withColumn("prediction", F.expr(f"CASE {ties} END"))
 
@@ -124,7 +144,7 @@ class NaiveBayesModel:
         if len(self.features.sets) != 1:
             raise ValueError("parameters can be listed for one feature set at a time")
         labels = range(self.scale.size)
-        terms = with_idf(self.terms, self.by)
+        terms = with_idf(self.terms, self.by, self.features)
         key = list(self.by)
         if self.folds:
             terms = terms.withColumn("fold", F.expr(f"explode(sequence(1, {self.folds}))"))

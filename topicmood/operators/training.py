@@ -83,7 +83,7 @@ class TrainingSet:
     def vocabulary(self) -> DataFrame:
         """Taken from `labelled_terms` if a model has asked for those; they cost more to count."""
         if "labelled_terms" in vars(self):
-            return index_terms(self.labelled_terms, self.by)
+            return index_terms(self.labelled_terms, self.by, self.features)
         return fit_vocabulary(self.documents, self.features, self.by)
 
     @cached_property
@@ -91,11 +91,11 @@ class TrainingSet:
         """One sparse TF-IDF vector per document and feature set."""
         return checkpoint(vectorize(self.parts, self.vocabulary, self.features))
 
-    def labelled_vectors(self) -> DataFrame:
-        """`vectors` with only what training needs. Without folds, all rows are in fold 1."""
+    def labelled_vectors(self, vectors: DataFrame | None = None) -> DataFrame:
+        """All or some `vectors` with only what training needs. Without folds, all are in fold 1."""
         fold = "fold" if self.folds else "1 AS fold"
         columns = ["feature_set", *PART_COLUMNS, fold, "label", "n_features", "indices", "weights"]
-        return self.vectors.selectExpr(*self.by, *columns)
+        return (self.vectors if vectors is None else vectors).selectExpr(*self.by, *columns)
 
 
 class Classifier(Protocol):

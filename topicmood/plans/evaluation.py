@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.ml import Transformer
+from pyspark.ml import Estimator, Transformer
 from pyspark.ml.feature import NGram, RegexTokenizer, SQLTransformer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ from topicmood.operators.metrics import (
     ordinal_scores,
     topic_scores,
 )
-from topicmood.operators.mllib import tokenize_with
+from topicmood.operators.mllib import GroupedPipeline, Stages, grouped_classifier
 from topicmood.operators.naive_bayes import NaiveBayes
 from topicmood.operators.training import (
     Classifier,
@@ -66,20 +66,20 @@ def cross_validate_ordinal(spark: SparkSession, data_dir: str) -> DataFrame:
 def custom_model_cross_validation(
     spark: SparkSession,
     data_dir: str,
-    stages: Sequence[Transformer] | None = None,
-    classifier: Classifier | None = None,
+    stages: Stages | None = None,
+    classifier: Classifier | Estimator | None = None,
     scales: Sequence[Scale] = SCALES,
 ) -> DataFrame:
-    """Cross-validate the caller's tokens and classifier on the standard corpora and folds.
+    """Cross-validate the caller's features and classifier on the standard corpora and folds.
 
-    `stages` make a `tokens` column from `text`, `text_cat` or `text_con`; by default the words and
-    word pairs of the text. With no stages the three strings stay as they are, which is what an
-    `MLlibClassifier` with fitted stages of its own wants. Returns a row per `task` and topic, with
-    nulls for the metrics of the other scale.
+    `stages` are a `pyspark.ml` pipeline over `text`, `text_cat` or `text_con`; by default the words
+    and word pairs of the text. `operators.mllib` says which stages and MLlib classifiers can be
+    used. Returns a row per `task` and topic, with nulls for the metrics of the other scale.
     """
     stages = _words_and_pairs() if stages is None else stages
-    classifier = classifier or NaiveBayes()
-    features = read_features(spark, data_dir, "text")
+    pipeline = GroupedPipeline.of(stages, read_features(spark, data_dir))
+    classifier = grouped_classifier(classifier or NaiveBayes())
+    features = pipeline.features
 
     def validate(scale: Scale, documents: DataFrame) -> DataFrame:
         predictions = held_out_by_model(TrainingSet(documents, scale, features), [classifier])
@@ -89,8 +89,7 @@ def custom_model_cross_validation(
     steps = []
     corpora = concurrently(spark, *[partial(read_corpus, spark, data_dir, s) for s in scales])
     for scale, corpus in zip(scales, corpora):
-        documents = corpus_documents(corpus, Features())
-        documents = tokenize_with(documents, stages) if stages else documents
+        documents = pipeline.tokenize(corpus_documents(corpus, Features()))
         steps.append(partial(validate, scale, documents))
     return union_all(concurrently(spark, *steps))
 
@@ -156,7 +155,8 @@ def shared_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     features = read_features(spark, data_dir, "both")
     documents = to_documents(train, features.blocks)
     model = NaiveBayes().fit(TrainingSet(documents, ORDINAL, features, ["everything"], folds=None))
-    scores = ordinal_scores(classify(model, tests), ["topic"], ORDINAL)
+    predictions = model.predict_in_place(to_documents(tests, features.blocks))
+    scores = ordinal_scores(predictions, ["topic"], ORDINAL)
     return scores.join(train.groupBy("topic").count(), "topic", "left").selectExpr(
         "topic", "coalesce(count, 0) AS n_train", "n_rows AS n_test", *ORDINAL_METRICS
     )
