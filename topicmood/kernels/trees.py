@@ -23,6 +23,7 @@ from topicmood.kernels.splits import (
     next_level,
     thresholds_of,
 )
+from topicmood.kernels.terms import FeatureSets, vectorize
 
 # A weight this far above a threshold still goes left.
 THRESHOLD_SLACK = 1e-9
@@ -52,6 +53,17 @@ def grow(vectors: pa.Table, settings: Settings) -> pa.Table:
     return _node_table(vectors, settings, Nodes(*map(np.concatenate, zip(*levels))))
 
 
+def cross_validate(
+    documents: pa.Table, vocabulary: pa.Table, sets: FeatureSets, settings: Settings
+) -> pa.Table | None:
+    """Vectorise a topic that is in one part, grow its trees, and route each row through its own."""
+    if not len(documents):
+        return None
+    vectors = vectorize(documents, vocabulary, sets)
+    by_set = (vectors.slice(at * len(documents), len(documents)) for at in range(len(sets)))
+    return pa.concat_tables(route(v, grow(v, settings), True, settings.max_depth) for v in by_set)
+
+
 def count_labels(vectors: pa.Table, grown: pa.Table, settings: Settings) -> pa.Table | None:
     """One part's pieces for the children that the nodes `grown` so far leave open."""
     if not len(vectors):

@@ -7,7 +7,7 @@ of features, and the best splits go back to the parts. Both ways give the same t
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from topicmood.kernels import trees as kernels
 from topicmood.kernels.splits import NO_FEATURE
 from topicmood.kernels.trees import Settings
-from topicmood.operators.features import Features, feature_names, row_columns, vectorize
+from topicmood.operators.features import Features, feature_names, row_columns, terms_for, vectorize
 from topicmood.operators.grouped import apply_cogrouped, apply_grouped, extended
 from topicmood.operators.parts import PART_COLUMNS, Parts, held_in_place
 from topicmood.operators.training import TrainingSet
@@ -29,6 +29,7 @@ _NODE = (
     "fold int, node_id int, n_rows bigint, prediction int, "
     "feature int, threshold double, gain double"
 )
+_ROUTED = "feature_set string, node_id int, prediction int, path_predictions array<int>"
 _PIECE = (
     "fold int, bucket int, "
     "nodes array<bigint>, features array<int>, weights array<double>, counts array<bigint>"
@@ -61,7 +62,21 @@ class DecisionTree:
         return TreeModel(nodes, data.vocabulary, data.features, self.max_depth, data.by, data.folds)
 
     def held_out(self, data: TrainingSet) -> DataFrame:
-        return self.fit(data).predict(data.parts, data.vectors)
+        """A topic that fits one part is vectorised, grown and routed in a single step."""
+        parts, key = data.parts, [*data.by, "feature_set"]
+        settings = Settings(key, data.model_folds, data.scale.size, self.max_depth)
+        kernel = partial(kernels.cross_validate, sets=data.features.set_blocks, settings=settings)
+        schema = extended(parts.rows, row_columns(parts.rows), _ROUTED)
+        whole = replace(parts, rows=parts.rows.where("part = 0"), split_groups=None)
+        routed = whole.apply(terms_for(whole, data.vocabulary), kernel, schema)
+        if not parts.split_groups:
+            return routed
+
+        split = replace(parts, rows=parts.rows.where("part > 0"))
+        vectors = checkpoint(vectorize(split, data.vocabulary, data.features))
+        nodes = _grow_by_level(data.labelled_vectors(vectors), parts, settings)
+        model = TreeModel(nodes, data.vocabulary, data.features, self.max_depth, data.by, data.folds)
+        return union_all([routed, model.predict(split, vectors)])
 
 
 @dataclass(frozen=True)
@@ -83,13 +98,12 @@ class TreeModel:
         """
         if vectors is None:
             vectors = vectorize(documents, self.vocabulary, self.features)
-        added = "feature_set string, node_id int, prediction int, path_predictions array<int>"
         return apply_cogrouped(
             vectors,
             documents.copy_to_parts(self.nodes),
             [*documents.key, "feature_set"],
             partial(kernels.route, by_fold=bool(self.folds), max_depth=self.max_depth),
-            extended(documents.rows, row_columns(documents.rows), added),
+            extended(documents.rows, row_columns(documents.rows), _ROUTED),
             documents.tasks,
         )
 
