@@ -1,5 +1,6 @@
 from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 
@@ -60,6 +61,19 @@ def test_upserts_replace_all_rows_of_their_keys(spark, tmp_path, monkeypatch, ma
     assert stored.has_batch(0) and not stored.has_batch(1)
 
 
+def test_small_upserts_never_rewrite_the_bulk_of_a_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "MAX_VERSIONS", 3)
+    stored = StoredTable(spark, str(tmp_path), key=["name"])
+    stored.upsert(spark.range(20_000).selectExpr("string(id) AS name", "0 AS value"))
+    for value in range(1, 6):
+        stored.upsert(pairs(spark, ("7", value), (f"new {value}", value)))
+    assert sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) < 20_050
+    assert stored.read().count() == 20_005 and len(stored.superseded()) == 4
+
+    keys = pairs(spark, ("7", 0), ("8", 0), ("new 1", 0), ("absent", 0)).select("name")
+    assert_same_rows(stored.read_matching(keys), [("7", 5), ("8", 0), ("new 1", 1)])
+
+
 def test_any_topic_name_can_be_fetched_and_only_its_bucket_is_read(spark, tmp_path, capsys):
     names = ["", " ", "a", "A", "a ", "../x=1/#@&:,'*", "é", "1", "__HIVE_DEFAULT_PARTITION__"]
     rows = [{"row_id": n, "topic": name} for n, name in enumerate([*names, None])]

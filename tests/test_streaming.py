@@ -113,6 +113,14 @@ def test_updated_models_equal_one_fit_on_all_rows(run, whole):
     assert_same_rows(live, term_parameters(model.with_parameters()).select(live.columns))
 
 
+def test_a_batch_of_one_row_writes_only_its_own_term_counts(run, tmp_path):
+    last = {"row_id": 10**9, "topic": "big", "label": 1, "text": "good unheard"}
+    files = [TABLES["binary_train"][:100], TABLES["binary_train"][100:], [last]]
+    run(partial(LiveModels, scale=BINARY, features=TEXT), "binary_train", files)
+    written = pq.read_table(max((tmp_path / "output" / "counts").iterdir()))
+    assert sorted(written["term"].to_pylist()) == ["", "good", "unheard"]
+
+
 def test_monitored_errors_are_over_all_rows_and_not_means_of_batches(run, whole):
     model = NaiveBayes().fit(TrainingSet.of_own_rows(whole("ordinal_train"), ORDINAL, TEXT))
     scored = classify(model, labelled_rows(whole("ordinal_pool"), ORDINAL))

@@ -8,6 +8,7 @@ own rows, and nothing is ever deleted. A table has one writer at a time.
 from __future__ import annotations
 
 import json
+import math
 import re
 import uuid
 from collections.abc import Iterator, Sequence
@@ -17,13 +18,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from topicmood.runtime import union_all
+from topicmood.operators.lookup import Lookup
+from topicmood.runtime import checkpoint, union_all
 from topicmood.sources.files import Folder
 
-# Once reading has to merge this many versions, the next upsert writes the whole table anew.
+# Once reading has to merge this many versions, the next upsert folds the newest ones into its own.
 MAX_VERSIONS = 16
-
-_VERSION_NAME = re.compile(r"(?P<number>\d{8})-(?P<kind>full|changes)(-batch(?P<batch>\d+))?-\w{8}")
+# It takes in older ones only while they are at most this many times as large as those together. So
+# a row is rewritten about log n times in n upserts, and a small batch leaves the bulk untouched.
+FOLDING_RATIO = 2
+# A read for up to this many key values lets Parquet skip the files and pages that have none.
+MAX_PUSHED_KEYS = 10
+
+_VERSION_NAME = re.compile(
+    r"(?P<number>\d{8})-(?P<kind>full|changes|since(?P<since>\d+))(-batch(?P<batch>\d+))?-\w{8}"
+)
 _LAYOUT = "_layout.json"
 _COMMITTED = "_COMMITTED"
 
@@ -31,7 +40,8 @@ _COMMITTED = "_COMMITTED"
 class _Version(NamedTuple):
     number: int
     name: str
-    is_full: bool
+    # The lowest number of the versions whose rows it includes.
+    since: int
     batch: int | None
 
 
@@ -65,35 +75,42 @@ class StoredTable:
     def read(self) -> DataFrame:
         """The table's rows as of now. Later writes don't affect the returned DataFrame."""
         versions = self._readable()
-        tables = [self._read_version(version) for version in versions]
-        if len(tables) == 1:
-            return tables[0]
-        _, key = self._layout(versions[0])
-        aged = [table.withColumn("_age", F.lit(age)) for age, table in enumerate(tables)]
-        changed = union_all(aged[:-1]).groupBy(key).agg(F.min("_age").alias("_newest"))
-        merged = union_all(aged).join(changed, key, "left")
-        return merged.where("_newest IS NULL OR _age = _newest").select(tables[0].columns)
+        return _newest(list(map(self._read_version, versions)), self._layout(versions[0])[1])
+
+    def read_matching(self, keys: DataFrame) -> DataFrame:
+        """The rows that match `keys`, which has some or all key columns. No others are shuffled."""
+        wanted = Lookup(keys.distinct(), keys.columns)
+        tables = list(map(self._read_version, self._readable()))
+        if wanted.n_rows <= MAX_PUSHED_KEYS:
+            is_listed = F.col(keys.columns[0]).isin([row[0] for row in wanted.table.collect()])
+            tables = [table.where(is_listed) for table in tables]
+        return _newest([wanted.join(table, "left_semi") for table in tables], self.key)
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> StoredTable:
         """Make `rows` the whole table."""
         return self._write(rows, "full", batch)
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> StoredTable:
-        """Replace all stored rows of each key that occurs in `rows`. Only `rows` are written."""
+        """Replace all stored rows of each key that occurs in `rows`. Only changes are written."""
         if not self.key:
             raise ValueError(f"the table at {self.path} has no key to upsert by")
-        n_versions = len(list(self._current()))
-        if n_versions == 0:
+        versions = list(self._current())
+        if not versions:
             return self.replace(rows, batch)
-        if n_versions < MAX_VERSIONS:
+        if len(versions) < MAX_VERSIONS:
             return self._write(rows, "changes", batch)
-        unchanged = self.read().join(rows.select(self.key).distinct(), self.key, "left_anti")
-        return self.replace(union_all([rows, unchanged]), batch)
+        sizes = [self._folder.size(version.name) for version in versions]
+        n_folded = 1
+        while n_folded < len(sizes) and sizes[n_folded] <= FOLDING_RATIO * sum(sizes[:n_folded]):
+            n_folded += 1
+        folded = _newest([checkpoint(rows), *map(self._read_version, versions[:n_folded])], self.key)
+        return self._write(folded, f"since{versions[n_folded - 1].since}", batch)
 
     def superseded(self) -> list[str]:
         """The folders that new readers no longer need, for a retention policy to expire."""
-        oldest_needed = min((version.number for version in self._current()), default=0)
-        return [f"{self.path}/{v.name}" for v in self._versions() if v.number < oldest_needed]
+        needed = list(self._current())
+        older = [v for v in self._versions() if needed and v.number < needed[0].number]
+        return [f"{self.path}/{version.name}" for version in older if version not in needed]
 
     def _write(self, rows: DataFrame, kind: str, batch: int | None) -> StoredTable:
         number = max((version.number for version in self._versions()), default=0) + 1
@@ -115,11 +132,12 @@ class StoredTable:
         return rows.select(schema.names)
 
     def _versions(self) -> list[_Version]:
-        matches = filter(None, map(_VERSION_NAME.fullmatch, self._folder.names()))
-        return sorted(
-            _Version(int(m["number"]), m[0], m["kind"] == "full", m["batch"] and int(m["batch"]))
-            for m in matches
-        )
+        versions = []
+        for match in filter(None, map(_VERSION_NAME.fullmatch, self._folder.names())):
+            since = {"full": 0, "changes": match["number"]}.get(match["kind"], match["since"])
+            batch = match["batch"] and int(match["batch"])
+            versions.append(_Version(int(match["number"]), match[0], int(since), batch))
+        return sorted(versions)
 
     def _readable(self) -> list[_Version]:
         versions = list(self._current())
@@ -128,12 +146,22 @@ class StoredTable:
         return versions
 
     def _current(self) -> Iterator[_Version]:
-        """The committed versions, from the newest back to the last full one."""
+        """The committed versions that no later one includes, newest first."""
+        included_from = math.inf
         for version in reversed(self._versions()):
-            if self._folder.has(f"{version.name}/{_COMMITTED}"):
+            if version.number < included_from and self._folder.has(f"{version.name}/{_COMMITTED}"):
                 yield version
-                if version.is_full:
-                    return
+                included_from = version.since
+
+
+def _newest(tables: list[DataFrame], key: list[str]) -> DataFrame:
+    """Each key's rows from the first of the tables that has any."""
+    if len(tables) == 1:
+        return tables[0]
+    aged = [table.withColumn("_age", F.lit(age)) for age, table in enumerate(tables)]
+    changed = union_all(aged[:-1]).groupBy(key).agg(F.min("_age").alias("_newest"))
+    merged = union_all(aged).join(changed, key, "left")
+    return merged.where("_newest IS NULL OR _age = _newest").select(tables[0].columns)
 
 
 def save(rows: DataFrame, path: str) -> DataFrame:

@@ -85,7 +85,7 @@ def with_stored(rows: DataFrame, table: StoredTable) -> DataFrame:
     """`rows`, and the stored rows of the keys that occur in them."""
     if not table.exists():
         return rows
-    touched = table.read().join(rows.select(table.key).distinct(), table.key, "left_semi")
+    touched = table.read_matching(rows.select(table.key))
     return union_all([touched.select(rows.columns), rows])
 
 

@@ -66,7 +66,7 @@ class LiveModels(TableUpdateJob):
     """Keeps, in `models`, Naive Bayes models equal to those fitted on all rows so far.
 
     `counts` holds the label counts of all terms and topics, also those still too rare to model.
-    A batch adds to them and refits the topics it touches, without reading any earlier row.
+    A batch writes the counts of its own terms, and refits the topics it touches from the counts.
     """
 
     def __init__(
@@ -75,7 +75,7 @@ class LiveModels(TableUpdateJob):
         super().__init__(spark, output_dir)
         self.models = ModelStore(spark, f"{output_dir}/models")
         self.table = self.models.table
-        self._counts = self._table("counts", "topic")
+        self._counts = self._table("counts", "topic", "block", "term")
         self._scale = scale
         self._features = features
 
@@ -93,10 +93,9 @@ class LiveModels(TableUpdateJob):
             added = checkpoint(count_by_label(documents, self._scale, self._features))
             self._counts.upsert(add_counts(with_stored(added, self._counts), self._scale), batch)
 
-        counts = self._counts.read()
+        counts = self._counts.read_matching(changes.select("topic"))
         large = counts.where(f"{IS_DOCUMENT_COUNT} AND df >= {MIN_TOPIC_ROWS}").select("topic")
-        touched = large.join(changes.select("topic").distinct(), "topic")
-        counts = Lookup(touched, ["topic"]).join(counts, spread_by=["term"])
+        counts = Lookup(large, ["topic"]).join(counts, spread_by=["term"])
         model = NaiveBayes().fit_counts(counts, self._scale, self._features)
         self.models.save_naive_bayes(model, batch)
 
@@ -125,6 +124,6 @@ class ErrorMonitor(TableUpdateJob):
             counts = scored.groupBy(cell).agg(F.count("*").alias("n_rows"))
             self._confusion.upsert(add_to_stored(counts, self._confusion, cell), batch)
 
-        touched = self._confusion.read().join(changes.select("topic").distinct(), "topic")
+        touched = self._confusion.read_matching(changes.select("topic"))
         errors = ordinal_scores(touched, ["topic"], self._model.scale)
         self.table.upsert(errors.drop("total_error"), batch)
