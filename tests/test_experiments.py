@@ -6,8 +6,10 @@ import pytest
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.samples import STOP_WORDS, standard_tables, write_tables
 from topicmood.operators.features import Features
+from topicmood.operators.metrics import BINARY_METRICS, topic_scores
 from topicmood.plans import experiments, experiments_sql, preparation
 from topicmood.plans.experiments import FIVE_POINT, TWO_POINT, Report
+from topicmood.plans.models import logistic_predict
 from topicmood.sources.store import StoredTable, load
 
 ON_TEXT = replace(FIVE_POINT, features=Features(sets=("text",)))
@@ -36,6 +38,20 @@ def test_a_run_stores_its_report_and_a_rerun_replaces_it(spark, sample_dir, tmp_
     assert [row.topics_done for row in load(spark, f"{output}/running_means").collect()] == [1] * 4
 
 
+def test_the_model_comparison_agrees_with_each_model_alone(spark, sample_dir, tmp_path):
+    compared = experiments.binary_model_comparison(spark, sample_dir, str(tmp_path))
+    bayes = compared.selectExpr(*compared.columns[:3], *[f"nb_{m} AS {m}" for m in BINARY_METRICS])
+    sql = f"SELECT * EXCLUDE (n_own, n_borrowed) FROM ({experiments_sql.BINARY_TOPIC_SCORES})"
+    assert assert_matches_sql(bayes, sql, sample_dir) == 16
+
+    on_text = compared.where("feature_set = 'text'")
+    logistic = on_text.select("topic", "n_rows", *[f"logistic_{m}" for m in BINARY_METRICS])
+    assert_same_rows(logistic, topic_scores(logistic_predict(spark, sample_dir), [], BINARY))
+    overall = load(spark, str(tmp_path / "overall")).where("feature_set = 'text'")
+    means = on_text.groupBy().avg("nb_accuracy", "logistic_accuracy").first()
+    assert_same_rows(overall.select("model", "accuracy"), [*zip(["naive_bayes", "logistic"], means)])
+
+
 def test_empty_tables_give_an_empty_report(spark, tmp_path):
     experiments.ordinal_experiment(spark, write_tables(tmp_path / "data", {}), str(tmp_path))
     assert [load(spark, str(tmp_path / name)).count() for name in Report._fields] == [0, 0, 0, 0]

@@ -11,15 +11,16 @@ def _is_bad_integer(text: str, sql_type: str) -> str:
     return f"{text} IS NOT NULL AND NOT (regexp_full_match({text}, '[+-]?[0-9]+') AND {fits})"
 
 
-# Every non-empty record with its number, its status and its fields as text.
-PARSED_RECORDS = rf"""
+def parsed_records(records: str) -> str:
+    """Every non-empty record with its number, its status and its fields as text."""
+    return rf"""
 WITH split AS (
     SELECT file_name, layout,
            row_number() OVER (PARTITION BY file_name, layout ORDER BY record_id) AS record_no,
            [if(f LIKE '"%"', replace(f[2:-2], '""', '"'), f) FOR f IN if(layout = 'csv_header',
                regexp_extract_all(',' || raw_text, ',("(?:[^"]|"")*"|[^,]*)', 1),
                regexp_extract_all(chr(9) || raw_text, '\t("(?:[^"]|"")*"|[^\t]*)', 1))] AS fields
-    FROM file_records WHERE raw_text != ''),
+    FROM {records} WHERE raw_text != ''),
 named AS (
     SELECT *, if(layout = 'tsv',
                  ['tweet_id', 'topic', 'class', 'tweet_text', 'categories', 'concepts'],
@@ -46,6 +47,9 @@ SELECT *, CASE
     ELSE 'loaded' END AS status
 FROM picked"""
 
+
+PARSED_RECORDS = parsed_records("file_records")
+
 RECORDS_PER_FILE = f"""
 SELECT file_name, layout, count(*) AS n_records, count(*) FILTER (status = 'empty') AS n_empty,
        count(*) FILTER (status = 'header') AS n_header,

@@ -23,6 +23,7 @@ SCHEMAS = {
         f"posted_at timestamp_ntz, received_at timestamp_ntz, {_ANNOTATED}"
     ),
     "file_records": "record_id bigint, file_name string, layout string, raw_text string",
+    "ordinal_file_records": "record_id bigint, file_name string, role string, raw_text string",
     "stop_word_lines": "line_no bigint, raw_text string",
 }
 
