@@ -17,18 +17,32 @@ from topicmood.runtime import Scratch
 TASK_LINKS = 2**20
 
 
-def with_tiles(members: DataFrame, member: str, load: Column, block_load: int) -> DataFrame:
+def with_tiles(
+    members: DataFrame, member: str, load: Column, block_load: int, is_settled: str = "false"
+) -> DataFrame:
     """Deal the members of each `group` into tiles, so that any two of them meet in exactly one.
 
     A group is cut into blocks of about `block_load`. A tile, named by `shard`, is one block, whose
     rows have `side` 0, or two blocks, with the sides -1 and 1. Most groups are a single tile.
+    Members for which the SQL condition `is_settled` holds need only meet the others, so a huge
+    group costs little if few of its members are open.
     """
-    n_blocks = F.least(F.ceil(F.sum(load) / block_load), F.count("*")).alias("n_blocks")
-    large = Lookup(members.groupBy("group").agg(n_blocks).where("n_blocks > 1"), ["group"])
+
+    def blocks(condition: Column) -> Column:
+        n_needed = F.ceil(F.sum(F.when(condition, load).otherwise(0)) / block_load)
+        return F.least(n_needed, F.count_if(condition))
+
+    sizes = members.groupBy("group").agg(
+        F.sum(load).alias("load"),
+        blocks(~F.expr(is_settled)).alias("n_open"),
+        blocks(F.expr(is_settled)).alias("n_settled"),
+    )
+    large = Lookup(sizes.where(F.col("load") > block_load).drop("load"), ["group"])
+    spread = f"xxhash64({member})"
+    block = f"if({is_settled}, n_open + pmod({spread}, n_settled), pmod({spread}, n_open))"
+    n_partners = f"greatest(if({is_settled}, n_open, n_open + n_settled), 1)"
     placed = large.join(members, "left", spread_by=[member]).selectExpr(
-        "*",
-        f"pmod(xxhash64({member}), coalesce(n_blocks, 1)) AS block",
-        "explode(sequence(0, coalesce(n_blocks, 1) - 1)) AS partner",
+        "*", f"coalesce({block}, 0) AS block", f"explode(sequence(0, {n_partners} - 1)) AS partner"
     )
     return placed.selectExpr(
         *members.columns,

@@ -6,7 +6,8 @@ Similarity is weighted Jaccard: the sum of the smaller counts over the sum of th
 2. Documents that agree in a band share a bucket. Each is first verified against one leader of its
    buckets, which settles a large group of near copies at linear cost.
 3. Buckets that still span several groups are searched in full, in tiles of bounded size: first by
-   signature, and then by exact overlap among the documents that may have a partner.
+   signature, and then by exact overlap among the documents that may have a partner. The members
+   of a bucket's largest group are not compared with each other.
 
 No bucket is capped, and every link is verified. A tile emits a spanning forest, never all pairs.
 A pair right at the threshold of 0.8 is missed about once in 10,000 times, and closer pairs less.
@@ -111,7 +112,7 @@ class NearDuplicates:
         signatures = distinct.select("doc_id", "weight", "signature")
         unsettled = scratch.stash(unsettled.join(signatures, "doc_id"))
         load = 1 + F.col("weight") / DOCUMENT_SHINGLES
-        tiles = with_tiles(unsettled, "doc_id", load, BLOCK_DOCUMENTS)
+        tiles = with_tiles(unsettled, "doc_id", load, BLOCK_DOCUMENTS, "component = largest")
         hopeful = map_shards(tiles, tasks, self._screen, "shard bigint, side int, doc_id bigint")
         return union_all([copies.drop("digest"), to_leaders, verified(hopeful)])
 
@@ -185,11 +186,12 @@ def _leader_tiles(members: DataFrame) -> DataFrame:
 
 
 def _unsettled(members: DataFrame, linked: DataFrame) -> DataFrame:
-    """The members, with their `component` so far, of the buckets that hold more than one."""
+    """The members of the buckets that hold more than one `component`, and the `largest` of those."""
     placed = members.join(linked.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     placed = placed.selectExpr("group", "band", "doc_id", "coalesce(component, doc_id) component")
-    spans = placed.groupBy("group").agg(F.expr("min(component) != max(component) AS is_mixed"))
-    return Lookup(spans.where("is_mixed").select("group"), ["group"]).join(placed, "inner", ["doc_id"])
+    shares = placed.groupBy("group", "component").count().groupBy("group")
+    mixed = shares.agg(F.expr("max_by(component, (count, component)) largest"), F.expr("count(*) n"))
+    return Lookup(mixed.where("n > 1").drop("n"), ["group"]).join(placed, spread_by=["doc_id"])
 
 
 def _overlaps(
