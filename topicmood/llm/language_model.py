@@ -28,8 +28,7 @@ from topicmood.llm.packets import (
     fold_counts,
     pack,
     packet_bounds,
-    scatter,
-    shard_order,
+    sort_with_order,
     unpack,
 )
 from topicmood.llm.tasks import (
@@ -41,13 +40,17 @@ from topicmood.llm.tasks import (
     map_shards,
     shards_for,
 )
-from topicmood.llm.words import GOLDEN, bounds_of, mix, owners_of, text_slices
+from topicmood.llm.words import GOLDEN, bounds_of, owners_of, text_slices
 from topicmood.operators.grouped import apply_cogrouped
 from topicmood.runtime import Scratch, scratch_folder, stash
 
-# About how many training tokens go into one trie.
+# About how many training tokens go into one trie, and how many tries a task builds.
 SHARD_TOKENS = 2**20
+TASK_SHARDS = 3
 
+# About how many bytes of word ids are looked up together.
+_QUESTION_BYTES = 2**20
+_SORT_BUCKETS = 2**18
 _GRAM = ("word", "previous", "earlier")
 _PACKETS = "shard int, word binary, previous binary, earlier binary"
 _SCORES = (
@@ -104,7 +107,8 @@ class TrigramModel:
         nothing = [f"X'' AS {name}" for name in (*_GRAM, "counts")]
         counted = counted.union(spark.range(n_shards).selectExpr("int(id) AS shard", *nothing))
         build = partial(_build_trie, folder=folder, unigrams=lexicon.unigrams)
-        sizes = stash(map_shards(counted, n_shards, build, "n_bytes bigint"))
+        tasks = shards_for(spark, n_shards, TASK_SHARDS)
+        sizes = stash(map_shards(counted, tasks, build, "n_bytes bigint"))
         return cls(lexicon, folder, n_shards, sizes.agg(F.sum("n_bytes")).first()[0])
 
     def _score(self, blocks: DataFrame) -> DataFrame:
@@ -131,20 +135,25 @@ def _encode(
     return lexicon, encoded
 
 
-def _trigrams(block: pa.RecordBatch) -> tuple[list[np.ndarray], np.ndarray]:
-    """Each token with the two before it, and the lengths of the texts.
+def _trigrams(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """A row for each token with the two before it, and the lengths of the texts.
 
     The token before a text is the end of another text, and nothing comes before that.
     """
     word, lengths = unpack(block["tokens"]), block["lengths"][0].values.to_numpy()
-    earlier = np.roll(word, 2)
-    earlier[bounds_of(lengths)[:-1]] = UNKNOWN
-    return [word, np.roll(word, 1), earlier], lengths
+    word = word.astype(np.min_scalar_type(word.max()))
+    grams = np.stack([word, np.roll(word, 1), np.roll(word, 2)], axis=1)
+    grams[bounds_of(lengths)[:-1], 2] = UNKNOWN
+    return grams, lengths
 
 
-def _shard_of(word: np.ndarray, previous: np.ndarray, n_shards: int) -> np.ndarray:
-    hashes = mix(word.view(np.uint64) * GOLDEN + previous.view(np.uint64))
-    return (hashes >> np.uint64(33)).view(np.int64) * n_shards >> 31
+def _bucket_of(grams: np.ndarray, n_buckets: int) -> np.ndarray:
+    """A multiplicative hash of each row. That of a trigram's last two words is its shard."""
+    hashes = np.zeros(len(grams), np.uint64)
+    for ids in grams.T:
+        hashes ^= ids
+        hashes *= GOLDEN
+    return (hashes >> np.uint64(33)).view(np.int64) * n_buckets >> 31
 
 
 def _trie_file(folder: str, shard: int) -> str:
@@ -154,11 +163,15 @@ def _trie_file(folder: str, shard: int) -> str:
 def _count_trigrams(block: pa.RecordBatch, n_shards: int) -> Columns:
     grams, lengths = _trigrams(block)
     is_training = np.repeat(block["is_training"][0].values.to_numpy(False), lengths)
-    training = pa.table(grams, _GRAM).filter(is_training)
-    counted = training.group_by(_GRAM, use_threads=False).aggregate([([], "count_all")])
-    columns = {name: counted[name].to_numpy() for name in _GRAM}
-    shards = _shard_of(columns["word"], columns["previous"], n_shards)
-    return scatter(shards, **columns, counts=counted["count_all"].to_numpy())
+    grams = grams.compress(is_training, axis=0)
+    # One sort by shard and a short hash both deals the trigrams out and brings equal ones together.
+    places = _bucket_of(grams[:, :2], n_shards) * _SORT_BUCKETS + _bucket_of(grams, _SORT_BUCKETS)
+    places, order = sort_with_order(places)
+    grams = grams.take(order, axis=0)
+    starts, _ = runs(*grams.T)
+    columns = dict(zip(_GRAM, grams.take(starts, axis=0).T))
+    counts = np.diff(starts, append=len(order))
+    return bundle(places[starts] // _SORT_BUCKETS, **columns, counts=counts)
 
 
 def _build_trie(shard: int, packets: Batches, folder: str, unigrams: Unigrams) -> Iterator[Columns]:
@@ -169,19 +182,20 @@ def _build_trie(shard: int, packets: Batches, folder: str, unigrams: Unigrams) -
 def _ask(block: pa.RecordBatch, n_shards: int) -> Columns:
     """Each shard's trigrams, text by text: `lengths[i]` of them are from text `texts[i]`."""
     grams, lengths = _trigrams(block)
-    shards = _shard_of(grams[0], grams[1], n_shards)
-    order = shard_order(shards)
-    shards, owners = shards[order], owners_of(lengths)[order]
-    starts, _ = runs(shards, owners)
-    rows = bundle(shards[starts], texts=owners[starts], lengths=np.diff(starts, append=len(order)))
-    rows |= bundle(shards, **{name: ids[order] for name, ids in zip(_GRAM, grams)})
+    cells = _bucket_of(grams[:, :2], n_shards) * len(lengths) + owners_of(lengths)
+    cells, order = sort_with_order(cells)
+    starts, _ = runs(cells)
+    shards, texts = np.divmod(cells[starts], len(lengths))
+    sizes = np.diff(starts, append=len(order))
+    rows = bundle(shards, texts=texts, lengths=sizes)
+    rows |= bundle(np.repeat(shards, sizes), **dict(zip(_GRAM, grams.take(order, axis=0).T)))
     return {**rows, "block": pa.repeat(block["block"][0], len(rows["shard"]))}
 
 
 def _answer(questions: Batches, folder: str, unigrams: Unigrams) -> Iterator[Columns]:
     for shard, batches in by_shard(questions):
         trie = Trie.open(_trie_file(folder, shard))
-        for batch in text_slices(batches, 2 * SHARD_TOKENS, "word"):
+        for batch in text_slices(batches, _QUESTION_BYTES, "word"):
             steps = trie.steps(unigrams, *(unpack(batch[name]) for name in _GRAM))
             sums = np.add.reduceat(steps, bounds_of(unpack(batch["lengths"]))[:-1])
             unsigned = pack(sums << 1 ^ sums >> 63, packet_bounds(batch["lengths"]))

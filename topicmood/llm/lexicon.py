@@ -88,7 +88,8 @@ class Lexicon:
         starts = ", ".join(f"{band}, {first}L" for band, first in [(-1, 0), *zip(bands, first_ids)])
         so_far = F.sum("n_words").over(Window.partitionBy("band").orderBy("shard"))
         first_id = (F.expr(f"map({starts})[band] - n_words") + so_far).alias("first_id")
-        return cls(table.select("shard", first_id, "words", "counts"), n_shards, unigrams)
+        numbered = table.join(table.select("shard", "band", first_id), ["shard", "band"])
+        return cls(numbered.select("shard", "first_id", "words", "counts"), n_shards, unigrams)
 
     def encode(self, blocks: DataFrame) -> DataFrame:
         """The blocks with word ids as `tokens`, and each text's `n_known` and `base_scores`."""

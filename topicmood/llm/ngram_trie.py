@@ -23,6 +23,7 @@ import pyarrow as pa
 from topicmood.kernels.arrays import runs
 from topicmood.llm.elias_fano import EliasFano, PackedIntegers
 from topicmood.llm.files import memory_map, publish
+from topicmood.llm.packets import distinct
 from topicmood.llm.words import bounds_of
 
 # The id of a word that training never saw, and of the word before a text's first context.
@@ -35,6 +36,9 @@ STEPS = 32
 # A context that is expected n times gives the order below the mass FLOOR + SCALE * n ** POWER.
 MASS_FLOOR, MASS_SCALE, MASS_POWER = 10, 8, 0.8
 
+# Few enough searches for their arrays to stay in the processor's cache.
+_SEARCHED_TOGETHER = 2**15
+
 
 @dataclass(frozen=True)
 class Unigrams:
@@ -87,12 +91,14 @@ class Level:
     def find(self, parents: np.ndarray, ids: np.ndarray) -> np.ndarray:
         """Each parent's child with an id, or -1. A parent of -1 has none."""
         nodes = np.full(len(ids), -1)
-        asked = np.flatnonzero((parents >= 0) & (ids != UNKNOWN))
-        starts, context = runs(parents[asked])
-        distinct = parents[asked[starts]]
-        base, end = self.labels[self.pointers[distinct]], self.pointers[distinct + 1]
-        places, is_equal = self.labels.successor(base[context] + ids[asked])
-        nodes[asked] = np.where(is_equal & (places <= end[context]), places - 1, -1)
+        possible = np.flatnonzero((parents >= 0) & (ids != UNKNOWN))
+        for first in range(0, len(possible), _SEARCHED_TOGETHER):
+            asked = possible[first : first + _SEARCHED_TOGETHER]
+            starts, context = runs(parents[asked])
+            contexts = parents[asked[starts]]
+            base, end = self.labels[self.pointers[contexts]], self.pointers[contexts + 1]
+            places, is_equal = self.labels.successor(base[context] + ids[asked])
+            nodes[asked] = np.where(is_equal & (places <= end[context]), places - 1, -1)
         return nodes
 
 
@@ -164,8 +170,8 @@ class Trie:
         Each level is searched once per distinct path, in ascending order.
         """
         width = unigrams.n_words + 1
-        words, word_of = np.unique(word, return_inverse=True)
-        pairs, pair_of = np.unique(word_of * width + previous, return_inverse=True)
+        words, word_of = distinct(word)
+        pairs, pair_of = distinct(word_of * width + previous)
         word_of, previous = np.divmod(pairs, width)
         nodes = self.bigrams.find(self.words.find(np.zeros_like(words), words)[word_of], previous)
 
@@ -176,7 +182,7 @@ class Trie:
 
         steps = bigram[pair_of]
         deeper = np.flatnonzero((nodes >= 0)[pair_of])
-        paths, path_of = np.unique(nodes[pair_of[deeper]] * width + earlier[deeper], False, True)
+        paths, path_of = distinct(nodes[pair_of[deeper]] * width + earlier[deeper])
         leaves = self.trigrams.find(*np.divmod(paths, width))[path_of]
         steps[deeper[leaves >= 0]] = self.trigram_steps[leaves[leaves >= 0]]
         return steps + backoff[pair_of]

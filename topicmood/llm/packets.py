@@ -87,16 +87,38 @@ def bundle(shards: np.ndarray, **columns: np.ndarray) -> dict[str, np.ndarray |
     return {"shard": shards[starts], **{name: pack(v, bounds) for name, v in columns.items()}}
 
 
+def sort_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Non-negative keys in ascending order, and the place that each came from.
+
+    Where a key and its place fit one integer, sorting those is several times faster than `argsort`.
+    """
+    place_bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + place_bits > 63:
+        order = np.argsort(keys)
+        return keys[order], order
+    tagged = np.sort(keys << place_bits | np.arange(len(keys)))
+    return tagged >> place_bits, tagged & (1 << place_bits) - 1
+
+
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in ascending order, and the place of every key among them."""
+    ordered, order = sort_with_order(keys)
+    starts, run_of = runs(ordered)
+    places = np.empty_like(run_of)
+    places[order] = run_of
+    return ordered[starts], places
+
+
 def add_up(keys: Sequence[np.ndarray], counts: np.ndarray) -> list[np.ndarray]:
     """The distinct rows of the `keys` columns in ascending order, and then their summed counts."""
     combined = keys[0]
     for column in keys[1:]:
         width = int(column.max(initial=0)) + 1
-        if (int(combined.max(initial=0)) + 1) * width >= 2**63:
-            combined = np.unique(combined, return_inverse=True)[1]
+        if (int(combined.max(initial=0)) + 1) * width * len(counts) >= 2**61:
+            combined = distinct(combined)[1]
         combined = combined * width + column
-    order = np.argsort(combined)
-    starts, _ = runs(combined[order])
+    ordered, order = sort_with_order(combined)
+    starts, _ = runs(ordered)
     firsts = order[starts]
     return [*(column[firsts] for column in keys), np.add.reduceat(counts[order], starts)]
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import groupby, pairwise
 from typing import Any
@@ -29,6 +30,9 @@ def map_batches(
     target = to_arrow_schema(schema)
 
     def typed(batches: Batches) -> Batches:
+        # Spark collects garbage after every task. That is quick if it skips the imported modules.
+        if not gc.get_freeze_count():
+            gc.freeze()
         for columns in kernel(batches):
             yield pa.record_batch({name: columns[name] for name in target.names}).cast(target)
         pa.default_memory_pool().release_unused()
