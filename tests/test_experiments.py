@@ -49,7 +49,7 @@ def test_the_model_comparison_agrees_with_each_model_alone(spark, sample_dir, tm
     assert_same_rows(logistic, topic_scores(logistic_predict(spark, sample_dir), [], BINARY))
     overall = load(spark, str(tmp_path / "overall")).where("feature_set = 'text'")
     means = on_text.groupBy().avg("nb_accuracy", "logistic_accuracy").first()
-    assert_same_rows(overall.select("model", "accuracy"), [*zip(["naive_bayes", "logistic"], means)])
+    assert_same_rows(overall.select("model", "accuracy"), zip(["naive_bayes", "logistic"], means))
 
 
 def test_empty_tables_give_an_empty_report(spark, tmp_path):
@@ -92,7 +92,7 @@ def test_resuming_skips_finished_topics_and_redoes_partly_stored_ones(
     damaged = first.where("topic = '' OR model = 'tree'")
     StoredTable(spark, f"{output}/per_topic").replace(damaged)
 
-    monkeypatch.setattr(experiments, "TOPICS_PER_COMMIT", 2)
+    monkeypatch.setattr(experiments, "COMMIT_ROWS_PER_CORE", 20)
     second = ON_TEXT.resume(inputs, output)
     assert_same_rows(second.select(*uninterrupted[0].asDict()), uninterrupted)
     runs = second.select("topic_no", "run_no").distinct()

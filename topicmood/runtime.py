@@ -77,11 +77,11 @@ class Scratch:
     def __exit__(self, *_: object) -> None:
         self.release(*self._folders)
 
-    def stash(self, rows: DataFrame) -> DataFrame:
+    def stash(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Compute `rows` into a table, and free the shuffle files that went into it."""
         folder = scratch_folder(self._spark, "stash")
         with _setting(self._spark, _SHUFFLE_CLEANUP, "true"):
-            rows.write.options(**_WIDE_ROW_OPTIONS).parquet(folder)
+            rows.write.options(**_WIDE_ROW_OPTIONS).parquet(folder, partitionBy=partition_by)
         table = self._spark.read.schema(rows.schema).parquet(folder)
         self._folders[table] = folder
         return table
