@@ -25,8 +25,10 @@ from topicmood.plans import (
     vocabularies,
 )
 
-# The idf of the two words of topic "t".
+# The idf of the two words of topic "t", and their log odds in its final model.
 GOOD, BAD = log(31 / 21), log(31 / 11)
+GOOD_ODDS = log((20 * GOOD + 1) * (20 * BAD + 4) / (40 * GOOD + 4))
+BAD_ODDS = log((10 * BAD + 1) * (40 * GOOD + 4) / (20 * BAD + 4))
 
 
 def numbered(*rows):
@@ -136,10 +138,10 @@ EXAMPLES = {
         "plain",
         "topic != 'hint'",
         [
-            ("t", 1, 1, "text_cat", "good", log((20 * GOOD + 1) * (20 * BAD + 4) / (40 * GOOD + 4))),
-            ("t", 1, 2, "text_con", "good", log((20 * GOOD + 1) * (20 * BAD + 4) / (40 * GOOD + 4))),
-            ("t", 0, 1, "text_cat", "bad", log((10 * BAD + 1) * (40 * GOOD + 4) / (20 * BAD + 4))),
-            ("t", 0, 2, "text_con", "bad", log((10 * BAD + 1) * (40 * GOOD + 4) / (20 * BAD + 4))),
+            ("t", 1, 1, "text_cat", "good", GOOD_ODDS),
+            ("t", 1, 2, "text_con", "good", GOOD_ODDS),
+            ("t", 0, 1, "text_cat", "bad", BAD_ODDS),
+            ("t", 0, 2, "text_con", "bad", BAD_ODDS),
         ],
     ),
     models.tree_term_importance: (
@@ -201,7 +203,10 @@ EXAMPLES = {
     tuning.tree_depth_sweep: (
         "plain",
         "true",
-        [(0, 1.0, 10 / 9, 2.8 / 3, 4 / 3), *((n, 4 / 3, 2 / 3, 1.6 / 3, 2 / 3) for n in range(1, 9))],
+        [
+            (0, 1.0, 10 / 9, 2.8 / 3, 4 / 3),
+            *((depth, 4 / 3, 2 / 3, 1.6 / 3, 2 / 3) for depth in range(1, 9)),
+        ],
     ),
     tuning.pool_share_sweep: (
         "pooled",
@@ -232,8 +237,9 @@ def results(request, spark, tmp_path_factory):
         return plan(spark, folders[name]).where(condition).collect()
 
     selected = [item for item in request.session.items if item.module is request.module]
+    plans = [item.callspec.params["plan"] for item in selected]
     threads = ThreadPoolExecutor(4)
-    yield {plan: threads.submit(run, plan) for plan in (i.callspec.params["plan"] for i in selected)}
+    yield {plan: threads.submit(run, plan) for plan in plans}
     threads.shutdown(cancel_futures=True)
 
 

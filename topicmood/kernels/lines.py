@@ -35,6 +35,8 @@ def to_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             cases = [_open_between(quoting, *case) for case in product((False, True), repeat=2)]
             closings = quoting[quoting & CLOSES > 0]
             summary = {
+                "path": chunk["path"][:1],
+                "offset": chunk["offset"][:1],
                 "number": pa.array([number], pa.int32()),
                 "lines": pa.ListArray.from_arrays([0, len(lines)], lines),
                 "quoting": [quoting.tobytes()],
@@ -42,7 +44,7 @@ def to_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "ends_open": [[int(is_open[-1]) for is_open in cases]],
                 "n_records": [[_starts_record(lines, is_open).sum() for is_open in cases]],
             }
-            yield pa.record_batch({"path": chunk["path"][:1], "offset": chunk["offset"][:1], **summary})
+            yield pa.record_batch(summary)
 
 
 def to_records(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

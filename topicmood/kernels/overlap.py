@@ -36,7 +36,7 @@ def count_levels(rows: pa.Table, lines: pa.Table) -> pa.Table | None:
 
 
 def best_rows(rows: pa.Table, lines: pa.Table, quality: float) -> pa.Table | None:
-    """Each topic's best rows by overlap and then `row_id`, up to its quota, that clear its `bar`."""
+    """Up to its quota, each topic's best rows by overlap and `row_id` that clear its `bar`."""
     if not len(rows) or not len(lines):
         return None
     tile = Tile(rows, lines)
@@ -51,7 +51,7 @@ def best_rows(rows: pa.Table, lines: pa.Table, quality: float) -> pa.Table | Non
 
 
 def strings_to_score(tile: Tile, quality: float) -> np.ndarray:
-    """Per topic, how many of the longest strings matter. None overlaps by more words than it has."""
+    """Per topic, how many of the longest strings matter: overlap can't exceed length."""
     n_tried = int(np.ceil(TRIAL_SHARE * tile.n_strings))
     quotas = tile.searches["quota"].to_numpy()
     weakest = tile.bars() // len(tile.row_ids)
@@ -121,8 +121,9 @@ class Tile:
                 yield topic, score[: wanted[topic]]
 
     def results(self, per_topic: list[np.ndarray], **columns: np.ndarray) -> pa.Table:
-        topics = np.repeat(np.arange(len(per_topic)), [len(own) for own in per_topic])
-        return for_group(self._rows, ["label"], topic=self.searches["topic"].take(topics), **columns)
+        owners = np.repeat(np.arange(len(per_topic)), [len(own) for own in per_topic])
+        topics = self.searches["topic"].take(owners)
+        return for_group(self._rows, ["label"], topic=topics, **columns)
 
     def _sweep(self, topics: np.ndarray, n_strings: int) -> np.ndarray:
         """With the longest strings first, the k-th words of all add up in one array operation."""
@@ -153,4 +154,6 @@ def _profiles(lines: pa.Table, topics: pa.ChunkedArray, words: pa.Array) -> pa.L
 
 def _highest(values: np.ndarray, count: int) -> np.ndarray:
     """The places of the highest values, in no order."""
-    return np.argpartition(-values, count)[:count] if count < len(values) else np.arange(len(values))
+    if count >= len(values):
+        return np.arange(len(values))
+    return np.argpartition(-values, count)[:count]

@@ -40,8 +40,8 @@ class Features:
     """How documents become features.
 
     A vocabulary holds the terms that at least `min_df` documents have and that are no stop words;
-    if those are more than `max_terms`, the most frequent of them. Without `use_idf`, a term's weight
-    is its plain count.
+    if those are more than `max_terms`, the most frequent of them. Without `use_idf`, a term's
+    weight is its plain count.
     """
 
     stop_words: tuple[str, ...] = ()

@@ -73,7 +73,7 @@ class PoolSearch:
     ) -> None:
         self.scale = scale
         quotas = topic_quotas(train, scale, pool_share, min_rows)
-        per_label = {f"n_{at}": F.count_if(F.col("label") == c) for at, c in enumerate(scale.labels)}
+        per_label = {f"n_{c + scale.shift}": F.count_if(F.col("label") == c) for c in scale.labels}
         self._quotas, self._profiles = concurrently(
             train.sparkSession,
             lambda: Lookup(quotas.select(*SEARCH, "quota"), SEARCH, **per_label),
@@ -160,5 +160,5 @@ class PoolSearch:
             loose = members.select(*SEARCH, "cohort").join(self._profiles.loose, "topic")
             shared = checkpoint(loose.join(used.hint("merge"), ["label", "cohort", "words"]))
             lines = union_all([lines, shared])
-        sides = [side.withColumn("meeting", meeting).drop("tile", "cohort") for side in (rows, lines)]
+        sides = [side.withColumn("meeting", meeting) for side in (rows, lines)]
         return apply_cogrouped(*sides, ["meeting"], kernel, schema, tasks)

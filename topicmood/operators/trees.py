@@ -58,8 +58,7 @@ class DecisionTree:
         steps = [partial(checkpoint, whole)]
         if data.parts.split_groups:
             steps.append(partial(_grow_by_level, vectors.where("part > 0"), data.parts, settings))
-        nodes = union_all(concurrently(vectors.sparkSession, *steps))
-        return TreeModel(nodes, data.vocabulary, data.features, self.max_depth, data.by, data.folds)
+        return self._model(union_all(concurrently(vectors.sparkSession, *steps)), data)
 
     def held_out(self, data: TrainingSet) -> DataFrame:
         """A topic that fits one part is vectorised, grown and routed in a single step."""
@@ -75,8 +74,10 @@ class DecisionTree:
         split = replace(parts, rows=parts.rows.where("part > 0"))
         vectors = checkpoint(vectorize(split, data.vocabulary, data.features))
         nodes = _grow_by_level(data.labelled_vectors(vectors), parts, settings)
-        model = TreeModel(nodes, data.vocabulary, data.features, self.max_depth, data.by, data.folds)
-        return union_all([routed, model.predict(split, vectors)])
+        return union_all([routed, self._model(nodes, data).predict(split, vectors)])
+
+    def _model(self, nodes: DataFrame, data: TrainingSet) -> TreeModel:
+        return TreeModel(nodes, data.vocabulary, data.features, self.max_depth, data.by, data.folds)
 
 
 @dataclass(frozen=True)

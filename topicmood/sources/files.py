@@ -26,6 +26,10 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._root)]
 
+    def uri(self) -> str:
+        """The folder's full name, which means the same to libraries that lack those settings."""
+        return self._files.makeQualified(self._root).toUri().toASCIIString().rstrip("/")
+
     def depth(self) -> int:
         """How many levels below the root of its file system the folder is."""
         return self._files.makeQualified(self._root).depth()

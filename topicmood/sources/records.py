@@ -39,7 +39,8 @@ def read_records(spark: SparkSession, folder: str, separator: str) -> DataFrame:
     files = Folder(spark, folder)
     if hidden := files.hidden_from_spark():
         raise ValueError(f"Spark would skip these; rename them or move them out: {hidden}")
-    chunks = checkpoint(_read_lines(spark, folder, separator).mapInArrow(kernels.to_chunks, _CHUNKS))
+    lines = _read_lines(spark, folder, separator)
+    chunks = checkpoint(lines.mapInArrow(kernels.to_chunks, _CHUNKS))
     summaries = chunks.drop("lines", "quoting").withColumn("file_name", _file_name(files.depth()))
     settled = Lookup(_settle(summaries), _CHUNK).join(chunks.select(*_CHUNK, "lines", "quoting"))
 
@@ -83,10 +84,11 @@ def _unescape(name: Column) -> Column:
 
 
 def _settle(summaries: DataFrame) -> DataFrame:
-    """Per chunk: whether it is inside quotes at its `start` and `end`, and the records before it."""
+    """Per chunk: whether quotes are open at its `start` and `end`, and the records before it."""
     in_file = Window.partitionBy("file_name").orderBy(_CHUNK)
-    later = Window.partitionBy("file_name").orderBy([F.desc(name) for name in _CHUNK])
-    next_closing = F.last("closes_well", True).over(later.rowsBetween(Window.unboundedPreceding, -1))
+    backwards = Window.partitionBy("file_name").orderBy([F.desc(name) for name in _CHUNK])
+    later = backwards.rowsBetween(Window.unboundedPreceding, -1)
+    next_closing = F.last("closes_well", True).over(later)
     chunks = summaries.withColumn("gets_closed", F.coalesce(next_closing, F.lit(False)))
 
     # Like a line, a chunk passes the state on, flips it, or ends in one state however it starts.

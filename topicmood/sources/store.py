@@ -103,7 +103,8 @@ class StoredTable:
         n_folded = 1
         while n_folded < len(sizes) and sizes[n_folded] <= FOLDING_RATIO * sum(sizes[:n_folded]):
             n_folded += 1
-        folded = _newest([checkpoint(rows), *map(self._read_version, versions[:n_folded])], self.key)
+        older = map(self._read_version, versions[:n_folded])
+        folded = _newest([checkpoint(rows), *older], self.key)
         return self._write(folded, f"since{versions[n_folded - 1].since}", batch)
 
     def superseded(self) -> list[str]:
