@@ -24,7 +24,8 @@ def targets_by_resharing(sizes):
     full = {}
     while True:
         left, open_names = 1.5 * sizes.total() - sum(full.values()), weights.keys() - full.keys()
-        shares = {name: left * weights[name] / sum(map(weights.get, open_names)) for name in open_names}
+        level = left / sum(weights[name] for name in open_names)
+        shares = {name: level * weights[name] for name in open_names}
         over = {name: 2 * sizes[name] for name in open_names if shares[name] > 2 * sizes[name]}
         if not over:
             return full | shares
@@ -69,7 +70,8 @@ def test_applying_repeats_whole_rows(mixed):
 def test_partitions_and_bins_do_not_change_the_draw(spark, mixed, monkeypatch):
     monkeypatch.setattr(mixing, "RANK_BINS", 1)
     mix = Mix(table(spark, ROWS[::-1], SCHEMA).repartition(3))
-    assert Counter(mix.draw(mix.cyclic_weights([5, 2, 1]), share=1.5).collect()) == Counter(mixed[0])
+    drawn = mix.draw(mix.cyclic_weights([5, 2, 1]), share=1.5)
+    assert Counter(drawn.collect()) == Counter(mixed[0])
 
 
 def test_documents_are_sampled_in_proportion_to_their_priority(spark):

@@ -84,7 +84,8 @@ def test_groups_are_those_of_all_pairs(spark, monkeypatch):
 def test_dropping_keeps_one_whole_row_of_each_group(spark):
     kept = NearDuplicates().drop(table(spark, [(2, prose(0, 50)), (1, prose(0, 51)), *ODD_ROWS]))
     assert kept.columns == ["doc_id", "text", *CLASHING]
-    assert Counter(row.doc_id for row in kept.collect()) == Counter([1, 9001, 9004, 9005, 9006, None])
+    expected = [1, 9001, 9004, 9005, 9006, None]
+    assert Counter(row.doc_id for row in kept.collect()) == Counter(expected)
 
 
 def test_an_empty_table_gives_no_rows(spark):

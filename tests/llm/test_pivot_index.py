@@ -27,8 +27,9 @@ def test_links_are_true_and_nearly_all_are_found(spark, monkeypatch):
     vectors = np.vstack([crowd, seeds, near, not_quite])
     scaled = vectors * chance.uniform(0.1, 10, (len(vectors), 1))
 
-    found = sorted(link_embeddings(table(spark, list(enumerate(scaled.tolist())), SCHEMA)).collect())
-    n_links, true = np.array([row.n_links for row in found]), (vectors @ vectors.T >= 0.9).sum(1) - 1
+    found = sorted(link_embeddings(table(spark, [*enumerate(scaled.tolist())], SCHEMA)).collect())
+    n_links = np.array([row.n_links for row in found])
+    true = (vectors @ vectors.T >= 0.9).sum(axis=1) - 1
     assert (n_links <= true).all() and n_links[200:].sum() >= 0.95 * true[200:].sum()
     assert {(row.n_links, row.component_id) for row in found[:200]} == {(199, 0)}
     assert all(row.component_id == row.vec_id - 400 * row.n_links for row in found[600:])

@@ -18,7 +18,7 @@ ROWS = [
 @pytest.fixture(scope="module")
 def model(spark):
     odd_labels = [(1, 1), (2, None), (3, 7), (None, 0), (777, 0), (9006, 1)]
-    labels = spark.createDataFrame([*((n, int(n % 5 > 0)) for n in range(400)), *odd_labels], LABELS)
+    labels = spark.createDataFrame([(n, int(n % 5 > 0)) for n in range(400)] + odd_labels, LABELS)
     return NeighbourClassifier.fit(table(spark, ROWS), labels, max_examples=300)
 
 

@@ -51,8 +51,8 @@ def test_archives_of_both_versions_are_converted_and_read_back(sources, tmp_path
     files = convert_arc(sources, str(tmp_path))
     records = read_warc_files(files)
     assert sorted(row.n_records for row in files.collect()) == [0, 4, 5]
-    captures = resolve_revisits(records, F.col("url"))
-    assert sorted(captures.select("name", "record_type", "payload_bytes", "original_name").collect()) == [
+    columns = ["name", "record_type", "payload_bytes", "original_name"]
+    assert sorted(resolve_revisits(records, F.col("url")).select(columns).collect()) == [
         ("dns:a", "resource", len(TRAP), None),
         ("http://a/empty", "response", 0, None),
         ("http://a/late%20copy", "revisit", len(TRAP), "http://b/early"),
@@ -64,7 +64,8 @@ def test_archives_of_both_versions_are_converted_and_read_back(sources, tmp_path
     found = records.collect()
     by_url = {row.url: row for row in found}
     copy = by_url["http://a/late%20copy"]
-    assert (copy.date, copy.payload, copy.http_headers) == ("2001-02-03T04:05:06Z", b"", HEAD.decode())
+    assert copy.date == "2001-02-03T04:05:06Z"
+    assert (copy.http_headers, copy.payload) == (HEAD.decode(), b"")
     assert copy.payload_digest == base64.b32encode(hashlib.sha1(TRAP).digest()).decode()
     assert (by_url["http://b/early"].payload, by_url["https://b/large"].payload) == (TRAP, LARGE)
     assert by_url[None].record_type == "warcinfo" and len({row.record_id for row in found}) == 9

@@ -59,7 +59,8 @@ class EliasFano:
         unary[places] = True
         high = np.packbits(unary, bitorder="little").view("<u8")
         ones_before = bounds_of(np.bitwise_count(high)).astype(np.min_scalar_type(len(values)))
-        return cls(np.array([width]), PackedIntegers.of(values & (1 << width) - 1), high, ones_before)
+        low = PackedIntegers.of(values & (1 << width) - 1)
+        return cls(np.array([width]), low, high, ones_before)
 
     def __getitem__(self, places: np.ndarray) -> np.ndarray:
         high = _select(self.high, self.ones_before.astype(np.int64), places) - places

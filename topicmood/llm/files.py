@@ -11,6 +11,7 @@ from contextlib import contextmanager
 import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
 
+_BUFFER_BYTES = 2**18
 _GZIP_MAGIC = b"\x1f\x8b"
 
 
@@ -21,7 +22,7 @@ def publish(uri: str) -> Iterator[pa.NativeFile]:
     folder = posixpath.dirname(path)
     draft = f"{folder}/.draft-{uuid.uuid4().hex}"
     files.create_dir(folder)
-    with files.open_output_stream(draft, compression=None, buffer_size=2**20) as stream:
+    with files.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES) as stream:
         yield stream
     files.move(draft, path)
 
@@ -33,7 +34,8 @@ def open_unzipped(uri: str) -> Iterator[io.BufferedReader]:
     with files.open_input_file(path) as file:
         is_zipped = file.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
         file.seek(0)
-        yield io.BufferedReader(pa.CompressedInputStream(file, "gzip") if is_zipped else file, 2**18)
+        stream = pa.CompressedInputStream(file, "gzip") if is_zipped else file
+        yield io.BufferedReader(stream, _BUFFER_BYTES)
 
 
 def memory_map(uri: str) -> pa.Buffer:

@@ -43,6 +43,7 @@ from topicmood.llm.tasks import (
 from topicmood.llm.words import GOLDEN, bounds_of, owners_of, text_slices
 from topicmood.operators.grouped import apply_cogrouped
 from topicmood.runtime import Scratch, scratch_folder, stash
+from topicmood.sources.files import Folder
 
 # About how many training tokens go into one trie, and how many tries a task builds.
 SHARD_TOKENS = 2**20
@@ -96,7 +97,7 @@ class TrigramModel:
     @classmethod
     def _of(cls, lexicon: Lexicon, blocks: DataFrame) -> TrigramModel:
         spark = blocks.sparkSession
-        folder = scratch_folder(spark, "trigrams")
+        folder = Folder(spark, scratch_folder(spark, "trigrams")).uri()
         n_shards = shards_for(spark, lexicon.unigrams.n_tokens, SHARD_TOKENS)
         counted = map_rows(
             blocks.select("tokens", "lengths", "is_training"),

@@ -94,7 +94,8 @@ class Lexicon:
     def encode(self, blocks: DataFrame) -> DataFrame:
         """The blocks with word ids as `tokens`, and each text's `n_known` and `base_scores`."""
         deal = partial(_deal_words, n_shards=self.n_shards)
-        asked = map_rows(blocks.select("block", "words"), deal, "shard int, block long, words binary")
+        schema = "shard int, block bigint, words binary"
+        asked = map_rows(blocks.select("block", "words"), deal, schema)
         # Far more text than the lexicon came from is shared among copies of each shard.
         copies = max(_tasks_for(blocks) // self.n_shards, 1)
         known = self.table.withColumn("copy", F.expr(f"explode(sequence(0, {copies - 1}))"))
@@ -177,7 +178,8 @@ def _look_up(shard: int, rows: Batches) -> Iterator[Columns]:
         words, bounds = unpack(asked["words"]), packet_bounds(asked["words"])
         at = np.searchsorted(known, words)
         at[known[at] != words] = -1
-        yield {**columns_of(asked), "ids": pack(ids[at], bounds), "counts": pack(counts[at], bounds)}
+        answers = {"ids": pack(ids[at], bounds), "counts": pack(counts[at], bounds)}
+        yield columns_of(asked) | answers
 
 
 def _relabel(block: pa.Table, answers: pa.Table, n_shards: int, unigrams: Unigrams) -> pa.Table:

@@ -62,7 +62,8 @@ class Mix:
 
     def cyclic_weights(self, pattern: Sequence[float]) -> DataFrame:
         """Deal out `pattern` again and again as the `weight` of each `source`, null last."""
-        sources = number_rows(self._rows.select("source", "stratum").distinct(), [], ["stratum"], "n")
+        sources = self._rows.select("source", "stratum").distinct()
+        sources = number_rows(sources, [], ["stratum"], "n")
         weight = F.lit([float(w) for w in pattern])[((F.col("n") - 1) % len(pattern)).cast("int")]
         return sources.select("source", weight.alias("weight"))
 

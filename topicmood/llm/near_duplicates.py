@@ -94,8 +94,9 @@ class NearDuplicates:
         sketches = scratch.stash(map_texts(texts, self._sketch, schema))
         firsts = [F.min(name).alias(name) for name in ("doc_id", "weight", "signature")]
         distinct = scratch.stash(sketches.groupBy("digest").agg(*firsts, F.expr("count(*) AS n")))
-        originals = Lookup(distinct.where("n > 1").selectExpr("digest", "doc_id AS one"), ["digest"])
-        copies = originals.join(sketches.selectExpr("digest", "doc_id AS other"), "inner", ["other"])
+        originals = distinct.where("n > 1").selectExpr("digest", "doc_id AS one")
+        copies = sketches.selectExpr("digest", "doc_id AS other")
+        copies = Lookup(originals, ["digest"]).join(copies, spread_by=["other"])
 
         members = scratch.stash(self._bucket_members(distinct))
         candidates = Lookup(members.select("doc_id").distinct(), ["doc_id"])
@@ -186,11 +187,12 @@ def _leader_tiles(members: DataFrame) -> DataFrame:
 
 
 def _unsettled(members: DataFrame, linked: DataFrame) -> DataFrame:
-    """The members of the buckets that hold more than one `component`, and the `largest` of those."""
+    """The members of the buckets with more than one `component`, and each bucket's `largest`."""
     placed = members.join(linked.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     placed = placed.selectExpr("group", "band", "doc_id", "coalesce(component, doc_id) component")
     shares = placed.groupBy("group", "component").count().groupBy("group")
-    mixed = shares.agg(F.expr("max_by(component, (count, component)) largest"), F.expr("count(*) n"))
+    largest = F.expr("max_by(component, (count, component)) AS largest")
+    mixed = shares.agg(largest, F.count("*").alias("n"))
     return Lookup(mixed.where("n > 1").drop("n"), ["group"]).join(placed, spread_by=["doc_id"])
 
 

@@ -5,7 +5,7 @@ the n-grams whose last two words hash to it, so one walk finds a token's longest
 
 Smoothing interpolates each order with the one below:
 
-    P(word | context) = (count(context, word) + m * P(word | shorter context)) / (count(context) + m)
+    P(word | context) = (count(context, word) + m * P(word | less context)) / (count(context) + m)
 
 As in Witten-Bell smoothing, the mass m grows like the number of different words that follow the
 context. It is taken from the context's expected count by Heaps' law, which needs only word counts,
@@ -178,7 +178,8 @@ class Trie:
         seen = np.flatnonzero(nodes >= 0)
         counts = unigrams.counts(words)[word_of], unigrams.counts(previous)
         bigram, backoff = _steps(unigrams.bigram_probability(*counts, 0)), np.zeros_like(pairs)
-        bigram[seen], backoff[seen] = self.bigram_steps[nodes[seen]], self.backoff_steps[nodes[seen]]
+        bigram[seen] = self.bigram_steps[nodes[seen]]
+        backoff[seen] = self.backoff_steps[nodes[seen]]
 
         steps = bigram[pair_of]
         deeper = np.flatnonzero((nodes >= 0)[pair_of])

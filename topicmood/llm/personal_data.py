@@ -60,7 +60,7 @@ class PersonalData:
     max_rounds: int = 4
 
     def annotate(self, documents: DataFrame) -> DataFrame:
-        """Add `spans`, replacing any: `start`, `end`, `kind` and `confidence`, by start and kind."""
+        """Add or replace `spans`: `start`, `end`, `kind` and `confidence`, by start and kind."""
         texts = keyed_texts(documents.drop("spans"), "struct(*) AS document")
         with Scratch(documents.sparkSession) as scratch:
             mentions = scratch.stash(map_texts(texts.drop("document"), _mentions, _MENTIONS))
@@ -69,8 +69,7 @@ class PersonalData:
             found = self._discover(mentions, scratch).join(candidates, spread_by=["text_id"])
             spans = union_all([formed, found.withColumn("kind", F.lit(DISCOVERED))])
             spans = Lookup(_listed_per_text(spans), TEXT_KEY)
-        span = "named_struct('start', start[n], 'end', end[n], 'kind', k, 'confidence', confidence[n])"
-        listed = f"coalesce(transform(kind, (k, n) -> {span}), array()) AS spans"
+        listed = "coalesce(arrays_zip(start, end, kind, confidence), array()) AS spans"
         return spans.join(texts.drop("text"), "left").selectExpr("document.*", listed)
 
     def redact(self, documents: DataFrame) -> DataFrame:

@@ -46,7 +46,7 @@ _IS_USABLE = """exists(embedding, x -> x != 0)
 
 @dataclass(frozen=True)
 class PivotIndex:
-    """The settings of an index. Its pivots follow from a seed, so tasks make them for themselves."""
+    """The settings of an index. Its pivots follow from a seed, so each task makes them."""
 
     threshold: float
     dimensions: int
@@ -108,7 +108,7 @@ class PivotIndex:
                 yield {**columns_of(rows), "permutation": to_lists(found)}
 
     def link(self, shard: int, batches: Batches) -> Iterator[Columns]:
-        """For the vectors of a tile that have links there: `n_links`, and one `other` it reaches."""
+        """For each vector with links in a tile: `n_links`, and one `other` that it reaches."""
         tile, left, right, is_pair = read_tile(batches)
         is_candidate = is_pair & self._are_candidates(tile, left, right)
         rows, columns = is_candidate.any(axis=1), is_candidate.any(axis=0)
@@ -127,7 +127,9 @@ class PivotIndex:
             linked, roots = np.flatnonzero(n_links), lowest_reachable(len(ids), one, other)
             yield {"one": ids[linked], "other": ids[roots[linked]], "n_links": n_links[linked]}
 
-    def _are_candidates(self, tile: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    def _are_candidates(
+        self, tile: pa.RecordBatch, left: np.ndarray, right: np.ndarray
+    ) -> np.ndarray:
         """Count shared pivots by adding up the tile's inverted lists, held as rows of flags.
 
         A pair that meets in several lists is a candidate only in that of the lowest pivot.
@@ -175,8 +177,8 @@ def link_embeddings(vectors: DataFrame, threshold: float = 0.9, recall: float =
         found = scratch.stash(_search(described.drop("digest"), index, n_vectors))
 
         degrees = found.groupBy(F.col("one").alias("node")).agg(F.expr("sum(n_links) AS n_links"))
-        linked = components(found, scratch).join(degrees, "node").withColumnRenamed("node", "vec_id")
-        classes = described.join(linked, "vec_id", "left").selectExpr(
+        linked = components(found, scratch).join(degrees, "node")
+        classes = described.join(linked, F.col("vec_id") == F.col("node"), "left").selectExpr(
             "digest",
             "coalesce(n_links, 0) + n_copies - 1 AS n_links",
             "coalesce(component, vec_id) AS component",

@@ -185,19 +185,20 @@ def _ends_sentence(line: Column) -> Column:
 
 
 def _repeated_words() -> str:
-    """SQL for the number of `words` that repeated windows cover. It sorts, and never pairs up.
-
-    `transform(array(x), name -> ...)[0]` binds a name, so that x is computed once per row.
-    """
+    """SQL for the number of `words` that repeated windows cover. It sorts, and never pairs up."""
     windows = f"""transform(sequence(1, size(words) - {WINDOW_WORDS - 1}),
                             n -> concat_ws(' ', slice(words, n, {WINDOW_WORDS})))"""
-    in_order = "sort_array(arrays_zip(windows, sequence(1, size(windows))))"
-    in_order = f"CAST({in_order} AS array<struct<phrase: string, start: int>>)"
-    starts = """sort_array(filter(sorted, (w, n) -> w.phrase <=> get(sorted, n - 1).phrase
-                                                 OR w.phrase <=> get(sorted, n + 1).phrase).start)"""
-    covered = f"""aggregate(transform(starts, (s, n) -> least(get(starts, n + 1) - s, {WINDOW_WORDS})),
-                            0, (total, more) -> total + more)"""
-    counted = f"""transform(array({in_order}),
-                            sorted -> transform(array({starts}), starts -> {covered})[0])[0]"""
+    in_order = """CAST(sort_array(arrays_zip(windows, sequence(1, size(windows))))
+                       AS array<struct<phrase: string, start: int>>)"""
+    has_twin = "w.phrase <=> get(sorted, n - 1).phrase OR w.phrase <=> get(sorted, n + 1).phrase"
+    starts = f"sort_array(filter(sorted, (w, n) -> {has_twin}).start)"
+    gains = f"transform(starts, (start, n) -> least(get(starts, n + 1) - start, {WINDOW_WORDS}))"
+    covered = f"aggregate({gains}, 0, (total, gain) -> total + gain)"
+    counted = _bind("sorted", in_order, _bind("starts", starts, covered))
     if_any = f"if(size(array_distinct(windows)) = size(windows), 0, {counted})"
-    return f"if(size(words) <= {WINDOW_WORDS}, 0, transform(array({windows}), windows -> {if_any})[0])"
+    return f"if(size(words) <= {WINDOW_WORDS}, 0, {_bind('windows', windows, if_any)})"
+
+
+def _bind(name: str, value: str, body: str) -> str:
+    """SQL for `body`, in which `name` stands for `value`. That is computed once per row."""
+    return f"transform(array({value}), {name} -> {body})[0]"

@@ -1,8 +1,8 @@
 """Removing passages that a corpus repeats, by seeding and extending matches.
 
 1. Winnowing (Schleimer et al., 2003) picks the phrase with the lowest hash in every window as its
-   *anchor*. Equal windows pick the same one, so no repeat is missed. A *seed* is an occurrence of an
-   anchor; its *passage* spans the windows that picked it.
+   *anchor*. Equal windows pick the same one, so no repeat is missed. A *seed* is an occurrence of
+   an anchor; its *passage* spans the windows that picked it.
 2. Seeds are joined on their anchors, and those that stand alone are dropped.
 3. Seeds with equal passages match from end to end, and are reduced to one *variant*. So a third of
    the corpus may be copies of one text and still adds one row per anchor from here on.
@@ -188,7 +188,8 @@ def _extend_shard(variants: pa.Table, window: int, anchor_words: int) -> pa.Tabl
     matches = np.stack([np.bincount(classes)[classes] > 1 for classes in meetings])
     most_left, most_right = spare - matches[::-1].argmax(axis=0), spare - matches.argmax(axis=0)
     start = variants["start"].to_numpy() + before - most_left
-    spans = {**columns_of(variants), "start": start, "length": most_left + anchor_words + most_right}
+    length = most_left + anchor_words + most_right
+    spans = {**columns_of(variants), "start": start, "length": length}
     return pa.table(spans).select(_SPAN).filter(matches.any(axis=0))
 
 

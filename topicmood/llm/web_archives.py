@@ -30,6 +30,7 @@ from topicmood.llm.files import open_unzipped, publish
 from topicmood.llm.tasks import Batches, Columns, map_batches, shards_for
 from topicmood.operators.lookup import Lookup
 from topicmood.runtime import Scratch, stash
+from topicmood.sources.files import Folder
 
 # The standard's name for a revisit whose payload equals an earlier one.
 IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -75,7 +76,7 @@ def convert_arc(
         captures = captures.where(F.col("payload_bytes") >= min_revisit_bytes)
         original = F.struct(F.struct(*precedence), "path", "number", "record_id", "url", "date")
         captures = scratch.stash(captures.select("payload_digest", original.alias("capture")))
-        rewrite = partial(_rewrite, folder=output_folder.rstrip("/"))
+        rewrite = partial(_rewrite, folder=Folder(files.sparkSession, output_folder).uri())
         orders = sources.join(_revisits(captures), "path", "left")
         schema = "path string, source string, n_records bigint"
         return stash(_map_files(orders, rewrite, schema, sources.count()))
@@ -143,7 +144,8 @@ def _map_files(
             held = list(some)
             yield {name: [row[name] for row in held] for name in held[0]}
 
-    tasks = shards_for(files.sparkSession, files.count() if n_files is None else n_files, TASK_FILES)
+    n_files = files.count() if n_files is None else n_files
+    tasks = shards_for(files.sparkSession, n_files, TASK_FILES)
     return map_batches(files.repartition(tasks), read, schema)
 
 
@@ -173,7 +175,7 @@ def _list_captures(path: str) -> Iterator[Row]:
 
 def _rewrite(path: str, revisits: list[Row] | None, folder: str) -> Iterator[Row]:
     originals = {revisit["number"]: revisit for revisit in revisits or ()}
-    stem = posixpath.basename(path).removesuffix(".gz").removesuffix(".arc")
+    stem = re.sub("[^A-Za-z0-9-]+", "-", posixpath.basename(path).partition(".arc")[0])
     name = f"{stem}-{digest(path.encode())[:12].lower()}.warc.gz"
     n_records = 0
     with publish(f"{folder}/{name}") as output:
@@ -188,8 +190,8 @@ def _rewrite(path: str, revisits: list[Row] | None, folder: str) -> Iterator[Row
 def _translate(record: ArcRecord, file_name: str, original: Row | None) -> tuple[Row, bytes]:
     """The WARC headers that depend on the kind of record, and its block."""
     if record.is_version_block:
-        headers = {"WARC-Type": "warcinfo", "WARC-Filename": file_name, "Content-Type": "text/plain"}
-        return headers, record.block
+        about = {"WARC-Type": "warcinfo", "WARC-Filename": file_name, "Content-Type": "text/plain"}
+        return about, record.block
     http_headers, payload = record.split()
     ip = record.fields["ip"]
     headers = {
