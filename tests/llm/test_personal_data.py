@@ -65,7 +65,7 @@ def test_long_runs_take_linear_time(unit):
     assert time.process_time() - started < 3
 
 
-def test_patterns_discover_identifiers_over_two_rounds(spark):
+def test_patterns_discover_identifiers_over_two_iterations(spark):
     annotated = PersonalData().annotate(table(spark, ROWS)).collect()
     assert Counter((row.doc_id, row.text) for row in annotated) == Counter(ROWS)
     discovered = set()
@@ -77,7 +77,7 @@ def test_patterns_discover_identifiers_over_two_rounds(spark):
 
 
 def test_masking_changes_the_spans_and_nothing_else(spark):
-    masked = PersonalData(max_rounds=1).redact(table(spark, ROWS)).collect()
+    masked = PersonalData(max_iterations=1).redact(table(spark, ROWS)).collect()
     texts = {row.doc_id: row.text for row in masked}
     assert len(masked) == len(ROWS) and {row[2:] for row in masked} == {("extra",) * len(CLASHING)}
     assert texts[100] == "Please contact <IDENTIFIER> soon. Staff badge <IDENTIFIER> expired"

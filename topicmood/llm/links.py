@@ -74,8 +74,8 @@ def lowest_reachable(n_nodes: int, one: np.ndarray, other: np.ndarray) -> np.nda
 def components(links: DataFrame, scratch: Scratch) -> DataFrame:
     """Each `node` of some stored links (`one`, `other`) with its `component`: its lowest node.
 
-    A round of contraction merges each node into the neighbour, or itself, that is first in a random
-    order. The links shrink by a constant factor per round, even along a chain.
+    A step of contraction merges each node into the neighbour, or itself, that is first in a random
+    order. The links shrink by a constant factor per step, even along a chain.
     """
     return _components(links.select("one", "other"), scratch, depth=0)
 

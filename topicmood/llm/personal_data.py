@@ -2,12 +2,12 @@
 
 E-mail and IP addresses, card and phone numbers are known by their form, and are the *seeds*. The
 words around them are *patterns*. Patterns and the identifiers that fill them make a graph, which
-is scored in rounds, as in Snowball (Agichtein and Gravano, 2000):
+is scored iteratively, as in Snowball (Agichtein and Gravano, 2000):
 
 - a pattern's confidence is the share of its distinct identifiers that are held to be personal;
 - an unknown identifier gets its confidence from the trusted patterns that it fills.
 
-What one round discovers vouches for new patterns in the next. Only mentions are shuffled.
+What one iteration discovers vouches for new patterns in the next. Only mentions are shuffled.
 
 Null and empty texts have no spans. Every input row gives one output row, with all its columns;
 repeated rows add no evidence, and a null `doc_id` does no harm. An empty table gives no rows.
@@ -51,13 +51,13 @@ class PersonalData:
 
     A pattern is trusted from `min_confidence` on. It starts with `doubt` imagined identifiers
     against it, so a rare one isn't trusted by luck. Confidence falls by `decay` with each step away
-    from the seeds, which keeps the rounds from drifting.
+    from the seeds, which keeps the search from drifting.
     """
 
     min_confidence: float = 0.7
     doubt: float = 2.0
     decay: float = 0.95
-    max_rounds: int = 4
+    max_iterations: int = 4
 
     def annotate(self, documents: DataFrame) -> DataFrame:
         """Add or replace `spans`: `start`, `end`, `kind` and `confidence`, by start and kind."""
@@ -93,7 +93,7 @@ class PersonalData:
         any_is_right = 1 - F.product(1 - F.col("trust"))
 
         evidence, n_found = seeded, 0
-        for _ in range(max(self.max_rounds, 1)):
+        for _ in range(max(self.max_iterations, 1)):
             patterns = evidence.groupBy("pattern").agg(F.round(doubted, 9).alias("trust"))
             trusted = Lookup(patterns.where(F.col("trust") >= self.min_confidence), ["pattern"])
             vouched = trusted.join(unknown, spread_by=["value"]).groupBy("value")
