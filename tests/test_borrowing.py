@@ -99,7 +99,7 @@ def test_impossible_settings_are_refused(spark):
     ],
     ids=["overlap", "picks", "corpus"],
 )
-def test_cohorts_tiles_and_rounds_change_no_result(spark, sample_dir, small_tiles, plan, sql):
+def test_cohorts_tiles_and_waves_change_no_result(spark, sample_dir, small_tiles, plan, sql):
     assert assert_matches_sql(plan(spark, sample_dir), sql, sample_dir) > 0
 
 

@@ -6,8 +6,8 @@ join of the two on words would list all their pairs. Instead:
 
 1. The pool is dealt into *tiles* by its category strings, so that each string is scored once.
 2. A tile meets the *searches*, one per topic and label, in *cohorts* as large as a task can hold.
-3. Tiles take their turns in rounds of growing size. A search carries its weakest pick so far, and
-   a tile hands over only rows that beat it, so a round emits a few times the picks, however many
+3. Tiles take their turns in waves of growing size. A search carries its weakest pick so far, and
+   a tile hands over only rows that beat it, so a wave emits a few times the picks, however many
    tiles it has. A string with fewer words than that pick's overlap isn't even scored.
 """
 
@@ -36,8 +36,8 @@ COHORT_TOPICS = 2**16
 TILE_ROWS = 2**18
 # A category string that would fill more than this share of a tile is spread over all tiles.
 COMMON_SHARE = 1 / 16
-# Each round ends with this many times the tiles searched that it started with.
-ROUND_GROWTH = 4
+# Each wave ends with this many times the tiles searched that it started with.
+WAVE_GROWTH = 4
 
 _PICK = ["topic", "row_id", "label", "overlap"]
 _PICKS = "topic string, row_id bigint, label int, overlap int, pick_no bigint"
@@ -115,7 +115,7 @@ class PoolSearch:
         rows, kernel = pool.tiles(), partial(overlap.best_rows, quality=quality)
         turn = range(1)
         picks = self._meet(rows, turn, self._searches(earlier), kernel, _PICKS)
-        while turn := range(turn.stop, min(turn.stop * ROUND_GROWTH, pool.n_tiles)):
+        while turn := range(turn.stop, min(turn.stop * WAVE_GROWTH, pool.n_tiles)):
             picks = checkpoint(picks)
             rivals = self._meet(rows, turn, self._searches([*earlier, picks]), kernel, _PICKS)
             picks = self._best_of(picks, rivals)

@@ -88,7 +88,7 @@ class DailySentiment(TableUpdateJob):
 
 def _first_copies(feed: DataFrame) -> DataFrame:
     # A stream's `dropDuplicates` has no map-side step, so a flood of copies would hit one task.
-    # A first round, salted by the task that read the row, leaves at most one copy per salt.
+    # A first pass, salted by the task that read the row, leaves at most one copy per salt.
     salted = feed.withColumn("salt", F.spark_partition_id() % FLOOD_SALTS)
     thinned = salted.dropDuplicates(["delivery_id", "salt"])
     return thinned.dropDuplicates(["delivery_id"]).drop("salt")
