@@ -42,15 +42,22 @@ def read_records(spark: SparkSession, folder: str, separator: str) -> DataFrame:
     lines = _read_lines(spark, folder, separator)
     chunks = checkpoint(lines.mapInArrow(kernels.to_chunks, _CHUNKS))
     summaries = chunks.drop("lines", "quoting").withColumn("file_name", _file_name(files.depth()))
-    settled = Lookup(_settle(summaries), _CHUNK).join(chunks.select(*_CHUNK, "lines", "quoting"))
+    states = Lookup(_settle(summaries), _CHUNK, n_crossings=F.sum("end"))
+    settled = states.join(chunks.select(*_CHUNK, "lines", "quoting"))
 
-    whole = settled.mapInArrow(kernels.to_records, _PIECES).where("is_whole")
-    cut = settled.where("start = 1 OR end = 1").mapInArrow(kernels.to_records, _PIECES)
-    in_order = "sort_array(collect_list((chunk_no, raw_text))).raw_text"
-    mended = cut.where("NOT is_whole").groupBy("file_name", "record_id")
-    mended = mended.agg(F.expr(f"array_join({in_order}, '\\n') AS raw_text"))
+    records = settled.mapInArrow(kernels.to_records, _PIECES).where("is_whole")
+    if states.measures["n_crossings"]:
+        records = union_all([records, _crossing_records(settled)])
     raw_text = "if(endswith(raw_text, '\\r'), left(raw_text, length(raw_text) - 1), raw_text)"
-    return union_all([whole, mended]).selectExpr("file_name", "record_id", f"{raw_text} raw_text")
+    return records.selectExpr("file_name", "record_id", f"{raw_text} AS raw_text")
+
+
+def _crossing_records(chunks: DataFrame) -> DataFrame:
+    """The records that span several chunks, put together from their pieces."""
+    pieces = chunks.where("start = 1 OR end = 1").mapInArrow(kernels.to_records, _PIECES)
+    records = pieces.where("NOT is_whole").groupBy("file_name", "record_id")
+    in_order = "sort_array(collect_list((chunk_no, raw_text))).raw_text"
+    return records.agg(F.expr(f"array_join({in_order}, '\\n') AS raw_text"))
 
 
 def _read_lines(spark: SparkSession, folder: str, separator: str) -> DataFrame:
