@@ -12,9 +12,11 @@ import math
 import re
 import uuid
 from collections.abc import Iterator, Sequence
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,8 +29,10 @@ MAX_VERSIONS = 16
 # It takes in older ones only while they are at most this many times as large as those together. So
 # a row is rewritten about log n times in n upserts, and a small batch leaves the bulk untouched.
 FOLDING_RATIO = 2
-# A read for up to this many key values lets Parquet skip the files and pages that have none.
-MAX_PUSHED_KEYS = 10
+# A keyed table's files are sorted by key, in pages of at most this many rows.
+PAGE_ROWS = 2**11
+# A read for up to this many values of the first key column skips the pages that have none of them.
+MAX_PUSHED_KEYS = 100
 
 _VERSION_NAME = re.compile(
     r"(?P<number>\d{8})-(?P<kind>full|changes|since(?P<since>\d+))(-batch(?P<batch>\d+))?-\w{8}"
@@ -80,10 +84,8 @@ class StoredTable:
     def read_matching(self, keys: DataFrame) -> DataFrame:
         """The rows that match `keys`, which has some or all key columns. No others are shuffled."""
         wanted = Lookup(keys.distinct(), keys.columns)
-        tables = list(map(self._read_version, self._readable()))
-        if wanted.n_rows <= MAX_PUSHED_KEYS:
-            is_listed = F.col(keys.columns[0]).isin([row[0] for row in wanted.table.collect()])
-            tables = [table.where(is_listed) for table in tables]
+        may_match = _page_filter(wanted.table)
+        tables = [self._read_version(version).where(may_match) for version in self._readable()]
         return _newest([wanted.join(table, "left_semi") for table in tables], self.key)
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> StoredTable:
@@ -117,7 +119,11 @@ class StoredTable:
         number = max((version.number for version in self._versions()), default=0) + 1
         origin = "" if batch is None else f"-batch{batch}"
         name = f"{number:08d}-{kind}{origin}-{uuid.uuid4().hex[:8]}"
-        rows.write.parquet(f"{self.path}/{name}", partitionBy=self._partition_by or None)
+        writer = rows.write
+        if self.key:
+            ordered = rows.sortWithinPartitions(*self._partition_by, *self.key)
+            writer = ordered.write.option("parquet.page.row.count.limit", PAGE_ROWS)
+        writer.parquet(f"{self.path}/{name}", partitionBy=self._partition_by or None)
         layout = {"schema": rows.schema.jsonValue(), "key": self.key}
         self._folder.write_text(f"{name}/{_LAYOUT}", json.dumps(layout))
         self._folder.write_text(f"{name}/{_COMMITTED}", "")
@@ -155,6 +161,16 @@ class StoredTable:
                 included_from = version.since
 
 
+def _page_filter(keys: DataFrame) -> Column:
+    """A condition on the first column of `keys` for the Parquet reader, if it has few values."""
+    name = keys.columns[0]
+    values = keys.select(name).distinct().head(MAX_PUSHED_KEYS + 1)
+    if len(values) > MAX_PUSHED_KEYS:
+        return F.lit(True)
+    # For IN, Parquet would read every page from the lowest value to the highest.
+    return reduce(or_, (F.col(name) == value for (value,) in values), F.lit(False))
+
+
 def _newest(tables: list[DataFrame], key: list[str]) -> DataFrame:
     """Each key's rows from the first of the tables that has any."""
     if len(tables) == 1:
