@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
-from topicmood.runtime import checkpoint, measured_checkpoint
+from topicmood.runtime import checkpoint, measured_checkpoint, union_all
 
 BROADCAST_BYTES = 64 * 2**20
 # A key with more rows than this is spread over several salts.
@@ -67,6 +67,14 @@ def salted_join(
     return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
+def thin_floods(rows: DataFrame, on: list[str]) -> DataFrame:
+    """Drop the repeated rows of the hot keys only. No other row is shuffled, or dropped."""
+    hot = F.broadcast(_hot_keys(rows, on))
+    if hot.isEmpty():
+        return rows
+    return union_all([rows.join(hot, on, "left_anti"), rows.join(hot, on, "left_semi").distinct()])
+
+
 def _hot_keys(rows: DataFrame, on: list[str]) -> DataFrame:
     salts = F.ceil(F.count("*") / (HOT_KEY_SAMPLE * ROWS_PER_SALT))
     sampled = rows.select(on).sample(HOT_KEY_SAMPLE, seed=0)

@@ -46,7 +46,7 @@ class Parts:
 
     @classmethod
     def of(cls, rows: DataFrame, by: Sequence[str] = ("topic",), folds: int | None = None) -> Parts:
-        """Cut up `rows`, which must be distinct. An `n_rows` column saves counting the groups."""
+        """Cut up `rows`; equal ones share a part. An `n_rows` column saves counting the groups."""
         bound = F.max("n_rows") if "n_rows" in rows.columns else F.count("*")
         has_no_group = F.expr(" OR ".join(f"{name} IS NULL" for name in by))
         rows, size = measured_checkpoint(
@@ -80,6 +80,10 @@ class Parts:
         groups = self.rows.select(*self.by).distinct()
         return replace(self, present_groups=Lookup(groups, self.by))
 
+    def distinct(self) -> Parts:
+        """Drop repeated rows in the shuffle that brings each part together anyway."""
+        return replace(self, rows=self.rows.repartition(self.tasks, *self.key).distinct())
+
     def copy_to_parts(self, table: DataFrame) -> DataFrame:
         """Repeat each group's rows of `table`, a model of bounded size, for each of its parts."""
         if self.present_groups:

@@ -18,6 +18,7 @@ from topicmood.operators.features import (
     vectorize,
 )
 from topicmood.operators.label_counts import count_by_label
+from topicmood.operators.lookup import thin_floods
 from topicmood.operators.messages import (
     RAW_COLUMNS,
     in_frequent_topics,
@@ -134,5 +135,13 @@ def held_out_by_model(data: TrainingSet, classifiers: Sequence[Classifier]) -> D
 
 def classify(model: Model, messages: DataFrame) -> DataFrame:
     """Clean distinct raw messages and predict each with its group's model. Nothing is refitted."""
-    documents = Parts.of(to_documents(messages, model.features.blocks), model.by)
-    return model.predict(documents.with_present_groups())
+    return model.predict(_parts_for(model, messages))
+
+
+def classify_once(model: Model, messages: DataFrame, id_column: str) -> DataFrame:
+    """`classify` where rows with the same id are copies, and count once. Text is shuffled once."""
+    return model.predict(_parts_for(model, thin_floods(messages, [id_column])).distinct())
+
+
+def _parts_for(model: Model, messages: DataFrame) -> Parts:
+    return Parts.of(to_documents(messages, model.features.blocks), model.by).with_present_groups()

@@ -9,7 +9,7 @@ from topicmood.operators.estimates import quantiles
 from topicmood.operators.messages import RAW_COLUMNS
 from topicmood.operators.naive_bayes import NaiveBayes, NaiveBayesModel, confidence, term_parameters
 from topicmood.operators.ordering import first_rows
-from topicmood.operators.training import classify
+from topicmood.operators.training import Model, classify_once
 from topicmood.operators.trees import DecisionTree
 from topicmood.plans.inputs import read_training_set
 from topicmood.runtime import scratch_folder
@@ -75,9 +75,9 @@ def score_feed_ordinal(
 
 def approx_confidence_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantiles of each topic's confidence on the feed, to decide what a person should check."""
-    feed = _distinct_deliveries(read_table(spark, data_dir, "message_feed"))
-    scored = classify(_fit_binary_models(spark, data_dir), feed).where("prediction IS NOT NULL")
-    scored = scored.withColumn("confidence", confidence(BINARY))
+    feed = read_table(spark, data_dir, "message_feed")
+    scored = _classify_feed(_fit_binary_models(spark, data_dir), feed)
+    scored = scored.where("prediction IS NOT NULL").withColumn("confidence", confidence(BINARY))
     estimates = quantiles(scored, ["topic"], "confidence", (10, 25, 50, 75, 90))
     return estimates.selectExpr("topic", "percent", "n_rows AS n_scored", "confidence")
 
@@ -90,7 +90,7 @@ def store_binary_models(spark: SparkSession, data_dir: str, path: str) -> ModelS
 def score_deliveries(feed: DataFrame, models: ModelStore) -> DataFrame:
     """Each delivery's Naive Bayes `prediction` and `confidence`; null if its topic has no model."""
     model = models.load_naive_bayes()
-    return classify(model, _distinct_deliveries(feed)).select(
+    return _classify_feed(model, feed).select(
         *_DELIVERY,
         (F.col("prediction") - model.scale.shift).alias("prediction"),
         confidence(model.scale).alias("confidence"),
@@ -99,7 +99,7 @@ def score_deliveries(feed: DataFrame, models: ModelStore) -> DataFrame:
 
 def rate_deliveries(feed: DataFrame, models: ModelStore) -> DataFrame:
     """Each delivery's leaf `node_id` and five-point `rating`; null if its topic has no tree."""
-    rated = classify(models.load_trees(), _distinct_deliveries(feed))
+    rated = _classify_feed(models.load_trees(), feed)
     return rated.selectExpr(*_DELIVERY, "node_id", f"prediction - {ORDINAL.shift} AS rating")
 
 
@@ -112,6 +112,5 @@ def _fit_binary_models(spark: SparkSession, data_dir: str) -> NaiveBayesModel:
     return NaiveBayes().fit(read_training_set(spark, data_dir, BINARY, "both", folds=None))
 
 
-def _distinct_deliveries(feed: DataFrame) -> DataFrame:
-    """Rows with the same `delivery_id` are copies of each other."""
-    return feed.select(*_DELIVERY, *RAW_COLUMNS).distinct()
+def _classify_feed(model: Model, feed: DataFrame) -> DataFrame:
+    return classify_once(model, feed.select(*_DELIVERY, *RAW_COLUMNS), "delivery_id")
