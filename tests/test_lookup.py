@@ -3,7 +3,7 @@ from collections import Counter
 import pytest
 
 from tests.compare import assert_same_rows
-from topicmood.operators.lookup import Lookup
+from topicmood.operators.lookup import Lookup, thin_floods
 from topicmood.operators.parts import Parts
 from topicmood.plans import borrowing
 
@@ -49,6 +49,12 @@ def test_salting_reads_no_columns_of_its_own(spark, sample_dir, report, no_broad
     assert scans and not any("text:" in scan or "concepts:" in scan for scan in scans)
 
 
+def test_only_a_flooded_key_loses_its_copies(spark, no_broadcasts):
+    flooded = spark.range(1200).selectExpr("'t' AS topic", "if(id < 6, id div 2, 9) AS id")
+    kept = thin_floods(flooded, ["id"]).select("topic", "id")
+    assert_same_rows(kept, [("t", n) for n in (0, 0, 1, 1, 2, 2, 9)])
+
+
 def test_only_large_groups_are_split_and_each_part_gets_its_model(rows, facts, small_parts):
     parts = Parts.of(rows.where("topic IS NOT NULL"), folds=3)
     sizes = parts.rows.groupBy(parts.key).count().collect()

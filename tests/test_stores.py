@@ -1,3 +1,4 @@
+import re
 from dataclasses import replace
 
 import pyarrow.parquet as pq
@@ -74,6 +75,24 @@ def test_small_upserts_never_rewrite_the_bulk_of_a_table(spark, tmp_path, monkey
     assert_same_rows(stored.read_matching(keys), [("7", 5), ("8", 0), ("new 1", 1)])
 
 
+def rows_scanned(result):
+    """How many rows the Parquet readers of a query that has run handed on."""
+    leaves = result._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if "parq" in leaf.nodeName()]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
+@pytest.mark.parametrize("n_names", [0, 12, store.MAX_PUSHED_KEYS, store.MAX_PUSHED_KEYS + 1])
+def test_a_read_for_few_keys_scans_only_their_pages(spark, tmp_path, set_conf, n_names):
+    set_conf("spark.sql.adaptive.enabled", "false")
+    rows = spark.range(0, 400_000, 1, 1).selectExpr("string(id % 20000) AS name", "id AS value")
+    stored = StoredTable(spark, str(tmp_path), key=["name", "value"]).upsert(rows)
+    keys = rows.where(rows.name.isin([str(n * 1601 % 20_000) for n in range(n_names)]))
+    found = stored.read_matching(keys)
+    assert_same_rows(found, keys)
+    assert 20 * n_names <= rows_scanned(found) <= 2 * store.PAGE_ROWS * n_names
+
+
 def test_any_topic_name_can_be_fetched_and_only_its_bucket_is_read(spark, tmp_path, capsys):
     names = ["", " ", "a", "A", "a ", "../x=1/#@&:,'*", "é", "1", "__HIVE_DEFAULT_PARTITION__"]
     rows = [{"row_id": n, "topic": name} for n, name in enumerate([*names, None])]
@@ -102,6 +121,17 @@ def test_retraining_a_topic_replaces_its_whole_model_and_no_other(spark, tmp_pat
         assert_same_rows(scores, [(1, None, "redone", 1, 1.0)])
 
 
+@pytest.mark.parametrize("n_deliveries", [10, 200])
+def test_scoring_a_feed_shuffles_its_text_once(spark, tmp_path, small_parts, capsys, n_deliveries):
+    model = fit(spark, messages({"a": 25}, BINARY))
+    models = ModelStore(spark, str(tmp_path)).save_naive_bayes(model)
+    deliveries = [{"delivery_id": n, "topic": "a", "text": "awful"} for n in range(n_deliveries)]
+    scores = score_deliveries(table(spark, "message_feed", deliveries * 2), models)
+    scores.explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput.*\btext#", capsys.readouterr().out)) == 1
+    assert sorted(row.delivery_id for row in scores.collect()) == list(range(n_deliveries))
+
+
 def test_models_with_other_settings_do_not_mix(spark, tmp_path):
     model = fit(spark, messages({"a": 25}, BINARY))
     models = ModelStore(spark, str(tmp_path)).save_naive_bayes(model)
