@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from topicmood.llm.words import bounds_of, eight_bytes_at
+from topicmood.llm.words import bounds_of
 
 # The places of each byte's set bits, lowest first.
 _BITS_OF_BYTE = np.argsort(~np.arange(256)[:, None] >> np.arange(8) & 1, axis=1, kind="stable")
@@ -28,13 +28,15 @@ class PackedIntegers:
         offsets = (values - least).astype("<u8")
         width = int(offsets.max(initial=0)).bit_length()
         bits = np.unpackbits(offsets.view(np.uint8).reshape(-1, 8), 1, width, bitorder="little")
-        return cls(np.array([least, width]), np.pad(np.packbits(bits, bitorder="little"), (0, 8)))
+        packed = np.packbits(bits, bitorder="little")
+        return cls(np.array([least, width]), np.pad(packed, (0, 16 - len(packed) % 8)).view("<u8"))
 
     def __getitem__(self, places: np.ndarray) -> np.ndarray:
         least, width = self.header.tolist()
         starts = places * width
-        nearby = eight_bytes_at(self.bits, starts >> 3).view(np.int64)
-        return (nearby >> (starts & 7) & (1 << width) - 1) + least
+        at, shift = starts >> 6, (starts & 63).astype(np.uint64)
+        nearby = self.bits.take(at) >> shift | self.bits[1:].take(at) << np.uint64(64) - shift
+        return (nearby.view(np.int64) & (1 << width) - 1) + least
 
 
 @dataclass(frozen=True)
@@ -63,8 +65,14 @@ class EliasFano:
         return cls(np.array([width]), low, high, ones_before)
 
     def __getitem__(self, places: np.ndarray) -> np.ndarray:
-        high = _select(self.high, self.ones_before.astype(np.int64), places) - places
-        return high << self.low_width[0] | self.low[places]
+        return self._values(places, _select(self.high, self.ones_before.astype(np.int64), places))
+
+    def with_next(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The values at some places, and those just after them, for little more than one read."""
+        ones_before = self.ones_before.astype(np.int64)
+        ones = _select(self.high, ones_before, places)
+        next_ones = _select_from(ones + 1, self.high, ones_before, places + 1)
+        return self._values(places, ones), self._values(places + 1, next_ones)
 
     def successor(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The place of the first value that is at least each target, and whether it equals it."""
@@ -72,9 +80,8 @@ class EliasFano:
         zeros, zeros_before = ~self.high, 64 * np.arange(len(self.high) + 1) - self.ones_before
         # The h-th zero closes the bucket of values with high part h. The last bucket is empty.
         high, low = np.minimum(targets >> width, zeros_before[-1] - 1), targets & (1 << width) - 1
-        opening = _select(zeros, zeros_before, np.maximum(high - 1, 0))
-        first = np.where(high > 0, opening + 1 - high, 0)
-        end = _select(zeros, zeros_before, high) - high
+        opening = (_select(zeros, zeros_before, np.maximum(high - 1, 0)) + 1) * (high > 0)
+        first, end = opening - high, _select_from(opening, zeros, zeros_before, high) - high
 
         beyond = end.copy()
         searching = np.flatnonzero(first < beyond)
@@ -87,6 +94,20 @@ class EliasFano:
             searching = searching[left < right]
         return first, (first < end) & (self.low[first] == low)
 
+    def _values(self, places: np.ndarray, ones: np.ndarray) -> np.ndarray:
+        return ones - places << self.low_width[0] | self.low[places]
+
+
+def _select_from(
+    starts: np.ndarray, words: np.ndarray, before: np.ndarray, ranks: np.ndarray
+) -> np.ndarray:
+    """`_select` for bits that are the first set ones from `starts` on. Most are in that word."""
+    rest = words[starts >> 6] >> (starts & 63).astype(np.uint64)
+    places = starts + np.bitwise_count(~rest & rest - np.uint64(1))
+    far = np.flatnonzero(rest == 0)
+    places[far] = _select(words, before, ranks[far])
+    return places
+
 
 def _select(words: np.ndarray, before: np.ndarray, ranks: np.ndarray) -> np.ndarray:
     """The place of the set bit of each rank: find its word, halve that to a byte, look it up."""

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, is_dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ import pyarrow as pa
 from topicmood.kernels.arrays import runs
 from topicmood.llm.elias_fano import EliasFano, PackedIntegers
 from topicmood.llm.files import memory_map, publish
-from topicmood.llm.packets import distinct
+from topicmood.llm.packets import distinct, sort_with_order
 from topicmood.llm.words import bounds_of
 
 # The id of a word that training never saw, and of the word before a text's first context.
@@ -37,7 +38,9 @@ STEPS = 32
 MASS_FLOOR, MASS_SCALE, MASS_POWER = 10, 8, 0.8
 
 # Few enough searches for their arrays to stay in the processor's cache.
-_SEARCHED_TOGETHER = 2**15
+_SEARCHED_TOGETHER = 2**14
+# The bands of this many of the most frequent words are tabulated; the others are searched for.
+_TABULATED_WORDS = 2**18
 
 
 @dataclass(frozen=True)
@@ -49,8 +52,12 @@ class Unigrams:
     n_tokens: int
     n_words: int
 
-    def counts(self, ids: np.ndarray) -> np.ndarray:
-        return self.mean_counts[np.searchsorted(self.first_ids, ids, side="right") - 1]
+    def bands(self, ids: np.ndarray) -> np.ndarray:
+        """Each word's place in `mean_counts`."""
+        bands = self._frequent_bands.take(ids, mode="clip").astype(np.intp)
+        rare = np.flatnonzero(ids >= _TABULATED_WORDS)
+        bands[rare] = np.searchsorted(self.first_ids, ids[rare], side="right") - 1
+        return bands
 
     def probability(self, counts: np.ndarray) -> np.ndarray:
         """Adds a half to every count. All unknown words together are one more word."""
@@ -59,13 +66,19 @@ class Unigrams:
     def bigram_probability(
         self, word: np.ndarray, previous: np.ndarray, together: np.ndarray | int
     ) -> np.ndarray:
-        """From the counts of a word, of the one before it, and of the two together."""
-        mass = _mass(previous)
-        return (together + mass * self.probability(word)) / (previous + mass)
+        """From the bands of a word and of the one before it, and the count of the two together."""
+        alone, mass = self.probability(self.mean_counts), _mass(self.mean_counts**MASS_POWER)
+        return (together + mass[previous] * alone[word]) / (self.mean_counts + mass)[previous]
 
     def pair_mass(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-        """The mass that a context of two words with these counts gives to the bigram model."""
-        return _mass(one * other / max(self.n_tokens, 1))
+        """The mass that a context of two words in these bands gives to the bigram model."""
+        raised = self.mean_counts**MASS_POWER
+        return _mass(raised[one] * (raised / max(self.n_tokens, 1) ** MASS_POWER)[other])
+
+    @cached_property
+    def _frequent_bands(self) -> np.ndarray:
+        sizes = np.diff(np.minimum(self.first_ids, _TABULATED_WORDS), append=_TABULATED_WORDS)
+        return np.repeat(np.arange(len(sizes), dtype=np.int16), sizes)
 
 
 @dataclass(frozen=True)
@@ -73,7 +86,8 @@ class Level:
     """The nodes at one depth. Parent p has the children from `pointers[p]` to `pointers[p + 1]`.
 
     A child's label is its word id plus the last label of the parents before, so that all labels
-    form one rising sequence. That starts with a 0, which puts node i at place i + 1.
+    form one rising sequence. That starts with a 0, which puts node i at place i + 1, and ends with
+    a spare label, so that every other one has a next.
     """
 
     pointers: EliasFano
@@ -86,7 +100,7 @@ class Level:
         gaps = np.diff(ids, prepend=0)
         gaps[starts] = ids[starts]
         pointers = bounds_of(np.bincount(parents, minlength=n_parents))
-        return cls(EliasFano.of(pointers), EliasFano.of(bounds_of(gaps)))
+        return cls(EliasFano.of(pointers), EliasFano.of(bounds_of(np.append(gaps, 1))))
 
     def find(self, parents: np.ndarray, ids: np.ndarray) -> np.ndarray:
         """Each parent's child with an id, or -1. A parent of -1 has none."""
@@ -95,10 +109,14 @@ class Level:
         for first in range(0, len(possible), _SEARCHED_TOGETHER):
             asked = possible[first : first + _SEARCHED_TOGETHER]
             starts, context = runs(parents[asked])
-            contexts = parents[asked[starts]]
-            base, end = self.labels[self.pointers[contexts]], self.pointers[contexts + 1]
-            places, is_equal = self.labels.successor(base[context] + ids[asked])
-            nodes[asked] = np.where(is_equal & (places <= end[context]), places - 1, -1)
+            first, end = self.pointers.with_next(parents[asked[starts]])
+            base, eldest = self.labels.with_next(first)
+            targets, eldest, end = base[context] + ids[asked], eldest[context], end[context]
+            # Most parents have one child, so the search usually ends with the first.
+            places, is_equal = first[context] + 1, targets == eldest
+            later = np.flatnonzero((targets > eldest) & (places < end))
+            places[later], is_equal[later] = self.labels.successor(targets[later])
+            nodes[asked] = np.where(is_equal & (places <= end), places - 1, -1)
         return nodes
 
 
@@ -124,14 +142,14 @@ class Trie:
         pairs, pair_of = runs(word, previous)
         word, previous, together = word[pairs], previous[pairs], np.add.reduceat(counts, pairs)
         words, word_of = runs(word)
-        n_word, n_previous = unigrams.counts(word), unigrams.counts(previous)
-        bigram = unigrams.bigram_probability(n_word, n_previous, together)
-        mass = unigrams.pair_mass(n_previous, n_word)
+        band, previous_band = unigrams.bands(word), unigrams.bands(previous)
+        bigram = unigrams.bigram_probability(band, previous_band, together)
+        mass = unigrams.pair_mass(previous_band, band)
         backoff = np.where(word == END, 1, mass / (together + mass))
 
         whole = np.flatnonzero(earlier != UNKNOWN)
         pair_of, earlier = pair_of[whole], earlier[whole]
-        mass = unigrams.pair_mass(unigrams.counts(earlier), n_previous[pair_of])
+        mass = unigrams.pair_mass(unigrams.bands(earlier), previous_band[pair_of])
         trigram = bigram[pair_of] + counts[whole] / mass
         return cls(
             Level.of(np.zeros(len(words), int), 1, word[words]),
@@ -167,30 +185,33 @@ class Trie:
     ) -> np.ndarray:
         """What each token adds to its text's log probability, in steps of 1 / `STEPS`.
 
-        Each level is searched once per distinct path, in ascending order.
+        Each distinct word and pair is searched for once, and all levels are walked front to back.
         """
-        width = unigrams.n_words + 1
+        id_bits = unigrams.n_words.bit_length()
         words, word_of = distinct(word)
-        pairs, pair_of = distinct(word_of * width + previous)
-        word_of, previous = np.divmod(pairs, width)
+        pairs, order = sort_with_order(word_of << id_bits | previous)
+        starts, pair_of = runs(pairs)
+        pairs = pairs[starts]
+        word_of, previous = pairs >> id_bits, pairs & (1 << id_bits) - 1
         nodes = self.bigrams.find(self.words.find(np.zeros_like(words), words)[word_of], previous)
 
         seen = np.flatnonzero(nodes >= 0)
-        counts = unigrams.counts(words)[word_of], unigrams.counts(previous)
-        bigram, backoff = _steps(unigrams.bigram_probability(*counts, 0)), np.zeros_like(pairs)
+        bands = unigrams.bands(words)[word_of], unigrams.bands(previous)
+        bigram, backoff = _steps(unigrams.bigram_probability(*bands, 0)), np.zeros_like(pairs)
         bigram[seen] = self.bigram_steps[nodes[seen]]
         backoff[seen] = self.backoff_steps[nodes[seen]]
 
         steps = bigram[pair_of]
-        deeper = np.flatnonzero((nodes >= 0)[pair_of])
-        paths, path_of = distinct(nodes[pair_of[deeper]] * width + earlier[deeper])
-        leaves = self.trigrams.find(*np.divmod(paths, width))[path_of]
-        steps[deeper[leaves >= 0]] = self.trigram_steps[leaves[leaves >= 0]]
-        return steps + backoff[pair_of]
+        leaves = self.trigrams.find(nodes[pair_of], earlier[order])
+        deeper = np.flatnonzero(leaves >= 0)
+        steps[deeper] = self.trigram_steps[leaves[deeper]]
+        steps[order] = steps + backoff[pair_of]
+        return steps
 
 
-def _mass(expected: np.ndarray) -> np.ndarray:
-    return MASS_FLOOR + MASS_SCALE * expected**MASS_POWER
+def _mass(raised: np.ndarray) -> np.ndarray:
+    """From a context's expected count, raised to `MASS_POWER`."""
+    return MASS_FLOOR + MASS_SCALE * raised
 
 
 def _steps(probabilities: np.ndarray) -> np.ndarray:
