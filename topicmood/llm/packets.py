@@ -63,6 +63,12 @@ def concatenated(values: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(joined.buffers()[2] or b"", np.uint8, joined.total_values_length)
 
 
+def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of some texts, end to end, and the bounds of each. A null text has none."""
+    raw = texts.fill_null("").cast(pa.large_binary())
+    return concatenated(raw), bounds_of(pc.binary_length(raw).to_numpy())
+
+
 def as_binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The bytes of the `values` between each two `bounds`, as a binary column."""
     buffers = [None, pa.py_buffer(bounds * values.itemsize), pa.py_buffer(values)]
