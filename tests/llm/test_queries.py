@@ -12,6 +12,7 @@ import corpus_pipeline
 from tests.compare import assert_same_rows
 from tests.llm.test_near_duplicates import by_brute_force
 from tests.llm.test_personal_data import by_plain_search
+from tests.llm.test_sharding import by_largest_first
 from tests.llm.texts import ODD_ROWS, sentences, table, words_of
 from topicmood.llm import queries, queries_sql
 from topicmood.llm.mentions import KINDS
@@ -34,14 +35,43 @@ def through_the_stages(spark, documents, data_dir):
     return results
 
 
-def test_repeated_passages_match_their_sql(spark, small_data_dir):
+def by_sql(sql, data_dir):
     with duckdb.connect() as connection:
-        connection.read_parquet(f"{small_data_dir}/documents.parquet").create_view("documents")
-        expected = connection.sql(queries_sql.WORDS_LEFT_AFTER_REPEATS).fetchall()
+        connection.read_parquet(f"{data_dir}/documents.parquet").create_view("documents")
+        return connection.sql(sql).fetchall()
+
+
+def test_repeated_passages_match_their_sql(spark, small_data_dir):
+    expected = by_sql(queries_sql.WORDS_LEFT_AFTER_REPEATS, small_data_dir)
     assert any(n_removed for _, _, n_removed, _ in expected)
     assert_same_rows(queries.repeated_passages(spark, small_data_dir), expected)
 
 
+def test_collocations_match_their_sql(spark, data_dir):
+    expected = by_sql(queries_sql.BEST_COLLOCATIONS, data_dir)
+    assert len({lang for lang, *_ in expected}) > 1
+    assert_same_rows(queries.top_collocations(spark, data_dir), expected)
+
+
+def test_infilling_digests_match_their_sql(spark, data_dir):
+    expected = by_sql(queries_sql.INFILLING_DIGESTS, data_dir)
+    assert {form for _, _, form, *_ in expected} == {"plain", "psm", "spm"}
+    assert_same_rows(queries.infilling_digests(spark, data_dir), expected)
+
+
+def test_shards_hold_every_document_and_are_as_level_as_groups_allow(spark, data_dir):
+    texts = dict(by_sql("SELECT doc_id, encode(coalesce(text, '')) FROM documents", data_dir))
+    rows = queries.balanced_shards(spark, data_dir).collect()
+    expected = [(n, len(text) + 16, zlib.crc32(text), "bytes") for n, text in texts.items()]
+    assert_same_rows([row[:4] for row in rows], expected)
+    groups = Counter()
+    for row in rows:
+        groups[texts[row.doc_id], row.shard] += row.size
+    assert len(groups) == len({*texts.values()})
+    loads = np.bincount([row.shard for row in rows], [row.size for row in rows])
+    assert len(loads) == 40 and np.ptp(loads) <= np.ptp(by_largest_first(groups.values(), 40))
+
+
 def test_the_language_model_beats_word_counts_on_the_held_out_fifth(spark, small_data_dir):
     rows = queries.language_model_scores(spark, small_data_dir).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 1) for row in rows)

@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicmood.llm import bpe
+from topicmood.llm.collocations import Collocations
+from topicmood.llm.fill_in_middle import FillInMiddle
 from topicmood.llm.language_model import TrigramModel
 from topicmood.llm.mentions import KINDS
 from topicmood.llm.mixing import Mix
@@ -17,6 +19,7 @@ from topicmood.llm.personal_data import DISCOVERED, PersonalData
 from topicmood.llm.pivot_index import link_embeddings
 from topicmood.llm.quality_neighbours import NeighbourClassifier
 from topicmood.llm.quality_rules import judge_quality
+from topicmood.llm.sharding import assign_shards
 from topicmood.llm.substrings import remove_repeats
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -26,6 +29,9 @@ SOURCE_WEIGHTS = (5, 2, 1)
 MIX_SHARE = 1.5
 MAX_COPIES = 2
 
+LISTED_PHRASES = 2000
+N_SHARDS = 40
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -127,3 +133,33 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
         "sha2(token_ids, 256) AS ids_sha256",
         "sha2(decoded, 256) AS decoded_sha256",
     )
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's best phrases, with their count `a`, those of their sides, and all words."""
+    best = Collocations().best(read_table(spark, data_dir, "documents"), LISTED_PHRASES)
+    return best.selectExpr(
+        *("lang", "rank", "phrase", "count AS a", "left_count AS l", "right_count AS r"),
+        *("lang_words AS n", "score"),
+    )
+
+
+def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's shard and slot. The law is equal bytes, so no shard count is grown into."""
+    documents = read_table(spark, data_dir, "documents").selectExpr(
+        "doc_id", "text", "crc32(coalesce(text, '')) AS text_crc32"
+    )
+    return assign_shards(documents, N_SHARDS, keep_text=False).selectExpr(
+        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) grown_shard"
+    )
+
+
+def infilling_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's cuts and form, with digests of its example and of the text restored."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    infilling = FillInMiddle()
+    return infilling.restore(infilling.transform(documents)).selectExpr(
+        *("doc_id", "n_tokens AS n", "form", "prefix_chars", "middle_chars"),
+        "sha2(output, 256) AS output_sha256",
+        "sha2(restored, 256) AS restored_sha256",
+    )

@@ -17,3 +17,63 @@ SELECT doc_id, count(word) AS n_words, count(word) FILTER (goes) AS n_removed,
        sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT goes), '')) AS kept_sha256
 FROM texts LEFT JOIN marked USING (doc_id)
 GROUP BY doc_id"""
+
+BEST_COLLOCATIONS = r"""
+WITH lowered AS (
+    SELECT coalesce(lang, 'und') AS lang,
+           translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents),
+pieces AS (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+    FROM (SELECT lang, unnest(regexp_split_to_array(text, '[.,;:!?\x0A-\x0D]')) AS piece
+          FROM lowered)),
+totals AS (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY ALL),
+counts AS (
+    SELECT lang, phrase, count(*) AS f
+    FROM (SELECT lang, unnest([array_to_string(words[i:i + k - 1], ' ')
+                               FOR i IN range(1, len(words) - k + 2)]) AS phrase
+          FROM pieces, range(1, 4) AS lengths(k))
+    GROUP BY ALL),
+candidates AS (
+    SELECT lang, phrase, f AS a, string_split(phrase, ' ') AS words
+    FROM counts WHERE f >= 10 AND phrase LIKE '% %'),
+cuts AS (
+    SELECT *, array_to_string(words[:k], ' ') AS head, array_to_string(words[k + 1:], ' ') AS rest
+    FROM (SELECT *, unnest(range(1, len(words))) AS k FROM candidates)),
+scored AS (
+    SELECT cuts.lang, cuts.phrase, a, one.f AS l, other.f AS r,
+           (1000000::HUGEINT * a * a // (l::HUGEINT * r))::BIGINT AS score
+    FROM cuts JOIN counts AS one ON one.lang = cuts.lang AND one.phrase = head
+    JOIN counts AS other ON other.lang = cuts.lang AND other.phrase = rest
+    QUALIFY row_number() OVER (PARTITION BY cuts.lang, cuts.phrase ORDER BY score, k) = 1),
+enclosed AS (
+    SELECT lang, phrase, max(a) AS longer
+    FROM (SELECT lang, unnest([head, rest]) AS phrase, a FROM cuts) GROUP BY ALL)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM scored JOIN totals USING (lang) LEFT JOIN enclosed USING (lang, phrase)
+WHERE 100 * coalesce(longer, 0) < 50 * a QUALIFY rank <= 2000"""
+
+INFILLING_DIGESTS = r"""
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS whole,
+           regexp_extract_all(whole, '[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+') AS units,
+           len(units) AS n,
+           [('0x' || sha256('42:' || doc_id)[8 * i + 1:8 * i + 8])::BIGINT FOR i IN range(4)] AS h
+    FROM documents),
+cut AS (
+    SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS low,
+           greatest(h[1] % (n + 1), h[2] % (n + 1)) AS high,
+           coalesce(array_to_string(units[:low], ''), '') AS head,
+           coalesce(array_to_string(units[low + 1:high], ''), '') AS middle,
+           coalesce(array_to_string(units[high + 1:], ''), '') AS tail,
+           CASE WHEN whole = '' OR regexp_matches(whole, '<[PSM]>') OR h[3] % 100 >= 50 THEN 'plain'
+                WHEN h[4] % 100 < 80 THEN 'spm' ELSE 'psm' END AS form
+    FROM drawn)
+SELECT doc_id, n, form, if(form = 'plain', NULL, length(head)) AS prefix_chars,
+       if(form = 'plain', NULL, length(middle)) AS middle_chars,
+       sha256(CASE form WHEN 'psm' THEN '<P>' || head || '<S>' || tail || '<M>' || middle
+                        WHEN 'spm' THEN '<S>' || tail || '<P>' || head || '<M>' || middle
+                        ELSE whole END) AS output_sha256,
+       sha256(whole) AS restored_sha256
+FROM cut"""
