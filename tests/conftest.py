@@ -84,4 +84,4 @@ def small_parts(monkeypatch):
 def small_tiles(monkeypatch):
     monkeypatch.setattr(similarity, "COHORT_TOPICS", 2)
     monkeypatch.setattr(similarity, "TILE_ROWS", 8)
-    monkeypatch.setattr(similarity, "COMMON_SHARE", 0.2)
+    monkeypatch.setattr(similarity, "WAVE_GROWTH", 4)

@@ -8,15 +8,14 @@ null. Scores are reduced in the task, and no list of pairs is ever built.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from topicmood.kernels.arrays import for_group, ranges
-
-# Every search first tries this share of a tile's strings, the longest, to learn what it can get.
-TRIAL_SHARE = 1 / 16
+from topicmood.kernels.postings import Postings, Strings
 
 # Topics that are scored in one sweep over the tile's words.
 _SWEEP_TOPICS = 64
@@ -29,7 +28,7 @@ def count_levels(rows: pa.Table, lines: pa.Table) -> pa.Table | None:
     if not len(rows) or not len(lines):
         return None
     tile = Tile(rows, lines)
-    histograms = [np.bincount(score, tile.copies) for _, score in tile.overlaps(tile.n_strings)]
+    histograms = list(tile.histograms())
     levels = [np.flatnonzero(histogram) for histogram in histograms]
     counts = np.concatenate([histogram[at] for histogram, at in zip(histograms, levels)])
     return tile.results(levels, overlap=np.concatenate(levels), n_candidates=counts)
@@ -40,28 +39,31 @@ def best_rows(rows: pa.Table, lines: pa.Table, quality: float) -> pa.Table | Non
     if not len(rows) or not len(lines):
         return None
     tile = Tile(rows, lines)
-    quotas, bars = tile.searches["quota"].to_numpy(), tile.bars()
-    picks = [None] * len(quotas)
-    for topic, score in tile.overlaps(strings_to_score(tile, quality)):
-        picks[topic] = tile.best_merits(score, quotas[topic], bars[topic])
+    picks = [tile.best_merits(at, *tile.search(at, quality)) for at in range(len(tile.quotas))]
     overlap, earliness = np.divmod(np.concatenate(picks), len(rows))
     sizes = np.array([len(own) for own in picks])
     numbers = ranges(np.ones_like(sizes), sizes)
     return tile.results(picks, row_id=tile.row_ids[~earliness], overlap=overlap, pick_no=numbers)
 
 
-def strings_to_score(tile: Tile, quality: float) -> np.ndarray:
-    """Per topic, how many of the longest strings matter: overlap can't exceed length."""
-    n_tried = int(np.ceil(TRIAL_SHARE * tile.n_strings))
-    quotas = tile.searches["quota"].to_numpy()
-    weakest = tile.bars() // len(tile.row_ids)
-    for topic, score in tile.overlaps(n_tried):
-        weakest[topic] = max(weakest[topic], tile.cut_off(score, quotas[topic]))
-    return np.maximum(np.searchsorted(-tile.lengths * quality, -weakest, side="right"), n_tried)
+def overlap_worth_finding(n_rows: np.ndarray, quota: int, quality: float) -> int:
+    """The least overlap that still matters, given the `n_rows` found so far at each overlap.
+
+    Even if the whole quota could be filled with rows just below it, the picks so far would have
+    `quality` of the best summed overlap. At quality 1 it is the overlap of the weakest pick.
+    """
+    n_above = n_rows.sum() - np.cumsum(n_rows)
+    if n_rows.sum() < quota:
+        return 0
+    levels = np.flatnonzero(n_above < quota)
+    n_up_to = quota - n_above[levels]
+    sum_up_to = np.cumsum(levels * np.minimum(n_rows[levels], n_up_to))
+    slack = sum_up_to[-1] * (1 / quality - 1)
+    return int(np.ceil(((sum_up_to + slack) / n_up_to).min()))
 
 
 class Tile:
-    """A tile's distinct category strings, longest first, and the words that each topic has.
+    """A tile's distinct category strings, and the words, quota and bar of each search.
 
     A row's *merit* orders by overlap and then earliness: overlap * rows + the number of later rows.
     """
@@ -69,87 +71,120 @@ class Tile:
     def __init__(self, rows: pa.Table, lines: pa.Table) -> None:
         self._rows = rows.sort_by("row_id")
         self.row_ids = self._rows["row_id"].to_numpy()
-        self.searches = lines.filter(pc.field("quota").is_valid())
-        coded = self._rows["categories"].combine_chunks().dictionary_encode()
-        word_lists = pc.split_pattern(coded.dictionary, " ")
-        lengths = word_lists.value_lengths().to_numpy()
-        longest_first = np.argsort(-lengths, kind="stable")
-        self.n_strings, self.lengths = len(lengths), lengths[longest_first]
-        self._word_starts = word_lists.offsets.to_numpy()[longest_first]
-
-        string_of_row = np.argsort(longest_first)[coded.indices.to_numpy()]
-        self.copies = np.bincount(string_of_row)
-        self._earliness = len(rows) - 1 - np.argsort(string_of_row, kind="stable")
-        self._row_starts = np.cumsum(self.copies) - self.copies
-
-        known = word_lists.flatten().dictionary_encode()
-        self._words, self._n_words = known.indices.to_numpy(), len(known.dictionary)
-        self._profiles = _profiles(lines, self.searches["topic"], known.dictionary)
-
-    def bars(self) -> np.ndarray:
-        """Per topic, the least merit that beats its weakest pick from other tiles."""
-        if "bar" not in self.searches.column_names:
-            return np.zeros(len(self.searches), np.int64)
-        overlap, earliness = self.searches["bar"].flatten()
-        row_ids = ~earliness.fill_null(np.iinfo(np.int64).min).to_numpy()
-        n_later = len(self.row_ids) - np.searchsorted(self.row_ids, row_ids, side="right")
-        return overlap.fill_null(0).to_numpy().astype(np.int64) * len(self.row_ids) + n_later
-
-    def cut_off(self, score: np.ndarray, quota: int) -> int:
-        """The overlap at which the rows of the scored strings fill a quota, or else 0."""
-        n_as_good = np.cumsum(np.bincount(score, self.copies[: len(score)])[::-1])
-        return max(np.count_nonzero(n_as_good >= quota) - 1, 0)
-
-    def best_merits(self, score: np.ndarray, quota: int, bar: int) -> np.ndarray:
-        """The highest merits from `bar` on. Only strings whose first row is among them count."""
-        n_rows = len(self.row_ids)
-        strings = np.flatnonzero(score >= max(self.cut_off(score, quota), bar // n_rows))
-        base = score[strings].astype(np.int64) * n_rows
+        self._strings = Strings(self._rows)
+        self._copies = np.bincount(self._strings.of_row)
+        self._earliness = len(rows) - 1 - np.argsort(self._strings.of_row, kind="stable")
+        self._row_starts = np.cumsum(self._copies) - self._copies
+
+        self._searches = lines.filter(pc.field("quota").is_valid())
+        self._profiles = _profiles(lines, self._searches["topic"], self._strings.vocabulary)
+        self.quotas = self._searches["quota"].to_numpy()
+
+    def search(self, at: int, quality: float) -> tuple[np.ndarray, np.ndarray]:
+        """The strings that one search has to score, and their overlaps.
+
+        Its words' postings are read from the highest bounds down. What they yield raises the
+        overlap that is worth finding, until no unread posting can reach that.
+        """
+        postings, levels = self._index
+        quota, bar = self.quotas[at], self._bars[at]
+        words = self._profiles[at].values.to_numpy().astype(np.int64)
+        has_word = np.zeros(len(self._strings.vocabulary), bool)
+        has_word[words] = True
+        wanted = bar // len(self.row_ids)
+        levels = np.append(levels[levels > max(wanted, 1)], max(wanted, 1))
+        ends = postings.ends(words, levels[:, None])
+        n_postings = (ends - ends[0]).sum(axis=1)
+
+        strings = scores = np.zeros(0, np.int64)
+        read_to = ends[0]
+        for level in levels[min(np.searchsorted(n_postings, quota), len(levels) - 1) :]:
+            starts, read_to = read_to, postings.ends(words, max(level, wanted))
+            new = _not_in(postings.string[ranges(starts, read_to - starts)], strings)
+            strings = np.append(strings, new)
+            scores = np.append(scores, self._strings.overlaps(new, has_word))
+            if level > wanted:
+                certain = self._copies[strings] * (scores * len(self.row_ids) >= bar)
+                worth = overlap_worth_finding(np.bincount(scores, certain), quota, quality)
+                wanted = max(wanted, worth)
+            if level <= wanted:
+                return strings, scores
+        # The other strings share no word with the topic, and the earliest ones fill the quota.
+        rest = _not_in(np.arange(min(quota, len(self._strings))), strings)
+        return np.append(strings, rest), np.append(scores, np.zeros_like(rest))
+
+    def best_merits(self, at: int, strings: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        """The highest merits from the bar on. Only strings whose first row is among them count."""
+        quota, base = self.quotas[at], scores * len(self.row_ids)
         best = _highest(base + self._earliness[self._row_starts[strings]], quota)
-        n_each = np.minimum(self.copies[strings[best]], quota)
+        n_each = np.minimum(self._copies[strings[best]], quota)
         places = ranges(self._row_starts[strings[best]], n_each)
         merits = np.repeat(base[best], n_each) + self._earliness[places]
-        return np.sort(merits[merits >= bar])[::-1][:quota].copy()
+        return np.sort(merits[merits >= self._bars[at]])[::-1][:quota].copy()
 
-    def overlaps(self, n_strings: np.ndarray | int) -> Iterator[tuple[int, np.ndarray]]:
-        """Each topic's number, and its overlap with as many of the strings as it wants."""
-        wanted = np.broadcast_to(n_strings, len(self.searches))
-        by_need = np.argsort(wanted, kind="stable")
-        for first in range(0, len(wanted), _SWEEP_TOPICS):
-            topics = by_need[first : first + _SWEEP_TOPICS]
-            for topic, score in zip(topics, self._sweep(topics, wanted[topics[-1]])):
-                yield topic, score[: wanted[topic]]
+    def histograms(self) -> Iterator[np.ndarray]:
+        """Each search's number of rows by overlap. This scores every string, for many at a time."""
+        longest_first = np.argsort(-self._strings.lengths, kind="stable")
+        copies = self._copies[longest_first].astype(float)
+        for first in range(0, len(self.quotas), _SWEEP_TOPICS):
+            for scores in self._sweep(self._profiles.slice(first, _SWEEP_TOPICS), longest_first):
+                yield np.bincount(scores, copies)
 
     def results(self, per_topic: list[np.ndarray], **columns: np.ndarray) -> pa.Table:
         owners = np.repeat(np.arange(len(per_topic)), [len(own) for own in per_topic])
-        topics = self.searches["topic"].take(owners)
+        topics = self._searches["topic"].take(owners)
         return for_group(self._rows, ["label"], topic=topics, **columns)
 
-    def _sweep(self, topics: np.ndarray, n_strings: int) -> np.ndarray:
+    @cached_property
+    def _index(self) -> tuple[Postings, np.ndarray]:
+        n_words = len(self._strings.vocabulary)
+        postings = Postings(self._strings, np.bincount(self._profiles.flatten(), minlength=n_words))
+        return postings, postings.levels()
+
+    @cached_property
+    def _bars(self) -> np.ndarray:
+        """Per search, the least merit that beats its weakest pick from other tiles."""
+        if "bar" not in self._searches.column_names:
+            return np.zeros(len(self._searches), np.int64)
+        overlap, earliness = self._searches["bar"].flatten()
+        row_ids = ~earliness.fill_null(np.iinfo(np.int64).min).to_numpy()
+        n_later = len(self.row_ids) - np.searchsorted(self.row_ids, row_ids, side="right")
+        return overlap.fill_null(0).to_numpy().astype(np.int64) * len(self.row_ids) + n_later
+
+    def _sweep(self, profiles: pa.ListArray, strings: np.ndarray) -> np.ndarray:
         """With the longest strings first, the k-th words of all add up in one array operation."""
-        lengths, starts = self.lengths[:n_strings], self._word_starts
-        profiles = self._profiles.take(topics)
-        has_word = np.zeros((self._n_words + 1, len(topics)), np.min_scalar_type(lengths[0]))
+        lengths, starts = self._strings.lengths[strings], self._strings.starts[strings]
+        words = self._strings.words
+        shape = (len(self._strings.vocabulary), len(profiles))
+        has_word = np.zeros(shape, np.min_scalar_type(lengths[0]))
         has_word[profiles.flatten().to_numpy(), profiles.value_parent_indices().to_numpy()] = 1
 
-        overlap = np.zeros((n_strings, len(topics)), has_word.dtype)
-        n_longer_than = n_strings - np.cumsum(np.bincount(lengths))[:-1]
+        overlap = np.zeros((len(strings), len(profiles)), has_word.dtype)
+        n_longer_than = len(strings) - np.cumsum(np.bincount(lengths))[:-1]
         for k, n_long in enumerate(n_longer_than[:_SWEEP_WORDS]):
-            overlap[:n_long] += has_word.take(self._words[starts[:n_long] + k], axis=0)
+            overlap[:n_long] += has_word.take(words[starts[:n_long] + k], axis=0)
         for at in np.flatnonzero(lengths > _SWEEP_WORDS):
-            rest = self._words[starts[at] + _SWEEP_WORDS : starts[at] + lengths[at]]
+            rest = words[starts[at] + _SWEEP_WORDS : starts[at] + lengths[at]]
             overlap[at] += has_word.take(rest, axis=0).sum(axis=0, dtype=has_word.dtype)
         return np.ascontiguousarray(overlap.T)
 
 
 def _profiles(lines: pa.Table, topics: pa.ChunkedArray, words: pa.Array) -> pa.ListArray:
-    """Each topic's words as places in `words`. One that isn't there gets the place after them."""
+    """Each topic's words as places in `words`, without those that aren't there."""
     owners = pc.index_in(lines["topic"], topics.combine_chunks()).to_numpy()
     by_topic = np.argsort(owners, kind="stable")
     listed = pc.split_pattern(lines["words"].take(by_topic).combine_chunks(), " ")
-    places = pc.index_in(listed.flatten(), words).fill_null(len(words))
+    places = pc.index_in(listed.flatten(), words)
+    n_known = np.append(0, np.cumsum(places.is_valid().to_numpy(zero_copy_only=False)))
     first_lines = np.searchsorted(owners[by_topic], np.arange(len(topics) + 1))
-    return pa.ListArray.from_arrays(listed.offsets.take(first_lines), places)
+    offsets = n_known[listed.offsets.to_numpy()[first_lines]]
+    return pa.ListArray.from_arrays(offsets, places.drop_null())
+
+
+def _not_in(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """The distinct values that aren't `known`, in one sort."""
+    tagged = np.sort(np.concatenate([[-2], known * 2, values * 2 + 1]))
+    return tagged[1:][(tagged[1:] - tagged[:-1] > 1) & (tagged[1:] & 1 == 1)] >> 1
 
 
 def _highest(values: np.ndarray, count: int) -> np.ndarray:

@@ -42,20 +42,25 @@ def apply_cogrouped(
     return groups.applyInArrow(lambda one, other: typed(one, other), schema)
 
 
-def apply_with_broadcast(
-    rows: DataFrame, table: pa.Table, kernel: Kernel, schema: StructType | str
-) -> DataFrame:
-    """Call `kernel` on each batch of rows, where it lies, and on a `table` of bounded size."""
+def apply_in_place(rows: DataFrame, kernel: Kernel, schema: StructType | str) -> DataFrame:
+    """Call `kernel` on each batch of rows, where it lies."""
     schema, typed = _typed(kernel, schema)
-    shared = rows.sparkSession.sparkContext.broadcast(table)
 
     def each_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from typed(pa.table(batch), shared.value).to_batches()
+            yield from typed(pa.table(batch)).to_batches()
 
     return rows.mapInArrow(each_batch, schema)
 
 
+def apply_with_broadcast(
+    rows: DataFrame, table: pa.Table, kernel: Kernel, schema: StructType | str
+) -> DataFrame:
+    """`apply_in_place` for a kernel that also takes a `table` of bounded size."""
+    shared = rows.sparkSession.sparkContext.broadcast(table)
+    return apply_in_place(rows, lambda batch: kernel(batch, shared.value), schema)
+
+
 def extended(rows: DataFrame, names: Sequence[str], more: str = "") -> StructType:
     """The schema of some of a table's columns, followed by `more`, given as DDL."""
     kept = [StructField(name, rows.schema[name].dataType) for name in names]

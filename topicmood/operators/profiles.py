@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from topicmood.functions.text import clean_categories, words
 from topicmood.operators.lookup import Lookup
-from topicmood.runtime import checkpoint, measured_checkpoint
+from topicmood.runtime import checkpoint, measured_checkpoint, union_all
 
 # Profiles with up to this many words in all fit one task together.
 MAX_TOTAL_WORDS = 2**20
@@ -43,6 +43,12 @@ class Profiles:
         if wide.n_rows:
             self.loose = wide.join(listed, "left_semi", spread_by=["words"])
 
+    def words_of(self, rows: DataFrame) -> DataFrame:
+        """Some rows, a few per topic, each repeated for every `word` of its topic."""
+        tables = [self.packed] if self.loose is None else [self.packed, self.loose]
+        listed = Lookup(rows, ["topic"]).join(union_all(tables), spread_by=["words"])
+        return listed.selectExpr("* EXCEPT (words)", "explode(split(words, ' ')) AS word")
+
 
 def _pack(listed: DataFrame) -> DataFrame:
     return listed.groupBy("topic").agg(F.array_join(F.collect_list("words"), " ").alias("words"))

@@ -4,11 +4,12 @@ A pool row's *overlap* with a topic is the number of its category words, repeats
 occur in the topic's training rows. Nearly every topic shares some word with nearly every row, so a
 join of the two on words would list all their pairs. Instead:
 
-1. The pool is dealt into *tiles* by its category strings, so that each string is scored once.
-2. A tile meets the *searches*, one per topic and label, in *cohorts* as large as a task can hold.
-3. Tiles take their turns in waves of growing size. A search carries its weakest pick so far, and
-   a tile hands over only rows that beat it, so a wave emits a few times the picks, however many
-   tiles it has. A string with fewer words than that pick's overlap isn't even scored.
+1. The pool is sorted into *tiles*, the longest category strings first, as those can overlap most.
+2. Every *search*, one per topic and label, visits the first tile. Its weakest pick is its *bar*.
+3. The other tiles follow in waves of growing size. An inverted index with upper bounds tells which
+   of them could clear a search's bar, and only those are visited.
+4. A tile meets its visitors in *cohorts* as large as a task can hold. There the same kind of index
+   leads each search to the few strings that it has to score.
 """
 
 from __future__ import annotations
@@ -27,21 +28,26 @@ from topicmood.operators.messages import on_scale, usable
 from topicmood.operators.ordering import number_rows
 from topicmood.operators.profiles import Profiles
 from topicmood.operators.quotas import topic_quotas
-from topicmood.runtime import checkpoint, concurrently, spread, union_all
+from topicmood.operators.tile_index import TileIndex
+from topicmood.runtime import Scratch, checkpoint, concurrently, spread, stash, union_all
 from topicmood.scales import MIN_TOPIC_ROWS, Scale
 
 SEARCH = ["topic", "label"]
 
-COHORT_TOPICS = 2**16
-TILE_ROWS = 2**18
-# A category string that would fill more than this share of a tile is spread over all tiles.
-COMMON_SHARE = 1 / 16
+COHORT_TOPICS = 2**13
+TILE_ROWS = 2**16
 # Each wave ends with this many times the tiles searched that it started with.
-WAVE_GROWTH = 4
+WAVE_GROWTH = 32
 
+_TILE = ["label", "tile"]
 _PICK = ["topic", "row_id", "label", "overlap"]
 _PICKS = "topic string, row_id bigint, label int, overlap int, pick_no bigint"
 _LEVELS = "topic string, label int, overlap int, n_candidates bigint"
+# Stands in for the number of words before a string is cleaned. It decides no result.
+_SEPARATORS = "length(categories) - length(replace(replace(categories, '/'), ' '))"
+
+# The rows of some tiles and their visits, both with their tile's `n_cohorts`, and all cohorts.
+type _Meetings = tuple[DataFrame, DataFrame, int]
 
 
 class Pool:
@@ -53,16 +59,19 @@ class Pool:
         self.supply: dict[int, int] = dict(zip(scale.labels, counts.first()))
         self.n_tiles = max(ceil(max(self.supply.values()) / TILE_ROWS), 1)
 
-    def tiles(self) -> DataFrame:
-        """The rows with cleaned `categories`, each in one of its label's tiles."""
-        cleaned = spread(self.rows).withColumn("categories", clean_categories(F.col("categories")))
+    def tiles(self, scratch: Scratch) -> DataFrame:
+        """The rows with cleaned `categories`, each in one of its label's tiles.
+
+        Equal strings lie side by side, so that they are scored once, and may fill several tiles.
+        """
+        cleaned = {"categories": clean_categories(F.col("categories"))}
         if self.n_tiles == 1:
-            return cleaned.withColumn("tile", F.expr("0L"))
-        rows = checkpoint(cleaned).withColumn("string", F.xxhash64("label", "categories"))
-        sizes = rows.groupBy("string").count()
-        common = Lookup(sizes.where(F.col("count") > COMMON_SHARE * TILE_ROWS), ["string"])
-        tile = f"pmod(if(count IS NULL, string, xxhash64(row_id)), {self.n_tiles}) AS tile"
-        return common.join(rows, "left", spread_by=["row_id"]).selectExpr(*cleaned.columns, tile)
+            return spread(self.rows).withColumns({**cleaned, "tile": F.expr("0L")})
+        order = [F.expr(_SEPARATORS).desc(), "categories", "row_id"]
+        ranged = self.rows.repartitionByRange(self.n_tiles, *order)
+        placed = ranged.sortWithinPartitions("label", "categories")
+        tile = F.spark_partition_id().cast("long")
+        return scratch.stash(placed.withColumns({**cleaned, "tile": tile}))
 
 
 class PoolSearch:
@@ -89,16 +98,17 @@ class PoolSearch:
 
     def overlap_counts(self, pool: Pool) -> DataFrame:
         """Per topic, label and `overlap`, the number of pool rows as `n_candidates`."""
-        every = range(pool.n_tiles)
-        levels = self._meet(pool.tiles(), every, self.quotas, overlap.count_levels, _LEVELS)
-        return levels.groupBy(*SEARCH, "overlap").agg(F.sum("n_candidates").alias("n_candidates"))
+        with Scratch(pool.rows.sparkSession) as scratch:
+            meetings = self._with_all(pool.tiles(scratch), pool.n_tiles, self.quotas)
+            levels = self._meet(*meetings, overlap.count_levels, _LEVELS)
+            total = F.sum("n_candidates").alias("n_candidates")
+            return checkpoint(levels.groupBy(*SEARCH, "overlap").agg(total))
 
     def select(self, pool: Pool, quality: float = 1.0) -> DataFrame:
         """Fill every quota with the pool rows of the highest overlap, then the lowest `row_id`.
 
-        Returns `topic`, `row_id`, `label`, `overlap` and `pick_no`. A `quality` below 1 also skips
-        the strings that could beat the weakest pick only narrowly. Every pick then has at least
-        that share of the overlap of the exact pick with its number.
+        Returns `topic`, `row_id`, `label`, `overlap` and `pick_no`. With a `quality` below 1, a
+        search ends as soon as its picks are certain to have that share of the best summed overlap.
         """
         if not 0 < quality <= 1:
             raise ValueError(f"quality must be above 0 and at most 1, not {quality}")
@@ -106,20 +116,29 @@ class PoolSearch:
 
     def improve(self, picks: DataFrame, pool: Pool) -> DataFrame:
         """Let more pool rows compete with earlier `picks`. Returns the searches that change."""
-        rivals = checkpoint(self._compete(pool, [picks], 1.0))
-        challenged = Lookup(rivals.select(SEARCH).distinct(), SEARCH)
-        return self._best_of(challenged.join(picks, spread_by=["row_id"]), rivals)
+        changed, _ = self._challenge(picks, self._compete(pool, [picks], 1.0))
+        return changed
 
     def _compete(self, pool: Pool, earlier: list[DataFrame], quality: float) -> DataFrame:
         """The best rows of the pool, among those that could displace any `earlier` picks."""
-        rows, kernel = pool.tiles(), partial(overlap.best_rows, quality=quality)
-        turn = range(1)
-        picks = self._meet(rows, turn, self._searches(earlier), kernel, _PICKS)
-        while turn := range(turn.stop, min(turn.stop * WAVE_GROWTH, pool.n_tiles)):
-            picks = checkpoint(picks)
-            rivals = self._meet(rows, turn, self._searches([*earlier, picks]), kernel, _PICKS)
-            picks = self._best_of(picks, rivals)
-        return picks
+        spark, kernel = pool.rows.sparkSession, partial(overlap.best_rows, quality=quality)
+        with Scratch(spark) as scratch:
+            rows = pool.tiles(scratch)
+            first = self._meet(*self._with_all(rows, 1, self._searches(earlier)), kernel, _PICKS)
+            if pool.n_tiles == 1:
+                return first
+            picks, index = concurrently(
+                spark, partial(scratch.stash, first), partial(TileIndex, rows, scratch)
+            )
+            wave = range(1)
+            while wave := range(wave.stop, min(wave.stop * WAVE_GROWTH, pool.n_tiles)):
+                searches = self._searches([*earlier, picks])
+                searches = _raise_bars(searches, picks, quality) if quality < 1 else searches
+                visits = scratch.stash(index.visits(scratch.stash(searches), self._profiles, wave))
+                rivals = self._meet(*_with_visitors(rows, visits), kernel, _PICKS)
+                keep = stash if wave.stop == pool.n_tiles else scratch.stash
+                picks = keep(union_all(self._challenge(picks, rivals)))
+            return picks
 
     def _searches(self, picks: list[DataFrame]) -> DataFrame:
         """The searches. Where some `picks` fill a quota, their last is the `bar` to clear."""
@@ -130,35 +149,61 @@ class PoolSearch:
         bars = last.groupBy(SEARCH).agg(F.expr("max(struct(overlap, ~row_id AS earliness)) AS bar"))
         return searches.join(bars, SEARCH, "left")
 
-    def _best_of(self, picks: DataFrame, rivals: DataFrame) -> DataFrame:
-        both = union_all([picks.select(_PICK), rivals.select(_PICK)])
+    def _challenge(self, picks: DataFrame, rivals: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The new picks of the searches that have any rivals, and the picks of the others."""
+        rivals = checkpoint(rivals.select(_PICK))
+        challenged = Lookup(rivals.select(SEARCH).distinct(), SEARCH)
+        both = union_all([rivals, challenged.join(picks, spread_by=["row_id"]).select(_PICK)])
         ranked = number_rows(both, SEARCH, [F.desc("overlap"), "row_id"], "pick_no")
         kept = self._quotas.join(ranked, spread_by=["row_id"]).where("pick_no <= quota")
-        return kept.select(*_PICK, "pick_no")
+        return kept.select(*_PICK, "pick_no"), challenged.join(picks, "left_anti", ["row_id"])
+
+    def _with_all(self, rows: DataFrame, n_tiles: int, searches: DataFrame) -> _Meetings:
+        """Every search visits each of the first tiles."""
+        n_meetings = n_tiles * self._n_cohorts * self.scale.size
+        searches = searches.repartition(n_meetings, "topic") if n_tiles > 1 else searches
+        visits = searches.withColumn("tile", F.expr(f"explode(sequence(0L, {n_tiles - 1}))"))
+        sides = (rows.where(F.col("tile") < n_tiles), visits)
+        return *[side.withColumn("n_cohorts", F.lit(self._n_cohorts)) for side in sides], n_meetings
 
     def _meet(
-        self, rows: DataFrame, tiles: range, searches: DataFrame, kernel: Kernel, schema: str
+        self, rows: DataFrame, visits: DataFrame, n_meetings: int, kernel: Kernel, schema: str
     ) -> DataFrame:
-        """Call `kernel` on each of some tiles and each cohort of searches, with their words."""
-        n_cohorts, first, last = self._n_cohorts, tiles[0], tiles[-1]
-        meeting = F.expr(f"(tile * {n_cohorts} + cohort) * {self.scale.size} + label")
-        rows = rows.where(F.col("tile").between(first, last))
-        rows = rows.withColumn("cohort", F.expr(f"explode(sequence(0L, {n_cohorts - 1}))"))
-        members = searches.withColumn("cohort", F.pmod(F.xxhash64("topic"), F.lit(n_cohorts)))
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        tasks = max(len(tiles) * n_cohorts * self.scale.size, cores)
-
-        # Every search has a line here, even one without words: overlap 0 qualifies too.
+        """Call `kernel` on each tile and each cohort of its visitors, with their words."""
+        rows = rows.withColumn("cohort", F.expr("explode(sequence(0L, n_cohorts - 1))"))
+        members = visits.withColumn("cohort", F.expr("pmod(xxhash64(topic), n_cohorts)"))
+        # Every visit has a line here, even one without words: overlap 0 qualifies too.
         lines = members.join(self._profiles.packed, "topic", "left")
-        if len(tiles) > 1:
-            lines = lines.repartition(tasks, "topic")
-        lines = lines.withColumn("tile", F.expr(f"explode(sequence({first}L, {last}))"))
         if self._profiles.loose is not None:
             # Of a very large profile, a tile gets only the words that occur in it.
             listed = "explode(split(categories, ' ')) AS words"
-            used = rows.selectExpr("label", "cohort", "tile", listed).distinct()
-            loose = members.select(*SEARCH, "cohort").join(self._profiles.loose, "topic")
-            shared = checkpoint(loose.join(used.hint("merge"), ["label", "cohort", "words"]))
-            lines = union_all([lines, shared])
-        sides = [side.withColumn("meeting", meeting) for side in (rows, lines)]
+            used = rows.where("cohort = 0").selectExpr(*_TILE, listed).distinct()
+            shared = self._profiles.loose.join(used.hint("merge"), "words")
+            visitors = members.select("topic", *_TILE, "cohort")
+            lines = union_all([lines, checkpoint(shared.join(visitors, ["topic", *_TILE]))])
+        meeting = F.expr(f"(tile * {self._n_cohorts} + cohort) * {self.scale.size} + label")
+        sides = [side.drop("n_cohorts").withColumn("meeting", meeting) for side in (rows, lines)]
+        tasks = max(n_meetings, rows.sparkSession.sparkContext.defaultParallelism)
         return apply_cogrouped(*sides, ["meeting"], kernel, schema, tasks)
+
+
+def _with_visitors(rows: DataFrame, visits: DataFrame) -> _Meetings:
+    """A tile is copied for as many cohorts as it has visitors, and not at all without any."""
+    n_cohorts = F.ceil(F.count("*") / COHORT_TOPICS).alias("n_cohorts")
+    visited = Lookup(visits.groupBy(_TILE).agg(n_cohorts), _TILE, n_meetings=F.sum("n_cohorts"))
+    rows, visits = visited.join(rows), visited.join(visits, spread_by=["topic"])
+    return rows, visits, visited.measures["n_meetings"]
+
+
+def _raise_bars(searches: DataFrame, picks: DataFrame, quality: float) -> DataFrame:
+    """Lift each bar to the `overlap_worth_finding` of its picks, and at least past their ties."""
+    search = "PARTITION BY topic, label"
+    slack = f"sum(count * overlap) OVER ({search}) * {1 / quality - 1}D"
+    up_to = f"OVER ({search} ORDER BY overlap)"
+    levels = picks.groupBy(*SEARCH, "overlap").count().selectExpr(
+        *SEARCH, f"(sum(count * overlap) {up_to} + {slack}) / sum(count) {up_to} AS worth"
+    )
+    worths = levels.groupBy(SEARCH).agg(F.ceil(F.min("worth")).alias("worth"))
+    least = f"int(least(greatest(worth, bar.overlap + 1), {2**31 - 1}))"
+    raised = f"if(bar IS NULL, NULL, struct({least} AS overlap, ~{2**63 - 1}L AS earliness))"
+    return searches.join(worths, SEARCH, "left").withColumn("bar", F.expr(raised)).drop("worth")
