@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from pathlib import Path
 from typing import Any
 
@@ -41,6 +42,17 @@ def assert_same_rows(actual: DataFrame | list, expected: DataFrame | list) -> No
     assert not wrong, f"{len(wrong)} rows differ, first {wrong[0][0]} from {wrong[0][1]}"
 
 
+def shuffles_of(result: DataFrame) -> Iterator[tuple[list[str], int]]:
+    """The columns and row count of each shuffle behind a collected result, planned without AQE."""
+    pending = [result._jdf.queryExecution().executedPlan()]
+    while pending:
+        node = pending.pop()
+        pending += map(node.children().apply, range(node.children().size()))
+        if node.nodeName() == "Exchange":
+            n_rows = node.metrics().apply("shuffleRecordsWritten").value()
+            yield list(node.schema().fieldNames()), n_rows
+
+
 def _sorted(rows: DataFrame | list) -> list[tuple]:
     """Rows in the order of their values other than doubles, which always include their key."""
     rows = rows.collect() if isinstance(rows, DataFrame) else rows

@@ -1,11 +1,9 @@
 from collections import Counter
 
-import pyarrow as pa
 import pytest
 
-from tests.compare import assert_matches_sql, assert_same_rows, sql_records
+from tests.compare import assert_matches_sql, assert_same_rows, shuffles_of, sql_records
 from tests.samples import table
-from topicmood.kernels import overlap
 from topicmood.operators import profiles, similarity
 from topicmood.operators.corpus import build_corpus, contiguous_fold, stratify_folds
 from topicmood.operators.quotas import topic_quotas
@@ -108,12 +106,14 @@ def test_a_corpus_needs_no_broadcast_of_its_topics(spark, sample_dir, no_broadca
     assert assert_matches_sql(corpus, borrowing_sql.BINARY_CORPUS, sample_dir) > 0
 
 
-def test_a_lower_quality_scores_fewer_strings():
-    strings = [" ".join(["news"] * (n // 2) + ["other"] * (n - n // 2)) for n in range(1, 65)]
-    rows = pa.table({"row_id": range(64), "label": [1] * 64, "categories": strings})
-    tile = overlap.Tile(rows, pa.table({"topic": ["cup"], "quota": [1], "words": ["news"]}))
-    # The longest string overlaps by 32, so others need 32, 40 or 64 words to be worth a look.
-    assert [overlap.strings_to_score(tile, q).item() for q in (1, 0.8, 0.5)] == [33, 25, 4]
+def test_pool_text_that_nobody_picks_is_not_shuffled(spark, no_broadcasts, set_conf):
+    set_conf("spark.sql.adaptive.enabled", "false")
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    pool = pool_rows(spark, [(7 * n, 1, "news" if n % 100 else "news sports") for n in range(3000)])
+    corpus = build_corpus(training_rows(spark, [1] * 30), pool, BINARY)
+    assert Counter(row.origin for row in corpus.collect()) == {"own": 30, "borrowed": 20}
+    of_pool = [n for names, n in shuffles_of(corpus) if "text" in names and "label" not in names]
+    assert of_pool == [20]
 
 
 def test_profiles_too_large_to_pack_give_the_same_overlaps(spark, sample_dir, monkeypatch):
@@ -131,8 +131,12 @@ def test_one_cohort_may_have_many_tiles(spark, sample_dir, monkeypatch):
     assert assert_matches_sql(picks, borrowing_sql.MOST_SIMILAR_ROWS, sample_dir) > 0
 
 
-@pytest.mark.parametrize("quality", [0.9, 0.5])
-def test_approximate_picks_fill_the_quotas_and_keep_their_promise(spark, data_dir, quality):
+@pytest.mark.parametrize(("quality", "tile_rows"), [(0.9, 10**6), (0.5, 10**6), (0.9, 40)])
+def test_approximate_picks_fill_the_quotas_and_keep_their_promise(
+    spark, data_dir, monkeypatch, quality, tile_rows
+):
+    monkeypatch.setattr(similarity, "TILE_ROWS", tile_rows)
+
     def from_sql(step):
         return sql_records(steps_sql.query(steps_sql.BINARY_CORPUS, f"FROM {step}"), data_dir)
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicmood.operators.lookup import Lookup, salted_join
+from topicmood.operators.lookup import Lookup, salted_join, sift
 from topicmood.operators.messages import RAW_COLUMNS, labelled_rows, shift_labels
 from topicmood.operators.ordering import number_by_id
 from topicmood.operators.quotas import topic_quotas
@@ -78,7 +78,8 @@ def build_corpora(
     )
     if borrows:
         picks = shift_labels(search.select(offered), scale)
-        rows = union_all([rows, _borrowed_rows(picks, pool, few_topics=segments.is_small)])
+        is_small = segments.is_small and offered.n_tiles == 1
+        rows = union_all([rows, _borrowed_rows(picks, pool, is_small)])
     return _place(rows, segments).withColumn("fold", contiguous_fold("position", "n_rows", folds))
 
 
@@ -126,15 +127,16 @@ def _own_rows(train: DataFrame, scale: Scale) -> DataFrame:
     )
 
 
-def _borrowed_rows(picks: DataFrame, pool: DataFrame, few_topics: bool) -> DataFrame:
+def _borrowed_rows(picks: DataFrame, pool: DataFrame, is_small: bool) -> DataFrame:
     messages = pool.selectExpr("row_id", "topic AS source_topic", *RAW_COLUMNS)
     ranked = picks.selectExpr(
         "topic", "row_id", "label", "pick_no AS row_no", f"'{BORROWED}' origin", "label AS segment"
     )
-    if few_topics:
+    if is_small:
         return ranked.join(messages, "row_id")
+    ranked = checkpoint(ranked)
     # A richly annotated row may be picked by every topic, which makes its id a hot key.
-    return salted_join(checkpoint(ranked), messages, ["row_id"], spread_by=["topic"])
+    return salted_join(ranked, sift(messages, ranked, "row_id"), ["row_id"], spread_by=["topic"])
 
 
 def _segment_sizes(

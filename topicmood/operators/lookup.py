@@ -17,6 +17,8 @@ ROWS_PER_SALT = 250_000
 MAX_HOT_KEYS = 10_000
 # Hot keys are found in a sample. It only decides how rows are spread, never which ones are joined.
 HOT_KEY_SAMPLE = 0.01
+# Bounds the broadcast filter of `sift`, which has 64 bits in each word.
+FILTER_WORDS = 2**20
 
 
 class Lookup:
@@ -75,6 +77,20 @@ def thin_floods(rows: DataFrame, on: list[str]) -> DataFrame:
     return union_all([rows.join(hot, on, "left_anti"), rows.join(hot, on, "left_semi").distinct()])
 
 
+def sift(rows: DataFrame, wanted: DataFrame, id_column: str) -> DataFrame:
+    """Keep all rows whose integer id occurs in `wanted`, and few others, without shuffling any.
+
+    This is a Bloom filter with one bit per id. Neighbouring ids share a word, so dense ids make it
+    small and nearly exact. The more ids are wanted, the more others slip through.
+    """
+    word_hash = f"xxhash64(shiftright(bigint(`{id_column}`), 6))"
+    word = F.expr(f"pmod({word_hash}, {FILTER_WORDS})")
+    bit = F.expr(f"shiftleft(1L, int((`{id_column}` ^ shiftright({word_hash}, 32)) & 63))")
+    words = checkpoint(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    is_marked = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(words), is_marked, "left_semi")
+
+
 def _hot_keys(rows: DataFrame, on: list[str]) -> DataFrame:
     salts = F.ceil(F.count("*") / (HOT_KEY_SAMPLE * ROWS_PER_SALT))
     sampled = rows.select(on).sample(HOT_KEY_SAMPLE, seed=0)
