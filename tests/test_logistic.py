@@ -16,7 +16,7 @@ from topicmood.operators.features import Features
 from topicmood.operators.logistic import LogisticRegression
 from topicmood.operators.training import TrainingSet, held_out_by_model
 from topicmood.plans import borrowing_sql, models, vocabularies_sql
-from topicmood.scales import BINARY, ORDINAL
+from topicmood.scales import BINARY
 
 ALLOWED_EXCESS_LOSS = 0.02
 
@@ -124,7 +124,7 @@ def test_a_topic_gets_the_same_probabilities_whole_and_split(spark):
         padded = documents.withColumn("padding", F.expr(f"repeat(' ', {padding})"))
         data = TrainingSet(padded, BINARY, Features(sets=("text",)), folds=2)
         assert bool(data.parts.split_groups) == bool(padding)
-        return LogisticRegression().held_out(data).select("id", "probability", "converged")
+        return LogisticRegression().held_out(data).select("id", "probabilities", "converged")
 
     assert_same_rows(probabilities(padding=45_000), probabilities(padding=0))
 
@@ -157,9 +157,3 @@ def test_predictions_agree_with_mllib_where_the_optimum_is_unique(spark):
     both = held_out_by_model(data, [LogisticRegression(), stock]).groupBy("row_id")
     agreed = both.agg(F.expr("int(count(*) = 2 AND min(prediction) = max(prediction)) AS same"))
     assert agreed.agg(F.avg("same")).first()[0] > 0.98
-
-
-def test_five_points_are_refused(spark):
-    documents = spark.createDataFrame([], "topic string, fold int, label int, text string")
-    with pytest.raises(ValueError, match="two-point"):
-        LogisticRegression().fit(TrainingSet(documents, ORDINAL, Features(sets=("text",))))

@@ -23,8 +23,11 @@ FeatureSets = Mapping[str, Sequence[str]]
 
 def vectorize(documents: pa.Table, vocabulary: pa.Table, sets: FeatureSets) -> pa.Table | None:
     """One sparse TF-IDF vector per document and feature set."""
-    if not len(documents):
-        return None
+    return pa.concat_tables(vectors_by_set(documents, vocabulary, sets)) if len(documents) else None
+
+
+def vectors_by_set(documents: pa.Table, vocabulary: pa.Table, sets: FeatureSets) -> list[pa.Table]:
+    """The vectors of some documents, in a table for each feature set."""
     vocabulary = vocabulary.sort_by("term_index")
     terms = {block: _in_block(vocabulary, block) for block in _blocks(sets)}
     matches = {block: _match(documents[block], terms[block]) for block in terms}
@@ -46,7 +49,7 @@ def vectorize(documents: pa.Table, vocabulary: pa.Table, sets: FeatureSets) -> p
                 weights=pa.ListArray.from_arrays(offsets, tf * idf[index]),
             )
         )
-    return pa.concat_tables(vectors)
+    return vectors
 
 
 def naive_bayes_scores(

@@ -75,6 +75,14 @@ class Parts:
         key = [*by, *PART_COLUMNS]
         return cls(placed.drop("n_parts"), tuple(by), key, folds, tasks, split_groups)
 
+    def whole(self) -> Parts:
+        """Only the groups that are in one part."""
+        return replace(self, rows=self.rows.where("part = 0"), split_groups=None)
+
+    def split(self) -> Parts:
+        """Only the groups that are split."""
+        return replace(self, rows=self.rows.where("part > 0"))
+
     def with_present_groups(self) -> Parts:
         """For rows, such as one batch of a stream, that may touch only a few of all models."""
         groups = self.rows.select(*self.by).distinct()
