@@ -15,6 +15,7 @@ from tests.samples import STOP_WORDS, messages, table, write_tables
 from tests.stock_mllib import MLlibClassifier
 from topicmood.operators.corpus import build_corpus
 from topicmood.operators.features import Features
+from topicmood.operators.forests import RandomForest
 from topicmood.operators.logistic import LogisticRegression
 from topicmood.operators.mllib import GroupedPipeline, grouped_classifier
 from topicmood.operators.naive_bayes import NaiveBayes
@@ -78,9 +79,21 @@ def test_classifiers_keep_their_settings(spark):
     stock = [
         classification.NaiveBayes(smoothing=0.5),
         classification.DecisionTreeClassifier(maxDepth=3),
+        classification.DecisionTreeClassifier(maxBins=8),
         classification.LogisticRegression(regParam=0, maxIter=7, elasticNetParam=0),
+        classification.LogisticRegression(regParam=0.1, elasticNetParam=0.5),
+        classification.RandomForestClassifier(),
+        classification.RandomForestClassifier(numTrees=3, featureSubsetStrategy="all", seed=4),
+    ]
+    expected = [
+        NaiveBayes(0.5),
+        DecisionTree(3, max_bins=32),
+        DecisionTree(max_bins=8),
+        LogisticRegression(7),
+        LogisticRegression(strength=0.1, l1_share=0.5),
+        RandomForest(max_bins=32),
+        RandomForest(3, max_bins=32, samples_features=False, seed=4),
     ]
-    expected = [NaiveBayes(0.5), DecisionTree(3), LogisticRegression(7)]
     assert [grouped_classifier(estimator) for estimator in stock] == expected
 
 
@@ -94,7 +107,11 @@ def test_what_cannot_be_fitted_per_topic_is_refused_by_name(spark):
     for message, refused in stages.items():
         with pytest.raises(ValueError, match=message):
             GroupedPipeline.of(refused, Features())
-    with pytest.raises(ValueError, match="RandomForestClassifier"):
-        grouped_classifier(classification.RandomForestClassifier())
-    with pytest.raises(ValueError, match="regParam=0.1"):
-        grouped_classifier(classification.LogisticRegression(regParam=0.1))
+    classifiers = {
+        "GBTClassifier": classification.GBTClassifier(),
+        "fitIntercept=False": classification.LogisticRegression(fitIntercept=False),
+        "Strategy=log2": classification.RandomForestClassifier(featureSubsetStrategy="log2"),
+    }
+    for message, refused in classifiers.items():
+        with pytest.raises(ValueError, match=message):
+            grouped_classifier(refused)

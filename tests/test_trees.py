@@ -1,3 +1,5 @@
+import random
+
 import pytest
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.linalg import Vectors
@@ -21,13 +23,22 @@ def repeated(**counts):
     return " ".join(["filler", *[word for word, count in counts.items() for _ in range(count)]])
 
 
-def nodes_of(data, max_depth=5):
+def nodes_of(data, max_depth=5, max_bins=None):
     """Each node's id, prediction and threshold, the last in units of the only term's idf."""
     idf = data.vocabulary.first().idf
-    nodes = DecisionTree(max_depth).fit(data).describe()
+    nodes = DecisionTree(max_depth, max_bins).fit(data).describe()
     return nodes.selectExpr("node_id", "prediction", f"threshold / {idf}D")
 
 
+def predicted_by_mllib(spark, data, estimator):
+    vectors = [
+        (row.row_id, row.label, Vectors.sparse(row.n_features, row.indices, row.weights))
+        for row in data.vectors.collect()
+    ]
+    rows = spark.createDataFrame(vectors, ["row_id", "label", "features"])
+    return estimator.fit(rows).transform(rows).selectExpr("row_id", "int(prediction)")
+
+
 def test_thresholds_lie_midway_between_weights(spark):
     examples = zip([0, 0, 0, 1, 1, 3], [0, 0, 0, 2, 2, 4])
     data = training_set(spark, [(repeated(x=count), label) for count, label in examples])
@@ -44,6 +55,28 @@ def test_only_the_lowest_thresholds_are_offered(spark, request, in_parts):
     assert_same_rows(nodes_of(data, max_depth=2), [(1, 0, 30.5), (2, 0, None), (3, 1, None)])
 
 
+def test_quantile_thresholds_balance_the_rows(spark):
+    counts = [0, 0, 1, 1, 2, 2, 2, 3]
+    data = training_set(spark, [(repeated(x=count), count) for count in counts])
+    assert_same_rows(nodes_of(data, max_bins=2), [(1, 2, 1.5), (2, 0, None), (3, 2, None)])
+    assert_same_rows(nodes_of(data, max_bins=4), nodes_of(data))
+    with pytest.raises(ValueError, match="max_bins"):
+        DecisionTree(max_bins=1)
+
+
+@pytest.mark.parametrize(("max_bins", "in_parts"), [(5, False), (32, False), (32, True)])
+def test_quantile_bins_are_those_of_mllib(spark, request, max_bins, in_parts):
+    if in_parts:
+        request.getfixturevalue("small_parts")
+    draw = random.Random(0)
+    counts = [(int(100 * draw.random() ** 2), max(draw.randrange(-30, 60), 0)) for _ in range(400)]
+    examples = [(repeated(x=x, y=y), (x > 7) + (x > 57) + 2 * (y > 41)) for x, y in counts]
+    data = training_set(spark, examples)
+    stock = predicted_by_mllib(spark, data, DecisionTreeClassifier(maxDepth=3, maxBins=max_bins))
+    grown = DecisionTree(3, max_bins).fit(data).predict(data.parts)
+    assert_same_rows(grown.select("row_id", "prediction"), stock)
+
+
 def test_a_topic_without_features_gets_its_commonest_label(spark):
     data = training_set(spark, [("filler", 3), ("filler", 1), ("filler", 3)])
     predictions = DecisionTree().fit(data).predict(data.parts)
@@ -58,15 +91,9 @@ def test_predictions_equal_mllib_where_no_gains_tie(spark):
         for _ in range(1 + 3 * x + 7 * y)
     ]
     data = training_set(spark, examples)
-    vectors = [
-        (row.row_id, row.label, Vectors.sparse(row.n_features, row.indices, row.weights))
-        for row in data.vectors.collect()
-    ]
-    rows = spark.createDataFrame(vectors, ["row_id", "label", "features"])
-    stock = DecisionTreeClassifier(maxDepth=2).fit(rows).transform(rows)
+    stock = predicted_by_mllib(spark, data, DecisionTreeClassifier(maxDepth=2))
     grown = DecisionTree(max_depth=2).fit(data).predict(data.parts)
-    columns = ["row_id", "int(prediction)"]
-    assert_same_rows(grown.selectExpr(columns), stock.selectExpr(columns))
+    assert_same_rows(grown.select("row_id", "prediction"), stock)
 
 
 @pytest.mark.parametrize(

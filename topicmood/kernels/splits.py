@@ -1,7 +1,7 @@
 """Choosing the Gini splits of one tree level from its label histogram.
 
-A node is one integer: its tree's fold times `NODES_PER_TREE`, plus its id. The root's id is 1, and
-the children of i are 2i and 2i + 1.
+A node is one integer: its tree's number times `NODES_PER_TREE`, plus its id. The root's id is 1,
+and the children of i are 2i and 2i + 1.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import numpy as np
 
 from topicmood.kernels.arrays import runs
 
-# A feature offers at most this many thresholds, its lowest.
+# Without quantile bins, a feature offers at most this many thresholds, its lowest.
 MAX_THRESHOLDS = 31
 # Gains this close tie, and a split must gain more than this.
 GAIN_TIE = 1e-12
@@ -58,27 +58,49 @@ class Cuts(NamedTuple):
     is_best: np.ndarray
 
 
-def thresholds_of(root: Histogram) -> np.ndarray:
-    """By fold and cell: the threshold above weight 0, and that above the cell's weight, or NaN.
+class Thresholds(NamedTuple):
+    """By tree and cell: its feature's lowest threshold, and the lowest above the cell's weight.
 
-    Thresholds lie midway between neighbouring weights of a feature in a tree's training rows.
+    Infinity stands for none. Trees count from `first_tree`.
     """
-    weight = root.cell_weight[root.cell]
-    n_rows = root.counts.sum(axis=1)
-    node_firsts, node_no = runs(root.node)
-    firsts, run = runs(root.node, root.feature)
-    has_zero = np.add.reduceat(n_rows, firsts)[run] < n_rows[node_firsts][node_no]
-    rank = np.arange(len(run)) - firsts[run] + has_zero
-    is_offered = np.append(run[1:] == run[:-1], False) & (rank < MAX_THRESHOLDS)
 
-    fold = root.node // NODES_PER_TREE
-    table = np.full((2, fold.max() + 1, len(root.cell_feature)), np.nan)
-    table[0, fold, root.cell] = weight[firsts][run] / 2
-    table[1, fold, root.cell] = np.where(is_offered, (weight + np.roll(weight, -1)) / 2, np.nan)
-    return table
+    first_tree: int
+    lowest: np.ndarray
+
 
+def thresholds_of(root: Histogram, max_bins: np.ndarray) -> Thresholds:
+    """Thresholds lie midway between neighbouring weights of a feature in a tree's training rows.
 
-def cuts_of(histogram: Histogram, thresholds: np.ndarray) -> Cuts:
+    Each line comes with the `max_bins` of its tree. Where that is 0, the lowest midpoints are
+    taken. Otherwise all are, if they are fewer than that, or else those nearest to the quantiles.
+    """
+    weight, n_rows = root.cell_weight[root.cell], root.counts.sum(axis=1)
+    node_firsts, node_no = runs(root.node)
+    firsts, run = runs(root.node, root.feature)
+    n_all, line = n_rows[node_firsts][node_no], np.arange(len(run))
+    n_before, ends = np.append(0, np.cumsum(n_rows)), np.append(firsts[1:], len(run))[run]
+
+    # A line's candidate is the midpoint just below its weight, if any row weighs less.
+    n_below = n_all - (n_before[ends] - n_before[:-1])
+    midpoint = (weight + np.where(line == firsts[run], 0, np.roll(weight, 1))) / 2
+    number = line - firsts[run] + (n_below[firsts] > 0)[run]
+    is_taken = np.where(max_bins, number[ends - 1] < max_bins, number <= MAX_THRESHOLDS)
+    thinned = np.flatnonzero((max_bins > 0) & ~is_taken & (number > 0))
+    # The quantiles that are strictly nearer to the rows below a candidate than to the next one's.
+    n_passed = ((2 * n_below + n_rows)[thinned] * max_bins[thinned] - 1) // (2 * n_all[thinned])
+    is_taken[thinned] = _at_quantiles(number[thinned], n_passed)
+    is_taken &= number > 0
+
+    next_taken = np.minimum.accumulate(np.where(is_taken, line, len(run))[::-1])[::-1]
+    found = np.append(next_taken, len(run))[np.stack([firsts[run], line + 1])]
+    tree = root.node // NODES_PER_TREE
+    lowest = np.full((2, tree[-1] - tree[0] + 1, len(root.cell_feature)), np.inf)
+    offered = np.where(found < ends, midpoint.take(found, mode="clip"), np.inf)
+    lowest[:, tree - tree[0], root.cell] = offered
+    return Thresholds(tree[0], lowest)
+
+
+def cuts_of(histogram: Histogram, thresholds: Thresholds) -> Cuts:
     """Every split that the histogram allows, and whether it ties for its node's highest gain."""
     node = histogram.node
     cell = histogram.cell
@@ -95,15 +117,17 @@ def cuts_of(histogram: Histogram, thresholds: np.ndarray) -> Cuts:
     total = right[node_firsts]
     left = total.take(node_no, axis=0) - right
     removed = _purity(left) + _purity(right) - _purity(total)[node_no]
-    # The lowest threshold that makes a cut is the one above the node's next lower weight.
+    # The lowest threshold that makes a cut is the first above the node's next lower weight.
     below = np.where(has_lower, np.roll(cell, 1), cell)
-    threshold = thresholds[has_lower.view(np.int8), node // NODES_PER_TREE, below]
-    gain = np.where(np.isnan(threshold), 0, removed / total.sum(axis=1)[node_no])
+    tree = node // NODES_PER_TREE - thresholds.first_tree
+    threshold = thresholds.lowest[has_lower.view(np.int8), tree, below]
+    is_offered = threshold < histogram.cell_weight[cell]
+    gain = np.where(is_offered, removed / total.sum(axis=1)[node_no], 0)
     highest = np.maximum.reduceat(gain, node_firsts)
     return Cuts(threshold, right, gain, gain >= highest[node_no] - GAIN_TIE)
 
 
-def next_level(histogram: Histogram, thresholds: np.ndarray, max_depth: int) -> Nodes:
+def next_level(histogram: Histogram, thresholds: Thresholds, max_depth: int) -> Nodes:
     """The counted nodes with their splits, and those of their children that are already leaves."""
     cuts = cuts_of(histogram, thresholds)
     node_firsts = np.flatnonzero(histogram.cell == 0)
@@ -131,6 +155,17 @@ def next_level(histogram: Histogram, thresholds: np.ndarray, max_depth: int) ->
     )
 
 
+def _at_quantiles(number: np.ndarray, n_passed: np.ndarray) -> np.ndarray:
+    """Which candidates, numbered from 1 within each feature, are taken.
+
+    One is taken if it has passed more quantiles than were taken before it. So the number of those
+    skipped is the most by which any candidate so far has outrun its quantiles.
+    """
+    restart = np.cumsum(number == 1) * (len(number) + 1)
+    n_skipped = np.maximum.accumulate(np.maximum(number - n_passed, 0) + restart) - restart
+    return n_skipped == np.where(number == 1, 0, np.roll(n_skipped, 1))
+
+
 def _purity(counts: np.ndarray) -> np.ndarray:
     """The number of rows times one minus their Gini impurity."""
     ones = np.ones(counts.shape[1])

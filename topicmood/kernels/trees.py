@@ -1,12 +1,14 @@
 """The per-part steps of growing and using decision trees: counting labels, and routing rows.
 
-All folds' trees of a topic grow together, and the tree of fold 0 holds nothing out. Between tasks,
-histograms travel as *pieces*: one row of arrays per tree and bucket of features.
+A topic has one tree for each fold that is held out and each *member*, which has its own `Recipe`.
+All of them grow together, and those of fold 0 hold nothing out. Between tasks, histograms travel as
+*pieces*: one row of arrays per tree and bucket of features.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -14,42 +16,92 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from topicmood.kernels.arrays import entries, for_group, ranges, runs, to_lists, with_columns
+from topicmood.kernels.draws import feature_subsets, hashed, seed_of, with_replacement
 from topicmood.kernels.splits import (
     NO_FEATURE,
     NODES_PER_TREE,
     Histogram,
     Nodes,
+    Thresholds,
     cuts_of,
     next_level,
     thresholds_of,
 )
-from topicmood.kernels.terms import FeatureSets, vectorize
+from topicmood.kernels.terms import FeatureSets, vectors_by_set
 
 # A weight this far above a threshold still goes left.
 THRESHOLD_SLACK = 1e-9
 FEATURE_BUCKETS = 8
 
+_PART = ("part_fold", "part")
+
+
+class Recipe(NamedTuple):
+    """How one tree gets its thresholds, its training rows, and the features of each node."""
+
+    max_bins: int | None = None
+    bootstrap: bool = False
+    samples_features: bool = False
+
 
 class Settings(NamedTuple):
-    """`key` names the columns of a group, which has one tree for each held-out fold in `folds`."""
+    """`key` names the columns of a group. A tree's number is fold * members + member."""
 
     key: Sequence[str]
     folds: Sequence[int]
     n_labels: int
     max_depth: int
+    recipes: Sequence[Recipe] = (Recipe(),)
+    seed: int = 0
+
+    @property
+    def trees(self) -> np.ndarray:
+        members = np.arange(len(self.recipes))
+        return np.add.outer(np.multiply(self.folds, len(members)), members).ravel()
+
+    def thresholds(self, root: Histogram) -> Thresholds:
+        max_bins = np.array([recipe.max_bins or 0 for recipe in self.recipes])
+        return thresholds_of(root, max_bins[self._members(root.node)])
+
+    def considered(self, group: pa.Table, nodes: np.ndarray) -> np.ndarray | None:
+        """By node and feature, whether a split may use it, and last a true for `NO_FEATURE`.
+
+        None if all nodes consider all features.
+        """
+        samples = np.array([r.samples_features for r in self.recipes])[self._members(nodes)]
+        if not samples.any():
+            return None
+        n_features = group["n_features"][0].as_py()
+        seeds = hashed(seed_of(group, self.key, self.seed), nodes[samples])
+        considered = np.ones((len(nodes), n_features + 1), bool)
+        considered[samples, :-1] = feature_subsets(seeds, n_features)
+        return considered
+
+    def considered_lines(self, group: pa.Table, histogram: Histogram) -> Histogram:
+        firsts, slot = runs(histogram.node)
+        considered = self.considered(group, histogram.node[firsts])
+        if considered is None:
+            return histogram
+        return histogram.lines(considered[slot, histogram.feature])
+
+    def _members(self, nodes: np.ndarray) -> np.ndarray:
+        return nodes // NODES_PER_TREE % len(self.recipes)
 
 
 def grow(vectors: pa.Table, settings: Settings) -> pa.Table:
     """All nodes of a topic that is small enough to be in one part."""
-    rows = _Rows(vectors, settings.n_labels)
+    rows = _Rows(vectors, settings)
     levels = []
-    for walk in rows.walks(settings.folds):
-        thresholds = None
-        while len(walk.node):
-            histogram = rows.histogram(walk)
-            thresholds = thresholds_of(histogram) if thresholds is None else thresholds
+    for walk in rows.walks(settings.trees, n_draws={}):
+        root = rows.histogram(walk)
+        thresholds = settings.thresholds(root)
+        histogram = settings.considered_lines(vectors, root)
+        while True:
             levels.append(next_level(histogram, thresholds, settings.max_depth))
             walk = rows.descend(walk, levels[-1])
+            if not len(walk.node):
+                break
+            histogram = rows.histogram(walk)
     return _node_table(vectors, settings, Nodes(*map(np.concatenate, zip(*levels))))
 
 
@@ -59,28 +111,47 @@ def cross_validate(
     """Vectorise a topic that is in one part, grow its trees, and route each row through its own."""
     if not len(documents):
         return None
-    vectors = vectorize(documents, vocabulary, sets)
-    by_set = (vectors.slice(at * len(documents), len(documents)) for at in range(len(sets)))
+    by_set = vectors_by_set(documents, vocabulary, sets)
     return pa.concat_tables(route(v, grow(v, settings), True, settings.max_depth) for v in by_set)
 
 
-def count_labels(vectors: pa.Table, grown: pa.Table, settings: Settings) -> pa.Table | None:
-    """One part's pieces for the children that the nodes `grown` so far leave open."""
+def share_draws(sizes: pa.Table, settings: Settings) -> pa.Table:
+    """From the `count` of each part that trains one `fold`, its `n_draws` for each member.
+
+    Drawing N of N rows is the same as dealing N draws to the parts, and drawing within each.
+    """
+    sizes = sizes.sort_by([(name, "ascending") for name in _PART])
+    n_rows = sizes["count"].to_numpy()
+    chance = np.random.default_rng(seed_of(sizes, [*settings.key, "fold"], settings.seed))
+    n_draws = chance.multinomial(n_rows.sum(), n_rows / n_rows.sum(), len(settings.recipes))
+    return with_columns(sizes, n_draws=to_lists(n_draws.T))
+
+
+def count_labels(vectors: pa.Table, known: pa.Table, settings: Settings) -> pa.Table | None:
+    """One part's pieces for the children that the nodes grown so far leave open.
+
+    `known` has those nodes, and the part's rows of `share_draws` if any tree draws its rows.
+    """
     if not len(vectors):
         return None
-    rows = _Rows(vectors, settings.n_labels)
-    nodes = _read_nodes(grown)
-    pieces = []
-    for fold in settings.folds:
-        for walk in rows.walks([fold], nodes):
+    rows, n_members = _Rows(vectors, settings), len(settings.recipes)
+    is_node = pc.field("node_id").is_valid()
+    nodes = _read_nodes(known.filter(is_node), n_members)
+    n_draws = {
+        share["fold"] * n_members + member: count
+        for share in known.filter(~is_node).to_pylist()
+        for member, count in enumerate(share["n_draws"])
+    }
+    key, pieces = [*settings.key, "n_features", *_PART], []
+    for tree in settings.trees:
+        for walk in rows.walks(np.array([tree]), n_draws, nodes):
             histogram = rows.histogram(walk)
             is_total = histogram.cell == 0
             bucket_of = histogram.feature % FEATURE_BUCKETS
             for bucket in range(FEATURE_BUCKETS):
                 piece = _pack(histogram.lines(is_total | (bucket_of == bucket)))
-                key = [*settings.key, "part_fold", "part"]
-                pieces.append(for_group(vectors, key, fold=[fold], bucket=[bucket], **piece))
-    return pa.concat_tables(pieces) if pieces else None
+                pieces.append(for_group(vectors, key, tree=[tree], bucket=[bucket], **piece))
+    return pa.concat_tables(pieces).combine_chunks() if pieces else None
 
 
 def add_pieces(pieces: pa.Table, key: Sequence[str]) -> pa.Table:
@@ -94,41 +165,54 @@ def shortlist(pieces: pa.Table, settings: Settings, at_root: bool) -> pa.Table |
     root, level = _root_and_level(histogram, at_root)
     if not len(level.node):
         return None
-    cuts = cuts_of(level, thresholds_of(root))
+    level = settings.considered_lines(pieces, level) if at_root else level
+    cuts = cuts_of(level, settings.thresholds(root))
     kept = np.isin(histogram.feature, level.feature[cuts.is_best & (cuts.gain > 0)])
     # Every bucket has the nodes' totals, and only one may pass them on.
     kept[histogram.cell == 0] = pieces["bucket"][0].as_py() == 0
-    return for_group(pieces, [*settings.key, "fold", "bucket"], **_pack(histogram.lines(kept)))
+    key = [*settings.key, "n_features", "tree", "bucket"]
+    return for_group(pieces, key, **_pack(histogram.lines(kept)))
 
 
 def choose_splits(shortlists: pa.Table, settings: Settings, at_root: bool) -> pa.Table:
     """The next level of one tree."""
     root, level = _root_and_level(_unpack(shortlists), at_root)
-    nodes = next_level(level, thresholds_of(root), settings.max_depth)
+    nodes = next_level(level, settings.thresholds(root), settings.max_depth)
     return _node_table(shortlists, settings, nodes)
 
 
 def route(vectors: pa.Table, trees: pa.Table, by_fold: bool, max_depth: int) -> pa.Table | None:
-    """Each row's leaf in its fold's tree, and the predictions of the nodes on the way there."""
+    """What each of its fold's trees predicts for each row, and the commonest of those labels.
+
+    The leaf, and the predictions of the nodes on the way there, are those of the first member.
+    """
     if not len(vectors):
         return None
     if not len(trees):
-        unknown = pa.nulls(len(vectors))
-        return with_columns(vectors, node_id=unknown, prediction=unknown, path_predictions=unknown)
-    nodes = _read_nodes(trees.sort_by([("fold", "ascending"), ("node_id", "ascending")]))
+        names = ("node_id", "prediction", "path_predictions", "member_predictions")
+        return with_columns(vectors, **dict.fromkeys(names, pa.nulls(len(vectors))))
+    n_members = pc.max(trees["member"]).as_py() + 1
+    order = [(name, "ascending") for name in ("fold", "member", "node_id")]
+    nodes = _read_nodes(trees.sort_by(order), n_members)
     weights = _Weights(*entries(vectors))
     rows = np.arange(len(vectors))
     fold = vectors["fold"].to_numpy().astype(np.int64) if by_fold else np.zeros_like(rows)
 
-    path = [np.searchsorted(nodes.node, fold * NODES_PER_TREE + 1)]
+    tree = fold * n_members + np.arange(n_members)[:, None]
+    at = np.searchsorted(nodes.node, tree * NODES_PER_TREE + 1)
+    path = [at[0]]
     for _ in range(max_depth):
-        below = np.searchsorted(nodes.node, weights.child(rows, nodes, path[-1]))
-        path.append(np.where(nodes.feature[path[-1]] == NO_FEATURE, path[-1], below))
+        below = np.searchsorted(nodes.node, weights.child(rows, nodes, at))
+        at = np.where(nodes.feature[at] == NO_FEATURE, at, below)
+        path.append(at[0])
+    ballots = nodes.prediction[at]
+    votes = [(ballots == label).sum(axis=0) for label in range(ballots.max() + 1)]
     return with_columns(
         vectors,
-        node_id=nodes.node[path[-1]] % NODES_PER_TREE,
-        prediction=nodes.prediction[path[-1]],
+        node_id=nodes.node[at[0]] % NODES_PER_TREE,
+        prediction=np.argmax(votes, axis=0),
         path_predictions=to_lists(nodes.prediction[np.stack(path, axis=1)]),
+        member_predictions=to_lists(ballots.T),
     )
 
 
@@ -149,7 +233,7 @@ class _Weights:
 
 
 class _Walk(NamedTuple):
-    """The open node that each row is at, in each of the trees that train on it."""
+    """The open node that each row is at, once for every time that a tree trains on it."""
 
     row: np.ndarray
     node: np.ndarray
@@ -161,7 +245,8 @@ class _Rows:
     # Trees share array operations until those have about this many elements and outgrow the cache.
     _BATCH_ENTRIES = 2**17
 
-    def __init__(self, vectors: pa.Table, n_labels: int) -> None:
+    def __init__(self, vectors: pa.Table, settings: Settings) -> None:
+        self._vectors, self._settings = vectors, settings
         row, feature, weight = entries(vectors)
         row, feature, weight = (column[weight > 0] for column in (row, feature, weight))
         self._weights = _Weights(row, feature, weight)
@@ -172,22 +257,27 @@ class _Rows:
         weight = np.insert(weight, firsts, 0)
 
         cell, *self._cells = _number_cells(feature, weight)
-        self._code = cell * n_labels + vectors["label"].to_numpy()[row]
+        self._code = cell * settings.n_labels + vectors["label"].to_numpy()[row]
         self._first = firsts + every_row
         self._length = np.bincount(row)
         self._fold = vectors["fold"].to_numpy()
-        self._n_labels = n_labels
+        self._feature = feature
+
+    def walks(
+        self, trees: np.ndarray, n_draws: Mapping[int, int], grown: Nodes | None = None
+    ) -> Iterator[_Walk]:
+        """The training rows of some trees, in batches, led past the nodes already `grown`.
 
-    def walks(self, folds: Sequence[int], grown: Nodes | None = None) -> list[_Walk]:
-        """The training rows of the folds' trees, in batches, led past the nodes already `grown`."""
+        A tree that draws its rows takes its `n_draws`, or else as many as it has to draw from.
+        """
         step = max(1, self._BATCH_ENTRIES // len(self._code))
-        walks = []
-        for first in range(0, len(folds), step):
-            batch = np.array(folds[first : first + step])
-            tree, row = np.nonzero(self._fold != batch[:, None])
-            walk = _Walk(row, batch[tree] * NODES_PER_TREE + 1)
-            walks.append(self.descend(walk, grown) if grown and len(grown.node) else walk)
-        return [walk for walk in walks if len(walk.row)]
+        for batch in np.split(trees, range(step, len(trees), step)):
+            rows = [self._training_rows(tree, n_draws) for tree in batch]
+            roots = np.repeat(batch * NODES_PER_TREE + 1, [len(own) for own in rows])
+            walk = _Walk(np.concatenate(rows), roots)
+            walk = self.descend(walk, grown) if grown and len(grown.node) else walk
+            if len(walk.row):
+                yield walk
 
     def descend(self, walk: _Walk, nodes: Nodes) -> _Walk:
         """Follow the splits of `nodes` as far as they lead, and drop the rows that reach a leaf."""
@@ -202,22 +292,48 @@ class _Rows:
             node = np.where(moves, self._weights.child(row, nodes, at), node)
 
     def histogram(self, walk: _Walk) -> Histogram:
-        """Count the entries of the walking rows by node, cell and label, in one sort."""
+        """Count the entries of the walking rows by node, cell and label, in one sort.
+
+        Roots count all features, for their thresholds. Other nodes count those that they consider.
+        """
         nodes = np.unique(walk.node)
         lengths = self._length[walk.row]
-        n_cells = len(self._cells[0])
-        code = self._code.take(ranges(self._first[walk.row], lengths))
-        code += np.repeat(np.searchsorted(nodes, walk.node) * (n_cells * self._n_labels), lengths)
+        n_cells, n_labels = len(self._cells[0]), self._settings.n_labels
+        entry = ranges(self._first[walk.row], lengths)
+        slot = np.repeat(np.searchsorted(nodes, walk.node), lengths)
+        is_below_root = nodes[0] % NODES_PER_TREE > 1
+        considered = self._settings.considered(self._vectors, nodes) if is_below_root else None
+        if considered is not None:
+            kept = np.flatnonzero(considered[slot, self._feature.take(entry)])
+            entry, slot = entry[kept], slot[kept]
+        code = self._code.take(entry) + slot * (n_cells * n_labels)
         narrow = np.promote_types(np.min_scalar_type(code.max()), np.uint32)
         code, n_rows = np.unique(code.astype(narrow), return_counts=True)
 
-        line = code.astype(np.int64) // self._n_labels
+        line = code.astype(np.int64) // n_labels
         firsts, line_no = runs(line)
-        counts = np.zeros((len(firsts), self._n_labels), np.int64)
-        counts[line_no, code % self._n_labels] = n_rows
+        counts = np.zeros((len(firsts), n_labels), np.int64)
+        counts[line_no, code % n_labels] = n_rows
         slot = line[firsts] // n_cells
         return Histogram(nodes[slot], line[firsts] - slot * n_cells, counts, *self._cells)
 
+    def _training_rows(self, tree: int, n_draws: Mapping[int, int]) -> np.ndarray:
+        fold, member = divmod(tree, len(self._settings.recipes))
+        if not self._settings.recipes[member].bootstrap:
+            return np.flatnonzero(self._fold != fold)
+        rows = self._by_content[self._fold[self._by_content] != fold]
+        (seed,) = hashed(self._part_seed, np.array([tree]))
+        return np.sort(rows[with_replacement(seed, len(rows), n_draws.get(tree, len(rows)))])
+
+    @cached_property
+    def _by_content(self) -> np.ndarray:
+        """An order in which only rows that no tree can tell apart may change places."""
+        return np.lexsort([np.add.reduceat(hashed(1, self._code), self._first), self._fold])
+
+    @cached_property
+    def _part_seed(self) -> int:
+        return seed_of(self._vectors, [*self._settings.key, *_PART], self._settings.seed)
+
 
 def _number_cells(feature: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, ...]:
     """Number the distinct pairs in sorted order: each entry's number, and each number's pair."""
@@ -253,11 +369,14 @@ def _root_and_level(histogram: Histogram, at_root: bool) -> tuple[Histogram, His
     return histogram.lines(in_root), histogram.lines(in_root == at_root)
 
 
-def _read_nodes(table: pa.Table) -> Nodes:
-    node = table["fold"].to_numpy().astype(np.int64) * NODES_PER_TREE + table["node_id"].to_numpy()
+def _read_nodes(table: pa.Table, n_members: int) -> Nodes:
+    tree = table["fold"].to_numpy().astype(np.int64) * n_members + table["member"].to_numpy()
+    node = tree * NODES_PER_TREE + table["node_id"].to_numpy()
     return Nodes(node, *(table[name].to_numpy() for name in Nodes._fields[1:]))
 
 
 def _node_table(group: pa.Table, settings: Settings, nodes: Nodes) -> pa.Table:
-    fold, node_id = np.divmod(nodes.node, NODES_PER_TREE)
-    return for_group(group, settings.key, fold=fold, node_id=node_id, **nodes._asdict())
+    tree, node_id = np.divmod(nodes.node, NODES_PER_TREE)
+    fold, member = np.divmod(tree, len(settings.recipes))
+    place = {"fold": fold, "member": member, "node_id": node_id}
+    return for_group(group, settings.key, **place, **nodes._asdict())

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicmood.operators.features import Features, row_columns
+from topicmood.operators.forests import RandomForest
 from topicmood.operators.logistic import LogisticRegression
 from topicmood.operators.naive_bayes import NaiveBayes
 from topicmood.operators.training import Classifier
@@ -25,6 +26,7 @@ from topicmood.operators.trees import DecisionTree
 Stages = Pipeline | Sequence[Estimator | Transformer]
 
 _MAPPED = (CountVectorizer, IDF, VectorAssembler)
+_TREE_SETTINGS = ("maxDepth", "maxBins", "seed")
 
 
 @dataclass(frozen=True)
@@ -74,16 +76,31 @@ def grouped_classifier(estimator: Estimator | Classifier) -> Classifier:
             _allow_only(estimator, "smoothing")
             return NaiveBayes(estimator.getSmoothing())
         case classification.DecisionTreeClassifier():
-            _allow_only(estimator, "maxDepth", "seed")
-            return DecisionTree(estimator.getMaxDepth())
+            _allow_only(estimator, *_TREE_SETTINGS)
+            return DecisionTree(estimator.getMaxDepth(), estimator.getMaxBins())
+        case classification.RandomForestClassifier():
+            return _forest(estimator)
         case classification.LogisticRegression():
-            _allow_only(estimator, "maxIter")
-            return LogisticRegression(estimator.getMaxIter())
+            _allow_only(estimator, "maxIter", "regParam", "elasticNetParam")
+            penalty = estimator.getRegParam(), estimator.getElasticNetParam()
+            return LogisticRegression(estimator.getMaxIter(), *penalty)
         case Estimator():
             raise ValueError(f"{_name(estimator)} can't be fitted per topic")
     return estimator
 
 
+def _forest(stock: classification.RandomForestClassifier) -> RandomForest:
+    """The draws differ from MLlib's, and trees vote for one label, not by their leaves' shares."""
+    samples = {"auto": stock.getNumTrees() > 1, "sqrt": True, "all": False}
+    strategy = stock.getFeatureSubsetStrategy().lower()
+    known = ["featureSubsetStrategy"] if strategy in samples else []
+    _allow_only(stock, *_TREE_SETTINGS, "numTrees", "bootstrap", *known)
+    shape = stock.getNumTrees(), stock.getMaxDepth(), stock.getMaxBins()
+    # MLlib's default seed is a string's hash, which differs from one Python process to the next.
+    seed = stock.getSeed() if stock.isSet("seed") else 0
+    return RandomForest(*shape, stock.getBootstrap(), samples[strategy], seed)
+
+
 def _trace(stage: Params | None, makers: dict[str, Params]) -> tuple[str, Features]:
     """The token column behind a vector, and how the vector is made from it."""
     use_idf = isinstance(stage, IDF)

@@ -2,12 +2,13 @@
 
 A topic that fits one part is grown where it lies. Larger topics grow a level per pass: each part
 counts labels by node, feature and weight, the counts are shuffled and added up by tree and bucket
-of features, and the best splits go back to the parts. Both ways give the same trees.
+of features, and the best splits go back to the parts. Both ways give the same trees, except that
+trees which draw their rows make other draws.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from topicmood.kernels import trees as kernels
 from topicmood.kernels.splits import NO_FEATURE
-from topicmood.kernels.trees import Settings
+from topicmood.kernels.trees import Recipe, Settings
 from topicmood.operators.features import Features, feature_names, row_columns, terms_for, vectorize
 from topicmood.operators.grouped import apply_cogrouped, apply_grouped, extended
 from topicmood.operators.parts import PART_COLUMNS, Parts, held_in_place
@@ -26,56 +27,91 @@ from topicmood.runtime import checkpoint, concurrently, stash, union_all
 MAX_DEPTH = 30
 
 _NODE = (
-    "fold int, node_id int, n_rows bigint, prediction int, "
+    "fold int, member int, node_id int, n_rows bigint, prediction int, "
     "feature int, threshold double, gain double"
 )
-_ROUTED = "feature_set string, node_id int, prediction int, path_predictions array<int>"
+_ROUTED = (
+    "feature_set string, node_id int, prediction int, "
+    "path_predictions array<int>, member_predictions array<int>"
+)
 _PIECE = (
-    "fold int, bucket int, "
+    "n_features int, tree int, bucket int, "
     "nodes array<bigint>, features array<int>, weights array<double>, counts array<bigint>"
 )
 
 
 @dataclass(frozen=True)
 class DecisionTree:
-    """The estimator. Ties go to the lowest feature index, threshold and label."""
+    """The estimator. Ties go to the lowest feature index, threshold and label.
+
+    Thresholds lie midway between a feature's neighbouring training weights. By default they are the
+    lowest 31, as counts of words are mostly small. With `max_bins` they cut the training rows into
+    that many bins of nearly equal size, as in MLlib, but from exact counts and not from a sample.
+    """
 
     max_depth: int = 5
+    max_bins: int | None = None
     name = "tree"
 
+    def __post_init__(self) -> None:
+        self._grove()
+
+    def fit(self, data: TrainingSet) -> TreeModel:
+        """One tree per group, feature set and fold. Without folds, `fold` is 0."""
+        return self._grove().fit(data)
+
+    def held_out(self, data: TrainingSet) -> DataFrame:
+        return self._grove().held_out(data)
+
+    def _grove(self) -> Grove:
+        return Grove((Recipe(self.max_bins),), self.max_depth)
+
+
+@dataclass(frozen=True)
+class Grove:
+    """Trees that grow in the same passes. A tree's `member` is the place of its recipe, from 0."""
+
+    recipes: tuple[Recipe, ...]
+    max_depth: int = 5
+    seed: int = 0
+
     def __post_init__(self) -> None:
         if not 0 <= self.max_depth <= MAX_DEPTH:
             raise ValueError(f"max_depth must be from 0 to {MAX_DEPTH}, not {self.max_depth}")
+        if not self.recipes:
+            raise ValueError("there must be at least one tree")
+        if any(recipe.max_bins is not None and recipe.max_bins < 2 for recipe in self.recipes):
+            raise ValueError("max_bins must be at least 2")
 
     def fit(self, data: TrainingSet) -> TreeModel:
-        """One tree per group, feature set and fold. Without folds, `fold` is 0."""
-        key = [*data.by, "feature_set"]
-        settings = Settings(key, data.model_folds, data.scale.size, self.max_depth)
-        vectors = data.labelled_vectors()
+        settings, vectors = self._settings(data), data.labelled_vectors()
         grow = partial(kernels.grow, settings=settings)
-        schema = extended(vectors, key, _NODE)
-        whole = apply_grouped(vectors.where("part = 0"), key, grow, schema, data.parts.tasks)
-        steps = [partial(checkpoint, whole)]
+        schema = extended(vectors, settings.key, _NODE)
+        whole = vectors.where("part = 0")
+        nodes = apply_grouped(whole, settings.key, grow, schema, data.parts.tasks)
+        steps = [partial(checkpoint, nodes)]
         if data.parts.split_groups:
             steps.append(partial(_grow_by_level, vectors.where("part > 0"), data.parts, settings))
         return self._model(union_all(concurrently(vectors.sparkSession, *steps)), data)
 
     def held_out(self, data: TrainingSet) -> DataFrame:
         """A topic that fits one part is vectorised, grown and routed in a single step."""
-        parts, key = data.parts, [*data.by, "feature_set"]
-        settings = Settings(key, data.model_folds, data.scale.size, self.max_depth)
+        settings, whole = self._settings(data), data.parts.whole()
         kernel = partial(kernels.cross_validate, sets=data.features.set_blocks, settings=settings)
-        schema = extended(parts.rows, row_columns(parts.rows), _ROUTED)
-        whole = replace(parts, rows=parts.rows.where("part = 0"), split_groups=None)
+        schema = extended(whole.rows, row_columns(whole.rows), _ROUTED)
         routed = whole.apply(terms_for(whole, data.vocabulary), kernel, schema)
-        if not parts.split_groups:
+        if not data.parts.split_groups:
             return routed
 
-        split = replace(parts, rows=parts.rows.where("part > 0"))
+        split = data.parts.split()
         vectors = checkpoint(vectorize(split, data.vocabulary, data.features))
-        nodes = _grow_by_level(data.labelled_vectors(vectors), parts, settings)
+        nodes = _grow_by_level(data.labelled_vectors(vectors), split, settings)
         return union_all([routed, self._model(nodes, data).predict(split, vectors)])
 
+    def _settings(self, data: TrainingSet) -> Settings:
+        key, folds = [*data.by, "feature_set"], data.model_folds
+        return Settings(key, folds, data.scale.size, self.max_depth, self.recipes, self.seed)
+
     def _model(self, nodes: DataFrame, data: TrainingSet) -> TreeModel:
         return TreeModel(nodes, data.vocabulary, data.features, self.max_depth, data.by, data.folds)
 
@@ -92,16 +128,18 @@ class TreeModel:
     folds: int | None = None
 
     def predict(self, documents: Parts, vectors: DataFrame | None = None) -> DataFrame:
-        """Send each document down its tree; for a group without a tree the results are null.
+        """Send each document down its trees; for a group without any the results are null.
 
-        Adds the leaf's `node_id` and `prediction`, and `path_predictions`: what the tree would
-        predict if it were cut off at depth 0, 1 and so on. Pass `vectors` if they are at hand.
+        Adds the trees' `member_predictions`, and the commonest and then lowest as `prediction`. The
+        first tree also gives its leaf's `node_id`, and `path_predictions`: what it would predict if
+        it were cut off at depth 0, 1 and so on. Pass `vectors` if they are at hand.
         """
         if vectors is None:
             vectors = vectorize(documents, self.vocabulary, self.features)
+        nodes = self.nodes.select(extended(self.nodes, [*self.by, "feature_set"], _NODE).names)
         return apply_cogrouped(
             vectors,
-            documents.copy_to_parts(self.nodes),
+            documents.copy_to_parts(nodes),
             [*documents.key, "feature_set"],
             partial(kernels.route, by_fold=bool(self.folds), max_depth=self.max_depth),
             extended(documents.rows, row_columns(documents.rows), _ROUTED),
@@ -120,8 +158,8 @@ class TreeModel:
 def _grow_by_level(vectors: DataFrame, parts: Parts, settings: Settings) -> DataFrame:
     key = list(settings.key)
     part = [*key, *PART_COLUMNS]
-    tree = [*key, "fold"]
-    bucket = [*key, "fold", "bucket"]
+    tree = [*key, "n_features", "tree"]
+    bucket = [*tree, "bucket"]
     node_schema = extended(vectors, key, _NODE)
     piece_schema = extended(vectors, key, _PIECE)
     count = partial(kernels.count_labels, settings=settings)
@@ -129,9 +167,10 @@ def _grow_by_level(vectors: DataFrame, parts: Parts, settings: Settings) -> Data
     levels = [vectors.sparkSession.createDataFrame([], node_schema).limit(0)]
     root = None
     with held_in_place(vectors, part, parts.tasks) as held:
+        draws = [_share_draws(held, settings)] if any(r.bootstrap for r in settings.recipes) else []
         for depth in range(max(settings.max_depth, 1)):
-            grown = parts.copy_to_split_parts(union_all(levels))
-            pieces = apply_cogrouped(held, grown, part, count, extended(vectors, part, _PIECE))
+            known = union_all([parts.copy_to_split_parts(union_all(levels)), *draws])
+            pieces = apply_cogrouped(held, known, part, count, extended(vectors, part, _PIECE))
             pieces = parts.merge(pieces, bucket, kernels.add_pieces)
             if depth == 0:
                 add = partial(kernels.add_pieces, key=bucket)
@@ -146,3 +185,13 @@ def _grow_by_level(vectors: DataFrame, parts: Parts, settings: Settings) -> Data
             if levels[-1].where(F.col("feature") != NO_FEATURE).isEmpty():
                 break
     return union_all(levels)
+
+
+def _share_draws(vectors: DataFrame, settings: Settings) -> DataFrame:
+    """Per part and `fold` that it trains, how many rows each member draws from it."""
+    part = [*settings.key, *PART_COLUMNS]
+    sizes = vectors.groupBy(part).count().withColumn("fold", F.explode(F.lit([*settings.folds])))
+    sizes = sizes.where("fold = 0 OR fold != part_fold")
+    share = partial(kernels.share_draws, settings=settings)
+    schema = extended(vectors, part, "fold int, n_draws array<int>")
+    return stash(apply_grouped(sizes, [*settings.key, "fold"], share, schema))

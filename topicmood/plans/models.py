@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from topicmood.operators.logistic import LogisticRegression
+from topicmood.kernels.trees import Recipe
+from topicmood.operators.logistic import LogisticRegression, with_coefficients
 from topicmood.operators.naive_bayes import NaiveBayes, class_index, term_parameters
-from topicmood.operators.trees import DecisionTree
+from topicmood.operators.trees import DecisionTree, Grove
 from topicmood.plans.inputs import read_training_set
 from topicmood.scales import BINARY, ORDINAL
 
 _CORPUS_ROW = ("topic", "origin", "row_id", "fold", "label")
+_NODE = ("topic", "fold", "node_id", "n_rows", "prediction", "block", "term", "threshold", "gain")
 
 
 def nb_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,9 +45,16 @@ def nb_predict_ordinal(spark: SparkSession, data_dir: str) -> DataFrame:
 def tree_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nodes of the five-point decision tree, on both annotations, of every topic and fold."""
     nodes = DecisionTree().fit(read_training_set(spark, data_dir, ORDINAL, "both")).describe()
-    return nodes.select(
-        "topic", "fold", "node_id", "n_rows", "prediction", "block", "term", "threshold", "gain"
-    )
+    return nodes.select(*_NODE)
+
+
+def tree_quantile_fit(
+    spark: SparkSession, data_dir: str, bin_counts: Sequence[int] = (2, 4, 32)
+) -> DataFrame:
+    """`tree_fit` with thresholds at quantiles of each feature's weights, for each `max_bins`."""
+    grove = Grove(tuple(map(Recipe, bin_counts)))
+    nodes = grove.fit(read_training_set(spark, data_dir, ORDINAL, "both")).describe()
+    return nodes.select(F.lit([*bin_counts])[F.col("member")].alias("max_bins"), *_NODE)
 
 
 def tree_predict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,19 +79,14 @@ def logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """An unregularised logistic regression on the text of each topic's whole two-point corpus."""
     data = read_training_set(spark, data_dir, BINARY, "text", folds=None)
     sizes = data.documents.groupBy("topic").agg(F.count("*").alias("n_rows"))
-    fits = LogisticRegression().fit(data).join(sizes, "topic")
-    return fits.selectExpr(
-        "topic",
-        "n_rows",
-        "size(parameters) - 1 AS n_features",
-        "element_at(parameters, -1) AS intercept",
-        "slice(parameters, 1, size(parameters) - 1) AS coefficients",
-        "log_loss",
-        "iterations",
+    fits = with_coefficients(LogisticRegression().fit(data)).join(sizes, "topic")
+    return fits.select(
+        "topic", "n_rows", "n_features", "intercept", "coefficients", "log_loss", "iterations"
     )
 
 
 def logistic_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic regression's held-out probability and prediction for each two-point row."""
     predictions = LogisticRegression().held_out(read_training_set(spark, data_dir, BINARY, "text"))
-    return predictions.select(*_CORPUS_ROW, "probability", "prediction", "train_log_loss")
+    probability = F.col("probabilities")[1].alias("probability")
+    return predictions.select(*_CORPUS_ROW, probability, "prediction", "train_log_loss")

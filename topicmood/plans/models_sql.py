@@ -26,11 +26,20 @@ ORDINAL_BAYES_PREDICTIONS = steps.query(
     f"SELECT feature_set, {_ROW}, prediction, class_index FROM bayes_predictions",
 )
 
-TREE_NODES = steps.query(
-    _TREES,
-    """
+_NAMED_NODES = """
 SELECT topic, fold, node_id, n_rows, prediction, block, term, threshold, gain
-FROM nodes LEFT JOIN features USING (feature_set, topic, feature)""",
+FROM nodes LEFT JOIN features USING (feature_set, topic, feature)"""
+
+TREE_NODES = steps.query(_TREES, _NAMED_NODES)
+
+QUANTILE_TREE_NODES = steps.query(
+    steps.ORDINAL_CORPUS,
+    steps.features("both"),
+    steps.EACH_FOLD_HELD_OUT,
+    " UNION ALL ".join(
+        f"SELECT {n} AS max_bins, * FROM ({steps.query(steps.trees(max_bins=n), _NAMED_NODES)})"
+        for n in (2, 4, 32)
+    ),
 )
 
 TREE_PREDICTIONS = steps.query(_TREES, f"SELECT {_ROW}, node_id, prediction FROM tree_predictions")

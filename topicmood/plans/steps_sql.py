@@ -222,7 +222,37 @@ bayes_predictions AS (
         FROM label_scores AS s GROUP BY feature_set, topic, position) USING (topic, position))"""
 
 
-def trees(max_depth: int = 5) -> str:
+def _thresholds(max_bins: int | None) -> str:
+    """Defines `thresholds`: each feature's lowest midpoints, or those at its quantiles."""
+    feature = "feature_set, topic, fold, feature"
+    taken = "[cut[1] FOR cut IN cuts[:31]]"
+    if max_bins:
+        # A cut is a midpoint, the rows below it and below the next, and all rows.
+        target = "(len(so_far) + 1) * cut[4]"
+        is_nearer = f"abs(cut[2] * {max_bins} - {target}) < abs(cut[3] * {max_bins} - {target})"
+        step = f"lambda so_far, cut: if({is_nearer}, list_append(so_far, cut[1]), so_far)"
+        thinned = f"list_reduce(list_prepend([]::DOUBLE[], cuts), {step})"
+        taken = f"if(len(cuts) < {max_bins}, [cut[1] FOR cut IN cuts], {thinned})"
+    return f"""
+seen AS (
+    SELECT {feature}, weight, count(*) AS n
+    FROM training JOIN training_weights USING (topic, position) WHERE weight > 0 GROUP BY ALL),
+midpoints AS (
+    SELECT {feature}, [(weight + lead(weight) OVER ascending) / 2, sum(n) OVER ascending,
+                       sum(n) OVER ascending + lead(n) OVER ascending,
+                       sum(n) OVER (PARTITION BY {feature})]::DOUBLE[] AS cut
+    FROM (FROM seen UNION ALL
+          SELECT {feature}, 0, size - sum(n) FROM seen
+          JOIN (SELECT topic, fold, count(*) AS size FROM training GROUP BY ALL) USING (topic, fold)
+          GROUP BY {feature}, size HAVING sum(n) < size)
+    WINDOW ascending AS (PARTITION BY {feature} ORDER BY weight)),
+thresholds AS (
+    SELECT {feature}, unnest({taken}) AS threshold
+    FROM (SELECT {feature}, list_sort(list(cut)) AS cuts
+          FROM midpoints WHERE cut[1] IS NOT NULL GROUP BY ALL))"""
+
+
+def trees(max_depth: int = 5, max_bins: int | None = None) -> str:
     """Defines `nodes`, by unrolling the levels."""
     tree = "feature_set, topic, fold"
     node = "feature_set, topic, fold, node_id"
@@ -232,18 +262,7 @@ def trees(max_depth: int = 5) -> str:
 
     by_label = "[" + ", ".join(f"count(*) FILTER (label = {c})" for c in range(5)) + "]"
     steps = [
-        f"""
-seen AS (
-    SELECT {tree}, feature, weight, count(*) AS n
-    FROM training JOIN training_weights USING (topic, position) GROUP BY ALL),
-thresholds AS (
-    SELECT {tree}, feature, (weight + lead(weight) OVER ascending) / 2 AS threshold
-    FROM (SELECT {tree}, feature, weight FROM seen UNION
-          SELECT {tree}, feature, 0 FROM seen
-          JOIN (SELECT topic, fold, count(*) AS size FROM training GROUP BY ALL) USING (topic, fold)
-          GROUP BY {tree}, feature, size HAVING sum(n) < size)
-    WINDOW ascending AS (PARTITION BY {tree}, feature ORDER BY weight)
-    QUALIFY threshold IS NOT NULL AND row_number() OVER ascending <= 31),
+        f"""{_thresholds(max_bins)},
 rows_0 AS (SELECT *, 1 AS node_id FROM training, sets)"""
     ]
     for depth in range(max_depth + 1):
