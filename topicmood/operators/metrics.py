@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicmood.operators.ordering import running_sums
@@ -95,6 +95,15 @@ def overall_scores(per_topic: DataFrame, by: Sequence[str], scale: Scale) -> Dat
     return mean_scores(per_topic, by, scale, "n_topics")
 
 
+def mark_most_accurate(overall: DataFrame, setting: Sequence[str]) -> DataFrame:
+    """Add `best` to a small table with one row per setting. Of tied settings, the lowest wins."""
+    grid = Window.partitionBy()
+    falls_short = F.col("accuracy") < F.max("accuracy").over(grid) - METRIC_TIE
+    best = F.row_number().over(grid.orderBy("falls_short", *setting)) == 1
+    judged = overall.withColumn("falls_short", falls_short)
+    return judged.withColumn("best", best).drop("falls_short")
+
+
 def running_scores(per_topic: DataFrame, by: Sequence[str], scale: Scale, step: int) -> DataFrame:
     """The means over the first `topics_done` topics by name, at every `step` and at the last."""
     names = metric_names(scale)

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicmood.kernels.splits import NO_FEATURE
@@ -15,8 +15,8 @@ from topicmood.operators.features import IS_DOCUMENT_COUNT
 from topicmood.operators.label_counts import count_by_label
 from topicmood.operators.metrics import (
     BINARY_METRICS,
-    METRIC_TIE,
     ORDINAL_METRICS,
+    mark_most_accurate,
     overall_scores,
     topic_scores,
 )
@@ -78,12 +78,7 @@ def nb_grid_search(
 
     predictions = union_all(concurrently(spark, *[partial(predict, value) for value in min_dfs]))
     scores = overall_scores(topic_scores(predictions, setting, BINARY), setting, BINARY)
-    # From here on there is one row per setting.
-    grid = Window.partitionBy()
-    falls_short = F.col("accuracy") < F.max("accuracy").over(grid) - METRIC_TIE
-    best = F.row_number().over(grid.orderBy("falls_short", *setting)) == 1
-    judged = scores.withColumn("falls_short", falls_short)
-    return judged.select(*setting, *BINARY_METRICS, best.alias("best"))
+    return mark_most_accurate(scores, setting).select(*setting, *BINARY_METRICS, "best")
 
 
 def tree_depth_sweep(spark: SparkSession, data_dir: str, deepest: int = 8) -> DataFrame:
