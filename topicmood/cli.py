@@ -12,6 +12,7 @@ from topicmood.plans import (
     analysis,
     augmentation,
     borrowing,
+    classifiers,
     evaluation,
     experiments,
     ingestion,
@@ -40,10 +41,15 @@ _PLANS = (
     experiments,
     analysis,
     tuning,
+    classifiers,
     scoring,
 )
 _EXPERIMENTS = {"binary": experiments.TWO_POINT, "ordinal": experiments.FIVE_POINT}
-_SCORERS = {"binary": scoring.score_deliveries, "ordinal": scoring.rate_deliveries}
+_SCORERS = {
+    "binary": scoring.score_deliveries,
+    "ordinal": scoring.rate_deliveries,
+    "best": scoring.rate_by_best_models,
+}
 _STREAMS = {job.__name__: job for job in ARRIVING_TABLES}
 
 
@@ -98,7 +104,7 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     feed = spark.read.schema(SCHEMAS["message_feed"]).parquet(args.feed)
-    scored = _SCORERS[args.scale](feed, ModelStore(spark, args.models))
+    scored = _SCORERS[args.kind](feed, ModelStore(spark, args.models))
     return scoring.save_deliveries(scored, args.output)
 
 
@@ -142,7 +148,7 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("layout", choices=LAYOUTS)
 
     score = command("score", _score, "classify a feed by stored models", "feed", "models", "output")
-    score.add_argument("scale", choices=_SCORERS)
+    score.add_argument("kind", choices=_SCORERS)
 
     stream = command("stream", _stream, "run a streaming job", "arrivals", "data", "output")
     stream.add_argument("job", choices=_STREAMS)

@@ -31,6 +31,9 @@ FEATURE_SETS = {
     "text_con": ("text_con",),
     "both": ("text_cat", "text_con"),
 }
+# A set for models in which each topic has terms in some of the blocks only.
+ANY_BLOCK = "any_block"
+_SET_BLOCKS = {**FEATURE_SETS, ANY_BLOCK: BLOCKS}
 
 IS_DOCUMENT_COUNT = f"block = '{DOCUMENT_BLOCK}'"
 
@@ -51,12 +54,12 @@ class Features:
     use_idf: bool = True
 
     def __post_init__(self) -> None:
-        if not self.sets or not set(self.sets) <= set(FEATURE_SETS):
+        if not self.sets or not set(self.sets) <= set(_SET_BLOCKS):
             raise ValueError(f"feature sets must be among {list(FEATURE_SETS)}, not {self.sets}")
 
     @property
     def set_blocks(self) -> dict[str, tuple[str, ...]]:
-        return {name: FEATURE_SETS[name] for name in self.sets}
+        return {name: _SET_BLOCKS[name] for name in self.sets}
 
     @property
     def blocks(self) -> tuple[str, ...]:

@@ -140,7 +140,12 @@ def classify(model: Model, messages: DataFrame) -> DataFrame:
 
 def classify_once(model: Model, messages: DataFrame, id_column: str) -> DataFrame:
     """`classify` where rows with the same id are copies, and count once. Text is shuffled once."""
-    return model.predict(_parts_for(model, thin_floods(messages, [id_column])).distinct())
+    return model.predict(distinct_parts(model, messages, id_column))
+
+
+def distinct_parts(model: Model, messages: DataFrame, id_column: str) -> Parts:
+    """Raw messages as the model's documents, with one row for all copies of an id."""
+    return _parts_for(model, thin_floods(messages, [id_column])).distinct()
 
 
 def _parts_for(model: Model, messages: DataFrame) -> Parts:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from topicmood.operators.choices import best_setups
 from topicmood.operators.corpus import BORROWED, OWN
 from topicmood.operators.estimates import bootstrap_means
 from topicmood.operators.features import FEATURE_SETS
@@ -43,17 +44,7 @@ def best_setup_per_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each five-point topic's feature set and model of the lowest error. Simpler ones win ties."""
     data = read_training_set(spark, data_dir, ORDINAL)
     predictions = held_out_by_model(data, FIVE_POINT.classifiers)
-    topic = Window.partitionBy("topic")
-    simplest_first = [F.array_position(F.lit([*FEATURE_SETS]), F.col("feature_set")), "model"]
-    setups = topic_scores(predictions, ["feature_set", "model"], ORDINAL).withColumns(
-        {
-            "lowest": F.min("micro_mae").over(topic),
-            "baseline_mae": F.first("micro_mae").over(topic.orderBy(*simplest_first)),
-        }
-    )
-    tied = setups.where(F.col("micro_mae") <= F.col("lowest") + METRIC_TIE)
-    best = first_rows(tied, ["topic"], simplest_first, 1, "place")
-    return best.select("topic", "feature_set", "model", "micro_mae", "baseline_mae")
+    return best_setups(topic_scores(predictions, ["feature_set", "model"], ORDINAL))
 
 
 def feature_set_gain(spark: SparkSession, data_dir: str) -> DataFrame:

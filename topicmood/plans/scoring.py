@@ -5,17 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicmood.operators.choices import ChosenModels, best_setups
 from topicmood.operators.estimates import quantiles
 from topicmood.operators.messages import RAW_COLUMNS
+from topicmood.operators.metrics import topic_scores
 from topicmood.operators.naive_bayes import NaiveBayes, NaiveBayesModel, confidence, term_parameters
 from topicmood.operators.ordering import first_rows
-from topicmood.operators.training import Model, classify_once
+from topicmood.operators.training import Model, classify_once, held_out_by_model
 from topicmood.operators.trees import DecisionTree
 from topicmood.plans.inputs import read_training_set
 from topicmood.runtime import scratch_folder
 from topicmood.scales import BINARY, ORDINAL
 from topicmood.sources.model_store import ModelStore
-from topicmood.sources.store import StoredTable
+from topicmood.sources.store import StoredTable, save
 from topicmood.sources.tables import read_table
 
 # Log odds up to this are rounding noise, and speak for neither label.
@@ -73,6 +75,24 @@ def score_feed_ordinal(
     return save_deliveries(rated, f"{output_dir}/ratings")
 
 
+def best_model_feed_rating(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Find each five-point topic's best feature set and classifier, and rate the feed with that.
+
+    Replaces four tables: the cross-validated errors of all `setups`, the `winners` among them, the
+    winners retrained on whole corpora as `models`, and the feed's `ratings` by those stored models.
+    """
+    output_dir = output_dir or scratch_folder(spark, "best-models")
+    data, rivals = read_training_set(spark, data_dir, ORDINAL), (NaiveBayes(), DecisionTree())
+    errors = topic_scores(held_out_by_model(data, rivals), ["feature_set", "model"], ORDINAL)
+    winners = save(best_setups(save(errors, f"{output_dir}/setups")), f"{output_dir}/winners")
+    models = ModelStore(spark, f"{output_dir}/models")
+    models.replace_with_chosen(ChosenModels.retrain(data, winners, *rivals))
+    rated = rate_by_best_models(read_table(spark, data_dir, "message_feed"), models)
+    return StoredTable(spark, f"{output_dir}/ratings", key=["delivery_id"]).replace(rated).read()
+
+
 def approx_confidence_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantiles of each topic's confidence on the feed, to decide what a person should check."""
     feed = read_table(spark, data_dir, "message_feed")
@@ -103,6 +123,14 @@ def rate_deliveries(feed: DataFrame, models: ModelStore) -> DataFrame:
     return rated.selectExpr(*_DELIVERY, "node_id", f"prediction - {ORDINAL.shift} AS rating")
 
 
+def rate_by_best_models(feed: DataFrame, models: ModelStore) -> DataFrame:
+    """Each delivery's `rating`, and the setup that its topic chose; nulls without a model."""
+    chosen = models.load_chosen()
+    rated = chosen.classify_once(feed.select(*_DELIVERY, *RAW_COLUMNS), "delivery_id")
+    rating = f"prediction - {chosen.bayes.scale.shift} AS rating"
+    return rated.selectExpr(*_DELIVERY, "feature_set", "model", "cv_micro_mae", rating)
+
+
 def save_deliveries(results: DataFrame, path: str) -> DataFrame:
     """Merge results into the table at `path` by delivery, so that a rerun adds no rows."""
     return StoredTable(results.sparkSession, path, key=["delivery_id"]).upsert(results).read()

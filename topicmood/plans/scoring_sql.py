@@ -1,6 +1,7 @@
 """The results of `scoring`, in DuckDB's SQL."""
 
 from topicmood.plans import steps_sql as steps
+from topicmood.plans.analysis_sql import BEST_SETUPS
 
 _ON_FEED = steps.tested_on("(SELECT DISTINCT * FROM message_feed)", "delivery_id")
 
@@ -42,3 +43,22 @@ RATED_FEED = steps.query(
 SELECT delivery_id, tests.message_id, tests.topic, node_id, prediction - 2 AS rating
 FROM tests LEFT JOIN tree_predictions USING (delivery_id)""",
 )
+
+_FEED_BY_EVERY_SETUP = steps.query(
+    steps.ORDINAL_CORPUS,
+    steps.features(*steps.ALL_SETS),
+    _ON_FEED,
+    steps.naive_bayes(),
+    steps.BAYES_PREDICTIONS,
+    steps.trees(),
+    steps.tree_predictions(),
+    """
+SELECT delivery_id, feature_set, model, prediction - 2 AS rating
+FROM (FROM bayes_predictions UNION ALL BY NAME FROM tree_predictions)""",
+)
+
+FEED_RATED_BY_BEST_SETUPS = f"""
+SELECT delivery_id, message_id, topic, feature_set, model, micro_mae AS cv_micro_mae, rating
+FROM (SELECT DISTINCT delivery_id, message_id, topic FROM message_feed)
+LEFT JOIN ({BEST_SETUPS}) USING (topic)
+LEFT JOIN ({_FEED_BY_EVERY_SETUP}) USING (delivery_id, feature_set, model)"""

@@ -7,14 +7,16 @@ replaces the whole model of each topic it covers, in one step, and leaves other
 from __future__ import annotations
 
 import json
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicmood.operators.choices import ChosenModels
 from topicmood.operators.features import IS_DOCUMENT_COUNT, Features
-from topicmood.operators.naive_bayes import NaiveBayesModel
+from topicmood.operators.lookup import Lookup
+from topicmood.operators.naive_bayes import NaiveBayes, NaiveBayesModel
 from topicmood.operators.trees import TreeModel
 from topicmood.runtime import union_all
 from topicmood.scales import Scale
@@ -24,58 +26,82 @@ from topicmood.sources.store import StoredTable
 class ModelStore:
     """One kind of model for many topics. All share their settings, except for the stop words."""
 
+    key = ("topic",)
+
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = StoredTable(spark, path, key=["topic"], partition_by=["kind"])
+        self.table = StoredTable(spark, path, self.key, partition_by=["kind"])
 
-    def save_naive_bayes(self, model: NaiveBayesModel, batch: int | None = None) -> ModelStore:
-        """Store the counts, idf and parameters. A stream passes its `batch` number."""
-        settings = {"scale": asdict(model.scale), "smoothing": model.smoothing}
+    def save_naive_bayes(self, model: NaiveBayesModel) -> ModelStore:
+        """Store the counts, idf and parameters."""
+        settings, tables = _bayes_contents(model)
         topics = model.terms.where(IS_DOCUMENT_COUNT)
-        return self._save(model, settings, topics, {"terms": model.with_parameters()}, batch)
+        return self._upsert(self._stacked(model.features, settings, topics, tables))
 
     def load_naive_bayes(self) -> NaiveBayesModel:
-        """The stored models. Their `terms` have the columns of `with_parameters`."""
+        """The stored models, also of a `CountStore`. `terms` has the rows of `with_parameters`."""
         settings = self._settings()
         scale = Scale(**{**settings["scale"], "labels": tuple(settings["scale"]["labels"])})
-        terms = self._rows("terms").drop("stop_words")
-        return NaiveBayesModel(terms, scale, _features(settings), settings["smoothing"])
+        if "min_rows" not in settings:
+            terms = self._rows("terms").drop("stop_words")
+            return NaiveBayesModel(terms, scale, _features(settings), settings["smoothing"])
+        counts = self._rows("counts").drop("stop_words")
+        large = counts.where(f"{IS_DOCUMENT_COUNT} AND df >= {settings['min_rows']}")
+        counts = Lookup(large.select("topic"), ["topic"]).join(counts, spread_by=["term"])
+        model = NaiveBayes(settings["smoothing"]).fit_counts(counts, scale, _features(settings))
+        return replace(model, terms=model.with_parameters())
 
     def save_trees(self, model: TreeModel) -> ModelStore:
-        """Store the nodes, and the vocabularies that their feature indices refer to."""
-        tables = {"nodes": model.nodes, "vocabulary": model.vocabulary}
+        """Store the nodes of trees or forests, and the vocabularies that they refer to."""
+        settings, tables = _tree_contents(model)
         topics = model.nodes.where("node_id = 1")
-        return self._save(model, {"max_depth": model.max_depth}, topics, tables, None)
+        return self._upsert(self._stacked(model.features, settings, topics, tables))
 
     def load_trees(self) -> TreeModel:
         settings = self._settings()
         nodes = self._rows("nodes").drop("block", "term")
+        if "member" not in nodes.columns:
+            nodes = nodes.withColumn("member", F.lit(0))
         vocabulary = self._rows("vocabulary")
         return TreeModel(nodes, vocabulary, _features(settings), settings["max_depth"])
 
+    def replace_with_chosen(self, models: ChosenModels) -> ModelStore:
+        """Make each topic's choice, and its model of either kind, all that the store holds."""
+        bayes_settings, bayes_tables = _bayes_contents(models.bayes)
+        tree_settings, tree_tables = _tree_contents(models.trees)
+        settings = bayes_settings | tree_settings
+        tables = {"choices": models.choices, **bayes_tables, **tree_tables}
+        self.table.replace(self._stacked(models.bayes.features, settings, models.choices, tables))
+        return self
+
+    def load_chosen(self) -> ChosenModels:
+        choices = self._rows("choices").select("topic", "feature_set", "model", "cv_micro_mae")
+        return ChosenModels(choices, self.load_naive_bayes(), self.load_trees())
+
     def stop_words(self) -> DataFrame:
         """The `stop_words` that each `topic` was trained with. No vocabulary holds any of them."""
         return self._rows("stop_words").select("topic", "stop_words")
 
-    def _save(
+    def _stacked(
         self,
-        model: NaiveBayesModel | TreeModel,
+        features: Features,
         settings: dict[str, Any],
         topics: DataFrame,
         tables: dict[str, DataFrame],
-        batch: int | None,
-    ) -> ModelStore:
-        if model.folds or model.by != ("topic",):
-            raise ValueError("only models fitted on whole topics, without folds, can be stored")
-        features = asdict(model.features)
-        stop_words = F.from_json(F.lit(json.dumps(features.pop("stop_words"))), "array<string>")
-        described = json.dumps({**settings, "features": features}, sort_keys=True)
-        if self.table.exists() and self._settings() != json.loads(described):
-            raise ValueError(f"the models at {self.table.path} were fitted with other settings")
-
-        listed = topics.select("topic").distinct().withColumn("stop_words", stop_words)
+    ) -> DataFrame:
+        """The rows of all tables by `kind`, and the topics' stop words. The schema has the rest."""
+        described = asdict(features)
+        stop_words = F.from_json(F.lit(json.dumps(described.pop("stop_words"))), "array<string>")
+        listed = topics.select(*self.key).distinct().withColumn("stop_words", stop_words)
         kinds = {**tables, "stop_words": listed}
         rows = union_all(table.withColumn("kind", F.lit(kind)) for kind, table in kinds.items())
-        self.table.upsert(rows.withMetadata("topic", {"settings": described}), batch)
+        shared = json.dumps({**settings, "features": described}, sort_keys=True)
+        return rows.withMetadata("topic", {"settings": shared})
+
+    def _upsert(self, rows: DataFrame, batch: int | None = None) -> ModelStore:
+        metadata = rows.schema["topic"].metadata
+        if self.table.exists() and self._settings() != json.loads(metadata["settings"]):
+            raise ValueError(f"the models at {self.table.path} were fitted with other settings")
+        self.table.upsert(rows, batch)
         return self
 
     def _rows(self, kind: str) -> DataFrame:
@@ -85,5 +111,49 @@ class ModelStore:
         return json.loads(self.table.schema()["topic"].metadata["settings"])
 
 
+class CountStore(ModelStore):
+    """Naive Bayes models that a stream keeps current, term by term.
+
+    Any new row changes its topic's every idf and parameter, but only its own terms' counts. So the
+    counts are what is stored, and loading derives the rest.
+    """
+
+    key = ("topic", "block", "term")
+
+    def update(
+        self,
+        counts: DataFrame,
+        scale: Scale,
+        features: Features,
+        bayes: NaiveBayes,
+        min_rows: int,
+        batch: int | None = None,
+    ) -> ModelStore:
+        """Store the new totals of some rows of `count_by_label`, unless the term is too rare.
+
+        Nothing stored is read. A topic has a model once it has `min_rows` documents.
+        """
+        settings = {"scale": asdict(scale), "smoothing": bayes.smoothing, "min_rows": min_rows}
+        tables = {"counts": counts.where(f"df >= {features.min_df} OR {IS_DOCUMENT_COUNT}")}
+        topics = counts.where(IS_DOCUMENT_COUNT).withColumn("block", F.lit("stop_words"))
+        return self._upsert(self._stacked(features, settings, topics, tables), batch)
+
+
+def _bayes_contents(model: NaiveBayesModel) -> tuple[dict[str, Any], dict[str, DataFrame]]:
+    _require_final(model)
+    settings = {"scale": asdict(model.scale), "smoothing": model.smoothing}
+    return settings, {"terms": model.with_parameters()}
+
+
+def _tree_contents(model: TreeModel) -> tuple[dict[str, Any], dict[str, DataFrame]]:
+    _require_final(model)
+    return {"max_depth": model.max_depth}, {"nodes": model.nodes, "vocabulary": model.vocabulary}
+
+
+def _require_final(model: NaiveBayesModel | TreeModel) -> None:
+    if model.folds or model.by != ("topic",):
+        raise ValueError("only models fitted on whole topics, without folds, can be stored")
+
+
 def _features(settings: dict[str, Any]) -> Features:
     return Features(**{**settings["features"], "sets": tuple(settings["features"]["sets"])})
