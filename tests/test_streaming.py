@@ -21,6 +21,7 @@ from topicmood.operators.training import TrainingSet, classify
 from topicmood.plans.scoring import score_deliveries
 from topicmood.scales import BINARY, ORDINAL
 from topicmood.sources.model_store import ModelStore
+from topicmood.sources.store import StoredTable
 from topicmood.streaming.base import read_stream
 from topicmood.streaming.feed import DailySentiment, LatestMessages, PreparedFeed
 from topicmood.streaming.labelled import ErrorMonitor, LiveModels, LivePicks, LiveQuotas
@@ -113,12 +114,34 @@ def test_updated_models_equal_one_fit_on_all_rows(run, whole):
     assert_same_rows(live, term_parameters(model.with_parameters()).select(live.columns))
 
 
-def test_a_batch_of_one_row_writes_only_its_own_term_counts(run, tmp_path):
-    last = {"row_id": 10**9, "topic": "big", "label": 1, "text": "good unheard"}
+def test_a_batch_of_one_row_writes_only_its_own_frequent_terms(run, tmp_path):
+    last = {"row_id": 10**9, "topic": "big", "label": 1, "text": "superb unheard"}
     files = [TABLES["binary_train"][:100], TABLES["binary_train"][100:], [last]]
-    run(partial(LiveModels, scale=BINARY, features=TEXT), "binary_train", files)
-    written = pq.read_table(max((tmp_path / "output" / "counts").iterdir()))
-    assert sorted(written["term"].to_pylist()) == ["", "good", "unheard"]
+    job = run(partial(LiveModels, scale=BINARY, features=TEXT), "binary_train", files)
+    written = pq.read_table(max((tmp_path / "output" / "models").iterdir()) / "kind=counts")
+    assert sorted(written["term"].to_pylist()) == ["", "superb"]
+    assert_same_rows(job.models.stop_words().where("topic = 'big'"), [("big", [*STOP_WORDS])])
+
+
+def test_a_batch_of_many_topics_touches_only_its_own_counts(spark, tmp_path, monkeypatch):
+    job = LiveModels(spark, str(tmp_path / "output"), BINARY, TEXT)
+    (landing := tmp_path / "landing").mkdir()
+
+    def deliver(n_topics, text, copies):
+        rows = [{"topic": f"t{n}", "label": 1, "text": text} for n in range(n_topics)] * copies
+        pq.write_table(arrow_table("binary_train", rows), landing / f"{text}.parquet")
+        query = job.start(read_stream(spark, str(landing), "binary_train"))
+        query.awaitTermination()
+        (state,) = query.lastProgress.stateOperators
+        return state.numRowsUpdated, state.numRowsTotal
+
+    with monkeypatch.context() as unreadable:
+        unreadable.delattr(StoredTable, "_read_version")
+        assert deliver(400, "good bad", 20) == (1200, 1200)
+        assert deliver(150, "good", 1) == (300, 1200)
+    stored = ModelStore(spark, job.table.path).load_naive_bayes()
+    counts = term_parameters(stored.terms).groupBy("term", "df").count()
+    assert_same_rows(counts, [("good", 21, 150), ("bad", 20, 150)])
 
 
 def test_monitored_errors_are_over_all_rows_and_not_means_of_batches(run, whole):

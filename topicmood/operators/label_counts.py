@@ -23,13 +23,6 @@ def count_by_label(
     return count_terms(found, by, label_counts(scale, folds))
 
 
-def add_counts(counts: DataFrame, scale: Scale, by: Sequence[str] = ("topic",)) -> DataFrame:
-    """Merge the `count_by_label` rows, without folds, of separate sets of documents."""
-    per_label = sql_array([f"sum(counts[{c}])" for c in range(scale.size)]).alias("counts")
-    totals = [F.sum(name).alias(name) for name in ("df", "total")]
-    return counts.groupBy(*by, "block", "term").agg(*totals, per_label)
-
-
 def with_cell(documents: DataFrame, scale: Scale, folds: int | None) -> DataFrame:
     """Add `cell`, which numbers the pairs of fold and label.
 

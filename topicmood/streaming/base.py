@@ -81,15 +81,11 @@ class TableUpdateJob(StreamingJob):
         return StoredTable(self.spark, f"{self.output_dir}/{name}", key)
 
 
-def with_stored(rows: DataFrame, table: StoredTable) -> DataFrame:
-    """`rows`, and the stored rows of the keys that occur in them."""
-    if not table.exists():
-        return rows
-    touched = table.read_matching(rows.select(table.key))
-    return union_all([touched.select(rows.columns), rows])
-
-
 def add_to_stored(counts: DataFrame, table: StoredTable, by: Sequence[str]) -> DataFrame:
     """The new totals, per `by`, of the keys that occur in `counts`. Other columns are summed."""
+    counts = checkpoint(counts)
+    if table.exists():
+        touched = table.read_matching(counts.select(table.key))
+        counts = union_all([touched.select(counts.columns), counts])
     sums = [F.sum(name).alias(name) for name in counts.columns if name not in by]
-    return with_stored(checkpoint(counts), table).groupBy(*by).agg(*sums)
+    return counts.groupBy(*by).agg(*sums)

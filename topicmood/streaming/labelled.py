@@ -5,19 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicmood.operators.features import IS_DOCUMENT_COUNT, Features
-from topicmood.operators.label_counts import add_counts, count_by_label
-from topicmood.operators.lookup import Lookup
+from topicmood.operators.features import Features
+from topicmood.operators.label_counts import count_by_label
 from topicmood.operators.messages import labelled_rows, to_documents
 from topicmood.operators.metrics import ordinal_scores
 from topicmood.operators.naive_bayes import NaiveBayes, NaiveBayesModel, term_parameters
 from topicmood.operators.quotas import class_counts, quotas_of
 from topicmood.operators.similarity import Pool, PoolSearch
 from topicmood.operators.training import classify
-from topicmood.runtime import checkpoint, spread
 from topicmood.scales import MIN_TOPIC_ROWS, Scale
-from topicmood.sources.model_store import ModelStore
-from topicmood.streaming.base import TableUpdateJob, add_to_stored, with_stored
+from topicmood.sources.model_store import CountStore
+from topicmood.streaming.base import TableUpdateJob, add_to_stored
 
 
 class LiveQuotas(TableUpdateJob):
@@ -65,17 +63,17 @@ class LivePicks(TableUpdateJob):
 class LiveModels(TableUpdateJob):
     """Keeps, in `models`, Naive Bayes models equal to those fitted on all rows so far.
 
-    `counts` holds the label counts of all terms and topics, also those still too rare to model.
-    A batch writes the counts of its own terms, and refits the topics it touches from the counts.
+    The label counts of all terms, also those still too rare to model, are in Spark's keyed state.
+    A batch reads and writes only the counts of its own terms, however many topics it touches. As a
+    key is a topic and a term, a hot topic is spread over all tasks.
     """
 
     def __init__(
         self, spark: SparkSession, output_dir: str, scale: Scale, features: Features
     ) -> None:
         super().__init__(spark, output_dir)
-        self.models = ModelStore(spark, f"{output_dir}/models")
+        self.models = CountStore(spark, f"{output_dir}/models")
         self.table = self.models.table
-        self._counts = self._table("counts", "topic", "block", "term")
         self._scale = scale
         self._features = features
 
@@ -85,19 +83,12 @@ class LiveModels(TableUpdateJob):
         return parameters.select(columns)
 
     def _changes(self, stream: DataFrame) -> DataFrame:
-        return labelled_rows(stream, self._scale)
+        documents = to_documents(labelled_rows(stream, self._scale), self._features.blocks)
+        return count_by_label(documents, self._scale, self._features)
 
     def _merge(self, changes: DataFrame, batch: int) -> None:
-        if not self._counts.has_batch(batch):
-            documents = to_documents(spread(changes), self._features.blocks)
-            added = checkpoint(count_by_label(documents, self._scale, self._features))
-            self._counts.upsert(add_counts(with_stored(added, self._counts), self._scale), batch)
-
-        counts = self._counts.read_matching(changes.select("topic"))
-        large = counts.where(f"{IS_DOCUMENT_COUNT} AND df >= {MIN_TOPIC_ROWS}").select("topic")
-        counts = Lookup(large, ["topic"]).join(counts, spread_by=["term"])
-        model = NaiveBayes().fit_counts(counts, self._scale, self._features)
-        self.models.save_naive_bayes(model, batch)
+        settings = self._scale, self._features, NaiveBayes(), MIN_TOPIC_ROWS
+        self.models.update(changes, *settings, batch)
 
 
 class ErrorMonitor(TableUpdateJob):
