@@ -86,20 +86,18 @@ class Tile:
         Its words' postings are read from the highest bounds down. What they yield raises the
         overlap that is worth finding, until no unread posting can reach that.
         """
-        postings, levels = self._index
+        postings, levels, level_ends = self._index
         quota, bar = self.quotas[at], self._bars[at]
         words = self._profiles[at].values.to_numpy().astype(np.int64)
         has_word = np.zeros(len(self._strings.vocabulary), bool)
         has_word[words] = True
-        wanted = bar // len(self.row_ids)
-        levels = np.append(levels[levels > max(wanted, 1)], max(wanted, 1))
-        ends = postings.ends(words, levels[:, None])
-        n_postings = (ends - ends[0]).sum(axis=1)
+        wanted, ends = bar // len(self.row_ids), level_ends[words].T
+        is_enough = ((ends - ends[0]).sum(axis=1) >= quota) | (levels <= max(wanted, 1))
 
         strings = scores = np.zeros(0, np.int64)
         read_to = ends[0]
-        for level in levels[min(np.searchsorted(n_postings, quota), len(levels) - 1) :]:
-            starts, read_to = read_to, postings.ends(words, max(level, wanted))
+        for level, end in zip(levels[is_enough], ends[is_enough]):
+            starts, read_to = read_to, end if level >= wanted else postings.ends(words, wanted)
             new = _not_in(postings.string[ranges(starts, read_to - starts)], strings)
             strings = np.append(strings, new)
             scores = np.append(scores, self._strings.overlaps(new, has_word))
@@ -136,10 +134,12 @@ class Tile:
         return for_group(self._rows, ["label"], topic=topics, **columns)
 
     @cached_property
-    def _index(self) -> tuple[Postings, np.ndarray]:
+    def _index(self) -> tuple[Postings, np.ndarray, np.ndarray]:
+        """The postings, their levels, and by word where each level ends."""
         n_words = len(self._strings.vocabulary)
         postings = Postings(self._strings, np.bincount(self._profiles.flatten(), minlength=n_words))
-        return postings, postings.levels()
+        levels = postings.levels()
+        return postings, levels, postings.ends(np.arange(n_words)[:, None], levels)
 
     @cached_property
     def _bars(self) -> np.ndarray:

@@ -46,7 +46,7 @@ class Strings:
 
 
 class Postings:
-    """Each distinct `word` of each `string` with its `bound`: by word, falling bound and string.
+    """Each distinct word of each `string` with its `bound`: by word, falling bound and string.
 
     Within a string, words are ordered by their `demand`, and then by how often they occur.
     """
@@ -62,11 +62,10 @@ class Postings:
         self._span = int(strings.lengths.max()) + 1
         keys = self._key(by_demand[ordered[firsts] % len(by_demand)], bound)
         order = np.argsort(keys, kind="stable")
-        self._keys, self.string, self.bound = keys[order], string[order], bound[order]
-
-    @property
-    def word(self) -> np.ndarray:
-        return self._keys // self._span
+        self.string, self.bound = string[order], bound[order]
+        # Searches go by the few distinct pairs of word and bound, which stay in the cache.
+        firsts, _ = runs(keys[order])
+        self._keys, self._firsts = keys[order[firsts]], np.append(firsts, len(keys))
 
     def levels(self) -> np.ndarray:
         """Falling bounds, from one above all down to 1, that admit ever more of the postings."""
@@ -74,10 +73,13 @@ class Postings:
         firsts, _ = runs(np.ceil(np.log(n_admitted) / np.log(LEVEL_GROWTH)))
         return np.append(self._span - firsts, 1)
 
+    def starts(self, words: np.ndarray) -> np.ndarray:
+        return self.ends(words, self._span)
+
     def ends(self, words: np.ndarray, least_bound: np.ndarray | int) -> np.ndarray:
         """Where the postings of each word end that have at least the given bound."""
-        least_bound = np.minimum(least_bound, self._span)
-        return np.searchsorted(self._keys, self._key(words, least_bound), side="right")
+        keys = self._key(words, np.minimum(least_bound, self._span))
+        return self._firsts[np.searchsorted(self._keys, keys, side="right")]
 
     def _key(self, word: np.ndarray, bound: np.ndarray) -> np.ndarray:
         return (word + 1) * self._span - bound
@@ -97,7 +99,7 @@ def best_postings(rows: pa.Table) -> pa.Table | None:
 def _best_of_tile(rows: pa.Table) -> pa.Table:
     strings = Strings(rows)
     postings = Postings(strings, np.zeros(len(strings.vocabulary)))
-    best, _ = runs(postings.word)
+    best = postings.starts(np.arange(len(strings.vocabulary)))
     _, first_rows = np.unique(strings.of_row, return_index=True)
     return for_group(
         rows,
