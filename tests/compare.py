@@ -42,15 +42,15 @@ def assert_same_rows(actual: DataFrame | list, expected: DataFrame | list) -> No
     assert not wrong, f"{len(wrong)} rows differ, first {wrong[0][0]} from {wrong[0][1]}"
 
 
-def shuffles_of(result: DataFrame) -> Iterator[tuple[list[str], int]]:
-    """The columns and row count of each shuffle behind a collected result, planned without AQE."""
+def shuffles_of(result: DataFrame, unit: str = "Records") -> Iterator[tuple[list[str], int]]:
+    """The columns and 'Records' or 'Bytes' of each shuffle of a result collected without AQE."""
     pending = [result._jdf.queryExecution().executedPlan()]
     while pending:
         node = pending.pop()
         pending += map(node.children().apply, range(node.children().size()))
         if node.nodeName() == "Exchange":
-            n_rows = node.metrics().apply("shuffleRecordsWritten").value()
-            yield list(node.schema().fieldNames()), n_rows
+            size = node.metrics().apply(f"shuffle{unit}Written").value()
+            yield list(node.schema().fieldNames()), size
 
 
 def _sorted(rows: DataFrame | list) -> list[tuple]:

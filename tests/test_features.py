@@ -1,15 +1,25 @@
 import math
+import random
+from dataclasses import replace
 
 import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import IDF, CountVectorizer, StopWordsRemover, Tokenizer
 
-from tests.compare import assert_matches_sql, assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows, shuffles_of
 from tests.samples import STOP_WORDS
-from topicmood.operators.features import Features, fit_vocabulary, term_frequencies, term_weights
+from topicmood.operators.features import (
+    Features,
+    fit_vocabulary,
+    full_counters,
+    occurrences,
+    term_frequencies,
+    term_weights,
+)
+from topicmood.operators.label_counts import count_by_label
 from topicmood.plans import vocabularies, vocabularies_sql
 from topicmood.plans.inputs import read_training_set
-from topicmood.scales import BINARY
+from topicmood.scales import BINARY, ORDINAL
 from topicmood.sources import stop_words
 
 
@@ -18,6 +28,11 @@ def documents(spark, **texts_by_topic):
     return spark.createDataFrame(rows, "topic string, row_id bigint, text string")
 
 
+def long_tail(seed):
+    draw = random.Random(seed)
+    return [" ".join(f"word{int(1e6 ** draw.random())}" for _ in range(8)) for _ in range(300)]
+
+
 def test_terms_are_kept_by_their_documents_not_their_occurrences(spark):
     rows = documents(spark, t=["x y y y"] * 4 + ["x"])
     vocabulary = fit_vocabulary(rows, Features(sets=("text",)))
@@ -44,6 +59,32 @@ def test_the_cap_keeps_the_most_frequent_terms_of_each_topic(spark, short_runs):
     assert_same_rows(vocabulary.select("topic", "term", "term_index"), expected)
 
 
+@pytest.mark.parametrize("n_counters", [2**26, 5000, 1])
+def test_a_sketch_of_any_size_changes_no_vocabulary(spark, monkeypatch, n_counters):
+    monkeypatch.setattr("topicmood.operators.features.SKETCH_COUNTERS", n_counters)
+    rows = documents(spark, one=long_tail(0), other=long_tail(1), tiny=["a b"] * 4)
+    plain, sketched = (Features(sets=("text",), sketch=sketch) for sketch in (False, True))
+    assert_same_rows(fit_vocabulary(rows, sketched), fit_vocabulary(rows, plain))
+
+
+def test_a_sketch_keeps_rare_terms_out_of_the_shuffle(spark, set_conf):
+    set_conf("spark.sql.adaptive.enabled", "false")
+    rows = documents(spark, **{f"topic {n}": long_tail(n) for n in range(20)})
+    rows = rows.selectExpr("*", "row_id % 5 AS label", "row_id div 30 + 1 AS fold")
+
+    def shuffled(result):
+        result.collect()
+        return [sum(n for _, n in shuffles_of(result, unit)) for unit in ("Records", "Bytes")]
+
+    features = Features(sets=("text",))
+    (n_plain, plain_bytes), (n_sifted, sifted_bytes) = (
+        shuffled(count_by_label(rows, ORDINAL, replace(features, sketch=sketch), folds=10))
+        for sketch in (False, True)
+    )
+    _, sketch_bytes = shuffled(full_counters(occurrences(rows, features), ["topic"], 5))
+    assert n_sifted < n_plain / 10 and sifted_bytes + sketch_bytes < plain_bytes / 2
+
+
 def test_weights_equal_those_of_the_mllib_stages(spark, sample_dir):
     data = read_training_set(spark, sample_dir, BINARY, "text_cat")
     rows = data.documents.where("topic = 'big'")

@@ -3,7 +3,7 @@ from collections import Counter
 import pytest
 
 from tests.compare import assert_same_rows
-from topicmood.operators.lookup import Lookup, thin_floods
+from topicmood.operators.lookup import Lookup, sift, thin_floods
 from topicmood.operators.parts import Parts
 from topicmood.plans import borrowing
 
@@ -75,3 +75,12 @@ def test_rows_without_a_topic_are_split_too(rows, small_parts):
 def test_few_rows_are_split_if_they_are_long(spark, small_parts):
     long_rows = spark.range(40).selectExpr("id", "'t' AS topic", "repeat('word ', 2000) AS text")
     assert Parts.of(long_rows).rows.select("part").distinct().count() > 2
+
+
+@pytest.mark.parametrize("id_of", ["id - 2000", "shiftleft(id, 33)", "xxhash64(id)"])
+@pytest.mark.parametrize(("n_words", "most_kept"), [(2**20, 101), (16, 600)])
+def test_sifting_keeps_the_wanted_ids_and_few_others(spark, monkeypatch, id_of, n_words, most_kept):
+    monkeypatch.setattr("topicmood.operators.lookup.FILTER_WORDS", n_words)
+    every, wanted = (spark.range(0, 4000, step).selectExpr(f"{id_of} AS n") for step in (1, 40))
+    kept = sift(every, wanted, "n").collect()
+    assert set(wanted.collect()) <= set(kept) and len(kept) <= most_kept

@@ -18,7 +18,7 @@ from topicmood.functions.text import is_stop_word, pieces
 from topicmood.kernels import terms as term_kernels
 from topicmood.kernels.terms import DOCUMENT_BLOCK
 from topicmood.operators.grouped import extended
-from topicmood.operators.lookup import Lookup
+from topicmood.operators.lookup import Lookup, sift
 from topicmood.operators.messages import BLOCKS
 from topicmood.operators.ordering import number_rows
 from topicmood.operators.parts import PART_COLUMNS, Parts
@@ -36,6 +36,8 @@ ANY_BLOCK = "any_block"
 _SET_BLOCKS = {**FEATURE_SETS, ANY_BLOCK: BLOCKS}
 
 IS_DOCUMENT_COUNT = f"block = '{DOCUMENT_BLOCK}'"
+# The counters of the sketch that finds rare terms. The fewer there are, the fewer it can rule out.
+SKETCH_COUNTERS = 2**26
 
 
 @dataclass(frozen=True)
@@ -45,6 +47,9 @@ class Features:
     A vocabulary holds the terms that at least `min_df` documents have and that are no stop words;
     if those are more than `max_terms`, the most frequent of them. Without `use_idf`, a term's
     weight is its plain count.
+
+    With `sketch`, a first pass rules out most rare terms before any term is shuffled. That changes
+    no result, and pays where most terms are rare and shuffling costs more than reading twice.
     """
 
     stop_words: tuple[str, ...] = ()
@@ -52,6 +57,7 @@ class Features:
     min_df: int = 5
     max_terms: int = 2**17
     use_idf: bool = True
+    sketch: bool = False
 
     def __post_init__(self) -> None:
         if not self.sets or not set(self.sets) <= set(_SET_BLOCKS):
@@ -111,6 +117,25 @@ def occurrences(documents: DataFrame, features: Features) -> DataFrame:
     )
 
 
+def hopeful_occurrences(found: DataFrame, by: Sequence[str], features: Features) -> DataFrame:
+    """The `occurrences` of all terms that reach `min_df`; with a sketch, those of few others."""
+    if not features.sketch:
+        return found
+    hashed = found.withColumn("counter", _counter(by))
+    return sift(hashed, full_counters(found, by, features.min_df), "counter").drop("counter")
+
+
+def full_counters(found: DataFrame, by: Sequence[str], min_df: int) -> DataFrame:
+    """A counting sketch of `occurrences`, reduced to each `counter` that reaches `min_df`.
+
+    A term's documents are added to the counter that it hashes to, so none is ever undercounted.
+    Only the counters' numbers are shuffled, and no topic, term or count per label.
+    """
+    n_documents = F.expr(f"sum(if({IS_DOCUMENT_COUNT}, {min_df}, 1)) AS n_documents")
+    counters = found.where("is_last").groupBy(_counter(by).alias("counter")).agg(n_documents)
+    return counters.where(F.col("n_documents") >= min_df).select("counter")
+
+
 def term_frequencies(documents: DataFrame, blocks: Sequence[str]) -> DataFrame:
     """One row per document, `block` and distinct piece `term`, with its count `tf`. No shuffle."""
     ends = "filter(sequence(1, size(pieces)), n -> NOT get(pieces, n - 1) <=> get(pieces, n))"
@@ -161,7 +186,7 @@ def fit_vocabulary(
     documents: DataFrame, features: Features, by: Sequence[str] = ("topic",)
 ) -> DataFrame:
     """Each group's terms per block, with `term_index` by falling `total`, `df` and `idf`."""
-    counts = count_terms(occurrences(documents, features), by)
+    counts = count_terms(hopeful_occurrences(occurrences(documents, features), by, features), by)
     return index_terms(select_terms(counts, by, features), by, features)
 
 
@@ -214,6 +239,10 @@ def terms_for(documents: Parts, vocabulary: DataFrame) -> DataFrame:
     return documents.copy_to_parts(terms)
 
 
+def _counter(by: Sequence[str]) -> Column:
+    return F.pmod(F.hash(*by, "block", "term"), F.lit(SKETCH_COUNTERS))
+
+
 def _sorted_pieces(documents: DataFrame, blocks: Sequence[str]) -> DataFrame:
     """Sorting brings equal pieces together, so they can be counted within the row."""
     return block_pieces(documents, blocks).withColumn("pieces", F.sort_array("pieces"))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicmood.operators.features import Features, count_terms, occurrences
+from topicmood.operators.features import Features, count_terms, hopeful_occurrences, occurrences
 from topicmood.scales import Scale
 
 
@@ -18,9 +18,12 @@ def count_by_label(
     by: Sequence[str] = ("topic",),
     folds: int | None = None,
 ) -> DataFrame:
-    """`count_terms` with `label_counts`: all that Naive Bayes needs to know of the documents."""
+    """`count_terms` with `label_counts`: all that Naive Bayes needs to know of the documents.
+
+    With a sketch, most of the terms that are too rare for the vocabulary are left out.
+    """
     found = occurrences(with_cell(documents, scale, folds), features)
-    return count_terms(found, by, label_counts(scale, folds))
+    return count_terms(hopeful_occurrences(found, by, features), by, label_counts(scale, folds))
 
 
 def with_cell(documents: DataFrame, scale: Scale, folds: int | None) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,8 @@ from topicmood.operators.messages import (
     to_documents,
     usable,
 )
-from topicmood.plans.inputs import read_features, read_training_set
+from topicmood.operators.training import TrainingSet
+from topicmood.plans.inputs import read_corpus, read_features, read_training_set
 from topicmood.runtime import spread
 from topicmood.scales import BINARY, ORDINAL
 from topicmood.sources.stop_words import read_stop_words
@@ -34,7 +37,8 @@ def message_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terms of each two-point corpus and block, with their counts and idf."""
-    return read_training_set(spark, data_dir, BINARY).vocabulary
+    features = replace(read_features(spark, data_dir), sketch=True)
+    return TrainingSet.of_corpus(read_corpus(spark, data_dir, BINARY), BINARY, features).vocabulary
 
 
 def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:

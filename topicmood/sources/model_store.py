@@ -89,7 +89,7 @@ class ModelStore:
         tables: dict[str, DataFrame],
     ) -> DataFrame:
         """The rows of all tables by `kind`, and the topics' stop words. The schema has the rest."""
-        described = asdict(features)
+        described = {name: value for name, value in asdict(features).items() if name != "sketch"}
         stop_words = F.from_json(F.lit(json.dumps(described.pop("stop_words"))), "array<string>")
         listed = topics.select(*self.key).distinct().withColumn("stop_words", stop_words)
         kinds = {**tables, "stop_words": listed}

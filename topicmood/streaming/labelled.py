@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,7 +77,8 @@ class LiveModels(TableUpdateJob):
         self.models = CountStore(spark, f"{output_dir}/models")
         self.table = self.models.table
         self._scale = scale
-        self._features = features
+        # A rare term may become frequent later, so none can be ruled out.
+        self._features = replace(features, sketch=False)
 
     def read(self) -> DataFrame:
         parameters = term_parameters(self.models.load_naive_bayes().terms)
