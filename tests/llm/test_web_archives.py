@@ -107,3 +107,20 @@ def test_a_changed_block_fails_its_digest():
     record = gzip.decompress(warc_record({"WARC-Type": "resource"}, b"payload"))
     with pytest.raises(ValueError, match="digest"):
         list(read_warc(io.BytesIO(record.replace(b"payload", b"PAYLOAD"))))
+
+
+@pytest.mark.parametrize("version", [1, 2])
+def test_urls_and_content_types_may_hold_spaces(version):
+    url, content_type = "http://a/b c 19990101 d", "text/html; charset=utf-8"
+    archive = arc(version, (url, "20010203040506", b"body"))
+    _, record = read_arc(io.BytesIO(archive.replace(b"text/plain", content_type.encode())))
+    assert (record.url, record.date, record.block) == (url, "2001-02-03T04:05:06Z", b"body")
+    assert (record.fields["ip"], record.fields["content_type"]) == ("192.0.2.1", content_type)
+
+
+def test_a_very_long_url_survives_both_readers(spark, tmp_path):
+    url = "http://a/" + "x" * 2**21
+    (tmp_path / "long.arc").write_bytes(arc(2, (url, "20010203040506", HEAD + b"body")))
+    sources = table(spark, [(str(tmp_path / "long.arc"),)], "path string")
+    records = read_warc_files(convert_arc(sources, str(tmp_path / "warc")))
+    assert records.where("url IS NOT NULL").select("url", "payload").collect() == [(url, b"body")]

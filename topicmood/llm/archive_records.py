@@ -1,7 +1,7 @@
 """Reading ARC records, and reading and writing WARC records, one at a time from a stream.
 
-A record's end is known only from its declared length, so a payload may hold anything. Damage
-raises `ValueError`: after a wrong length, nothing that follows can be trusted.
+A record's end is known only from its declared length, so a payload may hold anything. Header lines
+may have any length. Damage raises `ValueError`: after a wrong length, nothing can be trusted.
 """
 
 from __future__ import annotations
@@ -26,7 +26,9 @@ ARC_FIELDS = {
 COMPRESSION_LEVEL = 3
 
 _ARC_PREAMBLE = b"filedesc://"
-_MAX_LINE_BYTES = 2**20
+# How a header line starts. Old crawlers left spaces in URLs and in content types, so those two are
+# told apart by the address and the date between them.
+_ARC_HEADER_START = re.compile(r"(.*) ([^ ]*) ([0-9]{8,17}) (.*)")
 _HTTP_HEADERS_END = re.compile(rb"\r?\n\r?\n")
 
 
@@ -67,8 +69,10 @@ def read_arc(stream: BinaryIO) -> Iterator[ArcRecord]:
             names = ARC_FIELDS.get(int(block.partition(b" ")[0]))
         if names is None:
             raise ValueError("no version block of ARC 1 or 2")
-        # Fields are counted from the right, because old crawlers left spaces in URLs.
-        url, *values = line.decode(errors="replace").rsplit(" ", len(names))
+        start, *rest = line.decode(errors="replace").rsplit(" ", len(names) - 3)
+        if not (leading := _ARC_HEADER_START.fullmatch(start)):
+            raise ValueError(f"expected an ARC header line, found {line[:40]!r}")
+        url, *values = *leading.groups(), *rest
         yield ArcRecord(number, url, dict(zip(names, values, strict=True)), block)
 
 
@@ -78,7 +82,7 @@ def read_warc(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
         if not line.startswith(b"WARC/"):
             raise ValueError(f"expected a WARC record, found {line[:40]!r}")
         headers: dict[str, str] = {}
-        while field := stream.readline(_MAX_LINE_BYTES).decode(errors="replace").rstrip("\r\n"):
+        while field := stream.readline().decode(errors="replace").rstrip("\r\n"):
             if field[0] in " \t" and headers:
                 headers[next(reversed(headers))] += " " + field.strip()
             else:
@@ -113,7 +117,7 @@ def digest(data: bytes) -> str:
 
 def _first_lines(stream: BinaryIO) -> Iterator[bytes]:
     """The next line that isn't blank, wherever the stream then stands."""
-    while line := stream.readline(_MAX_LINE_BYTES):
+    while line := stream.readline():
         if line := line.rstrip():
             yield line
 

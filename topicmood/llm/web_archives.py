@@ -86,7 +86,8 @@ def read_warc_files(files: DataFrame) -> DataFrame:
     """One row per record of the WARC file at each `path`, plain or gzipped.
 
     `payload_digest` is bare base 32. A revisit has that of the full payload, an empty `payload`,
-    and the `record_id` of its original as `refers_to`.
+    and the `record_id` of its original as `refers_to`. Null paths and other columns are ignored, a
+    repeated path is read each time, and no paths give no rows.
     """
     return _map_files(files.select("path").dropna(), _list_records, _RECORDS)
 
@@ -95,7 +96,8 @@ def resolve_revisits(records: DataFrame, name: Column) -> DataFrame:
     """The captures among `read_warc_files`' records, each with the size of its full payload.
 
     `name` is an expression that identifies a capture, such as its URL. A revisit also gets that of
-    its original as `original_name`; if the original is missing, that and the size are null.
+    its original as `original_name`; if the original is missing, that and the size are null. Null
+    names are kept, and no records give no rows. Record ids must not repeat.
     """
     captures = records.where(F.col("record_type").isin("response", "resource", "revisit"))
     size = F.octet_length("payload").cast("long").alias("size")
