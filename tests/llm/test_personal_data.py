@@ -1,15 +1,16 @@
-"""All names, addresses and numbers here are made up for the tests."""
+"""All names, addresses, numbers and credentials here are made up for the tests."""
 
+import math
 import re
 import time
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.texts import CLASHING, ODD_ROWS, sentences, table
-from topicmood.llm.mentions import KINDS, find_mentions
+from topicmood.llm.mentions import CANDIDATE, KINDS, SEED_KINDS, context_patterns, find_mentions
 from topicmood.llm.personal_data import PersonalData
 
 FORMS = {
@@ -58,7 +59,7 @@ def test_known_forms_are_found_as_a_plain_search_finds_them(text):
     assert [span for span in find_mentions(text) if span[0] in KINDS] == [*by_plain_search(text)]
 
 
-@pytest.mark.parametrize("unit", ["a", "1", "a.", "a@", "1.", "+1 (", "a-"])
+@pytest.mark.parametrize("unit", ["a", "1", "a.", "a@", "1.", "+1 (", "a-", "key=", "aB "])
 def test_long_runs_take_linear_time(unit):
     started = time.process_time()
     list(find_mentions("@ 1.1.1." + unit * 100_000))
@@ -76,6 +77,58 @@ def test_patterns_discover_identifiers_over_two_iterations(spark):
     assert discovered == {"ZZ9981", *(f"XK{n:04}" for n in range(15))}
 
 
+def by_plain_scoring(texts, settings):
+    """Each discovered value's confidence, from the graph held in dictionaries."""
+    fillers = defaultdict(dict)
+    for text in texts:
+        for kind, start, end in find_mentions(text):
+            for pattern in context_patterns(text, start, end):
+                fillers[pattern][text[start:end]] = kind
+    found = {}
+    while True:
+        trusts = defaultdict(list)
+        for kinds in fillers.values():
+            evidence = sum(kind in SEED_KINDS or found.get(v, 0) for v, kind in kinds.items())
+            trust = evidence / (len(kinds) + settings.doubt)
+            for value, kind in kinds.items():
+                if kind == CANDIDATE and trust >= settings.min_confidence:
+                    trusts[value].append(trust)
+        doubts = {value: math.prod(1 - trust for trust in own) for value, own in trusts.items()}
+        before, found = found, {v: settings.decay * (1 - doubt) for v, doubt in doubts.items()}
+        if len(found) == len(before):
+            return found
+
+
+def test_a_long_chain_is_followed_to_its_end_with_the_confidences_of_plain_scoring(spark):
+    cues = ["mail", "ping", "badge", "desk", "login", "alias"]
+    texts = [f"mail user{n}@example.com" for n in range(200)] + ["alias q7", "alias janeDoe"]
+    for step, (cue, following) in enumerate(zip(cues, cues[1:])):
+        texts += [f"{c} v{step}_{n}" for n in range(60 - 10 * step) for c in (cue, following)]
+    settings = PersonalData(min_confidence=0.02)
+    annotated = settings.annotate(table(spark, [*enumerate(texts)])).collect()
+    spans = [(row.text, span) for row in annotated for span in row.spans if span.kind not in KINDS]
+    found = {text[span.start : span.end]: span.confidence for text, span in spans}
+    assert {"q7", "janeDoe"} < found.keys()
+    assert found == pytest.approx(by_plain_scoring(texts, settings), abs=1e-7)
+
+
+def test_contexts_are_whole_tokens_however_far_away():
+    text = "a" * 200 + " Call" + " " * 500 + "x1" + "\n" * 500 + "now!"
+    patterns = context_patterns(text, text.index("x1"), text.index("x1") + 2)
+    assert patterns == ["call <>", "a" * 200 + " call <>", "call <> now", "<> now !"]
+
+
+def test_assigned_secrets_are_masked_and_prose_about_keys_is_not(spark):
+    texts = {
+        'api_key = "abcdefghijkl" ok': 'api_key = "<SECRET>" ok',
+        "TOKEN=0123456789abcdef!!": "TOKEN=<SECRET>!!",
+        '{"password": "made-up-word"}': '{"password": "<SECRET>"}',
+        "The key: understanding. Total = something": "The key: understanding. Total = something",
+    }
+    masked = PersonalData().redact(table(spark, [*enumerate(texts)]))
+    assert [row.text for row in sorted(masked.collect())] == [*texts.values()]
+
+
 def test_masking_changes_the_spans_and_nothing_else(spark):
     masked = PersonalData(max_iterations=1).redact(table(spark, ROWS)).collect()
     texts = {row.doc_id: row.text for row in masked}

@@ -7,16 +7,22 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import islice
+
+import regex
 
 # The kinds that have a form. Where two start at the same place, they are listed in this order.
 KINDS = ("email", "ip", "card", "phone")
+# The value that is assigned to a key, token or password.
+SECRET = "secret"
+SEED_KINDS = (*KINDS, SECRET)
 # An identifier of no known form, which only its contexts can show to be personal.
 CANDIDATE = "candidate"
 # Something that looks like an identifier but is known to be none.
 HARMLESS = "harmless"
 
 # A text without any of these has no mentions.
-TELLTALE = "[0-9@]"
+TELLTALE = """[0-9@_=]|[a-z][A-Z]|: ?["']"""
 
 _EMAIL = r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 _EMAIL_HERE = re.compile(_EMAIL)
@@ -24,15 +30,18 @@ _EMAIL_LATER = re.compile(rf"(?<![A-Za-z0-9._%+-]){_EMAIL}")
 _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+_SECRET = regex.compile(
+    r"""(?i)(?:=|:(?= ?["']))(?<=(?:key|token|secret|password)["']? ?.) ?["']?\K[\w+/=-]{8,}"""
+)
 
-# Letters and digits, perhaps with inner punctuation, among which is a digit or an at sign.
-_IDENTIFIER = re.compile(r"(?<![\w@./-])[^\W\d]*+(?:[./-][^\W\d]*+)*+[0-9@][\w@./-]*+")
-_MIN_IDENTIFIER = 6
-# Dates, and numbers with a decimal point.
-_QUANTITY = re.compile(r"\d{4}-\d\d-\d\d|\d\d?[./]\d\d?[./](?:\d\d){1,2}|\d+\.\d+")
+# Letters and digits, perhaps with inner punctuation, that make no ordinary word: among them is a
+# digit, an at sign, an underscore, or a capital after a small letter.
+_IDENTIFIER = re.compile(r"(?<![\w@./-])(?=[\w./-]*?(?:[0-9@_]|[a-z][A-Z]))[\w@./-]++")
+# Dates, numbers with a decimal point, and small whole ones.
+_QUANTITY = re.compile(r"\d{4}-\d\d-\d\d|\d\d?[./]\d\d?[./](?:\d\d){1,2}|\d+\.\d+|\d{1,3}")
 
-_CONTEXT_TOKEN = re.compile(r"\w+|[^\w\s]")
-_CONTEXT_CHARS = 64
+_LATER_TOKEN = regex.compile(r"\w+|[^\w\s]")
+_EARLIER_TOKEN = regex.compile(_LATER_TOKEN.pattern, regex.REVERSE)
 
 
 def find_mentions(text: str) -> Iterator[tuple[str, int, int]]:
@@ -48,16 +57,16 @@ def find_mentions(text: str) -> Iterator[tuple[str, int, int]]:
     for match in _IDENTIFIER.finditer(text):
         value = match[0].strip("./-")
         start = match.start() + match[0].index(value)
-        if len(value) >= _MIN_IDENTIFIER and claimed.find(1, *match.span()) < 0:
+        if value.strip("@_") and claimed.find(1, *match.span()) < 0:
             yield HARMLESS if _QUANTITY.fullmatch(value) else CANDIDATE, start, start + len(value)
 
 
 def context_patterns(text: str, start: int, end: int) -> list[str]:
     """The lexical patterns that a mention fills: the tokens next to it, around a slot."""
-    before = _CONTEXT_TOKEN.findall(text[max(start - _CONTEXT_CHARS, 0) : start].lower())
-    after = _CONTEXT_TOKEN.findall(text[end : end + _CONTEXT_CHARS].lower())
+    before = [token[0].lower() for token in islice(_EARLIER_TOKEN.finditer(text, 0, start), 2)]
+    after = [token[0].lower() for token in islice(_LATER_TOKEN.finditer(text, end), 2)]
     return [
-        " ".join([*before[len(before) - n_before :], "<>", *after[:n_after]])
+        " ".join([*reversed(before[:n_before]), "<>", *after[:n_after]])
         for n_before, n_after in ((1, 0), (2, 0), (1, 1), (0, 2))
         if n_before <= len(before) and n_after <= len(after)
     ]
@@ -76,6 +85,8 @@ def _formed(text: str) -> Iterator[tuple[str, re.Match, bool]]:
             yield "card", match, _passes_luhn(digits)
     for match in _PHONE.finditer(text):
         yield "phone", match, 9 <= len(_digits(match[0])) <= 15
+    for match in _SECRET.finditer(text):
+        yield SECRET, match, True
 
 
 def _digits(value: str) -> list[int]:

@@ -1,21 +1,26 @@
 """Finding and masking personal data, with patterns bootstrapped from the corpus itself.
 
-E-mail and IP addresses, card and phone numbers are known by their form, and are the *seeds*. The
-words around them are *patterns*. Patterns and the identifiers that fill them make a graph, which
-is scored iteratively, as in Snowball (Agichtein and Gravano, 2000):
+E-mail and IP addresses, card and phone numbers, and the values assigned to keys and passwords are
+known by their form, and are the *seeds*. The words around them are *patterns*. Patterns and the
+identifiers that fill them make a graph, which is scored iteratively, as in Snowball (Agichtein and
+Gravano, 2000):
 
 - a pattern's confidence is the share of its distinct identifiers that are held to be personal;
 - an unknown identifier gets its confidence from the trusted patterns that it fills.
 
-What one iteration discovers vouches for new patterns in the next. Only mentions are shuffled.
+What one iteration discovers vouches for new patterns in the next, until one finds nothing new.
+Only mentions are shuffled. Codes and handles of any length can be discovered, but ordinary words,
+and so plain names, can't.
 
-Null and empty texts have no spans. Every input row gives one output row, with all its columns;
-repeated rows add no evidence, and a null `doc_id` does no harm. An empty table gives no rows.
+Null and empty texts have no spans, and long ones are read whole. Every input row gives one output
+row, with all its columns; repeated rows add no evidence, and a null `doc_id` does no harm. An empty
+table gives no rows.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import count
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -25,7 +30,7 @@ from pyspark.sql import functions as F
 from topicmood.llm.mentions import (
     CANDIDATE,
     HARMLESS,
-    KINDS,
+    SEED_KINDS,
     TELLTALE,
     context_patterns,
     find_mentions,
@@ -51,20 +56,21 @@ class PersonalData:
 
     A pattern is trusted from `min_confidence` on. It starts with `doubt` imagined identifiers
     against it, so a rare one isn't trusted by luck. Confidence falls by `decay` with each step away
-    from the seeds, which keeps the search from drifting.
+    from the seeds, which keeps the search from drifting. `max_iterations` may end it early.
     """
 
     min_confidence: float = 0.7
     doubt: float = 2.0
     decay: float = 0.95
-    max_iterations: int = 4
+    max_iterations: int | None = None
 
     def annotate(self, documents: DataFrame) -> DataFrame:
         """Add or replace `spans`: `start`, `end`, `kind` and `confidence`, by start and kind."""
         texts = keyed_texts(documents.drop("spans"), "struct(*) AS document")
         with Scratch(documents.sparkSession) as scratch:
             mentions = scratch.stash(map_texts(texts.drop("document"), _mentions, _MENTIONS))
-            formed = mentions.where(F.col("kind").isin(*KINDS)).withColumn("confidence", F.lit(1.0))
+            seeds = mentions.where(F.col("kind").isin(*SEED_KINDS))
+            formed = seeds.withColumn("confidence", F.lit(1.0))
             candidates = mentions.where(F.col("kind") == CANDIDATE)
             found = self._discover(mentions, scratch).join(candidates, spread_by=["text_id"])
             spans = union_all([formed, found.withColumn("kind", F.lit(DISCOVERED))])
@@ -83,7 +89,7 @@ class PersonalData:
         """The `value` and `confidence` of each candidate that fills a trusted pattern."""
         filled = mentions.select("value", "kind", F.explode("patterns").alias("pattern"))
         edges = filled.groupBy("pattern", "value").agg(
-            F.bool_or(F.col("kind").isin(*KINDS)).alias("is_seed"),
+            F.bool_or(F.col("kind").isin(*SEED_KINDS)).alias("is_seed"),
             F.bool_or(F.col("kind") == HARMLESS).alias("is_harmless"),
         )
         edges = scratch.stash(edges)
@@ -93,13 +99,13 @@ class PersonalData:
         any_is_right = 1 - F.product(1 - F.col("trust"))
 
         evidence, n_found = seeded, 0
-        for _ in range(max(self.max_iterations, 1)):
+        for iteration in count(1):
             patterns = evidence.groupBy("pattern").agg(F.round(doubted, 9).alias("trust"))
             trusted = Lookup(patterns.where(F.col("trust") >= self.min_confidence), ["pattern"])
             vouched = trusted.join(unknown, spread_by=["value"]).groupBy("value")
             confidence = F.round(self.decay * any_is_right, 9).alias("confidence")
             found = Lookup(vouched.agg(confidence), ["value"])
-            if found.n_rows == n_found:
+            if found.n_rows == n_found or iteration == self.max_iterations:
                 break
             evidence = union_all([seeded, found.join(unknown, spread_by=["pattern"])])
             n_found = found.n_rows
@@ -108,7 +114,7 @@ class PersonalData:
 
 def _listed_per_text(spans: DataFrame) -> DataFrame:
     """One row per text, with an array for each field of its spans."""
-    order = F.array_position(F.lit([*KINDS, DISCOVERED]), F.col("kind")).alias("order")
+    order = F.array_position(F.lit([*SEED_KINDS, DISCOVERED]), F.col("kind")).alias("order")
     listed = F.sort_array(F.collect_set(F.struct("start", order, "end", "kind", "confidence")))
     fields = [f"spans.{name}" for name in ("start", "end", "kind", "confidence")]
     return spans.groupBy(TEXT_KEY).agg(listed.alias("spans")).select(*TEXT_KEY, *fields)

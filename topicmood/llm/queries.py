@@ -12,7 +12,7 @@ from topicmood.llm import bpe
 from topicmood.llm.collocations import Collocations
 from topicmood.llm.fill_in_middle import FillInMiddle
 from topicmood.llm.language_model import TrigramModel
-from topicmood.llm.mentions import KINDS
+from topicmood.llm.mentions import KINDS, SECRET
 from topicmood.llm.mixing import Mix
 from topicmood.llm.near_duplicates import NearDuplicates
 from topicmood.llm.personal_data import DISCOVERED, PersonalData
@@ -95,13 +95,13 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return f"bigint(size(filter(spans, s -> s.kind = '{kind}'))) AS n_{kind}"
 
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    formed = listed(f"filter(spans, s -> s.kind != '{DISCOVERED}')")
+    formed = listed(f"filter(spans, s -> s.kind IN {KINDS})")
     return PersonalData().annotate(documents).selectExpr(
         "doc_id",
         *map(counted, KINDS),
         f"sha2({formed}, 256) AS base_sha256",
         f"{listed('spans')} AS spans",
-        counted(DISCOVERED),
+        *map(counted, (SECRET, DISCOVERED)),
     )
 
 
