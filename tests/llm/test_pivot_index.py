@@ -1,7 +1,9 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.texts import table
+from topicmood.kernels.arrays import to_lists
 from topicmood.llm import pivot_index
 from topicmood.llm.pivot_index import PivotIndex, link_embeddings
 
@@ -50,6 +52,39 @@ def test_calibration_holds_on_other_pairs_at_any_size(n_vectors):
     assert np.mean(found) >= 0.95
 
 
+def on_a_cone(directions, mean_cosine=0.6):
+    shared = np.full((len(directions), 1), np.sqrt(mean_cosine))
+    return np.hstack([shared, np.sqrt(1 - mean_cosine) * directions])
+
+
+def test_lists_stay_short_when_embeddings_share_a_direction():
+    def pairs_and_entries(n_vectors):
+        vectors = on_a_cone(unit(np.random.default_rng(2).standard_normal((n_vectors, 127))))
+        index = PivotIndex.fitted(vectors[: pivot_index.SAMPLE_VECTORS], n_vectors, 0.9, 0.98)
+        found = [index.permutations(some, index.codebooks()) for some in np.split(vectors, 20)]
+        sizes = np.bincount(np.vstack(found)[:, : index.n_listed].ravel())
+        return np.array([sizes @ (sizes - 1) / 2, sizes.sum()])
+
+    few, many = pairs_and_entries(20_000), pairs_and_entries(80_000)
+    assert (many <= 6 * few).all() and many[0] < 0.4 * 80_000**2 / 2
+
+
+def test_links_are_found_among_embeddings_that_share_a_direction(spark):
+    chance = np.random.default_rng(3)
+    directions = unit(chance.standard_normal((30_000, 63)))
+    # Two vectors of the cone have a cosine of 0.9 if their own directions have one of 0.75.
+    vectors = on_a_cone(np.vstack([at_cosine(directions[:500], 0.7501, chance), directions]))
+    assert PivotIndex.fitted(vectors[-1000:], len(vectors), 0.9, 0.98).centre
+    rows = pa.table({"vec_id": np.arange(len(vectors)), "embedding": to_lists(vectors)})
+    planted = link_embeddings(spark.createDataFrame(rows)).where("vec_id BETWEEN 500 AND 999")
+    assert planted.where("component_id = vec_id - 500").count() >= 0.95 * 500
+
+
+def test_a_cosine_of_exactly_the_threshold_links(spark):
+    rows = [(1, [10.0, 0.0, 0.0, 0.0]), (2, [9.0, 3.0, 3.0, 1.0])]
+    assert sorted(link_embeddings(table(spark, rows, SCHEMA)).collect())[1] == (2, 1, 1, False)
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     rows = [

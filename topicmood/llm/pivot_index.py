@@ -9,6 +9,10 @@ Pivots are random, so the chance of finding a pair depends on its angle alone, h
 cluster. It is measured on made-up pairs right at the threshold, and the index is set to reach
 `recall` there. The number of pivots grows with the table, which keeps lists short. Long lists are
 cut into tiles, and a tile emits counts and a spanning forest, never its pairs.
+
+Embeddings often share a direction, and would then all choose the same pivots. So if a sample shows
+that it pays, they are described as seen from their *centre*. Angles are wider from there, and the
+index is set for those.
 """
 
 from __future__ import annotations
@@ -37,6 +41,13 @@ TASK_ENTRIES = 2**15
 # A pivot is the sum of one point from each of a few codebooks, which hold at most this many.
 CODEBOOK_POINTS = 2**12
 MIN_PIVOTS = 2**8
+# Pivots are provided for as many listings per vector as are needed, within these limits. More
+# pivots would shorten the lists further, but each vector would have to be copied to more of them.
+PLANNED_LISTINGS = (8, 16)
+# The centre is fitted on at most this many vectors.
+SAMPLE_VECTORS = 2**10
+# Seen from the centre, links must have at least this cosine for all but a few of the vectors.
+MIN_CENTRED_COSINE = 0.5
 
 _TRIAL_PAIRS = 2**10
 _DESCRIBED_ROWS = 2**8
@@ -55,18 +66,68 @@ class PivotIndex:
     length: int = 32
     n_listed: int = 32
     min_shared: int = 1
+    centre: tuple[float, ...] = ()
+
+    @classmethod
+    def fitted(
+        cls, sample: np.ndarray, n_vectors: int, threshold: float, recall: float
+    ) -> PivotIndex:
+        """The index, with a centre or without, that is cheaper for vectors like the `sample`."""
+        settings = n_vectors, sample.shape[1], threshold, recall
+        plain = cls.calibrated(*settings)
+        sample = np.unique(_unit(sample), axis=0)
+        if len(sample) <= LIST_VECTORS:
+            return plain
+
+        # A centre inside a tight crowd would scatter its links, so it may lie only part of the way.
+        for share in np.linspace(1, 0, 11):
+            centre = share * sample.mean(axis=0)
+            squares = np.maximum(((sample - centre) ** 2).sum(axis=1), 1e-12)
+            cosines = np.maximum(1 - (1 - threshold) / squares, 0)
+            if np.quantile(cosines, (1 - recall) / 4) >= min(MIN_CENTRED_COSINE, threshold):
+                break
+        centred = replace(cls.calibrated(*settings, cosines), centre=tuple(centre.tolist()))
+
+        def cost(index: PivotIndex) -> float:
+            listed = index.permutations(sample, index.codebooks())[:, : index.n_listed]
+            _, sizes = np.unique(listed, return_counts=True)
+            n_met = n_vectors * (sizes @ (sizes - 1)) / len(sample) ** 2
+            return n_met + index.n_listed * LIST_VECTORS
+
+        return min(plain, centred, key=cost)
 
     @classmethod
     def calibrated(
-        cls, n_vectors: int, dimensions: int, threshold: float, recall: float
+        cls,
+        n_vectors: int,
+        dimensions: int,
+        threshold: float,
+        recall: float,
+        cosines: np.ndarray | None = None,
     ) -> PivotIndex:
-        """The cheapest index that finds `recall` of the pairs whose cosine is just `threshold`."""
+        """The cheapest index that finds `recall` of the pairs whose cosine is just `threshold`.
+
+        `cosines` are those that such pairs have as seen from a centre.
+        """
         if not (0 < threshold <= 1 and 0 < recall < 1):
             raise ValueError("threshold and recall must lie between 0 and 1")
-        index = cls(threshold, max(dimensions, 2), max(8 * n_vectors // LIST_VECTORS, MIN_PIVOTS))
-        shape = (_TRIAL_PAIRS, index.dimensions, 2)
+        dimensions = max(dimensions, 2)
+        shape = (_TRIAL_PAIRS, dimensions, 2)
         axes = np.linalg.qr(np.random.default_rng(1).standard_normal(shape)).Q
-        pairs = axes[..., 0], axes @ [threshold, np.sqrt(1 - threshold**2)]
+        along = np.resize(threshold if cosines is None else cosines, (_TRIAL_PAIRS, 1))
+        pairs = axes[..., 0], along * axes[..., 0] + np.sqrt(1 - along**2) * axes[..., 1]
+
+        planned, most = PLANNED_LISTINGS
+        while True:
+            n_pivots = max(planned * n_vectors // LIST_VECTORS, MIN_PIVOTS)
+            index = cls(threshold, dimensions, n_pivots)._finding(pairs, recall)
+            if min(index.n_listed, most) <= planned:
+                return index
+            planned = min(index.n_listed, most)
+
+    def _finding(self, pairs: tuple[np.ndarray, np.ndarray], recall: float) -> PivotIndex:
+        """This index, set to find `recall` of some trial pairs."""
+        index = self
         while True:
             one, other = (index.permutations(vectors, index.codebooks()) for vectors in pairs)
             pair, *ranks = np.nonzero(one[:, :, None] == other[:, None, :])
@@ -87,6 +148,7 @@ class PivotIndex:
 
     def permutations(self, vectors: np.ndarray, codebooks: np.ndarray) -> np.ndarray:
         """The numbers of each vector's nearest pivots by inner product, nearest first."""
+        vectors = _unit(vectors) - self.centre if self.centre else vectors
         nearness = np.zeros((len(vectors), 1), np.float32)
         pivots = np.zeros((len(vectors), 1), np.int64)
         for points in codebooks:
@@ -169,9 +231,11 @@ def link_embeddings(vectors: DataFrame, threshold: float = 0.9, recall: float =
         firsts = [F.min(name).alias(name) for name in ("vec_id", "embedding")]
         distinct = distinct.agg(*firsts, F.count("*").alias("n_copies"))
 
-        sizes = rows.where("digest IS NOT NULL").selectExpr("count(*)", "max(size(embedding))")
-        n_vectors, dimensions = sizes.first()
-        index = PivotIndex.calibrated(n_vectors, dimensions or 0, threshold, recall)
+        usable = rows.where("digest IS NOT NULL")
+        n_vectors, dimensions = usable.selectExpr("count(*)", "max(size(embedding))").first()
+        drawn = usable.orderBy(F.xxhash64("vec_id")).limit(SAMPLE_VECTORS).toArrow()
+        sample = _matrix(drawn["embedding"].combine_chunks(), max(dimensions or 0, 2))
+        index = PivotIndex.fitted(sample, n_vectors, threshold, recall)
         schema = extended(distinct, distinct.columns, "permutation array<bigint>")
         described = scratch.stash(map_batches(distinct, index.describe, schema))
         found = scratch.stash(_search(described.drop("digest"), index, n_vectors))
@@ -210,6 +274,10 @@ def _highest(values: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     return np.take_along_axis(values, columns, 1), columns
 
 
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
 def _matrix(embeddings: pa.Array, dimensions: int) -> np.ndarray:
     """Doubles, padded with zeros, and scaled by a power of two so that products can't overflow."""
     vectors = np.zeros((len(embeddings), dimensions))
