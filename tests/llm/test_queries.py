@@ -1,5 +1,6 @@
 """The queries and the pipeline on the shared test tables."""
 
+import os
 import zlib
 from collections import Counter
 from hashlib import sha256
@@ -7,6 +8,7 @@ from hashlib import sha256
 import duckdb
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.compare import assert_same_rows
@@ -98,6 +100,47 @@ def test_personal_data_is_listed_by_start(spark, small_data_dir, texts):
         assert Counter({kind: row[f"n_{kind}"] for kind in KINDS}) == Counter(s[0] for s in spans)
 
 
+def test_embedding_links_are_those_of_all_pairs(spark, data_dir):
+    embeddings = queries.read_table(spark, data_dir, "embeddings")
+    ids, vectors = zip(*embeddings.select("vec_id", "embedding").collect())
+    directions = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    n_links = (directions @ directions.T >= 0.9).sum(axis=1) - 1
+    found = queries.embedding_groups(spark, data_dir).select("vec_id", "n_links")
+    assert_same_rows(found, [*zip(ids, n_links.tolist())])
+
+
+def test_near_duplicate_groups_are_those_of_all_pairs(spark, small_data_dir, texts):
+    found = queries.near_duplicate_groups(spark, small_data_dir).select("doc_id", "component_id")
+    assert dict(found.collect()) == by_brute_force([*texts.items()])
+
+
+def test_the_mix_is_the_front_of_the_pareto_order(spark, data_dir):
+    identity = "unhex(md5(to_json(struct(doc_id, source, xxhash64(text)))))"
+    documents = queries.read_table(spark, data_dir, "documents")
+    hashes = dict(documents.selectExpr("doc_id", f"xxhash64({identity}, 0)").collect())
+
+    def odds_ratio(row):
+        uniform = hashes[row.doc_id] % 2**64 / 2**64
+        return uniform / (1 - uniform) * (1 - row.inclusion) / max(row.inclusion, 1e-99)
+
+    drawn = queries.source_mix(spark, data_dir).where("size > 0").collect()
+    for source, size, target in {(row.source, row.source_size, row.target) for row in drawn}:
+        whole_copies, words_left = divmod(target, size)
+        for row in sorted((row for row in drawn if row.source == source), key=odds_ratio):
+            assert row.taken == row.size * (whole_copies + (row.size / 2 <= words_left))
+            words_left -= row.size
+
+
+def test_token_digests_are_those_of_the_tokenizers_library(spark, small_data_dir, texts):
+    library = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{queries.TOKENIZER_FILE}")
+    expected = []
+    for doc_id, text in texts.items():
+        ids = library.encode(text or "", add_special_tokens=False).ids
+        outputs = np.array(ids, "<u4"), library.decode(ids, skip_special_tokens=False).encode()
+        expected.append((doc_id, len(ids), *(sha256(output).hexdigest() for output in outputs)))
+    assert_same_rows(queries.token_digests(spark, small_data_dir), expected)
+
+
 def test_every_stage_of_the_pipeline_takes_effect(spark, small_data_dir, texts):
     documents = queries.read_table(spark, small_data_dir, "documents")
     good, distinct, masked, mixed, encoded = through_the_stages(spark, documents, small_data_dir)
@@ -122,3 +165,8 @@ def test_the_pipeline_carries_odd_rows_and_extra_columns_through(spark, tmp_path
     assert [len(kept) for kept in stages[:3]] == [6, 5, 5]
     assert {row.doc_id for row in stages[-1]} == {1, 9004, 9005, 9006, None}
     assert {(row.score, row.spans, row.size) for row in stages[-1]} == {("extra",) * 3}
+
+
+def test_an_empty_table_passes_every_stage(spark, small_data_dir):
+    stages = through_the_stages(spark, table(spark, [], DOCUMENTS), small_data_dir)
+    assert stages == [[]] * len(corpus_pipeline.STAGES)
