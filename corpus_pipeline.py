@@ -2,6 +2,9 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All
 but the last return the columns of `documents`.
+
+In every stage, any column may be null, texts of any length are handled whole, further columns are
+carried along whatever their names, and an empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -24,29 +27,46 @@ from topicmood.runtime import Scratch, stash
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects.
+
+    A null text is judged like an empty one, repeated rows alike, and a score of just 0.5 stays.
+    """
     classifier = NeighbourClassifier.fit(docs, read_quality_labels(spark, sf_dir))
     return classifier.keep_good(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
+    """Keep one document of each group of near duplicates: that with the lowest `doc_id`.
+
+    Repeated rows become one. Texts without words, null or not, are one group.
+    """
     return NearDuplicates().drop(docs)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data with tags, and bring `n_chars` up to date."""
+    """Replace personal data with tags, and bring `n_chars` up to date.
+
+    Every row stays, also a repeated one. Null and empty texts are unchanged.
+    """
     return PersonalData().redact(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until the sources have their target weights."""
+    """Leave out or repeat documents until the sources have their target weights.
+
+    Texts without words are left out. The null source is a source like any other, repeated rows are
+    drawn together, and ties go by a hash of the row.
+    """
     mix = Mix(docs)
     return mix.apply(draw_standard_mix(mix))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text with its `token_ids`, and a digest of what they decode to."""
+    """Replace each text with its `token_ids`, and a digest of what they decode to.
+
+    Every row stays, and a null text has no tokens. Columns named `token_ids`, `n_tokens` or
+    `decoded_sha256` are replaced, and one named `decoded` is dropped.
+    """
     tokens = bpe.round_trip(docs, read_vocabulary(), readable=False)
     return tokens.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
