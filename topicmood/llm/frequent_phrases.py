@@ -14,7 +14,7 @@ shards are few and large, and many tasks mine each: every one counts a range of
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sized
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
@@ -28,7 +28,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicmood.kernels.arrays import runs
-from topicmood.llm.packets import as_binary, pack, packet_bounds, unpack, utf8_bytes
+from topicmood.llm.packets import (
+    as_binary,
+    distinct,
+    pack,
+    packet_bounds,
+    shard_order,
+    unpack,
+    utf8_bytes,
+)
 from topicmood.llm.tasks import (
     Batches,
     Columns,
@@ -38,7 +46,7 @@ from topicmood.llm.tasks import (
     map_rows,
     map_shards,
 )
-from topicmood.llm.words import GOLDEN, Words, mix, text_slices
+from topicmood.llm.words import GOLDEN, Words, mix, owners_of, text_slices
 from topicmood.runtime import Scratch
 
 # No phrase reaches across any of these.
@@ -47,15 +55,17 @@ PHRASE_BREAKS = ".,;:!?\n\v\f\r"
 # There are as many shards as leave each a local support of at least this.
 MIN_LOCAL_SUPPORT = 3
 # About the most fingerprints that a task holds at a time.
-TASK_PHRASES = 2**23
+TASK_PHRASES = 2**22
 # A task deals its fingerprints to at most 2 to this power others. More ranges take more steps.
 FAN_OUT_BITS = 8
 # Fingerprints have this many bits more than it takes to number all occurrences.
 SPARE_BITS = 4
 # A filter that is too small for its candidates lets more phrases through to the exact count.
 MAX_FILTER_BYTES = 2**26
-# A task passes its exact counts on once it holds this many.
-TASK_COUNTS = 2**19
+# Candidates are counted in this much text at a time, and become strings once for all of it.
+COUNTED_BYTES = 2**22
+# A task that adds counts up passes them on once it holds this many phrases.
+TASK_COUNTS = 2**18
 
 # Only sizes tasks and fingerprints ahead of the first scan.
 _BYTES_PER_WORD = 6
@@ -65,7 +75,7 @@ _NORMALISED = bytes.maketrans(
     (ascii_lowercase + "\n" * len(PHRASE_BREAKS)).encode(),
 )
 _PACKETS = "lane bigint, range bigint, gaps binary"
-_COUNTS = "lang string, phrase string, n_words int, count bigint"
+_COUNT_PACKETS = "shard bigint, names string, counts binary"
 
 
 @dataclass(frozen=True)
@@ -79,6 +89,10 @@ class _Plan:
     # Each shard is counted in 2 to this power ranges.
     range_bits: int
 
+    @property
+    def n_tasks(self) -> int:
+        return self.n_shards << self.range_bits
+
     def fingerprints(self, hashes: np.ndarray) -> np.ndarray:
         return (hashes >> np.uint64(64 - self.fingerprint_bits)).view(np.int64)
 
@@ -108,12 +122,20 @@ def count_candidates(documents: DataFrame, min_count: int, max_words: int) -> Da
     """
     if min_count < 1 or max_words < 1:
         raise ValueError("min_count and max_words must be positive")
-    texts = documents.selectExpr("coalesce(lang, 'und') AS lang", "text")
+    texts = documents.selectExpr("hex(coalesce(lang, 'und')) AS lang", "text")
     plan = _plan(texts, min_count, max_words)
     texts = texts.withColumn("lang_hash", F.xxhash64("lang"))
     candidates = broadcast_model(texts.sparkSession, _unite(_mine_shards(texts, plan)))
-    counts = map_batches(texts, partial(_count_exactly, plan=plan, candidates=candidates), _COUNTS)
-    return counts.groupBy("lang", "phrase", "n_words").agg(F.sum("count").alias("count"))
+    count = partial(_count_exactly, plan=plan, candidates=candidates)
+    packets = map_batches(texts, count, _COUNT_PACKETS)
+    counts = map_shards(packets, plan.n_tasks, _add_counts, "name string, count bigint")
+    totals = counts.groupBy("name").agg(F.sum("count").alias("count"))
+    return totals.withColumn("parts", F.split("name", " ")).selectExpr(
+        "string(unhex(parts[0])) AS lang",
+        "substring(name, length(parts[0]) + 2) AS phrase",
+        "size(parts) - 1 AS n_words",
+        "count",
+    )
 
 
 def frequent_phrases(documents: DataFrame, min_count: int = 10, max_words: int = 3) -> DataFrame:
@@ -150,7 +172,7 @@ def _mine_shards(texts: DataFrame, plan: _Plan) -> DataFrame:
 
     def in_cells(kernel: Callable, schema: str) -> DataFrame:
         cells = packets.withColumn("shard", F.expr(f"range * {2**plan.range_bits}L + lane"))
-        return map_shards(cells, plan.n_shards << plan.range_bits, kernel, schema)
+        return map_shards(cells, plan.n_tasks, kernel, schema)
 
     while step := min(plan.range_bits - bits, FAN_OUT_BITS):
         bits += step
@@ -159,11 +181,11 @@ def _mine_shards(texts: DataFrame, plan: _Plan) -> DataFrame:
 
 
 def _unite(found: DataFrame) -> CandidateFilter:
-    """The filter of all shards' fingerprints, at 16 bits or more each as far as its bound allows."""
+    """The filter of all shards' fingerprints, at 8 bits or more each as far as its bound allows."""
     with Scratch(found.sparkSession) as scratch:
         found = scratch.stash(found)
         (n_found,) = found.agg(F.sum("n_found")).first()
-        n_words = min(2 ** ((n_found or 0) // 4).bit_length(), MAX_FILTER_BYTES // 8)
+        n_words = min(2 ** ((n_found or 0) // 8).bit_length(), MAX_FILTER_BYTES // 8)
         marks = map_rows(found, partial(_mark, n_words=n_words), "word int, bits bigint")
         merged = marks.groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
     words = np.zeros(n_words, np.int64)
@@ -172,36 +194,77 @@ def _unite(found: DataFrame) -> CandidateFilter:
 
 
 class _Phrases:
-    """The words of a slice of texts, and the phrases that they form."""
+    """The words of a slice of texts, and the phrases that they form.
+
+    A phrase's *name* is its language in hexadecimal and then its words, with spaces in between. Its
+    hash likewise starts from that of its language, and takes in one word after the other.
+    """
 
     def __init__(self, batch: pa.RecordBatch) -> None:
         data, bounds = utf8_bytes(batch["text"])
         data = np.frombuffer(data.tobytes().translate(_NORMALISED), np.uint8)
         pieces = pc.split_pattern(as_binary(data, bounds).view(pa.large_string()), "\n")
-        self.words = Words.of(pieces.values)
-        self._piece = self.words.owners
-        # The text that each word is in.
-        self.owner = pieces.value_parent_indices().to_numpy()[self._piece]
-        self._lang_hashes = batch["lang_hash"].to_numpy().view(np.uint64)
-
-    def by_length(self, plan: _Plan) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For each number of words: it, and the first word and fingerprint of every phrase."""
-        word_hashes = self.words.fingerprints()
-        starts, hashes = np.arange(len(self.owner)), self._lang_hashes[self.owner]
-        goes_on = np.append(self._piece[1:] == self._piece[:-1], False)
-        for n_words in range(1, plan.max_words + 1):
-            lasts = starts + (n_words - 1)
-            hashes = mix(hashes * GOLDEN + word_hashes[lasts])
-            yield n_words, starts, plan.fingerprints(hashes)
-            longer = np.flatnonzero(goes_on[lasts])
+        words = Words.of(pieces.values)
+        coded = words.strings.dictionary_encode()
+        self._batch, self._vocabulary = batch, coded.dictionary
+        self._word = coded.indices.to_numpy()
+        as_one_text = np.array([0, len(self._vocabulary)])
+        self._word_hashes = Words(self._vocabulary, as_one_text).fingerprints()
+        # The text that each word is in, and whether a further word follows it in its piece.
+        self.owner = owners_of(np.diff(words.bounds[pieces.offsets.to_numpy()]))
+        self._goes_on = np.ones(len(self.owner), bool)
+        self._goes_on[words.bounds[words.bounds > 0] - 1] = False
+
+    def hashes(self, max_words: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each length, the first word and the hash of every occurrence of a phrase."""
+        starts, hashes = np.arange(len(self.owner)), self._lang_hashes()[self.owner]
+        for n_before in range(max_words):
+            lasts = starts + n_before
+            hashes = self._extended(hashes, self._word[lasts])
+            yield starts, hashes
+            longer = np.flatnonzero(self._goes_on[lasts])
             starts, hashes = starts[longer], hashes[longer]
 
+    def counts(
+        self, plan: _Plan, candidates: CandidateFilter
+    ) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+        """For each length from 0, the name, hash and count of each distinct candidate.
+
+        Phrases are told apart by their words. The start of a frequent phrase is frequent too, so
+        only candidates are extended.
+        """
+        langs = self._batch["lang"].cast(pa.large_string()).dictionary_encode()
+        lang, (_, firsts) = langs.indices.to_numpy(), np.unique(langs.indices, return_index=True)
+        names, hashes = langs.dictionary, self._lang_hashes()[firsts]
+        starts, phrase = np.arange(len(self.owner)), lang[self.owner].astype(np.int64)
+        yield names, hashes, np.bincount(phrase, minlength=len(names))
+
+        for n_before in range(plan.max_words):
+            lasts = starts + n_before
+            pairs, phrase = distinct(phrase * len(self._vocabulary) + self._word[lasts])
+            shorter, word = np.divmod(pairs, len(self._vocabulary))
+            hashes = self._extended(hashes[shorter], word)
+            is_candidate = candidates.holds(plan.fingerprints(hashes))
+            kept = np.flatnonzero(is_candidate)
+            sides = names.take(shorter[kept]), self._vocabulary.take(word[kept])
+            names, hashes = pc.binary_join_element_wise(*sides, _text(" ")), hashes[kept]
+            yield names, hashes, np.bincount(phrase)[kept]
+            longer = np.flatnonzero(self._goes_on[lasts] & is_candidate[phrase])
+            starts, phrase = starts[longer], np.cumsum(is_candidate)[phrase[longer]] - 1
+
+    def _lang_hashes(self) -> np.ndarray:
+        return self._batch["lang_hash"].to_numpy().view(np.uint64)
+
+    def _extended(self, hashes: np.ndarray, word: np.ndarray) -> np.ndarray:
+        return mix(hashes * GOLDEN + self._word_hashes[word])
+
 
 def _deal_phrases(batches: Batches, plan: _Plan, bits: int) -> Iterator[Columns]:
     def keys_of(batch: pa.RecordBatch) -> np.ndarray:
         phrases = _Phrases(batch)
         shard = (batch["shard"].to_numpy() << plan.fingerprint_bits)[phrases.owner]
-        return np.concatenate([shard[at] | found for _, at, found in phrases.by_length(plan)])
+        by_length = phrases.hashes(plan.max_words)
+        return np.concatenate([shard[at] | plan.fingerprints(hashes) for at, hashes in by_length])
 
     for lane, own in groupby(text_slices(batches), lambda batch: batch["lane"][0].as_py()):
         for keys in _in_blocks(map(keys_of, own), TASK_PHRASES // 2, np.concatenate):
@@ -256,29 +319,44 @@ def _mark(packet: pa.RecordBatch, n_words: int) -> Columns:
 def _count_exactly(
     batches: Batches, plan: _Plan, candidates: Callable[[], CandidateFilter]
 ) -> Iterator[Columns]:
-    key = ["lang", "phrase", "n_words"]
-
-    def add_up(counts: list[pa.Table]) -> pa.Table:
-        groups = pa.concat_tables(counts).group_by(key, use_threads=False)
-        return groups.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"})
-
-    def counts_in(batch: pa.RecordBatch) -> pa.Table:
-        phrases = _Phrases(batch)
-        totals = np.bincount(phrases.owner, minlength=len(batch))
-        found = [(batch["lang"], pa.repeat("", len(batch)), np.zeros_like(totals), totals)]
-        for n_words, starts, fingerprints in phrases.by_length(plan):
-            starts = starts[candidates().holds(fingerprints)]
-            lengths = np.full(len(starts), n_words)
-            strings = phrases.words.joined((starts[:, None] + np.arange(n_words)).ravel(), lengths)
-            langs = batch["lang"].take(phrases.owner[starts])
-            found.append((langs, strings, lengths, np.ones_like(lengths)))
-        return add_up([pa.table(columns, [*key, "count"]) for columns in found])
-
-    for counts in _in_blocks(map(counts_in, text_slices(batches)), TASK_COUNTS, add_up):
-        yield from map(columns_of, counts.to_batches())
-
-
-def _in_blocks[Rows](parts: Iterable[Rows], size: int, join: Callable) -> Iterator[Rows]:
+    """Packets of `names`, one to a line, and their `counts`, for the task that adds them up."""
+    for batch in text_slices(batches, COUNTED_BYTES):
+        names, hashes, counts = zip(*_Phrases(batch).counts(plan, candidates()))
+        task = (np.concatenate(hashes) % plan.n_tasks).astype(np.int64)
+        order = shard_order(task)
+        starts, _ = runs(task[order])
+        bounds = np.append(starts, len(order))
+        listed = pa.LargeListArray.from_arrays(bounds, pa.concat_arrays(names).take(order))
+        yield {
+            "shard": task[order[starts]],
+            "names": pc.binary_join(listed, _text("\n")),
+            "counts": pack(np.concatenate(counts)[order], bounds),
+        }
+
+
+def _add_counts(_: int, batches: Batches) -> Iterator[Columns]:
+    def unpacked(packets: pa.RecordBatch) -> pa.Table:
+        names = pc.split_pattern(packets["names"], "\n").flatten()
+        return pa.table({"name": names, "count": unpack(packets["counts"])})
+
+    totals = []
+    slices = text_slices(batches, column="names")
+    for block in _in_blocks(map(unpacked, slices), TASK_COUNTS, list):
+        if totals and len(totals[0]) >= TASK_COUNTS:
+            yield from map(columns_of, totals.pop().to_batches())
+        groups = pa.concat_tables(totals + block).group_by("name", use_threads=False)
+        totals = [groups.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"})]
+    for table in totals:
+        yield from map(columns_of, table.to_batches())
+
+
+def _text(value: str) -> pa.Scalar:
+    return pa.scalar(value, pa.large_string())
+
+
+def _in_blocks[Block](
+    parts: Iterable[Sized], size: int, join: Callable[[list], Block]
+) -> Iterator[Block]:
     """Consecutive parts, joined into blocks of about `size` rows."""
     held, n_held = [], 0
     for part in parts:
