@@ -52,7 +52,8 @@ def by_brute_force(rows, settings, limit):
 
 def mixed_rows():
     chance = random.Random(0)
-    idioms = ["New York", "new york city hall", "É é 😀", "ｚ z", "ha ha ha ha", "a\tb", "x.y,z\x0bw"]
+    idioms = ["New York", "new york city hall", "É é 😀", "ｚ z", "ha ha ha ha"]
+    idioms += ["a\tb", "x.y,z\x0bw"]
 
     def text():
         words = [f"w{int(300 ** chance.random())}" for _ in range(60)] + chance.sample(idioms, 2)

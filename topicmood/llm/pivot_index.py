@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import combinations
 from math import ceil, log
 
 import numpy as np
@@ -39,7 +40,7 @@ BLOCK_VECTORS = 2**10
 # About how many list entries one task handles.
 TASK_ENTRIES = 2**15
 # A pivot is the sum of one point from each of a few codebooks, which hold at most this many.
-CODEBOOK_POINTS = 2**12
+CODEBOOK_POINTS = 2**13
 MIN_PIVOTS = 2**8
 # Pivots are provided for as many listings per vector as are needed, within these limits. More
 # pivots would shorten the lists further, but each vector would have to be copied to more of them.
@@ -49,7 +50,10 @@ SAMPLE_VECTORS = 2**10
 # Seen from the centre, links must have at least this cosine for all but a few of the vectors.
 MIN_CENTRED_COSINE = 0.5
 
-_TRIAL_PAIRS = 2**10
+# Trial vectors come in sets whose every two are a pair, which gives more pairs for the same work.
+_TRIAL_SETS = 2**9
+_SET_VECTORS = 4
+MIN_DIMENSIONS = _SET_VECTORS + 1
 _DESCRIBED_ROWS = 2**8
 _IS_USABLE = """exists(embedding, x -> x != 0)
                 AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"""
@@ -111,38 +115,49 @@ class PivotIndex:
         """
         if not (0 < threshold <= 1 and 0 < recall < 1):
             raise ValueError("threshold and recall must lie between 0 and 1")
-        dimensions = max(dimensions, 2)
-        shape = (_TRIAL_PAIRS, dimensions, 2)
-        axes = np.linalg.qr(np.random.default_rng(1).standard_normal(shape)).Q
-        along = np.resize(threshold if cosines is None else cosines, (_TRIAL_PAIRS, 1))
-        pairs = axes[..., 0], along * axes[..., 0] + np.sqrt(1 - along**2) * axes[..., 1]
+        dimensions = max(dimensions, MIN_DIMENSIONS)
+        shape = (_TRIAL_SETS, dimensions, MIN_DIMENSIONS)
+        shared, *own = np.linalg.qr(np.random.default_rng(1).standard_normal(shape)).Q.T
+        evenly = (np.arange(_TRIAL_SETS) + 0.5) / _TRIAL_SETS
+        along = np.quantile([threshold] if cosines is None else cosines, evenly)
+        trials = [(np.sqrt(along) * shared + np.sqrt(1 - along) * axis).T for axis in own]
+
+        def with_pivots(count: int) -> PivotIndex:
+            return cls(threshold, dimensions, max(count, MIN_PIVOTS))._finding(trials, recall)
+
+        def cost(index: PivotIndex) -> float:
+            return index.n_listed * (index.n_listed * n_vectors / index.n_pivots + LIST_VECTORS)
 
         planned, most = PLANNED_LISTINGS
-        while True:
-            n_pivots = max(planned * n_vectors // LIST_VECTORS, MIN_PIVOTS)
-            index = cls(threshold, dimensions, n_pivots)._finding(pairs, recall)
-            if min(index.n_listed, most) <= planned:
-                return index
+        index = with_pivots(planned * n_vectors // LIST_VECTORS)
+        while planned < min(index.n_listed, most):
             planned = min(index.n_listed, most)
+            index = with_pivots(planned * n_vectors // LIST_VECTORS)
+        # A further codebook makes pivots more alike, which can cost more than their number saves.
+        return min(index, with_pivots(CODEBOOK_POINTS ** (index.n_books - 1)), key=cost)
+
+    @property
+    def n_books(self) -> int:
+        return ceil(log(self.n_pivots, CODEBOOK_POINTS))
 
-    def _finding(self, pairs: tuple[np.ndarray, np.ndarray], recall: float) -> PivotIndex:
-        """This index, set to find `recall` of some trial pairs."""
-        index = self
+    def _finding(self, trials: list[np.ndarray], recall: float) -> PivotIndex:
+        """This index, set to find `recall` of the pairs that the n-th rows of the `trials` form."""
+        index, codebooks = self, self.codebooks()
         while True:
-            one, other = (index.permutations(vectors, index.codebooks()) for vectors in pairs)
+            described = [index.permutations(vectors, codebooks) for vectors in trials]
+            one, other = map(np.vstack, zip(*combinations(described, 2)))
             pair, *ranks = np.nonzero(one[:, :, None] == other[:, None, :])
-            n_needed = np.full(_TRIAL_PAIRS, index.length + 1)
+            n_needed = np.full(len(one), index.length + 1)
             np.minimum.at(n_needed, pair, np.maximum(*ranks) + 1)
             # Short lists may cause most of the misses that are allowed, and the count the rest.
             n_listed = ceil(np.quantile(n_needed, 1 - 0.8 * (1 - recall)))
-            shared = np.quantile(np.bincount(pair, minlength=_TRIAL_PAIRS), 0.2 * (1 - recall))
+            shared = np.quantile(np.bincount(pair, minlength=len(one)), 0.2 * (1 - recall))
             if n_listed <= index.length:
                 return replace(index, n_listed=n_listed, min_shared=max(int(shared), 1))
             index = replace(index, length=2 * index.length)
 
     def codebooks(self) -> np.ndarray:
-        n_books = ceil(log(self.n_pivots, CODEBOOK_POINTS))
-        shape = (n_books, ceil(self.n_pivots ** (1 / n_books)), self.dimensions)
+        shape = (self.n_books, ceil(self.n_pivots ** (1 / self.n_books)), self.dimensions)
         points = np.random.default_rng(0).standard_normal(shape, np.float32)
         return points / np.linalg.norm(points, axis=2, keepdims=True)
 
@@ -234,7 +249,8 @@ def link_embeddings(vectors: DataFrame, threshold: float = 0.9, recall: float =
         usable = rows.where("digest IS NOT NULL")
         n_vectors, dimensions = usable.selectExpr("count(*)", "max(size(embedding))").first()
         drawn = usable.orderBy(F.xxhash64("vec_id")).limit(SAMPLE_VECTORS).toArrow()
-        sample = _matrix(drawn["embedding"].combine_chunks(), max(dimensions or 0, 2))
+        dimensions = max(dimensions or 0, MIN_DIMENSIONS)
+        sample = _matrix(drawn["embedding"].combine_chunks(), dimensions)
         index = PivotIndex.fitted(sample, n_vectors, threshold, recall)
         schema = extended(distinct, distinct.columns, "permutation array<bigint>")
         described = scratch.stash(map_batches(distinct, index.describe, schema))
