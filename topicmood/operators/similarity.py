@@ -45,6 +45,8 @@ _PICKS = "topic string, row_id bigint, label int, overlap int, pick_no bigint"
 _LEVELS = "topic string, label int, overlap int, n_candidates bigint"
 # Stands in for the number of words before a string is cleaned. It decides no result.
 _SEPARATORS = "length(categories) - length(replace(replace(categories, '/'), ' '))"
+# Strings that start alike share a tile. Sorting by a hash of the rest keeps the sampled keys short.
+_SORTED_CHARS = 24
 
 # The rows of some tiles and their visits, both with their tile's `n_cohorts`, and all cohorts.
 type _Meetings = tuple[DataFrame, DataFrame, int]
@@ -67,7 +69,8 @@ class Pool:
         cleaned = {"categories": clean_categories(F.col("categories"))}
         if self.n_tiles == 1:
             return spread(self.rows).withColumns({**cleaned, "tile": F.expr("0L")})
-        order = [F.expr(_SEPARATORS).desc(), "categories", "row_id"]
+        start = F.substring("categories", 1, _SORTED_CHARS)
+        order = [F.expr(_SEPARATORS).desc(), start, F.hash("categories"), "row_id"]
         ranged = self.rows.repartitionByRange(self.n_tiles, *order)
         placed = ranged.sortWithinPartitions("label", "categories")
         tile = F.spark_partition_id().cast("long")
@@ -114,10 +117,21 @@ class PoolSearch:
             raise ValueError(f"quality must be above 0 and at most 1, not {quality}")
         return self._compete(pool, [], quality)
 
-    def improve(self, picks: DataFrame, pool: Pool) -> DataFrame:
-        """Let more pool rows compete with earlier `picks`. Returns the searches that change."""
-        changed, _ = self._challenge(picks, self._compete(pool, [picks], 1.0))
-        return changed
+    def weakest(self, picks: DataFrame) -> DataFrame:
+        """The last pick of each search whose quota is filled."""
+        with_quotas = self._quotas.join(picks, spread_by=["row_id"])
+        return with_quotas.where("pick_no = quota").select(picks.columns)
+
+    def rivals(self, weakest: DataFrame, pool: Pool) -> DataFrame:
+        """`select` among only those rows that beat the `weakest` picks from an earlier pool."""
+        return self._compete(pool, [weakest], 1.0)
+
+    def best_of(self, picks: DataFrame, rivals: DataFrame) -> DataFrame:
+        """The picks that result when two sets of them compete for the same quotas."""
+        both = union_all([picks.select(_PICK), rivals.select(_PICK)])
+        ranked = number_rows(both, SEARCH, [F.desc("overlap"), "row_id"], "pick_no")
+        kept = self._quotas.join(ranked, spread_by=["row_id"]).where("pick_no <= quota")
+        return kept.select(*_PICK, "pick_no")
 
     def _compete(self, pool: Pool, earlier: list[DataFrame], quality: float) -> DataFrame:
         """The best rows of the pool, among those that could displace any `earlier` picks."""
@@ -135,9 +149,10 @@ class PoolSearch:
                 searches = self._searches([*earlier, picks])
                 searches = _raise_bars(searches, picks, quality) if quality < 1 else searches
                 visits = scratch.stash(index.visits(scratch.stash(searches), self._profiles, wave))
-                rivals = self._meet(*_with_visitors(rows, visits), kernel, _PICKS)
+                in_wave = rows.where(F.col("tile").between(wave[0], wave[-1]))
+                rivals = scratch.stash(self._meet(*_with_visitors(in_wave, visits), kernel, _PICKS))
                 keep = stash if wave.stop == pool.n_tiles else scratch.stash
-                picks = keep(union_all(self._challenge(picks, rivals)))
+                picks = keep(self._challenge(picks, rivals))
             return picks
 
     def _searches(self, picks: list[DataFrame]) -> DataFrame:
@@ -145,18 +160,15 @@ class PoolSearch:
         searches = self.quotas.where("quota > 0")
         if not picks:
             return searches
-        last = self._quotas.join(union_all(picks), spread_by=["row_id"]).where("pick_no = quota")
-        bars = last.groupBy(SEARCH).agg(F.expr("max(struct(overlap, ~row_id AS earliness)) AS bar"))
+        bar = F.expr("max(struct(overlap, ~row_id AS earliness)) AS bar")
+        bars = self.weakest(union_all(picks)).groupBy(SEARCH).agg(bar)
         return searches.join(bars, SEARCH, "left")
 
-    def _challenge(self, picks: DataFrame, rivals: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The new picks of the searches that have any rivals, and the picks of the others."""
-        rivals = checkpoint(rivals.select(_PICK))
+    def _challenge(self, picks: DataFrame, rivals: DataFrame) -> DataFrame:
+        """`best_of`, without shuffling the picks of the searches that have no rivals."""
         challenged = Lookup(rivals.select(SEARCH).distinct(), SEARCH)
-        both = union_all([rivals, challenged.join(picks, spread_by=["row_id"]).select(_PICK)])
-        ranked = number_rows(both, SEARCH, [F.desc("overlap"), "row_id"], "pick_no")
-        kept = self._quotas.join(ranked, spread_by=["row_id"]).where("pick_no <= quota")
-        return kept.select(*_PICK, "pick_no"), challenged.join(picks, "left_anti", ["row_id"])
+        at_risk, safe = (challenged.join(picks, how, ["row_id"]) for how in ("semi", "anti"))
+        return union_all([self.best_of(at_risk, rivals), safe])
 
     def _with_all(self, rows: DataFrame, n_tiles: int, searches: DataFrame) -> _Meetings:
         """Every search visits each of the first tiles."""

@@ -15,6 +15,7 @@ from topicmood.operators.naive_bayes import NaiveBayes, NaiveBayesModel, term_pa
 from topicmood.operators.quotas import class_counts, quotas_of
 from topicmood.operators.similarity import Pool, PoolSearch
 from topicmood.operators.training import classify
+from topicmood.runtime import checkpoint
 from topicmood.scales import MIN_TOPIC_ROWS, Scale
 from topicmood.sources.model_store import CountStore
 from topicmood.streaming.base import TableUpdateJob, add_to_stored
@@ -47,19 +48,27 @@ class LivePicks(TableUpdateJob):
     """Keeps, in `picks`, the best pool rows so far of every topic of a fixed training table.
 
     Only the new rows are scored. Their best compete with the stored picks and displace weaker ones.
+    `weakest` has the pick that a new row must beat, so only challenged topics' picks are read.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str, search: PoolSearch) -> None:
         super().__init__(spark, output_dir)
         self.table = self._table("picks", "topic", "label")
+        self._weakest = self._table("weakest", "topic", "label")
         self._search = search
 
     def _merge(self, changes: DataFrame, batch: int) -> None:
-        pool = Pool(changes, self._search.scale)
-        if self.table.exists():
-            self.table.upsert(self._search.improve(self.table.read(), pool), batch)
+        search, pool = self._search, Pool(changes, self._search.scale)
+        if self._weakest.exists():
+            picks = checkpoint(search.rivals(self._weakest.read(), pool))
         else:
-            self.table.replace(self._search.select(pool), batch)
+            picks = checkpoint(search.select(pool))
+        if self.table.exists():
+            challenged = self.table.read_matching(picks.select(self.table.key))
+            picks = checkpoint(search.best_of(challenged, picks))
+        self.table.upsert(picks, batch)
+        # If the job dies before this, some bars stay too low. That lets more rivals in, harmlessly.
+        self._weakest.upsert(search.weakest(picks), batch)
 
 
 class LiveModels(TableUpdateJob):
