@@ -2,8 +2,10 @@
 
 import random
 from collections import Counter, defaultdict
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml import classification
 
@@ -11,6 +13,8 @@ from tests.compare import assert_matches_sql, assert_same_rows
 from tests.samples import messages, table
 from tests.test_penalised_logistic import for_mllib, hinted_rows
 from topicmood.kernels.draws import feature_subsets, hashed, with_replacement
+from topicmood.kernels.splits import NO_FEATURE, NODES_PER_TREE
+from topicmood.kernels.trees import Recipe, Settings, grow
 from topicmood.operators import parts
 from topicmood.operators.features import Features
 from topicmood.operators.forests import RandomForest
@@ -53,6 +57,39 @@ def test_sampled_features_give_the_same_trees_whole_and_split(spark, monkeypatch
     assert_same_rows(forest.fit(hinted_rows(spark, ORDINAL, LABELS, folds=2)).nodes, whole)
 
 
+@pytest.mark.parametrize("n_features", [5, 60])
+def test_sampled_trees_equal_a_plain_recursive_search(n_features):
+    chance = np.random.default_rng(0)
+    matrix, labels = chance.poisson(0.7, (80, n_features)) * 0.5, chance.integers(3, size=80)
+    rows = [
+        {"topic": "t", "fold": 1, "label": label, "n_features": n_features}
+        | {"indices": np.flatnonzero(line), "weights": line[line > 0]}
+        for line, label in zip(matrix, labels)
+    ]
+    vectors = pa.Table.from_pylist(rows)
+    settings = Settings(["topic"], [0], 3, 3, [Recipe(samples_features=True)] * 6)
+
+    def purity(held):
+        return (np.bincount(labels[held]) ** 2).sum() / max(held.sum(), 1)
+
+    def plain_nodes(member, node_id, held):
+        (considered,) = settings.considered(vectors, np.array([member * NODES_PER_TREE + node_id]))
+        best, split = purity(held), (NO_FEATURE, 0.0)
+        for feature in np.flatnonzero(considered[:-1]).tolist() if node_id < 8 else ():
+            for lower, upper in pairwise(np.unique(matrix[:, feature]).tolist()):
+                is_left = matrix[:, feature] <= lower
+                if (gained := purity(held & is_left) + purity(held & ~is_left)) > best + 1e-9:
+                    best, split, goes_left = gained, (feature, (lower + upper) / 2), is_left
+        yield member, node_id, *split
+        if split[0] != NO_FEATURE:
+            yield from plain_nodes(member, 2 * node_id, held & goes_left)
+            yield from plain_nodes(member, 2 * node_id + 1, held & ~goes_left)
+
+    grown = grow(vectors, settings).select(["member", "node_id", "feature", "threshold"])
+    expected = [node for member in range(6) for node in plain_nodes(member, 1, labels >= 0)]
+    assert_same_rows([node.values() for node in grown.to_pylist()], expected)
+
+
 @pytest.mark.parametrize("part_rows", [1000, 30], ids=["whole", "split"])
 def test_trees_draw_as_many_rows_as_they_have_in_any_storage_order(spark, monkeypatch, part_rows):
     monkeypatch.setattr(parts, "PART_ROWS", part_rows)

@@ -15,7 +15,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from topicmood.kernels.arrays import entries, for_group, ranges, runs, to_lists, with_columns
+from topicmood.kernels.arrays import (
+    entries,
+    for_group,
+    from_blobs,
+    ranges,
+    runs,
+    to_blobs,
+    to_lists,
+    with_columns,
+)
 from topicmood.kernels.draws import feature_subsets, hashed, seed_of, with_replacement
 from topicmood.kernels.splits import (
     NO_FEATURE,
@@ -34,6 +43,7 @@ THRESHOLD_SLACK = 1e-9
 FEATURE_BUCKETS = 8
 
 _PART = ("part_fold", "part")
+_PIECE = {"nodes": np.int64, "features": np.int32, "weights": np.float64, "counts": np.int64}
 
 
 class Recipe(NamedTuple):
@@ -77,6 +87,19 @@ class Settings(NamedTuple):
         considered[samples, :-1] = feature_subsets(seeds, n_features)
         return considered
 
+    def counted(self, group: pa.Table, nodes: np.ndarray) -> np.ndarray | None:
+        """Like `considered`, the features whose labels some nodes of one level must count.
+
+        A root sets the thresholds, so it counts whatever any node below it may consider.
+        """
+        if nodes[0] % NODES_PER_TREE > 1:
+            return self.considered(group, nodes)
+        n_inner = max(2**self.max_depth - 1, 1)
+        if n_inner**2 >= group["n_features"][0].as_py():
+            return None
+        below = self.considered(group, np.add.outer(nodes, np.arange(n_inner)).ravel())
+        return None if below is None else below.reshape(len(nodes), n_inner, -1).any(axis=1)
+
     def considered_lines(self, group: pa.Table, histogram: Histogram) -> Histogram:
         firsts, slot = runs(histogram.node)
         considered = self.considered(group, histogram.node[firsts])
@@ -292,19 +315,15 @@ class _Rows:
             node = np.where(moves, self._weights.child(row, nodes, at), node)
 
     def histogram(self, walk: _Walk) -> Histogram:
-        """Count the entries of the walking rows by node, cell and label, in one sort.
-
-        Roots count all features, for their thresholds. Other nodes count those that they consider.
-        """
+        """Count the entries of the walking rows by node, cell and label, in one sort."""
         nodes = np.unique(walk.node)
         lengths = self._length[walk.row]
         n_cells, n_labels = len(self._cells[0]), self._settings.n_labels
         entry = ranges(self._first[walk.row], lengths)
         slot = np.repeat(np.searchsorted(nodes, walk.node), lengths)
-        is_below_root = nodes[0] % NODES_PER_TREE > 1
-        considered = self._settings.considered(self._vectors, nodes) if is_below_root else None
-        if considered is not None:
-            kept = np.flatnonzero(considered[slot, self._feature.take(entry)])
+        counted = self._settings.counted(self._vectors, nodes)
+        if counted is not None:
+            kept = np.flatnonzero(counted[slot, self._feature.take(entry)])
             entry, slot = entry[kept], slot[kept]
         code = self._code.take(entry) + slot * (n_cells * n_labels)
         narrow = np.promote_types(np.min_scalar_type(code.max()), np.uint32)
@@ -342,20 +361,15 @@ def _number_cells(feature: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray,
     return cell, pairs // len(weights), weights[pairs % len(weights)]
 
 
-def _pack(histogram: Histogram) -> dict[str, pa.ListArray]:
-    arrays = {
-        "nodes": histogram.node,
-        "features": histogram.feature,
-        "weights": histogram.cell_weight[histogram.cell],
-        "counts": histogram.counts,
-    }
-    return {name: to_lists(array.reshape(1, -1)) for name, array in arrays.items()}
+def _pack(histogram: Histogram) -> dict[str, pa.Array]:
+    weight = histogram.cell_weight[histogram.cell]
+    arrays = zip(_PIECE.items(), (histogram.node, histogram.feature, weight, histogram.counts))
+    return {name: to_blobs(array.reshape(1, -1), dtype) for (name, dtype), array in arrays}
 
 
 def _unpack(pieces: pa.Table) -> Histogram:
     """The sum of some pieces."""
-    names = ("nodes", "features", "weights", "counts")
-    node, feature, weight, counts = (pc.list_flatten(pieces[name]).to_numpy() for name in names)
+    node, feature, weight, counts = (from_blobs(pieces[name], _PIECE[name]) for name in _PIECE)
     cell, *cells = _number_cells(feature, weight)
     order = np.argsort(node % NODES_PER_TREE * len(cell) + cell, kind="stable")
     firsts, _ = runs(node[order], cell[order])

@@ -47,7 +47,7 @@ class RandomForest:
         return self._with_votes(self._grove().held_out(data), data)
 
     def held_out_beside_tree(self, data: TrainingSet) -> DataFrame:
-        """`held_out`, with the `tree_prediction` of one more tree that has all rows and features."""
+        """`held_out`, with the `tree_prediction` of one more tree with all rows and features."""
         routed = self._grove(Recipe(self.max_bins)).held_out(data)
         single = F.element_at("member_predictions", -1)
         return self._with_votes(routed.withColumn("tree_prediction", single), data)

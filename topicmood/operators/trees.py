@@ -36,7 +36,7 @@ _ROUTED = (
 )
 _PIECE = (
     "n_features int, tree int, bucket int, "
-    "nodes array<bigint>, features array<int>, weights array<double>, counts array<bigint>"
+    "nodes binary, features binary, weights binary, counts binary"
 )
 
 
