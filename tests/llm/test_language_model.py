@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.texts import ODD_ROWS, prose, table, words_of
-from topicmood.llm import lexicon, ngram_trie
+from topicmood.llm import language_model, lexicon, ngram_trie, routes
 from topicmood.llm.language_model import TrigramModel
 
 END = " "
@@ -115,6 +115,16 @@ def test_a_model_scores_new_and_larger_tables_alike(spark, fitted, monkeypatch):
     assert again[1].perplexity > 10 * again[0].perplexity
 
 
+def test_relays_between_many_blocks_and_shards_change_no_score(spark, fitted, monkeypatch):
+    monkeypatch.setattr(routes, "FAN_OUT", 4)
+    monkeypatch.setattr(lexicon, "BLOCK_BYTES", 4000)
+    monkeypatch.setattr(lexicon, "SHARD_WORDS", 1000)
+    monkeypatch.setattr(language_model, "SHARD_TOKENS", 2000)
+    model, scores = TrigramModel.fit_and_score(table(spark, ROWS), F.col("doc_id") % 5 != 0)
+    assert model.n_shards > 4 * 4 and model.lexicon.n_shards > 4
+    assert Counter(scores.collect()) == Counter(fitted[1])
+
+
 @pytest.mark.parametrize("rows", [[], ODD_ROWS])
 def test_without_training_texts_all_scores_are_zero(spark, rows):
     scores = TrigramModel.fit_and_score(table(spark, rows), F.lit(False))[1].collect()

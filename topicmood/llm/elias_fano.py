@@ -13,6 +13,8 @@ from topicmood.llm.words import bounds_of
 
 # The places of each byte's set bits, lowest first.
 _BITS_OF_BYTE = np.argsort(~np.arange(256)[:, None] >> np.arange(8) & 1, axis=1, kind="stable")
+# What the words are XORed with, to search them for ones or for zeros.
+_ONES, _ZEROS = np.uint64(0), ~np.uint64(0)
 
 
 @dataclass(frozen=True)
@@ -44,13 +46,15 @@ class EliasFano:
     """A non-decreasing sequence, in about log2(mean gap) + 3 bits per value.
 
     A value's `low_width` low bits are stored as they are. Its high bits are in unary: value i sets
-    bit `i + high part`. `ones_before` counts the set bits before each 64-bit word of those.
+    bit `i + high part`. `ones_before` and `zeros_before` count the bits before each 64-bit word of
+    those. A search reads only the words that it needs, and copies no array.
     """
 
     low_width: np.ndarray
     low: PackedIntegers
     high: np.ndarray
     ones_before: np.ndarray
+    zeros_before: np.ndarray
 
     @classmethod
     def of(cls, values: np.ndarray) -> EliasFano:
@@ -60,28 +64,27 @@ class EliasFano:
         unary = np.zeros((int(places[-1]) + 66) // 64 * 64, bool)
         unary[places] = True
         high = np.packbits(unary, bitorder="little").view("<u8")
-        ones_before = bounds_of(np.bitwise_count(high)).astype(np.min_scalar_type(len(values)))
-        low = PackedIntegers.of(values & (1 << width) - 1)
-        return cls(np.array([width]), low, high, ones_before)
+        ranks = (bounds_of(np.bitwise_count(high ^ sought)) for sought in (_ONES, _ZEROS))
+        narrowed = (before.astype(np.min_scalar_type(before[-1])) for before in ranks)
+        return cls(np.array([width]), PackedIntegers.of(values & (1 << width) - 1), high, *narrowed)
 
     def __getitem__(self, places: np.ndarray) -> np.ndarray:
-        return self._values(places, _select(self.high, self.ones_before.astype(np.int64), places))
+        return self._values(places, _select(self.high, _ONES, self.ones_before, places))
 
     def with_next(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The values at some places, and those just after them, for little more than one read."""
-        ones_before = self.ones_before.astype(np.int64)
-        ones = _select(self.high, ones_before, places)
-        next_ones = _select_from(ones + 1, self.high, ones_before, places + 1)
+        ones = _select(self.high, _ONES, self.ones_before, places)
+        next_ones = _select_from(ones + 1, self.high, _ONES, self.ones_before, places + 1)
         return self._values(places, ones), self._values(places + 1, next_ones)
 
     def successor(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The place of the first value that is at least each target, and whether it equals it."""
         width = int(self.low_width[0])
-        zeros, zeros_before = ~self.high, 64 * np.arange(len(self.high) + 1) - self.ones_before
+        zeros, n_zeros = (self.high, _ZEROS, self.zeros_before), int(self.zeros_before[-1])
         # The h-th zero closes the bucket of values with high part h. The last bucket is empty.
-        high, low = np.minimum(targets >> width, zeros_before[-1] - 1), targets & (1 << width) - 1
-        opening = (_select(zeros, zeros_before, np.maximum(high - 1, 0)) + 1) * (high > 0)
-        first, end = opening - high, _select_from(opening, zeros, zeros_before, high) - high
+        high, low = np.minimum(targets >> width, n_zeros - 1), targets & (1 << width) - 1
+        opening = (_select(*zeros, np.maximum(high - 1, 0)) + 1) * (high > 0)
+        first, end = opening - high, _select_from(opening, *zeros, high) - high
 
         beyond = end.copy()
         searching = np.flatnonzero(first < beyond)
@@ -99,20 +102,22 @@ class EliasFano:
 
 
 def _select_from(
-    starts: np.ndarray, words: np.ndarray, before: np.ndarray, ranks: np.ndarray
+    starts: np.ndarray, words: np.ndarray, sought: np.uint64, before: np.ndarray, ranks: np.ndarray
 ) -> np.ndarray:
-    """`_select` for bits that are the first set ones from `starts` on. Most are in that word."""
-    rest = words[starts >> 6] >> (starts & 63).astype(np.uint64)
+    """`_select` for bits that are the first sought from `starts` on. Most are in that word."""
+    rest = (words[starts >> 6] ^ sought) >> (starts & 63).astype(np.uint64)
     places = starts + np.bitwise_count(~rest & rest - np.uint64(1))
     far = np.flatnonzero(rest == 0)
-    places[far] = _select(words, before, ranks[far])
+    places[far] = _select(words, sought, before, ranks[far])
     return places
 
 
-def _select(words: np.ndarray, before: np.ndarray, ranks: np.ndarray) -> np.ndarray:
-    """The place of the set bit of each rank: find its word, halve that to a byte, look it up."""
-    at = np.searchsorted(before, ranks, side="right") - 1
-    word, rank = words[at], (ranks - before[at]).astype(np.uint8)
+def _select(
+    words: np.ndarray, sought: np.uint64, before: np.ndarray, ranks: np.ndarray
+) -> np.ndarray:
+    """The place of each rank's sought bit: find its word, halve that to a byte, look it up."""
+    at = np.searchsorted(before, ranks.astype(before.dtype), side="right") - 1
+    word, rank = words[at] ^ sought, (ranks - before[at]).astype(np.uint8)
     skipped = np.zeros(len(ranks), np.uint8)
     for half in (32, 16, 8):
         in_half = np.bitwise_count(word & np.uint64((1 << half) - 1))

@@ -2,11 +2,12 @@
 
 The model is a folder of Elias-Fano tries, and gets more of them as the corpus grows. It is never
 broadcast or collected: each token is sent to a task that maps the one trie that can know it, and
-sums per text come back.
+sums per text come back. Both travel by routes of bounded fan-out.
 
 Results have one row per input row, so repeated rows count each time and a null `doc_id` passes
-through. A null or empty text is just its end token. Columns other than `doc_id` and `text` are
-ignored. Without training texts every word is the unknown one, and all scores are 0.
+through. A null or empty text is just its end token, and a very long one is scored whole. Columns
+other than `doc_id` and `text` are ignored, and an empty table gives no rows. Without training texts
+every word is the unknown one, and all scores are 0.
 """
 
 from __future__ import annotations
@@ -21,16 +22,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicmood.kernels.arrays import runs
-from topicmood.llm.lexicon import Lexicon, to_blocks
+from topicmood.llm.lexicon import Lexicon, back_to_blocks, to_blocks
 from topicmood.llm.ngram_trie import STEPS, UNKNOWN, Trie, Unigrams
-from topicmood.llm.packets import (
-    bundle,
-    fold_counts,
-    pack,
-    packet_bounds,
-    sort_with_order,
-    unpack,
-)
+from topicmood.llm.packets import fold_counts, sort_with_order, unpack
+from topicmood.llm.routes import Elements, Route, bucket_of, in_even_tasks
 from topicmood.llm.tasks import (
     Batches,
     Columns,
@@ -40,7 +35,7 @@ from topicmood.llm.tasks import (
     map_shards,
     shards_for,
 )
-from topicmood.llm.words import GOLDEN, bounds_of, owners_of, text_slices
+from topicmood.llm.words import bounds_of, owners_of, text_slices
 from topicmood.operators.grouped import apply_cogrouped
 from topicmood.runtime import Scratch, scratch_folder, stash
 from topicmood.sources.files import Folder
@@ -51,9 +46,8 @@ TASK_SHARDS = 3
 
 # About how many bytes of word ids are looked up together.
 _QUESTION_BYTES = 2**20
-_SORT_BUCKETS = 2**18
+_SORT_BUCKETS = 2**30
 _GRAM = ("word", "previous", "earlier")
-_PACKETS = "shard int, word binary, previous binary, earlier binary"
 _SCORES = (
     "doc_id bigint, is_training boolean, n_tokens bigint, n_known bigint, "
     "base_score double, score double"
@@ -99,30 +93,30 @@ class TrigramModel:
         spark = blocks.sparkSession
         folder = Folder(spark, scratch_folder(spark, "trigrams")).uri()
         n_shards = shards_for(spark, lexicon.unigrams.n_tokens, SHARD_TOKENS)
-        counted = map_rows(
-            blocks.select("tokens", "lengths", "is_training"),
-            partial(_count_trigrams, n_shards=n_shards),
-            f"{_PACKETS}, counts binary",
-        )
+        route = Route.to(n_shards, partial(_shard_of, n_shards=n_shards), (*_GRAM, "counts"))
+        texts = blocks.select("tokens", "lengths", "is_training")
+        counted = map_rows(texts, partial(_count_trigrams, route=route), route.schema)
         # Every shard gets a file, so that a missing one is always an error.
         nothing = [f"X'' AS {name}" for name in (*_GRAM, "counts")]
-        counted = counted.union(spark.range(n_shards).selectExpr("int(id) AS shard", *nothing))
+        counted = route.deliver(counted).union(spark.range(n_shards).selectExpr("id", *nothing))
         build = partial(_build_trie, folder=folder, unigrams=lexicon.unigrams)
         tasks = shards_for(spark, n_shards, TASK_SHARDS)
         sizes = stash(map_shards(counted, tasks, build, "n_bytes bigint"))
         return cls(lexicon, folder, n_shards, sizes.agg(F.sum("n_bytes")).first()[0])
 
     def _score(self, blocks: DataFrame) -> DataFrame:
-        questions = map_rows(
-            blocks.select("block", "tokens", "lengths"),
-            partial(_ask, n_shards=self.n_shards),
-            f"{_PACKETS}, block bigint, texts binary, lengths binary",
-        )
+        shard_of = partial(_shard_of, n_shards=self.n_shards)
+        out = Route.to(self.n_shards, shard_of, _GRAM, ("blocks", "texts"))
+        back = back_to_blocks(blocks, ("steps",), "texts")
+        texts = blocks.select("block", "tokens", "lengths")
+        questions = out.deliver(map_rows(texts, partial(_ask, route=out), out.schema))
+        unigrams = self.lexicon.unigrams
+        answer = partial(_answer, folder=self.folder, unigrams=unigrams, out=out, back=back)
         # Any task can map any trie, so Spark is free to split the questions for a hot one.
-        routed = questions.hint("rebalance", "shard").sortWithinPartitions("shard")
-        answer = partial(_answer, folder=self.folder, unigrams=self.lexicon.unigrams)
-        answers = map_batches(routed, answer, "block bigint, texts binary, steps binary")
-        scores = apply_cogrouped(blocks.drop("tokens"), answers, ["block"], _add_answers, _SCORES)
+        answers = map_batches(in_even_tasks(questions), answer, back.schema)
+        answers = back.deliver(answers).withColumnRenamed("shard", "block")
+        add = partial(_add_answers, route=back)
+        scores = apply_cogrouped(blocks.drop("tokens"), answers, ["block"], add, _SCORES)
         return stash(scores).withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
 
 
@@ -148,31 +142,24 @@ def _trigrams(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return grams, lengths
 
 
-def _bucket_of(grams: np.ndarray, n_buckets: int) -> np.ndarray:
-    """A multiplicative hash of each row. That of a trigram's last two words is its shard."""
-    hashes = np.zeros(len(grams), np.uint64)
-    for ids in grams.T:
-        hashes ^= ids
-        hashes *= GOLDEN
-    return (hashes >> np.uint64(33)).view(np.int64) * n_buckets >> 31
+def _shard_of(grams: Elements, n_shards: int) -> np.ndarray:
+    return bucket_of([grams["word"], grams["previous"]], n_shards)
 
 
 def _trie_file(folder: str, shard: int) -> str:
     return f"{folder}/{shard}.trie"
 
 
-def _count_trigrams(block: pa.RecordBatch, n_shards: int) -> Columns:
+def _count_trigrams(block: pa.RecordBatch, route: Route) -> Columns:
     grams, lengths = _trigrams(block)
     is_training = np.repeat(block["is_training"][0].values.to_numpy(False), lengths)
     grams = grams.compress(is_training, axis=0)
-    # One sort by shard and a short hash both deals the trigrams out and brings equal ones together.
-    places = _bucket_of(grams[:, :2], n_shards) * _SORT_BUCKETS + _bucket_of(grams, _SORT_BUCKETS)
-    places, order = sort_with_order(places)
+    # Sorting by a hash brings equal trigrams together. The few that collisions part meet later.
+    _, order = sort_with_order(bucket_of([*grams.T], _SORT_BUCKETS))
     grams = grams.take(order, axis=0)
     starts, _ = runs(*grams.T)
     columns = dict(zip(_GRAM, grams.take(starts, axis=0).T))
-    counts = np.diff(starts, append=len(order))
-    return bundle(places[starts] // _SORT_BUCKETS, **columns, counts=counts)
+    return route.send({**columns, "counts": np.diff(starts, append=len(order))})
 
 
 def _build_trie(shard: int, packets: Batches, folder: str, unigrams: Unigrams) -> Iterator[Columns]:
@@ -180,32 +167,30 @@ def _build_trie(shard: int, packets: Batches, folder: str, unigrams: Unigrams) -
     yield {"n_bytes": [trie.save(_trie_file(folder, shard))]}
 
 
-def _ask(block: pa.RecordBatch, n_shards: int) -> Columns:
-    """Each shard's trigrams, text by text: `lengths[i]` of them are from text `texts[i]`."""
+def _ask(block: pa.RecordBatch, route: Route) -> Columns:
     grams, lengths = _trigrams(block)
-    cells = _bucket_of(grams[:, :2], n_shards) * len(lengths) + owners_of(lengths)
-    cells, order = sort_with_order(cells)
-    starts, _ = runs(cells)
-    shards, texts = np.divmod(cells[starts], len(lengths))
-    sizes = np.diff(starts, append=len(order))
-    rows = bundle(shards, texts=texts, lengths=sizes)
-    rows |= bundle(np.repeat(shards, sizes), **dict(zip(_GRAM, grams.take(order, axis=0).T)))
-    return {**rows, "block": pa.repeat(block["block"][0], len(rows["shard"]))}
+    senders = np.broadcast_to(block["block"].to_numpy(), len(grams))
+    return route.send({**dict(zip(_GRAM, grams.T)), "blocks": senders, "texts": owners_of(lengths)})
 
 
-def _answer(questions: Batches, folder: str, unigrams: Unigrams) -> Iterator[Columns]:
+def _answer(
+    questions: Batches, folder: str, unigrams: Unigrams, out: Route, back: Route
+) -> Iterator[Columns]:
     for shard, batches in by_shard(questions):
         trie = Trie.open(_trie_file(folder, shard))
         for batch in text_slices(batches, _QUESTION_BYTES, "word"):
-            steps = trie.steps(unigrams, *(unpack(batch[name]) for name in _GRAM))
-            sums = np.add.reduceat(steps, bounds_of(unpack(batch["lengths"]))[:-1])
-            unsigned = pack(sums << 1 ^ sums >> 63, packet_bounds(batch["lengths"]))
-            yield {"block": batch["block"], "texts": batch["texts"], "steps": unsigned}
-
-
-def _add_answers(block: pa.Table, answers: pa.Table) -> pa.Table:
-    unsigned = unpack(answers["steps"])
-    steps = np.bincount(unpack(answers["texts"]), unsigned >> 1 ^ -(unsigned & 1))
+            asked = out.read(batch)
+            steps = trie.steps(unigrams, *(asked[name] for name in _GRAM))
+            starts, _ = runs(asked["blocks"], asked["texts"])
+            sums = np.add.reduceat(steps, starts)
+            senders = {name: asked[name][starts] for name in out.tags}
+            yield back.send({**senders, "steps": sums << 1 ^ sums >> 63})
+
+
+def _add_answers(block: pa.Table, answers: pa.Table, route: Route) -> pa.Table:
+    answered = route.read(answers)
+    unsigned = answered["steps"]
+    steps = np.bincount(answered["texts"], unsigned >> 1 ^ -(unsigned & 1))
     lists = ("doc_ids", "is_training", "lengths", "n_known", "base_scores")
     names = ("doc_id", "is_training", "n_tokens", "n_known", "base_score", "score")
     return pa.table([*(block[name][0].values for name in lists), steps / STEPS], names)

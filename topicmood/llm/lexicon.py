@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from topicmood.kernels.arrays import ranges
 from topicmood.llm.ngram_trie import END, UNKNOWN, Unigrams
 from topicmood.llm.packets import fold_counts, pack, packet_bounds, scatter, shard_order, unpack
+from topicmood.llm.routes import Elements, Route, bucket_of
 from topicmood.llm.tasks import (
     Batches,
     Columns,
@@ -56,6 +58,11 @@ def to_blocks(documents: DataFrame, is_training: Column) -> DataFrame:
     return blocks.withColumn("block", F.monotonically_increasing_id())
 
 
+def back_to_blocks(blocks: DataFrame, columns: tuple[str, ...], tag: str) -> Route:
+    """The route of answers to the stored `blocks` that asked for them."""
+    return Route.to(blocks.count(), itemgetter("blocks"), columns, ("blocks", tag))
+
+
 @dataclass(frozen=True)
 class Lexicon:
     """Every training word with its count and id. Ids start at `END` and rise as counts fall.
@@ -70,10 +77,10 @@ class Lexicon:
     @classmethod
     def count(cls, blocks: DataFrame) -> Lexicon:
         n_shards = _tasks_for(blocks)
-        columns = "words binary, counts binary"
-        deal = partial(_deal_counts, n_shards=n_shards)
-        dealt = map_rows(blocks.select("words", "counts"), deal, f"shard int, {columns}")
-        schema = f"shard int, band int, {columns}, n_words bigint, n_tokens bigint"
+        route = Route.to(n_shards, partial(_shard_of, n_shards=n_shards), ("words", "counts"))
+        deal = partial(_deal_counts, route=route)
+        dealt = route.deliver(map_rows(blocks.select("words", "counts"), deal, route.schema))
+        schema = "shard int, band int, words binary, counts binary, n_words bigint, n_tokens bigint"
         table = stash(map_shards(dealt, n_shards, _count_shard, schema))
 
         totals = sorted(table.groupBy("band").sum("n_words", "n_tokens").collect())
@@ -93,21 +100,23 @@ class Lexicon:
 
     def encode(self, blocks: DataFrame) -> DataFrame:
         """The blocks with word ids as `tokens`, and each text's `n_known` and `base_scores`."""
-        deal = partial(_deal_words, n_shards=self.n_shards)
-        schema = "shard int, block bigint, words binary"
-        asked = map_rows(blocks.select("block", "words"), deal, schema)
         # Far more text than the lexicon came from is shared among copies of each shard.
         copies = max(_tasks_for(blocks) // self.n_shards, 1)
-        known = self.table.withColumn("copy", F.expr(f"explode(sequence(0, {copies - 1}))"))
-        both = known.unionByName(asked.withColumn("copy", F.col("block") % copies), True)
-        both = both.withColumn("shard", F.expr(f"shard * {copies}L + copy"))
-        schema = "block bigint, shard bigint, ids binary, counts binary"
-        answers = map_shards(both, self.n_shards * copies, _look_up, schema, order=["block"])
-
-        relabel = partial(_relabel, n_shards=self.n_shards, unigrams=self.unigrams)
+        tasks = self.n_shards * copies
+        copy_of = partial(_copy_of, n_shards=self.n_shards, copies=copies)
+        out = Route.to(tasks, copy_of, ("words",), ("blocks",))
+        back = back_to_blocks(blocks, ("ids", "frequencies"), "origins")
+        deal = partial(_deal_words, route=out)
+        asked = out.deliver(map_rows(blocks.select("block", "words"), deal, out.schema))
+        places = f"sequence(shard * {copies}L, shard * {copies}L + {copies - 1})"
+        both = self.table.withColumn("shard", F.explode(F.expr(places))).unionByName(asked, True)
+        look_up = partial(_look_up, out=out, back=back)
+        answers = map_shards(both, tasks, look_up, back.schema, order=["blocks"])
+        answers = back.deliver(answers).withColumnRenamed("shard", "block")
+
+        relabel = partial(_relabel, route=back, n_shards=self.n_shards, unigrams=self.unigrams)
         added = "tokens binary, n_known array<bigint>, base_scores array<double>"
         schema = f"block bigint, {_TEXTS}, {added}"
-        tasks = self.n_shards * copies
         return apply_cogrouped(blocks.drop("counts"), answers, ["block"], relabel, schema, tasks)
 
 
@@ -133,10 +142,17 @@ def _tokenize(batch: pa.RecordBatch) -> Columns:
     }
 
 
-def _deal_counts(block: pa.RecordBatch, n_shards: int) -> Columns:
+def _shard_of(entries: Elements, n_shards: int) -> np.ndarray:
+    return entries["words"] % n_shards
+
+
+def _copy_of(entries: Elements, n_shards: int, copies: int) -> np.ndarray:
+    return _shard_of(entries, n_shards) * copies + bucket_of([entries["blocks"]], copies)
+
+
+def _deal_counts(block: pa.RecordBatch, route: Route) -> Columns:
     words, counts = unpack(block["words"]), unpack(block["counts"])
-    words, counts = words[counts > 0], counts[counts > 0]
-    return scatter(words % n_shards, words=words, counts=counts)
+    return route.send({"words": words[counts > 0], "counts": counts[counts > 0]})
 
 
 def _count_shard(shard: int, packets: Batches) -> Iterator[Columns]:
@@ -153,18 +169,18 @@ def _count_shard(shard: int, packets: Batches) -> Iterator[Columns]:
     }
 
 
-def _deal_words(block: pa.RecordBatch, n_shards: int) -> Columns:
+def _deal_words(block: pa.RecordBatch, route: Route) -> Columns:
     words = unpack(block["words"])
-    rows = scatter(words % n_shards, words=words)
-    return {**rows, "block": pa.repeat(block["block"][0], len(rows["shard"]))}
+    senders = np.broadcast_to(block["block"].to_numpy(), len(words))
+    return route.send({"words": words, "blocks": senders})
 
 
-def _look_up(shard: int, rows: Batches) -> Iterator[Columns]:
+def _look_up(shard: int, rows: Batches, out: Route, back: Route) -> Iterator[Columns]:
     """Answer the blocks' packets of words. The shard's own rows have no block, and come first."""
     # A last entry beyond all words, where the search for an unknown one may end.
     entries = [np.array([[2**63 - 1], [UNKNOWN], [0]])]
     for batch in text_slices(rows, BLOCK_BYTES, "words"):
-        n_own = batch["block"].null_count
+        n_own = batch["blocks"].null_count
         own, asked = batch.slice(0, n_own), batch.slice(n_own)
         if len(own):
             ids = ranges(own["first_id"].to_numpy(), np.diff(packet_bounds(own["words"])))
@@ -175,17 +191,20 @@ def _look_up(shard: int, rows: Batches) -> Iterator[Columns]:
             table = np.hstack(entries)
             entries = [table.take(np.argsort(table[0]), axis=1)]
         known, ids, counts = entries[0]
-        words, bounds = unpack(asked["words"]), packet_bounds(asked["words"])
+        words, senders = out.read(asked).values()
         at = np.searchsorted(known, words)
         at[known[at] != words] = -1
-        answers = {"ids": pack(ids[at], bounds), "counts": pack(counts[at], bounds)}
-        yield columns_of(asked) | answers
+        tags = {"blocks": senders, "origins": np.broadcast_to(shard, len(at))}
+        yield back.send({**tags, "ids": ids[at], "frequencies": counts[at]})
 
 
-def _relabel(block: pa.Table, answers: pa.Table, n_shards: int, unigrams: Unigrams) -> pa.Table:
-    answers = answers.sort_by("shard")
-    restored = np.argsort(shard_order(unpack(block["words"]) % n_shards))
-    ids, counts = unpack(answers["ids"])[restored], unpack(answers["counts"])[restored]
+def _relabel(
+    block: pa.Table, answers: pa.Table, route: Route, n_shards: int, unigrams: Unigrams
+) -> pa.Table:
+    answered = route.read(answers)
+    places = np.argsort(shard_order(unpack(block["words"]) % n_shards))
+    restored = shard_order(answered["origins"])[places]
+    ids, counts = answered["ids"][restored], answered["frequencies"][restored]
     tokens, owners = unpack(block["tokens"]), owners_of(block["lengths"][0].values.to_numpy())
     base = np.log10(unigrams.probability(counts))
     results = {

@@ -168,7 +168,7 @@ class Trie:
             return PackedIntegers(next(arrays), next(arrays))
 
         def sequence() -> EliasFano:
-            return EliasFano(next(arrays), packed(), next(arrays), next(arrays))
+            return EliasFano(next(arrays), packed(), next(arrays), next(arrays), next(arrays))
 
         return cls(*(Level(sequence(), sequence()) for _ in range(3)), packed(), packed(), packed())
 

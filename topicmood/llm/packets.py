@@ -50,6 +50,21 @@ def unpack(packets: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return values
 
 
+def pack_runs(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
+    """`pack` for values that come in runs, each of which is stored as its value and its length."""
+    is_start = np.ones(len(values) + 1, bool)
+    is_start[1:-1] = values[1:] != values[:-1]
+    is_start[bounds] = True
+    starts = np.flatnonzero(is_start)
+    pairs = np.stack([values[starts[:-1]], np.diff(starts)], axis=1)
+    return pack(pairs.ravel(), 2 * np.searchsorted(starts, bounds))
+
+
+def unpack_runs(packets: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The integers of all packets of `pack_runs`, end to end."""
+    return np.repeat(*unpack(packets).reshape(-1, 2).T)
+
+
 def packet_bounds(packets: pa.Array) -> np.ndarray:
     """Where each packet's integers start and end in the result of `unpack`."""
     byte_bounds = bounds_of(pc.binary_length(packets).to_numpy())
@@ -83,14 +98,10 @@ def shard_order(shards: np.ndarray) -> np.ndarray:
 def scatter(shards: np.ndarray, **columns: np.ndarray) -> dict[str, np.ndarray | pa.Array]:
     """One row per `shard` that has any elements, with a packet of them in each column."""
     order = shard_order(shards)
-    return bundle(shards[order], **{name: values[order] for name, values in columns.items()})
-
-
-def bundle(shards: np.ndarray, **columns: np.ndarray) -> dict[str, np.ndarray | pa.Array]:
-    """`scatter` for elements that are in `shard_order` already."""
-    starts = np.flatnonzero(np.diff(shards, prepend=-1))
+    starts = np.flatnonzero(np.diff(shards[order], prepend=-1))
     bounds = np.append(starts, len(shards))
-    return {"shard": shards[starts], **{name: pack(v, bounds) for name, v in columns.items()}}
+    packets = {name: pack(values[order], bounds) for name, values in columns.items()}
+    return {"shard": shards[order[starts]], **packets}
 
 
 def sort_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
