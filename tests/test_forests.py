@@ -21,7 +21,7 @@ from topicmood.operators.forests import RandomForest
 from topicmood.operators.mllib import grouped_classifier
 from topicmood.operators.training import TrainingSet
 from topicmood.operators.trees import DecisionTree
-from topicmood.plans import classifiers, models_sql
+from topicmood.plans import classifiers, models_sql, scoring, scoring_sql
 from topicmood.scales import BINARY, ORDINAL, SCALES
 from topicmood.sources.model_store import ModelStore
 from topicmood.sources.store import load
@@ -143,6 +143,29 @@ def test_a_stored_forest_predicts_by_the_votes_of_its_trees(spark, tmp_path):
     assert all(row.prediction == np.bincount(row.member_predictions).argmax() for row in rows)
 
 
+def test_the_feed_is_rated_once_per_delivery_by_the_share_of_votes(spark, small_data_dir, tmp_path):
+    rows = scoring.forest_feed_rating(spark, small_data_dir, str(tmp_path)).collect()
+    feed = spark.read.parquet(f"{small_data_dir}/message_feed.parquet").collect()
+    assert sorted(row.delivery_id for row in rows) == sorted({row.delivery_id for row in feed})
+    modelled = {row.topic for row in ModelStore(spark, f"{tmp_path}/models").stop_words().collect()}
+    for row in rows:
+        if row.topic in modelled:
+            assert sum(row.votes) == RandomForest().n_trees
+            assert row.rating == np.argmax(row.votes) - ORDINAL.shift
+            assert row.confidence == max(row.votes) / sum(row.votes)
+        else:
+            assert (row.votes, row.rating, row.confidence) == (None, None, None)
+    assert None in {row.rating for row in rows} and len({row.confidence for row in rows}) > 3
+
+
+def test_trees_without_draws_all_rate_the_feed_as_the_single_tree_does(spark, small_data_dir):
+    forest = RandomForest(3, bootstrap=False, samples_features=False)
+    rated = scoring.forest_feed_rating(spark, small_data_dir, forest=forest).drop("votes")
+    sure = "CASE WHEN rating IS NOT NULL THEN 1::DOUBLE END AS confidence"
+    expected = f"SELECT * EXCLUDE (node_id), {sure} FROM ({scoring_sql.RATED_FEED})"
+    assert assert_matches_sql(rated, expected, small_data_dir) > 0
+
+
 def test_cross_validated_forests_beat_the_commonest_label(spark, data_dir, tmp_path):
     results = classifiers.forest_cross_validation(spark, data_dir, str(tmp_path))
     row = "topic, origin, row_id, fold, label"

@@ -48,6 +48,7 @@ _EXPERIMENTS = {"binary": experiments.TWO_POINT, "ordinal": experiments.FIVE_POI
 _SCORERS = {
     "binary": scoring.score_deliveries,
     "ordinal": scoring.rate_deliveries,
+    "forest": scoring.rate_by_forests,
     "best": scoring.rate_by_best_models,
 }
 _STREAMS = {job.__name__: job for job in ARRIVING_TABLES}

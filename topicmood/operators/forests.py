@@ -8,13 +8,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicmood.kernels.trees import Recipe
 from topicmood.operators.label_counts import sql_array
 from topicmood.operators.training import TrainingSet
 from topicmood.operators.trees import Grove, TreeModel
+from topicmood.scales import Scale
 
 
 @dataclass(frozen=True)
@@ -58,8 +59,14 @@ class RandomForest:
 
     def _with_votes(self, routed: DataFrame, data: TrainingSet) -> DataFrame:
         ballots = f"slice(member_predictions, 1, {self.n_trees})"
-        against = (f"size(array_remove({ballots}, {label}))" for label in range(data.scale.size))
-        voted = routed.withColumn("votes", sql_array([f"{self.n_trees} - {n}" for n in against]))
+        voted = routed.withColumn("votes", count_votes(data.scale, ballots))
         winner = F.expr("int(array_position(votes, array_max(votes))) - 1")
         decided = voted.withColumn("prediction", winner)
         return decided.drop("node_id", "path_predictions", "member_predictions")
+
+
+def count_votes(scale: Scale, ballots: str = "member_predictions") -> Column:
+    """How many of the `ballots`, an SQL array, name each label. Without ballots that is null."""
+    others = (f"array_size(array_remove({ballots}, {label}))" for label in range(scale.size))
+    votes = sql_array([f"array_size({ballots}) - {n}" for n in others])
+    return F.when(F.expr(ballots).isNotNull(), votes)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from topicmood.operators.choices import ChosenModels, best_setups
 from topicmood.operators.estimates import quantiles
+from topicmood.operators.forests import RandomForest, count_votes
 from topicmood.operators.messages import RAW_COLUMNS
 from topicmood.operators.metrics import topic_scores
 from topicmood.operators.naive_bayes import NaiveBayes, NaiveBayesModel, confidence, term_parameters
@@ -75,6 +76,23 @@ def score_feed_ordinal(
     return save_deliveries(rated, f"{output_dir}/ratings")
 
 
+def forest_feed_rating(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    forest: RandomForest = RandomForest(),
+) -> DataFrame:
+    """Store a five-point forest per topic in `models`, and the feed's ratings in `ratings`.
+
+    Unlike a single tree, a forest tells how sure it is, so doubtful ratings can go to a person.
+    """
+    output_dir = output_dir or scratch_folder(spark, "forest-ratings")
+    forests = forest.fit(read_training_set(spark, data_dir, ORDINAL, "both", folds=None))
+    models = ModelStore(spark, f"{output_dir}/models").save_trees(forests)
+    rated = rate_by_forests(read_table(spark, data_dir, "message_feed"), models)
+    return save_deliveries(rated, f"{output_dir}/ratings")
+
+
 def best_model_feed_rating(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -123,6 +141,16 @@ def rate_deliveries(feed: DataFrame, models: ModelStore) -> DataFrame:
     return rated.selectExpr(*_DELIVERY, "node_id", f"prediction - {ORDINAL.shift} AS rating")
 
 
+def rate_by_forests(feed: DataFrame, models: ModelStore) -> DataFrame:
+    """Each delivery's `votes` for -2 to 2, the winning `rating`, and its share as `confidence`.
+
+    Ties go to the lowest rating. All three are null if the delivery's topic has no forest.
+    """
+    voted = _classify_feed(models.load_trees(), feed).withColumn("votes", count_votes(ORDINAL))
+    share = "array_max(votes) / array_size(member_predictions) AS confidence"
+    return voted.selectExpr(*_DELIVERY, "votes", f"prediction - {ORDINAL.shift} AS rating", share)
+
+
 def rate_by_best_models(feed: DataFrame, models: ModelStore) -> DataFrame:
     """Each delivery's `rating`, and the setup that its topic chose; nulls without a model."""
     chosen = models.load_chosen()
