@@ -56,6 +56,12 @@ def test_a_long_word_streams_through_a_window_of_constant_size(vocabulary, libra
     assert ids and ids + transducer.finish() == library.encode(word).ids
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.text("aehnrst", min_size=30, max_size=120) | st.text("ah", min_size=30, max_size=120))
+def test_words_of_middling_length_merge_as_in_the_library(encoder, library, word):
+    assert ids_of(b"".join(encoder.encode(word.encode()))) == library.encode(word).ids
+
+
 def test_the_lookahead_follows_chains_of_competing_merges():
     # A final "e" takes the "d", which frees the "c", which takes the "b" from the "a".
     chain = [("d", "e"), ("c", "d"), ("b", "c"), ("a", "b")]

@@ -23,6 +23,7 @@ import json
 import struct
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from heapq import heapify, heappop, heappush
 from itertools import pairwise, repeat
 from pathlib import Path
 
@@ -44,6 +45,8 @@ MEMO_WORDS = 2**19
 MEMO_WORD_BYTES = 48
 
 _NO_MERGE = 2**32
+# Up to this many symbols, scanning for the lowest rank is faster than keeping a heap.
+_SCANNED_SYMBOLS = 48
 # Unicode normalisation leaves all text below this character as it is.
 _END_OF_LATIN = "\u0250"
 _SPACE = regex.compile(rb"[\x20\x09-\x0D]")
@@ -161,6 +164,8 @@ class Transducer:
         """Apply the merge of the lowest rank, leftmost first, until none applies."""
         rank_of = self._ranks.get
         ranks = [*map(rank_of, pairwise(tokens), repeat(_NO_MERGE))]
+        if len(tokens) > _SCANNED_SYMBOLS:
+            return self._merge_by_heap(tokens, ranks)
         while ranks and (lowest := min(ranks)) != _NO_MERGE:
             at = ranks.index(lowest)
             tokens[at] = merged = self._merged[lowest]
@@ -171,6 +176,29 @@ class Transducer:
                 ranks[at] = rank_of((merged, tokens[at + 1]), _NO_MERGE)
         return tokens
 
+    def _merge_by_heap(self, symbols: list[int], ranks: list[int]) -> list[int]:
+        """`_merge` over a linked list. A heap entry is a rank and a place in one integer."""
+        rank_of, size = self._ranks.get, len(symbols)
+        heap = [rank * size + at for at, rank in enumerate(ranks) if rank != _NO_MERGE]
+        heapify(heap)
+        # The spare last place is the neighbour of both ends, and merges with nothing.
+        tokens, ranks = [*symbols, None], [*ranks, _NO_MERGE, _NO_MERGE]
+        before, after = [*range(-1, size)], [*range(1, size + 2)]
+        while heap:
+            rank, at = divmod(heappop(heap), size)
+            if ranks[at] != rank:
+                continue
+            left, absorbed = before[at], after[at]
+            right = after[at] = after[absorbed]
+            before[right], tokens[absorbed], ranks[absorbed] = at, None, _NO_MERGE
+            tokens[at] = merged = self._merged[rank]
+            ranks[left] = rank_of((tokens[left], merged), _NO_MERGE)
+            ranks[at] = rank_of((merged, tokens[right]), _NO_MERGE)
+            for changed in (left, at):
+                if ranks[changed] != _NO_MERGE:
+                    heappush(heap, ranks[changed] * size + changed)
+        return [token for token in tokens if token is not None]
+
 
 class Encoder(dict[bytes, bytes]):
     """Encodes texts. As a mapping, it is a bounded memo from words to their packed ids."""
