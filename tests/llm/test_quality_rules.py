@@ -1,4 +1,5 @@
 from collections import Counter
+from math import prod
 
 import numpy as np
 import pytest
@@ -46,6 +47,37 @@ def test_counts_match_plain_python(judged):
         assert row.kept == (not row.base_failed and row.quality >= 0.5)
 
 
+def plain_posteriors(all_votes, prior=20):
+    """Expectation-maximisation document by document, with a list of rates per class and rule."""
+    beliefs = [(0.5, 0.2, 0.3), (0.05, 0.15, 0.8)]
+    rates, sizes = [[belief] * len(RULES) for belief in beliefs], [1, 1]
+    for _ in range(200):
+        tallies = [[[prior * rate for rate in belief] for _ in RULES] for belief in beliefs]
+        posteriors = []
+        for votes in all_votes:
+            joint = [sizes[c] * prod(own[v] for own, v in zip(rates[c], votes)) for c in (0, 1)]
+            posteriors.append(joint[1] / sum(joint))
+            for c in (0, 1):
+                for tally, vote in zip(tallies[c], votes):
+                    tally[vote] += joint[c] / sum(joint)
+        sizes = [sum(tallies[c][0]) for c in (0, 1)]
+        rates = [[[n / sizes[c] for n in tally] for tally in tallies[c]] for c in (0, 1)]
+    return posteriors
+
+
+def test_verdicts_match_a_plain_expectation_maximisation(judged):
+    for row, posterior in zip(judged, plain_posteriors([row.votes for row in judged])):
+        assert row.quality == pytest.approx(posterior, abs=1e-6)
+        assert row.kept == (not row.base_failed and posterior >= 0.5)
+
+
+def test_a_fit_that_runs_out_of_iterations_says_so(spark, judged):
+    voted = spark.createDataFrame([(row.votes,) for row in judged], "votes array<int>")
+    assert fit_label_model(voted, RULES).converged
+    with pytest.warns(UserWarning, match="did not settle in 2 iterations"):
+        assert not fit_label_model(voted, RULES, max_iterations=2).converged
+
+
 def test_prose_stays_and_junk_goes(judged):
     kept = {row.doc_id for row in judged if row.kept}
     assert kept >= {*range(200)} and kept.isdisjoint(range(200, 240))

@@ -11,6 +11,7 @@ votes, of which there are at most three to the power of the number of rules.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -81,6 +82,8 @@ class LabelModel:
     good_share: float
     # The probability of each vote, indexed by class (bad, good), rule and vote.
     vote_rates: np.ndarray
+    # False if the fit ran out of iterations while the rates were still moving.
+    converged: bool
 
     def accuracies(self) -> dict[str, float]:
         """The estimated share of each rule's cast votes that are right."""
@@ -103,8 +106,9 @@ def judge_quality(
 
     A document is kept if its quality reaches `threshold`, unless it is `base_failed`: too short or
     too repetitive to be worth a vote. There is one row per input row, so repeated rows count each
-    time and a null `doc_id` passes through. Null and empty texts have no words, and fail. Columns
-    other than `doc_id` and `text` are ignored, and an empty table gives no rows.
+    time and a null `doc_id` passes through. Null and empty texts have no words, and fail; very long
+    ones are measured whole. Columns other than `doc_id` and `text` are ignored, and an empty table
+    gives no rows.
     """
     voted = stash(measure_texts(documents)).withColumn("votes", cast_votes(rules))
     model = fit_label_model(voted, rules)
@@ -161,6 +165,7 @@ def fit_label_model(
 
     The fit starts from the belief that rules are mostly right, and keeps it with the weight of
     `prior_documents` per class. That says which class is the good one, and decides tiny corpora.
+    A fit that reaches `max_iterations` first warns, and its model is not `converged`.
     """
     combinations = sorted(voted.groupBy("votes").count().collect())
     votes = np.array([row.votes for row in combinations], int).reshape(-1, len(rules))
@@ -176,8 +181,9 @@ def fit_label_model(
         tallies = (members.T @ is_cast).reshape(belief.shape) + prior_documents * belief
         before, rates, shares = rates, tallies / sizes[:, None, None], sizes / sizes.sum()
         if np.abs(rates - before).max() < 1e-9:
-            break
-    return LabelModel(tuple(rules), float(shares[1]), rates)
+            return LabelModel(tuple(rules), float(shares[1]), rates, converged=True)
+    warnings.warn(f"the vote rates did not settle in {max_iterations} iterations", stacklevel=2)
+    return LabelModel(tuple(rules), float(shares[1]), rates, converged=False)
 
 
 def _ends_sentence(line: Column) -> Column:
