@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.texts import CLASHING, ODD_ROWS, junk, sentences, table
-from topicmood.llm.quality_neighbours import SHARPNESS, NeighbourClassifier
+from topicmood.llm.quality_neighbours import SHARPNESS, NeighbourClassifier, term_counts
 
 LABELS = "doc_id long, label int"
 ROWS = [
@@ -41,6 +41,32 @@ def test_a_score_is_the_weighted_vote_of_the_nearest_examples(model, scored):
         assert row.score == pytest.approx(expected, abs=1e-6)
 
 
+def test_scores_match_a_plain_tf_idf_and_a_full_decomposition(spark):
+    def unit(vectors):
+        return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+    rows, labels = ROWS[:100], np.array([int(n % 5 > 0) for n in range(24)])
+    known = spark.createDataFrame([*enumerate(labels.tolist())], LABELS)
+    model = NeighbourClassifier.fit(table(spark, rows), known, dimensions=10, neighbours=8)
+    scores = [row.score for row in model.score(table(spark, rows)).collect()]
+
+    counts = term_counts(pa.array([text for _, text in rows]))
+    idf = 1 + np.log(25 / (1 + (counts[:24] > 0).sum(axis=0)))
+    weights = unit(np.sqrt(counts) * idf)
+    vectors = unit(weights @ np.linalg.svd(weights[:24], full_matrices=False).Vh[:10].T)
+    for score, cosines in zip(scores, vectors @ vectors[:24].T, strict=True):
+        nearest = np.argsort(-cosines)[:8]
+        votes = cosines[nearest].clip(0) ** SHARPNESS
+        assert score == pytest.approx(np.average(labels[nearest], weights=votes), abs=1e-3)
+
+
+def test_neighbours_that_tie_for_the_last_place_all_vote(spark):
+    copies = table(spark, [(n, sentences(0, 3)) for n in range(4)])
+    labels = spark.createDataFrame([(0, 0), (1, 1), (2, 1), (3, 1)], LABELS)
+    model = NeighbourClassifier.fit(copies, labels, neighbours=1)
+    assert model.score(copies).first().score == pytest.approx(0.75)
+
+
 def test_every_row_is_scored_and_empty_texts_are_rejected(scored):
     assert Counter(row.doc_id for row in scored) == Counter(doc_id for doc_id, _ in ROWS)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in scored)

@@ -40,7 +40,8 @@ class Mix:
 
     Null and empty texts have size 0 and are never taken. The null source is a source like any
     other. Rows that agree in `doc_id`, `source` and `text` all count and are drawn together. Ties
-    in rank go by a hash of those three, so a null `doc_id` does no harm, and reruns agree.
+    in rank go by a hash of those three, so a null `doc_id` does no harm, and reruns agree. A very
+    long text is counted and taken whole, and other columns are carried along whatever their names.
     """
 
     def __init__(self, documents: DataFrame, priority: Column | None = None) -> None:

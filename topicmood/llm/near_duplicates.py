@@ -62,7 +62,8 @@ class NearDuplicates:
 
         Null and empty texts are copies of each other. Rows that share an id are one document with
         the links of all its texts, and `n_rows` counts them. A null id links with nothing, has no
-        component and is kept. Other columns are ignored, and an empty table gives no rows.
+        component and is kept. Other columns are ignored, and an empty table gives no rows. A very
+        long text is compared by all its shingles.
         """
         texts = documents.selectExpr("bigint(doc_id) AS doc_id", "text")
         rows = texts.groupBy("doc_id").agg(F.count("*").alias("n_rows"))

@@ -84,7 +84,8 @@ class NeighbourClassifier:
 
         A score depends on the `text` alone. Neighbours that tie for the last place all vote. Null
         and empty texts score 0; any other text without a similar example scores 0.5. Rows keep
-        their columns, except any named like the results, and repeated rows stay.
+        their columns, except any named like the results, and repeated rows stay. A very long text
+        is read whole, and an empty table gives no rows.
         """
         model = broadcast_model(documents.sparkSession, self)
 

@@ -49,8 +49,8 @@ def remove_repeats(
     (`start` from 0, `end` exclusive) and the `text` of the kept words, joined by single spaces.
 
     All occurrences go, the first too, so there are no ties, and repeated rows remove each other.
-    Null and empty texts have no words. A null `doc_id` passes through, other columns are ignored,
-    and an empty table gives no rows.
+    Null and empty texts have no words, and very long ones are searched whole. A null `doc_id`
+    passes through, other columns are ignored, and an empty table gives no rows.
     """
     texts = keyed_texts(documents, "doc_id")
     matches = find_matches(texts.drop("doc_id"), min_words, anchor_words)
