@@ -1,7 +1,9 @@
 import random
 from collections import Counter
+from math import log, log2
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tests.llm.texts import CLASHING, ODD_ROWS, table, words_of
@@ -60,6 +62,44 @@ def test_the_sample_is_the_front_of_the_rank_order(mixed):
     assert copies == sorted(copies, reverse=True) and copies[0] == copies[-1] + 1
 
 
+def plain_inclusions(sizes, sample_words):
+    """Probabilities in proportion to priority but at most 1, scaled by bisection."""
+    priorities = [2 ** (round(log2(size)) / 4) for size in sizes]
+    low, high = 0.0, 1.0
+    for _ in range(60):
+        scale = (low + high) / 2
+        chances = [min(scale * priority, 1) for priority in priorities]
+        expected = sum(chance * size for chance, size in zip(chances, sizes))
+        low, high = (scale, high) if expected < sample_words else (low, scale)
+    return chances
+
+
+def random_odds(identity):
+    """Spark hashes each argument with the hash of those before as its seed, starting from 42."""
+    hashed = xxhash.xxh64_intdigest(bytes(4), xxhash.xxh64_intdigest(identity, 42))
+    uniform = ((hashed >> 12) + 0.5) / 2**52
+    return uniform / (1 - uniform)
+
+
+def test_the_draw_equals_a_plain_pareto_sample(spark):
+    mix = Mix(table(spark, ROWS, SCHEMA))
+    drawn = mix.draw(mix.cyclic_weights([5, 2, 1]), share=0.7).collect()
+    sampled = {row.source for row in drawn if 0 < row.inclusion < 1} - {"odd"}
+    assert len(sampled) > 1
+    for source in sampled:
+        rows = [row for row in drawn if row.source == source]
+        whole_copies, words_left = divmod(rows[0].target, rows[0].source_size)
+        ranked = []
+        for row, chance in zip(rows, plain_inclusions([row.size for row in rows], words_left)):
+            ratio = random_odds(row.identity) * (1 - chance) / chance
+            assert row.inclusion == pytest.approx(chance)
+            assert chance == 1 or row.rank == pytest.approx(log(ratio), abs=1e-6)
+            ranked.append((ratio, row.identity, row))
+        for *_, row in sorted(ranked):
+            assert row.copies == whole_copies + (row.size / 2 <= words_left)
+            words_left -= row.size
+
+
 def test_applying_repeats_whole_rows(mixed):
     drawn, documents = mixed
     expected = Counter(row.doc_id for row in drawn for _ in range(row.copies))
