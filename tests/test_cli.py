@@ -1,3 +1,4 @@
+from tests.compare import assert_same_rows
 from topicmood.cli import main
 from topicmood.sources.store import load
 
@@ -21,3 +22,12 @@ def test_stored_models_score_a_feed(spark, sample_dir, tmp_path):
     main(["score", "binary", *inputs, "--output", f"{tmp_path}/scores"])
     scores = load(spark, f"{tmp_path}/scores")
     assert (scores.count(), scores.where("prediction IS NOT NULL").count()) == (60, 30)
+
+
+def test_stored_forests_rate_a_feed_as_the_job_that_grew_them(spark, sample_dir, tmp_path):
+    main(["run", "forest_feed_rating", "--data", sample_dir, "--output", str(tmp_path)])
+    inputs = ["--feed", f"{sample_dir}/message_feed.parquet", "--models", f"{tmp_path}/models"]
+    main(["score", "forest", *inputs, "--output", f"{tmp_path}/again"])
+    again = load(spark, f"{tmp_path}/again")
+    assert again.count() == 60
+    assert_same_rows(again, load(spark, f"{tmp_path}/ratings"))
