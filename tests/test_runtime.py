@@ -58,6 +58,13 @@ def test_scratch_tables_go_with_their_block_and_results_stay(spark):
     assert not is_stored(late) and result.count() == 8
 
 
+def test_a_scratch_folder_goes_with_its_block_even_if_unused(spark):
+    with Scratch(spark) as scratch:
+        used, unused = (Path(urlparse(scratch.folder("files")).path) for _ in range(2))
+        (used / "inner").mkdir(parents=True)
+    assert used != unused and not used.exists()
+
+
 def test_scans_read_only_the_columns_and_rows_they_need(spark, sample_dir, capsys):
     borrowing.class_quotas(spark, sample_dir).explain("formatted")
     plan = capsys.readouterr().out

@@ -69,7 +69,7 @@ class Scratch:
 
     def __init__(self, spark: SparkSession) -> None:
         self._spark = spark
-        self._folders: dict[DataFrame, str] = {}
+        self._folders: dict[DataFrame | str, str] = {}
 
     def __enter__(self) -> Scratch:
         return self
@@ -86,8 +86,14 @@ class Scratch:
         self._folders[table] = folder
         return table
 
-    def release(self, *tables: DataFrame) -> None:
-        """Remove tables that `stash` returned and that nothing will read again."""
+    def folder(self, name: str) -> str:
+        """A new location for files that tasks write themselves."""
+        folder = scratch_folder(self._spark, name)
+        self._folders[folder] = folder
+        return folder
+
+    def release(self, *tables: DataFrame | str) -> None:
+        """Remove what `stash` or `folder` returned and nothing will read again."""
         settings = self._spark._jsparkSession.sessionState().newHadoopConf()
         for table in tables:
             path = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self._folders.pop(table))
