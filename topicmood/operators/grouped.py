@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
@@ -67,6 +68,12 @@ def extended(rows: DataFrame, names: Sequence[str], more: str = "") -> StructTyp
     return StructType([*kept, *(StructType.fromDDL(more) if more else [])])
 
 
+def freeze_imports() -> None:
+    """A worker collects garbage after every task. That is quick if it skips the imported modules."""
+    if not gc.get_freeze_count():
+        gc.freeze()
+
+
 def _grouped(rows: DataFrame, on: Sequence[str], tasks: int | None) -> GroupedData:
     placed = rows.repartition(tasks, *on) if tasks else rows
     # Renaming gives the columns new identities, which cogrouped tables of one ancestry need.
@@ -78,6 +85,7 @@ def _typed(kernel: Kernel, schema: StructType | str) -> tuple[StructType, Callab
     target = to_arrow_schema(schema)
 
     def typed(*groups: pa.Table) -> pa.Table:
+        freeze_imports()
         result = kernel(*groups)
         return target.empty_table() if result is None else result.select(target.names).cast(target)
 
