@@ -64,6 +64,21 @@ def test_each_delivery_is_prepared_once(run, whole):
     assert_same_rows(prepared, enrich(whole("message_feed")).select(prepared.columns).distinct())
 
 
+def test_a_flood_of_copies_is_thinned_ahead_of_a_single_state_store(spark, tmp_path):
+    # Neighbouring ids of this size are equal as doubles.
+    ids = [2**60 + n for n in range(10)] + [None, 7] * 1500
+    rows = arrow_table("message_feed", [{"delivery_id": number} for number in ids])
+    (tmp_path / "landing").mkdir()
+    pq.write_table(rows, tmp_path / "landing" / "1.parquet")
+    job = PreparedFeed(spark, str(tmp_path / "output"))
+    query = job.start(read_stream(spark, str(tmp_path / "landing"), "message_feed"))
+    query.awaitTermination()
+
+    assert_same_rows(job.read().select("delivery_id"), [(number,) for number in set(ids)])
+    (state,) = query.lastProgress.stateOperators
+    assert (state.numRowsTotal, state.customMetrics["numDroppedDuplicateRows"]) == (12, 0)
+
+
 def test_the_latest_delivery_wins_whenever_it_arrives(run):
     def delivery(number, day, text, topic="t"):
         ids = {"delivery_id": number, "message_id": 1, "topic": topic}

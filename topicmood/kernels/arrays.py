@@ -65,3 +65,10 @@ def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     for column in columns:
         is_first[1:] |= column[1:] != column[:-1]
     return np.flatnonzero(is_first), np.cumsum(is_first) - 1
+
+
+def first_of_each(rows: pa.Table, column: str) -> pa.Table:
+    """The first row with each value of a column, in their order. Null is a value like any other."""
+    coded = rows[column].combine_chunks().dictionary_encode(null_encoding="encode")
+    _, firsts = np.unique(coded.indices.to_numpy(), return_index=True)
+    return rows.take(firsts)

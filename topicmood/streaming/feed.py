@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from topicmood.kernels.arrays import first_of_each
+from topicmood.operators.grouped import apply_in_place
 from topicmood.operators.messages import BLOCKS, RAW_COLUMNS, enrich
 from topicmood.operators.training import classify
 from topicmood.sources.model_store import ModelStore
 from topicmood.streaming.base import StreamingJob, TableUpdateJob, add_to_stored
 
-# The most tasks that share the copies of one delivery.
-FLOOD_SALTS = 1024
-
 _PREPARED = (
     "delivery_id bigint, message_id bigint, topic string, "
     "text string, text_cat string, text_con string"
@@ -88,7 +89,6 @@ class DailySentiment(TableUpdateJob):
 
 def _first_copies(feed: DataFrame) -> DataFrame:
     # A stream's `dropDuplicates` has no map-side step, so a flood of copies would hit one task.
-    # A first pass, salted by the task that read the row, leaves at most one copy per salt.
-    salted = feed.withColumn("salt", F.spark_partition_id() % FLOOD_SALTS)
-    thinned = salted.dropDuplicates(["delivery_id", "salt"])
-    return thinned.dropDuplicates(["delivery_id"]).drop("salt")
+    # Each batch of rows is thinned where it was read, which takes neither a shuffle nor state.
+    thinned = apply_in_place(feed, partial(first_of_each, column="delivery_id"), feed.schema)
+    return thinned.dropDuplicates(["delivery_id"])
