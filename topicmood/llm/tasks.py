@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import gc
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import groupby, pairwise
 from typing import Any
@@ -14,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from topicmood.kernels.arrays import runs
 from topicmood.llm.words import SLICE_BYTES, text_slices
+from topicmood.operators.grouped import freeze_imports
 
 # Some rows, as arrays or lists by column name.
 Columns = Mapping[str, Any]
@@ -30,9 +30,7 @@ def map_batches(
     target = to_arrow_schema(schema)
 
     def typed(batches: Batches) -> Batches:
-        # Spark collects garbage after every task. That is quick if it skips the imported modules.
-        if not gc.get_freeze_count():
-            gc.freeze()
+        freeze_imports()
         for columns in kernel(batches):
             yield pa.record_batch({name: columns[name] for name in target.names}).cast(target)
         pa.default_memory_pool().release_unused()
