@@ -3,6 +3,7 @@ from collections import Counter
 
 import pytest
 
+from tests.compare import shuffles_of
 from tests.llm.texts import ODD_ROWS, prose, table, words_of
 from topicmood.llm import substrings
 from topicmood.llm.substrings import remove_repeats
@@ -23,7 +24,7 @@ def assert_exact(found, rows, size):
     assert results == Counter(by_brute_force(rows, size))
 
 
-def test_planted_repeats_and_odd_rows(spark):
+def test_planted_repeats_and_odd_rows(spark, set_conf):
     passage = prose(0, 60)
     rows = [
         *((n, f"{prose(n, 40)} {passage}\n{prose(n + 50, 40)}") for n in range(1, 5)),
@@ -39,8 +40,11 @@ def test_planted_repeats_and_odd_rows(spark):
         (16, f"{prose(16, 40_000)} {passage}"),
         *ODD_ROWS,
     ]
-    found = remove_repeats(table(spark, rows)).collect()
+    cut = remove_repeats(table(spark, rows))
+    set_conf("spark.sql.adaptive.enabled", "false")
+    found = cut.collect()
     assert_exact(found, rows, 35)
+    assert not list(shuffles_of(cut))
     repeats = {row.doc_id: [tuple(span) for span in row.repeats] for row in found}
     assert (repeats[1], repeats[10], repeats[11]) == ([(40, 100)], [(0, 35), (40, 75)], [])
 

@@ -10,7 +10,8 @@
    each step splits them into classes that still agree, so no pairs are formed.
 5. The matches that are long enough are merged into each document's maximal repeats.
 
-Passages are compared by 128 bits of hashes, and extension compares the words themselves.
+Passages are compared by 128 bits of hashes, and extension compares the words themselves. Whole
+texts are never shuffled: what is asked of them, and what is cut from them, comes by `sidecars`.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicmood.kernels.arrays import ranges, runs
+from topicmood.llm.sidecars import Sidecars
 from topicmood.llm.tasks import TEXT_KEY, Columns, columns_of, keyed_texts, map_texts, shards_for
 from topicmood.llm.words import Phrases, Words, bounds_of, owners_of
 from topicmood.operators.grouped import apply_grouped, extended
@@ -55,8 +57,8 @@ def remove_repeats(
     texts = keyed_texts(documents, "doc_id")
     matches = find_matches(texts.drop("doc_id"), min_words, anchor_words)
     added = "n_words long, n_removed long, repeats array<struct<start: int, end: int>>, text string"
-    marked = texts.join(matches, TEXT_KEY, "left").drop(*TEXT_KEY)
-    return map_texts(marked, _cut, extended(texts, ["doc_id"], added))
+    schema = extended(texts, ["doc_id"], added)
+    return Sidecars(texts, matches, TEXT_KEY).map_texts(_cut, schema, "left")
 
 
 def find_matches(texts: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
@@ -70,7 +72,7 @@ def find_matches(texts: DataFrame, min_words: int, anchor_words: int) -> DataFra
         seeds = scratch.stash(_with_shared_anchors(all_seeds))
         scratch.release(all_seeds)
 
-        variants = scratch.stash(_variants(seeds, texts))
+        variants = scratch.stash(_variants(seeds, texts, scratch))
         unique = variants.where("n_copies = 1").select(*TEXT_KEY, "start")
         whole = seeds.join(unique, unique.columns, "left_anti")
         is_crowded = F.col("n_seeds") > CROWDED_SEEDS
@@ -89,7 +91,7 @@ def _with_shared_anchors(seeds: DataFrame) -> DataFrame:
     return salted_join(seeds, anchors.where("n_seeds > 1"), ["anchor"], ["text_id", "start"])
 
 
-def _variants(seeds: DataFrame, texts: DataFrame) -> DataFrame:
+def _variants(seeds: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
     """One seed for each distinct `passage` of the anchors that have several, with its words."""
     place = F.struct(*_SPAN, "before")
     distinct = seeds.where("is_varied").groupBy("anchor", "digest", "n_seeds")
@@ -97,7 +99,8 @@ def _variants(seeds: DataFrame, texts: DataFrame) -> DataFrame:
     distinct = distinct.select("place.*", "anchor", "n_seeds", "n_copies")
     wanted = distinct.groupBy(TEXT_KEY).agg(F.collect_list(F.struct(*distinct)).alias("spans"))
     schema = extended(distinct, distinct.columns, "passage string")
-    return map_texts(texts.join(wanted, TEXT_KEY).drop(*TEXT_KEY), _fetch_passages, schema)
+    requests = Sidecars(texts, wanted, TEXT_KEY, scratch.folder("sidecars"))
+    return requests.map_texts(_fetch_passages, schema, "inner")
 
 
 def _extend(variants: DataFrame, window: int, anchor_words: int) -> DataFrame:
