@@ -11,7 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, shuffles_of
 from tests.llm.test_near_duplicates import by_brute_force
 from tests.llm.test_personal_data import by_plain_search
 from tests.llm.test_sharding import by_largest_first
@@ -157,6 +157,18 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, small_data_dir, texts):
     assert_same_rows(corpus_pipeline.run(spark, small_data_dir), encoded)
 
 
+@pytest.mark.parametrize("name", ["near_duplicates", "personal_data", "source_mix"])
+def test_verdicts_too_large_to_broadcast_move_no_text(spark, small_data_dir, request, name):
+    stage = dict(corpus_pipeline.STAGES)[name]
+    documents = queries.read_table(spark, small_data_dir, "documents")
+    expected = stage(spark, documents, small_data_dir).collect()
+    request.getfixturevalue("no_broadcasts")
+    request.getfixturevalue("set_conf")("spark.sql.adaptive.enabled", "false")
+    result = stage(spark, documents, small_data_dir)
+    assert_same_rows(result, expected)
+    assert not list(shuffles_of(result)) and result.inputFiles() == documents.inputFiles()
+
+
 def test_the_pipeline_carries_odd_rows_and_extra_columns_through(spark, tmp_path):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     labels.write.parquet(str(tmp_path / "labels.parquet"))

@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from topicmood.llm.sidecars import join_in_place
 from topicmood.llm.words import WORD
 from topicmood.operators.lookup import Lookup
 from topicmood.operators.ordering import number_rows, running_sums
@@ -95,10 +96,10 @@ class Mix:
             )
 
     def apply(self, drawn: DataFrame) -> DataFrame:
-        """The documents, with all their columns, each as often as `draw` took it."""
+        """The documents, with all their columns, each as often as `draw` took it. None moves."""
         taken = drawn.where("copies > 0").groupBy("identity").agg(F.max("copies").alias("copies"))
         rows = self._documents.selectExpr("struct(*) AS document", f"{_IDENTITY} AS identity")
-        repeated = Lookup(taken, ["identity"]).join(rows)
+        repeated = join_in_place(rows, Lookup(taken, ["identity"]))
         return repeated.selectExpr("inline(array_repeat(document, copies))")
 
 

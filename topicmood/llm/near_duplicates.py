@@ -28,6 +28,7 @@ from topicmood.kernels.arrays import runs
 from topicmood.llm.bag_minhash import Bags
 from topicmood.llm.links import components, lowest_reachable, read_tile, with_tiles
 from topicmood.llm.packets import as_binary, concatenated
+from topicmood.llm.sidecars import join_in_place
 from topicmood.llm.tasks import Batches, Columns, columns_of, map_shards, map_texts, shards_for
 from topicmood.llm.words import bounds_of, owners_of
 from topicmood.operators.lookup import Lookup, salted_join
@@ -79,15 +80,19 @@ class NearDuplicates:
             )
 
     def drop(self, documents: DataFrame) -> DataFrame:
-        """One row of the document with the lowest id of each group, and all rows without an id."""
+        """One row of the document with the lowest id of each group, and all rows without an id.
+
+        Texts stay where they lie. Only rows that share an id are shuffled, to choose one of them.
+        """
         affected = self.groups(documents).where("NOT kept OR n_rows > 1")
         verdicts = Lookup(affected.select("doc_id", "kept"), ["doc_id"], repeats=F.count_if("kept"))
         rows = documents.selectExpr("doc_id", "struct(*) AS document")
-        kept = verdicts.join(rows, "left_anti")
+        kept = join_in_place(rows, verdicts, "left_anti")
         if verdicts.measures["repeats"]:
             first = Window.partitionBy("doc_id").orderBy(F.xxhash64(F.to_json("document")))
-            repeats = verdicts.join(rows).where("kept").withColumn("n", F.row_number().over(first))
-            kept = union_all([kept, repeats.where("n = 1")])
+            repeats = join_in_place(rows, verdicts).where("kept")
+            numbered = repeats.withColumn("n", F.row_number().over(first))
+            kept = union_all([kept, numbered.where("n = 1")])
         return kept.select("document.*")
 
     def _links(self, texts: DataFrame, scratch: Scratch) -> DataFrame:

@@ -35,6 +35,7 @@ from topicmood.llm.mentions import (
     context_patterns,
     find_mentions,
 )
+from topicmood.llm.sidecars import join_in_place
 from topicmood.llm.tasks import TEXT_KEY, Columns, columns_of, keyed_texts, map_texts
 from topicmood.operators.grouped import extended
 from topicmood.operators.lookup import Lookup
@@ -76,7 +77,7 @@ class PersonalData:
             spans = union_all([formed, found.withColumn("kind", F.lit(DISCOVERED))])
             spans = Lookup(_listed_per_text(spans), TEXT_KEY)
         listed = "coalesce(arrays_zip(start, end, kind, confidence), array()) AS spans"
-        return spans.join(texts.drop("text"), "left").selectExpr("document.*", listed)
+        return join_in_place(texts.drop("text"), spans, "left").selectExpr("document.*", listed)
 
     def redact(self, documents: DataFrame) -> DataFrame:
         """Replace each span of the `text` with a tag such as `<EMAIL>`. Overlaps get one tag."""
