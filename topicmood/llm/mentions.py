@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from itertools import islice
+from itertools import chain, islice
 
 import regex
 
@@ -22,7 +22,7 @@ CANDIDATE = "candidate"
 HARMLESS = "harmless"
 
 # A text without any of these has no mentions.
-TELLTALE = """[0-9@_=]|[a-z][A-Z]|: ?["']"""
+TELLTALE = r"[0-9@_=:]|[a-z][A-Z]|[\p{Ll},] \p{Lu}\p{Ll}"
 
 _EMAIL = r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 _EMAIL_HERE = re.compile(_EMAIL)
@@ -36,7 +36,12 @@ _SECRET = regex.compile(
 
 # Letters and digits, perhaps with inner punctuation, that make no ordinary word: among them is a
 # digit, an at sign, an underscore, or a capital after a small letter.
-_IDENTIFIER = re.compile(r"(?<![\w@./-])(?=[\w./-]*?(?:[0-9@_]|[a-z][A-Z]))[\w@./-]++")
+_ODDITY = re.compile("[0-9@_]|[a-z][A-Z]")
+_IDENTIFIER = re.compile(rf"(?<![\w@./-])(?=[\w./-]*?(?:{_ODDITY.pattern}))[\w@./-]++")
+# Letters alone, where the text sets them off: capitalised words inside a sentence, and the word
+# after a label such as `user:` or `login=`.
+_NAME = regex.compile(r"\p{Lu}(?<=[\p{Ll},:] .)\p{Ll}++\b(?:[ '-]\p{Lu}\p{Ll}++\b)*+")
+_HANDLE = regex.compile(r"[:=](?<=\w ?.) ?\K\p{L}++\b(?:[.-]\p{L}++\b)*+")
 # Dates, numbers with a decimal point, and small whole ones.
 _QUANTITY = re.compile(r"\d{4}-\d\d-\d\d|\d\d?[./]\d\d?[./](?:\d\d){1,2}|\d+\.\d+|\d{1,3}")
 
@@ -54,21 +59,26 @@ def find_mentions(text: str) -> Iterator[tuple[str, int, int]]:
     for kind, match, is_valid in _formed(text):
         claimed[match.start() : match.end()] = b"\1" * len(match[0])
         yield (kind if is_valid else HARMLESS, *match.span())
-    for match in _IDENTIFIER.finditer(text):
+    for match in chain.from_iterable(form.finditer(text) for form in (_IDENTIFIER, _NAME, _HANDLE)):
         value = match[0].strip("./-")
         start = match.start() + match[0].index(value)
         if value.strip("@_") and claimed.find(1, *match.span()) < 0:
+            claimed[match.start() : match.end()] = b"\1" * len(match[0])
             yield HARMLESS if _QUANTITY.fullmatch(value) else CANDIDATE, start, start + len(value)
 
 
 def context_patterns(text: str, start: int, end: int) -> list[str]:
-    """The lexical patterns that a mention fills: the tokens next to it, around a slot."""
+    """The lexical patterns that a mention fills: the tokens next to it, around a slot.
+
+    One token is too little to tell a name from an ordinary word, so letters alone need two.
+    """
+    fewest = 1 if _ODDITY.search(text, start, end) else 2
     before = [token[0].lower() for token in islice(_EARLIER_TOKEN.finditer(text, 0, start), 2)]
     after = [token[0].lower() for token in islice(_LATER_TOKEN.finditer(text, end), 2)]
     return [
         " ".join([*reversed(before[:n_before]), "<>", *after[:n_after]])
         for n_before, n_after in ((1, 0), (2, 0), (1, 1), (0, 2))
-        if n_before <= len(before) and n_after <= len(after)
+        if n_before <= len(before) and n_after <= len(after) and n_before + n_after >= fewest
     ]
 
 

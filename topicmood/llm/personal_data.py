@@ -9,8 +9,9 @@ Gravano, 2000):
 - an unknown identifier gets its confidence from the trusted patterns that it fills.
 
 What one iteration discovers vouches for new patterns in the next, until one finds nothing new.
-Only mentions are shuffled. Codes and handles of any length can be discovered, but ordinary words,
-and so plain names, can't.
+Only mentions are shuffled. Codes of any length can be discovered, and so can letters alone where the
+text sets them off: capitalised names inside a sentence, and handles after a label such as `user:`.
+A name that opens a sentence looks like any other word, and is missed there.
 
 Null and empty texts have no spans, and long ones are read whole. Every input row gives one output
 row, with all its columns; repeated rows add no evidence, and a null `doc_id` does no harm. An empty
