@@ -54,6 +54,8 @@ def test_identifiers_planted_in_documents_are_found_and_places_are_not(spark, da
         sentence, value, is_unseen = planted(number % 20)
         rows.append((doc_id, f"{text}\n{sentence.format(value)}"))
         personal |= {(doc_id, value)} if is_unseen else set()
+    rows += [(-1, "Kindly notify May soon."), (-2, "It rained in May and never since.")]
+    personal.add((-1, "May"))
 
     annotated = PersonalData().annotate(spark.createDataFrame(rows, "doc_id long, text string"))
     found = {

@@ -82,6 +82,15 @@ def context_patterns(text: str, start: int, end: int) -> list[str]:
     ]
 
 
+def identity_of(kind: str, value: str, patterns: list[str]) -> str:
+    """What mentions must share to be the same identifier.
+
+    A code is the same wherever it stands. Letters alone may be a name here and an ordinary word
+    there, so such a candidate is another one in each context.
+    """
+    return value if kind != CANDIDATE or _ODDITY.search(value) else "\n".join([value, *patterns])
+
+
 def _formed(text: str) -> Iterator[tuple[str, re.Match, bool]]:
     end = 0 if "@" in text else len(text)
     while match := _EMAIL_HERE.match(text, end) or _EMAIL_LATER.search(text, end):

@@ -11,7 +11,7 @@ Gravano, 2000):
 What one iteration discovers vouches for new patterns in the next, until one finds nothing new.
 Only mentions are shuffled. Codes of any length can be discovered, and so can letters alone where the
 text sets them off: capitalised names inside a sentence, and handles after a label such as `user:`.
-A name that opens a sentence looks like any other word, and is missed there.
+A discovered code is masked everywhere, but letters alone only where they fill a trusted pattern.
 
 Null and empty texts have no spans, and long ones are read whole. Every input row gives one output
 row, with all its columns; repeated rows add no evidence, and a null `doc_id` does no harm. An empty
@@ -35,6 +35,7 @@ from topicmood.llm.mentions import (
     TELLTALE,
     context_patterns,
     find_mentions,
+    identity_of,
 )
 from topicmood.llm.sidecars import join_in_place
 from topicmood.llm.tasks import TEXT_KEY, Columns, columns_of, keyed_texts, map_texts
@@ -128,7 +129,8 @@ def _mentions(batch: pa.RecordBatch) -> Columns:
     for owner, text in enumerate(batch["text"].to_pylist()):
         for kind, start, end in find_mentions(text):
             owners.append(owner)
-            found.append((kind, start, end, text[start:end], context_patterns(text, start, end)))
+            patterns = context_patterns(text, start, end)
+            found.append((kind, start, end, identity_of(kind, text[start:end], patterns), patterns))
     keys = columns_of(batch.select(TEXT_KEY).take(pa.array(owners, pa.int64())))
     return keys | {name: [mention[at] for mention in found] for at, name in enumerate(_MENTION)}
 
