@@ -9,7 +9,7 @@ Gravano, 2000):
 - an unknown identifier gets its confidence from the trusted patterns that it fills.
 
 What one iteration discovers vouches for new patterns in the next, until one finds nothing new.
-Only mentions are shuffled. Codes of any length can be discovered, and so can letters alone where the
+Only mentions are shuffled. Codes of any length can be discovered, as can letters alone where the
 text sets them off: capitalised names inside a sentence, and handles after a label such as `user:`.
 A discovered code is masked everywhere, but letters alone only where they fill a trusted pattern.
 

@@ -91,7 +91,7 @@ class Sidecars:
 
 
 def _is_parquet_scan(rows: DataFrame) -> bool:
-    """Whether the rows come from Parquet files in their stored order, with at most some left out."""
+    """Whether the rows come from Parquet files in their stored order, perhaps filtered."""
     step = rows._jdf.queryExecution().analyzed()
     while step.nodeName() in ("Project", "Filter"):
         step = step.child()
