@@ -69,7 +69,7 @@ def extended(rows: DataFrame, names: Sequence[str], more: str = "") -> StructTyp
 
 
 def freeze_imports() -> None:
-    """A worker collects garbage after every task. That is quick if it skips the imported modules."""
+    """A worker collects garbage after every task. That is quick if it skips imported modules."""
     if not gc.get_freeze_count():
         gc.freeze()
 
