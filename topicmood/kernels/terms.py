@@ -1,4 +1,4 @@
-"""Looking the tokens of one part of a topic up in that topic's vocabulary.
+"""Counting the tokens of one part of a topic, and looking them up in that topic's vocabulary.
 
 Done as a join, this would shuffle every token twice. Here the documents and the vocabulary, whose
 size is capped, meet in one task, and tokens never become rows.
@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from topicmood.kernels.arrays import to_lists, to_matrix, with_columns
+from topicmood.kernels.arrays import for_group, to_lists, to_matrix, with_columns
 
 # A term table has one line in this block, for a token that every document holds once. Its counts
 # are therefore counts of documents.
@@ -21,6 +21,44 @@ DOCUMENT_BLOCK = "document"
 FeatureSets = Mapping[str, Sequence[str]]
 
 
+def count_terms(
+    documents: pa.Table,
+    key: Sequence[str],
+    blocks: Sequence[str],
+    stop_words: Sequence[str],
+    min_df: int,
+    n_cells: int,
+) -> pa.Table:
+    """Per block and term of `min_df` documents or more: `df`, `total`, and `counts` by `cell`."""
+    n_rows, counted = len(documents), []
+    for block in [*blocks, DOCUMENT_BLOCK]:
+        if block == DOCUMENT_BLOCK:
+            row, tokens, least = np.arange(n_rows), pa.repeat("", n_rows), 0
+        else:
+            (row, tokens), least = _tokens(documents[block]), min_df
+            is_term = pc.invert(pc.is_in(tokens, pa.array([*stop_words, None], tokens.type)))
+            row, tokens = row[is_term.to_numpy(zero_copy_only=False)], tokens.filter(is_term)
+        coded = tokens.dictionary_encode()
+        term = coded.indices.to_numpy().astype(np.int64)
+        held = np.sort(term * n_rows + row)
+        df = np.bincount(held[np.diff(held, prepend=-1) > 0] // n_rows)
+        is_kept = df >= least
+        columns = {
+            "block": pa.repeat(block, is_kept.sum()),
+            "term": coded.dictionary.filter(is_kept).cast(pa.string()),
+            "df": df[is_kept],
+            "total": np.bincount(term)[is_kept],
+        }
+        if n_cells:
+            cell = documents["cell"].to_numpy()[row]
+            place = (np.cumsum(is_kept) - 1)[term] * n_cells + cell
+            place = place[is_kept[term] & (cell >= 0) & (cell < n_cells)].astype(np.int64)
+            counts = np.bincount(place, minlength=is_kept.sum() * n_cells)
+            columns["counts"] = to_lists(counts.reshape(-1, n_cells))
+        counted.append(for_group(documents, key, **columns))
+    return pa.concat_tables(counted)
+
+
 def vectorize(documents: pa.Table, vocabulary: pa.Table, sets: FeatureSets) -> pa.Table | None:
     """One sparse TF-IDF vector per document and feature set."""
     return pa.concat_tables(vectors_by_set(documents, vocabulary, sets)) if len(documents) else None
@@ -135,13 +173,19 @@ def _in_block(terms: pa.Table, block: str) -> pa.Table:
     return terms.filter(pc.equal(terms["block"], block))
 
 
-def _match(texts: pa.ChunkedArray, terms: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The document number and term number of each token that is among `terms`."""
+def _tokens(texts: pa.ChunkedArray) -> tuple[np.ndarray, pa.Array]:
+    """The document number of each token, and the tokens."""
     tokens = texts.combine_chunks()
     if not pa.types.is_list(tokens.type):
         # The same pieces as `functions.text.pieces` gives.
         trimmed = pc.if_else(pc.equal(tokens, " "), None, pc.utf8_rtrim(tokens, " "))
         tokens = pc.split_pattern(trimmed, " ")
-    term = pc.index_in(tokens.flatten(), terms["term"].combine_chunks()).fill_null(-1).to_numpy()
+    return tokens.value_parent_indices().to_numpy(), tokens.flatten()
+
+
+def _match(texts: pa.ChunkedArray, terms: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The document number and term number of each token that is among `terms`."""
+    row, tokens = _tokens(texts)
+    term = pc.index_in(tokens, terms["term"].combine_chunks()).fill_null(-1).to_numpy()
     known = term >= 0
-    return tokens.value_parent_indices().to_numpy()[known], term[known]
+    return row[known], term[known]

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql.types import ArrayType
 from topicmood.functions.text import is_stop_word, pieces
 from topicmood.kernels import terms as term_kernels
 from topicmood.kernels.terms import DOCUMENT_BLOCK
-from topicmood.operators.grouped import extended
+from topicmood.operators.grouped import apply_grouped, extended
 from topicmood.operators.lookup import Lookup, sift
 from topicmood.operators.messages import BLOCKS
 from topicmood.operators.ordering import number_rows
@@ -155,6 +156,38 @@ def count_terms(found: DataFrame, by: Sequence[str], *more: Column) -> DataFrame
     return found.groupBy(*by, "block", "term").agg(*counts)
 
 
+def count_in_parts(documents: Parts, features: Features, n_labels: int = 0) -> DataFrame:
+    """`count_terms` without a row per token. Terms under `min_df` may be left out.
+
+    A whole group's counts are final, so its rare terms never leave their task. With `n_labels`,
+    `counts` has the occurrences per `cell` of the documents: their pair of fold and label.
+    """
+    by, folds = documents.by, range(1, documents.folds + 1) if documents.folds else [0]
+    cell, counts = (["cell"], ", counts array<bigint>") if n_labels else ([], "")
+    rows = documents.rows.select(*by, *PART_COLUMNS, *cell, *features.blocks)
+    key = [*by, "part_fold"]
+    schema = extended(rows, key, f"block string, term string, df bigint, total bigint{counts}")
+    terms = {"key": key, "blocks": features.blocks, "stop_words": features.stop_words}
+
+    def count(some: DataFrame, min_df: int, n_cells: int) -> DataFrame:
+        kernel = partial(term_kernels.count_terms, **terms, min_df=min_df, n_cells=n_cells)
+        return apply_grouped(some, documents.key, kernel, schema, documents.tasks)
+
+    final = count(rows.where("part = 0"), features.min_df, n_labels * len(folds)).drop("part_fold")
+    if "part" not in documents.key:
+        return final
+    # A split group's part lies in one fold, so its counts are widened only after their shuffle.
+    split, sums = rows.where("part > 0"), ["sum(df) AS df", "sum(total) AS total"]
+    if n_labels:
+        split = split.withColumn("cell", F.expr(f"cell - (part_fold - {folds[0]}) * {n_labels}"))
+        cells = product(folds, range(n_labels))
+        in_cells = (f"sum(if(part_fold = {fold}, counts[{label}], 0))" for fold, label in cells)
+        sums.append(f"array({', '.join(in_cells)}) AS counts")
+    term = [*by, "block", "term"]
+    partials = count(split, 1, n_labels).repartition(documents.tasks, *term)
+    return union_all([final, partials.groupBy(term).agg(*map(F.expr, sums))])
+
+
 def select_terms(counts: DataFrame, by: Sequence[str], features: Features) -> DataFrame:
     """The rows of `count_terms` that are vocabulary terms or document counts, checkpointed.
 
@@ -183,10 +216,14 @@ def with_idf(terms: DataFrame, by: Sequence[str], features: Features) -> DataFra
 
 
 def fit_vocabulary(
-    documents: DataFrame, features: Features, by: Sequence[str] = ("topic",)
+    documents: DataFrame | Parts, features: Features, by: Sequence[str] = ("topic",)
 ) -> DataFrame:
     """Each group's terms per block, with `term_index` by falling `total`, `df` and `idf`."""
-    counts = count_terms(hopeful_occurrences(occurrences(documents, features), by, features), by)
+    if isinstance(documents, Parts):
+        counts = count_in_parts(documents, features)
+    else:
+        found = occurrences(documents, features)
+        counts = count_terms(hopeful_occurrences(found, by, features), by)
     return index_terms(select_terms(counts, by, features), by, features)
 
 

@@ -3,16 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicmood.operators.features import Features, count_terms, hopeful_occurrences, occurrences
+from topicmood.operators.features import (
+    Features,
+    count_in_parts,
+    count_terms,
+    hopeful_occurrences,
+    occurrences,
+)
+from topicmood.operators.parts import Parts
 from topicmood.scales import Scale
 
 
 def count_by_label(
-    documents: DataFrame,
+    documents: DataFrame | Parts,
     scale: Scale,
     features: Features,
     by: Sequence[str] = ("topic",),
@@ -22,6 +30,9 @@ def count_by_label(
 
     With a sketch, most of the terms that are too rare for the vocabulary are left out.
     """
+    if isinstance(documents, Parts):
+        numbered = replace(documents, rows=with_cell(documents.rows, scale, folds))
+        return count_in_parts(numbered, features, scale.size)
     found = occurrences(with_cell(documents, scale, folds), features)
     return count_terms(hopeful_occurrences(found, by, features), by, label_counts(scale, folds))
 

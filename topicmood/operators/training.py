@@ -77,7 +77,7 @@ class TrainingSet:
     @cached_property
     def labelled_terms(self) -> DataFrame:
         """The rows of `select_terms`, with their `counts` by fold and label."""
-        counts = count_by_label(self.documents, self.scale, self.features, self.by, self.folds)
+        counts = count_by_label(self._counted, self.scale, self.features, self.by, self.folds)
         return select_terms(counts, self.by, self.features)
 
     @cached_property
@@ -85,7 +85,7 @@ class TrainingSet:
         """Taken from `labelled_terms` if a model has asked for those; they cost more to count."""
         if "labelled_terms" in vars(self):
             return index_terms(self.labelled_terms, self.by, self.features)
-        return fit_vocabulary(self.documents, self.features, self.by)
+        return fit_vocabulary(self._counted, self.features, self.by)
 
     @cached_property
     def vectors(self) -> DataFrame:
@@ -98,6 +98,11 @@ class TrainingSet:
         columns = ["feature_set", *PART_COLUMNS, fold, "label", "n_features", "indices", "weights"]
         return (self.vectors if vectors is None else vectors).selectExpr(*self.by, *columns)
 
+    @property
+    def _counted(self) -> DataFrame | Parts:
+        """Terms are counted part by part, unless a sketch is to sift their single occurrences."""
+        return self.documents if self.features.sketch else self.parts
+
 
 class Classifier(Protocol):
     """A way to predict every fold of a training set from its other folds."""
