@@ -67,6 +67,13 @@ def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(is_first), np.cumsum(is_first) - 1
 
 
+def ranked(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in ascending order, and each value's place among them."""
+    coded = pa.array(values).dictionary_encode()
+    distinct, rank = np.unique(coded.dictionary.to_numpy(), return_inverse=True)
+    return distinct, rank.take(coded.indices.to_numpy())
+
+
 def first_of_each(rows: pa.Table, column: str) -> pa.Table:
     """The first row with each value of a column, in their order. Null is a value like any other."""
     coded = rows[column].combine_chunks().dictionary_encode(null_encoding="encode")

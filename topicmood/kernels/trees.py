@@ -2,13 +2,17 @@
 
 A topic has one tree for each fold that is held out and each *member*, which has its own `Recipe`.
 All of them grow together, and those of fold 0 hold nothing out. Between tasks, histograms travel as
-*pieces*: one row of arrays per tree and bucket of features.
+*pieces*: one compressed row per part and bucket of features.
+
+The trees of a large topic mostly make the same splits. So a part is counted once for all nodes that
+the same conditions lead to, and a tree's histogram is the sum of all parts less those of its fold.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
 from functools import cached_property
+from math import isqrt
 from typing import NamedTuple
 
 import numpy as np
@@ -18,14 +22,14 @@ import pyarrow.compute as pc
 from topicmood.kernels.arrays import (
     entries,
     for_group,
-    from_blobs,
     ranges,
+    ranked,
     runs,
-    to_blobs,
     to_lists,
     with_columns,
 )
 from topicmood.kernels.draws import feature_subsets, hashed, seed_of, with_replacement
+from topicmood.kernels.packed import from_bytes, to_bytes, unpack
 from topicmood.kernels.splits import (
     NO_FEATURE,
     NODES_PER_TREE,
@@ -40,10 +44,11 @@ from topicmood.kernels.terms import FeatureSets, vectors_by_set
 
 # A weight this far above a threshold still goes left.
 THRESHOLD_SLACK = 1e-9
+# A topic has this many buckets, or more if a bucket would hold over `BUCKET_FEATURES` features.
 FEATURE_BUCKETS = 8
+BUCKET_FEATURES = 2**11
 
 _PART = ("part_fold", "part")
-_PIECE = {"nodes": np.int64, "features": np.int32, "weights": np.float64, "counts": np.int64}
 
 
 class Recipe(NamedTuple):
@@ -69,6 +74,11 @@ class Settings(NamedTuple):
         members = np.arange(len(self.recipes))
         return np.add.outer(np.multiply(self.folds, len(members)), members).ravel()
 
+    def is_plain(self, nodes: np.ndarray) -> np.ndarray:
+        """Whether each node's tree takes all training rows once, and considers all features."""
+        draws = np.array([r.bootstrap or r.samples_features for r in self.recipes])
+        return ~draws[self._members(nodes)]
+
     def thresholds(self, root: Histogram) -> Thresholds:
         max_bins = np.array([recipe.max_bins or 0 for recipe in self.recipes])
         return thresholds_of(root, max_bins[self._members(root.node)])
@@ -115,16 +125,20 @@ def grow(vectors: pa.Table, settings: Settings) -> pa.Table:
     """All nodes of a topic that is small enough to be in one part."""
     rows = _Rows(vectors, settings)
     levels = []
-    for walk in rows.walks(settings.trees, n_draws={}):
-        root = rows.histogram(walk)
-        thresholds = settings.thresholds(root)
-        histogram = settings.considered_lines(vectors, root)
-        while True:
+    for start in rows.walks(settings.trees, n_draws={}):
+        walk = start
+        while len(walk.node):
+            considered = settings.considered(vectors, walk.node)
+            histogram = rows.histogram(walk, considered)
+            if walk is start:
+                thresholds = settings.thresholds(histogram)
+            elif considered is not None:
+                # Only the features that this level has met need thresholds.
+                met = np.zeros((len(start.node), considered.shape[1]), bool)
+                met[np.searchsorted(start.node, histogram.node) - 1, histogram.feature] = True
+                thresholds = settings.thresholds(rows.histogram(start, met))
             levels.append(next_level(histogram, thresholds, settings.max_depth))
             walk = rows.descend(walk, levels[-1])
-            if not len(walk.node):
-                break
-            histogram = rows.histogram(walk)
     return _node_table(vectors, settings, Nodes(*map(np.concatenate, zip(*levels))))
 
 
@@ -150,56 +164,84 @@ def share_draws(sizes: pa.Table, settings: Settings) -> pa.Table:
     return with_columns(sizes, n_draws=to_lists(n_draws.T))
 
 
-def count_labels(vectors: pa.Table, known: pa.Table, settings: Settings) -> pa.Table | None:
-    """One part's pieces for the children that the nodes grown so far leave open.
+def count_labels(packed: pa.Table, known: pa.Table, settings: Settings) -> pa.Table | None:
+    """One packed part's pieces for the children that the nodes grown so far leave open.
 
     `known` has those nodes, and the part's rows of `share_draws` if any tree draws its rows.
     """
-    if not len(vectors):
+    if not len(packed):
         return None
-    rows, n_members = _Rows(vectors, settings), len(settings.recipes)
-    is_node = pc.field("node_id").is_valid()
+    n_members, is_node = len(settings.recipes), pc.field("node_id").is_valid()
     nodes = _read_nodes(known.filter(is_node), n_members)
     n_draws = {
         share["fold"] * n_members + member: count
         for share in known.filter(~is_node).to_pylist()
         for member, count in enumerate(share["n_draws"])
     }
-    key, pieces = [*settings.key, "n_features", *_PART], []
-    for tree in settings.trees:
-        for walk in rows.walks(np.array([tree]), n_draws, nodes):
-            histogram = rows.histogram(walk)
-            is_total = histogram.cell == 0
-            bucket_of = histogram.feature % FEATURE_BUCKETS
-            for bucket in range(FEATURE_BUCKETS):
-                piece = _pack(histogram.lines(is_total | (bucket_of == bucket)))
-                pieces.append(for_group(vectors, key, tree=[tree], bucket=[bucket], **piece))
-    return pa.concat_tables(pieces).combine_chunks() if pieces else None
+    twins = _twins(nodes, settings)
+    if not len(twins):
+        return None
+    key, vectors = [*settings.key, "n_features", *_PART], unpack(packed)
+    vectors = for_group(packed, key, **dict(zip(vectors.column_names, vectors.columns)))
+    rows, wanted = _Rows(vectors, settings), np.unique(twins["counted_as"].to_numpy())
+    n_buckets = max(FEATURE_BUCKETS, -(-packed["n_features"][0].as_py() // BUCKET_FEATURES))
+    part_fold, counted = packed["part_fold"][0].as_py(), []
+    for walk in rows.walks(np.unique(wanted // NODES_PER_TREE), n_draws, shares_counts=True):
+        while len(walk.node) and walk.node[0] in nodes.node:
+            walk = rows.descend(walk, nodes)
+        walk = walk.only(np.isin(walk.node, wanted))
+        if len(walk.node):
+            found = rows.histogram(walk, settings.counted(vectors, walk.node))
+            counted.append((found.node, *map(_narrow, (found.cell, found.counts))))
+    if not counted:
+        return None
+    histogram = Histogram(*map(np.concatenate, zip(*counted)), *rows.cells)
+    counted.clear()
+    bucket_of = _narrow(histogram.cell_feature % n_buckets)[histogram.cell]
+    is_total, pieces = histogram.cell == 0, []
+    for bucket in range(n_buckets):
+        own = histogram.lines(np.flatnonzero(is_total | (bucket_of == bucket)))
+        piece = _pack(own, settings.is_plain(own.node) * part_fold, twins)
+        pieces.append(for_group(packed, key, bucket=[bucket], **piece))
+    return pa.concat_tables(pieces)
 
 
 def add_pieces(pieces: pa.Table, key: Sequence[str]) -> pa.Table:
-    """Merge several parts' pieces of one tree and bucket."""
-    return for_group(pieces, key, **_pack(_unpack(pieces)))
+    """Merge several parts' pieces of one bucket, fold by fold."""
+    if len(pieces) == 1:
+        return pieces
+    lines, fold, twins = _unpack(pieces)
+    n_folds = fold.max(initial=0) + 1
+    merged, _ = _added(lines._replace(node=lines.node * n_folds + fold))
+    node, fold = np.divmod(merged.node, n_folds)
+    return for_group(pieces, key, **_pack(merged._replace(node=node), fold, twins))
+
+
+def add_by_tree(pieces: pa.Table, key: Sequence[str], settings: Settings) -> pa.Table:
+    """Merge all pieces of one bucket into one in which each tree has its own lines."""
+    return for_group(pieces, key, **_pack(_by_tree(pieces, settings)))
 
 
 def shortlist(pieces: pa.Table, settings: Settings, at_root: bool) -> pa.Table | None:
-    """Merge one tree's pieces of one bucket, and keep the features that are best at some node."""
-    histogram = _unpack(pieces)
+    """Merge the pieces of one bucket, and keep each tree's features that are best at some node."""
+    histogram = _by_tree(pieces, settings)
     root, level = _root_and_level(histogram, at_root)
     if not len(level.node):
         return None
     level = settings.considered_lines(pieces, level) if at_root else level
     cuts = cuts_of(level, settings.thresholds(root))
-    kept = np.isin(histogram.feature, level.feature[cuts.is_best & (cuts.gain > 0)])
+    best = level.lines(cuts.is_best & (cuts.gain > 0))
+    in_tree = (own.node - own.node % NODES_PER_TREE + own.feature for own in (histogram, best))
+    kept = pc.is_in(*map(pa.array, in_tree)).to_numpy(zero_copy_only=False, writable=True)
     # Every bucket has the nodes' totals, and only one may pass them on.
     kept[histogram.cell == 0] = pieces["bucket"][0].as_py() == 0
-    key = [*settings.key, "n_features", "tree", "bucket"]
+    key = [*settings.key, "n_features", "bucket"]
     return for_group(pieces, key, **_pack(histogram.lines(kept)))
 
 
 def choose_splits(shortlists: pa.Table, settings: Settings, at_root: bool) -> pa.Table:
-    """The next level of one tree."""
-    root, level = _root_and_level(_unpack(shortlists), at_root)
+    """The next level of one topic's trees."""
+    root, level = _root_and_level(_by_tree(shortlists, settings), at_root)
     nodes = next_level(level, settings.thresholds(root), settings.max_depth)
     return _node_table(shortlists, settings, nodes)
 
@@ -256,125 +298,247 @@ class _Weights:
 
 
 class _Walk(NamedTuple):
-    """The open node that each row is at, once for every time that a tree trains on it."""
+    """Where the rows are in some `trees`, whose open nodes are `node`, both in ascending order.
+
+    By tree and row, `times` is how often the tree trains on the row, and `slot` is the place of the
+    row's node. A row that is at no open node has the place after the last.
+    """
 
-    row: np.ndarray
+    trees: np.ndarray
     node: np.ndarray
+    times: np.ndarray
+    slot: np.ndarray
+
+    def only(self, is_kept: np.ndarray) -> _Walk:
+        if is_kept.all():
+            return self
+        slots = np.append(np.where(is_kept, np.cumsum(is_kept) - 1, is_kept.sum()), is_kept.sum())
+        return self._replace(node=self.node[is_kept], slot=slots.take(self.slot))
 
 
 class _Rows:
-    """Labelled sparse vectors, with each entry's cell and label folded into one code."""
+    """Labelled sparse vectors, with each entry's cell and label folded into one code.
+
+    Entries are sorted by their code, so a node reads only those of the features that it needs.
+    """
 
     # Trees share array operations until those have about this many elements and outgrow the cache.
     _BATCH_ENTRIES = 2**17
 
     def __init__(self, vectors: pa.Table, settings: Settings) -> None:
         self._vectors, self._settings = vectors, settings
+        self._fold, self._label = (vectors[name].to_numpy() for name in ("fold", "label"))
         row, feature, weight = entries(vectors)
-        row, feature, weight = (column[weight > 0] for column in (row, feature, weight))
-        self._weights = _Weights(row, feature, weight)
-        every_row = np.arange(len(vectors))
-        firsts = np.searchsorted(row, every_row)
-        row = np.insert(row, firsts, every_row)
-        feature = np.insert(feature, firsts, NO_FEATURE)
-        weight = np.insert(weight, firsts, 0)
-
-        cell, *self._cells = _number_cells(feature, weight)
-        self._code = cell * settings.n_labels + vectors["label"].to_numpy()[row]
-        self._first = firsts + every_row
-        self._length = np.bincount(row)
-        self._fold = vectors["fold"].to_numpy()
-        self._feature = feature
+        is_held, every_row = weight > 0, np.arange(len(vectors))
+        row = np.append(every_row, row[is_held])
+        feature = np.append(np.full(len(vectors), NO_FEATURE), feature[is_held])
+        weight = np.append(np.zeros(len(vectors)), weight[is_held])
+
+        cell, *self.cells = _number_cells(feature, weight)
+        listed = np.sort(((cell * settings.n_labels + self._label[row]) << 32) + row)
+        self._code, self._row = listed >> 32, listed & (2**32 - 1)
+        self._n_codes = len(self.cells[0]) * settings.n_labels
+        first_cells = self.cells[0].searchsorted(np.arange(vectors["n_features"][0].as_py() + 1))
+        self._first = np.searchsorted(self._code, first_cells * settings.n_labels)
 
     def walks(
-        self, trees: np.ndarray, n_draws: Mapping[int, int], grown: Nodes | None = None
+        self, trees: np.ndarray, n_draws: Mapping[int, int], shares_counts: bool = False
     ) -> Iterator[_Walk]:
-        """The training rows of some trees, in batches, led past the nodes already `grown`.
+        """The training rows of some trees at their roots, in batches of like trees.
 
-        A tree that draws its rows takes its `n_draws`, or else as many as it has to draw from.
+        A tree that draws its rows takes its `n_draws`, or else as many as it has to draw from. With
+        `shares_counts`, a plain tree counts for other folds' trees too, and holds no rows out.
         """
-        step = max(1, self._BATCH_ENTRIES // len(self._code))
-        for batch in np.split(trees, range(step, len(trees), step)):
-            rows = [self._training_rows(tree, n_draws) for tree in batch]
-            roots = np.repeat(batch * NODES_PER_TREE + 1, [len(own) for own in rows])
-            walk = _Walk(np.concatenate(rows), roots)
-            walk = self.descend(walk, grown) if grown and len(grown.node) else walk
-            if len(walk.row):
-                yield walk
+        recipes = self._settings.recipes
+        samples = np.array([recipe.samples_features for recipe in recipes])[trees % len(recipes)]
+        sampled_entries = len(self._fold) + len(self._code) // isqrt(len(self._first))
+        for alike, size in ((trees[~samples], len(self._code)), (trees[samples], sampled_entries)):
+            step = max(1, self._BATCH_ENTRIES // size)
+            for first in range(0, len(alike), step):
+                batch = alike[first : first + step]
+                roots = batch * NODES_PER_TREE + 1
+                times = np.stack([self._times_trained(tree, n_draws) for tree in batch])
+                times[shares_counts & self._settings.is_plain(roots)] = 1
+                slot = np.where(times, np.arange(len(batch))[:, None], len(batch))
+                yield _Walk(batch, roots, times, slot).only(times.any(axis=1))
 
     def descend(self, walk: _Walk, nodes: Nodes) -> _Walk:
-        """Follow the splits of `nodes` as far as they lead, and drop the rows that reach a leaf."""
-        row, node = walk
+        """Follow the splits of `nodes` one level down, and drop the rows that reach a leaf."""
         order = np.argsort(nodes.node)
-        while True:
-            at = order.take(np.searchsorted(nodes.node[order], node), mode="clip")
-            is_open = nodes.node[at] != node
-            moves = ~is_open & (nodes.feature[at] != NO_FEATURE)
-            if not moves.any():
-                return _Walk(row[is_open], node[is_open])
-            node = np.where(moves, self._weights.child(row, nodes, at), node)
-
-    def histogram(self, walk: _Walk) -> Histogram:
-        """Count the entries of the walking rows by node, cell and label, in one sort."""
-        nodes = np.unique(walk.node)
-        lengths = self._length[walk.row]
-        n_cells, n_labels = len(self._cells[0]), self._settings.n_labels
-        entry = ranges(self._first[walk.row], lengths)
-        slot = np.repeat(np.searchsorted(nodes, walk.node), lengths)
-        counted = self._settings.counted(self._vectors, nodes)
-        if counted is not None:
-            kept = np.flatnonzero(counted[slot, self._feature.take(entry)])
-            entry, slot = entry[kept], slot[kept]
-        code = self._code.take(entry) + slot * (n_cells * n_labels)
-        narrow = np.promote_types(np.min_scalar_type(code.max()), np.uint32)
-        code, n_rows = np.unique(code.astype(narrow), return_counts=True)
-
-        line = code.astype(np.int64) // n_labels
+        at = order[np.searchsorted(nodes.node, walk.node, sorter=order)]
+        parent = np.flatnonzero(nodes.feature[at] != NO_FEATURE)
+        child = np.add.outer((walk.node + walk.node % NODES_PER_TREE)[parent], [0, 1])
+        below = order.take(np.searchsorted(nodes.node, child, sorter=order), mode="clip")
+        is_open = (nodes.node[below] != child) | (nodes.feature[below] != NO_FEATURE)
+        n_open = is_open.sum()
+        if not n_open:
+            return walk.only(np.zeros(len(walk.node), bool))
+        slots = np.full((len(walk.node) + 1, 2), n_open)
+        slots[parent] = np.where(is_open, np.cumsum(is_open).reshape(-1, 2) - 1, n_open)
+
+        moved = slots[:, 0].take(walk.slot)
+        slot, code, place = self._holders(walk, parent, nodes.feature[at[parent]])
+        weight = self.cells[1][code // self._settings.n_labels]
+        is_right = weight > (nodes.threshold[at] + THRESHOLD_SLACK)[slot]
+        moved.put(place[is_right], slots[slot[is_right], 1])
+        return walk._replace(node=child[is_open], slot=moved)
+
+    def histogram(self, walk: _Walk, counted: np.ndarray | None) -> Histogram:
+        """Count the walking rows by node, cell and label, in the `counted` features or in all."""
+        n_cells, n_labels = len(self.cells[0]), self._settings.n_labels
+        code, n_rows = self._count_all(walk) if counted is None else self._count(walk, counted)
+        line = code // n_labels
         firsts, line_no = runs(line)
-        counts = np.zeros((len(firsts), n_labels), np.int64)
-        counts[line_no, code % n_labels] = n_rows
-        slot = line[firsts] // n_cells
-        return Histogram(nodes[slot], line[firsts] - slot * n_cells, counts, *self._cells)
-
-    def _training_rows(self, tree: int, n_draws: Mapping[int, int]) -> np.ndarray:
+        counts = np.bincount(code + (line_no - line) * n_labels, n_rows, len(firsts) * n_labels)
+        counts, slot = counts.astype(np.int64).reshape(-1, n_labels), line[firsts] // n_cells
+        return Histogram(walk.node[slot], line[firsts] - slot * n_cells, counts, *self.cells)
+
+    def _count_all(self, walk: _Walk) -> tuple[np.ndarray, np.ndarray]:
+        """The codes that occur, raised by `_n_codes` for each slot and sorted, and how often."""
+        end = len(walk.node) * self._n_codes
+        code = (walk.slot * self._n_codes).take(self._row, axis=1)
+        code += self._code
+        if walk.times.max() > 1:
+            code = np.repeat(code, walk.times.take(self._row, axis=1).ravel())
+        if end <= 2 * code.size:
+            n_rows = np.bincount(code.ravel())[:end]
+            code = np.flatnonzero(n_rows > 0)
+            return code, n_rows[code]
+        narrow = np.promote_types(np.min_scalar_type(end), np.uint32)
+        code, n_rows = np.unique(code[code < end].astype(narrow), return_counts=True)
+        return code.astype(np.int64), n_rows
+
+    def _count(self, walk: _Walk, counted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """`_count_all` for some features of each node. A code may be listed several times."""
+        slot, feature = np.divmod(np.flatnonzero(counted), counted.shape[1])
+        is_feature, n_labels = feature < counted.shape[1] - 1, self._settings.n_labels
+        slot, code, place = self._holders(walk, slot[is_feature], feature[is_feature])
+        totals = np.bincount((walk.slot * n_labels + self._label).ravel(), walk.times.ravel())
+        filled = np.flatnonzero(totals[: len(walk.node) * n_labels])
+        total_codes = filled // n_labels * self._n_codes + filled % n_labels
+        code = np.append(total_codes, slot * self._n_codes + code)
+        order = np.argsort(code, kind="stable")
+        return code[order], np.append(totals[filled], walk.times.take(place))[order]
+
+    def _holders(self, walk: _Walk, slot: np.ndarray, feature: np.ndarray) -> list[np.ndarray]:
+        """The entries of each feature in the rows at its slot: slot, code and place in the walk."""
+        firsts, lengths = self._first[feature], self._first[feature + 1] - self._first[feature]
+        lines = np.searchsorted(walk.trees, walk.node // NODES_PER_TREE) * len(self._fold)
+        cuts, found = np.flatnonzero(np.diff(np.cumsum(lengths) // self._BATCH_ENTRIES)) + 1, []
+        for some in map(slice, [0, *cuts], [*cuts, None]):
+            entry, own = ranges(firsts[some], lengths[some]), np.repeat(slot[some], lengths[some])
+            place = lines.take(own) + self._row.take(entry)
+            kept = np.flatnonzero(walk.slot.take(place) == own)
+            found.append((own.take(kept), self._code.take(entry.take(kept)), place.take(kept)))
+        return [np.concatenate(column) for column in zip(*found)]
+
+    def _times_trained(self, tree: int, n_draws: Mapping[int, int]) -> np.ndarray:
         fold, member = divmod(tree, len(self._settings.recipes))
         if not self._settings.recipes[member].bootstrap:
-            return np.flatnonzero(self._fold != fold)
-        rows = self._by_content[self._fold[self._by_content] != fold]
-        (seed,) = hashed(self._part_seed, np.array([tree]))
-        return np.sort(rows[with_replacement(seed, len(rows), n_draws.get(tree, len(rows)))])
+            return (self._fold != fold).astype(np.int64)
+        rows = self._training_rows[fold]
+        drawn = with_replacement(self._seeds[tree], len(rows), n_draws.get(tree, len(rows)))
+        return np.bincount(rows[drawn], minlength=len(self._fold))
 
     @cached_property
-    def _by_content(self) -> np.ndarray:
-        """An order in which only rows that no tree can tell apart may change places."""
-        return np.lexsort([np.add.reduceat(hashed(1, self._code), self._first), self._fold])
+    def _training_rows(self) -> dict[int, np.ndarray]:
+        """By fold, in an order in which only rows that no tree can tell apart may change places."""
+        content = np.zeros(len(self._fold), np.uint64)
+        np.add.at(content, self._row, hashed(1, self._code))
+        order = np.lexsort([content, self._fold])
+        return {fold: order[self._fold[order] != fold] for fold in self._settings.folds}
 
     @cached_property
-    def _part_seed(self) -> int:
-        return seed_of(self._vectors, [*self._settings.key, *_PART], self._settings.seed)
+    def _seeds(self) -> np.ndarray:
+        part_seed = seed_of(self._vectors, [*self._settings.key, *_PART], self._settings.seed)
+        return hashed(part_seed, np.arange(self._settings.trees.max() + 1))
+
+
+def _twins(grown: Nodes, settings: Settings) -> pa.Table:
+    """Each open `node`, and the first that the same conditions lead to: it is `counted_as` that."""
+    splits = dict(zip(grown.node.tolist(), zip(grown.feature.tolist(), grown.threshold.tolist())))
+    roots = settings.trees * NODES_PER_TREE + 1
+    # A tree with draws of its own starts from a condition that no other has.
+    owners = np.where(settings.is_plain(roots), 0, roots).tolist()
+    reached = [(root, frozenset([owner])) for root, owner in zip(roots.tolist(), owners)]
+    firsts, twins = {}, {}
+    for node, conditions in reached:
+        if node not in splits:
+            twins[node] = firsts.setdefault(conditions, node)
+        elif splits[node][0] != NO_FEATURE:
+            left = node + node % NODES_PER_TREE
+            reached += [(left + side, conditions | {(*splits[node], side)}) for side in (0, 1)]
+    node, counted_as = np.array(sorted(twins.items()), np.int64).reshape(-1, 2).T
+    return pa.table({"node": node, "counted_as": counted_as})
 
 
 def _number_cells(feature: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, ...]:
     """Number the distinct pairs in sorted order: each entry's number, and each number's pair."""
-    weights, rank = np.unique(weight, return_inverse=True)
-    pairs, cell = np.unique(feature.astype(np.int64) * len(weights) + rank, return_inverse=True)
+    weights, rank = ranked(weight)
+    pairs, cell = ranked(feature.astype(np.int64) * len(weights) + rank)
     return cell, pairs // len(weights), weights[pairs % len(weights)]
 
 
-def _pack(histogram: Histogram) -> dict[str, pa.Array]:
-    weight = histogram.cell_weight[histogram.cell]
-    arrays = zip(_PIECE.items(), (histogram.node, histogram.feature, weight, histogram.counts))
-    return {name: to_blobs(array.reshape(1, -1), dtype) for (name, dtype), array in arrays}
+def _narrow(counts: np.ndarray) -> np.ndarray:
+    return counts.astype(np.min_scalar_type(counts.max(initial=0)))
+
+
+def _pack(
+    histogram: Histogram, fold: np.ndarray | None = None, twins: pa.Table | None = None
+) -> dict[str, pa.Array]:
+    """A line with a `fold` other than 0 doesn't count for the trees that hold that fold out."""
+    lines = {
+        "node": histogram.node,
+        "fold": _narrow(np.zeros_like(histogram.node) if fold is None else fold),
+        "feature": histogram.feature.astype(np.int32),
+        "weight": histogram.cell_weight[histogram.cell],
+        **{f"n_{label}": _narrow(counts) for label, counts in enumerate(histogram.counts.T)},
+    }
+    listed = pa.nulls(1, pa.binary()) if twins is None else to_bytes(twins)
+    return {"lines": to_bytes(pa.table(lines)), "twins": listed}
 
 
-def _unpack(pieces: pa.Table) -> Histogram:
-    """The sum of some pieces."""
-    node, feature, weight, counts = (from_blobs(pieces[name], _PIECE[name]) for name in _PIECE)
+def _unpack(pieces: pa.Table) -> tuple[Histogram, np.ndarray, pa.Table | None]:
+    """The lines of some pieces end to end, their folds, and the twins, on which all parts agree."""
+    columns = zip(*(lines.columns for lines in from_bytes(pieces["lines"])))
+    arrays = (np.concatenate([own.to_numpy() for own in column]) for column in columns)
+    node, fold, feature, weight, *counts = arrays
     cell, *cells = _number_cells(feature, weight)
-    order = np.argsort(node % NODES_PER_TREE * len(cell) + cell, kind="stable")
-    firsts, _ = runs(node[order], cell[order])
-    counts = np.add.reduceat(counts.reshape(len(node), -1)[order], firsts)
-    return Histogram(node[order[firsts]], cell[order[firsts]], counts, *cells)
+    (twins,) = from_bytes(pieces["twins"].drop_null()[:1]) or [None]
+    return Histogram(node, cell, np.column_stack(counts), *cells), fold.astype(np.int64), twins
+
+
+def _added(lines: Histogram) -> tuple[Histogram, np.ndarray]:
+    """The sum of some lines in any order, and which of its lines each went into."""
+    nodes, slot = ranked(lines.node)
+    n_cells = max(len(lines.cell_feature), 1)
+    places, line = ranked(slot * n_cells + lines.cell)
+    counts = _sums(line, lines.counts, len(places))
+    return lines._replace(node=nodes[places // n_cells], cell=places % n_cells, counts=counts), line
+
+
+def _sums(line: np.ndarray, counts: np.ndarray, n_lines: int) -> np.ndarray:
+    return np.column_stack([np.bincount(line, own, n_lines).astype(np.int64) for own in counts.T])
+
+
+def _by_tree(pieces: pa.Table, settings: Settings) -> Histogram:
+    """The sum of some pieces, with each node's own counts of its tree's training rows."""
+    lines, fold, twins = _unpack(pieces)
+    total, line = _added(lines)
+    if twins is None:
+        return total
+    listed = dict(zip(twins["node"].to_pylist(), twins["counted_as"].to_pylist()))
+    counted = {node: node for node in total.node[runs(total.node)[0]].tolist()}
+    node, counted_as = np.array(sorted((counted | listed).items())).T
+    firsts, ends = (np.searchsorted(total.node, counted_as, side) for side in ("left", "right"))
+    taken = ranges(firsts, ends - firsts)
+    histogram = total.lines(taken)._replace(node=np.repeat(node, ends - firsts))
+    held_out = histogram.node // (NODES_PER_TREE * len(settings.recipes))
+    for own in np.flatnonzero(np.bincount(fold)[1:]) + 1:
+        in_fold, trees = np.flatnonzero(fold == own), slice(*held_out.searchsorted([own, own + 1]))
+        unseen = _sums(line[in_fold], lines.counts[in_fold], len(total.node))
+        histogram.counts[trees] -= unseen[taken[trees]]
+    return histogram.lines(histogram.counts.any(axis=1))
 
 
 def _root_and_level(histogram: Histogram, at_root: bool) -> tuple[Histogram, Histogram]:

@@ -120,17 +120,23 @@ class Parts:
 
         `add` takes some rows and the names of their `key` columns, and returns one row.
         """
-        folds = self.folds or 1
-        key = [*on, "part"]
-        n_left = self.split_groups.measures["most_parts"] * folds
-        part_no = F.expr(f"(part - 1) * {folds} + part_fold % {folds}")
-        partials = partials.withColumn("part", part_no).drop("part_fold")
-        while n_left > FAN_IN:
-            neighbours = partials.withColumn("part", F.expr(f"int(part div {FAN_IN})"))
-            schema = extended(neighbours, neighbours.columns)
-            partials = apply_grouped(neighbours, key, partial(add, key=key), schema)
-            n_left = ceil(n_left / FAN_IN)
-        return partials.drop("part")
+        folds, most_parts = self.folds or 1, self.split_groups.measures["most_parts"]
+        part_no = F.expr(f"part_fold % {folds} * {most_parts} + part - 1")
+        numbered = partials.withColumn("part", part_no).drop("part_fold")
+        return merge_in_stages(numbered, on, add, most_parts * folds, self.tasks)
+
+
+def merge_in_stages(
+    partials: DataFrame, on: Sequence[str], add: Kernel, n_parts: int, tasks: int | None = None
+) -> DataFrame:
+    """`Parts.merge` for results whose `part` counts from 0 and stays under `n_parts`."""
+    key = [*on, "part"]
+    while n_parts > FAN_IN:
+        neighbours = partials.withColumn("part", F.expr(f"int(part div {FAN_IN})"))
+        schema = extended(neighbours, neighbours.columns)
+        partials = apply_grouped(neighbours, key, partial(add, key=key), schema, tasks)
+        n_parts = ceil(n_parts / FAN_IN)
+    return partials.drop("part")
 
 
 @contextmanager

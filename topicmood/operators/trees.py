@@ -1,8 +1,8 @@
 """Decision trees with Gini splits, grown for all topics, feature sets and folds at once.
 
 A topic that fits one part is grown where it lies. Larger topics grow a level per pass: each part
-counts labels by node, feature and weight, the counts are shuffled and added up by tree and bucket
-of features, and the best splits go back to the parts. Both ways give the same trees, except that
+counts labels by node, feature and weight, the counts are shuffled and added up by bucket of
+features, and the best splits go back to the parts. Both ways give the same trees, except that
 trees which draw their rows make other draws.
 """
 
@@ -19,6 +19,7 @@ from topicmood.kernels.splits import NO_FEATURE
 from topicmood.kernels.trees import Recipe, Settings
 from topicmood.operators.features import Features, feature_names, row_columns, terms_for, vectorize
 from topicmood.operators.grouped import apply_cogrouped, apply_grouped, extended
+from topicmood.operators.packed import fit_whole_groups, pack_split_groups, predict_packed
 from topicmood.operators.parts import PART_COLUMNS, Parts, held_in_place
 from topicmood.operators.training import TrainingSet
 from topicmood.runtime import checkpoint, concurrently, stash, union_all
@@ -34,10 +35,7 @@ _ROUTED = (
     "feature_set string, node_id int, prediction int, "
     "path_predictions array<int>, member_predictions array<int>"
 )
-_PIECE = (
-    "n_features int, tree int, bucket int, "
-    "nodes binary, features binary, weights binary, counts binary"
-)
+_PIECE = "n_features int, bucket int, lines binary, twins binary"
 
 
 @dataclass(frozen=True)
@@ -84,15 +82,12 @@ class Grove:
             raise ValueError("max_bins must be at least 2")
 
     def fit(self, data: TrainingSet) -> TreeModel:
-        settings, vectors = self._settings(data), data.labelled_vectors()
-        grow = partial(kernels.grow, settings=settings)
-        schema = extended(vectors, settings.key, _NODE)
-        whole = vectors.where("part = 0")
-        nodes = apply_grouped(whole, settings.key, grow, schema, data.parts.tasks)
+        settings = self._settings(data)
+        nodes = fit_whole_groups(data, partial(kernels.grow, settings=settings), _NODE)
         steps = [partial(checkpoint, nodes)]
         if data.parts.split_groups:
-            steps.append(partial(_grow_by_level, vectors.where("part > 0"), data.parts, settings))
-        return self._model(union_all(concurrently(vectors.sparkSession, *steps)), data)
+            steps.append(lambda: _grow_by_level(pack_split_groups(data), data.parts, settings))
+        return self._model(union_all(concurrently(nodes.sparkSession, *steps)), data)
 
     def held_out(self, data: TrainingSet) -> DataFrame:
         """A topic that fits one part is vectorised, grown and routed in a single step."""
@@ -103,10 +98,10 @@ class Grove:
         if not data.parts.split_groups:
             return routed
 
-        split = data.parts.split()
-        vectors = checkpoint(vectorize(split, data.vocabulary, data.features))
-        nodes = _grow_by_level(data.labelled_vectors(vectors), split, settings)
-        return union_all([routed, self._model(nodes, data).predict(split, vectors)])
+        packed = pack_split_groups(data)
+        nodes = _grow_by_level(packed, data.parts, settings)
+        route = partial(kernels.route, by_fold=bool(data.folds), max_depth=self.max_depth)
+        return union_all([routed, predict_packed(data.parts, packed, nodes, route, _ROUTED)])
 
     def _settings(self, data: TrainingSet) -> Settings:
         key, folds = [*data.by, "feature_set"], data.model_folds
@@ -155,14 +150,15 @@ class TreeModel:
         return named.withColumns(shown).drop("feature")
 
 
-def _grow_by_level(vectors: DataFrame, parts: Parts, settings: Settings) -> DataFrame:
-    key = list(settings.key)
+def _grow_by_level(packed: DataFrame, parts: Parts, settings: Settings) -> DataFrame:
+    key, vectors = list(settings.key), packed.drop("documents")
     part = [*key, *PART_COLUMNS]
-    tree = [*key, "n_features", "tree"]
-    bucket = [*tree, "bucket"]
+    group = [*key, "n_features"]
+    bucket = [*group, "bucket"]
     node_schema = extended(vectors, key, _NODE)
     piece_schema = extended(vectors, key, _PIECE)
     count = partial(kernels.count_labels, settings=settings)
+    by_bucket = partial(apply_grouped, on=bucket, schema=piece_schema, tasks=parts.tasks)
 
     levels = [vectors.sparkSession.createDataFrame([], node_schema).limit(0)]
     root = None
@@ -173,14 +169,14 @@ def _grow_by_level(vectors: DataFrame, parts: Parts, settings: Settings) -> Data
             pieces = apply_cogrouped(held, known, part, count, extended(vectors, part, _PIECE))
             pieces = parts.merge(pieces, bucket, kernels.add_pieces)
             if depth == 0:
-                add = partial(kernels.add_pieces, key=bucket)
-                pieces = root = checkpoint(apply_grouped(pieces, bucket, add, piece_schema))
+                add = partial(kernels.add_by_tree, key=bucket, settings=settings)
+                pieces = root = checkpoint(by_bucket(pieces, kernel=add))
             else:
                 pieces = union_all([pieces, root])
 
             level = {"settings": settings, "at_root": depth == 0}
-            best = apply_grouped(pieces, bucket, partial(kernels.shortlist, **level), piece_schema)
-            nodes = apply_grouped(best, tree, partial(kernels.choose_splits, **level), node_schema)
+            best = by_bucket(pieces, kernel=partial(kernels.shortlist, **level))
+            nodes = apply_grouped(best, group, partial(kernels.choose_splits, **level), node_schema)
             levels.append(stash(nodes))
             if levels[-1].where(F.col("feature") != NO_FEATURE).isEmpty():
                 break
@@ -190,7 +186,8 @@ def _grow_by_level(vectors: DataFrame, parts: Parts, settings: Settings) -> Data
 def _share_draws(vectors: DataFrame, settings: Settings) -> DataFrame:
     """Per part and `fold` that it trains, how many rows each member draws from it."""
     part = [*settings.key, *PART_COLUMNS]
-    sizes = vectors.groupBy(part).count().withColumn("fold", F.explode(F.lit([*settings.folds])))
+    folds = F.explode(F.lit([*settings.folds])).alias("fold")
+    sizes = vectors.select(*part, F.col("n_vectors").alias("count"), folds)
     sizes = sizes.where("fold = 0 OR fold != part_fold")
     share = partial(kernels.share_draws, settings=settings)
     schema = extended(vectors, part, "fold int, n_draws array<int>")
