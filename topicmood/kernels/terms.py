@@ -59,6 +59,24 @@ def count_terms(
     return pa.concat_tables(counted)
 
 
+def weigh_terms(
+    documents: pa.Table, vocabulary: pa.Table, blocks: Sequence[str], carried: Sequence[str]
+) -> pa.Table | None:
+    """Per document, block and vocabulary term in it, the `carried` columns, `tf` and `weight`."""
+    if not len(documents):
+        return None
+    weighed = []
+    for block in blocks:
+        terms = _in_block(vocabulary, block)
+        row, term = _match(documents[block], terms)
+        cell, tf = np.unique(row * len(terms) + term, return_counts=True)
+        row, term = np.divmod(cell, max(len(terms), 1))
+        named = {name: terms[name].take(term) for name in ("block", "term")}
+        rows, weight = documents.select(carried).take(row), tf * terms["idf"].to_numpy()[term]
+        weighed.append(with_columns(rows, **named, tf=tf, weight=weight))
+    return pa.concat_tables(weighed)
+
+
 def vectorize(documents: pa.Table, vocabulary: pa.Table, sets: FeatureSets) -> pa.Table | None:
     """One sparse TF-IDF vector per document and feature set."""
     return pa.concat_tables(vectors_by_set(documents, vocabulary, sets)) if len(documents) else None

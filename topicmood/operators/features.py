@@ -249,9 +249,21 @@ def feature_names(vocabulary: DataFrame, features: Features, by: Sequence[str])
 
 
 def term_weights(
-    documents: DataFrame, vocabulary: DataFrame, features: Features, by: Sequence[str] = ("topic",)
+    documents: DataFrame | Parts,
+    vocabulary: DataFrame,
+    features: Features,
+    by: Sequence[str] = ("topic",),
 ) -> DataFrame:
-    """One row per document, block and vocabulary term in it, with `tf` and `weight` = tf * idf."""
+    """One row per document, block and vocabulary term in it, with `tf` and `weight` = tf * idf.
+
+    A table's terms are shuffled if the vocabulary is too large to broadcast. Those of `Parts` never
+    are, as each part meets its group's vocabulary.
+    """
+    if isinstance(documents, Parts):
+        carried, added = row_columns(documents.rows), "block string, term string, tf bigint"
+        kernel = partial(term_kernels.weigh_terms, blocks=features.blocks, carried=carried)
+        schema = extended(documents.rows, carried, f"{added}, weight double")
+        return documents.apply(terms_for(documents, vocabulary), kernel, schema)
     key = [*by, "block", "term"]
     frequencies = term_frequencies(documents, features.blocks)
     idfs = Lookup(vocabulary.select(*key, "idf"), key)

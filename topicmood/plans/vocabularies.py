@@ -44,7 +44,7 @@ def vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count and weight of every vocabulary term in every two-point corpus row."""
     data = read_training_set(spark, data_dir, BINARY)
-    weights = term_weights(data.documents, data.vocabulary, data.features)
+    weights = term_weights(data.parts, data.vocabulary, data.features)
     return weights.select("topic", "origin", "row_id", "block", "term", "tf", "weight")
 
 
