@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 from pathlib import Path
 from typing import Any
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from topicmood.sources.tables import SCHEMAS
 
@@ -53,6 +54,26 @@ def shuffles_of(result: DataFrame, unit: str = "Records") -> Iterator[tuple[list
             yield list(node.schema().fieldNames()), size
 
 
+def moved_by(spark: SparkSession, action: Callable[[], object]) -> dict[str, int]:
+    """The `rows` that the jobs of an action shuffle, and the `bytes` that they shuffle or write."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    # Spark forgets skipped stages first, which have moved nothing.
+    known = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    stages = [*map(store.lastStageAttempt, known)]
+    return {
+        "rows": sum(stage.shuffleWriteRecords() for stage in stages),
+        "bytes": sum(stage.shuffleWriteBytes() + stage.outputBytes() for stage in stages),
+    }
+
+
 def _sorted(rows: DataFrame | list) -> list[tuple]:
     """Rows in the order of their values other than doubles, which always include their key."""
     rows = rows.collect() if isinstance(rows, DataFrame) else rows

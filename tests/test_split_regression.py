@@ -1,11 +1,16 @@
 """Regressions of split topics, solved in shares of their folds or in passes."""
 
+import random
+
 import pytest
 
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, moved_by
 from tests.test_penalised_logistic import hinted_rows
 from topicmood.operators import logistic, parts
+from topicmood.operators.features import Features
 from topicmood.operators.logistic import LogisticRegression
+from topicmood.operators.packed import pack_split_groups
+from topicmood.operators.training import TrainingSet
 from topicmood.scales import BINARY, ORDINAL
 
 
@@ -34,3 +39,49 @@ def test_passes_over_bundles_give_the_whole_topics_models(spark, monkeypatch, sc
     monkeypatch.setattr(logistic, "TASK_ENTRIES", 0)
     monkeypatch.setattr(logistic, "BUNDLE_ENTRIES", 400)
     assert_same_rows(probabilities(spark, regression, scale), whole)
+
+
+def wide_topics(spark, topics, n_words):
+    """Made-up rows of random words and labels."""
+    draw, words = random.Random(0), [f"w{n}" for n in range(n_words)]
+    rows = [
+        (topic, n, n % 2 + 1, draw.randrange(2), draw.choices(words, k=n_words // 10))
+        for topic in topics
+        for n in range(240)
+    ]
+    schema = "topic string, id int, fold int, label int, text array<string>"
+    documents = spark.createDataFrame(rows, schema)
+    return TrainingSet(documents, BINARY, Features(sets=("text",)), folds=2)
+
+
+def vectors_moved_per_pass(spark, monkeypatch, strength):
+    """The bytes that a pass over 6 parts shuffles and writes, in parameter vectors per model."""
+    monkeypatch.setattr(parts, "PART_ROWS", 40)
+    monkeypatch.setattr(logistic, "TASK_ENTRIES", 25_000)
+    monkeypatch.setattr(logistic, "BUNDLE_ENTRIES", 5_000)
+    data = wide_topics(spark, ["t"], 2000)
+    packed = pack_split_groups(data)
+
+    def moved(n_steps):
+        settings = LogisticRegression(n_steps, strength)._settings(data)
+        return moved_by(spark, lambda: logistic._fit_split(packed, settings))["bytes"]
+
+    return (moved(3) - moved(1)) / 2 / data.folds / (8 * 2000)
+
+
+def test_wide_models_are_shipped_to_few_bundles(spark, monkeypatch):
+    # A bundle gets 7 vectors, and returns 8 and a Hessian as large as 17.
+    assert vectors_moved_per_pass(spark, monkeypatch, strength=0) < 2 * 32
+
+
+def test_topics_that_share_passes_and_checkpoints_get_their_own_models(spark, monkeypatch):
+    def fits():
+        data = wide_topics(spark, ["s", "t"], 100)
+        return LogisticRegression(3).fit(data).drop("strength", "l1_share").collect()
+
+    whole = fits()
+    monkeypatch.setattr(parts, "PART_ROWS", 60)
+    monkeypatch.setattr(logistic, "TASK_ENTRIES", 1500)
+    monkeypatch.setattr(logistic, "BUNDLE_ENTRIES", 500)
+    monkeypatch.setattr(logistic, "CHECKPOINT_PASSES", 2)
+    assert_same_rows(fits(), whole)
