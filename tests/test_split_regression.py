@@ -85,3 +85,8 @@ def test_topics_that_share_passes_and_checkpoints_get_their_own_models(spark, mo
     monkeypatch.setattr(logistic, "BUNDLE_ENTRIES", 500)
     monkeypatch.setattr(logistic, "CHECKPOINT_PASSES", 2)
     assert_same_rows(fits(), whole)
+
+
+def test_the_optimisers_state_is_neither_shuffled_nor_written_in_a_pass(spark, monkeypatch):
+    # Each of two bundles gets a trial and returns a slope. The state is 20 vectors.
+    assert vectors_moved_per_pass(spark, monkeypatch, strength=0.1) < 5
