@@ -165,8 +165,10 @@ def _scores(
         counts = to_matrix(terms["counts"], n_class.size).reshape(-1, *n_class.shape)
         term_mass = _trained(counts) * idf[:, None, None] + smoothing
         row, term = _match(documents[block], terms)
-        logs = np.log(term_mass[term, fold[row]]).T * idf[term]
-        evidence[block] = np.stack([np.bincount(row, log, n_rows) for log in logs], axis=1)
+        # Tokens are many, so they take their values from the terms one label at a time.
+        logs = (np.log(term_mass) * idf[:, None, None]).reshape(-1, n_labels).T
+        line = term.astype(np.int64) * len(n_class) + fold[row]
+        evidence[block] = np.stack([np.bincount(row, log[line], n_rows) for log in logs], axis=1)
         weight[block] = np.bincount(row, idf[term], n_rows)[:, None]
         mass[block] = term_mass.sum(axis=0)
 
