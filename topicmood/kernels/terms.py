@@ -1,12 +1,15 @@
 """Counting the tokens of one part of a topic, and looking them up in that topic's vocabulary.
 
 Done as a join, this would shuffle every token twice. Here the documents and the vocabulary, whose
-size is capped, meet in one task, and tokens never become rows.
+size is capped, meet in one task, and tokens never become rows. A part that is a whole topic can
+also find that vocabulary by itself.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +24,23 @@ DOCUMENT_BLOCK = "document"
 FeatureSets = Mapping[str, Sequence[str]]
 
 
+class TermRules(NamedTuple):
+    """The settings of `operators.features.Features` that choose and weigh a vocabulary's terms."""
+
+    stop_words: Sequence[str]
+    min_df: int
+    max_terms: int
+    use_idf: bool
+
+
+class _Found(NamedTuple):
+    """A block's vocabulary in some documents: each occurrence's `row` and `term`, and the `idf`."""
+
+    row: np.ndarray
+    term: np.ndarray
+    idf: np.ndarray
+
+
 def count_terms(
     documents: pa.Table,
     key: Sequence[str],
@@ -33,28 +53,21 @@ def count_terms(
     n_rows, counted = len(documents), []
     for block in [*blocks, DOCUMENT_BLOCK]:
         if block == DOCUMENT_BLOCK:
-            row, tokens, least = np.arange(n_rows), pa.repeat("", n_rows), 0
+            row, term, words = np.arange(n_rows), np.zeros(n_rows, np.int64), pa.array([""])
         else:
-            (row, tokens), least = _tokens(documents[block]), min_df
-            is_term = pc.invert(pc.is_in(tokens, pa.array([*stop_words, None], tokens.type)))
-            row, tokens = row[is_term.to_numpy(zero_copy_only=False)], tokens.filter(is_term)
-        coded = tokens.dictionary_encode()
-        term = coded.indices.to_numpy().astype(np.int64)
-        held = np.sort(term * n_rows + row)
-        df = np.bincount(held[np.diff(held, prepend=-1) > 0] // n_rows)
-        is_kept = df >= least
+            row, term, words = _numbered(documents[block], stop_words)
+        df = _document_counts(row, term, n_rows)
+        is_kept = (df >= min_df) | (block == DOCUMENT_BLOCK)
         columns = {
             "block": pa.repeat(block, is_kept.sum()),
-            "term": coded.dictionary.filter(is_kept).cast(pa.string()),
+            "term": words.filter(is_kept).cast(pa.string()),
             "df": df[is_kept],
             "total": np.bincount(term)[is_kept],
         }
         if n_cells:
+            row, term = _renumbered(row, term, np.flatnonzero(is_kept))
             cell = documents["cell"].to_numpy()[row]
-            place = (np.cumsum(is_kept) - 1)[term] * n_cells + cell
-            place = place[is_kept[term] & (cell >= 0) & (cell < n_cells)].astype(np.int64)
-            counts = np.bincount(place, minlength=is_kept.sum() * n_cells)
-            columns["counts"] = to_lists(counts.reshape(-1, n_cells))
+            columns["counts"] = to_lists(_by_cell(term, cell, is_kept.sum(), n_cells))
         counted.append(for_group(documents, key, **columns))
     return pa.concat_tables(counted)
 
@@ -86,13 +99,25 @@ def vectors_by_set(documents: pa.Table, vocabulary: pa.Table, sets: FeatureSets)
     """The vectors of some documents, in a table for each feature set."""
     vocabulary = vocabulary.sort_by("term_index")
     terms = {block: _in_block(vocabulary, block) for block in _blocks(sets)}
-    matches = {block: _match(documents[block], terms[block]) for block in terms}
+    found = {
+        block: _Found(*_match(documents[block], own), own["idf"].to_numpy())
+        for block, own in terms.items()
+    }
+    return _vectors(documents, found, sets)
 
+
+def own_vectors(documents: pa.Table, sets: FeatureSets, rules: TermRules) -> list[pa.Table]:
+    """`vectors_by_set` for a topic that is in one part, with the vocabulary of its documents."""
+    found = {block: _own_terms(documents[block], rules) for block in _blocks(sets)}
+    return _vectors(documents, found, sets)
+
+
+def _vectors(documents: pa.Table, found: Mapping[str, _Found], sets: FeatureSets) -> list[pa.Table]:
     vectors = []
     for name, blocks in sets.items():
-        idf = np.concatenate([terms[block]["idf"].to_numpy() for block in blocks])
-        firsts = np.cumsum([0, *[len(terms[block]) for block in blocks]])
-        cells = [matches[b][0] * len(idf) + matches[b][1] + at for b, at in zip(blocks, firsts)]
+        idf = np.concatenate([found[block].idf for block in blocks])
+        firsts = np.cumsum([0, *[len(found[block].idf) for block in blocks]])
+        cells = [found[b].row * len(idf) + found[b].term + at for b, at in zip(blocks, firsts)]
         cell, tf = np.unique(np.concatenate(cells), return_counts=True)
         row, index = np.divmod(cell, max(len(idf), 1))
         offsets = np.searchsorted(row, np.arange(len(documents) + 1))
@@ -121,12 +146,48 @@ def naive_bayes_scores(
     `counts` holds a term's occurrences per label, or per fold and label; a document is then scored
     without its own fold. A label that a model was not trained on scores minus infinity.
     """
-    n_rows = len(documents)
-    if not n_rows:
+    if not len(documents):
         return None
-    results = []
+    if not len(model):
+        return _scored(documents, sets, smoothings, lambda _: {})
+    (sizes,) = _in_block(model, DOCUMENT_BLOCK).to_pylist()
+    n_class, found, counts = np.reshape(sizes["counts"], (-1, n_labels)), {}, {}
+    for block in _blocks(sets):
+        terms = _in_block(model, block)
+        idf = _idf(terms["df"].to_numpy(), sizes["df"], use_idf)
+        found[block] = _Found(*_match(documents[block], terms), idf)
+        counts[block] = to_matrix(terms["counts"], n_class.size)
+    score = partial(_scores, documents, found, counts, n_class, sets)
+    return _scored(documents, sets, smoothings, score)
+
+
+def cross_validate_naive_bayes(
+    documents: pa.Table,
+    sets: FeatureSets,
+    rules: TermRules,
+    n_labels: int,
+    folds: int | None,
+    smoothing: float,
+) -> pa.Table:
+    """Count the terms of a topic that is in one part, and give its `naive_bayes_scores`."""
+    cell, n_cells = documents["label"].to_numpy(), n_labels * (folds or 1)
+    if folds:
+        cell = (documents["fold"].to_numpy() - 1) * n_labels + cell
+    n_class = _by_cell(np.zeros(len(cell), int), cell, 1, n_cells).reshape(-1, n_labels)
+    found, counts = {}, {}
+    for block in _blocks(sets):
+        row, term, idf = found[block] = _own_terms(documents[block], rules)
+        counts[block] = _by_cell(term, cell[row], len(idf), n_cells)
+    score = partial(_scores, documents, found, counts, n_class, sets)
+    return _scored(documents, sets, [smoothing], score)
+
+
+def _scored(
+    documents: pa.Table, sets: FeatureSets, smoothings: Sequence[float], score: Callable
+) -> pa.Table:
+    n_rows, results = len(documents), []
     for smoothing in smoothings:
-        scores = _scores(documents, model, sets, n_labels, smoothing, use_idf) if len(model) else {}
+        scores = score(smoothing)
         results += [
             with_columns(
                 documents,
@@ -141,14 +202,13 @@ def naive_bayes_scores(
 
 def _scores(
     documents: pa.Table,
-    model: pa.Table,
+    found: Mapping[str, _Found],
+    counts: Mapping[str, np.ndarray],
+    n_class: np.ndarray,
     sets: FeatureSets,
-    n_labels: int,
     smoothing: float,
-    use_idf: bool,
 ) -> dict[str, np.ndarray]:
-    (sizes,) = _in_block(model, DOCUMENT_BLOCK).to_pylist()
-    (n_class,) = _trained(np.reshape(sizes["counts"], (1, -1, n_labels)))
+    (n_class,), n_labels = _trained(n_class[None]), n_class.shape[1]
     smoothed = np.where(n_class > 0, n_class + smoothing, 0)
     with np.errstate(divide="ignore"):
         log_prior = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
@@ -158,13 +218,9 @@ def _scores(
     evidence = {}
     weight = {}
     mass = {}
-    for block in _blocks(sets):
-        terms = _in_block(model, block)
-        idf = np.log((sizes["df"] + 1) / (terms["df"].to_numpy() + 1))
-        idf = idf if use_idf else np.ones_like(idf)
-        counts = to_matrix(terms["counts"], n_class.size).reshape(-1, *n_class.shape)
-        term_mass = _trained(counts) * idf[:, None, None] + smoothing
-        row, term = _match(documents[block], terms)
+    for block, (row, term, idf) in found.items():
+        trained = _trained(counts[block].reshape(-1, *n_class.shape))
+        term_mass = trained * idf[:, None, None] + smoothing
         # Tokens are many, so they take their values from the terms one label at a time.
         logs = (np.log(term_mass) * idf[:, None, None]).reshape(-1, n_labels).T
         line = term.astype(np.int64) * len(n_class) + fold[row]
@@ -203,6 +259,51 @@ def _tokens(texts: pa.ChunkedArray) -> tuple[np.ndarray, pa.Array]:
     return tokens.value_parent_indices().to_numpy(), tokens.flatten()
 
 
+def _numbered(
+    texts: pa.ChunkedArray, stop_words: Sequence[str]
+) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """The document number and term number of each token that is no stop word, and the terms."""
+    row, tokens = _tokens(texts)
+    coded = tokens.dictionary_encode(null_encoding="encode")
+    is_stopped = pc.is_in(coded.dictionary, pa.array([*stop_words, None], tokens.type))
+    kept = np.flatnonzero(~is_stopped.to_numpy(zero_copy_only=False))
+    return *_renumbered(row, coded.indices.to_numpy(), kept), coded.dictionary.take(kept)
+
+
+def _renumbered(row: np.ndarray, term: np.ndarray, kept: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The occurrences of the `kept` terms, with their places in that list as their numbers."""
+    places = np.full(term.max(initial=0) + 1, -1)
+    places[kept] = np.arange(len(kept))
+    term = places[term]
+    return row[term >= 0], term[term >= 0]
+
+
+def _document_counts(row: np.ndarray, term: np.ndarray, n_rows: int) -> np.ndarray:
+    held = np.sort(term * n_rows + row)
+    return np.bincount(held[np.diff(held, prepend=-1) > 0] // n_rows)
+
+
+def _by_cell(term: np.ndarray, cell: np.ndarray, n_terms: int, n_cells: int) -> np.ndarray:
+    """By term and cell, the number of occurrences. Those in no valid cell don't count."""
+    place = (term * n_cells + cell)[(cell >= 0) & (cell < n_cells)].astype(np.int64)
+    return np.bincount(place, minlength=n_terms * n_cells).reshape(-1, n_cells)
+
+
+def _idf(df: np.ndarray, n_documents: int, use_idf: bool) -> np.ndarray:
+    return np.log((n_documents + 1) / (df + 1)) if use_idf else np.ones(len(df))
+
+
+def _own_terms(texts: pa.ChunkedArray, rules: TermRules) -> _Found:
+    """The terms that `fit_vocabulary` gives for a group with just these texts, in its order."""
+    row, term, words = _numbered(texts, rules.stop_words)
+    df = _document_counts(row, term, len(texts))
+    frequent = np.flatnonzero(df >= rules.min_df)
+    counted = pa.table({"total": np.bincount(term)[frequent], "term": words.take(frequent)})
+    order = pc.sort_indices(counted, [("total", "descending"), ("term", "ascending")])
+    kept = frequent[order.to_numpy()[: rules.max_terms]]
+    return _Found(*_renumbered(row, term, kept), _idf(df[kept], len(texts), rules.use_idf))
+
+
 def _match(texts: pa.ChunkedArray, terms: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The document number and term number of each token that is among `terms`."""
     row, tokens = _tokens(texts)

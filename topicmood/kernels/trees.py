@@ -40,7 +40,7 @@ from topicmood.kernels.splits import (
     next_level,
     thresholds_of,
 )
-from topicmood.kernels.terms import FeatureSets, vectors_by_set
+from topicmood.kernels.terms import FeatureSets, TermRules, own_vectors
 
 # A weight this far above a threshold still goes left.
 THRESHOLD_SLACK = 1e-9
@@ -143,12 +143,10 @@ def grow(vectors: pa.Table, settings: Settings) -> pa.Table:
 
 
 def cross_validate(
-    documents: pa.Table, vocabulary: pa.Table, sets: FeatureSets, settings: Settings
-) -> pa.Table | None:
+    documents: pa.Table, sets: FeatureSets, rules: TermRules, settings: Settings
+) -> pa.Table:
     """Vectorise a topic that is in one part, grow its trees, and route each row through its own."""
-    if not len(documents):
-        return None
-    by_set = vectors_by_set(documents, vocabulary, sets)
+    by_set = own_vectors(documents, sets, rules)
     return pa.concat_tables(route(v, grow(v, settings), True, settings.max_depth) for v in by_set)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql.types import ArrayType
 
 from topicmood.functions.text import is_stop_word, pieces
 from topicmood.kernels import terms as term_kernels
-from topicmood.kernels.terms import DOCUMENT_BLOCK
+from topicmood.kernels.terms import DOCUMENT_BLOCK, TermRules
 from topicmood.operators.grouped import apply_grouped, extended
 from topicmood.operators.lookup import Lookup, sift
 from topicmood.operators.messages import BLOCKS
@@ -68,6 +68,10 @@ class Features:
     def set_blocks(self) -> dict[str, tuple[str, ...]]:
         return {name: _SET_BLOCKS[name] for name in self.sets}
 
+    @property
+    def rules(self) -> TermRules:
+        return TermRules(self.stop_words, self.min_df, self.max_terms, self.use_idf)
+
     @property
     def blocks(self) -> tuple[str, ...]:
         """The blocks that any of the sets needs."""

@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicmood.kernels.terms import naive_bayes_scores
+from topicmood.kernels.terms import cross_validate_naive_bayes, naive_bayes_scores
 from topicmood.operators.features import (
     IS_DOCUMENT_COUNT,
     Features,
@@ -27,6 +27,7 @@ from topicmood.operators.grouped import Kernel, apply_with_broadcast, extended
 from topicmood.operators.label_counts import counts_without, label_counts, sql_array, with_cell
 from topicmood.operators.parts import Parts
 from topicmood.operators.training import TrainingSet
+from topicmood.runtime import union_all
 from topicmood.scales import Scale
 
 # Scores this close to the highest tie with it, and the lowest of the tied labels wins.
@@ -81,7 +82,13 @@ class NaiveBayes:
         return self.fit_counts(per_fold.drop("dfs"), data.scale, data.features, data.by)
 
     def held_out(self, data: TrainingSet) -> DataFrame:
-        return self.fit(data).predict(data.parts)
+        """The rows of `predict`. A topic in one part is fitted and scored in the same step."""
+        settings = {"n_labels": data.scale.size, "folds": data.folds, "smoothing": self.smoothing}
+        scored = data.on_whole_groups(partial(cross_validate_naive_bayes, **settings), _SCORES)
+        whole = _decide(scored, data.scale)
+        if "part" not in data.parts.key:
+            return whole
+        return union_all([whole, self.fit(data.split).predict(data.split.parts)])
 
 
 @dataclass(frozen=True)
@@ -109,7 +116,7 @@ class NaiveBayesModel:
             needed_counts = F.when(F.col("part_fold") > 0, one_model).otherwise(F.col("counts"))
             terms = terms.withColumn("counts", needed_counts)
         schema = extended(documents.rows, row_columns(documents.rows), _SCORES)
-        return self._decide(documents.apply(terms, self._kernel(smoothings), schema))
+        return _decide(documents.apply(terms, self._kernel(smoothings), schema), self.scale)
 
     def predict_in_place(self, documents: DataFrame) -> DataFrame:
         """`predict` for a single model, which is broadcast, so that no document is shuffled.
@@ -122,7 +129,8 @@ class NaiveBayesModel:
         if len(terms.group_by(self.by).aggregate([])) > 1:
             raise ValueError("only the model of a single group can be broadcast")
         schema = extended(documents, row_columns(documents), _SCORES)
-        return self._decide(apply_with_broadcast(documents, terms, self._kernel(None), schema))
+        scored = apply_with_broadcast(documents, terms, self._kernel(None), schema)
+        return _decide(scored, self.scale)
 
     def _kernel(self, smoothings: Sequence[float] | None) -> Kernel:
         return partial(
@@ -133,12 +141,6 @@ class NaiveBayesModel:
             use_idf=self.features.use_idf,
         )
 
-    def _decide(self, scored: DataFrame) -> DataFrame:
-        labels = range(self.scale.size)
-        ties = " ".join(f"WHEN scores[{c}] >= score - {SCORE_TIE} THEN {c}" for c in labels)
-        best = scored.withColumn("score", F.array_max("scores"))
-        return best.withColumn("prediction", F.expr(f"CASE {ties} END"))
-
     def with_parameters(self) -> DataFrame:
         """`terms`, one row per model, with `idf` and per label `log_prior` and `log_theta`."""
         if len(self.features.sets) != 1:
@@ -162,6 +164,13 @@ class NaiveBayesModel:
         return fitted.withColumn("log_prior", sql_array(priors))
 
 
+def _decide(scored: DataFrame, scale: Scale) -> DataFrame:
+    labels = range(scale.size)
+    ties = " ".join(f"WHEN scores[{c}] >= score - {SCORE_TIE} THEN {c}" for c in labels)
+    best = scored.withColumn("score", F.array_max("scores"))
+    return best.withColumn("prediction", F.expr(f"CASE {ties} END"))
+
+
 def term_parameters(terms: DataFrame) -> DataFrame:
     """The rows of `with_parameters`, one per term and `label` that the model was trained on."""
     per_label = terms.where(f"NOT {IS_DOCUMENT_COUNT}").selectExpr(

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property
+from copy import copy
+from functools import cached_property, partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,7 @@ from topicmood.operators.features import (
     select_terms,
     vectorize,
 )
+from topicmood.operators.grouped import Kernel, apply_grouped, extended
 from topicmood.operators.label_counts import count_by_label
 from topicmood.operators.lookup import thin_floods
 from topicmood.operators.messages import (
@@ -92,6 +94,26 @@ class TrainingSet:
         """One sparse TF-IDF vector per document and feature set."""
         return checkpoint(vectorize(self.parts, self.vocabulary, self.features))
 
+    @cached_property
+    def split(self) -> TrainingSet:
+        """The groups that are in several parts, and so need their terms as a table."""
+        split = copy(self)
+        split.parts = self.parts.split()
+        for name in ("labelled_terms", "vocabulary", "vectors"):
+            vars(split).pop(name, None)
+        return split
+
+    def on_whole_groups(self, kernel: Kernel, columns: str) -> DataFrame:
+        """Call `kernel` on each group in one part, with the `sets` and `rules` of the features.
+
+        It fits the group's vocabulary itself, so no term becomes a row, and adds some `columns` to
+        the documents. Several calls in one plan share their shuffle.
+        """
+        whole = self.parts.whole()
+        kernel = partial(kernel, sets=self.features.set_blocks, rules=self.features.rules)
+        schema = extended(whole.rows, row_columns(whole.rows), columns)
+        return apply_grouped(whole.rows, self.by, kernel, schema, whole.tasks)
+
     @property
     def _counted(self) -> DataFrame | Parts:
         """Terms are counted part by part, unless a sketch is to sift their single occurrences."""

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from topicmood.kernels import trees as kernels
 from topicmood.kernels.splits import NO_FEATURE
 from topicmood.kernels.trees import Recipe, Settings
-from topicmood.operators.features import Features, feature_names, row_columns, terms_for, vectorize
+from topicmood.operators.features import Features, feature_names, row_columns, vectorize
 from topicmood.operators.grouped import apply_cogrouped, apply_grouped, extended
 from topicmood.operators.packed import fit_whole_groups, pack_split_groups, predict_packed
 from topicmood.operators.parts import PART_COLUMNS, Parts, held_in_place
@@ -90,15 +90,13 @@ class Grove:
         return self._model(union_all(concurrently(nodes.sparkSession, *steps)), data)
 
     def held_out(self, data: TrainingSet) -> DataFrame:
-        """A topic that fits one part is vectorised, grown and routed in a single step."""
-        settings, whole = self._settings(data), data.parts.whole()
-        kernel = partial(kernels.cross_validate, sets=data.features.set_blocks, settings=settings)
-        schema = extended(whole.rows, row_columns(whole.rows), _ROUTED)
-        routed = whole.apply(terms_for(whole, data.vocabulary), kernel, schema)
+        """A topic that fits one part is counted, vectorised, grown and routed in a single step."""
+        settings = self._settings(data)
+        routed = data.on_whole_groups(partial(kernels.cross_validate, settings=settings), _ROUTED)
         if not data.parts.split_groups:
             return routed
 
-        packed = pack_split_groups(data)
+        packed = pack_split_groups(data.split)
         nodes = _grow_by_level(packed, data.parts, settings)
         route = partial(kernels.route, by_fold=bool(data.folds), max_depth=self.max_depth)
         return union_all([routed, predict_packed(data.parts, packed, nodes, route, _ROUTED)])
