@@ -289,7 +289,7 @@ def vectorize(documents: Parts, vocabulary: DataFrame, features: Features) -> Da
 def terms_for(documents: Parts, vocabulary: DataFrame) -> DataFrame:
     """What each part needs of its group's vocabulary to make vectors."""
     terms = vocabulary.select(*documents.by, "block", "term", "term_index", "idf")
-    return documents.copy_to_parts(terms)
+    return documents.copy_terms(terms)
 
 
 def _counter(by: Sequence[str]) -> Column:

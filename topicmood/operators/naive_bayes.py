@@ -108,13 +108,8 @@ class NaiveBayesModel:
         `scores` has the log score of each label, `score` the highest and `prediction` its label.
         All three are null for a group without a model.
         """
-        size = self.scale.size
-        needed = [*self.by, "block", "term", "df", "counts"]
-        terms = documents.copy_to_parts(self.terms.select(needed))
-        if self.folds:
-            one_model = counts_without("part_fold", size, self.folds)
-            needed_counts = F.when(F.col("part_fold") > 0, one_model).otherwise(F.col("counts"))
-            terms = terms.withColumn("counts", needed_counts)
+        needed = self.terms.select(*self.by, "block", "term", "df", "counts")
+        terms = documents.copy_terms(needed, self.folds)
         schema = extended(documents.rows, row_columns(documents.rows), _SCORES)
         return _decide(documents.apply(terms, self._kernel(smoothings), schema), self.scale)
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from topicmood.kernels.packed import on_terms, pack_terms
 from topicmood.operators.grouped import Kernel, apply_cogrouped, apply_grouped, extended
 from topicmood.operators.lookup import Lookup, row_bytes
 from topicmood.runtime import measured_checkpoint, tasks_for, union_all
@@ -103,6 +104,23 @@ class Parts:
         whole = self.split_groups.join(table, "left_anti")
         return union_all([_as_whole(whole), self.copy_to_split_parts(table)])
 
+    def copy_terms(self, terms: DataFrame, folds: int | None = None) -> DataFrame:
+        """`copy_to_parts` for a table with a bounded number of terms per group and `block`.
+
+        A larger group has both more terms and more parts. So a split group's terms are packed once,
+        and each part gets a row per block. `folds` is as in `pack_terms`.
+        """
+        if self.split_groups is None:
+            return self.copy_to_parts(terms)
+        if self.present_groups:
+            terms = self.present_groups.join(terms, "left_semi")
+        whole, split = (self.split_groups.join(terms, how) for how in ("left_anti", "left_semi"))
+        pack = partial(pack_terms, key=self.by, folds=folds if self.folds else None)
+        schema = extended(terms, self.by, "for_fold int, packed binary")
+        packed = apply_grouped(split, [*self.by, "block"], pack, schema)
+        copies = self.copy_to_split_parts(packed).where("for_fold IN (0, part_fold)")
+        return union_all([_as_whole(whole), copies.drop("for_fold")])
+
     def copy_to_split_parts(self, table: DataFrame) -> DataFrame:
         """`copy_to_parts` for the groups that are split."""
         part_folds = F.expr(f"sequence(1, {self.folds})" if self.folds else "array(0)")
@@ -114,7 +132,9 @@ class Parts:
         return copies.withColumn("part", F.expr("explode(sequence(1, n_parts))")).drop("n_parts")
 
     def apply(self, copies: DataFrame, kernel: Kernel, schema: StructType) -> DataFrame:
-        """Call `kernel` on each part and its rows of `copy_to_parts`."""
+        """Call `kernel` on each part and its rows of `copy_to_parts` or `copy_terms`."""
+        if "packed" in copies.columns:
+            kernel = partial(on_terms, kernel=kernel)
         return apply_cogrouped(self.rows, copies, self.key, kernel, schema, self.tasks)
 
     def merge(self, partials: DataFrame, on: Sequence[str], add: Kernel) -> DataFrame:
