@@ -6,6 +6,7 @@ from tests.compare import assert_same_rows, moved_by
 from tests.test_part_counts import FEATURES, worded_rows
 from topicmood.operators import parts
 from topicmood.operators.naive_bayes import NaiveBayes
+from topicmood.operators.packed import pack_split_groups
 from topicmood.operators.training import TrainingSet
 from topicmood.scales import ORDINAL
 
@@ -36,3 +37,9 @@ def test_packed_terms_give_the_scores_of_a_whole_topic(spark, monkeypatch, folds
     whole = scores()
     monkeypatch.setattr(parts, "PART_ROWS", 40)
     assert_same_rows(scores(), whole)
+
+
+def test_a_vocabulary_is_not_shuffled_once_per_part(spark, monkeypatch):
+    data = wordy_topic(spark, monkeypatch, None)
+    assert data.vocabulary.count() == N_TERMS
+    assert moved_by(spark, lambda: pack_split_groups(data))["rows"] < N_ROWS + 3 * N_TERMS
