@@ -43,3 +43,10 @@ def test_a_vocabulary_is_not_shuffled_once_per_part(spark, monkeypatch):
     data = wordy_topic(spark, monkeypatch, None)
     assert data.vocabulary.count() == N_TERMS
     assert moved_by(spark, lambda: pack_split_groups(data))["rows"] < N_ROWS + 3 * N_TERMS
+
+
+def test_the_parts_counts_are_added_without_a_row_per_term_and_part(spark, monkeypatch):
+    data = wordy_topic(spark, monkeypatch, 3)
+    assert moved_by(spark, lambda: data.labelled_terms)["rows"] < N_ROWS + N_TERMS
+    counted = data.labelled_terms.select("df", "total", "counts").collect()
+    assert counted == [(N_ROWS, N_ROWS, [N_ROWS // 15] * 15)] * (N_TERMS + 1)

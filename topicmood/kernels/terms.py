@@ -15,7 +15,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from topicmood.kernels.arrays import for_group, to_lists, to_matrix, with_columns
+from topicmood.kernels.arrays import for_group, ranges, runs, to_lists, to_matrix, with_columns
+from topicmood.kernels.draws import hashed
 
 # A term table has one line in this block, for a token that every document holds once. Its counts
 # are therefore counts of documents.
@@ -72,6 +73,46 @@ def count_terms(
     return pa.concat_tables(counted)
 
 
+def count_by_bucket(documents: pa.Table, key: Sequence[str], count: Callable) -> pa.Table:
+    """A part's lines of `count_terms` as lists: a row per `block` and one of `n_buckets`."""
+    counted, pieces = count(documents).drop_columns(list(key)), []
+    for block in counted["block"].unique().to_pylist():
+        lines = _in_block(counted, block).drop_columns("block")
+        bucket = _fingerprints(lines["term"].combine_chunks()) % documents["n_buckets"][0].as_py()
+        order = np.argsort(bucket)
+        firsts, _ = runs(bucket[order])
+        lists = {
+            name: pa.ListArray.from_arrays(np.append(firsts, len(order)), values.combine_chunks())
+            for name, values in zip(lines.column_names, lines.take(order).columns)
+        }
+        place = {"block": pa.repeat(block, len(firsts)), "bucket": bucket[order[firsts]]}
+        pieces.append(for_group(documents, key, **place, **lists))
+    return pa.concat_tables(pieces)
+
+
+def add_bucket(pieces: pa.Table, key: Sequence[str], min_df: int, folds: Sequence[int]) -> pa.Table:
+    """`count_terms` for one block and bucket of a topic, from all its parts' `count_by_bucket`."""
+    terms = pieces["term"].combine_chunks()
+    coded = terms.flatten().dictionary_encode()
+    term = coded.indices.to_numpy()
+    sums = {
+        name: np.bincount(term, pc.list_flatten(pieces[name]).to_numpy()).astype(np.int64)
+        for name in ("df", "total")
+    }
+    is_kept = (sums["df"] >= min_df) | (pieces["block"][0].as_py() == DOCUMENT_BLOCK)
+    columns = {name: values[is_kept] for name, values in sums.items()}
+    if "counts" in pieces.column_names:
+        listed = pc.list_flatten(pieces["counts"])
+        counts = to_matrix(listed, len(listed[0]))
+        fold = pieces["part_fold"].to_numpy()[terms.value_parent_indices().to_numpy()] - folds[0]
+        used = is_kept[term] & (fold >= 0) & (fold < len(folds))
+        place = ((np.cumsum(is_kept) - 1)[term] * len(folds) + fold)[used]
+        by_label = [np.bincount(place, own, is_kept.sum() * len(folds)) for own in counts[used].T]
+        by_cell = np.column_stack(by_label).reshape(-1, len(folds) * len(by_label))
+        columns["counts"] = to_lists(by_cell.astype(np.int64))
+    return for_group(pieces, [*key, "block"], term=coded.dictionary.filter(is_kept), **columns)
+
+
 def weigh_terms(
     documents: pa.Table, vocabulary: pa.Table, blocks: Sequence[str], carried: Sequence[str]
 ) -> pa.Table | None:
@@ -289,6 +330,16 @@ def _by_cell(term: np.ndarray, cell: np.ndarray, n_terms: int, n_cells: int) ->
     return np.bincount(place, minlength=n_terms * n_cells).reshape(-1, n_cells)
 
 
+def _fingerprints(terms: pa.StringArray) -> np.ndarray:
+    """32 bits that depend on nothing but each term's bytes."""
+    _, offsets, data = terms.buffers()
+    ends = np.frombuffer(offsets, np.int32, len(terms) + 1, 4 * terms.offset)
+    held = np.frombuffer(data or b"", np.uint8)[ends[0] : ends[-1]]
+    within = ranges(np.zeros(len(terms), np.int64), np.diff(ends))
+    sums = np.append(np.uint64(0), np.cumsum(hashed(0, within * 256 + held)))
+    return (np.diff(sums[ends - ends[0]]) >> 32).astype(np.int64)
+
+
 def _idf(df: np.ndarray, n_documents: int, use_idf: bool) -> np.ndarray:
     return np.log((n_documents + 1) / (df + 1)) if use_idf else np.ones(len(df))
 

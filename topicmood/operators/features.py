@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -161,35 +160,41 @@ def count_terms(found: DataFrame, by: Sequence[str], *more: Column) -> DataFrame
 
 
 def count_in_parts(documents: Parts, features: Features, n_labels: int = 0) -> DataFrame:
-    """`count_terms` without a row per token. Terms under `min_df` may be left out.
+    """`count_terms` without a row per token, or for any term under `min_df`.
 
-    A whole group's counts are final, so its rare terms never leave their task. With `n_labels`,
-    `counts` has the occurrences per `cell` of the documents: their pair of fold and label.
+    A whole group's counts are final. A split group's parts pass theirs on as lists, to as many
+    buckets as the group has parts. With `n_labels`, `counts` has the occurrences per `cell` of the
+    documents: their pair of fold and label.
     """
     by, folds = documents.by, range(1, documents.folds + 1) if documents.folds else [0]
-    cell, counts = (["cell"], ", counts array<bigint>") if n_labels else ([], "")
+    cell, counts = (["cell"], {"counts": "array<bigint>"}) if n_labels else ([], {})
     rows = documents.rows.select(*by, *PART_COLUMNS, *cell, *features.blocks)
-    key = [*by, "part_fold"]
-    schema = extended(rows, key, f"block string, term string, df bigint, total bigint{counts}")
+    types = {"term": "string", "df": "bigint", "total": "bigint", **counts}
+    single = ", ".join(f"{name} {sql_type}" for name, sql_type in types.items())
+    key, schema = [*by, "part_fold"], extended(rows, by, f"block string, {single}")
     terms = {"key": key, "blocks": features.blocks, "stop_words": features.stop_words}
+    count = partial(term_kernels.count_terms, **terms)
 
-    def count(some: DataFrame, min_df: int, n_cells: int) -> DataFrame:
-        kernel = partial(term_kernels.count_terms, **terms, min_df=min_df, n_cells=n_cells)
-        return apply_grouped(some, documents.key, kernel, schema, documents.tasks)
-
-    final = count(rows.where("part = 0"), features.min_df, n_labels * len(folds)).drop("part_fold")
+    in_full = partial(count, min_df=features.min_df, n_cells=n_labels * len(folds))
+    final = apply_grouped(rows.where("part = 0"), documents.key, in_full, schema, documents.tasks)
     if "part" not in documents.key:
         return final
     # A split group's part lies in one fold, so its counts are widened only after their shuffle.
-    split, sums = rows.where("part > 0"), ["sum(df) AS df", "sum(total) AS total"]
+    split, n_buckets = rows.where("part > 0"), F.lit(documents.tasks)
     if n_labels:
         split = split.withColumn("cell", F.expr(f"cell - (part_fold - {folds[0]}) * {n_labels}"))
-        cells = product(folds, range(n_labels))
-        in_cells = (f"sum(if(part_fold = {fold}, counts[{label}], 0))" for fold, label in cells)
-        sums.append(f"array({', '.join(in_cells)}) AS counts")
-    term = [*by, "block", "term"]
-    partials = count(split, 1, n_labels).repartition(documents.tasks, *term)
-    return union_all([final, partials.groupBy(term).agg(*map(F.expr, sums))])
+    if documents.split_groups:
+        split = documents.split_groups.join(split, "left", spread_by=PART_COLUMNS)
+        n_buckets = F.coalesce(F.col("n_parts") * len(folds), n_buckets)
+    split = split.withColumn("n_buckets", n_buckets)
+    listed = ", ".join(f"{name} array<{sql_type}>" for name, sql_type in types.items())
+    piece_schema = extended(rows, key, f"block string, bucket int, {listed}")
+    in_part = partial(count, min_df=1, n_cells=n_labels)
+    deal = partial(term_kernels.count_by_bucket, key=key, count=in_part)
+    pieces = apply_grouped(split, documents.key, deal, piece_schema, documents.tasks)
+    add = partial(term_kernels.add_bucket, key=by, min_df=features.min_df, folds=folds)
+    added = apply_grouped(pieces, [*by, "block", "bucket"], add, schema, documents.tasks)
+    return union_all([final, added])
 
 
 def select_terms(counts: DataFrame, by: Sequence[str], features: Features) -> DataFrame:
