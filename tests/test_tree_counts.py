@@ -3,12 +3,13 @@
 import numpy as np
 import pyarrow as pa
 
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, moved_by
 from tests.test_part_counts import FEATURES, worded_rows
 from topicmood.kernels import trees
 from topicmood.kernels.packed import pack
 from topicmood.kernels.trees import Recipe, Settings
 from topicmood.operators import parts
+from topicmood.operators.grouped import apply_grouped
 from topicmood.operators.training import TrainingSet
 from topicmood.operators.trees import Grove
 from topicmood.scales import ORDINAL
@@ -49,3 +50,9 @@ def test_trees_that_share_some_counts_are_the_same_whole_and_split(spark, monkey
     data = TrainingSet(worded_rows(spark), ORDINAL, FEATURES, folds=3)
     assert data.parts.split_groups.measures["most_parts"] > 1
     assert_same_rows(grove.fit(data).nodes, whole)
+
+
+def test_not_even_the_first_pass_shuffles_the_held_rows_again(spark):
+    with parts.held_in_place(spark.range(100).selectExpr("id % 5 AS part"), ["part"], 3) as held:
+        first_pass = apply_grouped(held, ["part"], lambda rows: rows, "part bigint")
+        assert moved_by(spark, first_pass.collect)["rows"] == 0

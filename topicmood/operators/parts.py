@@ -179,6 +179,8 @@ def held_in_place(rows: DataFrame, key: Sequence[str], tasks: int) -> Iterator[D
     """Cache `rows` grouped by `key`, so that repeated passes only shuffle the models to them."""
     held = rows.repartition(tasks, *key).sortWithinPartitions(*key).persist()
     try:
+        # The planner knows how a cache is partitioned only once it is filled.
+        held.count()
         yield held
     finally:
         held.unpersist()
