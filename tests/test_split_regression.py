@@ -2,10 +2,13 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.compare import assert_same_rows, moved_by
 from tests.test_penalised_logistic import hinted_rows
+from topicmood.kernels.packed import pack, unpack
 from topicmood.operators import logistic, parts
 from topicmood.operators.features import Features
 from topicmood.operators.logistic import LogisticRegression
@@ -90,3 +93,24 @@ def test_topics_that_share_passes_and_checkpoints_get_their_own_models(spark, mo
 def test_the_optimisers_state_is_neither_shuffled_nor_written_in_a_pass(spark, monkeypatch):
     # Each of two bundles gets a trial and returns a slope. The state is 20 vectors.
     assert vectors_moved_per_pass(spark, monkeypatch, strength=0.1) < 5
+
+
+def weighted_vectors(n_rows, length):
+    """Made-up vectors in which each of 5,000 features has a weight of its own."""
+    chance = np.random.default_rng(0)
+    idf, held = chance.random(5000), chance.integers(5000, size=(n_rows, length))
+    constants = {"topic": "t", "feature_set": "text", "fold": 1, "label": 1, "n_features": 5000}
+    lists = {"indices": [*map(np.unique, held)], "weights": [idf[np.unique(own)] for own in held]}
+    return pa.table({name: [value] * n_rows for name, value in constants.items()} | lists)
+
+
+@pytest.mark.parametrize("length", [0, 1, 30])
+def test_packed_vectors_come_back_exactly(length):
+    vectors = pa.concat_tables(weighted_vectors(n_rows, length) for n_rows in (100, 30))
+    expected = vectors.drop_columns(["topic", "feature_set"]).to_pylist()
+    assert unpack(pack(vectors, ["topic"], [])).to_pylist() == expected
+
+
+def test_a_copy_of_a_part_takes_under_three_bytes_for_each_entry():
+    (packed,) = pack(weighted_vectors(10_000, 20), ["topic"], []).to_pylist()
+    assert len(packed["vectors"]) < 3 * packed["n_entries"]

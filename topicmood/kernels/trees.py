@@ -22,6 +22,7 @@ import pyarrow.compute as pc
 from topicmood.kernels.arrays import (
     entries,
     for_group,
+    number_cells,
     ranges,
     ranked,
     runs,
@@ -332,7 +333,7 @@ class _Rows:
         feature = np.append(np.full(len(vectors), NO_FEATURE), feature[is_held])
         weight = np.append(np.zeros(len(vectors)), weight[is_held])
 
-        cell, *self.cells = _number_cells(feature, weight)
+        cell, *self.cells = number_cells(feature, weight)
         listed = np.sort(((cell * settings.n_labels + self._label[row]) << 32) + row)
         self._code, self._row = listed >> 32, listed & (2**32 - 1)
         self._n_codes = len(self.cells[0]) * settings.n_labels
@@ -470,13 +471,6 @@ def _twins(grown: Nodes, settings: Settings) -> pa.Table:
     return pa.table({"node": node, "counted_as": counted_as})
 
 
-def _number_cells(feature: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Number the distinct pairs in sorted order: each entry's number, and each number's pair."""
-    weights, rank = ranked(weight)
-    pairs, cell = ranked(feature.astype(np.int64) * len(weights) + rank)
-    return cell, pairs // len(weights), weights[pairs % len(weights)]
-
-
 def _narrow(counts: np.ndarray) -> np.ndarray:
     return counts.astype(np.min_scalar_type(counts.max(initial=0)))
 
@@ -501,7 +495,7 @@ def _unpack(pieces: pa.Table) -> tuple[Histogram, np.ndarray, pa.Table | None]:
     columns = zip(*(lines.columns for lines in from_bytes(pieces["lines"])))
     arrays = (np.concatenate([own.to_numpy() for own in column]) for column in columns)
     node, fold, feature, weight, *counts = arrays
-    cell, *cells = _number_cells(feature, weight)
+    cell, *cells = number_cells(feature, weight)
     (twins,) = from_bytes(pieces["twins"].drop_null()[:1]) or [None]
     return Histogram(node, cell, np.column_stack(counts), *cells), fold.astype(np.int64), twins
 
