@@ -5,7 +5,11 @@ import tracemalloc
 import numpy as np
 import pyarrow as pa
 
-from topicmood.kernels import terms
+from tests.compare import assert_same_rows
+from tests.samples import table
+from topicmood.kernels import overlap, terms
+from topicmood.operators import similarity
+from topicmood.scales import BINARY
 
 
 def peak_bytes(work):
@@ -24,3 +28,39 @@ def test_naive_bayes_holds_no_value_per_token_and_label():
     model = terms.count_terms(documents, ["cell"], ["text"], [], 1, 5)
     arguments = documents, model, {"text": ["text"]}, 5, [1.0], True
     assert peak_bytes(lambda: terms.naive_bayes_scores(*arguments)) < 64 * n_rows * length
+
+
+def test_a_task_holds_the_vectors_of_one_feature_set_at_a_time():
+    n_rows, length = 16_000, 20
+    words = np.random.default_rng(0).integers(500, size=(n_rows, length)).astype(str)
+    documents = pa.table({"text": [*map(" ".join, words)]})
+    listed = [{"block": "text", "term": str(n), "term_index": n, "idf": 0.5} for n in range(500)]
+    arguments = documents, pa.Table.from_pylist(listed), dict.fromkeys("abcd", ["text"])
+    assert peak_bytes(lambda: [*map(len, terms.vectors_by_set(*arguments))]) < 40 * n_rows * length
+
+    vectors = next(terms.vectors_by_set(*arguments)).select(["indices", "weights"]).to_pylist()
+    counted = (np.unique(own, return_counts=True) for own in words.astype(int))
+    assert vectors == [{"indices": [*held], "weights": [*tf * 0.5]} for held, tf in counted]
+
+
+def test_topics_with_large_quotas_are_searched_in_several_cohorts(spark, monkeypatch):
+    rows = [
+        {"row_id": n, "topic": f"t{n % 40}", "label": 1, "categories": "/a" * (n % 7)}
+        for n in range(1000)
+    ]
+    train = table(spark, "binary_train", rows)
+    monkeypatch.setattr(similarity, "TILE_ROWS", 400)
+
+    def picks():
+        search = similarity.PoolSearch(train, BINARY, 0.4)
+        return search.select(similarity.Pool(train, BINARY)).collect()
+
+    def bounded(tile, lines, quality, best_rows=overlap.best_rows):
+        assert sum(lines["quota"].to_pylist()) <= 200
+        return best_rows(tile, lines, quality)
+
+    together = picks()
+    assert len(together) >= 400
+    monkeypatch.setattr(similarity, "COHORT_PICKS", 50)
+    monkeypatch.setattr(overlap, "best_rows", bounded)
+    assert_same_rows(picks(), together)

@@ -7,7 +7,7 @@ also find that vocabulary by itself.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -24,6 +24,9 @@ DOCUMENT_BLOCK = "document"
 
 FeatureSets = Mapping[str, Sequence[str]]
 
+# The tokens of this many documents are sorted into vectors at a time.
+_BATCH_ROWS = 2**10
+
 
 class TermRules(NamedTuple):
     """The settings of `operators.features.Features` that choose and weigh a vocabulary's terms."""
@@ -136,8 +139,10 @@ def vectorize(documents: pa.Table, vocabulary: pa.Table, sets: FeatureSets) -> p
     return pa.concat_tables(vectors_by_set(documents, vocabulary, sets)) if len(documents) else None
 
 
-def vectors_by_set(documents: pa.Table, vocabulary: pa.Table, sets: FeatureSets) -> list[pa.Table]:
-    """The vectors of some documents, in a table for each feature set."""
+def vectors_by_set(
+    documents: pa.Table, vocabulary: pa.Table, sets: FeatureSets
+) -> Iterator[pa.Table]:
+    """The vectors of some documents, in a table for each feature set, made one at a time."""
     vocabulary = vocabulary.sort_by("term_index")
     terms = {block: _in_block(vocabulary, block) for block in _blocks(sets)}
     found = {
@@ -147,31 +152,42 @@ def vectors_by_set(documents: pa.Table, vocabulary: pa.Table, sets: FeatureSets)
     return _vectors(documents, found, sets)
 
 
-def own_vectors(documents: pa.Table, sets: FeatureSets, rules: TermRules) -> list[pa.Table]:
+def own_vectors(documents: pa.Table, sets: FeatureSets, rules: TermRules) -> Iterator[pa.Table]:
     """`vectors_by_set` for a topic that is in one part, with the vocabulary of its documents."""
     found = {block: _own_terms(documents[block], rules) for block in _blocks(sets)}
     return _vectors(documents, found, sets)
 
 
-def _vectors(documents: pa.Table, found: Mapping[str, _Found], sets: FeatureSets) -> list[pa.Table]:
-    vectors = []
+def _vectors(
+    documents: pa.Table, found: Mapping[str, _Found], sets: FeatureSets
+) -> Iterator[pa.Table]:
+    n_rows = len(documents)
     for name, blocks in sets.items():
-        idf = np.concatenate([found[block].idf for block in blocks])
-        firsts = np.cumsum([0, *[len(found[block].idf) for block in blocks]])
-        cells = [found[b].row * len(idf) + found[b].term + at for b, at in zip(blocks, firsts)]
+        own = [found[block] for block in blocks]
+        yield with_columns(documents, feature_set=pa.repeat(name, n_rows), **_weighed(own, n_rows))
+
+
+def _weighed(blocks: Sequence[_Found], n_rows: int) -> dict[str, np.ndarray | pa.Array]:
+    """The columns of the vectors whose features are the terms of each block in turn."""
+    idf = np.concatenate([block.idf for block in blocks])
+    firsts = np.cumsum([0, *[len(block.idf) for block in blocks]])
+    n_tokens, offsets = sum(len(block.row) for block in blocks), np.zeros(n_rows + 1, np.int64)
+    indices, weights = np.empty(n_tokens, np.int32), np.empty(n_tokens)
+    for start in range(0, n_rows, _BATCH_ROWS):
+        end, cells = min(start + _BATCH_ROWS, n_rows), []
+        for block, first in zip(blocks, firsts):
+            own = slice(*block.row.searchsorted([start, end]))
+            cells.append(block.row[own] * len(idf) + block.term[own] + first)
         cell, tf = np.unique(np.concatenate(cells), return_counts=True)
         row, index = np.divmod(cell, max(len(idf), 1))
-        offsets = np.searchsorted(row, np.arange(len(documents) + 1))
-        vectors.append(
-            with_columns(
-                documents,
-                feature_set=pa.repeat(name, len(documents)),
-                n_features=np.full(len(documents), len(idf)),
-                indices=pa.ListArray.from_arrays(offsets, index),
-                weights=pa.ListArray.from_arrays(offsets, tf * idf[index]),
-            )
-        )
-    return vectors
+        offsets[start : end + 1] = offsets[start] + row.searchsorted(np.arange(start, end + 1))
+        filled = slice(offsets[start], offsets[end])
+        indices[filled], weights[filled] = index, tf * idf[index]
+    return {
+        "n_features": np.full(n_rows, len(idf)),
+        "indices": pa.ListArray.from_arrays(offsets, indices[: offsets[-1]]),
+        "weights": pa.ListArray.from_arrays(offsets, weights[: offsets[-1]]),
+    }
 
 
 def naive_bayes_scores(

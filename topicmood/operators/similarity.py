@@ -17,7 +17,7 @@ from __future__ import annotations
 from functools import partial
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicmood.functions.text import clean_categories
@@ -35,6 +35,8 @@ from topicmood.scales import MIN_TOPIC_ROWS, Scale
 SEARCH = ["topic", "label"]
 
 COHORT_TOPICS = 2**13
+# About the most rows that a cohort may pick from a tile. Its task holds them all.
+COHORT_PICKS = 2**20
 TILE_ROWS = 2**16
 # Each wave ends with this many times the tiles searched that it started with.
 WAVE_GROWTH = 32
@@ -85,14 +87,17 @@ class PoolSearch:
     ) -> None:
         self.scale = scale
         quotas = topic_quotas(train, scale, pool_share, min_rows)
-        per_label = {f"n_{c + scale.shift}": F.count_if(F.col("label") == c) for c in scale.labels}
+        searched = {c + scale.shift: F.col("label") == c for c in scale.labels}
+        topics = {f"n_{c}": F.count_if(is_own) for c, is_own in searched.items()}
+        picks = {f"picks_{c}": F.sum(F.when(is_own, _per_tile())) for c, is_own in searched.items()}
         self._quotas, self._profiles = concurrently(
             train.sparkSession,
-            lambda: Lookup(quotas.select(*SEARCH, "quota"), SEARCH, **per_label),
+            lambda: Lookup(quotas.select(*SEARCH, "quota"), SEARCH, **topics, **picks),
             lambda: Profiles(usable(train, scale)),
         )
-        n_topics = max(self._quotas.measures[name] for name in per_label)
-        self._n_cohorts = max(ceil(n_topics / COHORT_TOPICS), 1)
+        n_topics, n_picks = (max(map(self._quotas.measures.get, own)) for own in (topics, picks))
+        self._fewest_cohorts = max(ceil(n_topics / COHORT_TOPICS), 1)
+        self._n_cohorts = max(self._fewest_cohorts, ceil(n_picks / COHORT_PICKS))
 
     @property
     def quotas(self) -> DataFrame:
@@ -102,7 +107,8 @@ class PoolSearch:
     def overlap_counts(self, pool: Pool) -> DataFrame:
         """Per topic, label and `overlap`, the number of pool rows as `n_candidates`."""
         with Scratch(pool.rows.sparkSession) as scratch:
-            meetings = self._with_all(pool.tiles(scratch), pool.n_tiles, self.quotas)
+            rows = pool.tiles(scratch)
+            meetings = self._with_all(rows, pool.n_tiles, self.quotas, self._fewest_cohorts)
             levels = self._meet(*meetings, overlap.count_levels, _LEVELS)
             total = F.sum("n_candidates").alias("n_candidates")
             return checkpoint(levels.groupBy(*SEARCH, "overlap").agg(total))
@@ -138,7 +144,8 @@ class PoolSearch:
         spark, kernel = pool.rows.sparkSession, partial(overlap.best_rows, quality=quality)
         with Scratch(spark) as scratch:
             rows = pool.tiles(scratch)
-            first = self._meet(*self._with_all(rows, 1, self._searches(earlier)), kernel, _PICKS)
+            meetings = self._with_all(rows, 1, self._searches(earlier), self._n_cohorts)
+            first = self._meet(*meetings, kernel, _PICKS)
             if pool.n_tiles == 1:
                 return first
             picks, index = concurrently(
@@ -170,13 +177,15 @@ class PoolSearch:
         at_risk, safe = (challenged.join(picks, how, ["row_id"]) for how in ("semi", "anti"))
         return union_all([self.best_of(at_risk, rivals), safe])
 
-    def _with_all(self, rows: DataFrame, n_tiles: int, searches: DataFrame) -> _Meetings:
+    def _with_all(
+        self, rows: DataFrame, n_tiles: int, searches: DataFrame, n_cohorts: int
+    ) -> _Meetings:
         """Every search visits each of the first tiles."""
-        n_meetings = n_tiles * self._n_cohorts * self.scale.size
+        n_meetings = n_tiles * n_cohorts * self.scale.size
         searches = searches.repartition(n_meetings, "topic") if n_tiles > 1 else searches
         visits = searches.withColumn("tile", F.expr(f"explode(sequence(0L, {n_tiles - 1}))"))
         sides = (rows.where(F.col("tile") < n_tiles), visits)
-        return *[side.withColumn("n_cohorts", F.lit(self._n_cohorts)) for side in sides], n_meetings
+        return *[side.withColumn("n_cohorts", F.lit(n_cohorts)) for side in sides], n_meetings
 
     def _meet(
         self, rows: DataFrame, visits: DataFrame, n_meetings: int, kernel: Kernel, schema: str
@@ -199,9 +208,15 @@ class PoolSearch:
         return apply_cogrouped(*sides, ["meeting"], kernel, schema, tasks)
 
 
+def _per_tile() -> Column:
+    """About the most rows that a search can pick from one tile."""
+    return F.least("quota", F.lit(TILE_ROWS))
+
+
 def _with_visitors(rows: DataFrame, visits: DataFrame) -> _Meetings:
     """A tile is copied for as many cohorts as it has visitors, and not at all without any."""
-    n_cohorts = F.ceil(F.count("*") / COHORT_TOPICS).alias("n_cohorts")
+    needed = F.greatest(F.count("*") / COHORT_TOPICS, F.sum(_per_tile()) / COHORT_PICKS)
+    n_cohorts = F.ceil(needed).alias("n_cohorts")
     visited = Lookup(visits.groupBy(_TILE).agg(n_cohorts), _TILE, n_meetings=F.sum("n_cohorts"))
     rows, visits = visited.join(rows), visited.join(visits, spread_by=["topic"])
     return rows, visits, visited.measures["n_meetings"]
