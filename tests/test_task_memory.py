@@ -7,7 +7,9 @@ import pyarrow as pa
 
 from tests.compare import assert_same_rows
 from tests.samples import table
-from topicmood.kernels import overlap, terms
+from tests.test_tree_counts import random_vectors
+from topicmood.kernels import overlap, terms, trees
+from topicmood.kernels.packed import pack
 from topicmood.operators import similarity
 from topicmood.scales import BINARY
 
@@ -64,3 +66,12 @@ def test_topics_with_large_quotas_are_searched_in_several_cohorts(spark, monkeyp
     monkeypatch.setattr(similarity, "COHORT_PICKS", 50)
     monkeypatch.setattr(overlap, "best_rows", bounded)
     assert_same_rows(picks(), together)
+
+
+def test_counting_a_parts_labels_expands_neither_its_features_nor_its_weights():
+    vectors = random_vectors(8000, 500, 5, length=60)
+    settings = trees.Settings(["topic"], [2], 5, 3)
+    packed = pack(vectors, ["topic", "part_fold", "part"], [])
+    upper_levels = trees.grow(vectors, settings).slice(0, 3)
+    peak = peak_bytes(lambda: trees.count_labels(packed, upper_levels, settings))
+    assert peak < 36 * packed["n_entries"][0].as_py()

@@ -30,7 +30,7 @@ from topicmood.kernels.arrays import (
     with_columns,
 )
 from topicmood.kernels.draws import feature_subsets, hashed, seed_of, with_replacement
-from topicmood.kernels.packed import from_bytes, to_bytes, unpack
+from topicmood.kernels.packed import from_bytes, to_bytes, to_cells
 from topicmood.kernels.splits import (
     NO_FEATURE,
     NODES_PER_TREE,
@@ -124,7 +124,7 @@ class Settings(NamedTuple):
 
 def grow(vectors: pa.Table, settings: Settings) -> pa.Table:
     """All nodes of a topic that is small enough to be in one part."""
-    rows = _Rows(vectors, settings)
+    rows = _Rows(with_columns(vectors, cells=to_cells(vectors)["cells"]), settings)
     levels = []
     for start in rows.walks(settings.trees, n_draws={}):
         walk = start
@@ -180,7 +180,7 @@ def count_labels(packed: pa.Table, known: pa.Table, settings: Settings) -> pa.Ta
     twins = _twins(nodes, settings)
     if not len(twins):
         return None
-    key, vectors = [*settings.key, "n_features", *_PART], unpack(packed)
+    key, (vectors,) = [*settings.key, "n_features", *_PART], from_bytes(packed["vectors"])
     vectors = for_group(packed, key, **dict(zip(vectors.column_names, vectors.columns)))
     rows, wanted = _Rows(vectors, settings), np.unique(twins["counted_as"].to_numpy())
     n_buckets = max(FEATURE_BUCKETS, -(-packed["n_features"][0].as_py() // BUCKET_FEATURES))
@@ -316,7 +316,7 @@ class _Walk(NamedTuple):
 
 
 class _Rows:
-    """Labelled sparse vectors, with each entry's cell and label folded into one code.
+    """The vectors of `to_cells`, with each entry's cell and label folded into one code.
 
     Entries are sorted by their code, so a node reads only those of the features that it needs.
     """
@@ -327,16 +327,21 @@ class _Rows:
     def __init__(self, vectors: pa.Table, settings: Settings) -> None:
         self._vectors, self._settings = vectors, settings
         self._fold, self._label = (vectors[name].to_numpy() for name in ("fold", "label"))
-        row, feature, weight = entries(vectors)
-        is_held, every_row = weight > 0, np.arange(len(vectors))
-        row = np.append(every_row, row[is_held])
-        feature = np.append(np.full(len(vectors), NO_FEATURE), feature[is_held])
-        weight = np.append(np.zeros(len(vectors)), weight[is_held])
-
-        cell, *self.cells = number_cells(feature, weight)
-        listed = np.sort(((cell * settings.n_labels + self._label[row]) << 32) + row)
-        self._code, self._row = listed >> 32, listed & (2**32 - 1)
+        (lists,) = vectors["cells"].chunks
+        feature, weight = (values.to_numpy() for values in lists.values.dictionary.flatten())
+        is_held = weight > 0
+        self.cells = np.append(NO_FEATURE, feature[is_held]), np.append(0.0, weight[is_held])
         self._n_codes = len(self.cells[0]) * settings.n_labels
+
+        # Entries are many, so they are sorted in place. Those without weight come last.
+        of_cell = np.where(is_held, np.cumsum(is_held) * settings.n_labels, self._n_codes) << 32
+        of_row = (self._label.astype(np.int64) << 32) + np.arange(len(vectors))
+        listed = np.append(of_row, np.repeat(of_row, lists.value_lengths().to_numpy()))
+        listed[len(vectors) :] += of_cell[lists.values.indices.to_numpy()]
+        listed.sort()
+        self._code = listed[: listed.searchsorted(self._n_codes << 32)]
+        self._row = self._code & (2**32 - 1)
+        self._code >>= 32
         first_cells = self.cells[0].searchsorted(np.arange(vectors["n_features"][0].as_py() + 1))
         self._first = np.searchsorted(self._code, first_cells * settings.n_labels)
 
