@@ -75,3 +75,16 @@ def test_counting_a_parts_labels_expands_neither_its_features_nor_its_weights():
     upper_levels = trees.grow(vectors, settings).slice(0, 3)
     peak = peak_bytes(lambda: trees.count_labels(packed, upper_levels, settings))
     assert peak < 36 * packed["n_entries"][0].as_py()
+
+
+def test_a_bucket_weighs_the_splits_of_one_folds_trees_at_a_time():
+    vectors, recipes = random_vectors(4000, 8000, 5, length=60), [*map(trees.Recipe, (2, 4, 32))]
+    packed = pack(vectors, ["topic", "part_fold", "part"], [])
+    no_nodes = trees.grow(vectors, trees.Settings(["topic"], [2], 5, 0)).slice(0, 0)
+
+    def peak(folds):
+        settings = trees.Settings(["topic"], folds, 5, 5, recipes)
+        bucket = trees.count_labels(packed, no_nodes, settings).slice(0, 1)
+        return peak_bytes(lambda: trees.shortlist(bucket, settings, at_root=True))
+
+    assert peak(range(2, 12)) < 1.5 * peak(range(2, 4))

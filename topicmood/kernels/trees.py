@@ -223,19 +223,23 @@ def add_by_tree(pieces: pa.Table, key: Sequence[str], settings: Settings) -> pa.
 
 def shortlist(pieces: pa.Table, settings: Settings, at_root: bool) -> pa.Table | None:
     """Merge the pieces of one bucket, and keep each tree's features that are best at some node."""
-    histogram = _by_tree(pieces, settings)
-    root, level = _root_and_level(histogram, at_root)
-    if not len(level.node):
+    shortlists = []
+    for histogram in _by_fold(pieces, settings):
+        root, level = _root_and_level(histogram, at_root)
+        if not len(level.node):
+            continue
+        level = settings.considered_lines(pieces, level) if at_root else level
+        cuts = cuts_of(level, settings.thresholds(root))
+        best = level.lines(cuts.is_best & (cuts.gain > 0))
+        in_tree = (own.node - own.node % NODES_PER_TREE + own.feature for own in (histogram, best))
+        kept = pc.is_in(*map(pa.array, in_tree)).to_numpy(zero_copy_only=False, writable=True)
+        # Every bucket has the nodes' totals, and only one may pass them on.
+        kept[histogram.cell == 0] = pieces["bucket"][0].as_py() == 0
+        shortlists.append(histogram.lines(kept))
+    if not shortlists:
         return None
-    level = settings.considered_lines(pieces, level) if at_root else level
-    cuts = cuts_of(level, settings.thresholds(root))
-    best = level.lines(cuts.is_best & (cuts.gain > 0))
-    in_tree = (own.node - own.node % NODES_PER_TREE + own.feature for own in (histogram, best))
-    kept = pc.is_in(*map(pa.array, in_tree)).to_numpy(zero_copy_only=False, writable=True)
-    # Every bucket has the nodes' totals, and only one may pass them on.
-    kept[histogram.cell == 0] = pieces["bucket"][0].as_py() == 0
     key = [*settings.key, "n_features", "bucket"]
-    return for_group(pieces, key, **_pack(histogram.lines(kept)))
+    return for_group(pieces, key, **_pack(_joined(shortlists)))
 
 
 def choose_splits(shortlists: pa.Table, settings: Settings, at_root: bool) -> pa.Table:
@@ -518,24 +522,34 @@ def _sums(line: np.ndarray, counts: np.ndarray, n_lines: int) -> np.ndarray:
     return np.column_stack([np.bincount(line, own, n_lines).astype(np.int64) for own in counts.T])
 
 
+def _joined(histograms: Sequence[Histogram]) -> Histogram:
+    """The lines of some histograms with the same cells, end to end."""
+    node, cell, counts = map(np.concatenate, zip(*(own[:3] for own in histograms)))
+    return histograms[0]._replace(node=node, cell=cell, counts=counts)
+
+
 def _by_tree(pieces: pa.Table, settings: Settings) -> Histogram:
     """The sum of some pieces, with each node's own counts of its tree's training rows."""
+    return _joined([*_by_fold(pieces, settings)])
+
+
+def _by_fold(pieces: pa.Table, settings: Settings) -> Iterator[Histogram]:
+    """`_by_tree` for the trees of one fold at a time, as twins multiply the lines."""
     lines, fold, twins = _unpack(pieces)
     total, line = _added(lines)
-    if twins is None:
-        return total
-    listed = dict(zip(twins["node"].to_pylist(), twins["counted_as"].to_pylist()))
     counted = {node: node for node in total.node[runs(total.node)[0]].tolist()}
-    node, counted_as = np.array(sorted((counted | listed).items())).T
-    firsts, ends = (np.searchsorted(total.node, counted_as, side) for side in ("left", "right"))
-    taken = ranges(firsts, ends - firsts)
-    histogram = total.lines(taken)._replace(node=np.repeat(node, ends - firsts))
-    held_out = histogram.node // (NODES_PER_TREE * len(settings.recipes))
-    for own in np.flatnonzero(np.bincount(fold)[1:]) + 1:
-        in_fold, trees = np.flatnonzero(fold == own), slice(*held_out.searchsorted([own, own + 1]))
-        unseen = _sums(line[in_fold], lines.counts[in_fold], len(total.node))
-        histogram.counts[trees] -= unseen[taken[trees]]
-    return histogram.lines(histogram.counts.any(axis=1))
+    if twins is not None:
+        counted.update(zip(twins["node"].to_pylist(), twins["counted_as"].to_pylist()))
+    pairs = np.array(sorted(counted.items()))
+    held_out = pairs[:, 0] // (NODES_PER_TREE * len(settings.recipes))
+    for own in np.unique(held_out):
+        node, counted_as = pairs[held_out == own].T
+        firsts, ends = (np.searchsorted(total.node, counted_as, side) for side in ("left", "right"))
+        unseen = np.flatnonzero((fold == own) & (fold > 0))
+        trained = total.counts - _sums(line[unseen], lines.counts[unseen], len(total.node))
+        histogram = total._replace(counts=trained).lines(ranges(firsts, ends - firsts))
+        histogram = histogram._replace(node=np.repeat(node, ends - firsts))
+        yield histogram.lines(histogram.counts.any(axis=1))
 
 
 def _root_and_level(histogram: Histogram, at_root: bool) -> tuple[Histogram, Histogram]:
