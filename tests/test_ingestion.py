@@ -141,3 +141,18 @@ def test_the_report_rejects_unknown_layouts_and_counts_blank_files(spark, tmp_pa
     folder = write_tables(tmp_path, {"file_records": rows})
     report = ingest_file_report(spark, folder)
     assert assert_matches_sql(report, ingestion_sql.RECORDS_PER_FILE, folder) == 3
+
+
+def test_cutting_records_sends_no_text_to_python(spark, tmp_path, set_conf):
+    set_conf("spark.sql.adaptive.enabled", "false")
+    lines = [f"{n}\t{'word ' * 100}" for n in range(2000)]
+    records = read_records(spark, deliver(tmp_path / "files", {"a.tsv": "\n".join(lines)}), "\t")
+    assert_same_rows(records, [("a.tsv", n, line) for n, line in enumerate(lines, 1)])
+
+    pending, n_bytes = [records._jdf.queryExecution().executedPlan()], 0
+    while pending:
+        node = pending.pop()
+        pending += map(node.children().apply, range(node.children().size()))
+        if node.metrics().contains("pythonDataSent"):
+            n_bytes += node.metrics().apply("pythonDataSent").value()
+    assert 0 < n_bytes < 4 * len(lines)

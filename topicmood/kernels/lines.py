@@ -23,6 +23,8 @@ STAYS_OPEN = 2
 # Read from inside a quoted field, it has a closing quote; and the field ends right after that.
 CLOSES = 4
 CLOSES_WELL = 8
+# The line has nothing but its end. `to_chunks` adds this flag.
+_EMPTY = 16
 
 
 def to_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -31,7 +33,9 @@ def to_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         paths = batch["path"].dictionary_encode().indices.to_numpy()
         for first, end in pairwise([*runs(paths, batch["offset"].to_numpy())[0], len(batch)]):
             chunk = batch.slice(first, end - first)
-            lines, quoting = chunk["value"], chunk["quoting"].to_numpy()
+            lines = chunk["value"]
+            is_empty = pc.is_in(lines, pa.array(["", "\r"])).to_numpy(zero_copy_only=False)
+            quoting = chunk["quoting"].to_numpy() + is_empty * np.int8(_EMPTY)
             cases = [_open_between(quoting, *case) for case in product((False, True), repeat=2)]
             closings = quoting[quoting & CLOSES > 0]
             summary = {
@@ -42,28 +46,33 @@ def to_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "quoting": [quoting.tobytes()],
                 "closes_well": pa.array([_first_or_none(closings & CLOSES_WELL > 0)], pa.bool_()),
                 "ends_open": [[int(is_open[-1]) for is_open in cases]],
-                "n_records": [[_starts_record(lines, is_open).sum() for is_open in cases]],
+                "n_records": [[_starts_record(quoting, is_open).sum() for is_open in cases]],
             }
             yield pa.record_batch(summary)
 
 
-def to_records(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join each chunk's lines into records. Those that cross its ends are not `is_whole`."""
-    for batch in batches:
-        for chunk, listed in zip(batch.drop_columns("lines").to_pylist(), batch["lines"]):
-            lines, quoting = listed.values, np.frombuffer(chunk["quoting"], np.int8)
-            is_open = _open_between(quoting, bool(chunk["start"]), chunk["gets_closed"])
-            starts_record = _starts_record(lines, is_open)
-            bounds = np.flatnonzero(np.r_[True, ~is_open[1:-1], True])
-            firsts = bounds[:-1]
-            records = {
-                "file_name": pa.repeat(chunk["file_name"], len(firsts)),
-                "record_id": chunk["records_before"] + np.cumsum(starts_record)[firsts],
-                "raw_text": pc.binary_join(pa.ListArray.from_arrays(bounds, lines), "\n"),
-                "chunk_no": np.full(len(firsts), chunk["chunk_no"]),
-                "is_whole": ~is_open[firsts] & ~is_open[bounds[1:]],
-            }
-            yield pa.record_batch(records).filter(starts_record[firsts] | is_open[firsts])
+def to_spans(quoting: pa.Array, start: pa.Array, gets_closed: pa.Array) -> pa.Array:
+    """Each chunk's records: their `first` and `last` line, and how many have `started` by then.
+
+    Those that cross the chunk's ends are not `is_whole`. The text itself isn't needed.
+    """
+    spans = [*map(_spans, *(column.to_pylist() for column in (quoting, start, gets_closed)))]
+    return pa.ListArray.from_arrays(np.cumsum([0, *map(len, spans)]), pa.concat_arrays(spans))
+
+
+def _spans(flags: bytes, start: int, gets_closed: bool) -> pa.StructArray:
+    quoting = np.frombuffer(flags, np.int8)
+    is_open = _open_between(quoting, bool(start), gets_closed)
+    starts_record = _starts_record(quoting, is_open)
+    bounds = np.flatnonzero(np.r_[True, ~is_open[1:-1], True]).astype(np.int32)
+    firsts = bounds[:-1]
+    spans = {
+        "first": firsts,
+        "last": bounds[1:] - 1,
+        "started": np.cumsum(starts_record, dtype=np.int32)[firsts],
+        "is_whole": ~is_open[firsts] & ~is_open[bounds[1:]],
+    }
+    return pa.record_batch(spans).filter(starts_record[firsts] | is_open[firsts]).to_struct_array()
 
 
 def _open_between(quoting: np.ndarray, start: bool, gets_closed: bool) -> np.ndarray:
@@ -82,9 +91,8 @@ def _open_between(quoting: np.ndarray, start: bool, gets_closed: bool) -> np.nda
     return if_outside[settled] ^ ((flips - flips[settled]) % 2 == 1)
 
 
-def _starts_record(lines: pa.Array, is_open: np.ndarray) -> np.ndarray:
-    is_empty = pc.is_in(lines, pa.array(["", "\r"])).to_numpy(zero_copy_only=False)
-    return ~is_open[:-1] & ~is_empty
+def _starts_record(quoting: np.ndarray, is_open: np.ndarray) -> np.ndarray:
+    return ~is_open[:-1] & (quoting & _EMPTY == 0)
 
 
 def _first_or_none(flags: np.ndarray) -> bool | None:

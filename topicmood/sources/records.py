@@ -22,7 +22,7 @@ _CHUNKS = (
     "path string, offset bigint, number int, lines array<string>, quoting binary, "
     "closes_well boolean, ends_open array<bigint>, n_records array<bigint>"
 )
-_PIECES = "file_name string, record_id bigint, raw_text string, chunk_no bigint, is_whole boolean"
+_SPANS = "array<struct<first: int, last: int, started: int, is_whole: boolean>>"
 
 
 def read_records(spark: SparkSession, folder: str, separator: str) -> DataFrame:
@@ -45,16 +45,30 @@ def read_records(spark: SparkSession, folder: str, separator: str) -> DataFrame:
     states = Lookup(_settle(summaries), _CHUNK, n_crossings=F.sum("end"))
     settled = states.join(chunks.select(*_CHUNK, "lines", "quoting"))
 
-    records = settled.mapInArrow(kernels.to_records, _PIECES).where("is_whole")
+    records = _pieces(settled).where("is_whole")
     if states.measures["n_crossings"]:
         records = union_all([records, _crossing_records(settled)])
     raw_text = "if(endswith(raw_text, '\\r'), left(raw_text, length(raw_text) - 1), raw_text)"
     return records.selectExpr("file_name", "record_id", f"{raw_text} AS raw_text")
 
 
+def _pieces(chunks: DataFrame) -> DataFrame:
+    """Join each chunk's lines into records. Those that cross its ends are not `is_whole`.
+
+    One batch of chunks may be all the text of a task, so Python gets only the lines' flags.
+    """
+    spans = F.arrow_udf(kernels.to_spans, _SPANS)("quoting", "start", "gets_closed")
+    # Within a lambda, `slice` would copy all the chunk's lines for every record.
+    joined = "array_join(transform(sequence(span.first, span.last), n -> lines[n]), '\\n')"
+    text = f"if(span.first = span.last, lines[span.first], {joined}) AS raw_text"
+    piece = f"struct(records_before + span.started AS record_id, {text}, span.is_whole AS is_whole)"
+    listed = f"inline(transform(spans, span -> {piece}))"
+    return chunks.withColumn("spans", spans).selectExpr("file_name", "chunk_no", listed)
+
+
 def _crossing_records(chunks: DataFrame) -> DataFrame:
     """The records that span several chunks, put together from their pieces."""
-    pieces = chunks.where("start = 1 OR end = 1").mapInArrow(kernels.to_records, _PIECES)
+    pieces = _pieces(chunks.where("start = 1 OR end = 1"))
     records = pieces.where("NOT is_whole").groupBy("file_name", "record_id")
     in_order = "sort_array(collect_list((chunk_no, raw_text))).raw_text"
     return records.agg(F.expr(f"array_join({in_order}, '\\n') AS raw_text"))
