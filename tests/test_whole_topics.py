@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, moved_by
 from tests.test_part_counts import FEATURES, worded_rows
+from topicmood.operators.features import vectorize
+from topicmood.operators.logistic import LogisticRegression
 from topicmood.operators.naive_bayes import NaiveBayes
 from topicmood.operators.training import TrainingSet, held_out_by_model
 from topicmood.operators.trees import DecisionTree
@@ -33,3 +35,15 @@ def test_two_classifiers_shuffle_each_document_once_and_no_term(spark):
     classifiers = [NaiveBayes(), DecisionTree()]
     moved = moved_by(spark, lambda: held_out_by_model(data, classifiers).collect())
     assert moved["rows"] == rows.count()
+
+
+def test_a_fit_shuffles_each_document_once_and_no_term(spark):
+    rows = worded_rows(spark)
+    data = TrainingSet(rows, ORDINAL, FEATURES, folds=None)
+    moved = moved_by(spark, lambda: LogisticRegression(3).fit(data).collect())
+    assert moved["rows"] == rows.count()
+
+
+def test_vectors_are_those_of_the_fitted_vocabulary_whole_and_split(spark, small_parts):
+    data = TrainingSet(worded_rows(spark), ORDINAL, FEATURES, folds=3)
+    assert_same_rows(data.vectors, vectorize(data.parts, data.vocabulary, FEATURES))
