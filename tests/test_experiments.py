@@ -112,3 +112,23 @@ def test_preparation_jobs_account_for_the_rows_they_drop(spark, sample_dir, tmp_
 
     assert preparation.prepare_pool(spark, sample_dir, str(tmp_path)).count() == 200
     assert_same_rows(load(spark, f"{tmp_path}/report"), [(201, 1)])
+
+
+def test_large_topics_share_a_commit_wherever_their_names_sort(
+    spark, sample_dir, tmp_path, monkeypatch, uninterrupted
+):
+    sizes = {row.topic: row.n_own for row in uninterrupted}
+    *small, second, largest = sorted(sizes, key=sizes.get)
+    commits, upsert = [], StoredTable.upsert
+
+    def recorded(table, rows):
+        commits.append(sorted({row.topic for row in rows.collect()}))
+        return upsert(table, rows)
+
+    monkeypatch.setattr(StoredTable, "upsert", recorded)
+    monkeypatch.setattr(experiments, "COMMIT_ROWS_PER_CORE", 1)
+    monkeypatch.setattr(experiments, "LARGE_COMMIT_FACTOR", 1000)
+    monkeypatch.setattr(experiments, "LARGE_TOPIC_ROWS", sizes[second] - 1)
+    results = ON_TEXT.resume(ON_TEXT.read_tables(spark, sample_dir), str(tmp_path))
+    assert sorted(commits) == sorted([sorted([second, largest]), *([topic] for topic in small)])
+    assert_same_rows(results.select(*uninterrupted[0].asDict()), uninterrupted)
