@@ -50,3 +50,15 @@ def test_the_parts_counts_are_added_without_a_row_per_term_and_part(spark, monke
     assert moved_by(spark, lambda: data.labelled_terms)["rows"] < N_ROWS + N_TERMS
     counted = data.labelled_terms.select("df", "total", "counts").collect()
     assert counted == [(N_ROWS, N_ROWS, [N_ROWS // 15] * 15)] * (N_TERMS + 1)
+
+
+@pytest.mark.parametrize("part_rows", [10, 1000])
+def test_a_packed_model_scores_a_batch_without_a_row_per_term(spark, monkeypatch, part_rows):
+    data = wordy_topic(spark, monkeypatch, None)
+    model = NaiveBayes().fit(data)
+    packed = model.packed()
+    monkeypatch.setattr(parts, "PART_ROWS", part_rows)
+    topic = "array('t', 'unknown', NULL)[id % 3] AS topic"
+    batch = parts.Parts.of(data.documents.selectExpr(topic, "id", "left(text, id * 9) AS text"))
+    assert moved_by(spark, packed.predict(batch).collect)["rows"] < N_ROWS + N_TERMS / 10
+    assert_same_rows(packed.predict(batch), model.predict(batch))

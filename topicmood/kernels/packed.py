@@ -8,7 +8,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from topicmood.kernels.arrays import for_group, number_cells, to_lists, to_matrix, with_columns
+from topicmood.kernels.arrays import (
+    for_group,
+    number_cells,
+    runs,
+    to_lists,
+    to_matrix,
+    with_columns,
+)
 from topicmood.kernels.terms import FeatureSets, TermRules, own_vectors, vectors_by_set
 
 _TRAINED_ON = ("fold", "label", "n_features")
@@ -43,6 +50,26 @@ def pack_terms(terms: pa.Table, key: Sequence[str], folds: int | None) -> pa.Tab
     return for_group(terms, key, for_fold=np.arange(folds) + 1, packed=packed)
 
 
+def pack_by_group(terms: pa.Table, key: Sequence[str]) -> pa.Table | None:
+    """Any batch of terms, `packed` into one row for each group that has some of them."""
+    if not len(terms):
+        return None
+    coded = (terms[name].combine_chunks().dictionary_encode(null_encoding="encode") for name in key)
+    codes = np.array([own.indices.to_numpy() for own in coded])
+    order = np.lexsort(codes)
+    firsts, _ = runs(*codes[:, order])
+    lines = terms.drop_columns(list(key))
+    packed = pa.concat_arrays([to_bytes(lines.take(own)) for own in np.split(order, firsts[1:])])
+    return with_columns(terms.select(key).take(order[firsts]), packed=packed)
+
+
+def merge_packed(rows: pa.Table) -> pa.Table:
+    """One group's rows of `pack_by_group` as a single one."""
+    if len(rows) == 1:
+        return rows
+    return with_columns(rows[:1], packed=to_bytes(pa.concat_tables(from_bytes(rows["packed"]))))
+
+
 def on_terms(documents: pa.Table, terms: pa.Table, kernel: Callable) -> pa.Table | None:
     """Call `kernel` on a part's documents and terms, whether or not those are `packed`."""
     if terms["packed"].null_count < len(terms):

@@ -7,12 +7,13 @@ the model without a fold is the topic's total minus that fold, and no row is cop
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from topicmood.kernels.packed import merge_packed, pack_by_group
 from topicmood.kernels.terms import cross_validate_naive_bayes, naive_bayes_scores
 from topicmood.operators.features import (
     IS_DOCUMENT_COUNT,
@@ -23,11 +24,17 @@ from topicmood.operators.features import (
     select_terms,
     with_idf,
 )
-from topicmood.operators.grouped import Kernel, apply_with_broadcast, extended
+from topicmood.operators.grouped import (
+    Kernel,
+    apply_grouped,
+    apply_in_place,
+    apply_with_broadcast,
+    extended,
+)
 from topicmood.operators.label_counts import counts_without, label_counts, sql_array, with_cell
 from topicmood.operators.parts import Parts
 from topicmood.operators.training import TrainingSet
-from topicmood.runtime import union_all
+from topicmood.runtime import checkpoint, union_all
 from topicmood.scales import Scale
 
 # Scores this close to the highest tie with it, and the lowest of the tied labels wins.
@@ -101,6 +108,18 @@ class NaiveBayesModel:
     smoothing: float = 1.0
     by: tuple[str, ...] = ("topic",)
     folds: int | None = None
+    packed_terms: DataFrame | None = None
+
+    def packed(self) -> NaiveBayesModel:
+        """These models for many calls of `predict`, which then move no row per term.
+
+        Terms are packed where they lie, and merged into a row per group, which `max_terms` bounds.
+        """
+        needed = self.terms.select(*self.by, "block", "term", "df", "counts")
+        schema = extended(needed, self.by, "packed binary")
+        packed = apply_in_place(needed, partial(pack_by_group, key=self.by), schema)
+        merged = apply_grouped(packed, self.by, merge_packed, schema)
+        return replace(self, packed_terms=checkpoint(merged))
 
     def predict(self, documents: Parts, smoothings: Sequence[float] | None = None) -> DataFrame:
         """One row per document, `feature_set` and `smoothing`.
@@ -108,8 +127,11 @@ class NaiveBayesModel:
         `scores` has the log score of each label, `score` the highest and `prediction` its label.
         All three are null for a group without a model.
         """
-        needed = self.terms.select(*self.by, "block", "term", "df", "counts")
-        terms = documents.copy_terms(needed, self.folds)
+        if self.packed_terms is None:
+            needed = self.terms.select(*self.by, "block", "term", "df", "counts")
+            terms = documents.copy_terms(needed, self.folds)
+        else:
+            terms = documents.copy_to_parts(self.packed_terms)
         schema = extended(documents.rows, row_columns(documents.rows), _SCORES)
         return _decide(documents.apply(terms, self._kernel(smoothings), schema), self.scale)
 

@@ -72,7 +72,7 @@ class DailySentiment(TableUpdateJob):
     def __init__(self, spark: SparkSession, output_dir: str, models: ModelStore) -> None:
         super().__init__(spark, output_dir)
         self.table = self._table("daily", "topic", "posted_on")
-        self._model = models.load_naive_bayes()
+        self._model = models.load_naive_bayes().packed()
 
     def _changes(self, stream: DataFrame) -> DataFrame:
         dated = _first_copies(stream.where("posted_at IS NOT NULL AND topic IS NOT NULL"))
