Shuffle the documents once in vocabulary_coverage

Symptom: vocabulary_coverage shuffled 467 MB for 0.04 GB of input.
Evidence: The documents were shuffled to count terms (65 MB) and again to make vectors (70 MB), and 5.8 million partial term counts moved another 120 MB.
Fix: Shuffle only topic and text blocks, once, and keep that layout on the executors' disks for vocabulary, vectors and token counts; tokens are counted a block per task so that memory doesn't rise.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1482 -> 1390 s, shuffle 4.96 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 5.83 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 403 -> 275 MB; at 6 GB of input CPU 7131 -> 5744 s, shuffle 27.90 -> 15.96 GB, spill 5.02 -> 0.00 GB, read 3.16 -> 35.71 GB, longest task 53 -> 19 s, peak JVM execution memory of a task 906 -> 806 MB; with hot keys, at 1 GB of input CPU 1335 -> 1407 s, shuffle 5.05 -> 2.84 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 6.14 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 302 -> 202 MB.

@@ -9,7 +9,7 @@ from dataclasses import dataclass, replace
 from functools import partial
 from math import ceil
 
-from pyspark import RDD
+from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -86,6 +86,21 @@ class Parts:
         """Only the groups that are split."""
         return replace(self, rows=self.rows.where("part > 0"))
 
+    @contextmanager
+    def shuffled_once(self) -> Iterator[list[Parts]]:
+        """The whole groups and, if there are any, the split ones, each partitioned by its `key`.
+
+        Within the `with` block, grouping or joining them by that key shuffles none of their rows.
+        They come apart so that Spark knows the whole groups to be partitioned by `by` alone.
+        """
+        with _held_on_disk(self.whole().rows.drop(*PART_COLUMNS), self.by, self.tasks) as rows:
+            whole = replace(self.whole(), rows=_as_whole(rows), key=list(self.by))
+            if "part" not in self.key:
+                yield [whole]
+                return
+            with _held_on_disk(self.split().rows, self.key, self.tasks) as rows:
+                yield [whole, replace(self, rows=rows).split()]
+
     def with_present_groups(self) -> Parts:
         """For rows, such as one batch of a stream, that may touch only a few of all models."""
         groups = self.rows.select(*self.by).distinct()
@@ -186,6 +201,17 @@ def held_in_place(rows: DataFrame, key: Sequence[str], tasks: int) -> Iterator[D
         held.unpersist()
 
 
+@contextmanager
+def _held_on_disk(rows: DataFrame, key: Sequence[str], tasks: int) -> Iterator[DataFrame]:
+    """`held_in_place` for rows as large as the input: like shuffle files, they take no memory."""
+    held = rows.repartition(tasks, *key).sortWithinPartitions(*key).persist(StorageLevel.DISK_ONLY)
+    try:
+        held.count()
+        yield held
+    finally:
+        held.unpersist()
+
+
 def _split_groups(rows: DataFrame, by: Sequence[str], folds: int | None) -> Lookup | None:
     sizes = rows.groupBy(*by).agg(F.sum(_load(rows)).alias("load")).where(f"load > {PART_ROWS}")
     n_parts = f"int(ceil(load / {PART_ROWS * (folds or 1)})) AS n_parts"

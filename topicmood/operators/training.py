@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from copy import copy
+from dataclasses import replace
 from functools import cached_property, partial
 from typing import Protocol
 
@@ -122,6 +124,24 @@ class TrainingSet:
         schema = extended(whole.rows, kept or row_columns(whole.rows), columns)
         return apply_grouped(whole.rows, self.by, kernel, schema, whole.tasks)
 
+    @contextmanager
+    def shuffled_once(self, *carried: str) -> Iterator[list[TrainingSet]]:
+        """A training set for each of `Parts.shuffled_once`, for jobs that make several passes.
+
+        Every group is in exactly one of them. Documents keep their group, their blocks and the
+        `carried` columns. Store the results before leaving the `with` block.
+        """
+        rows = self.documents.select(*self.by, *carried, *self.features.blocks, *PART_COLUMNS)
+        with replace(self.parts, rows=rows).shuffled_once() as shares:
+            yield [self._of_parts(parts, self.features) for parts in shares]
+
+    def _of_parts(self, parts: Parts, features: Features) -> TrainingSet:
+        other = copy(self)
+        other.parts, other.folds, other.features = parts, parts.folds, features
+        for name in ("labelled_terms", "vocabulary", "vectors", "split"):
+            vars(other).pop(name, None)
+        return other
+
     @property
     def _counted(self) -> DataFrame | Parts:
         """Terms are counted part by part, unless a sketch is to sift their single occurrences."""

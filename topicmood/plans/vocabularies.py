@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,11 +21,13 @@ from topicmood.operators.messages import (
 )
 from topicmood.operators.training import TrainingSet
 from topicmood.plans.inputs import read_corpus, read_features, read_training_set
-from topicmood.runtime import spread
+from topicmood.runtime import checkpoint, spread, union_all
 from topicmood.scales import BINARY, ORDINAL
 from topicmood.sources.stop_words import read_stop_words
 from topicmood.sources.tables import read_train
 
+_TOPIC_BLOCK = ["topic", "block"]
+
 
 def message_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tokens of the three blocks of each two-point training row, without stop words."""
@@ -59,19 +62,8 @@ def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each five-point corpus its vocabularies cover, and the rows they miss."""
     data = read_training_set(spark, data_dir, ORDINAL, *BLOCKS, folds=None)
-    key = ["topic", "block"]
-    vectors = vectorize(data.parts, data.vocabulary, data.features)
-    rows = vectors.groupBy("topic", F.col("feature_set").alias("block")).agg(
-        F.count("*").alias("n_rows"), F.count_if(F.size("indices") == 0).alias("n_rows_uncovered")
-    )
-    terms = tokens(data.documents, data.features).groupBy(*key, "term").count().groupBy(key)
-    terms = terms.agg(F.sum("count").alias("n_tokens"), F.count("*").alias("n_terms"))
-    covered = data.vocabulary.groupBy(key).agg(
-        F.count("*").alias("vocabulary_size"), F.sum("total").alias("n_covered_tokens")
-    )
-    report = rows.join(terms, key, "left").join(covered, key, "left").fillna(0)
-    counts = ["n_tokens", "n_terms", "vocabulary_size", "n_covered_tokens", "n_rows_uncovered"]
-    return report.select(*key, "n_rows", *counts)
+    with data.shuffled_once() as shares:
+        return checkpoint(_coverage(shares))
 
 
 def approx_distinct_terms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,3 +80,29 @@ def approx_frequent_terms(
     rated = spread(on_scale(read_train(spark, data_dir, ORDINAL), ORDINAL))
     found = tokens(to_documents(rated), read_features(spark, data_dir, "text"))
     return frequent_terms(found, ["label"], min_share)
+
+
+def _coverage(shares: Sequence[TrainingSet]) -> DataFrame:
+    vectors = union_all(vectorize(data.parts, data.vocabulary, data.features) for data in shares)
+    rows = vectors.groupBy("topic", F.col("feature_set").alias("block")).agg(
+        F.count("*").alias("n_rows"), F.count_if(F.size("indices") == 0).alias("n_rows_uncovered")
+    )
+    terms = union_all(_token_counts(data, block) for data in shares for block in BLOCKS)
+    covered = union_all(data.vocabulary for data in shares).groupBy(_TOPIC_BLOCK).agg(
+        F.count("*").alias("vocabulary_size"), F.sum("total").alias("n_covered_tokens")
+    )
+    report = rows.join(terms, _TOPIC_BLOCK, "left").join(covered, _TOPIC_BLOCK, "left").fillna(0)
+    counts = ["n_tokens", "n_terms", "vocabulary_size", "n_covered_tokens", "n_rows_uncovered"]
+    return report.select(*_TOPIC_BLOCK, "n_rows", *counts)
+
+
+def _token_counts(data: TrainingSet, block: str) -> DataFrame:
+    """Each topic's `n_tokens` and `n_terms` in one block, partitioned for the report's join.
+
+    A whole topic's terms are counted where it lies, so one task holds both their partial and their
+    final counts. Giving each block tasks of its own keeps that small.
+    """
+    found = tokens(data.documents, replace(data.features, sets=(block,)))
+    terms = found.groupBy(*_TOPIC_BLOCK, "term").count().groupBy(_TOPIC_BLOCK)
+    counts = terms.agg(F.sum("count").alias("n_tokens"), F.count("*").alias("n_terms"))
+    return counts.repartition(*_TOPIC_BLOCK)
