@@ -10,7 +10,7 @@ from topicmood.operators import parts
 from topicmood.operators.features import Features
 from topicmood.operators.messages import BLOCKS
 from topicmood.operators.training import TrainingSet
-from topicmood.plans import vocabularies, vocabularies_sql
+from topicmood.plans import models, models_sql, vocabularies, vocabularies_sql
 from topicmood.plans.inputs import read_training_set
 from topicmood.runtime import union_all
 from topicmood.scales import ORDINAL
@@ -68,5 +68,17 @@ def test_whole_and_split_topics_are_covered_as_defined(spark, sample_dir, one_sp
     assert assert_matches_sql(report, vocabularies_sql.VOCABULARY_COVERAGE, sample_dir) == 12
 
 
-def test_empty_tables_have_no_coverage(spark, tmp_path):
-    assert vocabularies.vocabulary_coverage(spark, write_tables(tmp_path, {})).count() == 0
+def test_quantile_trees_move_each_document_once(spark, monkeypatch, long_topics_dir):
+    job = models.tree_quantile_fit
+    moved = rows_moved_after_reading(spark, monkeypatch, job, long_topics_dir, "both")
+    assert moved < 1.5 * N_DOCUMENTS
+
+
+def test_whole_and_split_topics_grow_quantile_trees_as_defined(spark, sample_dir, one_split_topic):
+    nodes = models.tree_quantile_fit(spark, sample_dir)
+    assert assert_matches_sql(nodes, models_sql.QUANTILE_TREE_NODES, sample_dir) > 0
+
+
+@pytest.mark.parametrize("job", [vocabularies.vocabulary_coverage, models.tree_quantile_fit])
+def test_empty_tables_give_no_rows(spark, tmp_path, job):
+    assert job(spark, write_tables(tmp_path, {})).count() == 0

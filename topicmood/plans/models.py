@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from topicmood.operators.logistic import LogisticRegression, with_coefficients
 from topicmood.operators.naive_bayes import NaiveBayes, class_index, term_parameters
 from topicmood.operators.trees import DecisionTree, Grove
 from topicmood.plans.inputs import read_training_set
+from topicmood.runtime import concurrently, union_all
 from topicmood.scales import BINARY, ORDINAL
 
 _CORPUS_ROW = ("topic", "origin", "row_id", "fold", "label")
@@ -53,7 +55,10 @@ def tree_quantile_fit(
 ) -> DataFrame:
     """`tree_fit` with thresholds at quantiles of each feature's weights, for each `max_bins`."""
     grove = Grove(tuple(map(Recipe, bin_counts)))
-    nodes = grove.fit(read_training_set(spark, data_dir, ORDINAL, "both")).describe()
+    data = read_training_set(spark, data_dir, ORDINAL, "both")
+    with data.shuffled_once("fold", "label") as shares:
+        models = concurrently(spark, *[partial(grove.fit, share) for share in shares])
+    nodes = union_all(model.describe() for model in models)
     return nodes.select(F.lit([*bin_counts])[F.col("member")].alias("max_bins"), *_NODE)
 
 
