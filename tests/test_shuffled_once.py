@@ -7,10 +7,13 @@ import pytest
 from tests.compare import assert_matches_sql, assert_same_rows, moved_by
 from tests.samples import messages, standard_tables, write_tables
 from topicmood.operators import parts
+from topicmood.operators.choices import ChosenModels
 from topicmood.operators.features import Features
 from topicmood.operators.messages import BLOCKS
+from topicmood.operators.naive_bayes import NaiveBayes
 from topicmood.operators.training import TrainingSet
-from topicmood.plans import models, models_sql, vocabularies, vocabularies_sql
+from topicmood.operators.trees import DecisionTree
+from topicmood.plans import models, models_sql, scoring, vocabularies, vocabularies_sql
 from topicmood.plans.inputs import read_training_set
 from topicmood.runtime import union_all
 from topicmood.scales import ORDINAL
@@ -82,3 +85,21 @@ def test_whole_and_split_topics_grow_quantile_trees_as_defined(spark, sample_dir
 @pytest.mark.parametrize("job", [vocabularies.vocabulary_coverage, models.tree_quantile_fit])
 def test_empty_tables_give_no_rows(spark, tmp_path, job):
     assert job(spark, write_tables(tmp_path, {})).count() == 0
+
+
+def test_choosing_and_retraining_models_moves_each_document_once(
+    spark, monkeypatch, long_topics_dir
+):
+    job = scoring.best_model_feed_rating
+    assert rows_moved_after_reading(spark, monkeypatch, job, long_topics_dir) < 1.5 * N_DOCUMENTS
+
+
+def test_winners_too_many_to_broadcast_go_to_their_documents(spark, long_topics_dir, no_broadcasts):
+    winners = spark.createDataFrame(
+        [("big", "both", "tree", 0.5), ("", "text", "naive_bayes", 0.5)],
+        ["topic", "feature_set", "model", "micro_mae"],
+    )
+    rivals = NaiveBayes(), DecisionTree()
+    with read_training_set(spark, long_topics_dir, ORDINAL).shuffled_once("label") as (data,):
+        moved = moved_by(spark, lambda: ChosenModels.retrain(data, winners, *rivals))
+    assert moved["rows"] < 0.1 * N_DOCUMENTS

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -14,6 +15,7 @@ from topicmood.operators.messages import BLOCKS
 from topicmood.operators.metrics import METRIC_TIE
 from topicmood.operators.naive_bayes import NaiveBayes, NaiveBayesModel
 from topicmood.operators.ordering import first_rows
+from topicmood.operators.parts import PART_COLUMNS
 from topicmood.operators.training import Model, TrainingSet, distinct_parts
 from topicmood.operators.trees import DecisionTree, TreeModel
 from topicmood.runtime import concurrently, union_all
@@ -56,18 +58,31 @@ class ChosenModels:
         """Fit each topic's row of `best_setups` on all its documents, which have all blocks."""
         choices = setups.selectExpr("topic", "feature_set", "model", "micro_mae AS cv_micro_mae")
         choices = Lookup(choices, ["topic"])
-        documents = choices.join(data.documents, spread_by=data.documents.columns)
+        # Only a split topic can be a hot key. Salting whole ones would move them for nothing.
+        spread_by = data.documents.columns if data.parts.split_groups else ()
+        documents = choices.join(data.documents, spread_by=spread_by)
         users = {b: [name for name, blocks in FEATURE_SETS.items() if b in blocks] for b in BLOCKS}
         used = [F.when(F.col("feature_set").isin(users[b]), F.col(b)).alias(b) for b in BLOCKS]
         features = replace(data.features, sets=(ANY_BLOCK,))
 
         def fit(classifier: NaiveBayes | DecisionTree) -> Model:
-            won = documents.where(F.col("model") == classifier.name).select("topic", "label", *used)
-            return classifier.fit(TrainingSet(won, data.scale, features, folds=None))
+            won = documents.where(F.col("model") == classifier.name)
+            won = won.select("topic", "label", *used, *PART_COLUMNS)
+            return classifier.fit(data.final_set(won, features))
 
         models = concurrently(setups.sparkSession, partial(fit, bayes), partial(fit, tree))
         return cls(choices.table, *models)
 
+    @classmethod
+    def combined(cls, shares: Sequence[ChosenModels]) -> ChosenModels:
+        """The models that `retrain` gave for the same setups, on documents of different topics."""
+        first = shares[0]
+        terms = union_all(share.bayes.terms for share in shares)
+        nodes = union_all(share.trees.nodes for share in shares)
+        vocabulary = union_all(share.trees.vocabulary for share in shares)
+        trees = replace(first.trees, nodes=nodes, vocabulary=vocabulary)
+        return cls(first.choices, replace(first.bayes, terms=terms), trees)
+
     def classify_once(self, messages: DataFrame, id_column: str) -> DataFrame:
         """One row per id, with its topic's choice and the `prediction`; nulls without a model.
 

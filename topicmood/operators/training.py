@@ -135,6 +135,15 @@ class TrainingSet:
         with replace(self.parts, rows=rows).shuffled_once() as shares:
             yield [self._of_parts(parts, self.features) for parts in shares]
 
+    def final_set(self, documents: DataFrame, features: Features) -> TrainingSet:
+        """A training set without folds, of `documents` that were selected from this one's.
+
+        Whole groups stay where they lie. Split ones were cut by fold, and have to be cut anew.
+        """
+        if "part" in self.parts.key:
+            return TrainingSet(documents.drop(*PART_COLUMNS), self.scale, features, self.by, None)
+        return self._of_parts(replace(self.parts, rows=documents, folds=None), features)
+
     def _of_parts(self, parts: Parts, features: Features) -> TrainingSet:
         other = copy(self)
         other.parts, other.folds, other.features = parts, parts.folds, features

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from topicmood.operators.ordering import first_rows
 from topicmood.operators.training import Model, classify_once, held_out_by_model
 from topicmood.operators.trees import DecisionTree
 from topicmood.plans.inputs import read_training_set
-from topicmood.runtime import scratch_folder
+from topicmood.runtime import concurrently, scratch_folder, union_all
 from topicmood.scales import BINARY, ORDINAL
 from topicmood.sources.model_store import ModelStore
 from topicmood.sources.store import StoredTable, save
@@ -103,10 +105,13 @@ def best_model_feed_rating(
     """
     output_dir = output_dir or scratch_folder(spark, "best-models")
     data, rivals = read_training_set(spark, data_dir, ORDINAL), (NaiveBayes(), DecisionTree())
-    errors = topic_scores(held_out_by_model(data, rivals), ["feature_set", "model"], ORDINAL)
-    winners = save(best_setups(save(errors, f"{output_dir}/setups")), f"{output_dir}/winners")
     models = ModelStore(spark, f"{output_dir}/models")
-    models.replace_with_chosen(ChosenModels.retrain(data, winners, *rivals))
+    with data.shuffled_once("fold", "label") as shares:
+        predictions = union_all(held_out_by_model(share, rivals) for share in shares)
+        errors = topic_scores(predictions, ["feature_set", "model"], ORDINAL)
+        winners = save(best_setups(save(errors, f"{output_dir}/setups")), f"{output_dir}/winners")
+        steps = [partial(ChosenModels.retrain, share, winners, *rivals) for share in shares]
+        models.replace_with_chosen(ChosenModels.combined(concurrently(spark, *steps)))
     rated = rate_by_best_models(read_table(spark, data_dir, "message_feed"), models)
     return StoredTable(spark, f"{output_dir}/ratings", key=["delivery_id"]).replace(rated).read()
 
