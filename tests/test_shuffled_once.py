@@ -8,7 +8,7 @@ from tests.compare import assert_matches_sql, assert_same_rows, moved_by
 from tests.samples import messages, standard_tables, write_tables
 from topicmood.operators import parts
 from topicmood.operators.choices import ChosenModels
-from topicmood.operators.features import Features
+from topicmood.operators.features import Features, feature_names
 from topicmood.operators.messages import BLOCKS
 from topicmood.operators.naive_bayes import NaiveBayes
 from topicmood.operators.training import TrainingSet
@@ -103,3 +103,17 @@ def test_winners_too_many_to_broadcast_go_to_their_documents(spark, long_topics_
     with read_training_set(spark, long_topics_dir, ORDINAL).shuffled_once("label") as (data,):
         moved = moved_by(spark, lambda: ChosenModels.retrain(data, winners, *rivals))
     assert moved["rows"] < 0.1 * N_DOCUMENTS
+
+
+def test_naming_features_moves_each_term_once_and_keeps_its_index(spark):
+    # Made-up documents with tied counts, repeated rows, and null or empty topics and texts.
+    texts = [("b a é Z", "c c a"), ("a b Z é", None), ("", " a"), (None, "")] * 2
+    rows = [(topic, *text) for topic in ("x", "", None) for text in texts]
+    documents = spark.createDataFrame(rows, "topic string, text_cat string, text_con string")
+    data = TrainingSet(documents, ORDINAL, Features(sets=("both",), min_df=1), folds=None)
+    terms = data.vocabulary.collect()
+    first = {"text_cat": 0, "text_con": 5}
+    expected = [(t.topic, "both", first[t.block] + t.term_index, t.block, t.term) for t in terms]
+    names = feature_names(data.vocabulary, data.features, data.by)
+    assert moved_by(spark, names.collect)["rows"] == len(terms) == 24
+    assert_same_rows(names, expected)

@@ -253,7 +253,8 @@ def feature_names(vocabulary: DataFrame, features: Features, by: Sequence[str])
         )
         for name, blocks in features.set_blocks.items()
     ]
-    order = Window.partitionBy(*by, "feature_set").orderBy("at", "term_index")
+    # This is the order of `term_index`, whose numbering would cost a shuffle and a sort of its own.
+    order = Window.partitionBy(*by, "feature_set").orderBy("at", F.desc("total"), "term")
     feature = (F.row_number().over(order) - 1).alias("feature")
     return union_all(sets).select(*by, "feature_set", feature, "block", "term")
 
